@@ -36,10 +36,14 @@ def _field(document: Column | str, path: str) -> Column:
     return F.try_variant_get(document, f"$.{path}", "variant")
 
 
+def _field_of_type(document: Column | str, path: str, type_name: str) -> Column:
+    value = _field(document, path)
+    return F.when(F.schema_of_variant(value) == type_name, value.try_cast(type_name))
+
+
 def integer_field(document: Column | str, path: str) -> Column:
     """The integer at a dotted path."""
-    value = _field(document, path)
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return _field_of_type(document, path, "BIGINT")
 
 
 def number_field(document: Column | str, path: str) -> Column:
@@ -50,8 +54,12 @@ def number_field(document: Column | str, path: str) -> Column:
 
 def text_field(document: Column | str, path: str) -> Column:
     """The text at a dotted path."""
-    value = _field(document, path)
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return _field_of_type(document, path, "STRING")
+
+
+def boolean_field(document: Column | str, path: str) -> Column:
+    """The boolean at a dotted path."""
+    return _field_of_type(document, path, "BOOLEAN")
 
 
 def list_field(document: Column | str, path: str) -> Column:

@@ -1,8 +1,4 @@
-"""Flattening JSON of unknown shape, to one row or one column per leaf.
-
-A leaf is a text, number, boolean or null. Its path joins the keys and 0-based list indexes above it
-with '_', as in `Agency_Agents_0_FullName`. Empty lists and objects hold no leaves.
-"""
+"""Flattening JSON of unknown shape, to one row or one column per leaf. No step shuffles a document."""
 
 from __future__ import annotations
 
@@ -12,17 +8,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from rooftree.functions.json_values import json_kind
+from rooftree.functions.json_leaves import json_leaves
+from rooftree.functions.json_values import boolean_field, integer_field, json_kind, number_field, text_field
 from rooftree.functions.text import quoted
+from rooftree.operators.columns import compute_once
 from rooftree.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
 
 MAX_COLUMNS = 10_000
 MISFITS = "misfit_leaves"
 
-_GENERATED_LEVELS = 4
-# Spark's JSON parser refuses documents that are nested deeper than 1,000 levels.
-_DEEPER_LEVELS = (4, 32, 1000)
-_NODE = ("path", "pattern", "slot", "node")
 _KIND_OF_TYPE = {STRING: "string", DOUBLE: "number", BOOLEAN: "boolean"}
 
 
@@ -30,104 +24,24 @@ class LeafNameError(ValueError):
     """The leaves cannot be given one column each."""
 
 
-def _child(parent: Column, key: Column, index: Column, node: Column) -> dict[str, Column]:
-    """A member of an object, or with a null `key` an element of a list, or with neither the parent."""
-    index = F.when(key.isNull(), index)
-    return {
-        "path": F.concat_ws("_", parent["path"], F.coalesce(key, index.cast("string"))),
-        "pattern": F.concat_ws("_", parent["pattern"], F.coalesce(key, F.when(index.isNotNull(), "*"))),
-        "slot": F.coalesce(index, parent["slot"]),
-        "node": F.coalesce(node, parent["node"]),
-    }
-
-
-def _open_level(nodes: DataFrame) -> DataFrame:
-    """Replace each row that holds a list or an object by rows for its members."""
-    members = nodes.sparkSession.tvf.variant_explode_outer(F.col("node").outer()).toDF("_index", "_key", "_member")
-    child = _child(F.struct(*_NODE), F.col("_key"), F.col("_index"), F.col("_member"))
-    return nodes.lateralJoin(members).withColumns(child).drop("_index", "_key", "_member")
-
-
-def _open_node(parent: Column) -> Column:
-    """`_open_level` for one node, as an array."""
-
-    def child(key: Column, index: Column, node: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in _child(parent, key, index, node).items()))
-
-    no_key, no_index = F.lit(None).cast("string"), F.lit(None).cast("int")
-    members = F.map_entries(parent["node"].try_cast("map<string, variant>"))
-    return F.coalesce(
-        F.transform(members, lambda member: child(member["key"], no_index, member["value"])),
-        F.transform(parent["node"].try_cast("array<variant>"), lambda node, index: child(no_key, index, node)),
-        F.array(parent),
-    )
-
-
-def _is_nested(node: Column) -> Column:
-    return json_kind(F.schema_of_variant(node)).isNull()
-
-
-def _open_fully(parent: Column) -> Column:
-    """All leaves below a node. Levels are opened in growing batches, so shallow nodes stop early."""
-
-    def open_levels(nodes: Column, levels: Column) -> Column:
-        opened = F.aggregate(
-            F.sequence(F.lit(1), levels), nodes, lambda level, _: F.flatten(F.transform(level, _open_node))
-        )
-        return F.when(F.exists(nodes, lambda item: _is_nested(item["node"])), opened).otherwise(nodes)
-
-    start = F.array(parent).cast("array<struct<path: string, pattern: string, slot: int, node: variant>>")
-    return F.aggregate(F.lit(list(_DEEPER_LEVELS)), start, open_levels)
-
-
-def _leaves_or_blank(rows: DataFrame, document: str) -> DataFrame:
-    """The leaves of each document, and a row with a null `kind` for each empty list or object.
-
-    Generators, which are fastest, open the levels that nearly all leaves lie in. Only what is nested
-    deeper goes through the general loop, in the same pass.
-    """
-    nodes = rows.withColumnRenamed(document, "node").selectExpr(
-        "*", "string(null) as path", "string(null) as pattern", "int(null) as slot"
-    )
-    for _ in range(_GENERATED_LEVELS):
-        nodes = _open_level(nodes)
-    nodes = nodes.withColumn("_type", F.schema_of_variant("node"))
-    deeper = F.when(json_kind(F.col("_type")).isNull(), _open_fully(F.struct(*_NODE)))
-    leaves = nodes.withColumn("_deep", F.explode_outer(deeper)).withColumns(
-        {
-            "_type": F.coalesce(F.schema_of_variant("_deep.node"), "_type"),
-            **{name: F.coalesce(f"_deep.{name}", name) for name in _NODE},
-        }
-    )
-    return leaves.withColumns(
-        {
-            "kind": json_kind(F.col("_type")),
-            "is_integer": F.col("_type") == "BIGINT",
-            "value": F.col("node").cast("string"),
-        }
-    ).drop("node", "_type", "_deep")
-
-
-def explode_leaves(rows: DataFrame, document: str) -> DataFrame:
-    """One row per leaf, at any depth, of the variant column `document`.
-
-    It adds `path`; `pattern`, the path with '*' for each index; `slot`, the last index; `kind`
-    ('string', 'number', 'boolean' or 'null'); `is_integer`; and the `value` as text.
-    """
-    return _leaves_or_blank(rows, document).where(F.col("kind").isNotNull())
+def explode_leaves(rows: DataFrame, document: str, *, hide_indexes: bool = False) -> DataFrame:
+    """One row for each of the `json_leaves`, with its `kind`: 'string', 'number', 'boolean' or 'null'."""
+    leaves = rows.select("*", F.inline(json_leaves(document, hide_indexes=hide_indexes)))
+    return leaves.withColumn("kind", json_kind(F.col("type"))).drop(document, "type")
 
 
 def gather_leaves(rows: DataFrame, document: str) -> DataFrame:
-    """Replace `document` by the sorted array of its `leaves`, each named by its path in lower case.
+    """Replace `document` by the sorted array of its `leaves`, each named by its path in lower case."""
+
+    def described(leaf: Column) -> Column:
+        return F.struct(
+            F.lower(leaf["path"]).alias("name"),
+            json_kind(leaf["type"]).alias("kind"),
+            leaf["value"].alias("value"),
+            (leaf["type"] == "BIGINT").alias("is_integer"),
+        )
 
-    The other columns must tell the documents apart, so an array is never larger than its document.
-    """
-    leaf = F.struct(F.lower("path").alias("name"), "kind", "value", "is_integer")
-    return (
-        _leaves_or_blank(rows, document)
-        .groupBy(*rows.drop(document).columns)
-        .agg(F.sort_array(F.collect_list(F.when(F.col("kind").isNotNull(), leaf))).alias("leaves"))
-    )
+    return compute_once(rows, leaves=F.sort_array(F.transform(json_leaves(document), described))).drop(document)
 
 
 def discover_columns(gathered: DataFrame, declared: Mapping[str, DataType]) -> dict[str, DataType]:
@@ -193,6 +107,16 @@ def spread_leaves(gathered: DataFrame, columns: Mapping[str, DataType]) -> DataF
     )
 
 
+def pick_leaves(rows: DataFrame, document: str, paths: Mapping[str, DataType]) -> DataFrame:
+    """Replace `document` by the leaves at a few dotted paths, named and typed as `spread_leaves` would.
+
+    Where the leaves are known this is much cheaper than flattening all of them.
+    """
+    readers = {STRING: text_field, BIGINT: integer_field, DOUBLE: number_field, BOOLEAN: boolean_field}
+    leaves = {path.replace(".", "_").lower(): readers[data_type](document, path) for path, data_type in paths.items()}
+    return rows.withColumns(leaves).drop(document)
+
+
 def _literal(text: str) -> str:
     """Any text as a SQL literal."""
     return f"'{text}'" if text.isidentifier() else f"string(x'{text.encode().hex()}')"

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from rooftree.functions.text import quoted
 from rooftree.functions.times import date_payload, decode_wrapped_date
 from rooftree.operators.columns import cast_columns
-from rooftree.schemas import STRING, types_of
+from rooftree.schemas import STRING
 
 MAX_CONTROL_ROWS = 100_000
 

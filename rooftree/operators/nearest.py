@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rooftree.operators.dedup import top_per_key
 from rooftree.operators.joins import attach
 from rooftree.operators.ordered import crowded_keys
-from rooftree.runtime import checkpointed
+from rooftree.runtime import checkpointed, task_count
 
 _DEPTHS = (4, 8, 16, 32, 52)
 _CROWDED_FACTOR = 8
@@ -43,6 +43,7 @@ def nearest_neighbours(points: DataFrame, count: int, max_distance: float) -> Da
         filled.unionByName(own_cells.where("level = 0"), allowMissingColumns=True)
         .groupBy(*_SPOT)
         .agg(F.max("level").alias("level"), F.max("is_filled").alias("is_filled"))
+        .repartition(task_count(points.sparkSession))
     )
     others = placed.selectExpr(*_CELL, "id as neighbour", "value as neighbour_value", "x as other_x", "y as other_y")
     east, north = F.col("x") - F.col("other_x"), F.col("y") - F.col("other_y")

@@ -1,25 +1,26 @@
 """Window calculations over each key's ordered rows, for keys of any size.
 
-A plain window sorts all rows of a key in one task. Here, if some key is too large for that, the
-table is cut into ranges of the order. Each range is scanned on its own, and a one-row summary per
+A plain window sorts all rows of a key in one task. Here the keys that are too large for that are
+cut into ranges of the order. Each range is scanned on its own, and a one-row summary per
 key and range carries what the other ranges need to know. The results are the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rooftree.operators.joins import attach
-from rooftree.runtime import checkpointed
+from rooftree.runtime import checkpointed, task_count, written
 
 MAX_ROWS_SETTING = "spark.rooftree.maxRowsPerKey"
 DEFAULT_MAX_ROWS = 20_000
 
 _RANGE = "_range"
+_UNSPLIT = -1
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -140,12 +141,19 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Groups of unknown size. Counts the keys, and splits if any exceeds `MAX_ROWS_SETTING`."""
+        """Groups of unknown size. Counts the keys' rows, and splits those above `MAX_ROWS_SETTING`."""
         limit = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-        if keys and crowded_keys(rows, keys, limit).isEmpty():
+        crowded = crowded_keys(rows, keys, limit)
+        if crowded.isEmpty():
             return cls.bounded(rows, keys, order)
-        ranges = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-        return cls(checkpointed(ranges), keys, order, is_split=True)
+        crowded = written(crowded)
+        ranges = attach(rows, crowded, keys, "left_semi").repartitionByRange(
+            task_count(rows.sparkSession), *keys, *order
+        )
+        # Writing fixes the ranges, whose bounds Spark would otherwise draw anew for each reader.
+        split = written(ranges.withColumn(_RANGE, F.spark_partition_id()))
+        whole = attach(rows, crowded, keys, "left_anti").withColumn(_RANGE, F.lit(_UNSPLIT))
+        return cls(whole.union(split), keys, order, is_split=True)
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -160,16 +168,28 @@ class OrderedGroups:
             return replace(self, rows=self.rows.withColumns(results))
 
         part = [*self.keys, _RANGE]
-        carried = {name: f"_carried_{name}" for name in scans}
-        ranges = Window.partitionBy(*self.keys).orderBy(_RANGE)
-        carry = (
-            self.rows.groupBy(*part)
-            .agg(*(scan.summary(F.struct(*self.order)).alias(carried[name]) for name, scan in scans.items()))
-            .withColumns({column: scans[name].across(F.col(column), ranges) for name, column in carried.items()})
-        )
+        carried = {f"_carried_{name}": scan for name, scan in scans.items()}
         window = Window.partitionBy(*part).orderBy(*self.order)
-        results = {name: scan.combine(scan.within(window), F.col(carried[name])) for name, scan in scans.items()}
-        return replace(self, rows=attach(self.rows, carry, part).withColumns(results).drop(*carried.values()))
+        results = {name: scan.combine(scan.within(window), F.col(f"_carried_{name}")) for name, scan in scans.items()}
+        rows = attach(self.rows, F.broadcast(self._carry(carried)), part)
+        return replace(self, rows=rows.withColumns(results).drop(*carried))
+
+    def _carry(self, scans: Mapping[str, Scan]) -> DataFrame:
+        """What each range needs to know of a key's other ranges.
+
+        Only a range's first and last key reach into others, so this has at most two rows per range.
+        """
+        order = F.struct(*self.order)
+        summaries = (
+            self.rows.where(F.col(_RANGE) != _UNSPLIT)
+            .groupBy(*self.keys, _RANGE)
+            .agg(*(scan.summary(order).alias(name) for name, scan in scans.items()))
+        )
+        of_key = Window.partitionBy(*self.keys)
+        carry = summaries.withColumns(
+            {name: scan.across(F.col(name), of_key.orderBy(_RANGE)) for name, scan in scans.items()}
+        )
+        return checkpointed(carry.withColumn("_ranges", F.count("*").over(of_key)).where("_ranges > 1").drop("_ranges"))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later scans see only those."""

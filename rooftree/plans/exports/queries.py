@@ -11,8 +11,8 @@ from rooftree.plans.exports.documents import SOURCE_TABLES, publish_documents
 from rooftree.plans.history.views import VERSION
 from rooftree.runtime import is_local, new_folder
 from rooftree.sources.csv_archive import read_archive, write_archive
+from rooftree.sources.data_folder import read_table, trial_store
 from rooftree.sources.database import Database
-from rooftree.sources.landing import read_table, trial_store
 
 
 def archive_snapshots_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from rooftree.functions.times import run_label
 from rooftree.operators.calendar import RunCalendar
+from rooftree.operators.columns import conform
 from rooftree.operators.dedup import first_per_key
-from rooftree.operators.flatten import MISFITS
+from rooftree.operators.flatten import MISFITS, pick_leaves
 from rooftree.operators.joins import attach, new_records
 from rooftree.operators.mapping import ColumnRule, Control, Role, TableMapping
 from rooftree.operators.ordered import OrderedGroups, position
-from rooftree.operators.versions import HistoryLayout, is_current, merge_history
+from rooftree.operators.versions import HistoryLayout, build_history, is_current, merge_history
 from rooftree.plans.feeds.crawls import CRAWL, CrawlAudit
 from rooftree.plans.feeds.staging import FEED_LEAF_TYPES, flatten_listings, set_aside
-from rooftree.runtime import checkpointed, in_parallel, scratch_space
+from rooftree.runtime import checkpointed, in_parallel, scratch_space, written
 from rooftree.schemas import BIGINT, INT, LISTING_ATTRIBUTES, RUN, SMALLINT, STRING, TIMESTAMP, schema_of, types_of
 from rooftree.sources.store import Draft, Release, TableStore
 
@@ -32,13 +33,15 @@ _POSITION = ["page_no", "list_pos"]
 class FeedHistory:
     """How a feed's leaves become a history: the `mapping` onto the `tracked` columns.
 
-    A listing without a value in one of the `required` columns is left out.
+    A listing without a value in one of the `required` columns is left out. Staging keeps every leaf,
+    unless `staged_paths` names the few that the mapping needs.
     """
 
     feed: str
     mapping: TableMapping
     tracked: StructType
     required: Sequence[str]
+    staged_paths: Mapping[str, DataType] | None = None
 
     @property
     def table(self) -> str:
@@ -97,6 +100,10 @@ RESIDENTIAL_HISTORY = FeedHistory(
         end_date=TIMESTAMP,
     ),
     required=["id_listing_tm"],
+    staged_paths={
+        **dict.fromkeys(["ListingId", "SuburbId", "Agency.Id", "Bedrooms", "Bathrooms"], BIGINT),
+        **dict.fromkeys(["Title", "PriceDisplay", "PropertyType", "EndDate"], STRING),
+    },
 )
 
 
@@ -128,32 +135,47 @@ def _load_new_crawls(draft: Draft, audit: CrawlAudit, history: FeedHistory) -> N
     fresh = checkpointed(new_records(audit.complete_crawls(), loaded, CRAWL))
     if fresh.isEmpty():
         return
-    staged = _stage(draft, audit.listings_of(fresh), history.feed)
-    draft.append(ledger, fresh)
-
-    last_key = draft.last_key(history.table, history.layout.surrogate_key)
-    due = fresh.unionByName(_forget_overtaken_searches(draft, history, fresh, loaded))
-    layout = history.layout
-    mapped = history.mapping.project(
-        attach(staged, due, CRAWL, "left_semi").withColumnRenamed("run_ts", RUN),
-        history.tracked,
-        keep=["search_id", RUN, *_POSITION],
+    staged, _ = in_parallel(
+        draft.store.spark,
+        partial(_stage, draft, audit.listings_of(fresh), history),
+        partial(draft.append, ledger, fresh),
     )
-    sightings = first_per_key(mapped.dropna(subset=list(history.required)), [*layout.natural_key, RUN], _POSITION)
-    calendar = RunCalendar.per(due.withColumnRenamed("run_ts", RUN), ["search_id"])
-    stored = draft.read(history.table, history.schema, settled=False)
-    draft.revise(history.table, merge_history(stored, sightings, calendar, layout, last_key).rows, ~is_current())
-
-
-def _stage(draft: Draft, listings: DataFrame, feed: str) -> DataFrame:
+    if history.table in draft:
+        last_key = draft.last_key(history.table, history.layout.surrogate_key)
+        due = fresh.unionByName(_forget_overtaken_searches(draft, history, fresh, loaded))
+        stored = draft.read(history.table, settled=False)
+        recent = staged.where(F.col("run_label") >= due.agg(F.min(run_label("run_ts"))).first()[0])
+        sightings = _sightings(attach(recent, due, CRAWL, "left_semi"), history)
+        rows = merge_history(stored, written(sightings), _calendar(due), history.layout, last_key).rows
+    else:
+        rows = conform(build_history(_sightings(staged, history), _calendar(fresh), history.layout), history.schema)
+    draft.revise(history.table, rows, settled=~is_current())
+
+
+def _stage(draft: Draft, listings: DataFrame, history: FeedHistory) -> DataFrame:
     """Append listings to the feed's staging table, whose columns keep the types they were first given."""
-    table = f"{feed}_crawl_staging"
+    table = f"{history.feed}_crawl_staging"
     labelled = listings.withColumn("run_label", run_label("run_ts"))
-    known = types_of(draft.read(table, labelled.drop("listing").schema).drop(*labelled.columns, MISFITS).schema)
-    draft.append(table, flatten_listings(labelled, {**FEED_LEAF_TYPES.get(feed, {}), **known}), ["run_label"])
+    if history.staged_paths:
+        flat = pick_leaves(labelled, "listing", history.staged_paths)
+    else:
+        known = types_of(draft.read(table).drop(*labelled.columns, MISFITS).schema) if table in draft else {}
+        flat = flatten_listings(labelled, {**FEED_LEAF_TYPES.get(history.feed, {}), **known})
+    draft.append(table, flat, ["run_label"])
     return draft.read(table)
 
 
+def _sightings(staged: DataFrame, history: FeedHistory) -> DataFrame:
+    """Each listing's first row in each crawl, mapped."""
+    keep = ["search_id", RUN, *_POSITION]
+    mapped = history.mapping.project(staged.withColumnRenamed("run_ts", RUN), history.tracked, keep)
+    return first_per_key(mapped.dropna(subset=list(history.required)), [*history.layout.natural_key, RUN], _POSITION)
+
+
+def _calendar(crawls: DataFrame) -> RunCalendar:
+    return RunCalendar.per(crawls.withColumnRenamed("run_ts", RUN), ["search_id"])
+
+
 def _forget_overtaken_searches(draft: Draft, history: FeedHistory, fresh: DataFrame, loaded: DataFrame) -> DataFrame:
     """Clear the history of searches with a crawl that completed after a later one was loaded.
 

@@ -201,3 +201,31 @@ FROM (SELECT feed, replace(regexp_replace(fullkey[3:], '\[\d+\]', '_*', 'g'), '.
              max(try_cast(regexp_extract(fullkey, '.*\[(\d+)\]', 1) AS INT)) + 1 AS slots
       FROM leaves WHERE status_code = 200 GROUP BY ALL)
 """
+
+LISTING_RECORDS_SQL = f"""
+SELECT page_id, feed, run_ts, list_pos, {json_field_sql("ListingId", "bigint")} AS listingid,
+       {json_field_sql("Title", "string")} AS title, {json_field_sql("PriceDisplay", "string")} AS pricedisplay,
+       {json_field_sql("Agency.Id", "bigint")} AS agency_id,
+       {wrapped_date_sql(json_field_sql("StartDate", "string"))} AS start_date,
+       coalesce(json_array_length(listing, '$.PhotoUrls'), 0)::INT AS photo_count
+FROM ({PAGE_LISTINGS_SQL}) WHERE status_code = 200
+"""
+
+FIRST_LOAD_FROM_PAGES_SQL = f"""
+WITH {_CRAWLS},
+latest AS (FROM loadable WHERE feed = 'rental' AND next_ts IS NULL),
+snapshot AS (
+    SELECT {json_field_sql("ListingId", "bigint")} AS listingid, {json_field_sql("Agency.Id", "bigint")} AS agency_id,
+           [listing ->> '$.Agency.Agents[0].FullName', listing ->> '$.Agency.Agents[1].FullName'] AS agents,
+           list_distinct(json_extract_string(listing, '$.PhotoUrls[*]')[:19]) AS photos
+    FROM latest WHERE listingid IS NOT NULL AND {json_field_sql("SuburbId", "bigint")} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY listingid ORDER BY search_id, page_no, list_pos) = 1),
+figures(table_name, inserted) AS (
+    SELECT 'rental_listings', count(*) FROM snapshot
+    UNION ALL SELECT 'agency', count(DISTINCT agency_id) FROM snapshot
+    UNION ALL SELECT 'rental_agent', count(*) FROM (SELECT unnest(agents) AS name FROM snapshot) WHERE name != 'None'
+    UNION ALL SELECT 'rental_photo', count(*) FROM (SELECT unnest(photos) FROM snapshot))
+SELECT (SELECT date_trunc('second', max(run_ts)) FROM latest) AS job_run_datetime, table_name,
+       0::BIGINT AS rows_before, inserted, 0::BIGINT AS updated, 0::BIGINT AS deleted, inserted AS rows_after
+FROM figures
+"""

@@ -73,3 +73,9 @@ def headline_records(listings: Column) -> Column:
         return F.when(is_object(listing), fields)
 
     return F.array_compact(F.transform(listings, record))
+
+
+def listing_records(pages: DataFrame) -> DataFrame:
+    """The `headline_records` of every distinct readable page, whether or not its crawl is complete."""
+    parsed = parse_pages(distinct_documents(pages.where(is_success()), "page_id"))
+    return parsed.select("page_id", "feed", "run_ts", F.inline(headline_records(F.col("listings"))))

@@ -29,8 +29,8 @@ def field_profile(pages: DataFrame) -> DataFrame:
     A late `first_run` is a new field, an early `last_run` a dropped one, and `mixed_types` a field that
     no single column type can hold.
     """
-    leaves = explode_leaves(read_listings(pages.where(is_success()), ["feed", "run_ts"]), "listing")
-    fields = leaves.groupBy("feed", F.col("pattern").alias("field_path"), "kind").agg(
+    leaves = explode_leaves(read_listings(pages.where(is_success()), ["feed", "run_ts"]), "listing", hide_indexes=True)
+    fields = leaves.groupBy("feed", F.col("path").alias("field_path"), "kind").agg(
         F.count("*").alias("leaves"),
         F.min("run_ts").alias("first_run"),
         F.max("run_ts").alias("last_run"),

@@ -16,10 +16,12 @@ from rooftree.plans.feeds.cycle import (
     rental_history,
     run_feed_cycle,
 )
+from rooftree.plans.feeds.pages import listing_records
 from rooftree.plans.feeds.profile import field_profile, leaf_values
-from rooftree.plans.feeds.staging import ingest_feed
+from rooftree.plans.feeds.staging import ingest_feed, load_pages
+from rooftree.plans.warehouse.job import Warehouse
 from rooftree.schemas import BIGINT, BOOLEAN, DOUBLE, RUN, STRING
-from rooftree.sources.landing import read_table, trial_store
+from rooftree.sources.data_folder import read_table, read_tables, trial_store
 
 
 def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,11 @@ def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_completeness(read_table(spark, data_dir, "listing_pages"), trial_store(spark, data_dir))
 
 
+def json_pages_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per listing on every readable page of both feeds."""
+    return listing_records(read_table(spark, data_dir, "listing_pages"))
+
+
 def ingest_rental_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the latest complete rental crawl of each search, and show some of its columns."""
     return _ingest(
@@ -69,6 +76,13 @@ def ingest_residential_listings(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def load_warehouse_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the rental pages, load them as one run into an empty warehouse, and report on its four tables."""
+    pages, control_map = read_tables(spark, data_dir, "listing_pages", "control_map")
+    warehouse = Warehouse(trial_store(spark, data_dir), Control.read(control_map))
+    return load_pages(pages, warehouse).drop("current_rows")
+
+
 def hourly_rental_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental history of each search, built from landed pages through staging."""
     history = rental_history(Control.read(read_table(spark, data_dir, "control_map")))

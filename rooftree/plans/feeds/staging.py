@@ -12,7 +12,10 @@ from pyspark.sql.types import DataType
 from rooftree.functions.times import SECOND, floor_time
 from rooftree.operators.dedup import first_per_key
 from rooftree.operators.flatten import discover_columns, gather_leaves, spread_leaves
+from rooftree.operators.keys import assign_consecutive_keys
 from rooftree.plans.feeds.crawls import CrawlAudit
+from rooftree.plans.warehouse.job import Warehouse
+from rooftree.plans.warehouse.snapshots import latest_run
 from rooftree.runtime import checkpointed, in_parallel
 from rooftree.schemas import BIGINT, RENTAL_LEAF_TYPES, RUN
 from rooftree.sources.store import Draft, TableStore
@@ -89,3 +92,14 @@ def ingest_feed(
         store.spark, lambda: draft.replace(table, stage_latest(audit, declared)), partial(set_aside, draft, feed, audit)
     )
     return draft.publish().read(table)
+
+
+def load_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Stage the rental feed and load it into the warehouse as one run; return that run's ledger entries.
+
+    A search whose newest crawl is held back takes part with its last complete one, so its listings stay open.
+    """
+    latest = ingest_feed(pages, warehouse.store, "rental")
+    run = latest_run(latest)
+    stamped = latest.withColumn(RUN, F.lit(run).cast("timestamp"))
+    return warehouse.load_run(assign_consecutive_keys(stamped, "row_id", ["search_id", "page_no", "list_pos"]), run)

@@ -10,7 +10,7 @@ from rooftree.plans.geography.load import BRIDGE, DIMENSION, EDGES, refresh_geog
 from rooftree.plans.geography.network import SuburbMap, grade_edges
 from rooftree.plans.geography.places import with_source_ids
 from rooftree.plans.geography.tree import sound_entries, suburb_changes, unnest_documents
-from rooftree.sources.landing import read_table, read_tables, trial_store
+from rooftree.sources.data_folder import read_table, read_tables, trial_store
 
 
 def location_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

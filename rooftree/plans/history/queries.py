@@ -10,7 +10,7 @@ from rooftree.plans.history.rebuild import backfill, correct_history, on_time_ro
 from rooftree.plans.history.upkeep import HISTORY, close_lapsed, compact, find_defects, repair, rewrite_history
 from rooftree.plans.history.views import LISTING, VERSION, market_spells, number_versions, rent_moves, versions_as_of
 from rooftree.schemas import LISTING_ATTRIBUTES
-from rooftree.sources.landing import read_table, read_tables, trial_store
+from rooftree.sources.data_folder import read_table, read_tables, trial_store
 
 _VALIDITY = ["is_current", "valid_from", "valid_to"]
 

@@ -85,7 +85,8 @@ SURVIVAL_SQL = f"""
 WITH listings AS (
     SELECT bedrooms, valid_to < {END_OF_TIME} AS has_left,
            greatest(0, (epoch_us(if(has_left, valid_to, max(valid_from) OVER ()))
-                        - epoch_us(min(valid_from) OVER (PARTITION BY id_listing_tm))) // 86400000000)::INT AS days_listed
+                        - epoch_us(min(valid_from) OVER (PARTITION BY id_listing_tm)))
+                       // 86400000000)::INT AS days_listed
     FROM rental_listings
     QUALIFY row_number() OVER (PARTITION BY id_listing_tm ORDER BY valid_from DESC, id_rental_listing DESC) = 1)
 SELECT *, product(1 - exits / at_risk) OVER (PARTITION BY bedrooms ORDER BY days_listed) AS share_remaining
@@ -148,7 +149,8 @@ WITH RECURSIVE {_MAP}, {_LIVE},
 own AS (SELECT id_suburb, count(rent) AS listings, coalesce(median(rent), 0) AS middle
         FROM suburbs LEFT JOIN live USING (id_suburb_tm) GROUP BY ALL),
 levels AS (
-    SELECT *, 0 AS step, (SELECT median(rent) FROM live SEMI JOIN suburbs USING (id_suburb_tm)) AS smoothed_rent FROM own
+    SELECT *, 0 AS step, (SELECT median(rent) FROM live SEMI JOIN suburbs USING (id_suburb_tm)) AS smoothed_rent
+    FROM own
     UNION ALL
     SELECT id_suburb, listings, middle, step + 1,
            CASE WHEN listings = 0 AND lenders IS NULL THEN smoothed_rent
@@ -196,3 +198,14 @@ FREQUENT_PHOTOS_SQL = f"""
 SELECT photo_url, count(*) AS estimated_uses, sum(count(*)) OVER ()::BIGINT AS total_uses
 FROM ({PHOTO_USES_SQL}) GROUP BY photo_url QUALIFY estimated_uses >= 0.002 * total_uses
 """
+
+SORTED_RENTS_SQL = """
+SELECT bedrooms, list(rentperweek ORDER BY rentperweek) AS rents FROM rental_staging
+WHERE isfinite(rentperweek) AND rentperweek > 0 GROUP BY bedrooms
+"""
+
+EXACT_DISTINCT_COUNTS_SQL = f"""
+SELECT job_run_datetime, count(row_id) AS staging_rows, count(DISTINCT listingid) AS listings,
+       count(DISTINCT agency_id) AS agencies, count(DISTINCT photo_url) AS photos
+FROM (FROM rental_staging UNION ALL BY NAME {PHOTO_USES_SQL}) GROUP BY ROLLUP (job_run_datetime)
+"""

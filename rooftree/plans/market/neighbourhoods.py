@@ -53,7 +53,11 @@ def comparables(history: DataFrame, count: int = 5, max_metres: float = 2000.0)
         max_metres,
     )
     return nearest.selectExpr(
-        f"id as {LISTING}", "rank_no", "neighbour as comparable_id", "neighbour_value as comparable_rent", "distance as distance_m"
+        f"id as {LISTING}",
+        "rank_no",
+        "neighbour as comparable_id",
+        "neighbour_value as comparable_rent",
+        "distance as distance_m",
     )
 
 

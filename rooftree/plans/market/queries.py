@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rooftree.plans.geography.network import SuburbMap
 from rooftree.plans.geography.places import suburb_locations
 from rooftree.plans.market import homes, neighbourhoods, regions, sketches, trends
-from rooftree.sources.landing import read_table, read_tables, trial_store
+from rooftree.sources.data_folder import read_table, read_tables, trial_store
 
 
 def listings_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from rooftree.plans.models.quick_let import train_and_score_quick_lets
 from rooftree.plans.models.rent import train_and_score_rents
 from rooftree.plans.models.rent_index import fit_index, repeat_pairs
 from rooftree.plans.models.segments import segment_suburbs, suburb_profiles
-from rooftree.sources.landing import read_table, trial_store
+from rooftree.sources.data_folder import read_table, trial_store
 
 
 def rent_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ class QuickLetModel:
         """Learn from listings that have the outcome `left_quickly`."""
         rents = RentModel.fit(listings)
         training = checkpointed(rents.predict(listings))
-        estimator = LogisticRegression(family="binomial", regParam=1e-3)
+        estimator = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
         return cls(rents, LinearScore.fit(estimator, training, _features(rents), F.col("left_quickly")))
 
     @classmethod

@@ -11,7 +11,7 @@ from rooftree.plans.geography.places import suburb_locations
 from rooftree.plans.normalised import children, details
 from rooftree.plans.normalised.model import build_normalised_model
 from rooftree.runtime import checkpointed
-from rooftree.sources.landing import read_table, read_tables, trial_store
+from rooftree.sources.data_folder import read_table, read_tables, trial_store
 
 _KEY = "id_rental_listing"
 

@@ -54,7 +54,8 @@ _LOSSES = " UNION ALL ".join(
     f"""SELECT '{field.leaf}' AS source_column, '{field.column}' AS dest_column,
                '{field.leaf_type.simpleString()}' AS source_type, '{field.column_type.simpleString()}' AS dest_type,
                count({field.leaf}) AS filled, count({field.leaf}) - count({converted_sql(field)}) AS lost,
-               count(*) FILTER ({f"{field.leaf} != {converted_sql(field)}" if field.column_type == INT else "false"}) AS rounded
+               count(*) FILTER ({f"{field.leaf} != {converted_sql(field)}" if field.column_type == INT else "false"})
+               AS rounded
         FROM staged"""
     for field in LISTING_FIELDS
 )

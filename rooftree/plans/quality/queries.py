@@ -14,7 +14,7 @@ from rooftree.plans.quality.integrity import conversion_losses, dangling_keys
 from rooftree.plans.quality.staging import clean_text, delivery_report, screen_staging
 from rooftree.plans.warehouse.loads import history_layout
 from rooftree.plans.warehouse.snapshots import earliest_run, rows_of_runs, snapshot_rows
-from rooftree.sources.landing import read_table, read_tables, table_path, trial_store
+from rooftree.sources.data_folder import read_table, read_tables, trial_store
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing mapping against the schemas that the files really have, and what converting costs."""
-    staging, history = (
-        spark.read.parquet(table_path(data_dir, name)) for name in ("rental_staging", "rental_listings")
-    )
+    staging, history = read_tables(spark, data_dir, "rental_staging", "rental_listings", as_declared=False)
     mapping = Control.read(read_table(spark, data_dir, "control_map"))["rental_listings"]
     return conversion_losses(staging, mapping, history.schema)
 

@@ -35,7 +35,8 @@ markup AS (
                  regexp_extract_all(unnest(table_rows), '(?is)<td.*?</td>') AS row_cells
           FROM tables)),
 headings AS (
-    SELECT page_id, cell_no, nullif(regexp_extract(cell, '(?i)^<td[^>]*\sclass=["'']\s*([^\s"'']+)', 1), '') AS column_name
+    SELECT page_id, cell_no,
+           nullif(regexp_extract(cell, '(?i)^<td[^>]*\sclass=["'']\s*([^\s"'']+)', 1), '') AS column_name
     FROM markup WHERE row_no = last_row),
 cells AS (
     SELECT *, coalesce(text, link) AS cell_value, text IS NULL AND link IS NOT NULL AS from_link

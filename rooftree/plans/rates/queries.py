@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.operators.html_tables import explode_cells
 from rooftree.plans.rates.analysis import cheapest_lenders, rate_periods, with_market_rate
-from rooftree.plans.rates.extract import profile_columns, rate_tables, rates_by_term
+from rooftree.plans.rates.extract import profile_columns, rate_tables, rates_as_scraped, rates_by_term
 from rooftree.plans.rates.ingest import RATE_HISTORY, ingest_rates
 from rooftree.runtime import new_folder
-from rooftree.sources.landing import read_table, trial_store
+from rooftree.sources.data_folder import read_table, trial_store
 
 
 def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +17,11 @@ def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_cells(_tables(spark, data_dir).select("page_id", "column_names", "table_rows"))
 
 
+def html_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per offer, with columns that are named by the pages' CSS classes and typed by their values."""
+    return rates_as_scraped(_tables(spark, data_dir))
+
+
 def infer_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which scraped columns of each board can be stored as numbers."""
     return profile_columns(_tables(spark, data_dir))

@@ -87,8 +87,9 @@ def _merged_history(staging: str) -> str:
     """
 
 
-HISTORY_AFTER_FIRST_RUN_SQL = f"WITH {_merged_history(EARLIEST_RUN_SQL)} SELECT * EXCLUDE (opened_by, closed_by) FROM history"
-HISTORY_AFTER_ALL_RUNS_SQL = f"WITH {_merged_history('FROM rental_staging')} SELECT * EXCLUDE (opened_by, closed_by) FROM history"
+_WHOLE_HISTORY = "SELECT * EXCLUDE (opened_by, closed_by) FROM history"
+HISTORY_AFTER_FIRST_RUN_SQL = f"WITH {_merged_history(EARLIEST_RUN_SQL)} {_WHOLE_HISTORY}"
+HISTORY_AFTER_ALL_RUNS_SQL = f"WITH {_merged_history('FROM rental_staging')} {_WHOLE_HISTORY}"
 
 
 def upserted_agencies_sql(staging: str) -> str:

@@ -35,11 +35,12 @@ MAIN_PICTURE = "picturehref"
 
 @dataclass(frozen=True)
 class Batch:
-    """What the loads work from."""
+    """What the loads work from. The runs of a partial batch say nothing about listings that they lack."""
 
     snapshots: Snapshots
     control: Control
     agent_slots: int = DEFAULT_AGENT_SLOTS
+    is_partial: bool = False
 
 
 def history_layout(mapping: TableMapping) -> HistoryLayout:
@@ -50,13 +51,13 @@ def history_layout(mapping: TableMapping) -> HistoryLayout:
 def load_history(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     """Open versions for new and changed listings; close those of changed and vanished ones."""
     mapping = batch.control["rental_listings"]
-    merged = merge_history(
-        stored=draft.read(mapping.table, RENTAL_LISTINGS, settled=False),
-        sightings=mapping.project(batch.snapshots.rows, RENTAL_LISTINGS, keep=[RUN]),
-        calendar=RunCalendar.of(draft.store.spark, batch.snapshots.runs),
-        layout=history_layout(mapping),
-        last_key=last_key,
-    )
+    sightings = mapping.project(batch.snapshots.rows, RENTAL_LISTINGS, keep=[RUN])
+    if batch.is_partial:
+        calendar = RunCalendar.per(sightings, mapping.natural_key)
+    else:
+        calendar = RunCalendar.of(draft.store.spark, batch.snapshots.runs)
+    stored = draft.read(mapping.table, RENTAL_LISTINGS, settled=False)
+    merged = merge_history(stored, sightings, calendar, history_layout(mapping), last_key)
     draft.revise(mapping.table, merged.rows, settled=~is_current())
     return merged.changes.selectExpr(RUN, "opened as inserted", "closed as updated")
 

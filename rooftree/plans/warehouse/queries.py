@@ -12,12 +12,12 @@ from rooftree.operators import joins, merge, versions
 from rooftree.operators.dedup import drop_copies
 from rooftree.operators.keys import assign_consecutive_keys, max_key
 from rooftree.operators.mapping import Control
-from rooftree.plans.warehouse.job import Warehouse
+from rooftree.plans.warehouse.job import trial_warehouse
 from rooftree.plans.warehouse.ledger import LEDGER, LEDGER_SCHEMA, ledger_by_run
 from rooftree.plans.warehouse.loads import LOADS
 from rooftree.plans.warehouse.snapshots import earliest_run, latest_run, loadable_runs, rows_of_runs
 from rooftree.schemas import RENTAL_LISTINGS, RUN
-from rooftree.sources.landing import read_table, read_tables, trial_store
+from rooftree.sources.data_folder import read_table, read_tables, trial_store
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +131,6 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.publish().read(table).where(F.col(key) > last_key).select(key, *batch.columns)
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A warehouse that starts from some tables of a data folder and follows its control table."""
-    control = Control.read(read_table(spark, data_dir, "control_map"))
-    return Warehouse(trial_store(spark, data_dir, *tables), control, tables)
-
-
 def _after_earliest_run(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     staging = read_table(spark, data_dir, "rental_staging")
     warehouse = trial_warehouse(spark, data_dir, table)

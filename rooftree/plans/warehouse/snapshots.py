@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.times import as_utc, run_label
 from rooftree.operators.calendar import list_runs
-from rooftree.operators.dedup import drop_copies, first_per_key
+from rooftree.operators.dedup import first_per_key
 from rooftree.schemas import RUN
 
 LISTING_ID = "listingid"
@@ -61,4 +61,4 @@ def snapshot_rows(staging: DataFrame) -> DataFrame:
 def unusable_rows(staging: DataFrame) -> DataFrame:
     """The distinct rows that no snapshot can take, each with a `reason`."""
     reason = F.coalesce(*(F.when(F.isnull(name), f"missing_{name}") for name in REQUIRED_IDS))
-    return drop_copies(staging.withColumn("reason", reason).dropna(subset="reason"), "row_id")
+    return first_per_key(staging.withColumn("reason", reason).dropna(subset="reason"), [RUN, "row_id"], ["row_id"])

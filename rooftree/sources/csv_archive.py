@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 from rooftree.functions.times import run_label
 from rooftree.schemas import RUN, STRING, schema_of, types_of
 
-# Quotes are doubled inside quoted text. A fixed line end keeps carriage returns inside values.
+# Quotes are doubled inside quoted text, and no other character escapes.
+# A fixed line end keeps carriage returns inside values.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

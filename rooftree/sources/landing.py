@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftree.runtime import new_folder
 from rooftree.schemas import TABLES
-from rooftree.sources.store import TableStore
 
 FILE_FORMATS = ("parquet", "json")
 
@@ -26,28 +24,3 @@ def stream_landed(
     """Follow a folder as files land in it. A backlog is worked off `files_per_batch` at a time."""
     reader = spark.readStream.format(file_format).schema(TABLES[table])
     return reader.options(mode="FAILFAST", maxFilesPerTrigger=files_per_batch).load(folder)
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `<data_dir>/<table>.parquet`."""
-    return read_landed(spark, table, table_path(data_dir, table))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Read several tables of a data folder, in the order named."""
-    return [read_table(spark, data_dir, table) for table in tables]
-
-
-def table_path(data_dir: str, table: str) -> str:
-    """Where a data folder keeps a table."""
-    return f"{data_dir}/{table}.parquet"
-
-
-def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> TableStore:
-    """A new store that starts from tables of a data folder, so a job can run without changing them."""
-    store = TableStore(spark, new_folder(spark, "store"))
-    draft = store.draft()
-    for table in tables:
-        draft.adopt(table, table_path(data_dir, table), TABLES[table])
-    draft.publish()
-    return store

@@ -97,9 +97,9 @@ class Release:
 class Draft(Release):
     """The next release. It reads its own writes; nobody else sees them before `publish`."""
 
-    def adopt(self, name: str, path: str, schema: StructType) -> None:
+    def adopt(self, name: str, schema: StructType, *paths: str) -> None:
         """Start a table from Parquet files that lie elsewhere. They are neither copied nor changed."""
-        self._tables[name] = _Table(schema.jsonValue(), [Folder(self.store.spark, path).uri])
+        self._tables[name] = _Table(schema.jsonValue(), [Folder(self.store.spark, path).uri for path in paths])
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"

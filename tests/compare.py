@@ -3,38 +3,33 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.sources.landing import table_path
+from rooftree.schemas import TABLES
+from rooftree.sources.data_folder import table_path
 
-DATA_TABLES = (
-    "listing_pages",
-    "rate_pages",
-    "locality_docs",
-    "rental_staging",
-    "control_map",
-    "rental_listings",
-    "agency",
-    "rental_agent",
-    "rental_photo",
-    "geo_dim",
-    "location_bridge",
-    "adjacent_suburbs",
-)
+
+def each_query(statements: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test for each `query` and its SQL `statement`."""
+    names = [query.__name__ for query in statements]
+    return pytest.mark.parametrize(("query", "statement"), list(statements.items()), ids=names)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in DATA_TABLES:
+        for table in TABLES.keys() - {"run_manifests"}:
             connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
         return connection.execute(sql).to_arrow_table()
 
@@ -87,8 +82,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, rows_of(expected))
 
 
-def without_new_keys(result: DataFrame, key: str, table: str, data_dir: str) -> DataFrame:
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints; after an action, the plan that really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def without_new_keys(result: DataFrame, table: str, data_dir: str) -> DataFrame:
     """Check that all keys are distinct, and null those above the stored table's, as the SQL does."""
+    key = TABLES[table].names[0]
     keys = result.select(key).toArrow().column(0).to_pylist()
     assert None not in keys and len(set(keys)) == len(keys)
     [(last_stored,)] = rows_of(run_sql(f"SELECT coalesce(max({key}), 0) FROM {table}", data_dir))
