@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.times import as_utc
 from rooftree.operators.joins import attach
-from rooftree.runtime import local_frame
+from rooftree.runtime import collect_few, local_frame
 from rooftree.schemas import RUN, TIMESTAMP, schema_of
 
 # More than a century of hourly runs.
@@ -25,10 +25,7 @@ MAX_RUNS = 1_000_000
 
 def list_runs(rows: DataFrame) -> list[datetime]:
     """The distinct run times in order. Their number grows with time, not with the size of a run."""
-    runs = rows.select(RUN).distinct().take(MAX_RUNS + 1)
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"{RUN} has more than {MAX_RUNS} values, so it cannot be the time of a run")
-    return sorted(as_utc(run) for (run,) in runs)
+    return sorted(as_utc(run) for (run,) in collect_few(rows.select(RUN).distinct(), MAX_RUNS, "runs"))
 
 
 @dataclass(frozen=True)

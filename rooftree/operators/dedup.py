@@ -32,19 +32,19 @@ def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
     return first_per_key(rows, [id_column], [id_column])
 
 
-def spread_documents(documents: DataFrame, *by: str) -> DataFrame:
+def spread_documents(documents: DataFrame) -> DataFrame:
     """Give all cores a share of rows that are about to be parsed.
 
     Spark sizes tasks by bytes, and documents compress far better than they parse. Input that comes in
     at least one file per core is left as it is.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if len(documents.inputFiles()) >= cores else documents.repartition(2 * cores, *by)
+    return documents if len(documents.inputFiles()) >= cores else documents.repartition(cores)
 
 
 def distinct_documents(documents: DataFrame, id_column: str) -> DataFrame:
     """`drop_copies`, then `spread_documents`."""
-    return spread_documents(drop_copies(documents, id_column), id_column)
+    return spread_documents(drop_copies(documents, id_column))
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from rooftree.functions.json_leaves import json_leaves
 from rooftree.functions.json_values import boolean_field, integer_field, json_kind, number_field, text_field
 from rooftree.functions.text import quoted
 from rooftree.operators.columns import compute_once
+from rooftree.runtime import collect_few
 from rooftree.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
 
 MAX_COLUMNS = 10_000
@@ -47,22 +48,17 @@ def gather_leaves(rows: DataFrame, document: str) -> DataFrame:
 def discover_columns(gathered: DataFrame, declared: Mapping[str, DataType]) -> dict[str, DataType]:
     """The `declared` columns, then one for every other leaf, typed by what most of its values are.
 
-    Raises `LeafNameError` if two leaves of one document have the same name, if a leaf is named like
-    another column, or if there are more than `MAX_COLUMNS`.
+    Raises `LeafNameError` if two leaves of one document have the same name, or a leaf is named like
+    another column.
     """
     position = F.col("position")
     leaves = gathered.select(F.col("leaves.name").alias("names"), F.posexplode("leaves").alias("position", "leaf"))
-    profile = (
-        leaves.groupBy("leaf.name")
-        .agg(
-            F.bool_or(F.get("names", position + 1) == F.col("leaf.name")).alias("is_repeated"),
-            F.count_if("leaf.is_integer").alias("integer"),
-            *(F.count_if(F.col("leaf.kind") == kind).alias(kind) for kind in _KIND_OF_TYPE.values()),
-        )
-        .take(MAX_COLUMNS + 1)
+    counts = leaves.groupBy("leaf.name").agg(
+        F.bool_or(F.get("names", position + 1) == F.col("leaf.name")).alias("is_repeated"),
+        F.count_if("leaf.is_integer").alias("integer"),
+        *(F.count_if(F.col("leaf.kind") == kind).alias(kind) for kind in _KIND_OF_TYPE.values()),
     )
-    if len(profile) > MAX_COLUMNS:
-        raise LeafNameError(f"The documents have more than {MAX_COLUMNS} different leaves")
+    profile = collect_few(counts, MAX_COLUMNS, "different leaves")
     taken = {MISFITS, *gathered.drop("leaves").columns}
     clashes = sorted(leaf.name for leaf in profile if leaf.is_repeated or leaf.name in taken)
     if clashes:

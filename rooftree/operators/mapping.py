@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from rooftree.functions.text import quoted
 from rooftree.functions.times import date_payload, decode_wrapped_date
 from rooftree.operators.columns import cast_columns
+from rooftree.runtime import collect_few
 from rooftree.schemas import STRING
 
 MAX_CONTROL_ROWS = 100_000
@@ -115,11 +116,8 @@ class Control:
     @classmethod
     def read(cls, control_map: DataFrame) -> Control:
         """Collect a control table, which has a row per column and so doesn't grow with the data."""
-        rows = control_map.take(MAX_CONTROL_ROWS + 1)
-        if len(rows) > MAX_CONTROL_ROWS:
-            raise MappingError(f"The control table has more than {MAX_CONTROL_ROWS} rows")
         rules: dict[str, list[ColumnRule]] = {}
-        for row in rows:
+        for row in collect_few(control_map, MAX_CONTROL_ROWS, "control rows"):
             source = row.source_col_name and row.source_col_name.replace('"', "").lower()
             rules.setdefault(row.dest_table_name, []).append(ColumnRule(source, row.dest_col_name, row.col_type))
         return cls({table: TableMapping(table, table_rules) for table, table_rules in rules.items()})

@@ -70,12 +70,12 @@ def stamp_validity(versions: DataFrame, ended_by: Column | None = None) -> DataF
     )
 
 
-def _stretches(digests: DataFrame, calendar: RunCalendar, key: Sequence[str]) -> OrderedGroups:
+def _stretches(digests: DataFrame, key: Sequence[str]) -> OrderedGroups:
     """The first sighting of each stretch of consecutive runs that show the same `_digest`.
 
     `stretch_end` is the first run after the stretch. A key has one row per run, so no group is large.
     """
-    in_order = OrderedGroups.bounded(calendar.with_next_run(digests), key, [RUN])
+    in_order = OrderedGroups.bounded(digests, key, [RUN])
     compared = in_order.scan(_due_run=previous("next_run"), _due_digest=previous("_digest"))
     continues = (F.col("_due_run") == F.col(RUN)) & (F.col("_due_digest") == F.col("_digest"))
     return compared.stretches(continues, closing="next_run")
@@ -84,7 +84,7 @@ def _stretches(digests: DataFrame, calendar: RunCalendar, key: Sequence[str]) ->
 def build_history(sightings: DataFrame, calendar: RunCalendar, layout: HistoryLayout) -> DataFrame:
     """The history that the sightings leave in an empty table, with `version_no` counting from 1."""
     digests = sightings.withColumn("_digest", row_digest(sightings.schema, layout.tracked))
-    versions = _stretches(digests, calendar, layout.natural_key).scan(version_no=position()).frame()
+    versions = _stretches(calendar.with_next_run(digests), layout.natural_key).scan(version_no=position()).frame()
     stamped = stamp_validity(versions, F.col("stretch_end")).withColumn("version_no", F.col("version_no").cast("int"))
     tidy = stamped.drop("_digest", "_due_run", "_due_digest", "next_run", "stretch_rows", "stretch_end")
     return assign_keys(tidy, layout.surrogate_key, [*layout.natural_key, RUN])
@@ -104,7 +104,7 @@ def merge_history(
     key = list(layout.natural_key)
     events = written(_openings_and_closings(stored.where(is_current()), sightings, calendar, layout))
 
-    closings = events.where(F.col("closed_rows").isNotNull()).select(*key, "ended_by")
+    closings = events.where(F.col(RUN).isNull()).select(*key, "ended_by")
     ended_by = F.col("ended_by")
     kept = update_where(
         attach(stored, closings, key), is_current() & ended_by.isNotNull(), _closed_at(floor_time(ended_by, HOUR))
@@ -114,7 +114,7 @@ def merge_history(
     keyed = assign_keys(opened, layout.surrogate_key, [*key, RUN], last_key)
 
     tallies = events.selectExpr(
-        f"stack(2, {RUN}, 1L, 0L, ended_by, 0L, coalesce(closed_rows, 1)) as ({RUN}, opened, closed)"
+        f"stack(2, {RUN}, 1L, 0L, ended_by, 0L, rows) as ({RUN}, opened, closed)"
     )
     changes = tallies.dropna(subset=RUN).groupBy(RUN).agg(*(F.sum(name).alias(name) for name in ("opened", "closed")))
     return MergedHistory(kept.drop("ended_by").unionByName(conform(keyed, stored.schema)), changes)
@@ -123,33 +123,43 @@ def merge_history(
 def _openings_and_closings(
     current: DataFrame, sightings: DataFrame, calendar: RunCalendar, layout: HistoryLayout
 ) -> DataFrame:
-    """A row per version to open, with its run, and per key to close, with its `closed_rows`."""
+    """A row per version to open, and with a null run per key to close: its number of `rows` and `ended_by`."""
     key = list(layout.natural_key)
-    digest = row_digest(current.schema, layout.tracked).alias("_digest")
-    stored = current.select(*key, digest).distinct().withColumn("is_stored", F.lit(True))
-    seen = calendar.with_first_run(attach(sightings.select(*key, RUN, digest), stored, [*key, "_digest"]))
-
-    # The stored rows stand until the first run that lacks their key or shows none of them.
-    run, end = F.col(RUN), F.col("stretch_end")
-    contradicted_by = (
-        F.when(F.col("_due_digest").isNull() & (run > F.col("first_run")), F.col("first_run"))
-        .when(F.col("is_stored").isNull(), run)
-        .when(~end.eqNullSafe(F.col("next_start")), end)
-    )
+    timeline = calendar.with_first_run(calendar.with_next_run(_timeline(current, sightings, layout)))
+    linked = timeline.withColumn("next_run", F.nvl2(RUN, "next_run", "first_run"))
+
+    # The stored rows stand until the first run that shows none of them, or lacks their key.
+    run, end, until = F.col(RUN), F.col("stretch_end"), F.col("stored_until")
+    contradicted_by = F.when(F.col("stored_rows") == 0, run).when(~end.eqNullSafe(F.col("next_start")), end)
     stretches = (
-        _stretches(seen, calendar, key)
-        .scan(next_start=following(RUN))
-        .scan(stored_until=group_total(F.min, contradicted_by))
-        .frame()
+        _stretches(linked, key).scan(next_start=following(RUN)).scan(stored_until=group_total(F.min, contradicted_by))
     )
-    openings = stretches.where(run >= F.col("stored_until")).select(*key, RUN, end.alias("ended_by"))
+    closes = run.isNull() & (F.col("stored_rows") > 0) & until.isNotNull()
+    events = stretches.frame().where(closes | (run >= until))
+    return events.select(
+        *key, run, F.nvl2(run, F.lit(1), "stored_rows").alias("rows"), F.nvl2(run, end, until).alias("ended_by")
+    )
+
 
-    verdicts = stretches.where(F.col("_due_digest").isNull()).select(*key, RUN, "stored_until")
-    held = calendar.with_first_run(current.groupBy(*key).agg(F.count("*").alias("closed_rows")))
-    closings = attach(held, verdicts, key).select(
-        *key, "closed_rows", F.nvl2(RUN, "stored_until", "first_run").alias("ended_by")
+def _timeline(current: DataFrame, sightings: DataFrame, layout: HistoryLayout) -> DataFrame:
+    """Each sighting's `_digest` and how many `stored_rows` equal it.
+
+    Before them comes one row per key, with a null run, that counts all of its stored rows. These are only
+    ever counted, so a key may have any number of them.
+    """
+    key = list(layout.natural_key)
+    digest = row_digest(current.schema, layout.tracked).alias("_digest")
+    states = (
+        sightings.select(*key, digest, RUN)
+        .unionByName(current.select(*key, digest), allowMissingColumns=True)
+        .groupBy(*key, "_digest")
+        .agg(F.collect_list(RUN).alias("runs"), F.count_if(F.isnull(RUN)).alias("stored_rows"))
+    )
+    return (
+        states.withColumn(RUN, F.expr("explode(array_append(runs, null))"))
+        .groupBy(*key, RUN, F.nvl2(RUN, "_digest", F.lit(None)).alias("_digest"))
+        .agg(F.sum("stored_rows").alias("stored_rows"))
     )
-    return openings.unionByName(closings.dropna(subset="ended_by"), allowMissingColumns=True)
 
 
 def _closed_at(instant: Column) -> dict[str, Column]:

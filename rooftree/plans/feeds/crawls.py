@@ -8,69 +8,83 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.json_values import integer_field
-from rooftree.operators.dedup import drop_copies, first_per_key, spread_documents
+from rooftree.operators.dedup import drop_copies, spread_documents
 from rooftree.operators.joins import attach
 from rooftree.operators.reshape import explode_range
 from rooftree.plans.feeds.pages import parse_pages, read_listings
-from rooftree.runtime import checkpointed
+from rooftree.runtime import checkpointed, written
 from rooftree.sources.store import TableStore
 
 CRAWL = ["feed", "search_id", "run_ts"]
 PAGE = [*CRAWL, "page_no"]
+_ANNOUNCED = ["total_count", "expected_pages"]
+REPLY_FACTS = ["page_id", *PAGE, "landed_at", *_ANNOUNCED, "problem"]
 
 
-@dataclass(frozen=True)
-class CrawlAudit:
-    """What has landed of each crawl. Begin with `of`.
+def page_numbers(replies: DataFrame) -> DataFrame:
+    """One row per page number of each crawl, from its distinct parsed replies.
 
-    `replies` has one row per distinct page, without its body. `counted` has the good reply with the
-    lowest id for each page that a crawl needs. `crawls` has one row per crawl.
+    `page_id` is the good reply with the lowest id, if there is one. `total_count` and `expected_pages` are
+    what the crawl's first page says, and `is_counted` marks a good page that the crawl needs.
     """
+    is_good = F.isnull("problem")
+    good_id = F.when(is_good, F.col("page_id"))
+    numbers = replies.groupBy(*PAGE).agg(
+        F.min(good_id).alias("page_id"),
+        F.min(F.when(is_good, F.col("landed_at"))).alias("good_since"),
+        F.count("*").alias("replies"),
+        F.count("problem").alias("bad_pages"),
+    )
+    first_pages = replies.where("page_no = 1").groupBy(*CRAWL)
+    announced = first_pages.agg(*(F.min_by(name, good_id).alias(name) for name in _ANNOUNCED))
+    is_counted = F.expr("(page_id is not null and page_no between 1 and expected_pages) is true")
+    return attach(numbers, announced, CRAWL).withColumn("is_counted", is_counted)
+
+
+def summarise_crawls(numbers: DataFrame) -> DataFrame:
+    """One row per crawl of `page_numbers`; `completed_at` is when its last needed page first landed."""
+    is_complete = F.count_if("is_counted").eqNullSafe(F.col("expected_pages"))
+    return numbers.groupBy(*CRAWL, *_ANNOUNCED).agg(
+        F.count("page_id").alias("landed_pages"),
+        F.sum("replies").alias("replies"),
+        F.sum("bad_pages").alias("bad_pages"),
+        is_complete.alias("is_complete"),
+        F.when(is_complete, F.max(F.when(F.col("is_counted"), F.col("good_since")))).alias("completed_at"),
+    )
+
+
+@dataclass(frozen=True)
+class CrawlAudit:
+    """Landed `pages`, their distinct parsed `replies` without bodies, and their `page_numbers`. Begin with `of`."""
 
     pages: DataFrame
     replies: DataFrame
-    counted: DataFrame
-    crawls: DataFrame
+    numbers: DataFrame
 
     @classmethod
-    def of(cls, pages: DataFrame, *, with_listing_ids: bool = False) -> CrawlAudit:
+    def of(cls, pages: DataFrame, *more_facts: Column) -> CrawlAudit:
         """Parse landed pages once, where they lie; only the few facts needed of each are shuffled."""
-        facts = ["page_id", *PAGE, "total_count", "expected_pages", "problem"]
-        if with_listing_ids:
-            facts.append(F.transform("listings", lambda item: integer_field(item, "ListingId")).alias("listing_ids"))
-        replies = checkpointed(drop_copies(parse_pages(spread_documents(pages)).select(*facts), "page_id"))
-
-        is_good = F.col("problem").isNull()
-        first_page = F.when(is_good & (F.col("page_no") == 1), F.col("page_id"))
-        announced = replies.groupBy(*CRAWL).agg(
-            F.min_by("total_count", first_page).alias("total_count"),
-            F.min_by("expected_pages", first_page).alias("expected_pages"),
-            F.count("problem").alias("bad_pages"),
-        )
-        standing = first_per_key(replies.where(is_good).drop("expected_pages"), PAGE, ["page_id"])
-        counted = attach(standing, announced.select(*CRAWL, "expected_pages"), CRAWL).where(
-            "page_no between 1 and expected_pages"
-        )
-        landed = counted.groupBy(*CRAWL).agg(F.count("*").alias("landed_pages"))
-        crawls = announced.join(landed, CRAWL, "left").withColumn(
-            "is_complete", F.expr("(landed_pages = expected_pages) is true")
-        )
-        return cls(pages, replies, counted, crawls)
+        facts = parse_pages(spread_documents(pages)).select(*REPLY_FACTS, *more_facts)
+        replies = checkpointed(drop_copies(facts, "page_id"))
+        return cls(pages, replies, checkpointed(page_numbers(replies)))
+
+    def counted_pages(self) -> DataFrame:
+        """The one reply that stands for each page that a crawl needs."""
+        return self.numbers.where("is_counted").select("page_id", *PAGE)
 
     def complete_crawls(self) -> DataFrame:
         """The crawls that are safe to load."""
-        return self.crawls.where("is_complete").select(*CRAWL)
+        return summarise_crawls(self.numbers).where("is_complete").select(*CRAWL)
 
     def held_crawls(self) -> DataFrame:
         """The other crawls, each with a `reason`."""
-        reason = F.when(F.col("expected_pages").isNull(), "no_good_first_page").otherwise("missing_pages")
-        return self.crawls.where("not is_complete").select(
-            *CRAWL, "expected_pages", "landed_pages", reason.alias("reason")
-        )
+        reason = F.when(F.isnull("expected_pages"), "no_good_first_page").otherwise("missing_pages")
+        held = summarise_crawls(self.numbers).where("not is_complete")
+        return held.select(*CRAWL, "expected_pages", "landed_pages", reason.alias("reason"))
 
     def rejected_pages(self) -> DataFrame:
         """The pages that are not good, each with a `reason`."""
@@ -80,34 +94,35 @@ class CrawlAudit:
         """One row per page to fetch again. Without a good first page, only that one is known to be missing."""
         last_page = F.coalesce("expected_pages", F.lit(1))
         needed = explode_range(self.held_crawls(), last_page, "page_no").select(*CRAWL, F.col("page_no").cast("int"))
-        return needed.join(self.counted, PAGE, "left_anti")
+        return needed.join(self.counted_pages(), PAGE, "left_anti")
 
     def listings_of(self, crawls: DataFrame) -> DataFrame:
         """The listings on the counted pages of some crawls."""
-        wanted = attach(self.counted, crawls.select(*CRAWL), CRAWL, "left_semi").select("page_id")
-        return read_listings(self.pages.join(wanted, "page_id", "left_semi"), ["page_id", *PAGE])
+        wanted = attach(self.counted_pages(), crawls.select(*CRAWL), CRAWL, "left_semi").select("page_id")
+        return read_listings(attach(self.pages, written(wanted), ["page_id"], "left_semi"), ["page_id", *PAGE])
 
 
 def check_completeness(pages: DataFrame, store: TableStore) -> DataFrame:
     """Publish `pages_to_refetch`, and report on each crawl what it lacks and how many listings it has."""
-    audit = CrawlAudit.of(pages, with_listing_ids=True)
+    audit = CrawlAudit.of(pages, F.transform("listings", lambda item: integer_field(item, "ListingId")).alias("ids"))
     draft = store.draft()
     draft.replace("pages_to_refetch", audit.missing_pages())
     missing = draft.publish().read("pages_to_refetch")
 
     gaps = missing.groupBy(*CRAWL).agg(F.sort_array(F.collect_list("page_no")).alias("missing_pages"))
     listings = (
-        audit.counted.select(*CRAWL, F.explode("listing_ids").alias("listing_id"))
+        audit.replies.join(audit.counted_pages(), "page_id", "left_semi")
+        .select(*CRAWL, F.explode("ids").alias("listing_id"))
         .groupBy(*CRAWL)
         .agg(F.count_distinct("listing_id").alias("listings"))
     )
     return (
-        audit.crawls.join(gaps, CRAWL, "left")
+        summarise_crawls(audit.numbers)
+        .join(gaps, CRAWL, "left")
         .join(listings, CRAWL, "left")
         .select(
             *CRAWL,
-            "total_count",
-            "expected_pages",
+            *_ANNOUNCED,
             F.coalesce("missing_pages", F.array()).alias("missing_pages"),
             "is_complete",
             F.coalesce("listings", F.lit(0)).alias("listings"),

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftree.operators.columns import select_columns
 from rooftree.operators.mapping import Control
 from rooftree.plans.history.rebuild import backfill, correct_history, on_time_rows
-from rooftree.plans.history.upkeep import HISTORY, close_lapsed, compact, find_defects, repair, rewrite_history
+from rooftree.plans.history.upkeep import close_lapsed, compact, find_defects, repair, rewrite_history
 from rooftree.plans.history.views import LISTING, VERSION, market_spells, number_versions, rent_moves, versions_as_of
+from rooftree.plans.warehouse.ledger import HISTORY
 from rooftree.schemas import LISTING_ATTRIBUTES
 from rooftree.sources.data_folder import read_table, read_tables, trial_store
 

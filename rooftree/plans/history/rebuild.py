@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rooftree.operators.calendar import RunCalendar, list_runs
 from rooftree.operators.mapping import Control
 from rooftree.operators.versions import build_history
-from rooftree.plans.history.upkeep import HISTORY
+from rooftree.plans.warehouse.ledger import HISTORY, note_rebuild
 from rooftree.plans.warehouse.loads import history_layout
 from rooftree.plans.warehouse.snapshots import loadable_runs, snapshot_rows
 from rooftree.schemas import RENTAL_LISTINGS, RUN
@@ -20,14 +20,20 @@ COMPARED_COLUMNS = ("id_listing_tm", "title", "rent_per_week", "is_current", "va
 
 
 def backfill(staging: DataFrame, control: Control, store: TableStore) -> DataFrame:
-    """Replace the history by the one that loading every staged run would have left, and return it."""
+    """Replace the history by the one that loading every staged run would have left, and return it.
+
+    Later loads go on from the last of these runs.
+    """
     mapping = control[HISTORY]
     sightings = mapping.project(snapshot_rows(staging), RENTAL_LISTINGS, keep=[RUN])
-    calendar = RunCalendar.of(store.spark, loadable_runs(staging))
+    runs = loadable_runs(staging)
+    calendar = RunCalendar.of(store.spark, runs)
     draft = store.draft()
     draft.replace(HISTORY, build_history(sightings, calendar, history_layout(mapping)).drop(RUN))
     numbered = draft.read(HISTORY)
     draft.narrow(HISTORY, RENTAL_LISTINGS.names)
+    if runs:
+        note_rebuild(draft, runs[-1])
     draft.publish()
     return numbered
 

@@ -17,11 +17,10 @@ from rooftree.operators.ordered import OrderedGroups, earlier_max, following, gr
 from rooftree.operators.reshape import explode_flags
 from rooftree.operators.versions import close_keys, is_current
 from rooftree.plans.history.views import LISTING, VERSION, VERSION_ORDER, observed_until, timelines
+from rooftree.plans.warehouse.ledger import HISTORY
 from rooftree.schemas import LISTING_ATTRIBUTES
 from rooftree.sources.store import TableStore
 
-HISTORY = "rental_listings"
-
 
 def find_defects(history: DataFrame) -> DataFrame:
     """One row per version and law of the history that it breaks."""

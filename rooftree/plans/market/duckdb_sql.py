@@ -5,7 +5,7 @@ from __future__ import annotations
 from rooftree.plans.feeds.duckdb_sql import PAGE_LISTINGS_SQL, json_field_sql
 from rooftree.plans.geography.duckdb_sql import SUBURB_LINKS_SQL, SUBURB_LOCATIONS_SQL, SUBURBS_SQL
 from rooftree.plans.history.duckdb_sql import FIRST_VERSIONS_SQL, LIVE_LISTINGS_SQL
-from rooftree.plans.warehouse.duckdb_sql import END_OF_TIME
+from rooftree.plans.warehouse.duckdb_sql import END_OF_TIME, wrapped_date_sql
 from rooftree.schemas import PHOTO_LEAVES
 
 _PLACED = f"LEFT JOIN ({SUBURB_LOCATIONS_SQL}) USING (id_suburb_tm)"
@@ -189,6 +189,20 @@ FROM latest WHERE id_suburb_tm IS NOT NULL AND coalesce(rent, price) > 0
 GROUP BY id_suburb_tm HAVING rentals > 0 AND for_sale > 0
 """
 
+OPEN_HOME_DAYS_SQL = f"""
+WITH latest AS (
+    SELECT listing, {json_field_sql("ListingId", "bigint")} AS listing_id,
+           {json_field_sql("SuburbId", "bigint")} AS id_suburb_tm
+    FROM ({PAGE_LISTINGS_SQL}) WHERE feed = 'residential' AND status_code = 200 AND listing_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY run_ts DESC, page_id DESC, list_pos DESC) = 1),
+viewings AS (
+    SELECT DISTINCT listing_id, id_suburb_tm, {wrapped_date_sql(json_field_sql("Start", "string", "viewing"))} AS opens
+    FROM (SELECT *, unnest(json_extract(listing, '$.OpenHomes[*]')) AS viewing FROM latest))
+SELECT id_suburb_tm, opens::DATE AS viewing_date, count(*) AS viewings, count(DISTINCT listing_id) AS homes,
+       min(opens) AS first_start
+FROM viewings WHERE opens IS NOT NULL GROUP BY ALL
+"""
+
 PHOTO_USES_SQL = f"""
 FROM (SELECT job_run_datetime, unnest([{", ".join(PHOTO_LEAVES)}]) AS photo_url FROM rental_staging)
 WHERE photo_url IS NOT NULL

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.json_values import integer_field, number_field, text_field
+from rooftree.functions.json_values import integer_field, list_field, number_field, text_field
 from rooftree.functions.numbers import dollar_amount
-from rooftree.functions.times import WEEKS_PER_YEAR
+from rooftree.functions.times import WEEKS_PER_YEAR, decode_wrapped_date, utc_date
 from rooftree.operators.dedup import first_per_key, spread_documents
 from rooftree.operators.graph import both_ways, connected_components
 from rooftree.operators.joins import attach
@@ -41,21 +41,32 @@ def _to_first_holder(clues: DataFrame) -> DataFrame:
     return attach(clues, holders.where("holders > 1"), ["clue"], "inner")
 
 
-def gross_yields(pages: DataFrame) -> DataFrame:
-    """A year's median rent over the median asking price, per suburb that has both on offer."""
-    listings = explode_listings(parse_pages(spread_documents(pages.where(is_success()))), ["feed", "run_ts", "page_id"])
-    amount = F.when(F.col("feed") == "rental", number_field("listing", "RentPerWeek")).when(
-        F.col("feed") == "residential", dollar_amount(text_field("listing", "PriceDisplay"))
+def _last_seen(pages: DataFrame, **fields: Column) -> DataFrame:
+    """The suburb and some `fields` of each listing of each feed, as the last readable page to show it has them."""
+    parsed = parse_pages(spread_documents(pages.where(is_success())))
+    ids = {LISTING: integer_field("listing", "ListingId"), "id_suburb_tm": integer_field("listing", "SuburbId")}
+    listings = explode_listings(parsed, ["feed", "run_ts", "page_id"]).withColumns(ids | fields)
+    newest_first = [F.desc(name) for name in ("run_ts", "page_id", "list_pos")]
+    return first_per_key(listings.dropna(subset=LISTING), ["feed", LISTING], newest_first)
+
+
+def open_home_days(pages: DataFrame) -> DataFrame:
+    """Per suburb and day: the viewings that homes for sale announce, and how many homes hold them."""
+    starts = F.transform(
+        list_field("listing", "OpenHomes"), lambda item: decode_wrapped_date(text_field(item, "Start"))
     )
-    offers = listings.withColumns(
-        {
-            LISTING: integer_field("listing", "ListingId"),
-            "id_suburb_tm": integer_field("listing", "SuburbId"),
-            "amount": amount,
-        }
+    homes = _last_seen(pages.where("feed = 'residential'"), starts=F.array_distinct(F.array_compact(starts)))
+    viewings = homes.withColumn("start", F.explode("starts"))
+    return viewings.groupBy("id_suburb_tm", utc_date("start").alias("viewing_date")).agg(
+        F.count("*").alias("viewings"), F.count_distinct(LISTING).alias("homes"), F.min("start").alias("first_start")
     )
-    newest_first = [F.desc(name) for name in ("run_ts", "page_id", "list_pos")]
-    latest = first_per_key(offers.dropna(subset=LISTING), ["feed", LISTING], newest_first)
+
+
+def gross_yields(pages: DataFrame) -> DataFrame:
+    """A year's median rent over the median asking price, per suburb that has both on offer."""
+    rent, price = number_field("listing", "RentPerWeek"), dollar_amount(text_field("listing", "PriceDisplay"))
+    feed = F.col("feed")
+    latest = _last_seen(pages, amount=F.when(feed == "rental", rent).when(feed == "residential", price))
     medians = summarise(latest.where("id_suburb_tm is not null and amount > 0"), ["id_suburb_tm", "feed"], "amount")
     both = medians.groupBy("id_suburb_tm").pivot("feed", ["rental", "residential"])
     return both.agg(F.max("row_count").alias("count"), F.max("median").alias("median")).dropna().selectExpr(

@@ -88,6 +88,11 @@ def gross_yield_by_suburb(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.gross_yields(read_table(spark, data_dir, "listing_pages"))
 
 
+def open_homes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewings of homes for sale, per suburb and day."""
+    return homes.open_home_days(read_table(spark, data_dir, "listing_pages"))
+
+
 def approx_rent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and 95th percentile of all staged rents, by bedrooms."""
     return sketches.rent_quantiles(read_table(spark, data_dir, "rental_staging"))

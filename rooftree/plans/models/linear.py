@@ -10,6 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.runtime import checkpointed
+
 
 class LinearScore(NamedTuple):
     """An intercept and a weight per named feature; small enough to be saved as JSON."""
@@ -20,10 +22,13 @@ class LinearScore(NamedTuple):
     @classmethod
     def fit(cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearScore:
         """Fit on features that are never null. Without any rows, every score is 0."""
-        if rows.isEmpty():
+        # Cutting the lineage keeps the feature expressions out of the tasks of every iteration.
+        examples = checkpointed(
+            rows.select(F.array(*features.values()).alias("features"), label.cast("double").alias("label"))
+        )
+        if examples.isEmpty():
             return cls(0.0, {})
-        vector = array_to_vector(F.array(*features.values()))
-        model = estimator.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
+        model = estimator.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
         return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
     def of(self, features: Mapping[str, Column]) -> Column:

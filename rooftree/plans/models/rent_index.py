@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from rooftree.functions.times import week_start
 from rooftree.operators.ordered import OrderedGroups, previous
 from rooftree.plans.history.views import LISTING, first_versions
-from rooftree.runtime import checkpointed, local_frame
+from rooftree.runtime import checkpointed, collect_few, local_frame
 from rooftree.schemas import BIGINT, DATE, DOUBLE, schema_of
 
 BASE_INDEX = 100.0
 MAX_RENT_RATIO = 2.0
+# Every two weeks of nearly forty years.
+MAX_WEEK_PAIRS = 2_000_000
 
 
 def repeat_pairs(history: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def fit_index(pairs: DataFrame) -> DataFrame:
     """
     sums = pairs.groupBy("earlier", "later").agg(F.count("*").alias("pairs"), F.sum("growth").alias("growth"))
     schema = schema_of(week_start=DATE, pairs=BIGINT, rent_index=DOUBLE)
-    return local_frame(pairs.sparkSession, _solve(sums.collect()), schema)
+    return local_frame(pairs.sparkSession, _solve(collect_few(sums, MAX_WEEK_PAIRS, "pairs of weeks")), schema)
 
 
 def _solve(sums: Sequence[Row]) -> list[tuple[date, int, float | None]]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.medians import summarise
 from rooftree.plans.history.views import first_versions
-from rooftree.runtime import checkpointed, in_parallel
+from rooftree.runtime import checkpointed
 
 
 def suburb_profiles(history: DataFrame) -> DataFrame:
@@ -25,13 +23,12 @@ def suburb_profiles(history: DataFrame) -> DataFrame:
     ).join(sizes, "id_suburb_tm")
 
 
-def segment_suburbs(profiles: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
-    """Add each suburb's `segment`: the best of several k-means runs on its standardised profile."""
+def segment_suburbs(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+    """Add each suburb's `segment`, found by k-means on its standardised profile."""
     traits = array_to_vector(F.array(F.log("median_rent"), "mean_bedrooms", F.log("listings")))
     suburbs = checkpointed(profiles.sortWithinPartitions("id_suburb_tm").withColumn("traits", traits))
     if suburbs.isEmpty():
         return suburbs.drop("traits").withColumn("segment", F.lit(0))
     points = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(suburbs).transform(suburbs)
-    runs = (KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment") for seed in range(starts))
-    models = in_parallel(profiles.sparkSession, *(partial(run.fit, points) for run in runs))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("traits", "features")
+    clusters = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment").fit(points)
+    return clusters.transform(points).drop("traits", "features")

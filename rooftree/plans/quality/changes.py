@@ -1,6 +1,6 @@
-"""What differs between runs, and between a snapshot and the history.
+"""What differs between runs, and between a snapshot and the warehouse.
 
-These answer the question that comes up when a load opens far more versions than it should.
+These answer the question that comes up when a load changes far more than it should.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from rooftree.functions.text import quoted
 from rooftree.functions.values import canonical_texts
 from rooftree.operators.calendar import RunCalendar, list_runs
 from rooftree.operators.dedup import first_per_key
-from rooftree.operators.joins import attach
+from rooftree.operators.joins import attach, matched_records, missing_records
+from rooftree.operators.mapping import TableMapping
 from rooftree.operators.ordered import OrderedGroups, following, previous
 from rooftree.operators.versions import HistoryLayout, is_current
 from rooftree.plans.quality.staging import with_content_digest
+from rooftree.plans.warehouse.loads import agency_rows, photo_rows
 from rooftree.plans.warehouse.snapshots import LISTING_ID
 from rooftree.runtime import local_frame
 from rooftree.schemas import INT, RUN, STRING, schema_of
@@ -103,3 +105,23 @@ def _differing_listings(compared: DataFrame, key: Sequence[str]) -> DataFrame:
     in_all = F.col("count") == F.max("count").over(Window.partitionBy(*key))
     differing = counts.withColumn("in_all", in_all).where("in_all")
     return differing.groupBy("column_name").agg(F.count("*").alias("differing_listings"))
+
+
+def preview_overwrites(snapshot: DataFrame, agencies: DataFrame, mapping: TableMapping) -> DataFrame:
+    """Each stored agency value that loading a snapshot would overwrite; the dimension keeps no trace of it."""
+    key = mapping.natural_key
+    attributes = [name for name in mapping.loaded_columns(agencies.schema) if name not in key]
+    values = canonical_texts(agencies.schema, attributes)
+    incoming = agency_rows(snapshot, mapping).select(*key, values.alias("new_value"))
+    compared = agencies.select(
+        *key, F.lit(attributes).alias("column_name"), values.alias("old_value")
+    ).join(incoming, key)
+    cells = compared.select(*key, F.inline(F.arrays_zip("column_name", "old_value", "new_value")))
+    return cells.where("old_value is distinct from new_value")
+
+
+def photos_no_longer_shown(snapshot: DataFrame, photos: DataFrame, mapping: TableMapping) -> DataFrame:
+    """The stored photos of a snapshot's listings that it doesn't show. No load ever removes them."""
+    listings = snapshot.select(*(F.col(mapping.source(name)).alias(name) for name in mapping.natural_key))
+    shown = photo_rows(snapshot, mapping, keep=[])
+    return missing_records(matched_records(photos, listings, listings.columns), shown, shown.columns)

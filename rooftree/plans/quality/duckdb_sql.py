@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from rooftree.plans.rates.duckdb_sql import trimmed_sql
-from rooftree.plans.warehouse.duckdb_sql import EARLIEST_RUN_SQL, SAME_LISTING_VALUES, converted_sql, snapshots_sql
-from rooftree.schemas import INT, LISTING_ATTRIBUTES, LISTING_FIELDS, RENTAL_LEAF_TYPES
+from rooftree.plans.warehouse.duckdb_sql import (
+    AGENCIES_AFTER_FIRST_RUN_SQL,
+    EARLIEST_RUN_SQL,
+    SAME_LISTING_VALUES,
+    converted_sql,
+    snapshots_sql,
+)
+from rooftree.schemas import AGENCY_LEAVES, INT, LISTING_ATTRIBUTES, LISTING_FIELDS, PHOTO_LEAVES, RENTAL_LEAF_TYPES
 
 _BROKEN_WHEN = {
     "not_null": ("{} IS NULL", "listingid suburbid"),
@@ -135,3 +141,27 @@ COLUMN_MISMATCHES_SQL = f"WITH {_NEXT_LOAD} " + " UNION ALL ".join(
         FROM sightings ANTI JOIN held ON sightings.{name} IS NOT DISTINCT FROM held.{name}"""
     for name in LISTING_ATTRIBUTES.names
 )
+
+LANDING_DELAYS_SQL = """
+WITH runs AS (SELECT job_run_datetime, lead(job_run_datetime) OVER (ORDER BY job_run_datetime) AS next_run
+              FROM (SELECT DISTINCT job_run_datetime FROM rental_staging))
+SELECT job_run_datetime, count(*) AS staged_rows, count(*) FILTER (landed_at > next_run) AS late_rows,
+       median(delay) AS median_seconds, max(delay) AS longest_seconds
+FROM (SELECT DISTINCT row_id, job_run_datetime, landed_at, floor(epoch(landed_at - job_run_datetime))::BIGINT AS delay
+      FROM rental_staging)
+JOIN runs USING (job_run_datetime) GROUP BY ALL
+"""
+
+AGENCY_OVERWRITES_SQL = f"WITH loaded AS ({AGENCIES_AFTER_FIRST_RUN_SQL}) " + " UNION ALL ".join(
+    f"""SELECT id_agency_tm, '{name}' AS column_name, agency.{name}::VARCHAR AS old_value,
+               loaded.{name}::VARCHAR AS new_value
+        FROM agency JOIN loaded USING (id_agency_tm) WHERE agency.{name} IS DISTINCT FROM loaded.{name}"""
+    for name in AGENCY_LEAVES.values()
+)
+
+WITHDRAWN_PHOTOS_SQL = f"""
+WITH {snapshots_sql("FROM rental_staging")}
+SELECT rental_photo.* FROM rental_photo JOIN snapshots ON id_rental_listing = listingid
+WHERE run = (SELECT max(job_run_datetime) FROM rental_staging)
+  AND NOT list_contains([{", ".join(PHOTO_LEAVES[:19])}], photo_url)
+"""

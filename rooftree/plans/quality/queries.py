@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftree.functions.text import strip_non_ascii
 from rooftree.operators.mapping import Control
 from rooftree.operators.versions import HistoryLayout
-from rooftree.plans.quality.changes import count_run_changes, preview_changes, profile_mismatches
+from rooftree.plans.quality import changes
 from rooftree.plans.quality.integrity import conversion_losses, dangling_keys
-from rooftree.plans.quality.staging import clean_text, delivery_report, screen_staging
+from rooftree.plans.quality.staging import clean_text, delivery_report, landing_report, screen_staging
 from rooftree.plans.warehouse.loads import history_layout
-from rooftree.plans.warehouse.snapshots import earliest_run, rows_of_runs, snapshot_rows
+from rooftree.plans.warehouse.snapshots import earliest_run, latest_run, rows_of_runs, snapshot_rows
 from rooftree.sources.data_folder import read_table, read_tables, trial_store
 
 
@@ -48,17 +48,36 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, returned, changed, unchanged and missing listings between consecutive runs."""
-    return count_run_changes(read_table(spark, data_dir, "rental_staging"))
+    return changes.count_run_changes(read_table(spark, data_dir, "rental_staging"))
 
 
 def changed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest snapshot's listings that have no identical current row, and the columns that differ."""
-    return preview_changes(*_next_load(spark, data_dir))
+    return changes.preview_changes(*_next_load(spark, data_dir))
 
 
 def column_mismatch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, the earliest snapshot's values that the current rows don't hold."""
-    return profile_mismatches(*_next_load(spark, data_dir))
+    return changes.profile_mismatches(*_next_load(spark, data_dir))
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each run's rows landed, which tells how long a load should wait."""
+    return landing_report(read_table(spark, data_dir, "rental_staging"))
+
+
+def agency_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored agency values that loading the earliest run would overwrite, beside the new ones."""
+    staging, control_map, agencies = read_tables(spark, data_dir, "rental_staging", "control_map", "agency")
+    snapshot = snapshot_rows(rows_of_runs(staging, earliest_run(staging)))
+    return changes.preview_overwrites(snapshot, agencies, Control.read(control_map)["agency"])
+
+
+def withdrawn_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored photos that their listings no longer show in the latest run."""
+    staging, control_map, photos = read_tables(spark, data_dir, "rental_staging", "control_map", "rental_photo")
+    snapshot = snapshot_rows(rows_of_runs(staging, latest_run(staging)))
+    return changes.photos_no_longer_shown(snapshot, photos, Control.read(control_map)["rental_photo"])
 
 
 def _next_load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, HistoryLayout]:

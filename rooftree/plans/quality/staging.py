@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.text import fix_inner_quotes, placeholder_to_null, trim_space
+from rooftree.functions.times import SECOND, units_between
 from rooftree.functions.values import row_digest
 from rooftree.operators import constraints
+from rooftree.operators.calendar import RunCalendar, list_runs
 from rooftree.operators.dedup import drop_copies
 from rooftree.operators.joins import attach
+from rooftree.operators.medians import summarise_counts
 from rooftree.plans.warehouse.snapshots import LISTING_ID, REQUIRED_IDS
-from rooftree.runtime import in_parallel
+from rooftree.runtime import checkpointed, in_parallel
 from rooftree.schemas import LISTING_FIELDS, RUN, SMALLINT, STRING
 from rooftree.sources.store import TableStore
 
@@ -82,6 +85,21 @@ def delivery_report(staging: DataFrame, shown: Sequence[str]) -> DataFrame:
     return grouped.select(RUN, LISTING_ID, "first.*", "deliveries", "extractions", "variants")
 
 
+def landing_report(staging: DataFrame) -> DataFrame:
+    """Per run: how long its distinct rows took to land, and how many came after the next run had begun."""
+    calendar = RunCalendar.of(staging.sparkSession, list_runs(staging))
+    arrivals = checkpointed(staging.select("row_id", RUN, "landed_at").distinct().groupBy(RUN, "landed_at").count())
+    delay = units_between(RUN, "landed_at", SECOND)
+    lateness = calendar.with_next_run(arrivals).groupBy(RUN).agg(
+        F.expr("sum(if(landed_at > next_run, count, 0)) as late_rows"), F.max(delay).alias("longest_seconds")
+    )
+    delays = arrivals.groupBy(RUN, delay.alias("seconds")).agg(F.sum("count").alias("count"))
+    report = summarise_counts(delays, [RUN], "seconds").join(lateness, RUN)
+    return report.selectExpr(
+        RUN, "row_count as staged_rows", "late_rows", "median as median_seconds", "longest_seconds"
+    )
+
+
 def clean_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Trim free text, repair stray inner quotes and turn a lone dash into null."""
     repaired = rows.withColumns({name: fix_inner_quotes(trim_space(name)) for name in columns})

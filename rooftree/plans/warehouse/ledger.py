@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from rooftree.functions.times import as_utc
 from rooftree.operators.constraints import breaks_any, not_null
 from rooftree.schemas import BIGINT, RUN, STRING, TABLES, TIMESTAMP, schema_of
-from rooftree.sources.store import Release
+from rooftree.sources.store import Draft, Release
 
 LEDGER = "load_ledger"
 HISTORY = "rental_listings"
+_REBUILT_NOTE = "history rebuilt through"
 
 # The columns that must have a value, besides each table's surrogate key.
 REQUIRED_COLUMNS = {
@@ -48,6 +49,16 @@ class Entry(NamedTuple):
 LEDGER_SCHEMA = schema_of(**dict.fromkeys(Entry._fields, BIGINT) | {RUN: TIMESTAMP, "table_name": STRING})
 
 
+def note_rebuild(draft: Draft, last_run: datetime) -> None:
+    """Record that the history was rebuilt from all runs up to this one."""
+    draft.notes[_REBUILT_NOTE] = last_run.isoformat()
+
+
+def is_superseded(release: Release, run: datetime) -> bool:
+    """Whether a rebuild already covers a run, so that loading it would apply it twice."""
+    return _REBUILT_NOTE in release.notes and run <= datetime.fromisoformat(release.notes[_REBUILT_NOTE])
+
+
 def measure(release: Release, tables: Sequence[str], *, checked: bool = False) -> dict[str, Row]:
     """Each table's `rows`, `current_rows` and `last_key`; if `checked`, its `keys` and `incomplete` rows too."""
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from rooftree.operators.merge import insert_if_absent, replace_children, upsert
 from rooftree.operators.ordered import OrderedGroups, following, previous
 from rooftree.operators.reshape import melt, unpivot_slots
 from rooftree.operators.versions import HistoryLayout, is_current, merge_history
-from rooftree.plans.warehouse.snapshots import Snapshots
 from rooftree.schemas import AGENCY, RENTAL_AGENT, RENTAL_LISTINGS, RENTAL_PHOTO, RUN
 from rooftree.sources.store import Draft
 
@@ -35,9 +35,13 @@ MAIN_PICTURE = "picturehref"
 
 @dataclass(frozen=True)
 class Batch:
-    """What the loads work from. The runs of a partial batch say nothing about listings that they lack."""
+    """What the loads work from: the `runs` in order, and their snapshots with one of `rows` per run and listing.
 
-    snapshots: Snapshots
+    The runs of a partial batch say nothing about listings that they lack.
+    """
+
+    rows: DataFrame
+    runs: Sequence[datetime]
     control: Control
     agent_slots: int = DEFAULT_AGENT_SLOTS
     is_partial: bool = False
@@ -51,27 +55,37 @@ def history_layout(mapping: TableMapping) -> HistoryLayout:
 def load_history(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     """Open versions for new and changed listings; close those of changed and vanished ones."""
     mapping = batch.control["rental_listings"]
-    sightings = mapping.project(batch.snapshots.rows, RENTAL_LISTINGS, keep=[RUN])
+    sightings = mapping.project(batch.rows, RENTAL_LISTINGS, keep=[RUN])
     if batch.is_partial:
         calendar = RunCalendar.per(sightings, mapping.natural_key)
     else:
-        calendar = RunCalendar.of(draft.store.spark, batch.snapshots.runs)
+        calendar = RunCalendar.of(draft.store.spark, batch.runs)
     stored = draft.read(mapping.table, RENTAL_LISTINGS, settled=False)
     merged = merge_history(stored, sightings, calendar, history_layout(mapping), last_key)
     draft.revise(mapping.table, merged.rows, settled=~is_current())
     return merged.changes.selectExpr(RUN, "opened as inserted", "closed as updated")
 
 
+def _agency_mentions(rows: DataFrame, mapping: TableMapping) -> DataFrame:
+    return mapping.project(rows, AGENCY, keep=[RUN, "row_id"]).dropna(subset=mapping.natural_key)
+
+
+def agency_rows(rows: DataFrame, mapping: TableMapping) -> DataFrame:
+    """Each agency as its first row in the latest run that shows it describes it."""
+    newest = first_per_key(_agency_mentions(rows, mapping), mapping.natural_key, [F.desc(RUN), "row_id"])
+    return _stamped(newest).drop(RUN, "row_id")
+
+
 def load_agencies(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
-    """Overwrite each agency with its first row in the latest run that shows it; insert unseen ones."""
+    """Overwrite the agencies that the runs show, and insert unseen ones."""
     mapping = batch.control["agency"]
     key = mapping.natural_key
     stored = draft.read(mapping.table, AGENCY)
-    seen = mapping.project(batch.snapshots.rows, AGENCY, keep=[RUN, "row_id"]).dropna(subset=key)
-    newest = _stamped(first_per_key(seen, key, [F.desc(RUN), "row_id"])).drop(RUN, "row_id")
+    newest = agency_rows(batch.rows, mapping)
     draft.replace(mapping.table, upsert(stored, newest, key, mapping.surrogate_key, last_key))
 
-    visits = OrderedGroups.bounded(seen.select(*key, RUN).distinct(), key, [RUN]).scan(last_seen=previous(RUN))
+    seen = _agency_mentions(batch.rows, mapping).select(*key, RUN).distinct()
+    visits = OrderedGroups.bounded(seen, key, [RUN]).scan(last_seen=previous(RUN))
     known = attach(visits.frame(), stored.select(*key).distinct().withColumn("is_stored", F.lit(True)), key)
     is_new = "last_seen is null and is_stored is null"
     return known.selectExpr(RUN, f"if({is_new}, 1L, 0L) as inserted", f"if({is_new}, 0L, 1L) as updated")
@@ -91,22 +105,19 @@ def load_agents(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     mapping = batch.control["rental_agent"]
     parent = mapping.natural_key
     stored = draft.read(mapping.table, RENTAL_AGENT)
-    listings = OrderedGroups.bounded(_with_parent_key(batch.snapshots.rows, mapping), parent, [RUN])
+    listings = OrderedGroups.bounded(_with_parent_key(batch.rows, mapping), parent, [RUN])
     visits = listings.scan(next_visit=following(RUN), last_visit=previous(RUN)).frame()
     first_slot = {name: leaf for name in RENTAL_AGENT.names if name not in parent and (leaf := mapping.source(name))}
     agents = agent_rows(visits, first_slot, batch.agent_slots, keep=[*parent, RUN, "next_visit"])
 
-    final = assign_keys(
-        _stamped(agents.where(F.isnull("next_visit"))), mapping.surrogate_key, [*parent, "slot"], last_key
-    )
+    latest = _stamped(agents.where(F.isnull("next_visit")))
+    children = assign_keys(latest, mapping.surrogate_key, [*parent, "slot"], last_key)
     first_visits = visits.where(F.isnull("last_visit")).select(*parent, RUN)
-    draft.replace(mapping.table, replace_children(stored, final, first_visits.select(*parent)))
+    draft.replace(mapping.table, replace_children(stored, children, first_visits.select(*parent)))
 
     superseded = agents.select(F.col("next_visit").alias(RUN)).dropna()
     deleted = attach(stored.select(*parent), first_visits, parent, "inner").select(RUN).union(superseded)
-    return agents.selectExpr(RUN, "1L as inserted").unionByName(
-        deleted.selectExpr(RUN, "1L as deleted"), allowMissingColumns=True
-    )
+    return agents.selectExpr(RUN, "1L as inserted", "0L as deleted").union(deleted.selectExpr(RUN, "0L", "1L"))
 
 
 def photo_rows(rows: DataFrame, mapping: TableMapping, keep: Sequence[str]) -> DataFrame:
@@ -121,11 +132,9 @@ def load_photos(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     mapping = batch.control["rental_photo"]
     pair = [*mapping.natural_key, "photo_url"]
     stored = draft.read(mapping.table, RENTAL_PHOTO)
-    shown = photo_rows(batch.snapshots.rows, mapping, keep=[RUN]).groupBy(*pair).agg(F.min(RUN).alias(RUN))
-    draft.append(
-        mapping.table,
-        insert_if_absent(stored, _stamped(shown), pair, mapping.surrogate_key, last_key, batch_is_distinct=True),
-    )
+    shown = photo_rows(batch.rows, mapping, keep=[RUN]).groupBy(*pair).agg(F.min(RUN).alias(RUN))
+    unseen = insert_if_absent(stored, _stamped(shown), pair, mapping.surrogate_key, last_key, batch_is_distinct=True)
+    draft.append(mapping.table, unseen)
     return new_records(shown, stored, pair).selectExpr(RUN, "1L as inserted")
 
 

@@ -6,8 +6,6 @@ first one extracted, among those that have the ids the warehouse requires.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,14 +20,6 @@ LISTING_ID = "listingid"
 REQUIRED_IDS = [LISTING_ID, "suburbid"]
 
 
-@dataclass(frozen=True)
-class Snapshots:
-    """The snapshots of some runs: one of `rows` per run and listing, and the `runs` in order."""
-
-    rows: DataFrame
-    runs: Sequence[datetime]
-
-
 def earliest_run(staging: DataFrame) -> datetime | None:
     """The time of the first run; None without rows."""
     return as_utc(staging.agg(F.min(RUN)).first()[0])

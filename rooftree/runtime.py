@@ -16,7 +16,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -92,6 +92,14 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect rows whose number doesn't grow with the data. More than `limit` is an error, never a cut."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise ValueError(f"There are more than {limit} {what}")
+    return collected
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

@@ -20,10 +20,11 @@ class Folder:
         """The folder's absolute address."""
         return self._path.toString()
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._path, name))
+
     def names(self) -> list[str]:
-        """The names of the files and folders in it; none if it doesn't exist."""
-        if not self._files.exists(self._path):
-            return []
+        """The names of the files and folders in it."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
     def read(self, name: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -99,14 +100,14 @@ class Draft(Release):
 
     def adopt(self, name: str, schema: StructType, *paths: str) -> None:
         """Start a table from Parquet files that lie elsewhere. They are neither copied nor changed."""
+        if name in self:
+            raise ValueError(f"{self.store.root} already has a table {name!r}")
         self._tables[name] = _Table(schema.jsonValue(), [Folder(self.store.spark, path).uri for path in paths])
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ) -> None:
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Make `rows` the whole table."""
-        folder = self._write(name, rows, partition_by, file_format)
-        self._tables[name] = _Table(_described(rows.schema), [folder], (), partition_by, file_format)
+        folder = self._write(name, rows, (), file_format)
+        self._tables[name] = _Table(_described(rows.schema), [folder], file_format=file_format)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`replace` several tables at the same time."""
@@ -115,12 +116,9 @@ class Draft(Release):
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str]) -> None:
         """Make `rows` the table's whole content for some `values` of its one partition column."""
         folder = self._write(name, rows, [column], "parquet")
-        parts = [part for part in Folder(self.store.spark, folder).names() if part.startswith(f"{column}=")]
-        stored = self.folders(name) if name in self else []
-        folders = [old for old in stored if _partition_value(old) not in values] + [
-            f"{folder}/{part}" for part in parts
-        ]
-        self._tables[name] = _Table(_described(rows.schema), folders, (), [column])
+        written = self._partition_folders(folder, column).values()
+        kept = [old for old in self.folders(name) if _partition_value(old) not in values] if name in self else []
+        self._tables[name] = _Table(_described(rows.schema), [*kept, *written], partition_by=[column])
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows by column name. A column that either side lacks reads as null there."""
@@ -142,10 +140,8 @@ class Draft(Release):
         """
         flagged = rows.withColumn("is_settled", settled.eqNullSafe(F.lit(True)))
         folder = self._write(name, flagged, ["is_settled"], "parquet")
-        present = Folder(self.store.spark, folder).names()
-        resting, active = (
-            [f"{folder}/{part}"] if part in present else [] for part in ("is_settled=true", "is_settled=false")
-        )
+        written = self._partition_folders(folder, "is_settled")
+        resting, active = ([written[value]] if value in written else [] for value in ("true", "false"))
         earlier = self._tables[name].settled_folders if name in self else []
         self._tables[name] = _Table(_described(rows.schema), active, [*earlier, *resting])
 
@@ -155,25 +151,19 @@ class Draft(Release):
         shown = StructType([stored[column] for column in columns])
         self._tables[name] = dataclasses.replace(self._tables[name], schema=shown.jsonValue())
 
-    def drop(self, name: str) -> None:
-        """Leave a table out of this release. Its files stay, for readers of earlier ones."""
-        self._tables.pop(name, None)
-
     def restore(self, names: Iterable[str], release: Release) -> None:
         """Set tables back to what they were in an earlier release."""
         for name in names:
             if name in release:
                 self._tables[name] = release._tables[name]
             else:
-                self.drop(name)
+                self._tables.pop(name, None)
 
     def publish(self) -> Release:
         """Show all changes to readers at once."""
         tables = {name: dataclasses.asdict(table) for name, table in self._tables.items()}
         try:
-            self.store.releases.create(
-                _file_name(self.number), json.dumps({"tables": tables, "notes": self.notes})
-            )
+            self.store.releases.create(_file_name(self.number), json.dumps({"tables": tables, "notes": self.notes}))
         except FileExistsError as error:
             raise ConcurrentPublishError(f"{self.store.root} already has release {self.number}") from error
         return Release(self.store, self.number, dict(self._tables), dict(self.notes))
@@ -183,6 +173,10 @@ class Draft(Release):
         rows.write.format(file_format).partitionBy(*partition_by).save(folder)
         return folder
 
+    def _partition_folders(self, folder: str, column: str) -> dict[str, str]:
+        names = Folder(self.store.spark, folder).names()
+        return {_partition_value(name): f"{folder}/{name}" for name in names if name.startswith(f"{column}=")}
+
 
 class TableStore:
     """A folder of tables and their releases. One job writes to it at a time."""
@@ -193,9 +187,15 @@ class TableStore:
         self.releases = Folder(spark, f"{self.root}/releases")
 
     def current(self) -> Release:
-        """The newest release."""
-        numbers = [int(name.removesuffix(".json")) for name in self.releases.names() if name.endswith(".json")]
-        return self.release(max(numbers, default=0))
+        """The newest release. Releases are numbered without gaps, so it is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return _file_name(number) not in self.releases
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return self.release(bisect_left(range(1, bound), True, key=is_unused))
 
     def release(self, number: int) -> Release:
         """A release by number; 0 is the empty store."""

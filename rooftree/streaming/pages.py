@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rooftree.functions.times import run_label
+from rooftree.operators.dedup import drop_copies
 from rooftree.operators.html_tables import extract_table
-from rooftree.operators.joins import attach
-from rooftree.plans.feeds.crawls import CRAWL, PAGE
+from rooftree.plans.feeds.crawls import CRAWL, PAGE, REPLY_FACTS, page_numbers, summarise_crawls
 from rooftree.plans.feeds.pages import headline_records, is_readable, parse_pages
 from rooftree.plans.rates.extract import CONTAINER_CLASS, rates_by_offer
-from rooftree.runtime import in_parallel
+from rooftree.runtime import in_parallel, written
 from rooftree.sources.store import Draft, TableStore
 from rooftree.streaming.sink import LABEL, absorb, start, start_folding
 
@@ -22,26 +22,24 @@ RECORDS = "listing_records"
 PAGE_QUARANTINE = "page_quarantine"
 PROGRESS = "crawl_progress"
 MARKERS = "completed_crawls"
-
-
-def _each_page_once(pages: DataFrame) -> DataFrame:
-    """The state holds one id per page and has no watermark, since a copy may come at any time."""
-    return pages.dropDuplicates(["page_id"])
-
-
-def offer_rows(pages: DataFrame) -> DataFrame:
-    """The typed offers of each distinct rate page, of a stream or a batch."""
-    return rates_by_offer(extract_table(_each_page_once(pages), "html", CONTAINER_CLASS))
+_TAKEN_PAGES = "listing_record_pages"
 
 
 def append_rates(pages: DataFrame, table_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append the offers of landing rate pages to a Parquet table."""
-    return start(offer_rows(pages).writeStream.format("parquet").option("path", table_path), checkpoint, every)
+    """Append the typed offers of landing rate pages to a Parquet table.
+
+    The state holds one id per page. It has no watermark, since a page or its copy may come at any time.
+    """
+    offers = rates_by_offer(extract_table(pages.dropDuplicates(["page_id"]), "html", CONTAINER_CLASS))
+    return start(offers.writeStream.format("parquet").option("path", table_path), checkpoint, every)
 
 
 def append_listing_records(pages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Append a record per listing to `listing_records`, and unreadable pages to `page_quarantine`."""
-    sorted_pages = parse_pages(_each_page_once(pages)).select(
+    """Append a record per listing to `listing_records`, and unreadable pages to `page_quarantine`.
+
+    Bodies are large, so they are parsed where they lie and copies are dropped afterwards.
+    """
+    parsed = parse_pages(pages).select(
         "page_id",
         *PAGE,
         run_label("run_ts").alias(LABEL),
@@ -50,48 +48,29 @@ def append_listing_records(pages: DataFrame, store: TableStore, every: str | Non
     )
 
     def fold(draft: Draft, batch: DataFrame) -> None:
-        records = batch.select("page_id", "feed", "run_ts", LABEL, F.inline("records"))
-        faulty = batch.dropna(subset="fault").select("page_id", *PAGE, "fault.*")
+        taken = draft.read(_TAKEN_PAGES, batch.select("page_id").schema)
+        fresh = written(drop_copies(batch, "page_id").join(taken, "page_id", "left_anti"))
+        records = fresh.select("page_id", "feed", "run_ts", LABEL, F.inline("records"))
         in_parallel(
-            store.spark, partial(draft.append, RECORDS, records, ["feed", LABEL]), partial(
-                draft.append, PAGE_QUARANTINE, faulty
-            )
+            store.spark,
+            partial(draft.append, RECORDS, records, ["feed", LABEL]),
+            partial(draft.append, PAGE_QUARANTINE, fresh.dropna(subset="fault").select("page_id", *PAGE, "fault.*")),
+            partial(draft.append, _TAKEN_PAGES, fresh.select("page_id")),
         )
 
-    return start_folding(sorted_pages, store, RECORDS, fold, every)
+    return start_folding(parsed, store, RECORDS, fold, every)
 
 
 def track_crawls(pages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep `crawl_progress` current, and a marker in `completed_crawls` for each crawl that can be loaded."""
-    replies = parse_pages(pages).select(
-        "page_id", *PAGE, "landed_at", "expected_pages", run_label("run_ts").alias(LABEL)
-    )
+    label = run_label("run_ts").alias(LABEL)
 
     def fold(draft: Draft, batch: DataFrame) -> None:
         touched = absorb(draft, "crawl_replies", batch, DataFrame.distinct)
-        draft.replace_partitions(PROGRESS, crawl_progress(touched.rows), LABEL, touched.labels)
+        crawls = summarise_crawls(page_numbers(touched.rows))
+        progress = crawls.select(*CRAWL, "expected_pages", "landed_pages", "replies", "completed_at", label)
+        draft.replace_partitions(PROGRESS, progress, LABEL, touched.labels)
         complete = draft.read(PROGRESS).where(F.col(LABEL).isin(touched.labels)).dropna(subset="completed_at")
         draft.replace_partitions(MARKERS, complete.select(*CRAWL, "completed_at", LABEL), LABEL, touched.labels)
 
-    return start_folding(replies, store, PROGRESS, fold, every)
-
-
-def crawl_progress(replies: DataFrame) -> DataFrame:
-    """How far each crawl has come, from its distinct replies. Only a good reply has `expected_pages`."""
-    is_good = F.col("expected_pages").isNotNull()
-    pages = replies.groupBy(*PAGE, LABEL).agg(
-        F.count("*").alias("replies"),
-        F.min(F.when(is_good, F.col("landed_at"))).alias("good_since"),
-        F.min_by("expected_pages", F.when(is_good, F.col("page_id"))).alias("announced"),
-    )
-    first_pages = pages.where("page_no = 1").select(*CRAWL, F.col("announced").alias("expected_pages"))
-    needed_since = F.when(F.expr("page_no between 1 and expected_pages"), F.col("good_since"))
-    return (
-        attach(pages, first_pages, CRAWL)
-        .groupBy(*CRAWL, LABEL, "expected_pages")
-        .agg(
-            F.count("good_since").alias("landed_pages"),
-            F.sum("replies").alias("replies"),
-            F.when(F.count(needed_since) == F.col("expected_pages"), F.max(needed_since)).alias("completed_at"),
-        )
-    )
+    return start_folding(parse_pages(pages).select(*REPLY_FACTS, label), store, PROGRESS, fold, every)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rooftree.runtime import scratch_space, written
+from rooftree.operators.calendar import MAX_RUNS
+from rooftree.runtime import collect_few, scratch_space, written
 from rooftree.sources.store import Draft, TableStore
 
 LABEL = "run_label"
@@ -64,7 +65,7 @@ def absorb(draft: Draft, table: str, batch: DataFrame, reduce: Callable[[DataFra
     Only the batch's own runs are read, reduced and rewritten, so a batch costs no more as the table ages,
     and state of any size can wait for late rows without sitting in executor memory.
     """
-    labels = sorted(label for (label,) in batch.select(LABEL).distinct().collect())
+    labels = sorted(label for (label,) in collect_few(batch.select(LABEL).distinct(), MAX_RUNS, "runs"))
     is_touched = F.col(LABEL).isin(labels)
     draft.replace_partitions(
         table, reduce(draft.read(table, batch.schema).where(is_touched).unionByName(batch)), LABEL, labels

@@ -31,7 +31,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLES.keys() - {"run_manifests"}:
             connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _plain(value: Any) -> Any:

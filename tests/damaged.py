@@ -156,6 +156,7 @@ def _listing_pages(random: Random) -> Rows:
             "Bedrooms": pick([2] * 8 + ["3+"]),
             "StartDate": pick(["/Date(86400000)/"] * 8 + ["junk"]),
             "Agency": pick([{"Id": 1, "Agents": [{"FullName": "Ann"}, {"FullName": "None"}]}] * 5 + [{}, None]),
+            "OpenHomes": pick([None, [{"Start": "/Date(0)/"}, {"Start": "/Date(0)/"}, {"Start": "soon"}, 5]]),
             "PhotoUrls": pick([_URLS[:2], [], None]),
             "Tour": pick([None] * 4 + [{"Floors": [[1], [2, {"Rooms": [[{"Lit": True}], []]}]]}]),
         }

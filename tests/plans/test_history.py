@@ -1,8 +1,10 @@
 from rooftree.plans.history import duckdb_sql as sql
 from rooftree.plans.history import queries
 from rooftree.plans.history.rebuild import backfill
-from rooftree.plans.history.upkeep import HISTORY, find_defects, repair, rewrite_history
+from rooftree.plans.history.upkeep import find_defects, repair, rewrite_history
 from rooftree.plans.history.views import versions_as_of
+from rooftree.plans.warehouse.job import Warehouse
+from rooftree.plans.warehouse.ledger import HISTORY
 from rooftree.plans.warehouse.snapshots import rows_of_runs, snapshot_rows
 from rooftree.schemas import RENTAL_LISTINGS
 from rooftree.sources.data_folder import read_table, trial_store
@@ -48,3 +50,11 @@ def test_a_rebuilt_history_has_unique_keys_and_gives_back_each_snapshot(spark, d
     moments = seen.selectExpr("listingid as id_listing_tm", "job_run_datetime", "title as staged_title")
     found = versions_as_of(moments, history, "job_run_datetime", ["title"])
     assert found.where("version_id is null or not title <=> staged_title").isEmpty()
+
+
+def test_loads_go_on_from_where_a_rebuild_ended(spark, damaged_dir, store, control):
+    staging = read_table(spark, damaged_dir, "rental_staging")
+    backfill(rows_of_runs(staging, at(0, 5), at(1, 5), at(1.5, 5)), control, store)
+    assert Warehouse(store, control, [HISTORY]).catch_up(staging) == [at(3, 5), at(4, 5)]
+    history = store.read(HISTORY).drop("id_rental_listing", "row_insert_date")
+    assert_matches_sql(history, f"SELECT * EXCLUDE (version_no) FROM ({sql.REBUILT_HISTORY_SQL})", damaged_dir)

@@ -26,6 +26,7 @@ from tests.compare import assert_matches_sql, assert_rows, each_query, rows_of,
         queries.suburb_rent_smoothing: sql.SMOOTHED_RENTS_SQL,
         queries.relisted_property_groups: sql.SAME_HOME_GROUPS_SQL,
         queries.gross_yield_by_suburb: sql.GROSS_YIELDS_SQL,
+        queries.open_homes_by_day: sql.OPEN_HOME_DAYS_SQL,
         queries.approx_frequent_photos: sql.FREQUENT_PHOTOS_SQL,
     }
 )

@@ -18,6 +18,9 @@ from tests.compare import assert_matches_sql, assert_rows, each_query
         queries.change_counts: sql.RUN_CHANGES_SQL,
         queries.changed_records: sql.CHANGE_PREVIEW_SQL,
         queries.column_mismatch_profile: sql.COLUMN_MISMATCHES_SQL,
+        queries.landing_delays: sql.LANDING_DELAYS_SQL,
+        queries.agency_overwrites: sql.AGENCY_OVERWRITES_SQL,
+        queries.withdrawn_photos: sql.WITHDRAWN_PHOTOS_SQL,
     }
 )
 def test_query_matches_sql(spark, any_dir, query, statement):

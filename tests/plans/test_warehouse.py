@@ -5,15 +5,13 @@ from rooftree.operators.evolve import add_column, rename_column
 from rooftree.plans.warehouse import duckdb_sql as sql
 from rooftree.plans.warehouse import loads, queries
 from rooftree.plans.warehouse.job import QUARANTINE, LoadFailedError, RunRefusedError, Warehouse, trial_warehouse
-from rooftree.plans.warehouse.ledger import LEDGER, IntegrityError, ledger_by_run
+from rooftree.plans.warehouse.ledger import HISTORY, LEDGER, IntegrityError, ledger_by_run
 from rooftree.plans.warehouse.migrations import Migration, migrate, schema_version
 from rooftree.schemas import INT
 from rooftree.sources.data_folder import read_table
 from tests.builders import at, staged, table
 from tests.compare import assert_matches_sql, assert_rows, each_query, rows_of, without_new_keys
 
-HISTORY = "rental_listings"
-
 
 @each_query(
     {

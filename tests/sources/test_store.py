@@ -39,6 +39,12 @@ def test_the_second_of_two_concurrent_jobs_is_refused(store):
         second.publish()
 
 
+def test_the_newest_release_is_found(store):
+    for number in range(10):
+        assert store.current().number == number
+        store.draft().publish()
+
+
 def test_an_unknown_table_is_an_error_unless_a_schema_stands_in(spark, store):
     assert_rows(store.read("a", spark.range(1).schema), [])
     with pytest.raises(KeyError):
