@@ -312,6 +312,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one subcommand, and show the first rows of its report if it has one."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rooftree").setLevel(logging.INFO)
     report = args.handler(Call(spark or build_session(), args))
     if report is not None:
         report.show(50, truncate=60)

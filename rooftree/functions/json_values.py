@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 def parse_document(text: Column | str) -> Column:
     """A JSON object or array as a variant; null for other, malformed or cut-off text."""
     # The parser stops after the first value, so an error message behind it must be caught here.
-    last = F.right(F.rtrim(text, F.lit(" \t\r\n")), F.lit(1))
-    return F.when(last.isin("}", "]"), F.try_parse_json(text))
+    is_closed = F.endswith(text, F.lit("}")) | F.regexp_like(text, F.lit(r"[}\]]\s*+\z"))
+    return F.when(is_closed, F.try_parse_json(text))
 
 
 def is_object(value: Column) -> Column:

@@ -40,8 +40,9 @@ class RunCalendar:
     def of(cls, spark: SparkSession, runs: Iterable[datetime]) -> RunCalendar:
         """Runs that each saw everything."""
         ordered = sorted(runs)
-        schema = schema_of(**{RUN: TIMESTAMP, "next_run": TIMESTAMP})
-        return cls(local_frame(spark, zip_longest(ordered, ordered[1:]), schema), (), min(ordered, default=None))
+        schema = schema_of(job_run_datetime=TIMESTAMP, next_run=TIMESTAMP)
+        linked = local_frame(spark, zip_longest(ordered, ordered[1:]), schema)
+        return cls(linked, first_run=min(ordered, default=None))
 
     @classmethod
     def per(cls, rows: DataFrame, scope: Sequence[str]) -> RunCalendar:
@@ -51,7 +52,8 @@ class RunCalendar:
 
     def with_next_run(self, rows: DataFrame) -> DataFrame:
         """Add the run after each row's own, null after the last."""
-        return attach(rows, self.runs, [*self.scope, RUN])
+        # Without a scope there are at most `MAX_RUNS` runs, and each is a hot key that no shuffle should meet.
+        return attach(rows, self.runs if self.scope else F.broadcast(self.runs), [*self.scope, RUN])
 
     def with_first_run(self, rows: DataFrame) -> DataFrame:
         """Add the `first_run` of each row's scope, null for a scope without runs."""

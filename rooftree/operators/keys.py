@@ -46,5 +46,6 @@ def assign_consecutive_keys(rows: DataFrame, key: str, order: Sequence[str], aft
     sizes = dict(sorted(numbered.groupBy("_range").count().collect()))
     first_keys = zip(sizes, accumulate(sizes.values(), initial=after + 1))
     offsets = local_frame(rows.sparkSession, first_keys, schema_of(_range=BIGINT, _first_key=BIGINT))
-    keyed = numbered.join(offsets, "_range").withColumn(key, F.col("_first_key") + slot)
+    # There is one offset per partition.
+    keyed = numbered.join(F.broadcast(offsets), "_range").withColumn(key, F.col("_first_key") + slot)
     return keyed.drop("_range", "_slot", "_first_key")

@@ -40,10 +40,14 @@ def summarise_runs(staging: DataFrame) -> DataFrame:
     def sketch(column: str, name: str) -> Column:
         return F.theta_sketch_agg(F.nvl2(column, F.xxhash64(column), F.lit(None)), SKETCH_BITS).alias(name)
 
-    ids = staging.groupBy(RUN).agg(
-        F.count("*").alias("staging_rows"), sketch("listingid", "listings"), sketch("agency_id", "agencies")
+    photos = F.array_compact(F.array(*_photo_slots(staging)))
+    uses = staging.select(RUN, "listingid", "agency_id", F.posexplode_outer(photos).alias("photo_no", "photo_url"))
+    return uses.groupBy(RUN).agg(
+        F.expr("count_if(coalesce(photo_no, 0) = 0) as staging_rows"),
+        sketch("listingid", "listings"),
+        sketch("agency_id", "agencies"),
+        sketch("photo_url", "photos"),
     )
-    return ids.join(_photo_uses(staging, RUN).groupBy(RUN).agg(sketch("photo_url", "photos")), RUN, "left")
 
 
 def distinct_counts(staging: DataFrame, store: TableStore) -> DataFrame:
@@ -71,7 +75,7 @@ def frequent_photos(staging: DataFrame, min_share: float = 0.002) -> DataFrame:
     A first pass finds at most 2 / `min_share` candidates, sure to include all of these. The second counts
     only the candidates, so the many URLs that are used a few times are never shuffled.
     """
-    uses = _photo_uses(staging)
+    uses = melt(staging, [], _photo_slots(staging), "photo_url")
     candidates = uses.freqItems(["photo_url"], support=min_share / 2).select(
         F.explode("photo_url_freqItems").alias("candidate")
     )
@@ -86,5 +90,5 @@ def frequent_photos(staging: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
 
 
-def _photo_uses(staging: DataFrame, *keep: str) -> DataFrame:
-    return melt(staging, keep, columns_matching(staging.columns, r"photourls_\d+"), "photo_url")
+def _photo_slots(staging: DataFrame) -> list[str]:
+    return columns_matching(staging.columns, r"photourls_\d+")

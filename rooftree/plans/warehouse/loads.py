@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.times import HOUR, floor_time
 from rooftree.operators.calendar import RunCalendar
+from rooftree.operators.columns import conform
 from rooftree.operators.dedup import first_per_key
 from rooftree.operators.joins import attach, new_records
 from rooftree.operators.keys import assign_keys
 from rooftree.operators.mapping import Control, TableMapping
-from rooftree.operators.merge import insert_if_absent, replace_children, upsert
+from rooftree.operators.merge import replace_children, upsert
 from rooftree.operators.ordered import OrderedGroups, following, previous
 from rooftree.operators.reshape import melt, unpivot_slots
 from rooftree.operators.versions import HistoryLayout, is_current, merge_history
+from rooftree.runtime import written
 from rooftree.schemas import AGENCY, RENTAL_AGENT, RENTAL_LISTINGS, RENTAL_PHOTO, RUN
 from rooftree.sources.store import Draft
 
@@ -115,9 +117,9 @@ def load_agents(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     first_visits = visits.where(F.isnull("last_visit")).select(*parent, RUN)
     draft.replace(mapping.table, replace_children(stored, children, first_visits.select(*parent)))
 
-    superseded = agents.select(F.col("next_visit").alias(RUN)).dropna()
-    deleted = attach(stored.select(*parent), first_visits, parent, "inner").select(RUN).union(superseded)
-    return agents.selectExpr(RUN, "1L as inserted", "0L as deleted").union(deleted.selectExpr(RUN, "0L", "1L"))
+    comings_and_goings = agents.selectExpr(f"stack(2, {RUN}, 1L, 0L, next_visit, 0L, 1L) as ({RUN}, inserted, deleted)")
+    replaced = attach(stored.select(*parent), first_visits, parent, "inner").selectExpr(RUN, "0L", "1L")
+    return comings_and_goings.dropna(subset=RUN).union(replaced)
 
 
 def photo_rows(rows: DataFrame, mapping: TableMapping, keep: Sequence[str]) -> DataFrame:
@@ -133,9 +135,10 @@ def load_photos(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     pair = [*mapping.natural_key, "photo_url"]
     stored = draft.read(mapping.table, RENTAL_PHOTO)
     shown = photo_rows(batch.rows, mapping, keep=[RUN]).groupBy(*pair).agg(F.min(RUN).alias(RUN))
-    unseen = insert_if_absent(stored, _stamped(shown), pair, mapping.surrogate_key, last_key, batch_is_distinct=True)
-    draft.append(mapping.table, unseen)
-    return new_records(shown, stored, pair).selectExpr(RUN, "1L as inserted")
+    unseen = written(new_records(shown, stored, pair))
+    keyed = assign_keys(_stamped(unseen), mapping.surrogate_key, pair, last_key)
+    draft.append(mapping.table, conform(keyed, stored.schema))
+    return unseen.selectExpr(RUN, "1L as inserted")
 
 
 LOADS = {

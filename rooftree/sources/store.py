@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -26,6 +27,8 @@ from rooftree.runtime import in_parallel, local_frame
 from rooftree.schemas import schema_of, types_of
 from rooftree.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published first, so this job's work rests on tables that are out of date."""
@@ -166,11 +169,13 @@ class Draft(Release):
             self.store.releases.create(_file_name(self.number), json.dumps({"tables": tables, "notes": self.notes}))
         except FileExistsError as error:
             raise ConcurrentPublishError(f"{self.store.root} already has release {self.number}") from error
+        log.info("Published release %d of %s", self.number, self.store.root)
         return Release(self.store, self.number, dict(self._tables), dict(self.notes))
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: str) -> str:
         folder = f"{self.store.root}/{name}/write_id=r{self.number}-{uuid.uuid4().hex}"
         rows.write.format(file_format).partitionBy(*partition_by).save(folder)
+        log.info("Wrote %s", folder)
         return folder
 
     def _partition_folders(self, folder: str, column: str) -> dict[str, str]:

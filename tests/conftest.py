@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "4g",
             # With rows this few, the JVM's optimising compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": (
