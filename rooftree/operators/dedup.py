@@ -39,7 +39,9 @@ def spread_documents(documents: DataFrame) -> DataFrame:
     at least one file per core is left as it is.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if len(documents.inputFiles()) >= cores else documents.repartition(cores)
+    # Counted in the JVM, since `inputFiles` would fetch millions of names one by one.
+    files = len(documents._jdf.inputFiles())
+    return documents if files >= cores else documents.repartition(cores)
 
 
 def distinct_documents(documents: DataFrame, id_column: str) -> DataFrame:

@@ -69,9 +69,12 @@ def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     half_done = links.join(leaders, "node").selectExpr("neighbour as node", "leader as neighbour")
-    return half_done.join(leaders, "node").selectExpr("leader as node", "neighbour").where(
-        "node != neighbour"
-    ).distinct()
+    return (
+        half_done.join(leaders, "node")
+        .selectExpr("leader as node", "neighbour")
+        .where("node != neighbour")
+        .distinct()
+    )
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -34,9 +34,15 @@ def as_of_join(
     """
     points = moments.withColumn("_at", at.cast("bigint"))
     asked = points.select(*keys, "_at").distinct()
-    spans = intervals.select(
-        *keys, start.cast("bigint").alias("_start"), end.cast("bigint").alias("_end"), F.struct(*values).alias("_found")
-    ).where(F.col("_start") < F.col("_end"))
+    spans = (
+        intervals.select(
+            *keys,
+            start.cast("bigint").alias("_start"),
+            end.cast("bigint").alias("_end"),
+            F.struct(*values).alias("_found"),
+        )
+        .where(F.col("_start") < F.col("_end"))
+    )
 
     crowded = crowded_keys(spans, keys, max_compared)
     if crowded.isEmpty():

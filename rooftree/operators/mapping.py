@@ -7,14 +7,15 @@ from dataclasses import dataclass
 from enum import StrEnum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from rooftree.functions.text import quoted
 from rooftree.functions.times import date_payload, decode_wrapped_date
-from rooftree.operators.columns import cast_columns
+from rooftree.functions.values import convert, needs_conversion
 from rooftree.runtime import collect_few
-from rooftree.schemas import STRING
+from rooftree.schemas import STRING, TIMESTAMP
 
 MAX_CONTROL_ROWS = 100_000
 
@@ -40,6 +41,17 @@ class ColumnRule(NamedTuple):
     destination: str
     role: str = Role.ATTRIBUTE
 
+    def stored_form(self, value: Column, source_type: DataType, target_type: DataType) -> Column:
+        """A source value as the destination holds it.
+
+        A wrapped date becomes an instant or, where the destination is text, the text inside its parentheses.
+        """
+        if self.role != Role.WRAPPED_DATE:
+            return convert(value, source_type, target_type)
+        return date_payload(value) if target_type == STRING else convert(
+            decode_wrapped_date(value), TIMESTAMP, target_type
+        )
+
 
 @dataclass(frozen=True)
 class TableMapping:
@@ -87,24 +99,27 @@ class TableMapping:
     def project(self, staging: DataFrame, target: StructType, keep: Iterable[str] = ()) -> DataFrame:
         """Select, rename, decode and type the `loaded_columns`, after the staging columns in `keep`.
 
-        A column that nothing feeds is null. A wrapped date becomes an instant or, where the
-        destination is text, the text inside its parentheses.
+        A column that nothing feeds, or whose source staging lacks, is null.
         """
         types = {name: target[name].dataType for name in self.loaded_columns(target)}
-        present = {name.lower() for name in staging.columns}
-        feeds = {name: source for name in types if (source := self.source(name)) in present}
-        renamed = staging.selectExpr(
-            *map(quoted, keep),
-            *(f"{quoted(feeds[name]) if name in feeds else 'null'} as {quoted(name)}" for name in types),
-        )
-        decoded = renamed.withColumns(
+        source_types = {field.name.lower(): field.dataType for field in staging.schema}
+        rules = {
+            rule.destination: rule
+            for rule in self.rules
+            if rule.source and rule.destination in types and self.source(rule.destination) in source_types
+        }
+
+        def feed(name: str) -> str:
+            return quoted(rules[name].source) if name in rules else f"cast(null as {types[name].simpleString()})"
+
+        renamed = staging.selectExpr(*map(quoted, keep), *(f"{feed(name)} as {quoted(name)}" for name in types))
+        return renamed.withColumns(
             {
-                name: date_payload(name) if types[name] == STRING else decode_wrapped_date(name)
-                for name in self.destinations(Role.WRAPPED_DATE)
-                if name in feeds
+                name: rule.stored_form(F.col(quoted(name)), source_types[rule.source], types[name])
+                for name, rule in rules.items()
+                if rule.role == Role.WRAPPED_DATE or needs_conversion(source_types[rule.source], types[name])
             }
         )
-        return cast_columns(decoded, types)
 
 
 @dataclass(frozen=True)

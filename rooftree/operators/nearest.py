@@ -36,9 +36,8 @@ def nearest_neighbours(points: DataFrame, count: int, max_distance: float) -> Da
     placed = _in_grids(candidates, _depth_needed(candidates, max_distance, _CROWDED_FACTOR * enough), max_distance)
 
     own_cells = placed.where("rank_no = 1")
-    filled = attach(
-        own_cells, crowded_keys(placed, _CELL, count), _CELL, "left_semi"
-    ).withColumn("is_filled", F.lit(True))
+    filled_cells = crowded_keys(placed, _CELL, count).withColumn("is_filled", F.lit(True))
+    filled = attach(own_cells, filled_cells, _CELL, "inner")
     searches = (
         filled.unionByName(own_cells.where("level = 0"), allowMissingColumns=True)
         .groupBy(*_SPOT)

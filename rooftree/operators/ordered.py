@@ -201,9 +201,10 @@ class OrderedGroups:
         A row joins the stretch before it where `continues` is true. `stretch_rows` counts the rows of
         the stretch and `stretch_end` is the value of `closing` on its last.
         """
-        starts = self.scan(
-            _position=position(), _size=group_size(), _before=previous(closing), _last=group_last(closing)
-        ).where(~F.coalesce(continues, F.lit(False)))
+        starts = (
+            self.scan(_position=position(), _size=group_size(), _before=previous(closing), _last=group_last(closing))
+            .where(~F.coalesce(continues, F.lit(False)))
+        )
         linked = starts.scan(_next=following(F.struct("_position", "_before"))).rows
         stretches = linked.withColumns(
             {

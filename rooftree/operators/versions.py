@@ -113,9 +113,7 @@ def merge_history(
     opened = stamp_validity(attach(sightings, openings, [*key, RUN], "inner"), ended_by)
     keyed = assign_keys(opened, layout.surrogate_key, [*key, RUN], last_key)
 
-    tallies = events.selectExpr(
-        f"stack(2, {RUN}, 1L, 0L, ended_by, 0L, rows) as ({RUN}, opened, closed)"
-    )
+    tallies = events.selectExpr(f"stack(2, {RUN}, 1L, 0L, ended_by, 0L, rows) as ({RUN}, opened, closed)")
     changes = tallies.dropna(subset=RUN).groupBy(RUN).agg(*(F.sum(name).alias(name) for name in ("opened", "closed")))
     return MergedHistory(kept.drop("ended_by").unionByName(conform(keyed, stored.schema)), changes)
 

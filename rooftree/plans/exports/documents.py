@@ -24,8 +24,10 @@ def listing_documents(
 
     parent = F.col("id_rental_listing").alias(LISTING)
     first_seen = photos.groupBy(parent, "photo_url").agg(F.min("id_rental_photo").alias("id_rental_photo"))
-    agent_lists = agents.dropna(subset="id_rental_listing").groupBy(parent).agg(
-        _listed("fullname", "id_agent_rental").alias("agents")
+    agent_lists = (
+        agents.dropna(subset="id_rental_listing")
+        .groupBy(parent)
+        .agg(_listed("fullname", "id_agent_rental").alias("agents"))
     )
     photo_lists = first_seen.groupBy(LISTING).agg(_listed("photo_url", "id_rental_photo").alias("photos"))
     return (

@@ -56,14 +56,17 @@ def repair(history: DataFrame) -> DataFrame:
     is_last = F.isnull("next_start")
     flag = (is_last & is_current()).cast("smallint")
     end = F.least("valid_to", "next_start")
-    return linked.withColumns(
-        {
-            "is_current": flag,
-            "valid_to": end,
-            "was_repaired": ~flag.eqNullSafe(F.col("is_current")) | (end != F.col("valid_to")),
-            "end_unknown": is_last & ~is_current() & (end == end_of_time()),
-        }
-    ).drop("next_start")
+    return (
+        linked.withColumns(
+            {
+                "is_current": flag,
+                "valid_to": end,
+                "was_repaired": ~flag.eqNullSafe(F.col("is_current")) | (end != F.col("valid_to")),
+                "end_unknown": is_last & ~is_current() & (end == end_of_time()),
+            }
+        )
+        .drop("next_start")
+    )
 
 
 def compact(history: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from rooftree.operators.versions import is_current
 
 LISTING = "id_listing_tm"
 VERSION = "id_rental_listing"
+RENT = "rent_per_week"
 VERSION_ORDER = ["valid_from", VERSION]
 
 
@@ -79,8 +80,8 @@ def versions_as_of(moments: DataFrame, history: DataFrame, at: str, columns: Seq
 
 def market_spells(history: DataFrame) -> DataFrame:
     """Each listing's unbroken spells on the market: versions that overlap or touch form one."""
-    lasting = history.where("valid_to > valid_from").select(LISTING, *VERSION_ORDER, "valid_to", "rent_per_week")
-    closing = F.struct(F.greatest("valid_to", "listed_until").alias("until"), "rent_per_week")
+    lasting = history.where("valid_to > valid_from").select(LISTING, *VERSION_ORDER, "valid_to", RENT)
+    closing = F.struct(F.greatest("valid_to", "listed_until").alias("until"), RENT)
     spells = (
         timelines(lasting)
         .scan(listed_until=earlier_max("valid_to"))
@@ -94,15 +95,15 @@ def market_spells(history: DataFrame) -> DataFrame:
         F.col("valid_from").alias("started_at"),
         F.when(until < end_of_time(), until).alias("ended_at"),
         F.col("stretch_rows").alias("versions"),
-        F.col("rent_per_week").alias("first_rent"),
-        F.col("stretch_end.rent_per_week").alias("last_rent"),
+        F.col(RENT).alias("first_rent"),
+        F.col("stretch_end")[RENT].alias("last_rent"),
         units_between("listed_until", "valid_from", HOUR).alias("hours_away"),
     )
 
 
 def rent_moves(history: DataFrame) -> DataFrame:
     """Every cut and rise of a listing's rent, with how long the old rent had stood."""
-    rent = F.col("rent_per_week")
+    rent = F.col(RENT)
     priced = history.where(rent > 0).select(LISTING, *VERSION_ORDER, rent)
     moves = (
         timelines(priced)

@@ -26,11 +26,8 @@ def same_home_groups(history: DataFrame, photos: DataFrame) -> DataFrame:
     listings = history.select(F.col(LISTING).alias("node")).distinct()
     properties = history.where("property_id != ''").selectExpr(f"{LISTING} as node", "property_id as clue").distinct()
     shown = photos.selectExpr("id_rental_listing as node", "photo_url as clue").distinct()
-    edges = _to_first_holder(properties).union(
-        _to_first_holder(attach(shown, listings, ["node"], "left_semi")).where(
-            F.col("holders") <= MAX_LISTINGS_PER_PHOTO
-        )
-    )
+    by_photo = _to_first_holder(attach(shown, listings, ["node"], "left_semi"))
+    edges = _to_first_holder(properties).union(by_photo.where(F.col("holders") <= MAX_LISTINGS_PER_PHOTO))
     groups = connected_components(listings, both_ways(edges.select("node", "first_holder")))
     return groups.selectExpr(f"node as {LISTING}", "component as group_id", "component_size as group_size")
 
@@ -69,11 +66,15 @@ def gross_yields(pages: DataFrame) -> DataFrame:
     latest = _last_seen(pages, amount=F.when(feed == "rental", rent).when(feed == "residential", price))
     medians = summarise(latest.where("id_suburb_tm is not null and amount > 0"), ["id_suburb_tm", "feed"], "amount")
     both = medians.groupBy("id_suburb_tm").pivot("feed", ["rental", "residential"])
-    return both.agg(F.max("row_count").alias("count"), F.max("median").alias("median")).dropna().selectExpr(
-        "id_suburb_tm",
-        "rental_count as rentals",
-        "residential_count as for_sale",
-        "rental_median as median_rent",
-        "residential_median as median_price",
-        f"{WEEKS_PER_YEAR} * rental_median / residential_median as gross_yield",
+    return (
+        both.agg(F.max("row_count").alias("count"), F.max("median").alias("median"))
+        .dropna()
+        .selectExpr(
+            "id_suburb_tm",
+            "rental_count as rentals",
+            "residential_count as for_sale",
+            "rental_median as median_rent",
+            "residential_median as median_price",
+            f"{WEEKS_PER_YEAR} * rental_median / residential_median as gross_yield",
+        )
     )

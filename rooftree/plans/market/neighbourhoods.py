@@ -13,11 +13,9 @@ from rooftree.operators.nearest import nearest_neighbours
 from rooftree.operators.versions import is_current
 from rooftree.plans.geography.network import SuburbMap
 from rooftree.plans.geography.places import place_keys
-from rooftree.plans.history.views import LISTING, live_listings
+from rooftree.plans.history.views import LISTING, RENT, live_listings
 from rooftree.runtime import checkpointed, written
 
-RENT = "rent_per_week"
-
 
 def gap_to_neighbours(history: DataFrame, geo_dim: DataFrame, edges: DataFrame) -> DataFrame:
     """Each suburb's mean live rent against that of the suburbs its own edges lead to, by bedrooms."""
@@ -70,8 +68,10 @@ def hops_to_supply(suburbs: SuburbMap, history: DataFrame, wanted: Column) -> Da
 
 def catchments(suburbs: SuburbMap, history: DataFrame, max_hops: int = 3) -> DataFrame:
     """The suburbs, live listings and lowest rent that a search reaches when widened step by step."""
-    supply = live_listings(history).groupBy("id_suburb_tm").agg(
-        F.count("*").alias("listings"), F.min(positive(F.col(RENT))).alias("lowest_rent")
+    supply = (
+        live_listings(history)
+        .groupBy("id_suburb_tm")
+        .agg(F.count("*").alias("listings"), F.min(positive(F.col(RENT))).alias("lowest_rent"))
     )
     nodes = suburbs.nodes.join(supply, "id_suburb_tm", "left").selectExpr(
         "node", "1L as suburbs", "coalesce(listings, 0) as listings", "lowest_rent"

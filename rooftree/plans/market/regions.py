@@ -14,24 +14,29 @@ from rooftree.operators.joins import attach
 from rooftree.operators.medians import summarise_counts
 from rooftree.operators.versions import is_current
 from rooftree.plans.geography.places import locate
-from rooftree.plans.history.views import LISTING, live_listings
+from rooftree.plans.history.views import LISTING, RENT, live_listings
 from rooftree.plans.warehouse.agencies import agency_lookup
 from rooftree.runtime import checkpointed
 
-RENT = "rent_per_week"
 FAMILY_BEDROOMS = 2
 
 
 def region_overview(history: DataFrame, locations: DataFrame, geo_dim: DataFrame) -> DataFrame:
     """Per region: all versions ever seen, the live listings and their mean weekly rent."""
     versions = history.groupBy("id_suburb_tm").agg(F.count("*").alias("versions"))
-    live = live_listings(history).groupBy("id_suburb_tm").agg(
-        F.count("*").alias("live"), F.count(RENT).alias("rents"), F.sum(RENT).alias("rent_total")
+    live = (
+        live_listings(history)
+        .groupBy("id_suburb_tm")
+        .agg(F.count("*").alias("live"), F.count(RENT).alias("rents"), F.sum(RENT).alias("rent_total"))
     )
-    regions = locate(versions.join(live, "id_suburb_tm", "left"), locations).groupBy("id_region").agg(
-        F.sum("versions").alias("versions"),
-        F.coalesce(F.sum("live"), F.lit(0)).alias("live_listings"),
-        F.try_divide(F.sum("rent_total"), F.sum("rents")).alias("mean_rent"),
+    regions = (
+        locate(versions.join(live, "id_suburb_tm", "left"), locations)
+        .groupBy("id_region")
+        .agg(
+            F.sum("versions").alias("versions"),
+            F.coalesce(F.sum("live"), F.lit(0)).alias("live_listings"),
+            F.try_divide(F.sum("rent_total"), F.sum("rents")).alias("mean_rent"),
+        )
     )
     names = geo_dim.selectExpr("id_place as id_region", "place_name as region_name")
     return regions.join(names, "id_region", "left").select(

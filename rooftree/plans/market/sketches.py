@@ -23,8 +23,13 @@ _COUNTED = ("listings", "agencies", "photos")
 def rent_quantiles(staging: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The `QUANTILES` of rent per number of bedrooms, each off by at most 1 / `accuracy` in rank."""
     rent = F.col("rentperweek")
-    estimates = staging.where(positive(rent).isNotNull()).groupBy("bedrooms").agg(
-        F.count("*").alias("observations"), F.percentile_approx(rent, list(QUANTILES.values()), accuracy).alias("rents")
+    estimates = (
+        staging.where(positive(rent).isNotNull())
+        .groupBy("bedrooms")
+        .agg(
+            F.count("*").alias("observations"),
+            F.percentile_approx(rent, list(QUANTILES.values()), accuracy).alias("rents"),
+        )
     )
     return estimates.select(
         "bedrooms", "observations", *(F.col("rents")[index].alias(name) for index, name in enumerate(QUANTILES))
@@ -76,17 +81,14 @@ def frequent_photos(staging: DataFrame, min_share: float = 0.002) -> DataFrame:
     only the candidates, so the many URLs that are used a few times are never shuffled.
     """
     uses = melt(staging, [], _photo_slots(staging), "photo_url")
-    candidates = uses.freqItems(["photo_url"], support=min_share / 2).select(
-        F.explode("photo_url_freqItems").alias("candidate")
-    )
-    counts = checkpointed(
-        uses.join(
-            F.broadcast(candidates), F.col("photo_url") == F.col("candidate"), "left"
-        ).groupBy("candidate").count()
-    )
+    found = uses.freqItems(["photo_url"], support=min_share / 2)
+    candidates = F.broadcast(found.select(F.explode("photo_url_freqItems").alias("candidate")))
+    counts = checkpointed(uses.join(candidates, F.expr("photo_url = candidate"), "left").groupBy("candidate").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.dropna().where(F.col("count") >= min_share * total).selectExpr(
-        "candidate as photo_url", "count as estimated_uses", f"{total}L as total_uses"
+    return (
+        counts.dropna()
+        .where(F.col("count") >= min_share * total)
+        .selectExpr("candidate as photo_url", "count as estimated_uses", f"{total}L as total_uses")
     )
 
 

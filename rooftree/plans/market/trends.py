@@ -14,10 +14,9 @@ from rooftree.functions.times import DAY, end_of_time, units_between, week_start
 from rooftree.operators.intervals import as_of_join
 from rooftree.operators.medians import summarise
 from rooftree.plans.geography.places import locate
-from rooftree.plans.history.views import LISTING, VERSION, VERSION_ORDER, first_versions, observed_until
+from rooftree.plans.history.views import LISTING, RENT, VERSION, VERSION_ORDER, first_versions, observed_until
 from rooftree.runtime import checkpointed
 
-RENT = "rent_per_week"
 WEEK_DAYS = 7
 
 
@@ -34,8 +33,10 @@ def inventory_by_day(history: DataFrame, locations: DataFrame) -> DataFrame:
     per_suburb = moves.groupBy("id_suburb_tm", "day").agg(
         *(F.expr(f"sum({sql}) as {name}") for name, sql in measures.items())
     )
-    per_region = locate(per_suburb, locations).groupBy("id_region", "day").agg(
-        *(F.sum(name).alias(name) for name in measures)
+    per_region = (
+        locate(per_suburb, locations)
+        .groupBy("id_region", "day")
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
     by_day = Window.partitionBy("id_region").orderBy("day")
@@ -70,11 +71,13 @@ def _days_on_offer(history: DataFrame) -> DataFrame:
     )
     turns = spans.select(LISTING, F.explode(F.array("from_day", "to_day")).alias("day")).distinct()
     in_force = as_of_join(
-        turns, spans, [LISTING], at=F.col("day"), start=F.col("from_day"), end=F.col("to_day"), values=[
-            VERSION,
-            "id_suburb_tm",
-            "rent",
-        ]
+        turns,
+        spans,
+        [LISTING],
+        at=F.col("day"),
+        start=F.col("from_day"),
+        end=F.col("to_day"),
+        values=[VERSION, "id_suburb_tm", "rent"],
     )
     next_turn = F.lead("day").over(Window.partitionBy(LISTING).orderBy("day"))
     return in_force.withColumn("until_day", next_turn).dropna(subset=VERSION)
@@ -82,9 +85,8 @@ def _days_on_offer(history: DataFrame) -> DataFrame:
 
 def asking_rent_by_week(history: DataFrame, locations: DataFrame) -> DataFrame:
     """The median rent of new listings per region and week, its weekly change and its four-week mean."""
-    new = locate(first_versions(history).where(F.col(RENT) > 0), locations).withColumn(
-        "week_start", week_start("valid_from")
-    )
+    priced = first_versions(history).where(F.col(RENT) > 0)
+    new = locate(priced, locations).withColumn("week_start", week_start("valid_from"))
     by_day = Window.partitionBy("id_region").orderBy(F.unix_date("week_start"))
     week_before = F.max("median").over(by_day.rangeBetween(-WEEK_DAYS, -WEEK_DAYS))
     return summarise(new, ["id_region", "week_start"], RENT).select(

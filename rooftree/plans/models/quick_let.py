@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.numbers import positive
 from rooftree.functions.times import DAY
-from rooftree.plans.history.views import LISTING, first_versions, observed_until
+from rooftree.plans.history.views import LISTING, RENT, first_versions, observed_until
 from rooftree.plans.models.linear import LinearScore, clamp, indicator
-from rooftree.plans.models.rent import INPUT_COLUMNS, RENT, RentModel, home_features
+from rooftree.plans.models.rent import INPUT_COLUMNS, RentModel, home_features
 from rooftree.runtime import checkpointed
 from rooftree.sources.store import Draft, Release, TableStore
 

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.times import DAY
 from rooftree.operators.joins import attach
-from rooftree.plans.history.views import LISTING, first_versions, observed_until
+from rooftree.plans.history.views import LISTING, RENT, first_versions, observed_until
 from rooftree.plans.models.linear import LinearScore, clamp, indicator
 from rooftree.runtime import checkpointed
 from rooftree.sources.store import Draft, Release, TableStore
 
-RENT = "rent_per_week"
 INPUT_COLUMNS = (LISTING, "valid_from", "id_suburb_tm", "bedrooms", "bathrooms", "property_type", RENT)
 HOLD_OUT_DAYS = 14
 

@@ -18,9 +18,10 @@ def suburb_profiles(history: DataFrame) -> DataFrame:
     new = first_versions(history).where("rent_per_week > 0 and bedrooms is not null")
     sizes = new.groupBy("id_suburb_tm").agg(F.avg("bedrooms").alias("mean_bedrooms"))
     rents = summarise(new, ["id_suburb_tm"], "rent_per_week")
-    return rents.selectExpr(
-        "id_suburb_tm", "row_count as listings", "median as median_rent"
-    ).join(sizes, "id_suburb_tm")
+    return (
+        rents.selectExpr("id_suburb_tm", "row_count as listings", "median as median_rent")
+        .join(sizes, "id_suburb_tm")
+    )
 
 
 def segment_suburbs(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:

@@ -45,6 +45,8 @@ def photo_types(keyed_photos: DataFrame) -> DataFrame:
 
 def photo_links(keyed_photos: DataFrame, types: DataFrame, listing_key: Sequence[str]) -> DataFrame:
     """The regular photos as short keys: one row per distinct listing, `photo_key` and `id_photo_type`."""
-    return attach(keyed_photos, types, ["url_name"], "inner").select(
-        *listing_key, "photo_key", "id_photo_type"
-    ).distinct()
+    return (
+        attach(keyed_photos, types, ["url_name"], "inner")
+        .select(*listing_key, "photo_key", "id_photo_type")
+        .distinct()
+    )

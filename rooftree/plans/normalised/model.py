@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,15 @@ _LISTING_MAPPING = TableMapping(
 _FIRST_AGENT = {column: f"agency_agents_0_{leaf}" for leaf, column in AGENT_LEAVES.items()}
 
 
+class _Extracted(NamedTuple):
+    """What the pages of both feeds hold, before it is split into tables."""
+
+    versions: DataFrame
+    agencies: DataFrame
+    agents: DataFrame
+    photos: DataFrame
+
+
 def build_normalised_model(pages: DataFrame, documents: DataFrame, store: TableStore) -> Release:
     """Rebuild the listing tables from all complete crawls, refresh geography, and publish all together.
 
@@ -48,43 +58,45 @@ def build_normalised_model(pages: DataFrame, documents: DataFrame, store: TableS
     `photo_key` tables, whose rows belong to a version, `id_listing`. The feeds share `agency_core`,
     `agency_brand`, `agent`, `photo_type` and the geography. Listing keys hold within one release.
     """
-    draft = store.draft()
-    with scratch_space(store.spark):
-        (staged, versions), _ = in_parallel(
-            store.spark, partial(_stage_versions, pages), partial(apply_documents, draft, documents)
-        )
-        sightings = _with_version(staged, versions)
-        branding = columns_matching(staged.columns, r"agency_branding_\w+")
-        agencies, agents, photos = in_parallel(
-            store.spark, *(
-                partial(written, rows) for rows in (_agencies(staged, branding), _agents(sightings), _photos(sightings))
-            )
-        )
-        draft.replace_all(
-            {
-                "agency_core": agencies.drop(*BRAND, *branding),
-                "agency_brand": agency_brands(agencies, branding),
-                "agent": agent_dimension(agents),
-                "photo_type": photo_types(photos),
-                "irregular_photo": photos.where("photo_key is null").select(_VERSION, "photo_url"),
-            }
-        )
-        locations = suburb_locations(draft.read(DIMENSION), draft.read(BRIDGE))
+    spark, draft = store.spark, store.draft()
+    with scratch_space(spark):
+        found, _ = in_parallel(spark, partial(_extract, pages), partial(apply_documents, draft, documents))
+        draft.replace_all(_shared_tables(found))
         for feed in FEED_LEAF_TYPES:
-            of_feed = F.col("feed") == feed
-            own = versions.where(of_feed).withColumnRenamed("feed", "listing_type").withColumn(
-                "data_source", F.lit(DATA_SOURCE)
-            )
-            tables = {
-                **split_versions(own, _VERSION, agencies, locations),
-                "history": own.select(_VERSION, "search_id", "id_listing_tm", "version_no", "valid_from", "valid_to"),
-                "agent_bridge": agent_links(agents.where(of_feed), draft.read("agent"), [_VERSION]),
-                "photo_key": photo_links(photos.where(of_feed), draft.read("photo_type"), [_VERSION]),
-            }
-            draft.replace_all({f"{feed}_{name}": rows for name, rows in tables.items()})
+            draft.replace_all({f"{feed}_{name}": rows for name, rows in _feed_tables(found, feed, draft).items()})
     return draft.publish()
 
 
+def _extract(pages: DataFrame) -> _Extracted:
+    staged, versions = _stage_versions(pages)
+    sightings = _with_version(staged, versions)
+    parts = (_agencies(staged), _agents(sightings), _photos(sightings))
+    return _Extracted(versions, *in_parallel(pages.sparkSession, *(partial(written, rows) for rows in parts)))
+
+
+def _shared_tables(found: _Extracted) -> dict[str, DataFrame]:
+    branding = _branding(found.agencies)
+    return {
+        "agency_core": found.agencies.drop(*BRAND, *branding),
+        "agency_brand": agency_brands(found.agencies, branding),
+        "agent": agent_dimension(found.agents),
+        "photo_type": photo_types(found.photos),
+        "irregular_photo": found.photos.where("photo_key is null").select(_VERSION, "photo_url"),
+    }
+
+
+def _feed_tables(found: _Extracted, feed: str, shared: Release) -> dict[str, DataFrame]:
+    of_feed = F.col("feed") == feed
+    versions = found.versions.where(of_feed).withColumnRenamed("feed", "listing_type")
+    locations = suburb_locations(shared.read(DIMENSION), shared.read(BRIDGE))
+    return {
+        **split_versions(versions.withColumn("data_source", F.lit(DATA_SOURCE)), _VERSION, found.agencies, locations),
+        "history": versions.select(_VERSION, "search_id", "id_listing_tm", "version_no", "valid_from", "valid_to"),
+        "agent_bridge": agent_links(found.agents.where(of_feed), shared.read("agent"), [_VERSION]),
+        "photo_key": photo_links(found.photos.where(of_feed), shared.read("photo_type"), [_VERSION]),
+    }
+
+
 def _stage_versions(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One flat row per listing and complete crawl, and the versions that these rows form."""
     audit = CrawlAudit.of(pages.where(F.col("feed").isin(*FEED_LEAF_TYPES)))
@@ -95,31 +107,30 @@ def _stage_versions(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     sightings = _LISTING_MAPPING.project(staged, LISTING_ATTRIBUTES, keep=["feed", "search_id", RUN])
     calendar = RunCalendar.per(crawls.withColumnRenamed("run_ts", RUN), ["feed", "search_id"])
-    return staged, written(
-        build_history(sightings, calendar, HistoryLayout(_VERSION, _LISTING, LISTING_ATTRIBUTES.names))
-    )
+    layout = HistoryLayout(_VERSION, _LISTING, LISTING_ATTRIBUTES.names)
+    return staged, written(build_history(sightings, calendar, layout))
 
 
 def _with_version(staged: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the version that each staged row belongs to. A listing has one row per crawl, so windows are small."""
     opening = staged.join(versions.select(*_LISTING, RUN, _VERSION), [*_LISTING, RUN], "left")
-    return opening.withColumn(
-        _VERSION, F.last(_VERSION, ignorenulls=True).over(Window.partitionBy(*_LISTING).orderBy(RUN))
-    )
+    last_opened = F.last(_VERSION, ignorenulls=True).over(Window.partitionBy(*_LISTING).orderBy(RUN))
+    return opening.withColumn(_VERSION, last_opened)
+
+
+def _branding(rows: DataFrame) -> list[str]:
+    return columns_matching(rows.columns, r"agency_branding_\w+")
 
 
-def _agencies(staged: DataFrame, branding: list[str]) -> DataFrame:
+def _agencies(staged: DataFrame) -> DataFrame:
     newest = first_per_key(staged.dropna(subset="agency_id"), ["agency_id"], [F.desc(RUN), "page_id", "list_pos"])
-    named = newest.select(
-        *AGENCY_LEAVES, *branding, floor_time(RUN, HOUR).alias("last_updated")
-    ).withColumnsRenamed(AGENCY_LEAVES)
-    return assign_keys(named, "id_agency", ["id_agency_tm"])
+    leaves = newest.select(*AGENCY_LEAVES, *_branding(staged), floor_time(RUN, HOUR).alias("last_updated"))
+    return assign_keys(leaves.withColumnsRenamed(AGENCY_LEAVES), "id_agency", ["id_agency_tm"])
 
 
 def _agents(sightings: DataFrame) -> DataFrame:
-    slots = 1 + max(
-        int(name.split("_")[2]) for name in columns_matching(sightings.columns, r"agency_agents_\d+_fullname")
-    )
+    names = columns_matching(sightings.columns, r"agency_agents_\d+_fullname")
+    slots = 1 + max(int(name.split("_")[2]) for name in names)
     stamped = sightings.withColumn("row_insert_date", floor_time(RUN, HOUR))
     return agent_rows(stamped, _FIRST_AGENT, slots, keep=["feed", _VERSION, "row_insert_date"])
 

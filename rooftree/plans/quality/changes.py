@@ -62,10 +62,14 @@ def _compare_with_current(snapshot: DataFrame, history: DataFrame, layout: Histo
 def preview_changes(snapshot: DataFrame, history: DataFrame, layout: HistoryLayout) -> DataFrame:
     """The listings of a mapped snapshot that a load would open a version for, and why."""
     key, version = list(layout.natural_key), layout.surrogate_key
-    verdicts = _compare_with_current(snapshot, history, layout).groupBy(*key).agg(
-        F.max(version).alias(version),
-        F.max_by("differing", version).alias("changed_columns"),
-        F.bool_or(F.array_size("differing") == 0).alias("is_unchanged"),
+    verdicts = (
+        _compare_with_current(snapshot, history, layout)
+        .groupBy(*key)
+        .agg(
+            F.max(version).alias(version),
+            F.max_by("differing", version).alias("changed_columns"),
+            F.bool_or(F.array_size("differing") == 0).alias("is_unchanged"),
+        )
     )
     known = history.select(*key).distinct().withColumn("is_known", F.lit(True))
     listings = snapshot.select(*key).join(verdicts, key, "left").join(known, key, "left")
@@ -113,9 +117,10 @@ def preview_overwrites(snapshot: DataFrame, agencies: DataFrame, mapping: TableM
     attributes = [name for name in mapping.loaded_columns(agencies.schema) if name not in key]
     values = canonical_texts(agencies.schema, attributes)
     incoming = agency_rows(snapshot, mapping).select(*key, values.alias("new_value"))
-    compared = agencies.select(
-        *key, F.lit(attributes).alias("column_name"), values.alias("old_value")
-    ).join(incoming, key)
+    compared = (
+        agencies.select(*key, F.lit(attributes).alias("column_name"), values.alias("old_value"))
+        .join(incoming, key)
+    )
     cells = compared.select(*key, F.inline(F.arrays_zip("column_name", "old_value", "new_value")))
     return cells.where("old_value is distinct from new_value")
 

@@ -6,16 +6,19 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
 from rooftree.functions.text import quoted
 from rooftree.operators.constraints import count_orphans
-from rooftree.operators.mapping import ColumnRule, Role, TableMapping
+from rooftree.operators.mapping import ColumnRule, TableMapping
 from rooftree.runtime import local_frame
 from rooftree.schemas import INT, STRING, schema_of, types_of
 
+# What becomes of a value, as one letter, so that dropping repeated rows shuffles a short word for each.
+_EMPTY, _LOST, _ROUNDED, _KEPT = "E", "L", "R", "K"
+
 
 class ParentKey(NamedTuple):
     """The values that a foreign key may take: a column, in the rows of a table that meet a condition."""
@@ -69,8 +72,10 @@ def dangling_keys(read: Callable[[str], DataFrame], foreign_keys: Sequence[Forei
         [(number, key.child_table, key.child_column) for number, key in enumerate(foreign_keys)],
         schema_of(check_no=INT, child_table=STRING, child_column=STRING),
     )
-    return checks.join(orphans, "check_no", "left").drop("check_no").fillna(
-        0, ["checked_rows", "orphan_rows", "orphan_keys"]
+    return (
+        checks.join(orphans, "check_no", "left")
+        .drop("check_no")
+        .fillna(0, ["checked_rows", "orphan_rows", "orphan_keys"])
     )
 
 
@@ -79,55 +84,40 @@ def conversion_losses(staging: DataFrame, mapping: TableMapping, target: StructT
 
     A column that staging or the target lacks has a null type, and null counts.
     """
-    sources = {name.lower(): data_type for name, data_type in types_of(staging.schema).items()}
+    sources = {field.name.lower(): field.dataType for field in staging.schema}
     targets = types_of(target)
-    rules = [rule for rule in mapping.rules if rule.source]
-    workable = [rule for rule in dict.fromkeys(rules) if rule.source in sources and rule.destination in targets]
-
-    def described(rule: ColumnRule) -> tuple:
-        types = (sources.get(rule.source), targets.get(rule.destination))
-        number = workable.index(rule) if rule in workable else None
-        return number, rule.source, rule.destination, *(kind and kind.simpleString() for kind in types)
+    listed, outcomes = [], []
+    for rule in (rule for rule in mapping.rules if rule.source):
+        types = sources.get(rule.source), targets.get(rule.destination)
+        rule_no = None if None in types else len(outcomes)
+        listed.append((rule_no, rule.source, rule.destination, *(kind and kind.simpleString() for kind in types)))
+        if rule_no is not None:
+            outcomes.append(_outcome(rule, *types))
 
     schema = schema_of(rule_no=INT, source_column=STRING, dest_column=STRING, source_type=STRING, dest_type=STRING)
-    report = local_frame(staging.sparkSession, map(described, rules), schema)
-    counted = report.join(_count_outcomes(staging, workable, sources, targets), "rule_no", "left")
-    zero = F.when(F.col("rule_no").isNotNull(), 0)
-    return counted.withColumns({name: F.coalesce(name, zero) for name in ("filled", "lost", "rounded")}).drop("rule_no")
-
-
-def _count_outcomes(staging: DataFrame, rules: Sequence[ColumnRule], sources: dict, targets: dict) -> DataFrame:
-    """Convert by each rule into a column of its own, as a load would, and count what became of the values."""
-    trials = {f"_converted_{number}": rule for number, rule in enumerate(rules)}
-    trial_mapping = TableMapping(
-        "trial",
-        [
-            ColumnRule(rule.source, name, Role.WRAPPED_DATE if rule.role == Role.WRAPPED_DATE else Role.ATTRIBUTE)
-            for name, rule in trials.items()
-        ],
-    )
-    trial_schema = schema_of(**{name: targets[rule.destination] for name, rule in trials.items()})
-    converted = trial_mapping.project(
-        staging, trial_schema, keep=dict.fromkeys(["row_id", *(rule.source for rule in rules)])
+    report = local_frame(staging.sparkSession, listed, schema).join(
+        _count_outcomes(staging, outcomes), "rule_no", "left"
     )
+    zero = F.when(F.col("rule_no").isNotNull(), 0)
+    return report.withColumns({name: F.coalesce(name, zero) for name in ("filled", "lost", "rounded")}).drop("rule_no")
 
-    def outcome(name: str, rule: ColumnRule) -> str:
-        source = quoted(rule.source)
-        can_round = isinstance(sources[rule.source], FractionalType) and isinstance(
-            targets[rule.destination], IntegralType
-        )
-        rounded = f"{source} != {name}" if can_round else "false"
-        return f"case when {source} is null then '-' when {name} is null then 'L' when {rounded} then 'R' else 'K' end"
 
-    # One letter per rule is all that is shuffled to drop repeated rows: empty, Lost, Rounded or Kept.
-    letters = ", ".join(outcome(name, rule) for name, rule in trials.items())
-    patterns = converted.selectExpr("row_id", f"concat({letters}) as letters").distinct().groupBy("letters").count()
+def _outcome(rule: ColumnRule, source_type: DataType, target_type: DataType) -> Column:
+    """What a load would make of a row's value."""
+    value = F.col(quoted(rule.source))
+    stored = rule.stored_form(value, source_type, target_type)
+    outcome = F.when(F.isnull(value), _EMPTY).when(F.isnull(stored), _LOST)
+    if isinstance(source_type, FractionalType) and isinstance(target_type, IntegralType):
+        outcome = outcome.when(value != stored, _ROUNDED)
+    return outcome.otherwise(_KEPT)
+
+
+def _count_outcomes(staging: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
+    patterns = staging.select("row_id", F.concat(*outcomes).alias("letters")).distinct().groupBy("letters").count()
+    letter = F.col("letter")
+    counted = {"filled": letter != _EMPTY, "lost": letter == _LOST, "rounded": letter == _ROUNDED}
     return (
         patterns.select("count", F.posexplode(F.split("letters", "")).alias("rule_no", "letter"))
         .groupBy("rule_no")
-        .agg(
-            F.expr("sum(if(letter != '-', count, 0)) as filled"),
-            F.expr("sum(if(letter = 'L', count, 0)) as lost"),
-            F.expr("sum(if(letter = 'R', count, 0)) as rounded"),
-        )
+        .agg(*(F.sum(F.when(applies, F.col("count"))).alias(name) for name, applies in counted.items()))
     )

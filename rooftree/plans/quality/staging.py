@@ -50,8 +50,10 @@ def screen_staging(staging: DataFrame, store: TableStore) -> DataFrame:
 
     Publishes `screened_sound`, `screened_quarantine` with each row's `violations`, and `violation_counts`.
     """
-    firsts = staging.dropna(subset=LISTING_ID).groupBy(RUN, LISTING_ID).agg(
-        F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id")
+    firsts = (
+        staging.dropna(subset=LISTING_ID)
+        .groupBy(RUN, LISTING_ID)
+        .agg(F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"))
     )
     repeated = firsts.where("last_row_id > first_row_id").drop("last_row_id")
     rows = attach(staging, repeated, [RUN, LISTING_ID])
@@ -76,11 +78,15 @@ def screen_staging(staging: DataFrame, store: TableStore) -> DataFrame:
 
 def delivery_report(staging: DataFrame, shown: Sequence[str]) -> DataFrame:
     """Per run and listing: `shown` columns of its first row, and how often and in how many forms it came."""
-    grouped = with_content_digest(staging).groupBy(RUN, LISTING_ID).agg(
-        F.min_by(F.struct("row_id", *shown), "row_id").alias("first"),
-        F.count("*").alias("deliveries"),
-        F.count_distinct("row_id").alias("extractions"),
-        F.count_distinct("digest").alias("variants"),
+    grouped = (
+        with_content_digest(staging)
+        .groupBy(RUN, LISTING_ID)
+        .agg(
+            F.min_by(F.struct("row_id", *shown), "row_id").alias("first"),
+            F.count("*").alias("deliveries"),
+            F.count_distinct("row_id").alias("extractions"),
+            F.count_distinct("digest").alias("variants"),
+        )
     )
     return grouped.select(RUN, LISTING_ID, "first.*", "deliveries", "extractions", "variants")
 
@@ -90,8 +96,10 @@ def landing_report(staging: DataFrame) -> DataFrame:
     calendar = RunCalendar.of(staging.sparkSession, list_runs(staging))
     arrivals = checkpointed(staging.select("row_id", RUN, "landed_at").distinct().groupBy(RUN, "landed_at").count())
     delay = units_between(RUN, "landed_at", SECOND)
-    lateness = calendar.with_next_run(arrivals).groupBy(RUN).agg(
-        F.expr("sum(if(landed_at > next_run, count, 0)) as late_rows"), F.max(delay).alias("longest_seconds")
+    lateness = (
+        calendar.with_next_run(arrivals)
+        .groupBy(RUN)
+        .agg(F.expr("sum(if(landed_at > next_run, count, 0)) as late_rows"), F.max(delay).alias("longest_seconds"))
     )
     delays = arrivals.groupBy(RUN, delay.alias("seconds")).agg(F.sum("count").alias("count"))
     report = summarise_counts(delays, [RUN], "seconds").join(lateness, RUN)

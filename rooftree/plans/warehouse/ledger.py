@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.times import as_utc
 from rooftree.operators.constraints import breaks_any, not_null
+from rooftree.runtime import collect_few
 from rooftree.schemas import BIGINT, RUN, STRING, TABLES, TIMESTAMP, schema_of
 from rooftree.sources.store import Draft, Release
 
@@ -46,7 +47,7 @@ class Entry(NamedTuple):
     current_rows: int | None
 
 
-LEDGER_SCHEMA = schema_of(**dict.fromkeys(Entry._fields, BIGINT) | {RUN: TIMESTAMP, "table_name": STRING})
+LEDGER_SCHEMA = schema_of(job_run_datetime=TIMESTAMP, table_name=STRING, **dict.fromkeys(Entry._fields[2:], BIGINT))
 
 
 def note_rebuild(draft: Draft, last_run: datetime) -> None:
@@ -60,7 +61,7 @@ def is_superseded(release: Release, run: datetime) -> bool:
 
 
 def measure(release: Release, tables: Sequence[str], *, checked: bool = False) -> dict[str, Row]:
-    """Each table's `rows`, `current_rows` and `last_key`; if `checked`, its `keys` and `incomplete` rows too."""
+    """Each table's `rows`, `current_rows` and `last_key`; if `checked`, `distinct_keys` and `incomplete` rows too."""
 
     def totals(table: str) -> DataFrame:
         key = TABLES[table].names[0]
@@ -72,7 +73,8 @@ def measure(release: Release, tables: Sequence[str], *, checked: bool = False) -
         ]
         if checked:
             rules = [not_null(name) for name in (key, *REQUIRED_COLUMNS[table])]
-            measures += [F.count_distinct(key).alias("keys"), F.count_if(breaks_any(rules)).alias("incomplete")]
+            measures.append(F.count_distinct(key).alias("distinct_keys"))
+            measures.append(F.count_if(breaks_any(rules)).alias("incomplete"))
         return release.read(table, TABLES[table]).agg(*measures)
 
     return {row.table_name: row for row in reduce(DataFrame.union, map(totals, tables)).collect()}
@@ -83,9 +85,8 @@ def tally(changes: Mapping[str, DataFrame], runs: Sequence[datetime], before: Ma
     tagged = [rows.withColumn("table_name", F.lit(table)) for table, rows in changes.items()]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
     sums = [F.expr(f"coalesce(sum({name}), 0)" if name in stacked.columns else "0L") for name in _CHANGES]
-    counted = {
-        (table, as_utc(run)): counts for table, run, *counts in stacked.groupBy("table_name", RUN).agg(*sums).collect()
-    }
+    totals = collect_few(stacked.groupBy("table_name", RUN).agg(*sums), len(changes) * len(runs), "ledger entries")
+    counted = {(table, as_utc(run)): counts for table, run, *counts in totals}
 
     entries = []
     for table in changes:
@@ -106,8 +107,8 @@ def verify(entries: Sequence[Entry], after: Mapping[str, Row]) -> None:
         found = after[table]
         if found.incomplete:
             faults.append(f"{table} has {found.incomplete} rows that lack a required value")
-        if found["keys"] != found.rows:
-            faults.append(f"{table} has {found.rows} rows but {found['keys']} keys")
+        if found.distinct_keys != found.rows:
+            faults.append(f"{table} has {found.rows} rows but {found.distinct_keys} keys")
         if (found.rows, found.current_rows) != (entry.rows_after, entry.current_rows):
             faults.append(f"{table} has {found.rows} rows, which its changes don't account for: {entry}")
     if faults:

@@ -12,12 +12,13 @@ from rooftree.operators import joins, merge, versions
 from rooftree.operators.dedup import drop_copies
 from rooftree.operators.keys import assign_consecutive_keys, max_key
 from rooftree.operators.mapping import Control
-from rooftree.plans.warehouse.job import trial_warehouse
+from rooftree.plans.warehouse.job import Warehouse, trial_warehouse
 from rooftree.plans.warehouse.ledger import LEDGER, LEDGER_SCHEMA, ledger_by_run
 from rooftree.plans.warehouse.loads import LOADS
 from rooftree.plans.warehouse.snapshots import earliest_run, latest_run, loadable_runs, rows_of_runs
 from rooftree.schemas import RENTAL_LISTINGS, RUN
 from rooftree.sources.data_folder import read_table, read_tables, trial_store
+from rooftree.sources.store import TableStore
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +53,11 @@ def resume_warehouse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_table(spark, data_dir, "rental_staging")
     warehouse = trial_warehouse(spark, data_dir, *LOADS)
     warehouse.catch_up(staging, max_runs=len(loadable_runs(staging)) // 2)
-    while warehouse.catch_up(staging):
+    restarted = Warehouse(TableStore(spark, warehouse.store.root), warehouse.control)
+    # The last start finds nothing waiting and changes nothing.
+    while restarted.catch_up(staging):
         continue
-    return ledger_by_run(warehouse.store.read(LEDGER, LEDGER_SCHEMA))
+    return ledger_by_run(restarted.store.read(LEDGER, LEDGER_SCHEMA))
 
 
 def control_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +128,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     table, key, natural_key = "rental_agent", "id_agent_rental", ["id_rental_listing", "fullname", "mobile"]
     draft = trial_store(spark, data_dir, table).draft()
     last_key = draft.last_key(table, key)
-    draft.append(
-        table, merge.insert_if_absent(draft.read(table), batch.dropna(subset="fullname"), natural_key, key, last_key)
-    )
+    unseen = merge.insert_if_absent(draft.read(table), batch.dropna(subset="fullname"), natural_key, key, last_key)
+    draft.append(table, unseen)
     return draft.publish().read(table).where(F.col(key) > last_key).select(key, *batch.columns)
 
 

@@ -155,18 +155,12 @@ RENTAL_AGENT = schema_of(
     **dict.fromkeys(AGENT_LEAVES.values(), STRING),
     row_insert_date=TIMESTAMP,
 )
-RENTAL_PHOTO = schema_of(
-    id_rental_photo=BIGINT, id_rental_listing=BIGINT, photo_url=STRING, row_insert_date=TIMESTAMP
-)
-GEO_DIM = schema_of(
-    id_place=BIGINT, geo_level=STRING, id_tm=BIGINT, place_name=STRING, row_insert_date=TIMESTAMP
-)
+RENTAL_PHOTO = schema_of(id_rental_photo=BIGINT, id_rental_listing=BIGINT, photo_url=STRING, row_insert_date=TIMESTAMP)
+GEO_DIM = schema_of(id_place=BIGINT, geo_level=STRING, id_tm=BIGINT, place_name=STRING, row_insert_date=TIMESTAMP)
 LOCATION_BRIDGE = schema_of(
     id_location=BIGINT, id_region=BIGINT, id_district=BIGINT, id_suburb=BIGINT, row_insert_date=TIMESTAMP
 )
-ADJACENT_SUBURBS = schema_of(
-    id_edge=BIGINT, id_suburb=BIGINT, id_suburb_adjacent=BIGINT, row_insert_date=TIMESTAMP
-)
+ADJACENT_SUBURBS = schema_of(id_edge=BIGINT, id_suburb=BIGINT, id_suburb_adjacent=BIGINT, row_insert_date=TIMESTAMP)
 
 RENTAL_LEAF_TYPES = {
     **{field.leaf: field.leaf_type for field in LISTING_FIELDS},
@@ -175,9 +169,7 @@ RENTAL_LEAF_TYPES = {
     **{f"agency_agents_{slot}_{leaf}": STRING for slot in range(3) for leaf in AGENT_LEAVES},
     **dict.fromkeys(PHOTO_LEAVES, STRING),
 }
-RENTAL_STAGING = schema_of(
-    row_id=BIGINT, job_run_datetime=TIMESTAMP, landed_at=TIMESTAMP, **RENTAL_LEAF_TYPES
-)
+RENTAL_STAGING = schema_of(row_id=BIGINT, job_run_datetime=TIMESTAMP, landed_at=TIMESTAMP, **RENTAL_LEAF_TYPES)
 RUN_MANIFESTS = schema_of(job_run_datetime=TIMESTAMP, extracted_rows=BIGINT)
 
 TABLES = {

@@ -34,11 +34,12 @@ def write_archive(rows: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Restore archived rows, with their `run_label`. A filter on it reads only that run's folder.
+    """Restore archived rows, with their `run_label`. A filter on it reads only that run's folder."""
+    return read_csv(spark, path, schema_of(**types_of(schema), run_label=STRING))
 
-    A header that doesn't match the schema, or a damaged row, is an error.
-    """
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files with a header. A header that doesn't match the schema, or a damaged row, is an error."""
     # Spark reads a field equal to `nullValue` as null even if quoted, so that must be text nobody has.
     options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False}
-    reader = spark.read.schema(schema_of(**types_of(schema), run_label=STRING))
-    return reader.options(mode="FAILFAST", **options).csv(path)
+    return spark.read.schema(schema).options(mode="FAILFAST", **options).csv(path)

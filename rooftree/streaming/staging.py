@@ -41,9 +41,8 @@ def upsert_agencies(
 
     def fold(draft: Draft, batch: DataFrame) -> None:
         last_key = draft.last_key(mapping.table, mapping.surrogate_key)
-        draft.replace(
-            mapping.table, upsert(draft.read(mapping.table, AGENCY), batch, key, mapping.surrogate_key, last_key)
-        )
+        stored = draft.read(mapping.table, AGENCY)
+        draft.replace(mapping.table, upsert(stored, batch, key, mapping.surrogate_key, last_key))
 
     return start_folding(winners.select(*key, "winner.*"), store, mapping.table, fold, every)
 
@@ -54,8 +53,10 @@ def append_new_photos(staging: DataFrame, store: TableStore, every: str | None =
     pairs = melt(listed, ["id_rental_listing"], PHOTO_LEAVES[:LOADED_PHOTO_SLOTS], "photo_url")
 
     def fold(draft: Draft, batch: DataFrame) -> None:
-        known = draft.read("rental_photo", RENTAL_PHOTO).select(*batch.columns).union(
-            draft.read(NEW_PHOTOS, batch.schema)
+        known = (
+            draft.read("rental_photo", RENTAL_PHOTO)
+            .select(*batch.columns)
+            .union(draft.read(NEW_PHOTOS, batch.schema))
         )
         draft.append(NEW_PHOTOS, new_records(batch.distinct(), known, batch.columns))
 
@@ -88,8 +89,10 @@ def rent_alerts(observations: DataFrame) -> DataFrame:
     compared = OrderedGroups.bounded(observations, [LISTING_ID], [RUN]).scan(
         previous_run=previous(RUN), old_rent=previous("new_rent")
     )
-    return compared.frame().where("old_rent != new_rent").select(
-        LISTING_ID, RUN, "previous_run", "old_rent", "new_rent", LABEL
+    return (
+        compared.frame()
+        .where("old_rent != new_rent")
+        .select(LISTING_ID, RUN, "previous_run", "old_rent", "new_rent", LABEL)
     )
 
 
@@ -97,9 +100,12 @@ def track_hourly_supply(staging: DataFrame, store: TableStore, every: str | None
     """Keep `hourly_supply` current: exact counts and rents per hour and agency."""
     hour = floor_time(RUN, HOUR)
     sightings = staging.dropna(subset=LISTING_ID).select(
-        hour.alias("run_hour"), "agency_id", "row_id", LISTING_ID, positive(
-            F.col("rentperweek")
-        ).alias("rent"), run_label(hour).alias(LABEL)
+        hour.alias("run_hour"),
+        "agency_id",
+        "row_id",
+        LISTING_ID,
+        positive(F.col("rentperweek")).alias("rent"),
+        run_label(hour).alias(LABEL),
     )
 
     def fold(draft: Draft, batch: DataFrame) -> None:

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "2",
+            "spark.default.parallelism": "4",
             "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "4g",
             # With rows this few, the JVM's optimising compiler costs more time than it saves.

@@ -67,9 +67,8 @@ def test_the_whole_model_is_linked_by_its_keys(spark, store):
         "fetched_at": at(0),
         "body": json.dumps([{"LocalityId": 1, "Name": "North", "Districts": [district]}]),
     }
-    read = build_normalised_model(
-        table(spark, "listing_pages", pages), table(spark, "locality_docs", [document]), store
-    ).read
+    landed = table(spark, "listing_pages", pages), table(spark, "locality_docs", [document])
+    read = build_normalised_model(*landed, store).read
 
     def titled(feed, name):
         return read(f"{feed}_{name}").join(read(f"{feed}_main_detail"), "id_listing")

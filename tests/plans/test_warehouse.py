@@ -56,8 +56,11 @@ def test_a_late_run_is_put_in_its_place(spark, damaged_dir):
     with pytest.raises(RunRefusedError, match="no longer has"):
         warehouse.catch_up(staging.where("minute(job_run_datetime) = 5"))
 
+    provisional = warehouse.store.read(HISTORY)
     assert warehouse.catch_up(staging) == [at(1, 5), at(1.5, 5), at(3, 5), at(4, 5)]
     done = warehouse.store.current()
+    undone = provisional.where(provisional.valid_from >= at(1))
+    assert undone.join(done.read(HISTORY), "id_rental_listing").isEmpty()
     assert_matches_sql(ledger_by_run(done.read(LEDGER)), sql.RUN_LEDGER_SQL, damaged_dir)
     assert_matches_sql(
         without_new_keys(done.read(HISTORY), HISTORY, damaged_dir), sql.HISTORY_AFTER_ALL_RUNS_SQL, damaged_dir

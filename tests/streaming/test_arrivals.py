@@ -97,9 +97,8 @@ def test_unreadable_pages_are_quarantined_and_records_filed_by_feed_and_run(land
 def test_half_a_run_waits_and_takes_its_place_once_whole(spark, land, store, control):
     rows = [staged(1, 0, 7, title="a"), staged(2, 1, 8), staged(3, 1, 7, title="b"), staged(4, 2, 7, title="a")]
     *manifests, last_manifest = sorted(
-        run_manifests(table(spark, "rental_staging", rows)).toArrow().to_pylist(), key=lambda row: row[
-            "job_run_datetime"
-        ]
+        run_manifests(table(spark, "rental_staging", rows)).toArrow().to_pylist(),
+        key=lambda row: row["job_run_datetime"],
     )
     warehouse = Warehouse(store, control, ["rental_listings"])
 
