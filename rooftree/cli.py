@@ -71,6 +71,7 @@ _OPTIONS = {
     "max-runs": {"type": int, "help": "stop after this many waiting runs"},
     "agent-slots": {"type": int, "default": DEFAULT_AGENT_SLOTS, "help": "how many agents of a listing to load"},
     "partial": {"action": "store_true", "help": "leave listings open that a run lacks"},
+    "allow-empty": {"action": "store_true", "help": "load a run without rows, which closes every listing"},
     "dry-run": {"action": "store_true", "help": "show the rows and leave the store alone"},
     "how": {"required": True, "choices": sorted(_MENDS)},
     "job": {"required": True, "choices": sorted(_STORE_STREAMS)},
@@ -179,10 +180,10 @@ def _screen(call: Call) -> DataFrame:
     return screen_staging(call.landed("rental_staging"), call.store())
 
 
-@_command("load-run", *_LANDED, *_WAREHOUSE, "run")
+@_command("load-run", *_LANDED, *_WAREHOUSE, "run", "allow-empty")
 def _load_run(call: Call) -> DataFrame:
     """Load one staging run into the warehouse."""
-    return call.warehouse().load_run(call.landed("rental_staging"), call.args.run)
+    return call.warehouse().load_run(call.landed("rental_staging"), call.args.run, allow_empty=call.args.allow_empty)
 
 
 @_command("catch-up", *_LANDED, *_WAREHOUSE, "max-runs")

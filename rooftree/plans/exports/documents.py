@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.joins import attach
+from rooftree.operators.joins import attach, matched_records
+from rooftree.operators.versions import is_current
 from rooftree.plans.history.views import LISTING, live_listings
 from rooftree.plans.warehouse.agencies import agency_lookup
 from rooftree.sources.store import TableStore
@@ -22,14 +23,18 @@ def listing_documents(
     named = attach(live_listings(history), agency_lookup(agencies, "agency_name"), ["id_agency_tm"])
     named = attach(named, suburbs.agg(F.max_by("place_name", "id_place").alias("suburb_name")), ["id_suburb_tm"])
 
-    parent = F.col("id_rental_listing").alias(LISTING)
-    first_seen = photos.groupBy(parent, "photo_url").agg(F.min("id_rental_photo").alias("id_rental_photo"))
     agent_lists = (
-        agents.dropna(subset="id_rental_listing")
-        .groupBy(parent)
-        .agg(_listed("fullname", "id_agent_rental").alias("agents"))
+        _of_live_listings(agents, history)
+        .groupBy(LISTING)
+        .agg(_listed("fullname", "id_agent_rental", "agents"))
+    )
+    photo_lists = (
+        _of_live_listings(photos, history)
+        .groupBy(LISTING, "photo_url")
+        .agg(F.min("id_rental_photo").alias("first_key"))
+        .groupBy(LISTING)
+        .agg(_listed("photo_url", "first_key", "photos"))
     )
-    photo_lists = first_seen.groupBy(LISTING).agg(_listed("photo_url", "id_rental_photo").alias("photos"))
     return (
         named.join(agent_lists, LISTING, "left")
         .join(photo_lists, LISTING, "left")
@@ -51,5 +56,12 @@ def publish_documents(store: TableStore) -> DataFrame:
     return draft.publish().read(DOCUMENTS)
 
 
-def _listed(value: str, order: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+def _of_live_listings(children: DataFrame, history: DataFrame) -> DataFrame:
+    """Most children belong to listings that have ended; only those that a document shows are gathered."""
+    return matched_records(
+        children.withColumnRenamed("id_rental_listing", LISTING), history.where(is_current()), [LISTING]
+    )
+
+
+def _listed(value: str, order: str, name: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value].alias(name)

@@ -99,7 +99,7 @@ class CrawlAudit:
     def listings_of(self, crawls: DataFrame) -> DataFrame:
         """The listings on the counted pages of some crawls."""
         wanted = attach(self.counted_pages(), crawls.select(*CRAWL), CRAWL, "left_semi").select("page_id")
-        return read_listings(attach(self.pages, written(wanted), ["page_id"], "left_semi"), ["page_id", *PAGE])
+        return read_listings(self.pages.join(written(wanted), "page_id", "left_semi"), ["page_id", *PAGE])
 
 
 def check_completeness(pages: DataFrame, store: TableStore) -> DataFrame:

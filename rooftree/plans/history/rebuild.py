@@ -3,33 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.functions.values import row_digest
 from rooftree.operators.calendar import RunCalendar, list_runs
-from rooftree.operators.mapping import Control
+from rooftree.operators.dedup import drop_copies, first_per_key
+from rooftree.operators.mapping import Control, TableMapping
 from rooftree.operators.versions import build_history
 from rooftree.plans.warehouse.ledger import HISTORY, note_rebuild
 from rooftree.plans.warehouse.loads import history_layout
-from rooftree.plans.warehouse.snapshots import loadable_runs, snapshot_rows
+from rooftree.plans.warehouse.snapshots import REQUIRED_IDS, loadable_runs
+from rooftree.runtime import scratch_space, written
 from rooftree.schemas import RENTAL_LISTINGS, RUN
 from rooftree.sources.store import TableStore
 
 COMPARED_COLUMNS = ("id_listing_tm", "title", "rent_per_week", "is_current", "valid_from", "valid_to")
 
 
-def backfill(staging: DataFrame, control: Control, store: TableStore) -> DataFrame:
-    """Replace the history by the one that loading every staged run would have left, and return it.
+def rebuilt_versions(staging: DataFrame, mapping: TableMapping, calendar: RunCalendar) -> DataFrame:
+    """The history that loading every staged run would have left, with `version_no`.
 
-    Later loads go on from the last of these runs.
+    Nearly all rows of an archive repeat the run before. So versions are found on digests alone, and the
+    wide rows are then fetched only for the sightings that open one.
     """
-    mapping = control[HISTORY]
-    sightings = mapping.project(snapshot_rows(staging), RENTAL_LISTINGS, keep=[RUN])
+    layout = history_layout(mapping)
+    sighting = [*layout.natural_key, RUN]
+    mapped = mapping.project(staging.dropna(subset=REQUIRED_IDS), RENTAL_LISTINGS, keep=["row_id", RUN])
+    digests = mapped.select(*sighting, "row_id", row_digest(mapped.schema, layout.tracked).alias("content"))
+    versions = build_history(
+        first_per_key(digests, sighting, ["row_id"]), calendar, replace(layout, tracked=["content"])
+    )
+    opening = mapped.join(written(versions.drop(*sighting, "content")), "row_id")
+    return drop_copies(opening, "row_id").drop("row_id", RUN)
+
+
+def backfill(staging: DataFrame, control: Control, store: TableStore) -> DataFrame:
+    """Replace the history by its `rebuilt_versions` and return them. Later loads go on from the last staged run."""
     runs = loadable_runs(staging)
-    calendar = RunCalendar.of(store.spark, runs)
     draft = store.draft()
-    draft.replace(HISTORY, build_history(sightings, calendar, history_layout(mapping)).drop(RUN))
+    with scratch_space(store.spark):
+        draft.replace(HISTORY, rebuilt_versions(staging, control[HISTORY], RunCalendar.of(store.spark, runs)))
     numbered = draft.read(HISTORY)
     draft.narrow(HISTORY, RENTAL_LISTINGS.names)
     if runs:

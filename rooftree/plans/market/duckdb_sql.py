@@ -210,7 +210,7 @@ WHERE photo_url IS NOT NULL
 
 FREQUENT_PHOTOS_SQL = f"""
 SELECT photo_url, count(*) AS estimated_uses, sum(count(*)) OVER ()::BIGINT AS total_uses
-FROM ({PHOTO_USES_SQL}) GROUP BY photo_url QUALIFY estimated_uses >= 0.002 * total_uses
+FROM ({PHOTO_USES_SQL}) GROUP BY photo_url QUALIFY 500 * estimated_uses >= total_uses
 """
 
 SORTED_RENTS_SQL = """

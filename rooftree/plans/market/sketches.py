@@ -87,7 +87,7 @@ def frequent_photos(staging: DataFrame, min_share: float = 0.002) -> DataFrame:
     total = counts.agg(F.sum("count")).first()[0] or 0
     return (
         counts.dropna()
-        .where(F.col("count") >= min_share * total)
+        .where(F.try_divide("count", F.lit(total)) >= min_share)
         .selectExpr("candidate as photo_url", "count as estimated_uses", f"{total}L as total_uses")
     )
 

@@ -58,7 +58,7 @@ class QuickLetModel:
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `probability`."""
         chance = 1 / (1 + F.exp(-self.log_odds.of(_features(self.rents))))
-        return self.rents.predict(listings).withColumn("probability", F.round(chance, 6))
+        return self.rents.predict(listings).withColumn("probability", chance)
 
 
 def train_and_score_quick_lets(history: DataFrame, store: TableStore) -> DataFrame:

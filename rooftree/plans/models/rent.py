@@ -85,9 +85,9 @@ class RentModel:
         draft.notes[name] = [self.property_types, self.log_rent]
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Add `predicted_rent`, in dollars and cents. It is at least 1, whatever is unknown about a listing."""
+        """Add `predicted_rent`. It is finite and at least 1, whatever is unknown about a listing."""
         log_rent = self.log_rent.of(_features(self.property_types)) + F.coalesce("premium", F.lit(0.0))
-        rent = F.round(F.exp(clamp(log_rent, 0, 30)), 2)
+        rent = F.exp(clamp(log_rent, 0, 30))
         return attach(listings, self.premiums, ["id_suburb_tm"]).withColumn("predicted_rent", rent).drop("premium")
 
 

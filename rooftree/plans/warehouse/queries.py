@@ -13,9 +13,9 @@ from rooftree.operators.dedup import drop_copies
 from rooftree.operators.keys import assign_consecutive_keys, max_key
 from rooftree.operators.mapping import Control
 from rooftree.plans.warehouse.job import Warehouse, trial_warehouse
-from rooftree.plans.warehouse.ledger import LEDGER, LEDGER_SCHEMA, ledger_by_run
-from rooftree.plans.warehouse.loads import LOADS
-from rooftree.plans.warehouse.snapshots import earliest_run, latest_run, loadable_runs, rows_of_runs
+from rooftree.plans.warehouse.ledger import HISTORY, LEDGER, LEDGER_SCHEMA, ledger_by_run
+from rooftree.plans.warehouse.loads import LOADS, Batch
+from rooftree.plans.warehouse.snapshots import earliest_run, latest_run, loadable_runs, rows_of_runs, snapshot_rows
 from rooftree.schemas import RENTAL_LISTINGS, RUN
 from rooftree.sources.data_folder import read_table, read_tables, trial_store
 from rooftree.sources.store import TableStore
@@ -30,7 +30,10 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Type 2 listing history after the earliest run is merged into it."""
-    return _after_earliest_run(spark, data_dir, "rental_listings")
+    staging = read_table(spark, data_dir, "rental_staging")
+    warehouse = trial_warehouse(spark, data_dir, HISTORY)
+    warehouse.load_run(staging, earliest_run(staging))
+    return warehouse.store.read(HISTORY)
 
 
 def load_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +137,10 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _after_earliest_run(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    staging = read_table(spark, data_dir, "rental_staging")
-    warehouse = trial_warehouse(spark, data_dir, table)
-    warehouse.load_run(staging, earliest_run(staging))
-    return warehouse.store.read(table)
+    """Run one table's load on its own, without the ledger and the checks of the whole job."""
+    staging, control_map = read_tables(spark, data_dir, "rental_staging", "control_map")
+    control, run = Control.read(control_map), earliest_run(staging)
+    batch = Batch(snapshot_rows(rows_of_runs(staging, run)), [run], control)
+    draft = trial_store(spark, data_dir, table).draft()
+    LOADS[table](draft, batch, draft.last_key(table, control[table].surrogate_key))
+    return draft.publish().read(table)

@@ -67,7 +67,6 @@ def absorb(draft: Draft, table: str, batch: DataFrame, reduce: Callable[[DataFra
     """
     labels = sorted(label for (label,) in collect_few(batch.select(LABEL).distinct(), MAX_RUNS, "runs"))
     is_touched = F.col(LABEL).isin(labels)
-    draft.replace_partitions(
-        table, reduce(draft.read(table, batch.schema).where(is_touched).unionByName(batch)), LABEL, labels
-    )
+    stored = draft.read(table, batch.schema).where(is_touched)
+    draft.replace_partitions(table, reduce(stored.unionByName(batch)), LABEL, labels)
     return Touched(labels, draft.read(table).where(is_touched))

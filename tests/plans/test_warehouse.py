@@ -50,17 +50,17 @@ def test_a_late_run_is_put_in_its_place(spark, damaged_dir):
     staging = read_table(spark, damaged_dir, "rental_staging")
     warehouse = trial_warehouse(spark, damaged_dir, *loads.LOADS)
     assert warehouse.catch_up(staging, max_runs=1) == [at(0, 5)]
+    after_first_run = warehouse.store.read(HISTORY)
     assert warehouse.catch_up(staging, ready=[at(1.5, 5), at(2, 5)]) == [at(1.5, 5)]
     with pytest.raises(RunRefusedError, match="already loaded"):
         warehouse.load_run(staging, at(1, 5))
     with pytest.raises(RunRefusedError, match="no longer has"):
         warehouse.catch_up(staging.where("minute(job_run_datetime) = 5"))
 
-    provisional = warehouse.store.read(HISTORY)
+    undone = warehouse.store.read(HISTORY).join(after_first_run, "id_rental_listing", "left_anti")
     assert warehouse.catch_up(staging) == [at(1, 5), at(1.5, 5), at(3, 5), at(4, 5)]
     done = warehouse.store.current()
-    undone = provisional.where(provisional.valid_from >= at(1))
-    assert undone.join(done.read(HISTORY), "id_rental_listing").isEmpty()
+    assert not undone.isEmpty() and undone.join(done.read(HISTORY), "id_rental_listing").isEmpty()
     assert_matches_sql(ledger_by_run(done.read(LEDGER)), sql.RUN_LEDGER_SQL, damaged_dir)
     assert_matches_sql(
         without_new_keys(done.read(HISTORY), HISTORY, damaged_dir), sql.HISTORY_AFTER_ALL_RUNS_SQL, damaged_dir
@@ -86,9 +86,14 @@ def test_loading_a_run_again_changes_nothing(spark, store, control):
         assert_rows(store.read(name), rows_of(first.read(name)))
 
 
-def test_an_empty_snapshot_is_refused(spark, store, control):
+def test_an_empty_snapshot_closes_everything_only_if_allowed(spark, store, control):
+    staging = table(spark, "rental_staging", [staged(1, 0, 7), staged(2, 1, None)])
+    warehouse = Warehouse(store, control, [HISTORY])
+    warehouse.load_run(staging, at(0, 5))
     with pytest.raises(RunRefusedError, match="empty"):
-        Warehouse(store, control).load_run(table(spark, "rental_staging", [staged(1, 0, None)]), at(0, 5))
+        warehouse.load_run(staging, at(1, 5))
+    warehouse.load_run(staging, at(1, 5), allow_empty=True)
+    assert_rows(store.read(HISTORY).select("is_current", "valid_to"), [(0, at(1))])
 
 
 def test_partial_runs_close_only_what_they_change(spark, store, control):
