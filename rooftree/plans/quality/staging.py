@@ -18,13 +18,12 @@ from rooftree.operators.joins import attach
 from rooftree.operators.medians import summarise_counts
 from rooftree.plans.warehouse.snapshots import LISTING_ID, REQUIRED_IDS
 from rooftree.runtime import checkpointed, in_parallel
-from rooftree.schemas import LISTING_FIELDS, RUN, SMALLINT, STRING
+from rooftree.schemas import DELIVERY_COLUMNS, LISTING_FIELDS, RUN, SMALLINT, STRING
 from rooftree.sources.store import TableStore
 
 MAX_TEXT_LENGTH = 255
 # Leaves that are stored as unbounded text, or not as the text they come in.
 _UNBOUNDED = {"amenities", "idealtenant", "parking", "startdate", "enddate", "notedate"}
-_DELIVERY_COLUMNS = {"row_id", RUN, "landed_at", "run_label"}
 
 STAGING_RULES = (
     *map(constraints.not_null, REQUIRED_IDS),
@@ -41,7 +40,7 @@ STAGING_RULES = (
 
 def with_content_digest(staging: DataFrame) -> DataFrame:
     """Add `digest`, which is equal for rows whose leaves all are, however they were delivered."""
-    leaves = [name for name in staging.columns if name not in _DELIVERY_COLUMNS]
+    leaves = [name for name in staging.columns if name not in (*DELIVERY_COLUMNS, "run_label")]
     return staging.withColumn("digest", row_digest(staging.schema, leaves))
 
 

@@ -132,8 +132,9 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     draft = trial_store(spark, data_dir, table).draft()
     last_key = draft.last_key(table, key)
     unseen = merge.insert_if_absent(draft.read(table), batch.dropna(subset="fullname"), natural_key, key, last_key)
-    draft.append(table, unseen)
-    return draft.publish().read(table).where(F.col(key) > last_key).select(key, *batch.columns)
+    appended = draft.append(table, unseen)
+    draft.publish()
+    return appended.select(key, *batch.columns)
 
 
 def _after_earliest_run(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

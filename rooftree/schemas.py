@@ -170,6 +170,7 @@ RENTAL_LEAF_TYPES = {
     **dict.fromkeys(PHOTO_LEAVES, STRING),
 }
 RENTAL_STAGING = schema_of(row_id=BIGINT, job_run_datetime=TIMESTAMP, landed_at=TIMESTAMP, **RENTAL_LEAF_TYPES)
+DELIVERY_COLUMNS = ["row_id", RUN, "landed_at"]
 RUN_MANIFESTS = schema_of(job_run_datetime=TIMESTAMP, extracted_rows=BIGINT)
 
 TABLES = {

@@ -73,14 +73,15 @@ class Release:
 
         `settled=False` leaves out the rows that `Draft.revise` has put to rest.
         """
-        spark = self.store.spark
         if name not in self:
             if if_absent is None:
                 raise KeyError(f"No table {name!r} in {self.store.root}")
-            return local_frame(spark, [], if_absent)
-        table = self._tables[name]
+            return local_frame(self.store.spark, [], if_absent)
+        return self._read_folders(name, self.folders(name) if settled else list(self._tables[name].folders))
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        spark, table = self.store.spark, self._tables[name]
         schema = StructType.fromJson(table.schema)
-        folders = self.folders(name) if settled else list(table.folders)
         if not folders:
             return local_frame(spark, [], schema)
         reader = spark.read.format(table.file_format).schema(schema)
@@ -123,8 +124,8 @@ class Draft(Release):
         kept = [old for old in self.folders(name) if _partition_value(old) not in values] if name in self else []
         self._tables[name] = _Table(_described(rows.schema), [*kept, *written], partition_by=[column])
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows by column name. A column that either side lacks reads as null there."""
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows by column name and return them as stored. A column that either side lacks reads as null there."""
         table = self._tables.get(name) or _Table(_described(rows.schema), partition_by=partition_by)
         stored, incoming = types_of(StructType.fromJson(table.schema)), types_of(rows.schema)
         for column in stored.keys() & incoming.keys():
@@ -134,6 +135,7 @@ class Draft(Release):
         self._tables[name] = dataclasses.replace(
             table, schema=schema_of(**(stored | incoming)).jsonValue(), folders=[*table.folders, folder]
         )
+        return self._read_folders(name, [folder])
 
     def revise(self, name: str, rows: DataFrame, settled: Column) -> None:
         """Replace the rows that `read(name, settled=False)` gives.

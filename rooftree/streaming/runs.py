@@ -19,7 +19,7 @@ from rooftree.plans.warehouse.job import Warehouse
 from rooftree.plans.warehouse.snapshots import rows_of_runs
 from rooftree.schemas import RUN
 from rooftree.sources.store import Draft
-from rooftree.streaming.sink import LABEL, start_folding
+from rooftree.streaming.sink import LABEL, start_publishing
 
 INBOX = "staging_inbox"
 _READY_NOTE = "runs made whole by the last batch"
@@ -43,8 +43,8 @@ def load_whole_runs(
     arrivals = staging.unionByName(manifests, allowMissingColumns=True).withColumn(LABEL, run_label(RUN))
 
     def receive(draft: Draft, batch: DataFrame) -> None:
-        draft.append(INBOX, batch, [LABEL])
-        ready = whole_runs(rows_of_runs(draft.read(INBOX), *list_runs(batch)))
+        arrived = draft.append(INBOX, batch, [LABEL])
+        ready = whole_runs(rows_of_runs(draft.read(INBOX), *list_runs(arrived)))
         draft.notes[_READY_NOTE] = [run.isoformat() for run in ready]
 
     def load() -> None:
@@ -52,4 +52,4 @@ def load_whole_runs(
         ready = [datetime.fromisoformat(run) for run in release.notes[_READY_NOTE]]
         warehouse.catch_up(release.read(INBOX).dropna(subset="row_id").drop("extracted_rows"), ready=ready)
 
-    return start_folding(arrivals, warehouse.store, INBOX, receive, every, afterwards=load)
+    return start_publishing(arrivals, warehouse.store, INBOX, receive, every, afterwards=load)

@@ -22,36 +22,44 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return paced.option("checkpointLocation", checkpoint).start()
 
 
-def start_folding(
+def start_publishing(
     rows: DataFrame,
     store: TableStore,
     name: str,
-    fold: Callable[[Draft, DataFrame], None],
+    write: Callable[[Draft, DataFrame], None],
     every: str | None,
     afterwards: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Fold each micro-batch into a store, as one release.
+    """Publish what `write` makes of each micro-batch as one release of a store.
 
-    The release notes the batch's number, so a batch that is replayed after a crash is not folded twice.
+    The release notes the batch's number, so a batch that is replayed after a crash is not written twice.
     `afterwards` runs once a batch is published, and again if the batch is replayed.
     """
     note = f"last batch of {name}"
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        with scratch_space(store.spark):
-            # Reading the batch once, in full, lets stateful operators commit and spares `fold` their rerun.
-            settled = written(batch, store.spark)
-            draft = store.draft()
-            if batch_no > draft.notes.get(note, -1):
-                fold(draft, settled)
-                draft.notes[note] = batch_no
-                draft.publish()
+        draft = store.draft()
+        if batch_no > draft.notes.get(note, -1):
+            with scratch_space(store.spark):
+                write(draft, batch)
+            draft.notes[note] = batch_no
+            draft.publish()
+        else:
+            # Stateful operators commit their state only if the batch is read in full.
+            batch.write.format("noop").mode("append").save()
         if afterwards:
             afterwards()
 
     return start(rows.writeStream.outputMode("update").foreachBatch(on_batch), f"{store.root}/streams/{name}", every)
 
 
+def start_folding(
+    rows: DataFrame, store: TableStore, name: str, fold: Callable[[Draft, DataFrame], None], every: str | None
+) -> StreamingQuery:
+    """`start_publishing` for a `fold` that may read its batch several times, or only in part."""
+    return start_publishing(rows, store, name, lambda draft, batch: fold(draft, written(batch, store.spark)), every)
+
+
 class Touched(NamedTuple):
     """The run `labels` that a batch had rows for, and all `rows` of these runs so far."""
 

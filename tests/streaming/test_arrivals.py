@@ -9,7 +9,7 @@ from rooftree.sources.landing import stream_landed
 from rooftree.streaming.pages import MARKERS, PAGE_QUARANTINE, RECORDS, append_listing_records, track_crawls
 from rooftree.streaming.replay import replay
 from rooftree.streaming.runs import load_whole_runs, run_manifests
-from rooftree.streaming.sink import start_folding
+from rooftree.streaming.sink import start_folding, start_publishing
 from rooftree.streaming.staging import ALERTS, raise_rent_alerts, upsert_agencies
 from tests.builders import at, listing, page, staged, table
 from tests.compare import assert_rows, rows_of
@@ -26,17 +26,17 @@ def land(spark, tmp_path):
     return landed
 
 
-def test_a_batch_replayed_after_a_crash_is_not_folded_twice(land, store):
+def test_a_batch_replayed_after_a_crash_is_not_written_twice(land, store):
     def fold(draft, batch):
         draft.append("seen", batch)
 
     def crash():
         raise OSError("made-up crash between publishing and committing")
 
-    rows = land("rental_staging", staged(1, 0, 7)).select("row_id")
+    rows = land("rental_staging", staged(1, 0, 7)).select("row_id").distinct()
     with pytest.raises(StreamingQueryException):
-        start_folding(rows, store, "seen", fold, None, afterwards=crash).awaitTermination()
-    start_folding(rows, store, "seen", fold, None).awaitTermination()
+        start_publishing(rows, store, "seen", fold, None, afterwards=crash).awaitTermination()
+    start_publishing(rows, store, "seen", fold, None).awaitTermination()
     assert_rows(store.read("seen"), [(1,)])
 
 
