@@ -48,9 +48,9 @@ class ColumnRule(NamedTuple):
         """
         if self.role != Role.WRAPPED_DATE:
             return convert(value, source_type, target_type)
-        return date_payload(value) if target_type == STRING else convert(
-            decode_wrapped_date(value), TIMESTAMP, target_type
-        )
+        if target_type == STRING:
+            return date_payload(value)
+        return convert(decode_wrapped_date(value), TIMESTAMP, target_type)
 
 
 @dataclass(frozen=True)

@@ -147,9 +147,8 @@ class OrderedGroups:
         if crowded.isEmpty():
             return cls.bounded(rows, keys, order)
         crowded = written(crowded)
-        ranges = attach(rows, crowded, keys, "left_semi").repartitionByRange(
-            task_count(rows.sparkSession), *keys, *order
-        )
+        hot_rows = attach(rows, crowded, keys, "left_semi")
+        ranges = hot_rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
         # Writing fixes the ranges, whose bounds Spark would otherwise draw anew for each reader.
         split = written(ranges.withColumn(_RANGE, F.spark_partition_id()))
         whole = attach(rows, crowded, keys, "left_anti").withColumn(_RANGE, F.lit(_UNSPLIT))

@@ -47,9 +47,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def explode_listings(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per object in a parsed page's list: the variant `listing` at the 0-based `list_pos`."""
-    return parsed.select(*keep, F.posexplode("listings").alias("list_pos", "listing")).where(
-        is_object(F.col("listing"))
-    )
+    items = parsed.select(*keep, F.posexplode("listings").alias("list_pos", "listing"))
+    return items.where(is_object(F.col("listing")))
 
 
 def read_listings(pages: DataFrame, keep: Sequence[str]) -> DataFrame:

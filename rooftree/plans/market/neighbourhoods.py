@@ -88,9 +88,8 @@ def smoothed_rents(suburbs: SuburbMap, history: DataFrame, steps: int = 10) -> D
     its own median, which counts once per listing.
     """
     rents = live_listings(history).where(F.col(RENT) > 0).groupBy("id_suburb_tm", RENT).count()
-    with_overall = attach(rents, suburbs.nodes, ["id_suburb_tm"], "inner").groupingSets(
-        [["node", RENT], [RENT]], "node", RENT
-    )
+    on_map = attach(rents, suburbs.nodes, ["id_suburb_tm"], "inner")
+    with_overall = on_map.groupingSets([["node", RENT], [RENT]], "node", RENT)
     medians = checkpointed(summarise_counts(with_overall.agg(F.sum("count").alias("count")), ["node"], RENT))
     overall = F.lit(medians.where("node is null").agg(F.max("median")).first()[0]).cast("double")
 

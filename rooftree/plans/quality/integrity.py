@@ -95,9 +95,8 @@ def conversion_losses(staging: DataFrame, mapping: TableMapping, target: StructT
             outcomes.append(_outcome(rule, *types))
 
     schema = schema_of(rule_no=INT, source_column=STRING, dest_column=STRING, source_type=STRING, dest_type=STRING)
-    report = local_frame(staging.sparkSession, listed, schema).join(
-        _count_outcomes(staging, outcomes), "rule_no", "left"
-    )
+    counts = _count_outcomes(staging, outcomes)
+    report = local_frame(staging.sparkSession, listed, schema).join(counts, "rule_no", "left")
     zero = F.when(F.col("rule_no").isNotNull(), 0)
     return report.withColumns({name: F.coalesce(name, zero) for name in ("filled", "lost", "rounded")}).drop("rule_no")
 

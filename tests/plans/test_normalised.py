@@ -73,21 +73,20 @@ def test_the_whole_model_is_linked_by_its_keys(spark, store):
     def titled(feed, name):
         return read(f"{feed}_{name}").join(read(f"{feed}_main_detail"), "id_listing")
 
+    def of_both_feeds(name):
+        return titled("rental", name).union(titled("residential", name))
+
     assert len(store.current().table_names) == 23
     core = titled("rental", "core").join(read("agency_brand"), "id_agency")
     assert_rows(
         core.select("title", "version_no", "is_current", "agency_branding_textcolor"),
         [("a", 1, 0, "#fff"), ("b", 2, 1, "#fff")],
     )
-    agents = titled("rental", "agent_bridge").union(titled("residential", "agent_bridge")).join(
-        read("agent"), "id_agent"
-    )
+    agents = of_both_feeds("agent_bridge").join(read("agent"), "id_agent")
     assert_rows(
         agents.select("title", "fullname"), [("a", "Ann"), ("a", "Bo"), ("a", "Cy"), ("b", "Bo"), ("sale", "Ann")]
     )
-    shown = titled("rental", "photo_key").union(titled("residential", "photo_key")).join(
-        read("photo_type"), "id_photo_type"
-    )
+    shown = of_both_feeds("photo_key").join(read("photo_type"), "id_photo_type")
     assert_rows(shown.select("title", "photo_key", "url_name"), [("a", "11", "full"), ("sale", "11", "thumb")])
     assert_rows(read("irregular_photo").select("photo_url"), [("odd",)])
     assert read("rental_location").join(read("location_bridge"), "id_location").count() == 2
