@@ -7,8 +7,10 @@ from rooftree.plans.warehouse import loads, queries
 from rooftree.plans.warehouse.job import QUARANTINE, LoadFailedError, RunRefusedError, Warehouse, trial_warehouse
 from rooftree.plans.warehouse.ledger import HISTORY, LEDGER, IntegrityError, ledger_by_run
 from rooftree.plans.warehouse.migrations import Migration, migrate, schema_version
+from rooftree.plans.warehouse.snapshots import loadable_runs
 from rooftree.schemas import INT
 from rooftree.sources.data_folder import read_table
+from rooftree.sources.store import ConcurrentPublishError
 from tests.builders import at, staged, table
 from tests.compare import assert_matches_sql, assert_rows, each_query, rows_of, without_new_keys
 
@@ -145,6 +147,20 @@ def test_a_result_with_repeated_keys_or_missing_values_is_not_published(spark, s
     assert store.current().number == stored.number
 
 
+def test_a_job_that_publishes_while_a_load_is_planned_is_not_undone(spark, store, control, monkeypatch):
+    def runs_found_slowly(staging):
+        other = store.draft()
+        other.replace("agency", table(spark, "agency", [{"id_agency": 1, "id_agency_tm": 9, "row_insert_date": at(0)}]))
+        other.publish()
+        return loadable_runs(staging)
+
+    monkeypatch.setattr("rooftree.plans.warehouse.job.loadable_runs", runs_found_slowly)
+    with pytest.raises(LoadFailedError) as failure:
+        Warehouse(store, control, ["agency"], attempts=1).catch_up(table(spark, "rental_staging", [staged(1, 0, 7)]))
+    assert failure.group_contains(ConcurrentPublishError)
+    assert_rows(store.read("agency").select("id_agency_tm"), [(9,)])
+
+
 def test_no_migration_is_applied_twice(spark, store):
     draft = store.draft()
     draft.replace("homes", spark.range(1))
