@@ -77,7 +77,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
     suffixes = holds_larger * np.int32(_VACANT)
     suffixes[ranges(buckets[1:] - seed_counts, seed_counts)] = leftmost
     _sweep(suffixes, np.roll(text * ~smaller, 1), buckets[:-1].copy())
-    suffixes[~holds_larger] = _VACANT
+    suffixes[1:][~holds_larger[1:]] = _VACANT
     mirrored = suffixes[::-1].copy()
     _sweep(mirrored, np.roll(text * smaller, 1), len(text) - buckets[1:])
     return mirrored[::-1]
