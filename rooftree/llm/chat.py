@@ -43,10 +43,10 @@ MARKER_SHAPES = (
 )
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-# What is seen of a line. Speakers without a role's name are told apart by who is first heard.
+# What is seen of a line. A marker is stray if it hasn't the shape that is usual in its transcript.
+# Speakers without a role's name are told apart by who is heard first.
 FEATURES = {
-    "speaker": ("none", *ROLES, "first name", "second name", "other name"),
-    "marker": ("none", "usual shape", "odd shape"),
+    "speaker": ("none", *ROLES, *(f"stray {role}" for role in ROLES), "first name", "second name", "other name"),
     "setting": ("after text", "after blank", "in code"),
     "ending": ("question", "other"),
     "length": ("short", "medium", "long"),
@@ -56,6 +56,7 @@ _TIME = r"(?:[\[(]?\d{1,2}:\d{2}(?::\d{2})?[\])]? )?"
 _NAME = r"([^\W\d_][\w.'-]{0,23}(?: [\w.'-]{1,24})?)"
 _MARKER = re.compile(rf" {{0,3}}{_TIME}(?:{'|'.join(MARKER_SHAPES).replace('NAME', _NAME)})")
 _ROLE_OF = {name: role for role, names in ROLE_NAMES.items() for name in names}
+_STRAY_ROLE_OF = {name: f"stray {role}" for name, role in _ROLE_OF.items()}
 
 # State 2r opens a turn of role r, and state 2r + 1 continues it. A model is a table of counts with a row per state
 # and one for the start. Its columns are the next state, and then each value of each feature.
@@ -74,8 +75,8 @@ class _Line(NamedTuple):
 
 def _prior_counts() -> np.ndarray:
     """What the model believes before it has seen a transcript, worth about a hundred lines per state."""
-    counts = np.full((_STATE_COUNT + 1, _SECTIONS[-1]), 0.2)
-    counts[:, 1:_STATE_COUNT:2] = 0
+    counts = np.full((_STATE_COUNT + 1, _SECTIONS[-1]), 0.02)
+    counts[:, :_STATE_COUNT] = np.tile([1, 0], len(ROLES))
     opens = {role: 2 * number for number, role in enumerate(ROLES)}
     counts[_START, [opens["system"], opens["user"], opens["assistant"]]] = 20, 75, 5
     replies = {"system": "user", "user": "assistant", "assistant": "user", "tool": "assistant"}
@@ -84,17 +85,16 @@ def _prior_counts() -> np.ndarray:
         counts[state : state + 2, [state + 1, opens[replies[role]]]] = 60, 40
         counts[state : state + 2, _COLUMN["ending", "question"] :] = 40
         opening = {
-            ("speaker", role): 70, ("speaker", names.get(role, "other name")): 20 if role in names else 1,
-            ("speaker", "none"): 5, ("marker", "none"): 5, ("marker", "usual shape"): 90, ("marker", "odd shape"): 1,
-            ("setting", "after text"): 40, ("setting", "after blank"): 60, ("setting", "in code"): 1e-6,
+            "speaker": {role: 70, f"stray {role}": 0.3, "none": 4} | ({names[role]: 20} if role in names else {}),
+            "setting": {"after text": 40, "after blank": 60, "in code": 1e-6},
         }
         continuing = {
-            ("speaker", "none"): 95, ("speaker", "other name"): 4,
-            ("marker", "none"): 95, ("marker", "usual shape"): 3, ("marker", "odd shape"): 2,
-            ("setting", "after text"): 70, ("setting", "after blank"): 20, ("setting", "in code"): 10,
+            "speaker": {"none": 95, "other name": 4} | {f"stray {quoted}": 0.3 for quoted in ROLES},
+            "setting": {"after text": 70, "after blank": 20, "in code": 10},
         }
         for row, beliefs in enumerate((opening, continuing), state):
-            counts[row, [_COLUMN[entry] for entry in beliefs]] = list(beliefs.values())
+            for feature, values in beliefs.items():
+                counts[row, [_COLUMN[feature, value] for value in values]] = list(values.values())
     return counts
 
 
@@ -222,11 +222,11 @@ def _observe(texts: Sequence[str]) -> list[_Line]:
     for number, (text, marker) in enumerate(zip(texts, markers)):
         if not text.strip():
             continue
-        speaker = speakers.get(marker[marker.lastindex].lower(), "other name") if marker else "none"
+        known = speakers if marker and marker.lastindex == usual_shape else _STRAY_ROLE_OF
+        speaker = known.get(marker[marker.lastindex].lower(), "other name") if marker else "none"
         after_blank = number == 0 or not texts[number - 1].strip()
         seen = {
             "speaker": speaker,
-            "marker": "none" if not marker else "usual shape" if marker.lastindex == usual_shape else "odd shape",
             "setting": "in code" if number in in_code else "after blank" if after_blank else "after text",
             "ending": "question" if text.rstrip().endswith(("?", "？")) else "other",
             "length": "short" if len(text) < 60 else "medium" if len(text) < 240 else "long",
