@@ -64,9 +64,8 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    key, data = spare_name(docs), whole_text(text).cast("binary")
+    key, windows, data = spare_name(), spare_name(), whole_text(text).cast("binary")
     keyed = docs.withColumn(key, row_key(F.col(doc_id), digest(data)))
-    windows = spare_name(keyed)
     anchor_lengths = [max(int(share * min_bytes), 1) for share in ANCHOR_SHARES]
     with written_steps(docs.sparkSession):
         strings = keyed.select(data.alias("data"), F.col(key).alias("key"))

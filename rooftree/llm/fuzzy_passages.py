@@ -49,10 +49,9 @@ def remove_fuzzy_passages(
     A null id counts as the lowest, and texts of one id are ordered by a hash. Repeated rows are one document:
     each gets the same result. A null text is empty, and one shorter than `min_words` loses nothing.
     """
-    key, content = spare_name(docs), whole_text(text)
+    key, found, content = spare_name(), spare_name(), whole_text(text)
     identity = F.struct(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(content).alias("variant"))
     keyed = docs.withColumn(key, identity)
-    found = spare_name(keyed)
     with written_steps(docs.sparkSession):
         texts = keyed.select(content.alias("text"), F.col(key).alias("target"))
         evidence = _with_source_blocks(written(_find_chains(texts, rules)), texts)

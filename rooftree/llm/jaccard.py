@@ -78,9 +78,8 @@ def link_similar(
     repeated id link by their text like any other; `component_id` is null only if no row of the group has an id.
     `band_rows` changes how the work is split and never the result.
     """
-    key = spare_name(docs)
+    key, found = spare_name(), spare_name()
     keyed = docs.withColumn(key, digest(whole_text(text)))
-    found = spare_name(keyed)
     rows = _grouped_rows(docs, similarity, band_rows, doc_id, text)
     rows = rows.select(F.col("digest").alias(key), F.struct("size", "component_id").alias(found))
     result = {
@@ -101,7 +100,7 @@ def drop_near_duplicates(
 
     Texts without a word are in no group and stay. Of rows that have the same id and text, one stays.
     """
-    key = spare_name(docs)
+    key = spare_name()
     rows = _grouped_rows(docs, similarity, band_rows, doc_id, text)
     first = F.min_by(row_key(F.col("doc_id"), F.col("digest")), F.struct(F.isnull("doc_id"), "doc_id", "digest"))
     wordless = _texts(docs, doc_id, text).where(~F.col("text").rlike(r"[^\x20\x09-\x0D]"))
@@ -273,7 +272,7 @@ def _connect(matrix: DataFrame, similarity: Similarity, band_rows: int) -> DataF
 
 def _components(links: DataFrame) -> DataFrame:
     links = both_ways(links)
-    return written(connected_components(links.select("node").distinct(), links).selectExpr("node as row", "component"))
+    return connected_components(links.select("node").distinct(), links).selectExpr("node as row", "component")
 
 
 def _link_tiles(similarity: Similarity, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -161,14 +161,13 @@ def with_computed(
         for chunk in chunks(map(pa.RecordBatch.from_struct_array, structs), size):
             yield _as_batch(compute(*chunk.columns), arrow_schema).to_struct_array()
 
-    result = spare_name(rows)
+    result = spare_name()
     arguments = F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))
     # Behind a generator the function runs once; a filter pushed through a projection would run it again.
     extended = rows.withColumn(result, F.explode(F.array(computed(arguments))))
     return extended.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
-def spare_name(rows: DataFrame) -> str:
-    """A column name that `rows` doesn't use."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in range(len(taken) + 1) if (name := f"_spare_{number}") not in taken)
+def spare_name() -> str:
+    """A column name that no table has."""
+    return f"_{uuid.uuid4().hex[:12]}"
