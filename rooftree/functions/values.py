@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ from rooftree.functions.text import quoted
 _FLOATING = (T.DoubleType, T.FloatType)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a value, which is evaluated once however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def needs_conversion(source: T.DataType, target: T.DataType) -> bool:
     """Whether `convert` can change any value between these types."""
     return source != target or isinstance(source, _FLOATING)

@@ -28,9 +28,10 @@ _TAKEN_PAGES = "listing_record_pages"
 def append_rates(pages: DataFrame, table_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append the typed offers of landing rate pages to a Parquet table.
 
-    The state holds one id per page. It has no watermark, since a page or its copy may come at any time.
+    Pages are read where they lie, and copies are dropped afterwards. The state holds one id per page. It has no
+    watermark, since a page or its copy may come at any time.
     """
-    offers = rates_by_offer(extract_table(pages.dropDuplicates(["page_id"]), "html", CONTAINER_CLASS))
+    offers = rates_by_offer(extract_table(pages, "html", CONTAINER_CLASS).dropDuplicates(["page_id"]))
     return start(offers.writeStream.format("parquet").option("path", table_path), checkpoint, every)
 
 

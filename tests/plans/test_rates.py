@@ -38,6 +38,17 @@ def test_a_column_is_numeric_only_if_all_its_values_are(spark):
     assert_rows(shown, [("Alpha", 5.8, 4.55, 5, "5.09", "NZ"), ("/beta", None, 4.45, None, "ask", "NZ")])
 
 
+def test_repeated_reserved_and_surplus_class_names_keep_every_cell(spark):
+    landed = rate_page(1, [ALPHA])
+    for name, other in {"rate_1y": "rate_float", "rate_2y": "row_no", "rate_3y": "Lender"}.items():
+        landed["html"] = landed["html"].replace(name, other)
+    tables = rate_tables(table(spark, "rate_pages", [landed]))
+    names = ["row_no", "Lender", "lender_2", "product", "rate_float", "rate_float_2", "row_no_2"]
+    assert_rows(rates_as_scraped(tables).select(names), [(2, 5.09, "Alpha", "Standard", 5.8, 4.55, 5)])
+    narrow = rates_as_scraped(tables, max_columns=4)
+    assert_rows(narrow.select("rate_float", "other_cells"), [(5.8, [("rate_float 2", "4.55"), ("row_no", "5")])])
+
+
 def test_no_page_is_appended_twice_and_a_late_page_joins_its_runs_archive(spark, store, tmp_path):
     archive = str(tmp_path / "archive")
     pages = [rate_page(1, [ALPHA]), rate_page(2, [ALPHA], hour=1), {**rate_page(3, []), "html": "<p>Back shortly.</p>"}]
