@@ -6,15 +6,30 @@ the number 3 is no text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.functions.values import let
 
-def parse_document(text: Column | str) -> Column:
-    """A JSON object or array as a variant; null for other, malformed or cut-off text."""
-    # The parser stops after the first value, so an error message behind it must be caught here.
-    is_closed = F.endswith(text, F.lit("}")) | F.regexp_like(text, F.lit(r"[}\]]\s*+\z"))
-    return F.when(is_closed, F.try_parse_json(text))
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+
+def parse_document(text: Column | str, spark: SparkSession | None = None) -> Column:
+    """A text that is exactly one JSON object or array, as a variant; null for any other text.
+
+    Of a key that an object repeats, the last value counts. Spark offers that only as a setting, which this
+    switches on in `spark`, or else in the active session.
+    """
+    (spark or SparkSession.active()).conf.set(_REPEATED_KEYS_SETTING, "true")
+    # The parser ignores whatever follows the first value. So the text is parsed inside a list, where it must be
+    # followed directly by a number that it cannot contain: its own hash.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def content(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.when(F.regexp_like(text, F.lit(r"\A\s*+[\[{]")), let(sealed, content))
 
 
 def is_object(value: Column) -> Column:
@@ -36,11 +51,15 @@ def _field(document: Column | str, path: str) -> Column:
     return F.try_variant_get(document, f"$.{path}", "variant")
 
 
-def _field_of_type(document: Column | str, path: str, type_name: str) -> Column:
-    value = _field(document, path)
+def of_type(value: Column, type_name: str) -> Column:
+    """A variant as a 'BIGINT', 'STRING' or 'BOOLEAN' if that is what it holds."""
     return F.when(F.schema_of_variant(value) == type_name, value.try_cast(type_name))
 
 
+def _field_of_type(document: Column | str, path: str, type_name: str) -> Column:
+    return of_type(_field(document, path), type_name)
+
+
 def integer_field(document: Column | str, path: str) -> Column:
     """The integer at a dotted path."""
     return _field_of_type(document, path, "BIGINT")
