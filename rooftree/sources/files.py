@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,7 +25,9 @@ class Folder:
         return self._files.exists(self._to_path(self._path, name))
 
     def names(self) -> list[str]:
-        """The names of the files and folders in it."""
+        """The names of the files and folders in it; none if it doesn't exist."""
+        if not self._files.exists(self._path):
+            return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
     def read(self, name: str) -> str:
@@ -36,7 +39,11 @@ class Folder:
             stream.close()
 
     def create(self, name: str, text: str) -> None:
-        """Make a file appear whole, by renaming it into place. An existing file is never replaced."""
+        """Make a file appear whole, or raise `FileExistsError`. Of several who try at once, exactly one succeeds.
+
+        That takes a step which fails if the name is taken: a hard link on local disks and NFS, whose rename would
+        overwrite, and a rename on HDFS and on Azure storage with a hierarchical namespace. S3 has no such rename.
+        """
         pending = self._to_path(self._path, f".pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending)
         try:
@@ -44,5 +51,11 @@ class Folder:
         finally:
             stream.close()
         target = self._to_path(self._path, name)
-        if self._files.exists(target) or not self._files.rename(pending, target):
-            raise FileExistsError(target.toString())
+        try:
+            resolved = self._files.resolvePath(pending).toUri()
+            if resolved.getScheme() == "file":
+                os.link(resolved.getPath(), os.path.join(os.path.dirname(resolved.getPath()), name))
+            elif self._files.exists(target) or not self._files.rename(pending, target):
+                raise FileExistsError(target.toString())
+        finally:
+            self._files.delete(pending, False)

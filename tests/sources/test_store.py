@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -86,3 +89,24 @@ def test_a_store_serves_as_a_data_folder_and_a_trial_leaves_it_alone(spark, stor
     _publish(trial, agency=trial.read("agency").withColumn("id_agency", F.col("id_agency") + 1))
     assert_rows(trial.read("agency").select("id_agency"), [(2,)])
     assert_rows(read_table(spark, store.root, "agency").select("id_agency"), [(1,)])
+
+
+def test_of_simultaneous_publishers_exactly_one_wins(store):
+    start = Barrier(2)
+
+    def publish(draft, job):
+        draft.notes["job"] = job
+        start.wait()
+        try:
+            draft.publish()
+        except ConcurrentPublishError:
+            return None
+        return job
+
+    release = store.current()
+    with ThreadPoolExecutor(2) as pool:
+        for number in range(1, 201):
+            winners = list(filter(None, pool.map(publish, [release.draft(), release.draft()], "ab")))
+            release = store.release(number)
+            assert winners == [release.notes["job"]]
+    assert len(store.releases.names()) == 200
