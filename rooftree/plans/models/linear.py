@@ -21,10 +21,11 @@ class LinearScore(NamedTuple):
 
     @classmethod
     def fit(cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearScore:
-        """Fit on features that are never null. Without any rows, every score is 0."""
+        """Fit on features that are never null, and the estimator's weight column. Without rows, every score is 0."""
+        weight = [estimator.getWeightCol()] if estimator.isSet("weightCol") else []
         # Cutting the lineage keeps the feature expressions out of the tasks of every iteration.
         examples = checkpointed(
-            rows.select(F.array(*features.values()).alias("features"), label.cast("double").alias("label"))
+            rows.select(F.array(*features.values()).alias("features"), label.cast("double").alias("label"), *weight)
         )
         if examples.isEmpty():
             return cls(0.0, {})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.numbers import positive
 from rooftree.functions.times import DAY
+from rooftree.operators.joins import attach
 from rooftree.plans.history.views import LISTING, RENT, first_versions, observed_until
 from rooftree.plans.models.linear import LinearScore, clamp, indicator
 from rooftree.plans.models.rent import INPUT_COLUMNS, RentModel, home_features
@@ -18,47 +19,63 @@ from rooftree.sources.store import Draft, Release, TableStore
 
 QUICK_DAYS = 21
 HOLD_OUT_DAYS = 35
+# The effect of a property type is shrunk as if it had about four times this many more listings of even odds.
+KIND_PRIOR = 5.0
 
 
-def _features(rents: RentModel) -> dict[str, Column]:
+def _features() -> dict[str, Column]:
     overpricing = F.log(positive(F.col(RENT)) / F.col("predicted_rent"))
     return {
-        **home_features(rents.property_types),
+        **home_features(),
         "pets welcome": indicator(F.col("pets_okay") == 1),
         "pets unstated": indicator(F.isnull("pets_okay")),
         "overpricing": clamp(overpricing, -0.5, 0.5),
     }
 
 
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 @dataclass(frozen=True)
 class QuickLetModel:
-    """A logistic regression on the home, its pet policy, and how its rent compares with the going rate."""
+    """A logistic regression on the home, its pet policy, and how its rent compares with the going rate.
+
+    Every property type shifts the odds by an effect of its own, which is kept in a table.
+    """
 
     rents: RentModel
     log_odds: LinearScore
+    kind_effects: DataFrame
 
     @classmethod
     def fit(cls, listings: DataFrame) -> QuickLetModel:
         """Learn from listings that have the outcome `left_quickly`."""
         rents = RentModel.fit(listings)
-        training = checkpointed(rents.predict(listings))
+        training, outcome = checkpointed(rents.predict(listings)), F.col("left_quickly")
         estimator = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
-        return cls(rents, LinearScore.fit(estimator, training, _features(rents), F.col("left_quickly")))
+        log_odds = LinearScore.fit(estimator, training, _features(), outcome)
+        scored = training.select("kind", indicator(outcome).alias("left"), _chance(log_odds.of(_features())).alias("p"))
+        newton_step = F.expr(f"sum(left - p) / (sum(p * (1 - p)) + {KIND_PRIOR}) as kind_effect")
+        return cls(rents, log_odds, scored.groupBy("kind").agg(newton_step))
 
     @classmethod
     def load(cls, release: Release, name: str) -> QuickLetModel:
         """The model that was saved under a name."""
-        return cls(RentModel.load(release, f"{name}_rents"), LinearScore(*release.notes[name]))
+        rents = RentModel.load(release, f"{name}_rents")
+        return cls(rents, LinearScore(*release.notes[name]), release.read(f"{name}_kinds"))
 
     def save(self, draft: Draft, name: str) -> None:
         """Add the model to a release."""
         self.rents.save(draft, f"{name}_rents")
+        draft.replace(f"{name}_kinds", self.kind_effects)
         draft.notes[name] = self.log_odds
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `probability`."""
-        chance = 1 / (1 + F.exp(-self.log_odds.of(_features(self.rents))))
-        return self.rents.predict(listings).withColumn("probability", chance)
+        chance = _chance(self.log_odds.of(_features()) + F.zeroifnull("kind_effect"))
+        known = attach(self.rents.predict(listings), self.kind_effects, ["kind"])
+        return known.withColumn("probability", chance).drop("kind_effect")
 
 
 def train_and_score_quick_lets(history: DataFrame, store: TableStore) -> DataFrame:

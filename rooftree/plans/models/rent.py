@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
@@ -20,75 +20,78 @@ INPUT_COLUMNS = (LISTING, "valid_from", "id_suburb_tm", "bedrooms", "bathrooms",
 HOLD_OUT_DAYS = 14
 
 MAX_BEDROOMS = 6
-MAX_PROPERTY_TYPES = 20
-# A rent this many times above or below the usual one is a typing mistake and teaches nothing.
-IMPLAUSIBLE_RATIO = 5.0
-# A suburb's premium is shrunk as if it had this many more listings at the usual rent.
-SUBURB_PRIOR = 1.0
+# A rent this many times above or below the usual one counts half, and one further off hardly at all.
+HALF_WEIGHT_RATIO = 3.0
+# A premium is shrunk as if its suburb or kind had this many more listings at the usual rent.
+PREMIUM_PRIOR = 1.0
 
 
-def _property_type() -> Column:
-    return F.lower(F.trim("property_type"))
+def with_kind(listings: DataFrame) -> DataFrame:
+    """Add `kind`, the property type in one spelling."""
+    return listings.withColumn("kind", F.lower(F.trim("property_type")))
 
 
-def home_features(property_types: Sequence[str]) -> dict[str, Column]:
-    """The size and kind of a home as numbers."""
+def home_features() -> dict[str, Column]:
+    """The size of a home as numbers."""
     bedrooms = F.col("bedrooms")
     return {
         **{f"{count} bedrooms": indicator(bedrooms == count) for count in range(MAX_BEDROOMS)},
         "more bedrooms": indicator(bedrooms >= MAX_BEDROOMS),
         "bathrooms": clamp(F.col("bathrooms"), 0, MAX_BEDROOMS),
         "unknown bathrooms": indicator(F.isnull("bathrooms")),
-        **{f"type {name}": indicator(_property_type() == name) for name in property_types},
     }
 
 
-def _features(property_types: Sequence[str]) -> dict[str, Column]:
-    return {**home_features(property_types), "day": F.unix_micros("valid_from") / DAY}
+def _features() -> dict[str, Column]:
+    return {**home_features(), "day": F.unix_micros("valid_from") / DAY}
+
+
+def _premiums(residuals: DataFrame, group: str, name: str) -> DataFrame:
+    premium = F.sum(F.col("weight") * F.col("residual")) / (F.sum("weight") + PREMIUM_PRIOR)
+    return checkpointed(residuals.groupBy(group).agg(premium.alias(name)))
 
 
 @dataclass(frozen=True)
 class RentModel:
-    """The logarithm of rent as a linear function of the home and the date, plus a premium per suburb.
+    """The logarithm of rent as a linear function of the home and the date, plus premiums for its kind and suburb.
 
-    The premiums are a table, since their number grows with the map.
+    The premiums are tables, since their number grows with the data.
     """
 
-    property_types: Sequence[str]
     log_rent: LinearScore
-    premiums: DataFrame
+    kind_premiums: DataFrame
+    suburb_premiums: DataFrame
 
     @classmethod
     def fit(cls, listings: DataFrame) -> RentModel:
-        """Learn from the listings that have a plausible rent."""
-        priced = listings.where(F.col(RENT) > 0)
+        """Learn from all listings that have a rent. The less plausible it is, the less it weighs."""
+        priced = with_kind(listings.where(F.col(RENT) > 0))
         usual = priced.groupBy("bedrooms").agg(F.percentile_approx(RENT, 0.5).alias("usual_rent"))
-        is_plausible = (F.col(RENT) / F.col("usual_rent")).between(1 / IMPLAUSIBLE_RATIO, IMPLAUSIBLE_RATIO)
-        training = checkpointed(attach(priced, usual, ["bedrooms"]).where(is_plausible))
+        oddness = F.log(F.col(RENT) / F.col("usual_rent")) / math.log(HALF_WEIGHT_RATIO)
+        training = checkpointed(attach(priced, usual, ["bedrooms"]).withColumn("weight", 1 / (1 + oddness**4)))
 
-        kinds = training.groupBy(_property_type().alias("kind")).count().dropna().orderBy(F.desc("count"), "kind")
-        property_types = [row.kind for row in kinds.take(MAX_PROPERTY_TYPES)]
-        features = _features(property_types)
-        log_rent = LinearScore.fit(LinearRegression(solver="normal", regParam=1e-4), training, features, F.log(RENT))
-        premium = F.sum(F.log(RENT) - log_rent.of(features)) / (F.count("*") + SUBURB_PRIOR)
-        return cls(property_types, log_rent, training.groupBy("id_suburb_tm").agg(premium.alias("premium")))
+        estimator = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+        log_rent = LinearScore.fit(estimator, training, _features(), F.log(RENT))
+        residuals = training.withColumn("residual", F.log(RENT) - log_rent.of(_features()))
+        kinds = _premiums(residuals, "kind", "kind_premium")
+        residuals = attach(residuals, kinds, ["kind"]).withColumn("residual", F.expr("residual - kind_premium"))
+        return cls(log_rent, kinds, _premiums(residuals, "id_suburb_tm", "suburb_premium"))
 
     @classmethod
     def load(cls, release: Release, name: str) -> RentModel:
         """The model that was saved under a name."""
-        property_types, log_rent = release.notes[name]
-        return cls(property_types, LinearScore(*log_rent), release.read(f"{name}_premiums"))
+        return cls(LinearScore(*release.notes[name]), release.read(f"{name}_kinds"), release.read(f"{name}_suburbs"))
 
     def save(self, draft: Draft, name: str) -> None:
         """Add the model to a release."""
-        draft.replace(f"{name}_premiums", self.premiums)
-        draft.notes[name] = [self.property_types, self.log_rent]
+        draft.replace_all({f"{name}_kinds": self.kind_premiums, f"{name}_suburbs": self.suburb_premiums})
+        draft.notes[name] = self.log_rent
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Add `predicted_rent`. It is finite and at least 1, whatever is unknown about a listing."""
-        log_rent = self.log_rent.of(_features(self.property_types)) + F.coalesce("premium", F.lit(0.0))
-        rent = F.exp(clamp(log_rent, 0, 30))
-        return attach(listings, self.premiums, ["id_suburb_tm"]).withColumn("predicted_rent", rent).drop("premium")
+        """Add `kind` and `predicted_rent`. The rent is finite and at least 1, whatever is unknown about a listing."""
+        known = attach(attach(with_kind(listings), self.kind_premiums, ["kind"]), self.suburb_premiums, ["id_suburb_tm"])
+        log_rent = self.log_rent.of(_features()) + F.zeroifnull("kind_premium") + F.zeroifnull("suburb_premium")
+        return known.withColumn("predicted_rent", F.exp(clamp(log_rent, 0, 30))).drop("kind_premium", "suburb_premium")
 
 
 def train_and_score_rents(history: DataFrame, store: TableStore) -> DataFrame:

@@ -10,10 +10,10 @@ from rooftree.plans.history.duckdb_sql import FIRST_VERSIONS_SQL
 from rooftree.plans.models import duckdb_sql as sql
 from rooftree.plans.models import queries
 from rooftree.plans.models.quick_let import train_and_score_quick_lets
-from rooftree.plans.models.rent import train_and_score_rents
+from rooftree.plans.models.rent import RentModel, train_and_score_rents
 from rooftree.plans.models.rent_index import fit_index
 from rooftree.sources.data_folder import read_table
-from tests.builders import frame
+from tests.builders import at, frame, table
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
@@ -73,6 +73,15 @@ def test_damaged_rows_all_get_a_score(spark, damaged_dir, query):
     assert np.isfinite(query(spark, damaged_dir).toPandas().iloc[:, -1]).all()
 
 
+def test_every_property_type_has_its_effect_and_yearly_rents_hardly_any(spark):
+    homes = [(f"type {number}", 400) for number in range(25) for _ in range(40)]
+    homes += [(" Castle", 800)] * 30 + [("type 0", 400 * 52)] * 4
+    rows = [{"property_type": kind, "rent_per_week": rent, "bedrooms": 2, "valid_from": at(0)} for kind, rent in homes]
+    listings = table(spark, "rental_listings", rows)
+    predicted = dict(RentModel.fit(listings).predict(listings).select("kind", "predicted_rent").collect())
+    assert (predicted["castle"], predicted["type 0"]) == pytest.approx((800, 400), rel=0.03)
+
+
 def test_segments_are_five_tight_clusters(spark, large_dir):
     result = queries.suburb_segments(spark, large_dir)
     assert_matches_sql(result.drop("segment"), sql.SUBURB_PROFILES_SQL, large_dir)
