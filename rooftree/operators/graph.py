@@ -1,26 +1,37 @@
 """Searches in undirected graphs, as joins.
 
 `nodes` has the bigint column `node`; `links` has `node` and `neighbour`. Loops write each state to
-the shared folder, which keeps plans short and lets a lost executor cost one step at most.
+the shared folder, which keeps plans short and lets a lost executor cost one step at most. The states
+are removed once the result is checkpointed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.operators.joins import attach
 from rooftree.operators.ordered import crowded_keys
-from rooftree.runtime import written
+from rooftree.runtime import checkpointed, scratch_space, written
 
 STEPS_PER_CONTRACTION = 3
 STEPS_PER_WAVE = 8
 MAX_PLAIN_DEGREE = 32
 
 
+def _leaving_no_steps[**P](search: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    @wraps(search)
+    def tidy(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        first_table = next(iter([*arguments, *options.values()]))
+        with scratch_space(first_table.sparkSession):
+            return checkpointed(search(*arguments, **options))
+
+    return tidy
+
+
 def both_ways(edges: DataFrame) -> DataFrame:
     """Two columns of node ids as distinct `links` in both directions, without loops."""
     pairs = edges.toDF("a", "b").where("a != b")
@@ -36,6 +47,7 @@ def _with_staying(links: DataFrame) -> DataFrame:
     return links.withColumn("length", F.lit(1)).unionByName(staying)
 
 
+@_leaving_no_steps
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each node with its `component`, the least node reachable from it, and the `component_size`.
 
@@ -83,6 +95,7 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return attach(earlier, onward, ["leader"]).select("node", F.coalesce("last_leader", "leader").alias("leader"))
 
 
+@_leaving_no_steps
 def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
     """Each node that can reach one of `sources`, with the `hops` to the `nearest`, ties to the least.
 
@@ -104,6 +117,7 @@ def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, waves)
 
 
+@_leaving_no_steps
 def neighbourhood_totals(
     nodes: DataFrame,
     links: DataFrame,
@@ -117,8 +131,8 @@ def neighbourhood_totals(
     origin and `radius`, however many paths lead to it.
 
     Walking through a hub, a node with more than `max_degree` links, would pair all its neighbours with
-    each other. So walks stop at hubs, and what lies behind them is totalled once for all origins that
-    reach the same hubs with the same steps to spare.
+    each other. So walks stop at hubs. Origins that reach the same hubs with the same steps to spare form
+    a class, and so do nodes that lie equally far behind the same hubs; only classes are paired.
     """
     links = written(links)
     hubs = crowded_keys(links, ["node"], max_degree)
@@ -133,27 +147,31 @@ def neighbourhood_totals(
         return attach(within_each_radius(links), nodes, ["node"]).groupBy(*search).agg(*aggregates)
 
     near = written(within_each_radius(attach(links, hubs, ["node"], "left_anti")))
-    gateway = F.struct(F.col("node").alias("origin"), (F.col("radius") - F.col("hops")).alias("spare"))
-    gateways = written(
-        attach(near, hubs, ["node"], "left_semi")
-        .groupBy(*search)
-        .agg(F.sort_array(F.collect_list(gateway)).alias("gateways"))
-    )
-    entries = gateways.select("gateways").distinct().select("gateways", F.inline("gateways"))
-    far = written(
-        attach(_walk(hubs, links, max_hops), entries, ["origin"], "inner")
-        .where("hops <= spare")
-        .select("gateways", "node")
-        .distinct()
-    )
-    far_totals = attach(far, nodes, ["node"]).groupBy("gateways").agg(*aggregates)
-    only_near = attach(attach(near, gateways, search), far, ["gateways", "node"], "left_anti")
-    shares = attach(only_near, nodes, ["node"]).unionByName(
-        attach(gateways, far_totals, ["gateways"]), allowMissingColumns=True
+    reached_hubs = attach(near, hubs, ["node"], "left_semi").selectExpr(*search, "node as hub", "radius - hops as spare")
+    search_classes, entrances = _classes(reached_hubs, search, "entrance")
+    node_classes, exits = _classes(_walk(hubs, links, max_hops).withColumnRenamed("origin", "hub"), ["node"], "exit")
+    far = written(attach(entrances, exits, ["hub"], "inner").where("hops <= spare").select("entrance", "exit").distinct())
+    class_totals = attach(node_classes, nodes, ["node"]).groupBy("exit").agg(*aggregates)
+    far_totals = attach(far, class_totals, ["exit"]).groupBy("entrance").agg(*aggregates)
+    classified = attach(attach(near, search_classes, search), node_classes, ["node"])
+    shares = attach(attach(classified, far, ["entrance", "exit"], "left_anti"), nodes, ["node"]).unionByName(
+        attach(search_classes, far_totals, ["entrance"]), allowMissingColumns=True
     )
     return shares.groupBy(*search).agg(*aggregates)
 
 
+def _classes(rows: DataFrame, owner: list[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """Put owners that have the same set of rows into one class. Returns each owner's class, and each class's rows.
+
+    A class is named by 128 bits that are folded row by row, so no set is ever gathered.
+    """
+    rows = written(rows)
+    content = rows.drop(*owner).columns
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *content)).alias(half) for half in ("high", "low"))
+    classes = written(rows.groupBy(*owner).agg(F.struct(*halves).alias(name)))
+    return classes, attach(rows, classes, owner, "inner").select(name, *content).distinct()
+
+
 def _walk(origins: DataFrame, links: DataFrame, max_hops: int) -> DataFrame:
     """Each `origin` with every node at most `max_hops` links away, and the least `hops` to it."""
     reached = origins.selectExpr("node as origin", "node", "0 as hops")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +30,12 @@ def nearest_neighbours(points: DataFrame, count: int, max_distance: float) -> Da
     Points on one spot share their search, and only the first few of them can be anyone's neighbour.
     Each spot then searches a grid that suits its surroundings: the finest in which its own cell holds
     enough points, which proves that its neighbours are no further off than that cell's corners.
+    Only points in crowded cells enter the finer grids; a fine search meets the others in their own last cell.
     """
     enough = count + 1
     points = checkpointed(points)
     candidates = checkpointed(top_per_key(points, _SPOT, ["id"], enough))
-    placed = _in_grids(candidates, _depth_needed(candidates, max_distance, _CROWDED_FACTOR * enough), max_distance)
+    placed = place_in_grids(candidates, max_distance, _CROWDED_FACTOR * enough)
 
     own_cells = placed.where("rank_no = 1")
     filled_cells = crowded_keys(placed, _CELL, count).withColumn("is_filled", F.lit(True))
@@ -44,10 +46,17 @@ def nearest_neighbours(points: DataFrame, count: int, max_distance: float) -> Da
         .agg(F.max("level").alias("level"), F.max("is_filled").alias("is_filled"))
         .repartition(task_count(points.sparkSession))
     )
-    others = placed.selectExpr(*_CELL, "id as neighbour", "value as neighbour_value", "x as other_x", "y as other_y")
+    others = placed.selectExpr(
+        *_CELL,
+        "explode(if(level = depth, array(false, true), array(false))) as is_last",
+        "id as neighbour",
+        "value as neighbour_value",
+        "x as other_x",
+        "y as other_y",
+    )
     east, north = F.col("x") - F.col("other_x"), F.col("y") - F.col("other_y")
     in_reach = (
-        attach(_cells_to_search(searches, max_distance), others, _CELL, "inner")
+        attach(_cells_to_search(searches, max_distance), others, [*_CELL, "is_last"], "inner")
         .select(*_SPOT, "neighbour", "neighbour_value", F.sqrt(east * east + north * north).alias("distance"))
         .where(F.col("distance") <= max_distance)
     )
@@ -66,28 +75,40 @@ def _cell_of(coordinate: Column, max_distance: float) -> Column:
     return F.floor(F.greatest(F.lit(-_LAST_CELL), F.least(F.lit(_LAST_CELL), cells)))
 
 
-def _in_grids(points: DataFrame, depth: int, max_distance: float, coarsest: int = 0) -> DataFrame:
-    """Each point's cell at every level; a level's cells are half as wide as those before."""
-    levels = points.withColumn("level", F.explode(F.sequence(F.lit(coarsest), F.lit(depth))))
-    return levels.withColumns({f"cell_{axis}": _cell_of(F.col(axis), max_distance) for axis in "xy"})
+def _in_cells(points: DataFrame, level: Column, max_distance: float) -> DataFrame:
+    cells = {f"cell_{axis}": _cell_of(F.col(axis), max_distance) for axis in "xy"}
+    return points.withColumn("level", level).withColumns(cells)
+
 
+def place_in_grids(points: DataFrame, max_distance: float, limit: int) -> DataFrame:
+    """Each point's cell at every `level` down to its `depth`, at which the cell holds at most `limit` points.
 
-def _depth_needed(points: DataFrame, max_distance: float, limit: int) -> int:
-    """A level so fine that no cell holds more than `limit` points."""
-    for depth in _DEPTHS[:-1]:
-        if crowded_keys(_in_grids(points, depth, max_distance, coarsest=depth), _CELL, limit).isEmpty():
-            return depth
-    return _DEPTHS[-1]
+    A level's cells are half as wide as those before.
+    """
+    finished = []
+    for depth in _DEPTHS:
+        cells = _in_cells(points, F.lit(depth), max_distance)
+        crowded = crowded_keys(cells, _CELL, limit).withColumn("goes_on", F.lit(depth < _DEPTHS[-1]))
+        marked = checkpointed(attach(cells, crowded, _CELL).select(*points.columns, "goes_on"))
+        finished.append(marked.where("goes_on is not true").select(*points.columns, F.lit(depth).alias("depth")))
+        points = marked.where("goes_on").drop("goes_on")
+        if points.isEmpty():
+            break
+    return _in_cells(reduce(DataFrame.union, finished), F.explode(F.sequence(F.lit(0), "depth")), max_distance)
 
 
 def _cells_to_search(searches: DataFrame, max_distance: float) -> DataFrame:
-    """The cells, at most four by four, that each spot's circle of search touches."""
+    """The cells, at most four by four, that each spot's circle touches at its level and at each depth above."""
     size = _cell_size(max_distance)
     to_far_edge = [F.greatest(F.pmod(F.col(axis), size), size - F.pmod(F.col(axis), size)) for axis in "xy"]
     radius = F.least(F.lit(max_distance), F.when(F.col("is_filled"), F.hypot(*to_far_edge)))
     # The margin absorbs the error of floating-point arithmetic at a cell's edge.
     cells = searches.withColumn("radius", radius * (1 + math.ldexp(1, -20)))
+    own_level = F.col("level")
+    depths = F.filter(F.lit(list(_DEPTHS)), lambda depth: depth < own_level)
+    cells = cells.withColumn("depth", F.explode(F.array_append(depths, own_level)))
+    cells = cells.withColumns({"is_last": F.col("depth") < own_level, "level": F.col("depth")})
     for axis in "xy":
         first, last = (_cell_of(F.col(axis) + side * F.col("radius"), max_distance) for side in (-1, 1))
         cells = cells.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
-    return cells.drop("radius", "is_filled")
+    return cells.drop("radius", "is_filled", "depth")

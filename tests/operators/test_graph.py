@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftree.operators.graph import both_ways, connected_components, nearest_sources, neighbourhood_totals
-from rooftree.operators.nearest import nearest_neighbours
+from rooftree.operators.nearest import nearest_neighbours, place_in_grids
 from tests.builders import frame
 from tests.compare import assert_rows
 
@@ -98,3 +98,11 @@ def test_nearest_neighbours_among_stacks_clusters_and_open_country(spark):
         ]
     found = nearest_neighbours(frame(spark, "id int, kind int, x double, y double, value int", points), 5, 2000.0)
     assert_rows(found.select("id", "rank_no", "neighbour", "neighbour_value", "distance"), expected)
+
+
+def test_a_dense_cluster_deepens_the_grid_for_its_own_points_only(spark):
+    spread = [(number, 1000.0 * number + 500, 0.0) for number in range(1, 200)]
+    cluster = [(-number, 1 + number * 1e-6, 1.0) for number in range(60)]
+    points = frame(spark, "id int, x double, y double", [*spread, *cluster]).withColumn("kind", F.lit(0))
+    levels = place_in_grids(points, 2000.0, limit=48).groupBy("id").count()
+    assert_rows(levels.selectExpr("id > 0", "count").distinct(), [(True, 5), (False, 33)])
