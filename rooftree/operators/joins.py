@@ -33,6 +33,17 @@ def matched_records(batch: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     return attach(batch, table.select(*keys).distinct(), keys, "left_semi")
 
 
+def children_of(table: DataFrame, parents: DataFrame) -> DataFrame:
+    """The rows of a large table that belong to a few `parents`, whose columns are the key and are never null.
+
+    The range of their keys is pushed into the scan, so files that hold only older ids are skipped.
+    """
+    extent = parents.agg(*(bound(key) for key in parents.columns for bound in (F.min, F.max))).first()
+    for key, lowest, highest in zip(parents.columns, extent[::2], extent[1::2]):
+        table = table.where(F.col(key).between(lowest, highest))
+    return matched_records(table, parents, parents.columns)
+
+
 def missing_records(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key the batch lacks."""
     return new_records(table, batch, keys)

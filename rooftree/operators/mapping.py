@@ -75,6 +75,16 @@ class TableMapping:
             raise MappingError(f"{self.table}.{destination} is fed by several columns: {', '.join(sources)}")
         return sources[0] if sources else None
 
+    @property
+    def leaves(self) -> set[str]:
+        """All staging columns that feed the table."""
+        return {rule.source for rule in self.rules if rule.source}
+
+    def check_fits(self, columns: Iterable[str]) -> None:
+        """Raise `MappingError` if a rule feeds a destination other than these, which would never be loaded."""
+        if homeless := {rule.destination for rule in self.rules if rule.source} - set(columns):
+            raise MappingError(f"The control table feeds columns that {self.table} cannot take: {', '.join(sorted(homeless))}")
+
     @property
     def natural_key(self) -> list[str]:
         """The destination columns that identify a row in the source system."""
@@ -99,8 +109,10 @@ class TableMapping:
     def project(self, staging: DataFrame, target: StructType, keep: Iterable[str] = ()) -> DataFrame:
         """Select, rename, decode and type the `loaded_columns`, after the staging columns in `keep`.
 
-        A column that nothing feeds, or whose source staging lacks, is null.
+        A column that nothing feeds, or whose source staging lacks, is null. A rule for a column that the
+        target lacks raises `MappingError`.
         """
+        self.check_fits(target.names)
         types = {name: target[name].dataType for name in self.loaded_columns(target)}
         source_types = {field.name.lower(): field.dataType for field in staging.schema}
         rules = {

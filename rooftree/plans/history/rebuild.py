@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rooftree.functions.values import row_digest
 from rooftree.operators.calendar import RunCalendar, list_runs
@@ -23,15 +24,17 @@ from rooftree.sources.store import TableStore
 COMPARED_COLUMNS = ("id_listing_tm", "title", "rent_per_week", "is_current", "valid_from", "valid_to")
 
 
-def rebuilt_versions(staging: DataFrame, mapping: TableMapping, calendar: RunCalendar) -> DataFrame:
+def rebuilt_versions(
+    staging: DataFrame, mapping: TableMapping, calendar: RunCalendar, history: StructType = RENTAL_LISTINGS
+) -> DataFrame:
     """The history that loading every staged run would have left, with `version_no`.
 
     Nearly all rows of an archive repeat the run before. So versions are found on digests alone, and the
     wide rows are then fetched only for the sightings that open one.
     """
-    layout = history_layout(mapping)
+    layout = history_layout(mapping, history)
     sighting = [*layout.natural_key, RUN]
-    mapped = mapping.project(staging.dropna(subset=REQUIRED_IDS), RENTAL_LISTINGS, keep=["row_id", RUN])
+    mapped = mapping.project(staging.dropna(subset=REQUIRED_IDS), history, keep=["row_id", RUN])
     digests = mapped.select(*sighting, "row_id", row_digest(mapped.schema, layout.tracked).alias("content"))
     versions = build_history(
         first_per_key(digests, sighting, ["row_id"]), calendar, replace(layout, tracked=["content"])
@@ -41,15 +44,19 @@ def rebuilt_versions(staging: DataFrame, mapping: TableMapping, calendar: RunCal
 
 
 def backfill(staging: DataFrame, control: Control, store: TableStore) -> DataFrame:
-    """Replace the history by its `rebuilt_versions` and return them. Later loads go on from the last staged run."""
+    """Replace the history by its `rebuilt_versions` and return them.
+
+    The ledger lists the runs for the history alone. A later `catch_up` therefore loads them into the other tables,
+    and puts a run that lands late in its place.
+    """
     runs = loadable_runs(staging)
     draft = store.draft()
+    columns = draft.read(HISTORY, RENTAL_LISTINGS).schema
     with scratch_space(store.spark):
-        draft.replace(HISTORY, rebuilt_versions(staging, control[HISTORY], RunCalendar.of(store.spark, runs)))
+        draft.replace(HISTORY, rebuilt_versions(staging, control[HISTORY], RunCalendar.of(store.spark, runs), columns))
     numbered = draft.read(HISTORY)
-    draft.narrow(HISTORY, RENTAL_LISTINGS.names)
-    if runs:
-        note_rebuild(draft, runs[-1])
+    draft.narrow(HISTORY, columns.names)
+    note_rebuild(draft, runs)
     draft.publish()
     return numbered
 

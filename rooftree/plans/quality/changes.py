@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from rooftree.functions.text import quoted
 from rooftree.functions.values import canonical_texts
 from rooftree.operators.calendar import RunCalendar, list_runs
+from rooftree.operators.columns import columns_matching
 from rooftree.operators.dedup import first_per_key
 from rooftree.operators.joins import attach, matched_records, missing_records
-from rooftree.operators.mapping import TableMapping
+from rooftree.operators.mapping import ColumnRule, TableMapping
 from rooftree.operators.ordered import OrderedGroups, following, previous
 from rooftree.operators.versions import HistoryLayout, is_current
 from rooftree.plans.quality.staging import with_content_digest
@@ -116,7 +117,7 @@ def preview_overwrites(snapshot: DataFrame, agencies: DataFrame, mapping: TableM
     key = mapping.natural_key
     attributes = [name for name in mapping.loaded_columns(agencies.schema) if name not in key]
     values = canonical_texts(agencies.schema, attributes)
-    incoming = agency_rows(snapshot, mapping).select(*key, values.alias("new_value"))
+    incoming = agency_rows(snapshot, mapping, agencies.schema).select(*key, values.alias("new_value"))
     compared = (
         agencies.select(*key, F.lit(attributes).alias("column_name"), values.alias("old_value"))
         .join(incoming, key)
@@ -126,7 +127,8 @@ def preview_overwrites(snapshot: DataFrame, agencies: DataFrame, mapping: TableM
 
 
 def photos_no_longer_shown(snapshot: DataFrame, photos: DataFrame, mapping: TableMapping) -> DataFrame:
-    """The stored photos of a snapshot's listings that it doesn't show. No load ever removes them."""
+    """The stored photos of a snapshot's listings that none of their slots shows. No load ever removes them."""
     listings = snapshot.select(*(F.col(mapping.source(name)).alias(name) for name in mapping.natural_key))
-    shown = photo_rows(snapshot, mapping, keep=[])
+    every_slot = [ColumnRule(slot.lower(), "photo_url") for slot in columns_matching(snapshot.columns, r"photourls_\d+")]
+    shown = photo_rows(snapshot, TableMapping(mapping.table, [*mapping.rules, *every_slot]), keep=[])
     return missing_records(matched_records(photos, listings, listings.columns), shown, shown.columns)

@@ -163,5 +163,5 @@ WITHDRAWN_PHOTOS_SQL = f"""
 WITH {snapshots_sql("FROM rental_staging")}
 SELECT rental_photo.* FROM rental_photo JOIN snapshots ON id_rental_listing = listingid
 WHERE run = (SELECT max(job_run_datetime) FROM rental_staging)
-  AND NOT list_contains([{", ".join(PHOTO_LEAVES[:19])}], photo_url)
+  AND NOT list_contains([{", ".join(PHOTO_LEAVES)}], photo_url)
 """

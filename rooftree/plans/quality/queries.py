@@ -84,4 +84,4 @@ def _next_load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     staging, control_map, history = read_tables(spark, data_dir, "rental_staging", "control_map", "rental_listings")
     mapping = Control.read(control_map)["rental_listings"]
     snapshot = snapshot_rows(rows_of_runs(staging, earliest_run(staging)))
-    return mapping.project(snapshot, history.schema), history, history_layout(mapping)
+    return mapping.project(snapshot, history.schema), history, history_layout(mapping, history.schema)

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.times import as_utc
+from rooftree.operators.calendar import MAX_RUNS
 from rooftree.operators.constraints import breaks_any, not_null
-from rooftree.runtime import collect_few
+from rooftree.runtime import collect_few, local_frame
 from rooftree.schemas import BIGINT, RUN, STRING, TABLES, TIMESTAMP, schema_of
 from rooftree.sources.store import Draft, Release
 
 LEDGER = "load_ledger"
 HISTORY = "rental_listings"
-_REBUILT_NOTE = "history rebuilt through"
 
 # The columns that must have a value, besides each table's surrogate key.
 REQUIRED_COLUMNS = {
@@ -35,63 +36,141 @@ class IntegrityError(RuntimeError):
 
 
 class Entry(NamedTuple):
-    """What one run did to one table. Only the history has `current_rows`."""
+    """What one run did to one table. Only the history has `current_rows`; a run that a rebuild took has no figures."""
 
     job_run_datetime: datetime
     table_name: str
-    rows_before: int
-    inserted: int
-    updated: int
-    deleted: int
-    rows_after: int
-    current_rows: int | None
+    rows_before: int | None = None
+    inserted: int | None = None
+    updated: int | None = None
+    deleted: int | None = None
+    rows_after: int | None = None
+    current_rows: int | None = None
+
+
+class Totals(NamedTuple):
+    """Counts of some rows of a table. Only a check counts `distinct_keys` and the `incomplete` rows."""
+
+    rows: int = 0
+    current_rows: int = 0
+    last_key: int = 0
+    distinct_keys: int = 0
+    incomplete: int = 0
 
 
 LEDGER_SCHEMA = schema_of(job_run_datetime=TIMESTAMP, table_name=STRING, **dict.fromkeys(Entry._fields[2:], BIGINT))
 
 
-def note_rebuild(draft: Draft, last_run: datetime) -> None:
-    """Record that the history was rebuilt from all runs up to this one."""
-    draft.notes[_REBUILT_NOTE] = last_run.isoformat()
+def loaded_runs(release: Release, tables: Sequence[str]) -> dict[str, set[datetime]]:
+    """The runs that each table holds."""
+    runs: dict[str, set[datetime]] = {table: set() for table in tables}
+    if LEDGER in release:
+        entries = release.read(LEDGER).where(F.col("table_name").isin(*tables)).select("table_name", RUN)
+        for table, run in collect_few(entries, len(tables) * MAX_RUNS, "ledger entries"):
+            runs[table].add(as_utc(run))
+    return runs
+
+
+def note_progress(draft: Draft, table: str, run: datetime, built_on: int) -> None:
+    """Record a table's last run, and the number of the release whose table this job started from."""
+    draft.notes[f"loads of {table}"] = {"last_run": run.isoformat(), "built_on": built_on}
+
+
+def last_run(release: Release, table: str) -> datetime | None:
+    """The latest run that a table holds."""
+    progress = release.notes.get(f"loads of {table}")
+    return progress and datetime.fromisoformat(progress["last_run"])
+
+
+def release_before(release: Release, table: str, run: datetime) -> Release:
+    """The newest release, going back from this one, in which the table holds no later run."""
+    while (last_run(release, table) or run) > run:
+        release = release.store.release(release.notes[f"loads of {table}"]["built_on"])
+    return release
+
+
+def note_rebuild(draft: Draft, runs: Sequence[datetime]) -> None:
+    """Record that the history now holds exactly these runs, on top of nothing. Other tables keep their entries."""
+    entries = local_frame(draft.store.spark, [Entry(run, HISTORY) for run in runs], LEDGER_SCHEMA)
+    draft.replace(LEDGER, draft.read(LEDGER, LEDGER_SCHEMA).where(F.col("table_name") != HISTORY).union(entries))
+    draft.notes.pop(f"loads of {HISTORY}", None)
+    if runs:
+        note_progress(draft, HISTORY, runs[-1], built_on=0)
+
 
+def _folders(release: Release, table: str) -> set[str]:
+    return set(release.folders(table)) if table in release else set()
 
-def is_superseded(release: Release, run: datetime) -> bool:
-    """Whether a rebuild already covers a run, so that loading it would apply it twice."""
-    return _REBUILT_NOTE in release.notes and run <= datetime.fromisoformat(release.notes[_REBUILT_NOTE])
 
+def _fingerprint(release: Release, table: str) -> str:
+    return hashlib.sha256("\n".join(sorted(_folders(release, table))).encode()).hexdigest()
 
-def measure(release: Release, tables: Sequence[str], *, checked: bool = False) -> dict[str, Row]:
-    """Each table's `rows`, `current_rows` and `last_key`; if `checked`, `distinct_keys` and `incomplete` rows too."""
 
-    def totals(table: str) -> DataFrame:
+def _carried(release: Release, table: str) -> Totals | None:
+    """The totals that the last load checked, unless another job has changed the table since."""
+    fingerprint, *totals = release.notes.get(f"totals of {table}", [None])
+    return Totals(*totals) if fingerprint == _fingerprint(release, table) else None
+
+
+def _count(parts: Sequence[tuple[Release, str, set[str]]], *, checked: bool = False) -> list[Totals]:
+    """The totals of each part, which is some folders of a table, in one Spark job."""
+
+    def totals(number: int, release: Release, table: str, folders: set[str]) -> DataFrame:
         key = TABLES[table].names[0]
-        measures = [
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("rows"),
-            F.expr("count_if(is_current = 1)" if table == HISTORY else "bigint(null)").alias("current_rows"),
-            F.expr(f"coalesce(max({key}), 0)").alias("last_key"),
-        ]
+        current_rows = F.expr("count_if(is_current = 1)" if table == HISTORY else "0L")
+        measures = [F.lit(number), F.count("*"), current_rows, F.coalesce(F.max(key), F.lit(0))]
         if checked:
             rules = [not_null(name) for name in (key, *REQUIRED_COLUMNS[table])]
-            measures.append(F.count_distinct(key).alias("distinct_keys"))
-            measures.append(F.count_if(breaks_any(rules)).alias("incomplete"))
-        return release.read(table, TABLES[table]).agg(*measures)
+            measures += [F.count_distinct(key), F.count_if(breaks_any(rules))]
+        return release.read_folders(table, sorted(folders)).agg(*measures)
+
+    filled = [totals(number, *part) for number, part in enumerate(parts) if part[-1]]
+    found = {number: counts for number, *counts in reduce(DataFrame.union, filled).collect()} if filled else {}
+    return [Totals(*found.get(number, ())) for number in range(len(parts))]
+
+
+def measure(bases: Mapping[str, Release]) -> dict[str, Totals]:
+    """The totals of each table in its release. A table is read only if no load has carried them forward."""
+    carried = {table: _carried(base, table) for table, base in bases.items()}
+    unknown = [table for table, totals in carried.items() if totals is None]
+    return carried | dict(zip(unknown, _count([(bases[table], table, _folders(bases[table], table)) for table in unknown])))
+
+
+def measure_result(draft: Draft, bases: Mapping[str, Release]) -> dict[str, Totals]:
+    """The checked totals of each table of a draft. Folders that an earlier load has checked are not read again."""
+    sound = {table: _folders(base, table) if _carried(base, table) else set() for table, base in bases.items()}
+    added = _count([(draft, table, _folders(draft, table) - sound[table]) for table in bases], checked=True)
+    dropped = _count([(base, table, sound[table] - _folders(draft, table)) for table, base in bases.items()])
+
+    def combined(old: Totals, gone: Totals, new: Totals) -> Totals:
+        kept = old.rows - gone.rows
+        current_rows = old.current_rows - gone.current_rows + new.current_rows
+        return Totals(kept + new.rows, current_rows, max(old.last_key, new.last_key), kept + new.distinct_keys, new.incomplete)
+
+    olds = (_carried(base, table) or Totals() for table, base in bases.items())
+    return dict(zip(bases, map(combined, olds, dropped, added)))
+
 
-    return {row.table_name: row for row in reduce(DataFrame.union, map(totals, tables)).collect()}
+def carry_forward(draft: Draft, checked: Mapping[str, Totals]) -> None:
+    """Keep checked totals for the next load."""
+    for table, totals in checked.items():
+        draft.notes[f"totals of {table}"] = [_fingerprint(draft, table), *totals]
 
 
-def tally(changes: Mapping[str, DataFrame], runs: Sequence[datetime], before: Mapping[str, Row]) -> list[Entry]:
-    """Add up the changes that the loads report, into one entry per table and run."""
+def tally(
+    changes: Mapping[str, DataFrame], runs: Mapping[str, Sequence[datetime]], before: Mapping[str, Totals]
+) -> list[Entry]:
+    """Add up the changes that the loads report, into one entry for each table and each of its runs."""
     tagged = [rows.withColumn("table_name", F.lit(table)) for table, rows in changes.items()]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
     sums = [F.expr(f"coalesce(sum({name}), 0)" if name in stacked.columns else "0L") for name in _CHANGES]
-    totals = collect_few(stacked.groupBy("table_name", RUN).agg(*sums), len(changes) * len(runs), "ledger entries")
+    totals = collect_few(stacked.groupBy("table_name", RUN).agg(*sums), sum(map(len, runs.values())), "entries")
     counted = {(table, as_utc(run)): counts for table, run, *counts in totals}
 
     entries = []
     for table in changes:
-        rows, current = before[table].rows, before[table].current_rows
-        for run in runs:
+        rows, current = before[table].rows, before[table].current_rows if table == HISTORY else None
+        for run in runs[table]:
             inserted, updated, deleted = counted.get((table, run), (0, 0, 0))
             if table == HISTORY:
                 current += inserted - updated
@@ -100,7 +179,7 @@ def tally(changes: Mapping[str, DataFrame], runs: Sequence[datetime], before: Ma
     return entries
 
 
-def verify(entries: Sequence[Entry], after: Mapping[str, Row]) -> None:
+def verify(entries: Iterable[Entry], after: Mapping[str, Totals]) -> None:
     """Raise `IntegrityError` unless keys are unique, required values present and the entries add up."""
     faults = []
     for table, entry in {entry.table_name: entry for entry in entries}.items():
@@ -109,7 +188,7 @@ def verify(entries: Sequence[Entry], after: Mapping[str, Row]) -> None:
             faults.append(f"{table} has {found.incomplete} rows that lack a required value")
         if found.distinct_keys != found.rows:
             faults.append(f"{table} has {found.rows} rows but {found.distinct_keys} keys")
-        if (found.rows, found.current_rows) != (entry.rows_after, entry.current_rows):
+        if (found.rows, found.current_rows) != (entry.rows_after, entry.current_rows or 0):
             faults.append(f"{table} has {found.rows} rows, which its changes don't account for: {entry}")
     if faults:
         raise IntegrityError("; ".join(faults))

@@ -13,12 +13,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rooftree.functions.times import HOUR, floor_time
 from rooftree.operators.calendar import RunCalendar
 from rooftree.operators.columns import conform
 from rooftree.operators.dedup import first_per_key
-from rooftree.operators.joins import attach, new_records
+from rooftree.operators.joins import attach, children_of, new_records
 from rooftree.operators.keys import assign_keys
 from rooftree.operators.mapping import Control, TableMapping
 from rooftree.operators.merge import replace_children, upsert
@@ -49,32 +50,32 @@ class Batch:
     is_partial: bool = False
 
 
-def history_layout(mapping: TableMapping) -> HistoryLayout:
+def history_layout(mapping: TableMapping, history: StructType = RENTAL_LISTINGS) -> HistoryLayout:
     """The listing history's keys and tracked columns, by their roles in the control table."""
-    return HistoryLayout(mapping.surrogate_key, mapping.natural_key, mapping.loaded_columns(RENTAL_LISTINGS))
+    return HistoryLayout(mapping.surrogate_key, mapping.natural_key, mapping.loaded_columns(history))
 
 
 def load_history(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     """Open versions for new and changed listings; close those of changed and vanished ones."""
     mapping = batch.control["rental_listings"]
-    sightings = mapping.project(batch.rows, RENTAL_LISTINGS, keep=[RUN])
+    stored = draft.read(mapping.table, RENTAL_LISTINGS, settled=False)
+    sightings = mapping.project(batch.rows, stored.schema, keep=[RUN])
     if batch.is_partial:
         calendar = RunCalendar.per(sightings, mapping.natural_key)
     else:
         calendar = RunCalendar.of(draft.store.spark, batch.runs)
-    stored = draft.read(mapping.table, RENTAL_LISTINGS, settled=False)
-    merged = merge_history(stored, sightings, calendar, history_layout(mapping), last_key)
+    merged = merge_history(stored, sightings, calendar, history_layout(mapping, stored.schema), last_key)
     draft.revise(mapping.table, merged.rows, settled=~is_current())
     return merged.changes.selectExpr(RUN, "opened as inserted", "closed as updated")
 
 
-def _agency_mentions(rows: DataFrame, mapping: TableMapping) -> DataFrame:
-    return mapping.project(rows, AGENCY, keep=[RUN, "row_id"]).dropna(subset=mapping.natural_key)
+def _agency_mentions(rows: DataFrame, mapping: TableMapping, agency: StructType) -> DataFrame:
+    return mapping.project(rows, agency, keep=[RUN, "row_id"]).dropna(subset=mapping.natural_key)
 
 
-def agency_rows(rows: DataFrame, mapping: TableMapping) -> DataFrame:
+def agency_rows(rows: DataFrame, mapping: TableMapping, agency: StructType) -> DataFrame:
     """Each agency as its first row in the latest run that shows it describes it."""
-    newest = first_per_key(_agency_mentions(rows, mapping), mapping.natural_key, [F.desc(RUN), "row_id"])
+    newest = first_per_key(_agency_mentions(rows, mapping, agency), mapping.natural_key, [F.desc(RUN), "row_id"])
     return _stamped(newest).drop(RUN, "row_id")
 
 
@@ -83,22 +84,27 @@ def load_agencies(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     mapping = batch.control["agency"]
     key = mapping.natural_key
     stored = draft.read(mapping.table, AGENCY)
-    newest = agency_rows(batch.rows, mapping)
+    newest = agency_rows(batch.rows, mapping, stored.schema)
     draft.replace(mapping.table, upsert(stored, newest, key, mapping.surrogate_key, last_key))
 
-    seen = _agency_mentions(batch.rows, mapping).select(*key, RUN).distinct()
+    seen = _agency_mentions(batch.rows, mapping, stored.schema).select(*key, RUN).distinct()
     visits = OrderedGroups.bounded(seen, key, [RUN]).scan(last_seen=previous(RUN))
     known = attach(visits.frame(), stored.select(*key).distinct().withColumn("is_stored", F.lit(True)), key)
     is_new = "last_seen is null and is_stored is null"
     return known.selectExpr(RUN, f"if({is_new}, 1L, 0L) as inserted", f"if({is_new}, 0L, 1L) as updated")
 
 
+def in_slot(leaf: str, slot: int) -> str:
+    """The leaf of an agent slot that corresponds to a leaf of slot 0."""
+    return leaf.replace("_0_", f"_{slot}_")
+
+
 def agent_rows(rows: DataFrame, first_slot: Mapping[str, str], slots: int, keep: Sequence[str]) -> DataFrame:
     """One row per named agent in a listing's first `slots`, with its `slot` number.
 
     `first_slot` names the leaves of slot 0, from which those of the others follow.
     """
-    leaves = [{name: leaf.replace("_0_", f"_{slot}_") for name, leaf in first_slot.items()} for slot in range(slots)]
+    leaves = [{name: in_slot(leaf, slot) for name, leaf in first_slot.items()} for slot in range(slots)]
     return unpivot_slots(rows, keep, leaves).where(F.col("fullname") != NO_AGENT)
 
 
@@ -107,9 +113,10 @@ def load_agents(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     mapping = batch.control["rental_agent"]
     parent = mapping.natural_key
     stored = draft.read(mapping.table, RENTAL_AGENT)
+    mapping.check_fits(stored.columns)
     listings = OrderedGroups.bounded(_with_parent_key(batch.rows, mapping), parent, [RUN])
     visits = listings.scan(next_visit=following(RUN), last_visit=previous(RUN)).frame()
-    first_slot = {name: leaf for name in RENTAL_AGENT.names if name not in parent and (leaf := mapping.source(name))}
+    first_slot = {name: leaf for name in stored.columns if name not in parent and (leaf := mapping.source(name))}
     agents = agent_rows(visits, first_slot, batch.agent_slots, keep=[*parent, RUN, "next_visit"])
 
     latest = _stamped(agents.where(F.isnull("next_visit")))
@@ -133,9 +140,11 @@ def load_photos(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     """Append each pair of listing and URL once, as of the first run to show it. Stored files stay as they are."""
     mapping = batch.control["rental_photo"]
     pair = [*mapping.natural_key, "photo_url"]
+    mapping.check_fits(pair)
     stored = draft.read(mapping.table, RENTAL_PHOTO)
+    listings = _with_parent_key(batch.rows, mapping).select(*mapping.natural_key)
     shown = photo_rows(batch.rows, mapping, keep=[RUN]).groupBy(*pair).agg(F.min(RUN).alias(RUN))
-    unseen = written(new_records(shown, stored, pair))
+    unseen = written(new_records(shown, children_of(stored, listings), pair))
     keyed = assign_keys(_stamped(unseen), mapping.surrogate_key, pair, last_key)
     draft.append(mapping.table, conform(keyed, stored.schema))
     return unseen.selectExpr(RUN, "1L as inserted")

@@ -46,21 +46,21 @@ def schema_version(release: Release, table: str) -> int:
     return release.notes.get(_version_note(table), FIRST_VERSION)
 
 
-def versioned_name(table: str, version: int) -> str:
-    """Each version is stored under a name of its own, so readers of the old one keep working."""
-    return table if version == FIRST_VERSION else f"{table}_v{version}"
-
-
 def migrate(store: TableStore, table: str, migrations: Sequence[Migration] = LISTING_MIGRATIONS) -> DataFrame:
-    """Apply the migrations that a table lacks, in one rewrite, and return its newest version."""
+    """Apply the migrations that a table lacks, in one rewrite, and return its newest version.
+
+    The result is written as `<table>_v<version>`, and the table's own name moves on to it, so loads and reports
+    follow. The old rows stay readable in earlier releases.
+    """
     draft = store.draft()
-    version = schema_version(draft, table)
-    stored = draft.read(versioned_name(table, version))
+    version, stored = schema_version(draft, table), draft.read(table)
     pending = sorted((step for step in migrations if step.version > version), key=lambda step: step.version)
     if not pending:
         return stored
-    target = versioned_name(table, pending[-1].version)
+    target = f"{table}_v{pending[-1].version}"
     draft.replace(target, evolve_schema(stored, [change for step in pending for change in step.changes]))
+    draft.restore([table], store.release(0))
+    draft.adopt(table, draft.read(target).schema, *draft.folders(target))
     draft.notes[_version_note(table)] = pending[-1].version
     return draft.publish().read(target)
 

@@ -66,8 +66,8 @@ def resume_warehouse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct staging row as the control table maps it to the history, with audit columns."""
     staging, control_map = read_tables(spark, data_dir, "rental_staging", "control_map")
-    mapping = Control.read(control_map)["rental_listings"]
-    mapped = mapping.project(drop_copies(staging, "row_id"), RENTAL_LISTINGS, keep=["row_id", RUN])
+    mapping, history = Control.read(control_map)[HISTORY], TableStore(spark, data_dir).read(HISTORY, RENTAL_LISTINGS)
+    mapped = mapping.project(drop_copies(staging, "row_id"), history.schema, keep=["row_id", RUN])
     return versions.stamp_validity(mapped).drop(RUN)
 
 

@@ -33,6 +33,12 @@ def types_of(schema: T.StructType) -> dict[str, T.DataType]:
     return {field.name: field.dataType for field in schema}
 
 
+def with_further_columns(declared: T.StructType, found: T.StructType) -> T.StructType:
+    """The declared columns, then those found that have none of their names in any case."""
+    names = {name.lower() for name in declared.names}
+    return T.StructType([*declared, *(field for field in found if field.name.lower() not in names)])
+
+
 class ListingField(NamedTuple):
     """One attribute of a listing, as staging and as the warehouse name and type it."""
 
@@ -188,3 +194,5 @@ TABLES = {
     "location_bridge": LOCATION_BRIDGE,
     "adjacent_suburbs": ADJACENT_SUBURBS,
 }
+# Landed tables that may have more columns than are declared.
+OPEN_TABLES = {"rental_staging"}

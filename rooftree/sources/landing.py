@@ -2,16 +2,39 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rooftree.schemas import TABLES
+from rooftree.runtime import local_frame
+from rooftree.schemas import OPEN_TABLES, TABLES, with_further_columns
+from rooftree.sources.files import Folder
 
 FILE_FORMATS = ("parquet", "json")
 
 
+def landed_schema(spark: SparkSession, table: str, path: str, file_format: str = "parquet") -> StructType:
+    """A table's declared columns and, for staging, every further leaf that the files have so far."""
+    if table not in OPEN_TABLES:
+        return TABLES[table]
+    try:
+        found = spark.read.format(file_format).option("mergeSchema", "true").load(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return TABLES[table]
+    return with_further_columns(TABLES[table], found)
+
+
 def read_landed(spark: SparkSession, table: str, path: str, file_format: str = "parquet") -> DataFrame:
     """Read Parquet files, or JSON files with one record per line, as one of the declared tables."""
-    return spark.read.format(file_format).schema(TABLES[table]).option("mode", "FAILFAST").load(path)
+    schema = landed_schema(spark, table, path, file_format)
+    return spark.read.format(file_format).schema(schema).option("mode", "FAILFAST").load(path)
+
+
+def landed_so_far(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """`read_landed` for a Parquet folder that need not exist yet."""
+    return read_landed(spark, table, folder) if Folder(spark, folder).names() else local_frame(spark, [], TABLES[table])
 
 
 def stream_landed(
@@ -21,6 +44,9 @@ def stream_landed(
     file_format: str = "parquet",
     files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """Follow a folder as files land in it. A backlog is worked off `files_per_batch` at a time."""
-    reader = spark.readStream.format(file_format).schema(TABLES[table])
+    """Follow a folder as files land in it. A backlog is worked off `files_per_batch` at a time.
+
+    The columns are fixed when the stream starts, so restart it to pick up a new leaf.
+    """
+    reader = spark.readStream.format(file_format).schema(landed_schema(spark, table, folder, file_format))
     return reader.options(mode="FAILFAST", maxFilesPerTrigger=files_per_batch).load(folder)

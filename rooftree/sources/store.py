@@ -77,9 +77,10 @@ class Release:
             if if_absent is None:
                 raise KeyError(f"No table {name!r} in {self.store.root}")
             return local_frame(self.store.spark, [], if_absent)
-        return self._read_folders(name, self.folders(name) if settled else list(self._tables[name].folders))
+        return self.read_folders(name, self.folders(name) if settled else list(self._tables[name].folders))
 
-    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's `folders`."""
         spark, table = self.store.spark, self._tables[name]
         schema = StructType.fromJson(table.schema)
         if not folders:
@@ -135,10 +136,10 @@ class Draft(Release):
         self._tables[name] = dataclasses.replace(
             table, schema=schema_of(**(stored | incoming)).jsonValue(), folders=[*table.folders, folder]
         )
-        return self._read_folders(name, [folder])
+        return self.read_folders(name, [folder])
 
-    def revise(self, name: str, rows: DataFrame, settled: Column) -> None:
-        """Replace the rows that `read(name, settled=False)` gives.
+    def revise(self, name: str, rows: DataFrame, settled: Column) -> DataFrame:
+        """Replace the rows that `read(name, settled=False)` gives, and return the new ones as stored.
 
         Rows for which `settled` holds are put to rest: later revisions keep their files as they are.
         A history thus costs each load only its current rows, however many closed ones pile up.
@@ -149,6 +150,7 @@ class Draft(Release):
         resting, active = ([written[value]] if value in written else [] for value in ("true", "false"))
         earlier = self._tables[name].settled_folders if name in self else []
         self._tables[name] = _Table(_described(rows.schema), active, [*earlier, *resting])
+        return self.read_folders(name, [*resting, *active])
 
     def narrow(self, name: str, columns: Sequence[str]) -> None:
         """Show readers only some of a table's columns, in this order. No file is rewritten."""

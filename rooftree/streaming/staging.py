@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rooftree.functions.numbers import positive
 from rooftree.functions.times import HOUR, floor_time, run_label
 from rooftree.operators.dedup import first_per_key
-from rooftree.operators.joins import new_records
+from rooftree.operators.joins import children_of, new_records
 from rooftree.operators.mapping import TableMapping
 from rooftree.operators.merge import upsert
 from rooftree.operators.ordered import OrderedGroups, previous
@@ -23,6 +23,9 @@ NEW_PHOTOS = "new_photos"
 ALERTS = "rent_alerts"
 SUPPLY = "hourly_supply"
 LOADED_PHOTO_SLOTS = 19
+_OBSERVATIONS = "rent_observations"
+_LAST_RENTS = "last_rents"
+_LAST_RENTS_NOTE = "last rents are those before"
 
 
 def upsert_agencies(
@@ -34,8 +37,9 @@ def upsert_agencies(
     overwrites newer values.
     """
     key = mapping.natural_key
-    attributes = [name for name in mapping.loaded_columns(AGENCY) if name not in key]
-    seen = mapping.project(staging, AGENCY, keep=[RUN, "row_id"]).dropna(subset=key)
+    agency = store.read(mapping.table, AGENCY).schema
+    attributes = [name for name in mapping.loaded_columns(agency) if name not in key]
+    seen = mapping.project(staging, agency, keep=[RUN, "row_id"]).dropna(subset=key)
     values = F.struct(*attributes, floor_time(RUN, HOUR).alias("row_insert_date"))
     winners = seen.groupBy(*key).agg(F.min_by(values, F.struct(-F.unix_micros(RUN), "row_id")).alias("winner"))
 
@@ -58,7 +62,8 @@ def append_new_photos(staging: DataFrame, store: TableStore, every: str | None =
             .select(*batch.columns)
             .union(draft.read(NEW_PHOTOS, batch.schema))
         )
-        draft.append(NEW_PHOTOS, new_records(batch.distinct(), known, batch.columns))
+        of_listings = children_of(known, batch.select("id_rental_listing"))
+        draft.append(NEW_PHOTOS, new_records(batch.distinct(), of_listings, batch.columns))
 
     return start_folding(pairs, store, NEW_PHOTOS, fold, every)
 
@@ -73,17 +78,35 @@ def raise_rent_alerts(staging: DataFrame, store: TableStore, every: str | None =
     )
 
     def fold(draft: Draft, batch: DataFrame) -> None:
-        table = "rent_observations"
-        touched = absorb(draft, table, batch, lambda rows: first_per_key(rows, [LISTING_ID, RUN], ["row_id"]))
-        affected = [label for label in draft.partitions(table) if touched.labels and label >= touched.labels[0]]
-        observations, is_affected = draft.read(table), F.col(LABEL).isin(affected)
-        last_before = first_per_key(observations.where(~is_affected), [LISTING_ID], [F.desc(RUN)])
-        alerts = rent_alerts(observations.where(is_affected).union(last_before))
+        touched = absorb(draft, _OBSERVATIONS, batch, lambda rows: first_per_key(rows, [LISTING_ID, RUN], ["row_id"]))
+        affected = [label for label in draft.partitions(_OBSERVATIONS) if touched.labels and label >= touched.labels[0]]
+        recent = draft.read(_OBSERVATIONS).where(F.col(LABEL).isin(affected))
+        alerts = rent_alerts(recent.unionByName(_last_rents_before(draft, affected[0], recent)) if affected else recent)
         draft.replace_partitions(ALERTS, alerts, LABEL, affected)
 
     return start_folding(observed.dropna(), store, ALERTS, fold, every)
 
 
+def _last_rents_before(draft: Draft, label: str, recent: DataFrame) -> DataFrame:
+    """The last observation before a run of at least the listings in `recent`.
+
+    A table of these moves forward with the stream, so old runs are read again only when a row is late for them.
+    """
+
+    def newest(observations: DataFrame) -> DataFrame:
+        return first_per_key(observations, [LISTING_ID], [F.desc(RUN)])
+
+    reached = draft.notes.get(_LAST_RENTS_NOTE, "")
+    earlier = draft.read(_OBSERVATIONS).where(F.col(LABEL) < label)
+    if label < reached:
+        return newest(children_of(earlier, recent.select(LISTING_ID)))
+    if label > reached:
+        passed = earlier.where(F.col(LABEL) >= reached)
+        draft.replace(_LAST_RENTS, newest(draft.read(_LAST_RENTS, passed.schema).unionByName(passed)))
+        draft.notes[_LAST_RENTS_NOTE] = label
+    return draft.read(_LAST_RENTS)
+
+
 def rent_alerts(observations: DataFrame) -> DataFrame:
     """The observations, of one per listing and run, whose rent differs from the one before."""
     compared = OrderedGroups.bounded(observations, [LISTING_ID], [RUN]).scan(

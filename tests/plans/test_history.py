@@ -1,3 +1,4 @@
+from rooftree.functions.times import END_OF_TIME
 from rooftree.plans.history import duckdb_sql as sql
 from rooftree.plans.history import queries
 from rooftree.plans.history.rebuild import backfill
@@ -8,8 +9,8 @@ from rooftree.plans.warehouse.ledger import HISTORY
 from rooftree.plans.warehouse.snapshots import rows_of_runs, snapshot_rows
 from rooftree.schemas import RENTAL_LISTINGS
 from rooftree.sources.data_folder import read_table, trial_store
-from tests.builders import at
-from tests.compare import assert_matches_sql, each_query
+from tests.builders import at, staged, table
+from tests.compare import assert_matches_sql, assert_rows, each_query
 
 
 @each_query(
@@ -58,3 +59,21 @@ def test_loads_go_on_from_where_a_rebuild_ended(spark, damaged_dir, store, contr
     assert Warehouse(store, control, [HISTORY]).catch_up(staging) == [at(3, 5), at(4, 5)]
     history = store.read(HISTORY).drop("id_rental_listing", "row_insert_date")
     assert_matches_sql(history, f"SELECT * EXCLUDE (version_no) FROM ({sql.REBUILT_HISTORY_SQL})", damaged_dir)
+
+
+def test_after_a_rebuild_a_late_run_and_the_other_tables_are_loaded(spark, store, control):
+    def seen(hour, name):
+        leaves = {"agency_name": name, "agency_agents_0_fullname": name, "photourls_0": name}
+        return staged(hour, hour, 7, title=name, agency_id=hour % 2, **leaves)
+
+    first, late, last = seen(0, "a"), seen(1, "b"), seen(2, "c")
+    backfill(table(spark, "rental_staging", [first, last]), control, store)
+    staging, warehouse = table(spark, "rental_staging", [first, last, late]), Warehouse(store, control)
+    assert warehouse.catch_up(staging) == [at(0, 5), at(1, 5), at(2, 5)]
+
+    versions = store.read(HISTORY).select("title", "valid_from", "valid_to")
+    assert_rows(versions, [("a", at(0), at(1)), ("b", at(1), at(2)), ("c", at(2), END_OF_TIME)])
+    assert_rows(store.read("agency").select("id_agency_tm", "agency_name"), [(0, "c"), (1, "b")])
+    assert_rows(store.read("rental_agent").select("fullname"), [("c",)])
+    assert_rows(store.read("rental_photo").select("photo_url", "row_insert_date"), zip("abc", map(at, range(3))))
+    assert warehouse.catch_up(staging) == []

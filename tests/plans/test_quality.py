@@ -1,6 +1,7 @@
 from rooftree.operators.mapping import ColumnRule, TableMapping
 from rooftree.plans.quality import duckdb_sql as sql
 from rooftree.plans.quality import queries
+from rooftree.plans.quality.changes import photos_no_longer_shown
 from rooftree.plans.quality.integrity import conversion_losses
 from rooftree.plans.quality.staging import STAGING_RULES, screen_staging
 from rooftree.schemas import RENTAL_LISTINGS
@@ -56,3 +57,9 @@ def test_control_rows_that_name_no_column_are_reported_with_null_counts(spark):
             ("title", "gone", "string", None, None, None, None),
         ],
     )
+
+
+def test_a_photo_in_any_slot_is_not_withdrawn(spark, control):
+    snapshot = table(spark, "rental_staging", [staged(1, 0, 7, photourls_19="moved")]).selectExpr("*", "'far' as photourls_27")
+    photos = table(spark, "rental_photo", [{"id_rental_listing": 7, "photo_url": url} for url in ("moved", "far", "gone")])
+    assert_rows(photos_no_longer_shown(snapshot, photos, control["rental_photo"]).select("photo_url"), [("gone",)])

@@ -1,7 +1,10 @@
+from decimal import Decimal
+
 import pytest
 
 from rooftree.functions.times import END_OF_TIME
 from rooftree.operators.evolve import add_column, rename_column
+from rooftree.operators.mapping import ColumnRule, Control, MappingError, TableMapping
 from rooftree.plans.warehouse import duckdb_sql as sql
 from rooftree.plans.warehouse import loads, queries
 from rooftree.plans.warehouse.job import QUARANTINE, LoadFailedError, RunRefusedError, Warehouse, trial_warehouse
@@ -10,8 +13,9 @@ from rooftree.plans.warehouse.migrations import Migration, migrate, schema_versi
 from rooftree.plans.warehouse.snapshots import loadable_runs
 from rooftree.schemas import INT
 from rooftree.sources.data_folder import read_table
-from rooftree.sources.store import ConcurrentPublishError
-from tests.builders import at, staged, table
+from rooftree.sources.landing import read_landed
+from rooftree.sources.store import ConcurrentPublishError, Release
+from tests.builders import at, frame, staged, table
 from tests.compare import assert_matches_sql, assert_rows, each_query, rows_of, without_new_keys
 
 
@@ -171,3 +175,50 @@ def test_no_migration_is_applied_twice(spark, store):
         assert migrate(store, "homes", migrations).columns == ["id", "bedrooms"]
     assert schema_version(store.current(), "homes") == 3
     assert store.current().table_names == ["homes", "homes_v2", "homes_v3"]
+
+
+def test_a_listing_table_of_the_first_schema_is_brought_up_to_date(spark, store):
+    columns = """
+        id_listing_tm bigint, id_agency_tm bigint, rent_per_week decimal(11, 2), start_price decimal(11, 2),
+        latitude string, longitude string, has_gallery smallint, data_source string
+    """
+    draft = store.draft()
+    draft.replace("old", frame(spark, columns, [(7, None, Decimal("450.50"), Decimal("-0.50"), "-36.85", None, 1, "feed")]))
+    draft.publish()
+    assert migrate(store, "old").first().asDict() == {
+        "id_listing_tm": 7, "id_agency_tm": 0, "rent_per_week": 451, "start_price": -1,
+        "latitude": -36.85, "longitude": None, "has_gallery": None, "is_classified": None,
+    }
+
+
+def test_a_migrated_column_is_loaded_and_tracked_once_the_control_table_names_it(spark, store, control, tmp_path):
+    rows = table(spark, "rental_staging", [staged(hour, hour, 7) for hour in range(4)])
+    rows.selectExpr("*", "if(row_id < 3, 80, 95) as Area", "'Di' as agency_agents_3_fullname").write.parquet(str(tmp_path / "in"))
+    staging = read_landed(spark, "rental_staging", str(tmp_path / "in"))
+    Warehouse(store, control, [HISTORY, "rental_agent"], agent_slots=4).load_run(staging, at(0, 5))
+    assert_rows(store.read("rental_agent").select("fullname"), [("Di",)])
+
+    mapping = TableMapping(HISTORY, [*control[HISTORY].rules, ColumnRule("area", "floor_area")])
+    warehouse = Warehouse(store, Control({HISTORY: mapping}), [HISTORY])
+    with pytest.raises(MappingError, match="floor_area"):
+        warehouse.catch_up(staging)
+    migrate(store, HISTORY, [Migration(2, [add_column("floor_area", INT)])])
+    warehouse.catch_up(staging)
+    assert_rows(store.read(HISTORY).select("valid_from", "floor_area"), [(at(0), None), (at(1), 80), (at(3), 95)])
+
+
+def test_a_load_reads_no_version_that_an_earlier_load_closed(spark, store, control, monkeypatch):
+    staging = table(spark, "rental_staging", [staged(hour, hour, 7, title=str(hour)) for hour in range(3)])
+    warehouse = Warehouse(store, control, [HISTORY])
+    warehouse.catch_up(staging, max_runs=2)
+    settled, _ = store.current().folders(HISTORY)
+    read, read_folders = [], Release.read_folders
+
+    def noting_folders(release, name, folders):
+        read.extend(folders)
+        return read_folders(release, name, folders)
+
+    monkeypatch.setattr(Release, "read_folders", noting_folders)
+    report = warehouse.load_run(staging, at(2, 5))
+    assert_rows(report.select("rows_before", "inserted", "updated", "rows_after", "current_rows"), [(2, 1, 1, 3, 1)])
+    assert read and settled not in read
