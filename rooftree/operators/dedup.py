@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.operators.reshape import explode_range
+from rooftree.runtime import checkpointed
+
+_BROADCAST_BYTES_PER_ID = 16
 
 
 def top_per_key(
@@ -45,8 +48,17 @@ def spread_documents(documents: DataFrame) -> DataFrame:
 
 
 def distinct_documents(documents: DataFrame, id_column: str) -> DataFrame:
-    """`drop_copies`, then `spread_documents`."""
-    return spread_documents(drop_copies(documents, id_column))
+    """`drop_copies`, then `spread_documents`, for documents of which too much is kept to drop copies after parsing.
+
+    The integer ids that repeat are found from their column alone. If they fit the session's broadcast threshold,
+    only their documents are shuffled.
+    """
+    repeated = checkpointed(documents.groupBy(id_column).count().where("count > 1").drop("count"))
+    threshold = documents.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if repeated.count() * _BROADCAST_BYTES_PER_ID > threshold:
+        return spread_documents(drop_copies(documents, id_column))
+    singles, copies = (documents.join(F.broadcast(repeated), id_column, how) for how in ("left_anti", "left_semi"))
+    return spread_documents(singles.union(drop_copies(copies, id_column)))
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from pyspark.sql.types import DataType
 from rooftree.functions.json_leaves import json_leaves
 from rooftree.functions.json_values import boolean_field, integer_field, json_kind, number_field, text_field
 from rooftree.functions.text import quoted
-from rooftree.operators.columns import compute_once
-from rooftree.runtime import collect_few
+from rooftree.operators.columns import columns_matching, compute_once
 from rooftree.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
 
-MAX_COLUMNS = 10_000
+# Rarer leaves than these are kept in a map, since no table works well with a column for each.
+MAX_COLUMNS = 2000
+LEAF_PREFIX = "leaf_"
 MISFITS = "misfit_leaves"
 
 _KIND_OF_TYPE = {STRING: "string", DOUBLE: "number", BOOLEAN: "boolean"}
@@ -31,12 +32,20 @@ def explode_leaves(rows: DataFrame, document: str, *, hide_indexes: bool = False
     return leaves.withColumn("kind", json_kind(F.col("type"))).drop(document, "type")
 
 
-def gather_leaves(rows: DataFrame, document: str) -> DataFrame:
-    """Replace `document` by the sorted array of its `leaves`, each named by its path in lower case."""
+def gather_leaves(rows: DataFrame, document: str, reserved: Collection[str] = ()) -> DataFrame:
+    """Replace `document` by the sorted array of its `leaves`, each named by its path in lower case.
+
+    `leaf_` is put before a name that is `reserved`, is that of another column, or starts with `leaf_` itself.
+    """
+    taken = {MISFITS, *reserved, *map(str.lower, rows.drop(document).columns)}
+
+    def free(name: Column) -> Column:
+        clashes = name.isin(*taken) | name.startswith(LEAF_PREFIX)
+        return F.when(clashes, F.concat(F.lit(LEAF_PREFIX), name)).otherwise(name)
 
     def described(leaf: Column) -> Column:
         return F.struct(
-            F.lower(leaf["path"]).alias("name"),
+            free(F.lower(leaf["path"])).alias("name"),
             json_kind(leaf["type"]).alias("kind"),
             leaf["value"].alias("value"),
             (leaf["type"] == "BIGINT").alias("is_integer"),
@@ -45,26 +54,29 @@ def gather_leaves(rows: DataFrame, document: str) -> DataFrame:
     return compute_once(rows, leaves=F.sort_array(F.transform(json_leaves(document), described))).drop(document)
 
 
-def discover_columns(gathered: DataFrame, declared: Mapping[str, DataType]) -> dict[str, DataType]:
+def discover_columns(
+    gathered: DataFrame, declared: Mapping[str, DataType], wanted: Collection[str] = (), *, strict: bool = True
+) -> dict[str, DataType]:
     """The `declared` columns, then one for every other leaf, typed by what most of its values are.
 
-    Raises `LeafNameError` if two leaves of one document have the same name, or a leaf is named like
-    another column.
+    Beyond `MAX_COLUMNS`, the rarest leaves get no column unless they are `wanted`; `spread_leaves` keeps them all
+    the same. If `strict`, two leaves of one document that have the same name raise `LeafNameError`.
     """
     position = F.col("position")
     leaves = gathered.select(F.col("leaves.name").alias("names"), F.posexplode("leaves").alias("position", "leaf"))
     counts = leaves.groupBy("leaf.name").agg(
-        F.bool_or(F.get("names", position + 1) == F.col("leaf.name")).alias("is_repeated"),
+        F.bool_or(F.lit(strict) & F.get("names", position + 1).eqNullSafe(F.col("leaf.name"))).alias("is_refused"),
+        F.count("*").alias("leaves"),
         F.count_if("leaf.is_integer").alias("integer"),
         *(F.count_if(F.col("leaf.kind") == kind).alias(kind) for kind in _KIND_OF_TYPE.values()),
     )
-    profile = collect_few(counts, MAX_COLUMNS, "different leaves")
-    taken = {MISFITS, *gathered.drop("leaves").columns}
-    clashes = sorted(leaf.name for leaf in profile if leaf.is_repeated or leaf.name in taken)
-    if clashes:
+    first = [F.desc("is_refused"), F.col("name").isin(*wanted).desc(), F.desc("leaves"), F.length("name"), "name"]
+    profile = counts.orderBy(*first).take(MAX_COLUMNS + len(wanted))
+    if clashes := sorted(leaf.name for leaf in profile if leaf.is_refused):
         raise LeafNameError(f"Several values flatten to one column name: {', '.join(clashes)}")
-    found = {leaf.name: _commonest_type(leaf) for leaf in profile}
-    return {**declared, **{name: found[name] for name in sorted(found.keys() - declared.keys())}}
+    undeclared = enumerate((leaf for leaf in profile if leaf.name not in declared), len(declared))
+    found = {leaf.name: _commonest_type(leaf) for place, leaf in undeclared if place < MAX_COLUMNS or leaf.name in wanted}
+    return {**declared, **dict(sorted(found.items()))}
 
 
 def _commonest_type(leaf: Row) -> DataType:
@@ -76,7 +88,8 @@ def spread_leaves(gathered: DataFrame, columns: Mapping[str, DataType]) -> DataF
     """Replace gathered `leaves` by `columns`, each a string, bigint, double or boolean.
 
     A value of another type than its column, such as '3+' among numbers, reads as null there. It is
-    not lost: `misfit_leaves` maps its name to its text.
+    not lost: `misfit_leaves` maps its name to its text. So it does for a leaf without a column, and for
+    one whose name an earlier leaf has, which gets ` COPY` and a number after it.
     """
 
     def is_column_of(data_type: DataType) -> str:
@@ -90,7 +103,11 @@ def spread_leaves(gathered: DataFrame, columns: Mapping[str, DataType]) -> DataF
         chosen = f"filter(leaves, leaf -> {condition})"
         return F.expr(f"map_from_entries(transform({chosen}, leaf -> (leaf.name, leaf.value)))")
 
-    sorted_out = gathered.withColumns(
+    def told_apart(leaf: Column, place: Column) -> Column:
+        is_copy = F.get("leaves", place - 1)["name"] == leaf["name"]
+        return F.when(is_copy, leaf.withField("name", F.concat_ws(" COPY ", leaf["name"], place))).otherwise(leaf)
+
+    sorted_out = compute_once(gathered, leaves=F.transform("leaves", told_apart)).withColumns(
         {"_fitting": values_where(fits), MISFITS: values_where(f"leaf.kind != 'null' and not ({fits})")}
     )
     return sorted_out.selectExpr(
@@ -103,6 +120,20 @@ def spread_leaves(gathered: DataFrame, columns: Mapping[str, DataType]) -> DataF
     )
 
 
+def leaves_matching(flat: DataFrame, pattern: str) -> Column:
+    """A map from name to text of the non-null leaves whose name matches, wherever `spread_leaves` put them."""
+    pairs = ", ".join(f"{_literal(name)}, string({quoted(name)})" for name in columns_matching(flat.columns, pattern))
+    in_columns = F.map_filter(F.expr(f"map({pairs})").cast("map<string, string>"), lambda _, value: value.isNotNull())
+    return F.map_concat(in_columns, F.map_filter(MISFITS, lambda name, _: name.rlike(rf"\A(?:{pattern})\z")))
+
+
+def number_text(value: Column) -> Column:
+    """One spelling for the text of a number leaf, so that 450, 450.0 and 4.5e2 are equal."""
+    number = value.cast("double")
+    whole = F.when(F.rint(number) == number, number.try_cast("bigint").cast("string"))
+    return F.coalesce(F.when(value.rlike(r"\A-?\d++\z"), value), whole, number.cast("string"))
+
+
 def pick_leaves(rows: DataFrame, document: str, paths: Mapping[str, DataType]) -> DataFrame:
     """Replace `document` by the leaves at a few dotted paths, named and typed as `spread_leaves` would.
 

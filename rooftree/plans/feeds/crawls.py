@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.json_values import integer_field
 from rooftree.operators.dedup import drop_copies, spread_documents
-from rooftree.operators.joins import attach
+from rooftree.operators.joins import attach, new_records
 from rooftree.operators.reshape import explode_range
-from rooftree.plans.feeds.pages import parse_pages, read_listings
+from rooftree.plans.feeds.pages import explode_listings, parse_pages
 from rooftree.runtime import checkpointed, written
 from rooftree.sources.store import TableStore
 
@@ -23,6 +23,8 @@ CRAWL = ["feed", "search_id", "run_ts"]
 PAGE = [*CRAWL, "page_no"]
 _ANNOUNCED = ["total_count", "expected_pages"]
 REPLY_FACTS = ["page_id", *PAGE, "landed_at", *_ANNOUNCED, "problem"]
+# A first page that announces so many more pages than have landed is taken to be mistaken.
+MAX_PLAUSIBLE_PAGES = 1_000_000
 
 
 def page_numbers(replies: DataFrame) -> DataFrame:
@@ -57,20 +59,50 @@ def summarise_crawls(numbers: DataFrame) -> DataFrame:
     )
 
 
+def landed_crawls(pages: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """The crawls of some pages, found without reading a body, but for `held` ones that have no new reply."""
+    crawls = pages.groupBy(*CRAWL).agg(F.count_distinct("page_id").alias("replies"))
+    return crawls if held is None else new_records(crawls, held, crawls.columns)
+
+
+def pages_of(pages: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The pages of some crawls. Their first run time is pushed into the scan, which skips the older archive."""
+    crawls = written(crawls.select(*CRAWL))
+    first_run = crawls.agg(F.min(F.unix_micros("run_ts"))).first()[0]
+    recent = pages.where(F.col("run_ts") >= F.timestamp_micros(F.lit(first_run).cast("bigint")))
+    return attach(recent, crawls, CRAWL, "left_semi")
+
+
+def _is_implausible() -> Column:
+    return F.col("expected_pages") - F.col("landed_pages") > MAX_PLAUSIBLE_PAGES
+
+
 @dataclass(frozen=True)
 class CrawlAudit:
-    """Landed `pages`, their distinct parsed `replies` without bodies, and their `page_numbers`. Begin with `of`."""
+    """Landed pages as `parsed`, their distinct `replies` without listings, and their `page_numbers`.
+
+    Begin with `of` or `with_listings`. Both parse each page once, where it lies, and shuffle only a few facts.
+    """
 
-    pages: DataFrame
+    parsed: DataFrame
     replies: DataFrame
     numbers: DataFrame
 
     @classmethod
     def of(cls, pages: DataFrame, *more_facts: Column) -> CrawlAudit:
-        """Parse landed pages once, where they lie; only the few facts needed of each are shuffled."""
-        facts = parse_pages(spread_documents(pages)).select(*REPLY_FACTS, *more_facts)
-        replies = checkpointed(drop_copies(facts, "page_id"))
-        return cls(pages, replies, checkpointed(page_numbers(replies)))
+        """Audit pages, keeping `more_facts` about each reply."""
+        return cls._of_parsed(parse_pages(spread_documents(pages)).select(*REPLY_FACTS, *more_facts))
+
+    @classmethod
+    def with_listings(cls, pages: DataFrame) -> CrawlAudit:
+        """Audit pages, and write their listings down for `listings_of`."""
+        copy_id = F.monotonically_increasing_id().alias("copy_id")
+        return cls._of_parsed(written(parse_pages(spread_documents(pages)).select(*REPLY_FACTS, copy_id, "listings")))
+
+    @classmethod
+    def _of_parsed(cls, parsed: DataFrame) -> CrawlAudit:
+        replies = checkpointed(drop_copies(parsed.drop("listings"), "page_id"))
+        return cls(parsed, replies, checkpointed(page_numbers(replies)))
 
     def counted_pages(self) -> DataFrame:
         """The one reply that stands for each page that a crawl needs."""
@@ -82,28 +114,37 @@ class CrawlAudit:
 
     def held_crawls(self) -> DataFrame:
         """The other crawls, each with a `reason`."""
-        reason = F.when(F.isnull("expected_pages"), "no_good_first_page").otherwise("missing_pages")
+        reason = (
+            F.when(F.isnull("expected_pages"), "no_good_first_page")
+            .when(_is_implausible(), "implausible_total")
+            .otherwise("missing_pages")
+        )
         held = summarise_crawls(self.numbers).where("not is_complete")
-        return held.select(*CRAWL, "expected_pages", "landed_pages", reason.alias("reason"))
+        return held.select(*CRAWL, "expected_pages", "landed_pages", "replies", reason.alias("reason"))
 
     def rejected_pages(self) -> DataFrame:
         """The pages that are not good, each with a `reason`."""
         return self.replies.dropna(subset="problem").select("page_id", *PAGE, F.col("problem").alias("reason"))
 
     def missing_pages(self) -> DataFrame:
-        """One row per page to fetch again. Without a good first page, only that one is known to be missing."""
-        last_page = F.coalesce("expected_pages", F.lit(1))
-        needed = explode_range(self.held_crawls(), last_page, "page_no").select(*CRAWL, F.col("page_no").cast("int"))
-        return needed.join(self.counted_pages(), PAGE, "left_anti")
+        """One row per page to fetch again. If the first page is bad or implausible, that is the only one."""
+        last_page = F.when(F.col("reason") == "missing_pages", F.col("expected_pages")).otherwise(1)
+        needed = explode_range(self.held_crawls(), last_page, "page_no").withColumn("page_no", F.expr("int(page_no)"))
+        landed = self.counted_pages().withColumn("reason", F.lit("missing_pages"))
+        return needed.join(landed, [*PAGE, "reason"], "left_anti").select(*PAGE)
 
     def listings_of(self, crawls: DataFrame) -> DataFrame:
         """The listings on the counted pages of some crawls."""
         wanted = attach(self.counted_pages(), crawls.select(*CRAWL), CRAWL, "left_semi").select("page_id")
-        return read_listings(self.pages.join(written(wanted), "page_id", "left_semi"), ["page_id", *PAGE])
+        copies = written(self.replies.join(wanted, "page_id", "left_semi").select("copy_id"))
+        return explode_listings(self.parsed.join(copies, "copy_id", "left_semi"), ["page_id", *PAGE])
 
 
 def check_completeness(pages: DataFrame, store: TableStore) -> DataFrame:
-    """Publish `pages_to_refetch`, and report on each crawl what it lacks and how many listings it has."""
+    """Publish `pages_to_refetch`, and report on each crawl what it lacks and how many listings it has.
+
+    A crawl that claims to lack more than `MAX_PLAUSIBLE_PAGES` is reported with its claim and null `missing_pages`.
+    """
     audit = CrawlAudit.of(pages, F.transform("listings", lambda item: integer_field(item, "ListingId")).alias("ids"))
     draft = store.draft()
     draft.replace("pages_to_refetch", audit.missing_pages())
@@ -123,7 +164,7 @@ def check_completeness(pages: DataFrame, store: TableStore) -> DataFrame:
         .select(
             *CRAWL,
             *_ANNOUNCED,
-            F.coalesce("missing_pages", F.array()).alias("missing_pages"),
+            F.when(_is_implausible(), None).otherwise(F.coalesce("missing_pages", F.array())).alias("missing_pages"),
             "is_complete",
             F.coalesce("listings", F.lit(0)).alias("listings"),
             "bad_pages",

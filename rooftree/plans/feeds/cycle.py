@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,14 @@ from rooftree.operators.joins import attach, new_records
 from rooftree.operators.mapping import ColumnRule, Control, Role, TableMapping
 from rooftree.operators.ordered import OrderedGroups, position
 from rooftree.operators.versions import HistoryLayout, build_history, is_current, merge_history
-from rooftree.plans.feeds.crawls import CRAWL, CrawlAudit
+from rooftree.plans.feeds.crawls import CRAWL, CrawlAudit, landed_crawls, pages_of
 from rooftree.plans.feeds.staging import FEED_LEAF_TYPES, flatten_listings, set_aside
 from rooftree.runtime import checkpointed, in_parallel, scratch_space, written
-from rooftree.schemas import BIGINT, INT, LISTING_ATTRIBUTES, RUN, SMALLINT, STRING, TIMESTAMP, schema_of, types_of
+from rooftree.schemas import BIGINT, INT, RENTAL_LISTINGS, RUN, SMALLINT, STRING, TIMESTAMP, schema_of, types_of
 from rooftree.sources.store import Draft, Release, TableStore
 
 _CRAWLS = schema_of(feed=STRING, search_id=BIGINT, run_ts=TIMESTAMP)
-_POSITION = ["page_no", "list_pos"]
+POSITION = ["page_no", "list_pos"]
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class FeedHistory:
     """How a feed's leaves become a history: the `mapping` onto the `tracked` columns.
 
     A listing without a value in one of the `required` columns is left out. Staging keeps every leaf,
-    unless `staged_paths` names the few that the mapping needs.
+    unless `staged_paths` names the few that the mapping needs. A `prefix` before the names of the
+    tables lets one store hold several histories of a feed.
     """
 
     feed: str
@@ -42,11 +44,17 @@ class FeedHistory:
     tracked: StructType
     required: Sequence[str]
     staged_paths: Mapping[str, DataType] | None = None
+    prefix: str = ""
+
+    @property
+    def name(self) -> str:
+        """What the names of its tables start with."""
+        return self.prefix + self.feed
 
     @property
     def table(self) -> str:
         """The name of the history table."""
-        return f"{self.feed}_search_history"
+        return f"{self.name}_search_history"
 
     @property
     def layout(self) -> HistoryLayout:
@@ -66,9 +74,24 @@ class FeedHistory:
         )
 
 
-def rental_history(control: Control) -> FeedHistory:
-    """The rental feed, mapped as the control table maps `rental_listings`."""
-    return FeedHistory("rental", control["rental_listings"], LISTING_ATTRIBUTES, ["id_listing_tm", "id_suburb_tm"])
+class MergedCrawls(NamedTuple):
+    """What merging some crawls did: their flat `staged` rows, and the `versions` that it wrote anew.
+
+    Versions with a key above `last_key` were opened. If `was_rewound`, a late crawl made some searches' versions
+    give way to new ones, and `versions` is the whole history.
+    """
+
+    staged: DataFrame
+    versions: DataFrame
+    last_key: int
+    was_rewound: bool
+
+
+def rental_history(control: Control, listings: StructType = RENTAL_LISTINGS) -> FeedHistory:
+    """The rental feed, mapped as the control table maps `rental_listings`, which has the columns of `listings`."""
+    mapping = control["rental_listings"]
+    tracked = StructType([listings[name] for name in mapping.loaded_columns(listings)])
+    return FeedHistory("rental", mapping, tracked, ["id_listing_tm", "id_suburb_tm"])
 
 
 RESIDENTIAL_HISTORY = FeedHistory(
@@ -110,80 +133,101 @@ RESIDENTIAL_HISTORY = FeedHistory(
 def run_feed_cycle(pages: DataFrame, store: TableStore, history: FeedHistory) -> Release:
     """Stage the complete crawls that the store hasn't seen and merge them into the feed's history.
 
-    Incomplete crawls are held back and close nothing. A rerun finds no new crawl and changes nothing.
+    Incomplete crawls are held back and close nothing. A rerun finds no new page, parses none and changes nothing.
     """
     draft = store.draft()
-    audit = CrawlAudit.of(pages.where(F.col("feed") == history.feed))
     with scratch_space(store.spark):
-        in_parallel(
-            store.spark,
-            partial(_load_new_crawls, draft, audit, history),
-            partial(set_aside, draft, history.feed, audit),
-        )
+        merge_new_crawls(pages, draft, history)
     return draft.publish()
 
 
+def merge_new_crawls(pages: DataFrame, draft: Draft, history: FeedHistory) -> MergedCrawls | None:
+    """The work of `run_feed_cycle` on a draft. Returns None if no crawl became complete."""
+    audit = CrawlAudit.with_listings(unread_pages(pages, draft, history))
+    if f"{history.name}_held_crawls" in draft and audit.replies.isEmpty():
+        return None
+    merged, _ = in_parallel(
+        draft.store.spark,
+        partial(_merge_complete_crawls, draft, audit, history),
+        partial(set_aside, draft, history.name, audit),
+    )
+    return merged
+
+
+def unread_pages(pages: DataFrame, release: Release, history: FeedHistory) -> DataFrame:
+    """The feed's pages, but for crawls that are loaded, or are held back and have no new page. No body is read."""
+    pages, held = pages.where(F.col("feed") == history.feed), f"{history.name}_held_crawls"
+    if held not in release:
+        return pages
+    loaded = release.read(f"{history.name}_loaded_crawls", _CRAWLS)
+    return pages_of(pages, new_records(landed_crawls(pages, release.read(held)), loaded, CRAWL))
+
+
 def read_feed_history(release: Release, history: FeedHistory) -> DataFrame:
     """A feed's history, with `version_no` counting from 1 per search and listing."""
     versions = OrderedGroups.bounded(release.read(history.table, history.schema), history.layout.natural_key, [RUN])
     return versions.scan(version_no=position()).frame().withColumn("version_no", F.col("version_no").cast("int"))
 
 
-def _load_new_crawls(draft: Draft, audit: CrawlAudit, history: FeedHistory) -> None:
-    ledger = f"{history.feed}_loaded_crawls"
+def _merge_complete_crawls(draft: Draft, audit: CrawlAudit, history: FeedHistory) -> MergedCrawls | None:
+    ledger = f"{history.name}_loaded_crawls"
     loaded = draft.read(ledger, _CRAWLS)
-    fresh = checkpointed(new_records(audit.complete_crawls(), loaded, CRAWL))
+    fresh = checkpointed(audit.complete_crawls())
     if fresh.isEmpty():
-        return
+        return None
     staged, _ = in_parallel(
         draft.store.spark,
         partial(_stage, draft, audit.listings_of(fresh), history),
         partial(draft.append, ledger, fresh),
     )
+    last_key, overtaken = draft.last_key(history.table, history.layout.surrogate_key), None
     if history.table in draft:
-        last_key = draft.last_key(history.table, history.layout.surrogate_key)
-        due = fresh.unionByName(_forget_overtaken_searches(draft, history, fresh, loaded))
-        stored = draft.read(history.table, settled=False)
+        overtaken = _forget_overtaken_searches(draft, history, fresh, loaded)
+        due = fresh if overtaken is None else fresh.unionByName(overtaken)
+        stored = conform(draft.read(history.table, settled=False), history.schema)
         recent = staged.where(F.col("run_label") >= due.agg(F.min(run_label("run_ts"))).first()[0])
-        sightings = _sightings(attach(recent, due, CRAWL, "left_semi"), history)
-        rows = merge_history(stored, written(sightings), _calendar(due), history.layout, last_key).rows
+        staged = attach(recent, due, CRAWL, "left_semi")
+        rows = merge_history(stored, written(_sightings(staged, history)), _calendar(due), history.layout, last_key).rows
     else:
         rows = conform(build_history(_sightings(staged, history), _calendar(fresh), history.layout), history.schema)
-    draft.revise(history.table, rows, settled=~is_current())
+    versions = draft.revise(history.table, rows, settled=~is_current())
+    return MergedCrawls(staged.withColumnRenamed("run_ts", RUN), versions, last_key, overtaken is not None)
 
 
 def _stage(draft: Draft, listings: DataFrame, history: FeedHistory) -> DataFrame:
     """Append listings to the feed's staging table, whose columns keep the types they were first given."""
-    table = f"{history.feed}_crawl_staging"
+    table = f"{history.name}_crawl_staging"
     labelled = listings.withColumn("run_label", run_label("run_ts"))
     if history.staged_paths:
         flat = pick_leaves(labelled, "listing", history.staged_paths)
     else:
         known = types_of(draft.read(table).drop(*labelled.columns, MISFITS).schema) if table in draft else {}
-        flat = flatten_listings(labelled, {**FEED_LEAF_TYPES.get(history.feed, {}), **known})
+        flat = flatten_listings(labelled, {**FEED_LEAF_TYPES.get(history.feed, {}), **known}, history.mapping.leaves)
     draft.append(table, flat, ["run_label"])
     return draft.read(table)
 
 
 def _sightings(staged: DataFrame, history: FeedHistory) -> DataFrame:
     """Each listing's first row in each crawl, mapped."""
-    keep = ["search_id", RUN, *_POSITION]
+    keep = ["search_id", RUN, *POSITION]
     mapped = history.mapping.project(staged.withColumnRenamed("run_ts", RUN), history.tracked, keep)
-    return first_per_key(mapped.dropna(subset=list(history.required)), [*history.layout.natural_key, RUN], _POSITION)
+    return first_per_key(mapped.dropna(subset=list(history.required)), [*history.layout.natural_key, RUN], POSITION)
 
 
 def _calendar(crawls: DataFrame) -> RunCalendar:
     return RunCalendar.per(crawls.withColumnRenamed("run_ts", RUN), ["search_id"])
 
 
-def _forget_overtaken_searches(draft: Draft, history: FeedHistory, fresh: DataFrame, loaded: DataFrame) -> DataFrame:
+def _forget_overtaken_searches(
+    draft: Draft, history: FeedHistory, fresh: DataFrame, loaded: DataFrame
+) -> DataFrame | None:
     """Clear the history of searches with a crawl that completed after a later one was loaded.
 
-    Returns their loaded crawls, which must be merged again.
+    Returns their loaded crawls, which must be merged again, or None if there is no such search.
     """
     oldest_new = fresh.groupBy("search_id").agg(F.min("run_ts").alias("oldest_new"))
     overtaken = attach(loaded, oldest_new, ["search_id"]).where("run_ts > oldest_new").select("search_id").distinct()
     if overtaken.isEmpty():
-        return loaded.limit(0)
+        return None
     draft.replace(history.table, attach(draft.read(history.table), overtaken, ["search_id"], "left_anti"))
     return attach(loaded, overtaken, ["search_id"], "left_semi")

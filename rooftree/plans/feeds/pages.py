@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.json_values import integer_field, is_object, list_field, parse_document, text_field
 from rooftree.functions.times import decode_wrapped_date
 from rooftree.operators.columns import compute_once
-from rooftree.operators.dedup import distinct_documents
+from rooftree.operators.dedup import distinct_documents, drop_copies, spread_documents
 
 
 def is_success() -> Column:
@@ -28,7 +28,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     `problem` is null for a good page and otherwise says what is wrong with it.
     """
-    parsed = compute_once(pages, _reply=parse_document("body"), listings=list_field("_reply", "List"))
+    reply = parse_document("body", pages.sparkSession)
+    parsed = compute_once(pages, _reply=reply, listings=list_field("_reply", "List"))
     total, size = F.col("total_count"), F.col("page_size")
     problem = (
         F.when(~is_success(), "bad_status")
@@ -40,7 +41,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("total_count", integer_field("_reply", "TotalCount"))
         .withColumn("problem", problem)
-        .withColumn("expected_pages", F.when(F.isnull("problem"), F.greatest(F.lit(1), F.ceil(total / size))))
+        .withColumn("expected_pages", F.when(F.isnull("problem"), F.expr("(greatest(total_count, 1) - 1) div page_size + 1")))
         .drop("_reply")
     )
 
@@ -76,5 +77,6 @@ def headline_records(listings: Column) -> Column:
 
 def listing_records(pages: DataFrame) -> DataFrame:
     """The `headline_records` of every distinct readable page, whether or not its crawl is complete."""
-    parsed = parse_pages(distinct_documents(pages.where(is_success()), "page_id"))
-    return parsed.select("page_id", "feed", "run_ts", F.inline(headline_records(F.col("listings"))))
+    parsed = parse_pages(spread_documents(pages.where(is_success())))
+    records = compute_once(parsed, records=headline_records(F.col("listings"))).select("page_id", "feed", "run_ts", "records")
+    return drop_copies(records, "page_id").select("page_id", "feed", "run_ts", F.inline("records"))

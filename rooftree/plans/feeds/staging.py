@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from rooftree.functions.times import SECOND, floor_time
+from rooftree.operators.columns import cast_columns
 from rooftree.operators.dedup import first_per_key
-from rooftree.operators.flatten import discover_columns, gather_leaves, spread_leaves
-from rooftree.operators.keys import assign_consecutive_keys
-from rooftree.plans.feeds.crawls import CrawlAudit
+from rooftree.operators.flatten import discover_columns, gather_leaves, number_text, spread_leaves
+from rooftree.operators.joins import attach, missing_records
+from rooftree.operators.keys import assign_consecutive_keys, max_key
+from rooftree.plans.feeds.crawls import CRAWL, PAGE, CrawlAudit, landed_crawls, pages_of
 from rooftree.plans.warehouse.job import Warehouse
-from rooftree.plans.warehouse.snapshots import latest_run
-from rooftree.runtime import checkpointed, in_parallel
-from rooftree.schemas import BIGINT, RENTAL_LEAF_TYPES, RUN
-from rooftree.sources.store import Draft, TableStore
+from rooftree.plans.warehouse.snapshots import latest_run, rows_of_runs, run_manifests
+from rooftree.runtime import checkpointed, in_parallel, scratch_space
+from rooftree.schemas import BIGINT, DELIVERY_COLUMNS, RENTAL_LEAF_TYPES, RUN, types_of
+from rooftree.sources.landing import landed_so_far
+from rooftree.sources.store import Draft, Release, TableStore
+
+# The columns that staging tables have besides the leaves.
+BOOKKEEPING = (*DELIVERY_COLUMNS, *PAGE, "page_id", "list_pos", "leaf_count", "run_label", "reason", "extracted_rows")
 
 # Leaves that only rentals have.
 _TENANCY_LEAVES = {"rentperweek", "maxtenants", "petsokay", "smokersokay", "availablefrom", "idealtenant", "whiteware"}
@@ -33,10 +40,16 @@ FEED_LEAF_TYPES: Mapping[str, Mapping[str, DataType]] = {
 }
 
 
-def flatten_listings(listings: DataFrame, leaf_types: Mapping[str, DataType]) -> DataFrame:
-    """Replace the variant `listing` by one column per leaf."""
-    gathered = checkpointed(gather_leaves(listings, "listing"))
-    return spread_leaves(gathered, discover_columns(gathered, leaf_types))
+def flatten_listings(listings: DataFrame, leaf_types: Mapping[str, DataType], wanted: Collection[str] = ()) -> DataFrame:
+    """Replace the variant `listing` by one column per leaf. No leaf, however odd, is lost or stops the job."""
+    gathered = checkpointed(gather_leaves(listings, "listing", BOOKKEEPING))
+    return spread_leaves(gathered, discover_columns(gathered, leaf_types, wanted, strict=False))
+
+
+def _comparable(leaf: Column) -> Column:
+    has_spellings = (leaf["kind"] == "number") & ~leaf["is_integer"]
+    value = F.when(has_spellings, number_text(leaf["value"])).otherwise(leaf["value"])
+    return F.array(leaf["name"], leaf["kind"], value)
 
 
 def stage_latest(audit: CrawlAudit, leaf_types: Mapping[str, DataType]) -> DataFrame:
@@ -46,8 +59,8 @@ def stage_latest(audit: CrawlAudit, leaf_types: Mapping[str, DataType]) -> DataF
     """
     latest = audit.complete_crawls().groupBy("feed", "search_id").agg(F.max("run_ts").alias("run_ts"))
     filled = F.filter("leaves", lambda leaf: leaf["kind"] != "null")
-    content = F.to_json(F.transform(filled, lambda leaf: F.array(leaf["name"], leaf["kind"], leaf["value"])))
-    gathered = gather_leaves(audit.listings_of(latest), "listing").withColumn("_digest", F.sha2(content, 256))
+    digest = F.sha2(F.to_json(F.transform(filled, _comparable)), 256)
+    gathered = gather_leaves(audit.listings_of(latest), "listing", BOOKKEEPING).withColumn("_digest", digest)
     distinct = checkpointed(
         first_per_key(gathered, ["search_id", "_digest"], ["page_no", "list_pos"]).select(
             "search_id",
@@ -62,14 +75,29 @@ def stage_latest(audit: CrawlAudit, leaf_types: Mapping[str, DataType]) -> DataF
 
 
 def set_aside(draft: Draft, feed: str, audit: CrawlAudit) -> None:
-    """Record which pages and crawls were not loaded, and why."""
+    """Record which pages and crawls were not loaded, and why. What is recorded of crawls outside the audit stays."""
+
+    def record(table: str, rows: DataFrame) -> None:
+        others = missing_records(draft.read(table), audit.numbers, CRAWL) if table in draft else rows.limit(0)
+        draft.replace(table, rows.unionByName(others, allowMissingColumns=True))
+
     in_parallel(
         draft.store.spark,
-        partial(draft.replace, f"{feed}_rejected_pages", audit.rejected_pages()),
-        partial(draft.replace, f"{feed}_held_crawls", audit.held_crawls()),
+        partial(record, f"{feed}_rejected_pages", audit.rejected_pages()),
+        partial(record, f"{feed}_held_crawls", audit.held_crawls()),
     )
 
 
+def _pages_since_staged(pages: DataFrame, release: Release, feed: str) -> DataFrame:
+    """Leave out the crawls that cannot be a search's latest complete one, given what was staged and held before."""
+    if f"{feed}_latest" not in release:
+        return pages
+    crawls = checkpointed(landed_crawls(pages, release.read(f"{feed}_held_crawls")))
+    staged = release.read(f"{feed}_latest").select("search_id", RUN).distinct()
+    still_there = staged.intersect(crawls.select("search_id", floor_time("run_ts", SECOND)))
+    return pages_of(pages, attach(crawls, still_there, ["search_id"]).where(f"{RUN} is null or run_ts >= {RUN}"))
+
+
 def ingest_feed(
     pages: DataFrame,
     store: TableStore,
@@ -82,24 +110,54 @@ def ingest_feed(
 
     `leaf_types` fixes the types of further leaves. A dry run returns the rows and leaves the store alone.
     """
-    audit = CrawlAudit.of(pages.where(F.col("feed") == feed))
+    draft, table = store.draft(), f"{feed}_latest"
     declared = {**FEED_LEAF_TYPES.get(feed, {}), **(leaf_types or {})}
-    if dry_run:
-        return stage_latest(audit, declared)
-    table = f"{feed}_latest"
-    draft = store.draft()
-    in_parallel(
-        store.spark, lambda: draft.replace(table, stage_latest(audit, declared)), partial(set_aside, draft, feed, audit)
-    )
+    with scratch_space(store.spark):
+        audit = CrawlAudit.with_listings(_pages_since_staged(pages.where(F.col("feed") == feed), draft, feed))
+        if dry_run:
+            return stage_latest(audit, declared)
+        in_parallel(
+            store.spark,
+            lambda: draft.replace(table, stage_latest(audit, declared)),
+            partial(set_aside, draft, feed, audit),
+        )
     return draft.publish().read(table)
 
 
-def load_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Stage the rental feed and load it into the warehouse as one run; return that run's ledger entries.
+def as_one_run(latest: DataFrame, run: datetime | None, last_row_id: int = 0) -> DataFrame:
+    """Give the rows of `ingest_feed` the columns that make them one staging run.
 
     A search whose newest crawl is held back takes part with its last complete one, so its listings stay open.
     """
+    stamped = latest.withColumns({RUN: F.lit(run).cast("timestamp"), "landed_at": F.lit(datetime.now(UTC))})
+    return assign_consecutive_keys(stamped, "row_id", ["search_id", "page_no", "list_pos"], last_row_id)
+
+
+def load_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Stage the rental feed and load it into the warehouse as one run; return that run's ledger entries."""
     latest = ingest_feed(pages, warehouse.store, "rental")
     run = latest_run(latest)
-    stamped = latest.withColumn(RUN, F.lit(run).cast("timestamp"))
-    return warehouse.load_run(assign_consecutive_keys(stamped, "row_id", ["search_id", "page_no", "list_pos"]), run)
+    return warehouse.load_run(as_one_run(latest, run), run)
+
+
+def land_run(latest: DataFrame, folder: str) -> datetime | None:
+    """Land the rows of `ingest_feed` for loads that run separately, and return the run's time.
+
+    The rows go to `<folder>/rental_staging` as one run, and then its manifest to `<folder>/run_manifests`.
+    Neither is landed twice. A leaf keeps the type that it had in earlier runs.
+    """
+    spark, run = latest.sparkSession, latest_run(latest)
+
+    def landed(table: str) -> DataFrame:
+        return landed_so_far(spark, table, f"{folder}/{table}")
+
+    if run is None or not rows_of_runs(landed("run_manifests"), run).isEmpty():
+        return run
+    earlier = landed("rental_staging")
+    if rows_of_runs(earlier, run).isEmpty():
+        rows = as_one_run(latest, run, max_key(earlier, "row_id"))
+        own, settled = dict(rows.dtypes), types_of(earlier.schema)
+        changed = {name: kind for name, kind in settled.items() if name in own and own[name] != kind.simpleString()}
+        cast_columns(rows, changed).write.mode("append").parquet(f"{folder}/rental_staging")
+    run_manifests(rows_of_runs(landed("rental_staging"), run)).write.mode("append").parquet(f"{folder}/run_manifests")
+    return run

@@ -77,12 +77,18 @@ def test_columns_take_the_commonest_type_and_keep_misfits_aside(spark):
     )
 
 
-@pytest.mark.parametrize("document", [{"a_b": 1, "a": {"b": 2}}, {"A_b": 1, "a_B": None}, {"Id": 1}])
+@pytest.mark.parametrize("document", [{"a_b": 1, "a": {"b": 2}}, {"A_b": 1, "a_B": None}])
 def test_two_values_for_one_column_are_refused(spark, document):
-    with pytest.raises(LeafNameError, match="a_b|id"):
+    with pytest.raises(LeafNameError, match="a_b"):
         discover_columns(gather_leaves(_documents(spark, document), "doc"), {})
 
 
+def test_clashing_names_lose_no_leaf_unless_strict(spark):
+    gathered = gather_leaves(_documents(spark, {"Id": 1, "Leaf": {"Id": 2}, "a_b": 3, "a": {"b": 4}}), "doc")
+    [row] = spread_leaves(gathered, discover_columns(gathered, {}, strict=False)).collect()
+    assert row.asDict() == {"id": 0, "a_b": 3, "leaf_id": 1, "leaf_leaf_id": 2, "misfit_leaves": {"a_b COPY 1": "4"}}
+
+
 def test_picked_leaves_are_named_like_flattened_ones(spark):
     picked = pick_leaves(
         _documents(spark, {"Agency": {"Id": 7}, "Title": 5}), "doc", {"Agency.Id": BIGINT, "Title": STRING}

@@ -7,7 +7,7 @@ from rooftree.operators.flatten import LeafNameError
 from rooftree.plans.feeds import duckdb_sql as sql
 from rooftree.plans.feeds import queries
 from rooftree.plans.feeds.crawls import check_completeness
-from rooftree.plans.feeds.cycle import RESIDENTIAL_HISTORY, read_feed_history, run_feed_cycle
+from rooftree.plans.feeds.cycle import RESIDENTIAL_HISTORY, read_feed_history, rental_history, run_feed_cycle, unread_pages
 from rooftree.plans.feeds.staging import ingest_feed
 from tests.builders import at, listing, page, table
 from tests.compare import assert_matches_sql, assert_rows, each_query, rows_of
@@ -95,4 +95,52 @@ def test_the_cycle_is_incremental_and_puts_a_late_crawl_in_its_place(spark, stor
         [(7, 1, "a", at(0), at(1)), (7, 2, "b", at(1), at(2)), (7, 3, "c", at(2), END_OF_TIME), untouched],
     )
     assert_rows(land(), rows_of(completed))
+    assert store.read("rental_held_crawls").isEmpty()
     assert store.read("rental_crawl_staging").count() == 4
+
+
+def test_a_body_is_good_only_if_it_is_exactly_one_json_value(spark, store, configure):
+    configure("spark.sql.variant.allowDuplicateKeys", False)
+    # These replies are made up, and all but the first two are broken on purpose.
+    empty = '{"TotalCount":0,"List":[]}'
+    good = [f" {empty}\n", '{"TotalCount":1,"List":[{"ListingId":7,"Title":"a","Title":"b"}]}']
+    broken = [empty + tail for tail in ('{"Error":"timeout"}', "]", " }", ",0]", ',{"Error":1}', "x")]
+    pages = [page(number, number, [], body=body) for number, body in enumerate([*good, *broken])]
+    report = check_completeness(table(spark, "listing_pages", pages), store).orderBy("run_ts").collect()
+    assert [(row.is_complete, row.listings) for row in report] == [(True, 0), (True, 1), *[(False, 0)] * len(broken)]
+
+
+def test_an_absurd_total_is_reported_and_spoils_no_other_crawl(spark, store):
+    pages = [page(1, 0, [], total=10**9), page(2, 1, [], total=2**63 - 1), page(3, 2, [], total=11)]
+    report = check_completeness(table(spark, "listing_pages", pages), store)
+    assert_rows(
+        report.select("expected_pages", "missing_pages", "is_complete"),
+        [(200_000_000, None, False), (1_844_674_407_370_955_162, None, False), (3, [2, 3], False)],
+    )
+    assert_rows(store.read("pages_to_refetch").select("page_no"), [(1,), (1,), (2,), (3,)])
+
+
+def test_one_number_in_any_spelling_is_staged_once(spark, store):
+    rents = ["450", "450.0", "4.5e2", "450.50", "4505e-1", "9007199254740992", "9007199254740993"]
+    listings = ",".join(f'{{"ListingId":7,"RentPerWeek":{rent}}}' for rent in rents)
+    landed = table(spark, "listing_pages", [page(1, 0, [], body=f'{{"TotalCount":1,"List":[{listings}]}}')])
+    assert_rows(ingest_feed(landed, store, "rental", dry_run=True).select("list_pos"), [(0,), (3,), (5,), (6,)])
+
+
+def test_odd_leaves_stop_no_history_and_a_rerun_reads_only_new_pages(spark, store, control):
+    odd = listing(7, Title="a", Feed="own", Tags=[f"t{number}" for number in range(10_001)], A_b=1, a={"b": 2})
+    cut_off = page(3, 1, [], body='{"TotalCount":0,"List":[]}{"Error":"made up"}')
+    pages, history = [page(1, 0, [odd]), page(2, 0, [], status_code=500), cut_off], rental_history(control)
+    release = run_feed_cycle(table(spark, "listing_pages", pages), store, history)
+    assert_rows(release.read(history.table).select("id_listing_tm", "title", "is_current"), [(7, "a", 1)])
+
+    staging = release.read("rental_crawl_staging")
+    [(feed, own_feed, first_tag, others)] = staging.select("feed", "leaf_feed", "tags_0", "misfit_leaves").collect()
+    assert (feed, own_feed, first_tag, others["tags_10000"]) == ("rental", "own", "t0", "t10000")
+    assert sum(name.startswith("tags_") for name in (*staging.columns, *others)) == 10_001
+
+    def unread(*more):
+        return unread_pages(table(spark, "listing_pages", [*pages, *more]), release, history).select("page_id")
+
+    assert_rows(unread(cut_off), [])
+    assert_rows(unread(page(4, 0, []), page(5, 1, []), page(6, 2, [])), [(3,), (5,), (6,)])
