@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftree.operators.joins import attach
 from rooftree.runtime import checkpointed, local_frame
 from rooftree.schemas import BIGINT, schema_of
 
@@ -31,6 +32,13 @@ def assign_keys(rows: DataFrame, key: str, identity: Sequence[str], after: int =
     return in_lanes.withColumn(key, turn * KEY_LANES + F.col("_lane") + (after + 1)).drop("_lane")
 
 
+def keep_keys(rows: DataFrame, stored: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
+    """Give rows the key that their `identity` has in `stored`, and a higher one if it has none."""
+    known = attach(rows, stored.select(*identity, key), identity)
+    unseen = assign_keys(known.where(F.isnull(key)).drop(key), key, identity, max_key(stored, key))
+    return known.dropna(subset=key).unionByName(unseen)
+
+
 def assign_consecutive_keys(rows: DataFrame, key: str, order: Sequence[str], after: int = 0) -> DataFrame:
     """Number rows `after` + 1, `after` + 2 and so on in an `order` that has no ties.
 

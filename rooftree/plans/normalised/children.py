@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.text import empty_to_null
 from rooftree.operators.joins import attach
-from rooftree.operators.keys import assign_keys
+from rooftree.operators.keys import assign_keys, keep_keys
 from rooftree.schemas import AGENT_LEAVES
 
 AGENT_DETAILS = list(AGENT_LEAVES.values())
@@ -17,10 +17,19 @@ AGENT_DETAILS = list(AGENT_LEAVES.values())
 _PHOTO_PATH = r"/photos/([A-Za-z]+)/([0-9]+)\.[A-Za-z]+\z"
 
 
-def agent_dimension(agents: DataFrame) -> DataFrame:
-    """One row and key per distinct combination of agent details, with when it was last seen."""
-    distinct = agents.groupBy(*AGENT_DETAILS).agg(F.max("row_insert_date").alias("last_updated"))
-    return assign_keys(distinct, "id_agent", AGENT_DETAILS)
+def _keyed(rows: DataFrame, stored: DataFrame | None, key: str, identity: Sequence[str]) -> DataFrame:
+    return assign_keys(rows, key, identity) if stored is None else keep_keys(rows, stored, key, identity)
+
+
+def agent_dimension(agents: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One row and key per distinct combination of agent details, with when it was last seen.
+
+    The agents of a `stored` dimension stay, and keep their keys.
+    """
+    seen = agents.select(*AGENT_DETAILS, F.col("row_insert_date").alias("last_updated"))
+    seen = seen if stored is None else seen.union(stored.select(seen.columns))
+    distinct = seen.groupBy(*AGENT_DETAILS).agg(F.max("last_updated").alias("last_updated"))
+    return _keyed(distinct, stored, "id_agent", AGENT_DETAILS)
 
 
 def agent_links(agents: DataFrame, dimension: DataFrame, listing_key: Sequence[str]) -> DataFrame:
@@ -37,9 +46,11 @@ def with_photo_keys(photos: DataFrame) -> DataFrame:
     )
 
 
-def photo_types(keyed_photos: DataFrame) -> DataFrame:
-    """One `id_photo_type` per URL variant."""
-    variants = assign_keys(keyed_photos.select("url_name").dropna().distinct(), "id_photo_type", ["url_name"])
+def photo_types(keyed_photos: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One `id_photo_type` per URL variant. The `stored` types stay, and keep their keys."""
+    names = keyed_photos.select("url_name").dropna()
+    names = names if stored is None else names.union(stored.select("url_name"))
+    variants = _keyed(names.distinct(), stored, "id_photo_type", ["url_name"])
     return variants.selectExpr("int(id_photo_type) as id_photo_type", "url_name")
 
 

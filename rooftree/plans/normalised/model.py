@@ -1,140 +1,190 @@
-"""Building the whole normalised model of both feeds from landed pages."""
+"""Keeping the whole normalised model of both feeds up to date from landed pages.
+
+Each feed's own cycle stages the new crawls and merges them into a history. The model then takes from that only
+what changed, so a run costs what its crawls cost and every key stays as it is.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterable
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.functions.times import HOUR, floor_time
-from rooftree.operators.calendar import RunCalendar
+from rooftree.functions.times import HOUR, end_of_time, floor_time
 from rooftree.operators.columns import columns_matching
 from rooftree.operators.dedup import first_per_key
-from rooftree.operators.keys import assign_keys
+from rooftree.operators.flatten import leaves_matching
+from rooftree.operators.joins import children_of, matched_records, new_records
+from rooftree.operators.keys import keep_keys
 from rooftree.operators.mapping import ColumnRule, Role, TableMapping
-from rooftree.operators.reshape import melt
-from rooftree.operators.versions import HistoryLayout, build_history
-from rooftree.plans.feeds.crawls import CrawlAudit
-from rooftree.plans.feeds.staging import FEED_LEAF_TYPES, flatten_listings
+from rooftree.plans.feeds.cycle import POSITION, FeedHistory, MergedCrawls, merge_new_crawls
+from rooftree.plans.feeds.staging import FEED_LEAF_TYPES
 from rooftree.plans.geography.load import BRIDGE, DIMENSION, apply_documents
 from rooftree.plans.geography.places import suburb_locations
 from rooftree.plans.normalised.children import agent_dimension, agent_links, photo_links, photo_types, with_photo_keys
 from rooftree.plans.normalised.details import BRAND, agency_brands, split_versions
-from rooftree.plans.warehouse.loads import agent_rows
-from rooftree.runtime import checkpointed, in_parallel, scratch_space, written
-from rooftree.schemas import AGENCY_LEAVES, AGENT_LEAVES, LISTING_ATTRIBUTES, LISTING_FIELDS, RENTAL_LEAF_TYPES, RUN
-from rooftree.sources.store import Release, TableStore
+from rooftree.plans.warehouse.loads import NO_AGENT
+from rooftree.runtime import in_parallel, scratch_space, written
+from rooftree.schemas import AGENCY, AGENCY_LEAVES, AGENT_LEAVES, LISTING_ATTRIBUTES, LISTING_FIELDS, RUN
+from rooftree.sources.store import Draft, Release, TableStore
 
 DATA_SOURCE = "feed"
+# The names of the tables that the model is made from start with this.
+WORKING_PREFIX = "normalising_"
 
 _VERSION = "id_listing"
-_LISTING = ["feed", "search_id", "id_listing_tm"]
+_LISTING = ["search_id", "id_listing_tm"]
 _WRAPPED_DATES = {"start_date", "end_date", "note_date"}
+_ROLES = {"id_listing_tm": Role.NATURAL_KEY, **dict.fromkeys(_WRAPPED_DATES, Role.WRAPPED_DATE)}
 _LISTING_MAPPING = TableMapping(
     "listings",
     [
-        ColumnRule(field.leaf, field.column, Role.WRAPPED_DATE if field.column in _WRAPPED_DATES else Role.ATTRIBUTE)
-        for field in LISTING_FIELDS
+        ColumnRule(None, _VERSION, Role.SURROGATE_KEY),
+        *(ColumnRule(field.leaf, field.column, _ROLES.get(field.column, Role.ATTRIBUTE)) for field in LISTING_FIELDS),
     ],
 )
-_FIRST_AGENT = {column: f"agency_agents_0_{leaf}" for leaf, column in AGENT_LEAVES.items()}
 
 
-class _Extracted(NamedTuple):
-    """What the pages of both feeds hold, before it is split into tables."""
+class _News(NamedTuple):
+    """What one feed's new crawls hold, before it is split into tables."""
 
+    feed: str
+    merged: MergedCrawls
     versions: DataFrame
-    agencies: DataFrame
     agents: DataFrame
     photos: DataFrame
 
 
 def build_normalised_model(pages: DataFrame, documents: DataFrame, store: TableStore) -> Release:
-    """Rebuild the listing tables from all complete crawls, refresh geography, and publish all together.
+    """Merge the complete crawls that the store hasn't seen, refresh geography, and publish all tables together.
 
-    Each feed gets its `core`, `history`, `main_detail`, `site_detail`, `location`, `agent_bridge` and
-    `photo_key` tables, whose rows belong to a version, `id_listing`. The feeds share `agency_core`,
-    `agency_brand`, `agent`, `photo_type` and the geography. Listing keys hold within one release.
+    Each feed that has a crawl gets its `core`, `history`, `main_detail`, `site_detail`, `location`, `agent_bridge`,
+    `photo_key` and `irregular_photo` tables, whose rows belong to a version, `id_listing`. The feeds share
+    `agency_core`, `agency_brand`, `agent`, `photo_type` and the geography. Keys never change, except that a crawl
+    which completes late gives its search's versions new ones.
     """
     spark, draft = store.spark, store.draft()
     with scratch_space(spark):
-        found, _ = in_parallel(spark, partial(_extract, pages), partial(apply_documents, draft, documents))
-        draft.replace_all(_shared_tables(found))
-        for feed in FEED_LEAF_TYPES:
-            draft.replace_all({f"{feed}_{name}": rows for name, rows in _feed_tables(found, feed, draft).items()})
+        feeds = (partial(_read_news, pages, draft, feed) for feed in FEED_LEAF_TYPES)
+        _, *found = in_parallel(spark, partial(apply_documents, draft, documents), *feeds)
+        if found := [news for news in found if news]:
+            _update_shared_tables(draft, found)
+            in_parallel(spark, *(partial(_update_feed_tables, draft, news) for news in found))
     return draft.publish()
 
 
-def _extract(pages: DataFrame) -> _Extracted:
-    staged, versions = _stage_versions(pages)
-    sightings = _with_version(staged, versions)
-    parts = (_agencies(staged), _agents(sightings), _photos(sightings))
-    return _Extracted(versions, *in_parallel(pages.sparkSession, *(partial(written, rows) for rows in parts)))
+def _read_news(pages: DataFrame, draft: Draft, feed: str) -> _News | None:
+    history = FeedHistory(feed, _LISTING_MAPPING, LISTING_ATTRIBUTES, ["id_listing_tm"], prefix=WORKING_PREFIX)
+    merged = merge_new_crawls(pages, draft, history)
+    if merged is None:
+        return None
 
+    # A listing has at most one row per crawl, so these windows are small.
+    in_order = Window.partitionBy(*_LISTING).orderBy(RUN)
+    lineages = children_of(draft.read(history.table).select(*_LISTING, RUN, _VERSION), merged.versions.select(*_LISTING))
+    numbers = written(lineages.withColumn("version_no", F.row_number().over(in_order)))
 
-def _shared_tables(found: _Extracted) -> dict[str, DataFrame]:
-    branding = _branding(found.agencies)
-    return {
-        "agency_core": found.agencies.drop(*BRAND, *branding),
-        "agency_brand": agency_brands(found.agencies, branding),
-        "agent": agent_dimension(found.agents),
-        "photo_type": photo_types(found.photos),
-        "irregular_photo": found.photos.where("photo_key is null").select(_VERSION, "photo_url"),
-    }
+    children = merged.staged.withColumn("id_listing_tm", F.col("listingid")).select(
+        *_LISTING,
+        RUN,
+        *POSITION,
+        leaves_matching(merged.staged, r"agency_agents_\d+_\w+").alias("agents"),
+        F.map_values(leaves_matching(merged.staged, r"photourls_\d+")).alias("photos"),
+    )
+    sightings = first_per_key(children.dropna(subset="id_listing_tm"), [*_LISTING, RUN], POSITION)
+    opened_last = F.last(_VERSION, ignorenulls=True).over(in_order)
+    timeline = sightings.unionByName(numbers.drop("version_no"), allowMissingColumns=True)
+    sightings = written(timeline.withColumn(_VERSION, opened_last).dropna(subset="photos"))
 
+    photos = with_photo_keys(sightings.select(_VERSION, F.explode("photos").alias("photo_url")))
+    versions = merged.versions.join(numbers.select(_VERSION, "version_no"), _VERSION)
+    return _News(feed, merged, versions, _agents(sightings), photos)
 
-def _feed_tables(found: _Extracted, feed: str, shared: Release) -> dict[str, DataFrame]:
-    of_feed = F.col("feed") == feed
-    versions = found.versions.where(of_feed).withColumnRenamed("feed", "listing_type")
-    locations = suburb_locations(shared.read(DIMENSION), shared.read(BRIDGE))
-    return {
-        **split_versions(versions.withColumn("data_source", F.lit(DATA_SOURCE)), _VERSION, found.agencies, locations),
-        "history": versions.select(_VERSION, "search_id", "id_listing_tm", "version_no", "valid_from", "valid_to"),
-        "agent_bridge": agent_links(found.agents.where(of_feed), shared.read("agent"), [_VERSION]),
-        "photo_key": photo_links(found.photos.where(of_feed), shared.read("photo_type"), [_VERSION]),
-    }
 
+def _agents(sightings: DataFrame) -> DataFrame:
+    def leaf(name: str) -> Column:
+        return F.try_element_at("agents", F.replace(F.col("name_leaf"), F.lit("fullname"), F.lit(name)))
+
+    name_leaves = F.filter(F.map_keys("agents"), lambda name: name.rlike(r"\Aagency_agents_\d+_fullname\z"))
+    details = (leaf(name).alias(column) for name, column in AGENT_LEAVES.items())
+    slots = sightings.withColumn("name_leaf", F.explode(name_leaves))
+    agents = slots.select(_VERSION, *details, floor_time(RUN, HOUR).alias("row_insert_date"))
+    return agents.where(F.col("fullname") != NO_AGENT)
 
-def _stage_versions(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One flat row per listing and complete crawl, and the versions that these rows form."""
-    audit = CrawlAudit.of(pages.where(F.col("feed").isin(*FEED_LEAF_TYPES)))
-    crawls = checkpointed(audit.complete_crawls())
-    flat = flatten_listings(audit.listings_of(crawls).withColumnRenamed("run_ts", RUN), RENTAL_LEAF_TYPES)
-    identified = flat.withColumn("id_listing_tm", F.col("listingid")).dropna(subset="id_listing_tm")
-    staged = written(first_per_key(identified, [*_LISTING, RUN], ["page_no", "list_pos"]))
 
-    sightings = _LISTING_MAPPING.project(staged, LISTING_ATTRIBUTES, keep=["feed", "search_id", RUN])
-    calendar = RunCalendar.per(crawls.withColumnRenamed("run_ts", RUN), ["feed", "search_id"])
-    layout = HistoryLayout(_VERSION, _LISTING, LISTING_ATTRIBUTES.names)
-    return staged, written(build_history(sightings, calendar, layout))
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def _with_version(staged: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the version that each staged row belongs to. A listing has one row per crawl, so windows are small."""
-    opening = staged.join(versions.select(*_LISTING, RUN, _VERSION), [*_LISTING, RUN], "left")
-    last_opened = F.last(_VERSION, ignorenulls=True).over(Window.partitionBy(*_LISTING).orderBy(RUN))
-    return opening.withColumn(_VERSION, last_opened)
+def _stored(release: Release, table: str) -> DataFrame | None:
+    return release.read(table) if table in release else None
 
 
 def _branding(rows: DataFrame) -> list[str]:
     return columns_matching(rows.columns, r"agency_branding_\w+")
 
 
-def _agencies(staged: DataFrame) -> DataFrame:
-    newest = first_per_key(staged.dropna(subset="agency_id"), ["agency_id"], [F.desc(RUN), "page_id", "list_pos"])
-    leaves = newest.select(*AGENCY_LEAVES, *_branding(staged), floor_time(RUN, HOUR).alias("last_updated"))
-    return assign_keys(leaves.withColumnsRenamed(AGENCY_LEAVES), "id_agency", ["id_agency_tm"])
+def _update_agencies(draft: Draft, found: list[_News]) -> None:
+    """Each agency is as its newest sighting shows it, so a late crawl overwrites nothing newer."""
 
+    def mentions(staged: DataFrame) -> DataFrame:
+        branding = (F.col(name).cast("string") for name in _branding(staged))
+        seen = floor_time(RUN, HOUR).alias("last_updated")
+        rows = staged.dropna(subset="agency_id").select(*AGENCY_LEAVES, *branding, seen, RUN, "page_id", "list_pos")
+        return rows.withColumnsRenamed(AGENCY_LEAVES)
 
-def _agents(sightings: DataFrame) -> DataFrame:
-    names = columns_matching(sightings.columns, r"agency_agents_\d+_fullname")
-    slots = 1 + max(int(name.split("_")[2]) for name in names)
-    stamped = sightings.withColumn("row_insert_date", floor_time(RUN, HOUR))
-    return agent_rows(stamped, _FIRST_AGENT, slots, keep=["feed", _VERSION, "row_insert_date"])
+    stored, candidates = draft.read("agency_core", AGENCY), [mentions(news.merged.staged) for news in found]
+    if "agency_brand" in draft:
+        candidates.append(stored.join(draft.read("agency_brand"), ["id_agency", "id_agency_tm"]).drop("id_agency"))
+    order = [F.desc("last_updated"), F.desc(RUN), "page_id", "list_pos"]
+    newest = first_per_key(_stacked(candidates), ["id_agency_tm"], order).drop(RUN, "page_id", "list_pos")
+    agencies = written(keep_keys(newest, stored, "id_agency", ["id_agency_tm"]))
+    branding = _branding(agencies)
+    draft.replace_all({"agency_core": agencies.drop(*BRAND, *branding), "agency_brand": agency_brands(agencies, branding)})
 
 
-def _photos(sightings: DataFrame) -> DataFrame:
-    slots = columns_matching(sightings.columns, r"photourls_\d+")
-    return with_photo_keys(melt(sightings, ["feed", _VERSION], slots, "photo_url").distinct())
+def _update_shared_tables(draft: Draft, found: list[_News]) -> None:
+    dimensions = {
+        "agent": agent_dimension(_stacked(news.agents for news in found), _stored(draft, "agent")),
+        "photo_type": photo_types(_stacked(news.photos for news in found), _stored(draft, "photo_type")),
+    }
+    in_parallel(draft.store.spark, partial(_update_agencies, draft, found), partial(draft.replace_all, dimensions))
+
+
+def _update_feed_tables(draft: Draft, news: _News) -> None:
+    merged, is_opened = news.merged, F.col(_VERSION) > news.merged.last_key
+    locations = suburb_locations(draft.read(DIMENSION), draft.read(BRIDGE))
+    split = partial(split_versions, key=_VERSION, agencies=draft.read("agency_core"), locations=locations)
+
+    def revise(name: str, rows: DataFrame) -> None:
+        if merged.was_rewound:
+            draft.restore([f"{news.feed}_{name}"], draft.store.release(0))
+        draft.revise(f"{news.feed}_{name}", rows, settled=F.col("valid_to") != end_of_time())
+
+    def extend(name: str, rows: DataFrame, may_repeat: bool) -> None:
+        table = f"{news.feed}_{name}"
+        if merged.was_rewound:
+            draft.replace(table, matched_records(draft.read(table), merged.versions, [_VERSION]))
+        if may_repeat and table in draft:
+            rows = new_records(rows, children_of(draft.read(table), merged.versions.select(_VERSION)), rows.columns)
+        draft.append(table, rows)
+
+    origin = {"listing_type": F.lit(news.feed), "data_source": F.lit(DATA_SOURCE)}
+    with_validity = {
+        "core": split(news.versions.withColumns(origin))["core"],
+        "history": news.versions.select(_VERSION, *_LISTING, "version_no", "valid_from", "valid_to"),
+    }
+    details = {name: rows for name, rows in split(merged.versions.where(is_opened)).items() if name != "core"}
+    links = {
+        "agent_bridge": agent_links(news.agents, draft.read("agent"), [_VERSION]),
+        "photo_key": photo_links(news.photos, draft.read("photo_type"), [_VERSION]),
+        "irregular_photo": news.photos.where("photo_key is null").select(_VERSION, "photo_url").distinct(),
+    }
+    in_parallel(
+        draft.store.spark,
+        *(partial(revise, name, rows) for name, rows in with_validity.items()),
+        *(partial(extend, name, rows, name in links) for name, rows in (details | links).items()),
+    )

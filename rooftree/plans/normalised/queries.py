@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftree.operators.joins import attach
 from rooftree.plans.geography.places import suburb_locations
 from rooftree.plans.normalised import children, details
-from rooftree.plans.normalised.model import build_normalised_model
+from rooftree.plans.normalised.model import WORKING_PREFIX, build_normalised_model
 from rooftree.runtime import checkpointed
 from rooftree.sources.data_folder import read_table, read_tables, trial_store
 
@@ -24,6 +24,7 @@ def load_normalised_model(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (
         release.read(name).selectExpr(f"'{name}' as table_name", "count(*) as row_count")
         for name in release.table_names
+        if not name.startswith(WORKING_PREFIX)
     )
     return reduce(DataFrame.union, counts)
 

@@ -76,7 +76,6 @@ def test_the_whole_model_is_linked_by_its_keys(spark, store):
     def of_both_feeds(name):
         return titled("rental", name).union(titled("residential", name))
 
-    assert len(store.current().table_names) == 23
     core = titled("rental", "core").join(read("agency_brand"), "id_agency")
     assert_rows(
         core.select("title", "version_no", "is_current", "agency_branding_textcolor"),
@@ -88,6 +87,37 @@ def test_the_whole_model_is_linked_by_its_keys(spark, store):
     )
     shown = of_both_feeds("photo_key").join(read("photo_type"), "id_photo_type")
     assert_rows(shown.select("title", "photo_key", "url_name"), [("a", "11", "full"), ("sale", "11", "thumb")])
-    assert_rows(read("irregular_photo").select("photo_url"), [("odd",)])
+    assert_rows(read("rental_irregular_photo").select("photo_url"), [("odd",)])
     assert read("rental_location").join(read("location_bridge"), "id_location").count() == 2
     assert_rows(read("residential_location").select("id_location"), [(None,)])
+
+
+def test_later_and_late_crawls_are_merged_and_keys_stay(spark, store):
+    def crawl(hour, title, agent, search_id=1):
+        agency = {"Id": 3, "Name": f"as of {hour}", "Agents": [{"FullName": agent}]}
+        return page(10 * search_id + hour, hour, [listing(7, Title=title, Agency=agency)], search_id=search_id)
+
+    def after(*pages):
+        read = build_normalised_model(table(spark, "listing_pages", pages), table(spark, "locality_docs"), store).read
+        versions = read("rental_core").join(read("rental_main_detail"), "id_listing", "full")
+        links = versions.join(read("rental_agent_bridge"), "id_listing", "full").join(read("agent"), "id_agent")
+        return {
+            (row.title, row.version_no, row.fullname): (row.id_listing, row.id_agent, row.id_agency) for row in links.collect()
+        }
+
+    first = after(crawl(0, "a", "Ann"), crawl(0, "far", "Ann", search_id=2))
+    second = after(crawl(2, "a", "Bo"), crawl(3, "c", "Ann"))
+    assert first.items() <= second.items() and second.keys() - first.keys() == {("a", 1, "Bo"), ("c", 2, "Ann")}
+    third = after(crawl(1, "b", "Cy"))
+    assert third.keys() == {("a", 1, "Ann"), ("b", 2, "Cy"), ("a", 3, "Bo"), ("c", 4, "Ann"), ("far", 1, "Ann")}
+    assert third["far", 1, "Ann"] == first["far", 1, "Ann"]
+    assert_rows(store.read("agency_core").select("agency_name"), [("as of 3",)])
+    assert_rows(store.read("rental_core").groupBy("is_current").count(), [(0, 3), (1, 2)])
+
+
+def test_every_version_of_the_samples_has_one_row_in_each_detail_table(spark, small_dir):
+    counts = dict(queries.load_normalised_model(spark, small_dir).collect())
+    assert len(counts) == 24
+    for feed in ("rental", "residential"):
+        parts = ("history", "main_detail", "site_detail", "location")
+        assert {counts[f"{feed}_{part}"] for part in parts} == {counts[f"{feed}_core"]} != {0}
