@@ -14,12 +14,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 import rooftree
+from rooftree import plans
 from rooftree.operators.mapping import Control
-from rooftree.plans.exports.database_sync import SETTINGS_PREFIX, configured_database, mirror_history
+from rooftree.plans.exports.database_sync import SETTINGS_PREFIX, configured_database, mirror_table
 from rooftree.plans.exports.documents import publish_documents
 from rooftree.plans.feeds.crawls import check_completeness
 from rooftree.plans.feeds.cycle import RESIDENTIAL_HISTORY, rental_history, run_feed_cycle
-from rooftree.plans.feeds.staging import FEED_LEAF_TYPES, ingest_feed, load_pages
+from rooftree.plans.feeds.staging import FEED_LEAF_TYPES, ingest_feed, land_run, load_pages
 from rooftree.plans.geography.load import refresh_geography
 from rooftree.plans.history.rebuild import backfill
 from rooftree.plans.history.upkeep import close_lapsed, compact, repair, rewrite_history
@@ -27,13 +28,14 @@ from rooftree.plans.normalised.model import build_normalised_model
 from rooftree.plans.quality.staging import screen_staging
 from rooftree.plans.rates.ingest import ingest_rates
 from rooftree.plans.warehouse.job import Warehouse
-from rooftree.plans.warehouse.ledger import LEDGER, LEDGER_SCHEMA, ledger_by_run
+from rooftree.plans.warehouse.ledger import HISTORY, LEDGER, LEDGER_SCHEMA, ledger_by_run
 from rooftree.plans.warehouse.loads import DEFAULT_AGENT_SLOTS
 from rooftree.plans.warehouse.migrations import migrate
 from rooftree.plans.warehouse.snapshots import rows_of_runs
 from rooftree.schemas import RUN, TABLES
 from rooftree.session import build_session
 from rooftree.sources.csv_archive import write_archive
+from rooftree.sources.database import Database
 from rooftree.sources.landing import FILE_FORMATS, read_landed, stream_landed
 from rooftree.sources.store import TableStore
 from rooftree.streaming import pages as page_streams
@@ -42,6 +44,7 @@ from rooftree.streaming.runs import load_whole_runs
 
 Handler = Callable[["Call"], DataFrame | None]
 
+_JDBC = "jdbc"
 _MENDS = {"repair": repair, "compact": compact, "close-lapsed": close_lapsed}
 _STORE_STREAMS = {
     "listing-records": ("listing_pages", page_streams.append_listing_records),
@@ -58,13 +61,16 @@ def _run_time(text: str) -> datetime:
 
 
 _OPTIONS = {
-    "input": {"required": True, "help": "the landed files to read"},
-    "format": {"choices": FILE_FORMATS, "default": "parquet", "help": "the format of landed files"},
+    "input": {"required": True, "help": "the landed files, or the database table, to read"},
+    "format": {"choices": [*FILE_FORMATS, _JDBC], "default": "parquet", "help": "the format of the input"},
     "store": {"required": True, "help": "the folder of the table store"},
-    "control": {"required": True, "help": "the control table, in Parquet"},
+    "control": {"required": True, "help": "the control table"},
+    "control-format": {"choices": [*FILE_FORMATS, _JDBC], "default": "parquet", "help": "its format"},
     "documents": {"required": True, "help": "the landed locality documents"},
     "manifests": {"required": True, "help": "the folder in which run manifests land"},
     "archive": {"required": True, "help": "the folder of the CSV archive"},
+    "land": {"help": "also land the rows and their manifest in this folder, for loads that run separately"},
+    "target": {"help": "the name of the table in the database, if it differs"},
     "feed": {"required": True, "choices": sorted(FEED_LEAF_TYPES)},
     "table": {"required": True, "help": "the table's name"},
     "run": {"required": True, "type": _run_time, "help": "the run time in ISO form; UTC unless it has an offset"},
@@ -81,7 +87,8 @@ _OPTIONS = {
     "output": {"help": "a new folder to write the result to, as Parquet"},
 }
 _LANDED = ("input", "format")
-_WAREHOUSE = ("store", "control", "agent-slots", "partial")
+_CONTROL = ("control", "control-format")
+_WAREHOUSE = ("store", *_CONTROL, "agent-slots", "partial")
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
@@ -92,12 +99,27 @@ class Call:
         self.spark = spark
         self.args = args
 
+    def read(self, table: str, location: str, source_format: str) -> DataFrame:
+        """Files or a database table as a declared table."""
+        if source_format == _JDBC:
+            return self.database().read_as(self.spark, location, table)
+        return read_landed(self.spark, table, location, source_format)
+
+    def database(self) -> Database:
+        """The SQL database that the session's settings name."""
+        database = configured_database(self.spark)
+        if database is None:
+            raise SystemExit(f"Set {SETTINGS_PREFIX}url")
+        return database
+
     def landed(self, table: str) -> DataFrame:
         """The input as a batch of a declared table."""
-        return read_landed(self.spark, table, self.args.input, self.args.format)
+        return self.read(table, self.args.input, self.args.format)
 
     def landing(self, table: str) -> DataFrame:
         """The input as a stream of a declared table."""
+        if self.args.format == _JDBC:
+            raise SystemExit("A stream follows a folder; use a batch command to read a database")
         return stream_landed(self.spark, table, self.args.input, self.args.format)
 
     def store(self) -> TableStore:
@@ -106,7 +128,7 @@ class Call:
 
     def control(self) -> Control:
         """The control table."""
-        return Control.read(read_landed(self.spark, "control_map", self.args.control))
+        return Control.read(self.read("control_map", self.args.control, self.args.control_format))
 
     def warehouse(self) -> Warehouse:
         """The four listing tables of the store."""
@@ -137,10 +159,12 @@ def _check_pages(call: Call) -> DataFrame:
     return check_completeness(call.landed("listing_pages"), call.store()).where("not is_complete")
 
 
-@_command("ingest-feed", *_LANDED, "store", "feed", "dry-run")
+@_command("ingest-feed", *_LANDED, "store", "feed", "land", "dry-run")
 def _ingest_feed(call: Call) -> DataFrame:
     """Replace a feed's flat staging table from landed pages."""
     staging = ingest_feed(call.landed("listing_pages"), call.store(), call.args.feed, dry_run=call.args.dry_run)
+    if call.args.land and not call.args.dry_run:
+        land_run(staging, call.args.land)
     return staging.groupBy(RUN).count()
 
 
@@ -150,10 +174,11 @@ def _load_pages(call: Call) -> DataFrame:
     return load_pages(call.landed("listing_pages"), call.warehouse())
 
 
-@_command("rental-cycle", *_LANDED, "store", "control")
+@_command("rental-cycle", *_LANDED, "store", *_CONTROL)
 def _rental_cycle(call: Call) -> None:
     """Merge new rental crawls into the history of each search."""
-    run_feed_cycle(call.landed("listing_pages"), call.store(), rental_history(call.control()))
+    history = rental_history(call.control(), call.store().read(HISTORY, TABLES[HISTORY]).schema)
+    run_feed_cycle(call.landed("listing_pages"), call.store(), history)
 
 
 @_command("residential-cycle", *_LANDED, "store")
@@ -193,7 +218,7 @@ def _catch_up(call: Call) -> DataFrame:
     return ledger_by_run(rows_of_runs(call.store().read(LEDGER, LEDGER_SCHEMA), *runs)).orderBy(RUN)
 
 
-@_command("backfill", *_LANDED, "store", "control")
+@_command("backfill", *_LANDED, "store", *_CONTROL)
 def _backfill(call: Call) -> None:
     """Rebuild the listing history from archived staging runs."""
     backfill(call.landed("rental_staging"), call.control(), call.store())
@@ -213,8 +238,8 @@ def _migrate(call: Call) -> None:
 
 @_command("normalise", *_LANDED, "documents", "store")
 def _normalise(call: Call) -> None:
-    """Build the normalised model of both feeds from landed pages."""
-    documents = read_landed(call.spark, "locality_docs", call.args.documents, call.args.format)
+    """Merge new crawls of both feeds into the normalised model."""
+    documents = call.read("locality_docs", call.args.documents, call.args.format)
     build_normalised_model(call.landed("listing_pages"), documents, call.store())
 
 
@@ -230,13 +255,10 @@ def _publish_documents(call: Call) -> None:
     publish_documents(call.store())
 
 
-@_command("mirror", "store", "table")
+@_command("mirror", "store", "table", "target")
 def _mirror(call: Call) -> None:
-    """Mirror the listing history into a table of the SQL database in the session's settings."""
-    database = configured_database(call.spark)
-    if database is None:
-        raise SystemExit(f"Set {SETTINGS_PREFIX}url")
-    mirror_history(call.store().read("rental_listings"), database, call.args.table)
+    """Mirror a table of the store, with all its columns, into the SQL database in the session's settings."""
+    mirror_table([call.store().read(call.args.table)], call.database(), call.args.target or call.args.table)
 
 
 @_command("stream", *_LANDED, "store", "job", "every")
@@ -246,7 +268,7 @@ def _stream(call: Call) -> None:
     start(call.landing(table), call.store(), call.args.every).awaitTermination()
 
 
-@_command("stream-agencies", *_LANDED, "store", "control", "every")
+@_command("stream-agencies", *_LANDED, "store", *_CONTROL, "every")
 def _stream_agencies(call: Call) -> None:
     """Keep the agency dimension current as staging rows land."""
     rows, mapping = call.landing("rental_staging"), call.control()["agency"]
@@ -287,8 +309,8 @@ def _query(call: Call) -> DataFrame | None:
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all `queries` modules."""
-    names = [found.name for found in pkgutil.walk_packages(rooftree.__path__, "rooftree.")]
+    """The public functions of the `queries` modules of all plans."""
+    names = [found.name for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")]
     return {
         name: function
         for module in (importlib.import_module(name) for name in names if name.endswith(".queries"))

@@ -1,27 +1,15 @@
-"""Mirroring the listing history into a SQL database."""
+"""Mirroring warehouse tables into a SQL database."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.operators.versions import is_current
-from rooftree.plans.history.views import VERSION
 from rooftree.sources.database import Database
 
 SETTINGS_PREFIX = "spark.rooftree.jdbc."
-MIRRORED_COLUMNS = (
-    VERSION,
-    "id_listing_tm",
-    "title",
-    "rent_per_week",
-    "bedrooms",
-    "latitude",
-    "has_gallery",
-    "start_date",
-    "is_current",
-)
 
 
 class SyncError(RuntimeError):
@@ -42,23 +30,32 @@ def configured_database(spark: SparkSession) -> Database | None:
     return Database(url, settings) if url else None
 
 
-def mirror_history(
-    history: DataFrame,
+def mirror_table(
+    parts: Sequence[DataFrame],
     database: Database,
     table: str,
     column_types: Mapping[str, str] | None = None,
     attempts: int = 2,
 ) -> None:
-    """Replace a table's content by the closed versions, then append the current ones.
+    """Replace a table's content by the first of `parts`, with all its columns, then append the others by name.
 
     A task that commits just before its executor is lost runs again and doubles its rows. So the table
     is counted afterwards, and loaded anew if the count is off.
     """
-    rows = history.select(*MIRRORED_COLUMNS)
-    expected = rows.count()
+    first, *others = parts
+    expected = sum(part.count() for part in parts)
     for _ in range(attempts):
-        database.replace(table, rows.where(~is_current()), column_types)
-        database.append(table, rows.where(is_current()).select(*sorted(MIRRORED_COLUMNS)))
-        if database.count(history.sparkSession, table) == expected:
+        database.replace(table, first, column_types)
+        for part in others:
+            database.append(table, part)
+        if database.count(first.sparkSession, table) == expected:
             return
     raise SyncError(f"{table} doesn't hold the {expected} rows that were written to it")
+
+
+def mirror_history(
+    history: DataFrame, database: Database, table: str, column_types: Mapping[str, str] | None = None
+) -> None:
+    """Replace a table's content by the closed versions, then append the current ones."""
+    current = history.where(is_current()).select(*sorted(history.columns))
+    mirror_table([history.where(~is_current()), current], database, table, column_types)

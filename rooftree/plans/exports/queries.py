@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.operators.columns import conform
-from rooftree.plans.exports.database_sync import MIRRORED_COLUMNS, SETTINGS_PREFIX, configured_database, mirror_history
+from rooftree.plans.exports.database_sync import SETTINGS_PREFIX, configured_database, mirror_history
 from rooftree.plans.exports.documents import SOURCE_TABLES, publish_documents
 from rooftree.plans.history.views import VERSION
 from rooftree.runtime import is_local, new_folder
@@ -14,6 +14,18 @@ from rooftree.sources.csv_archive import read_archive, write_archive
 from rooftree.sources.data_folder import read_table, trial_store
 from rooftree.sources.database import Database
 
+MIRRORED_COLUMNS = (
+    VERSION,
+    "id_listing_tm",
+    "title",
+    "rent_per_week",
+    "bedrooms",
+    "latitude",
+    "has_gallery",
+    "start_date",
+    "is_current",
+)
+
 
 def archive_snapshots_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every staging run as CSV, restore the archive, and show some of its columns."""

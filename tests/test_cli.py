@@ -1,7 +1,11 @@
 import pytest
 
 from rooftree.cli import main, named_queries
-from rooftree.sources.data_folder import table_path
+from rooftree.plans.exports.database_sync import SETTINGS_PREFIX
+from rooftree.sources.data_folder import read_table, table_path
+from rooftree.sources.database import Database
+from tests.builders import at, frame, listing, page, table
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -31,6 +35,34 @@ def test_from_an_empty_folder_to_a_report(spark, run, store, tmp_path):
     assert totals[0] > totals[1] > 0
 
 
+def test_extraction_feeds_a_load_that_runs_separately(spark, small_dir, store, tmp_path):
+    pages, landing = str(tmp_path / "pages"), tmp_path / "landing"
+    extract = ["ingest-feed", "--input", pages, "--store", str(tmp_path / "feeds"), "--feed", "rental", "--land", str(landing)]
+    for new_pages in ([page(1, 0, [listing(7, Title="a", Size=1)])], [page(2, 1, [listing(7, Title="b", Size=1.5)])], []):
+        table(spark, "listing_pages", new_pages).write.mode("append").parquet(pages)
+        main(extract, spark)
+    assert_rows(spark.read.parquet(str(landing / "run_manifests")), [(at(0, 5), 1), (at(1, 5), 1)])
+
+    control = table_path(small_dir, "control_map")
+    main(["catch-up", "--input", str(landing / "rental_staging"), "--control", control, "--store", store.root], spark)
+    assert_rows(store.read("rental_listings").select("title", "is_current"), [("a", 0), ("b", 1)])
+
+
+def test_a_load_reads_from_a_database_and_any_table_is_mirrored_whole(spark, small_dir, store, configure):
+    database = Database.in_memory()
+    configure(SETTINGS_PREFIX + "url", database.url)
+    columns = "Row_Id int, job_run_datetime timestamp, ListingId int, SuburbId int, Title string, Agency_Id int"
+    database.append("staged", frame(spark, columns, [(1, at(0, 5), 7, 1, "é", 3), (2, at(0, 5), 8, 1, None, None)]))
+    database.append("control_rows", read_table(spark, small_dir, "control_map"))
+    sources = ["--input", "staged", "--format", "jdbc", "--control", "control_rows", "--control-format", "jdbc"]
+    main(["catch-up", *sources, "--store", store.root], spark)
+    assert_rows(store.read("rental_listings").select("id_listing_tm", "title"), [(7, "é"), (8, None)])
+
+    for name in ("rental_listings", "agency"):
+        main(["mirror", "--store", store.root, "--table", name], spark)
+        assert_rows(database.read_as(spark, name, name), rows_of(store.read(name)))
+
+
 def test_an_adopted_table_can_be_shown(run, capsys):
     run("adopt", input="agency", table="agency")
     run("show", table="agency")
@@ -38,7 +70,7 @@ def test_an_adopted_table_can_be_shown(run, capsys):
 
 
 def test_an_unknown_query_lists_the_known_ones(spark, small_dir):
-    with pytest.raises(SystemExit, match="stream_rent_alerts"):
+    with pytest.raises(SystemExit, match="rent_outliers"):
         main(["query", "--name", "nothing", "--data", small_dir], spark)
 
 
