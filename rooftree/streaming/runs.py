@@ -25,11 +25,6 @@ INBOX = "staging_inbox"
 _READY_NOTE = "runs made whole by the last batch"
 
 
-def run_manifests(staging: DataFrame) -> DataFrame:
-    """The manifests that an extraction lands for the runs it has finished."""
-    return staging.groupBy(RUN).agg(F.count_distinct("row_id").alias("extracted_rows"))
-
-
 def whole_runs(inbox: DataFrame) -> list[datetime]:
     """The runs whose manifest has landed, and as many distinct rows as it names."""
     counted = inbox.groupBy(RUN).agg((F.count_distinct("row_id") >= F.max("extracted_rows")).alias("is_whole"))

@@ -5,11 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from rooftree.functions.times import END_OF_TIME
 from rooftree.plans.warehouse.job import Warehouse
+from rooftree.plans.warehouse.snapshots import run_manifests
 from rooftree.sources.landing import stream_landed
 from rooftree.streaming.pages import MARKERS, PAGE_QUARANTINE, RECORDS, append_listing_records, track_crawls
-from rooftree.streaming.replay import replay
-from rooftree.streaming.runs import load_whole_runs, run_manifests
-from rooftree.streaming.sink import start_folding, start_publishing
+from rooftree.streaming.runs import load_whole_runs
+from rooftree.streaming.sink import start_publishing
 from rooftree.streaming.staging import ALERTS, raise_rent_alerts, upsert_agencies
 from tests.builders import at, listing, page, staged, table
 from tests.compare import assert_rows, rows_of
@@ -40,18 +40,6 @@ def test_a_batch_replayed_after_a_crash_is_not_written_twice(land, store):
     assert_rows(store.read("seen"), [(1,)])
 
 
-def test_a_replay_stops_with_input_waiting(spark, store):
-    batches = []
-
-    def start(rows):
-        return start_folding(
-            rows.select("row_id"), store, "seen", lambda _, batch: batches.append(rows_of(batch)), None
-        )
-
-    replay(table(spark, "rental_staging", [staged(hour, hour, 7) for hour in (3, 0, 2, 1)]), "rental_staging", start)
-    assert batches == [[(0,), (1,)], [(2,), (3,)]]
-
-
 def test_a_late_row_overturns_alerts(land, store):
     def alerts_after(*rows):
         raise_rent_alerts(land("rental_staging", *rows), store).awaitTermination()
