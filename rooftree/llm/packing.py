@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rooftree.llm.configurations import choose_configurations
 from rooftree.llm.documents import whole_text
 from rooftree.llm.ragged import Ragged, ranges
-from rooftree.llm.tasks import Columns, map_chunks, with_computed
+from rooftree.llm.tasks import Columns, map_chunks, spare_name, with_computed
 from rooftree.llm.tokenizing import TEXT_CHUNK_SIZE, DocumentTokenizer
 from rooftree.operators.keys import assign_consecutive_keys
 from rooftree.runtime import written
@@ -81,9 +81,10 @@ def pack(pieces: DataFrame, capacity: int, size_groups: int = SIZE_GROUPS) -> Da
 
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length is an error. Pieces
     of equal length take their places in order of `doc_id` and `piece`, and repeated rows each get their own.
+    The pieces are written down once; only these three columns are sorted.
     """
-    row = F.col("row")
-    pieces = written(pieces.select(F.struct("*").alias("row"), "length", "doc_id", "piece"))
+    key = spare_name()
+    pieces = written(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting_length).count().collect())
     if None in histogram:
@@ -91,12 +92,14 @@ def pack(pieces: DataFrame, capacity: int, size_groups: int = SIZE_GROUPS) -> Da
 
     runs = np.array(plan_packing(histogram, capacity, size_groups), np.int64).reshape(-1, len(Run._fields))
     plan = pieces.sparkSession.sparkContext.broadcast(runs)
-    ranked = assign_consecutive_keys(pieces, "rank", ["length", "doc_id", "piece"], after=-1)
-    placed = with_computed(
-        ranked, [F.col("rank")], lambda ranks: find_places(plan.value, ranks.to_numpy()), "sequence_id long, offset long"
-    )
-    place = row.withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return placed.select(place.alias("row")).select("row.*")
+    order = ["length", "doc_id", "piece", key]
+    ranked = assign_consecutive_keys(pieces.select(order), "rank", order, after=-1)
+
+    def place(ranks: pa.Array) -> Columns:
+        return find_places(plan.value, ranks.to_numpy())
+
+    places = with_computed(ranked, [F.col("rank")], place, "sequence_id long, offset long")
+    return pieces.join(places.select(key, "sequence_id", "offset"), key).drop(key)
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:

@@ -28,16 +28,15 @@ def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFr
     return spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", *more_columns)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 word-BPE tokens, with a checksum of its ids."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """Documents as word-BPE `ids`, cut to fit a sequence, with a checksum of each piece."""
     tokenizer = DocumentTokenizer(docs.sparkSession, vocabulary_path("word_bpe_49k.json"), end_id=0)
-    pieces = cut_pieces(docs, tokenizer, SEQUENCE_LENGTH)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return cut_pieces(docs, tokenizer, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing layout of all documents."""
-    return packing_layout(_documents(spark, data_dir))
+    """Where each piece of each document lies in as few sequences of 2,048 tokens as could be found."""
+    return pack(document_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_LENGTH)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
