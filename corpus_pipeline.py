@@ -7,15 +7,19 @@ empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.llm.exact_repeats import remove_repeats
 from rooftree.llm.jaccard import Similarity, drop_near_duplicates
 from rooftree.llm.language import UNDETERMINED, LanguageIdentifier
+from rooftree.llm.packing import build_sequences, pack
 from rooftree.llm.quality import clean_lines
-from rooftree.llm.queries import packing_layout
+from rooftree.llm.queries import SEQUENCE_LENGTH, document_pieces
 from rooftree.runtime import written
+from rooftree.session import build_session
 from rooftree.sources.data_folder import table_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -55,8 +59,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, a null text as an empty one, and give each of its pieces a place in a sequence."""
-    return packing_layout(docs)
+    """Tokenise every row, a null text as an empty one, and return its pieces with their ids and places."""
+    return pack(document_pieces(docs), SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -74,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    build_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
