@@ -21,8 +21,9 @@ from rooftree.llm.words import Words, find_words, is_space
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
-# A sentence's last mark in Latin, CJK, Arabic, Indic, Armenian or Ethiopic script, then quotes, brackets or a footnote.
-SENTENCE_END = r"""[.!?:…。！？؟۔।։።](["'”’»«“)\]」』\s\x{A0}]|\[\d+\])*$"""
+# A sentence's last mark in Latin, Arabic, Indic, Armenian, Ethiopic or CJK script, then quotes, brackets or a footnote.
+_CLOSERS = r"""(["'”’»«“)\]」』]|\[\d+\])*"""
+SENTENCE_END = rf"([.!?…؟۔।։።]{_CLOSERS}([\s\x{{A0}}]|$)|[。！？]{_CLOSERS})"
 # What stands between the entries of a menu or a breadcrumb trail.
 MENU_SEPARATOR = r"\|| [>»›·•/] "
 # Links and buttons that make up a whole line.
@@ -53,6 +54,8 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_lost_share: float = 0.5
 
+    # A line is a fragment if more than this share of it follows its last full sentence.
+    max_unfinished_share: float = 0.5
     # A line is noise if it has `min_marks` symbols and exclamation marks, and more than this many per word.
     min_marks: int = 4
     max_marks_per_word: float = 0.5
@@ -69,7 +72,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules(), text: str
 
     Lines end at line feeds. A line with a word is removed if it breaks a rule of
 
-    - punctuation: it doesn't end as a sentence does, or is thick with symbols and exclamation marks;
+    - punctuation: most of it is no finished sentence, or is thick with symbols and exclamation marks;
     - navigation: it is a menu, a breadcrumb trail or a lone link;
     - boilerplate: it is a short notice, or repeats an earlier line of the document.
 
@@ -132,7 +135,9 @@ def _matches(lines: pa.Array, pattern: str) -> np.ndarray:
 
 def _badly_punctuated(rules: QualityRules, lines: pa.Array, n_words: np.ndarray, marks: np.ndarray) -> np.ndarray:
     noisy = (marks >= rules.min_marks) & (marks > rules.max_marks_per_word * n_words)
-    return (n_words > 0) & (noisy | ~_matches(lines, SENTENCE_END))
+    open_ended = pc.if_else(_matches(lines, rf"({SENTENCE_END}|:)\s*$"), "", lines)
+    unfinished = pc.binary_length(pc.replace_substring_regex(open_ended, f"^.*{SENTENCE_END}", "")).to_numpy()
+    return (n_words > 0) & (noisy | (unfinished > rules.max_unfinished_share * pc.binary_length(lines).to_numpy()))
 
 
 def _is_navigation(rules: QualityRules, lines: pa.Array, n_words: np.ndarray) -> np.ndarray:

@@ -50,7 +50,8 @@ def test_odd_rows_are_measured_one_by_one(spark):
     ],
 )
 def test_each_rule_removes_its_lines(spark, rule, lines):
-    good = [prose("first", 40), "", 'She said: "Yes!"', "Yes.", "Yes.", "Prices rose by 5% to $450.[2]", prose(2, 90)]
+    good = [prose("first", 40), "", 'She said: "Yes!"', "Yes.", "Yes.", "Prices rose by 5% to $450.[2]", "これです。"]
+    good += ["It has:", f"{prose(2, 90)} See example.org"]
     [row] = records(clean_lines(frame(spark, [(1, "\n".join([*good[:3], *lines, *good[3:]]))])))
     assert (row["clean_text"], row[f"n_{rule}_lines"], row["kept"]) == ("\n".join(good), 3, True)
 
