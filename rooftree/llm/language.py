@@ -37,8 +37,9 @@ DISCOUNT = 0.75
 # Every model backs off to the same uniform choice among so many characters.
 ALPHABET_SIZE = 1 << 16
 CALIBRATION_FOLDS = 10
-# At least this share of a language's own unseen texts passes its threshold.
+# A threshold lets at least this share of a language's own unseen texts pass, and lies so many bits above their median.
 OWN_TEXTS_ACCEPTED = 0.99
+LEAST_MARGIN = 1.0
 
 _SPACE = ord(" ")
 _GRAMS_AT_ONCE = 1 << 21
@@ -189,7 +190,8 @@ def _distinct_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, R
         encoded = pc.dictionary_encode(hash_windows(part, order)[starts])
         numbers, examples = encoded.indices.to_numpy().astype(np.intp), np.empty(len(encoded.dictionary), np.intp)
         examples[numbers] = starts
-        yield part[examples[:, None] + np.arange(order)], Ragged(numbers, np.clip(symbols.offsets - done, 0, len(starts)))
+        occurrences = Ragged(numbers, np.clip(symbols.offsets - done, 0, len(starts)))
+        yield part[examples[:, None] + np.arange(order)], occurrences
         done += len(starts)
 
 
@@ -281,7 +283,7 @@ def _calibrate(unseen: DataFrame, models: CharacterModels) -> np.ndarray:
         return rows["step"].to_numpy()[totals.searchsorted(share * totals[-1])] / _STEPS_PER_BIT
 
     def threshold(model: int) -> float:
-        medians = quantile(model, True, 0.5, math.inf), quantile(model, False, 0.5, math.log2(ALPHABET_SIZE))
-        return max(sum(medians) / 2, quantile(model, True, OWN_TEXTS_ACCEPTED, math.inf))
+        own, foreign = quantile(model, True, 0.5, math.inf), quantile(model, False, 0.5, math.log2(ALPHABET_SIZE))
+        return max((own + foreign) / 2, own + LEAST_MARGIN, quantile(model, True, OWN_TEXTS_ACCEPTED, math.inf))
 
     return np.array([threshold(model) for model in range(len(languages))])

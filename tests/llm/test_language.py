@@ -79,7 +79,8 @@ def test_odd_rows(spark, identifier):
 def test_models_stay_within_their_bound(labelled):
     small = LanguageIdentifier.fit(labelled, max_grams=400)
     assert 200 < sum(len(level.grams.keys) for levels in small.models.levels.values() for level in levels) <= 400
-    assert list(small.judge(pa.array([prose("new", 30, letters) for letters in LETTERS.values()]))["lang_pred"]) == list(LETTERS)
+    texts = pa.array([prose("new", 30, letters) for letters in LETTERS.values()])
+    assert list(small.judge(texts)["lang_pred"]) == list(LETTERS)
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -97,6 +98,7 @@ def test_an_empty_table_teaches_nothing(spark):
 def test_the_query_is_accurate_on_held_out_documents(spark, data_dir):
     labels = {row["doc_id"]: row["lang"] for row in sample_table(data_dir).to_pylist()}
     found = records(document_languages(spark, data_dir))
-    assert {row["doc_id"]: row["held_out"] for row in found} == {key: zlib.crc32(b"%d" % key) % 5 == 0 for key in labels}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in labels}
+    assert {row["doc_id"]: row["held_out"] for row in found} == held_out
     right = [row["lang_pred"] == labels[row["doc_id"]] and not row["rejected"] for row in found if row["held_out"]]
     assert sum(right) >= 0.99 * len(right)
