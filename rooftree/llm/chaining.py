@@ -72,11 +72,12 @@ class _FenwickTree:
 
 
 def chain_matches(matches: Sequence[Match], rules: PassageRules) -> list[list[Match]]:
-    """Disjoint chains that ascend in both texts, best first, from matches that strictly ascend in the first.
+    """Disjoint chains that ascend in both texts, best first.
 
     The cost of a gap is a term for its end less a term for its start. The tree, ordered by source position,
     therefore finds each match's best predecessor without trying them all.
     """
+    matches = sorted(matches, key=lambda match: (match[0], -match[1]))
     source_positions = sorted({source for _, source in matches})
     tree = _FenwickTree(len(source_positions))
     scores, predecessors = [], []
@@ -117,7 +118,8 @@ def align_chain(chain: Sequence[Match], words: list[int], source: list[int], rul
         if worst is None or gap_edits[worst] <= rules.max_gap_edits:
             before = words[max(start - margin, 0) : start], source[max(source_start - margin, 0) : source_start]
             back, source_back, back_edits = _extend(before[0][::-1], before[1][::-1], rules)
-            ahead, _, ahead_edits = _extend(words[stop : stop + margin], source[source_stop : source_stop + margin], rules)
+            after = words[stop : stop + margin], source[source_stop : source_stop + margin]
+            ahead, _, ahead_edits = _extend(*after, rules)
             edits = back_edits + sum(gap_edits[first:last]) + ahead_edits
             passage = Passage(start - back, stop + ahead, source_start - source_back, edits)
             if passage.stop - passage.start < rules.min_words:

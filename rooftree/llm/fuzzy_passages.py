@@ -1,7 +1,9 @@
 """Removing passages that repeat an earlier one with small edits: seed, chain, align.
 
 1. Every text yields a few seeds, hashes of short runs of words. Each seed is joined to its *first* occurrence in
-   the corpus, so a passage that a million documents share makes a million matches and not their square.
+   the corpus, so a passage that a million documents share makes a million matches and not their square. It is also
+   joined to the first occurrence that goes on with the same words, so that short phrases which came earlier
+   elsewhere cannot hide a passage that is made of them.
 2. The matches between two texts are chained.
 3. Each chain is aligned word by word with the blocks of its source that it needs. Blocks are cut once, however
    many documents ask for them.
@@ -61,10 +63,12 @@ def remove_fuzzy_passages(
 
 
 def _find_chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    schema = f"target {_TEXT}, seeds array<struct<seed: long, position: int>>"
+    schema = f"target {_TEXT}, seeds array<struct<seed: long, context: long, position: int>>"
     seeds = written(map_chunks(texts, partial(_seeds, rules), schema)).select("target.*", F.inline("seeds"))
     shared = seeds.groupBy("seed").count().where("count > 1")
     seeds = written(attach(seeds, shared, ["seed"], "left_semi"))
+    seeds = seeds.select("doc_id", "variant", "position", F.explode(F.array("seed", "context")).alias("seed"))
+    seeds = seeds.dropna(subset="seed")
 
     place = F.struct(F.struct("doc_id", "variant").alias("text"), "position")
     firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"))
@@ -73,7 +77,7 @@ def _find_chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
         attach(seeds, firsts, ["seed"], "inner")
         .where(place != F.col("first"))
         .groupBy(F.struct("doc_id", "variant").alias("target"), F.col("first.text").alias("source"))
-        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+        .agg(F.collect_set(match).alias("matches"))
     )
     schema = f"target {_TEXT}, source {_TEXT}, matches binary, first_block int, last_block int"
     return map_chunks(pairs.select("matches", "target", "source"), partial(_chains, rules), schema, 1 << 17)
@@ -102,18 +106,35 @@ def _hashed_words(texts: Ragged) -> tuple[Words, Ragged]:
 
 
 def _seeds(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
+    """Each text's seeds. A `context` is as long as is sure to lie inside a passage, after the passage's first seed."""
     _, words = _hashed_words(Ragged.from_binary(chunk["text"]))
     grams = scramble(hash_windows(words.values, rules.seed_words))
+    places = _seed_places(grams, words, rules)
+    starts, owners = places.values, places.owners
+
+    context_words = max(rules.min_words - rules.seed_window + 1, rules.seed_words)
+    totals = np.append(0, np.cumsum(scramble(grams).view(np.int64)))
+    contexts = totals.take(starts + context_words - rules.seed_words + 1, mode="clip") - totals[starts]
+    columns = {
+        "seed": grams[starts].view(np.int64),
+        "context": pa.array(contexts, mask=starts + context_words > words.offsets[owners + 1]),
+        "position": starts - words.offsets[owners],
+    }
+    seeds = pa.ListArray.from_arrays(places.offsets, pa.record_batch(columns).to_struct_array())
+    return {"target": chunk["target"], "seeds": seeds}
+
+
+def _seed_places(grams: np.ndarray, words: Ragged, rules: PassageRules) -> Ragged:
+    """Where the least gram of each window lies. In text that stammers, that is once per window and not per word."""
     least = sliding_minimum(grams, rules.seed_window)
     counts = np.maximum(words.lengths - rules.seed_words - rules.seed_window + 2, 0)
     windows = Ragged(ranges(words.offsets[:-1], counts), offsets_of(counts))
     fresh = least[windows.values] != least[windows.values - 1]
     fresh[windows.offsets[:-1][counts > 0]] = True
-    windows = windows.where(fresh)
-    places = windows.values + grams[windows.values[:, None] + np.arange(rules.seed_window)].argmin(axis=1)
-    columns = [grams[places].view(np.int64), places - words.offsets[windows.owners]]
-    seeds = pa.ListArray.from_arrays(windows.offsets, pa.StructArray.from_arrays(columns, ["seed", "position"]))
-    return {"target": chunk["target"], "seeds": seeds}
+    age = windows.values - np.maximum.accumulate(windows.values * fresh)
+    windows = windows.where(age % rules.seed_window == 0)
+    within = grams[windows.values[:, None] + np.arange(rules.seed_window)].argmin(axis=1)
+    return Ragged(windows.values + within, windows.offsets)
 
 
 def _chains(rules: PassageRules, pairs: pa.RecordBatch) -> Columns:
@@ -173,7 +194,8 @@ def _cut_out(rules: PassageRules, content: pa.Array, chains: pa.Array, blocks: p
     removed = Spans(*np.array(word_spans, np.int64).reshape(-1, 3).T).merged()
     owners, starts, stops = removed
     first_words, first_bytes = words.offsets[owners], texts.offsets[owners]
-    spans = Spans(owners, words.starts[first_words + starts] - first_bytes, words.stops[first_words + stops - 1] - first_bytes)
+    byte_starts, byte_stops = words.starts[first_words + starts], words.stops[first_words + stops - 1]
+    spans = Spans(owners, byte_starts - first_bytes, byte_stops - first_bytes)
     return {
         "n_words": hashes.lengths,
         "n_removed_words": Ragged(stops - starts, removed.offsets(len(texts))).sums(),

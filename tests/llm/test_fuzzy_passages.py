@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from rooftree.llm.chaining import PassageRules, chain_matches, edit_distance
 from rooftree.llm.fuzzy_passages import remove_fuzzy_passages
 from rooftree.llm.queries import deduplicated_passages
+from tests.compare import assert_rows
 from tests.llm.corpus import (
     edited,
     frame,
@@ -36,12 +37,12 @@ def test_edit_distance(left, right, limit):
 
 
 @settings(max_examples=200)
-@given(st.dictionaries(st.integers(0, 200), st.integers(0, 200), min_size=1, max_size=25))
-def test_the_first_chain_is_the_best_of_all(sources):
-    rules, matches = PassageRules(gap_cost=0.25, max_gap_words=1000), sorted(sources.items())
+@given(st.sets(st.tuples(st.integers(0, 100), st.integers(0, 100)), min_size=1, max_size=25))
+def test_the_first_chain_is_the_best_of_all(places):
+    rules, matches = PassageRules(gap_cost=0.25, max_gap_words=1000), sorted(places)
     scores = {}
     for match in matches:
-        before = [other for other in scores if other[1] < match[1]]
+        before = [other for other in scores if other[0] < match[0] and other[1] < match[1]]
         scores[match] = 8 + max([0, *(scores[other] - 0.25 * (sum(match) - sum(other)) for other in before)])
 
     chains = chain_matches(matches, rules)
@@ -98,6 +99,14 @@ def test_odd_rows_and_a_passage_that_most_documents_share(spark):
             assert (row["clean_text"], row["passages"]) == (row["text"] or "", [])
 
 
+def test_phrases_that_came_earlier_hide_no_passage_that_is_made_of_them(spark):
+    words = prose("patchwork", 50).split()
+    phrases = [f"{prose(start, 20)} {' '.join(words[start : start + 25])} {prose(-start, 21)}" for start in range(26)]
+    docs = frame(spark, enumerate([*phrases, " ".join(words), " ".join(words)]))
+    cut = remove_fuzzy_passages(docs).where("n_removed_words > 0")
+    assert_rows(cut.select("doc_id", "n_removed_words"), [(27, 50)])
+
+
 def test_an_empty_table(spark):
     assert records(remove_fuzzy_passages(frame(spark, []))) == []
 
@@ -116,5 +125,6 @@ def test_the_query_removes_what_repeats_exactly_and_spares_what_shares_nothing(s
         assert repeated[8] or found[doc_id]["text"] == text
         # A text that only stammers a few words has too few distinct seeds to chain.
         if len(set(words)) > len(words) / 4:
-            repeated_words, missed_words = repeated_words + len(repeated[50]), missed_words + len(repeated[50] - removed)
+            repeated_words += len(repeated[50])
+            missed_words += len(repeated[50] - removed)
     assert missed_words <= 0.002 * repeated_words
