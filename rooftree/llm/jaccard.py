@@ -10,16 +10,17 @@ overlap of two rows. Bounds that follow from the sizes of rows keep nearly all o
    itself and the block's most typical row. That connects a family of near copies in linear work.
 4. Only rows that this leaves apart from the typical one are multiplied with all bands of their block.
 
-No link is lost: the pairs that are skipped either fail a bound or are connected already.
+No link is lost: the pairs that are skipped either fail a bound or are connected already. `similar_pairs` lists
+the links themselves, and so multiplies all bands of a block with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ _SCREEN_DIVISOR = 12
 # Columns with more rows than this are multiplied as dense panels.
 _SPARSE_COLUMN_ROWS = 8
 _PANEL_COLUMNS = 2048
+_TILES_PER_BATCH = 32
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,13 @@ class Similarity:
         return overlap * (100 + self.percent) >= self.percent * (size + other_size)
 
 
+class SimilarPairs(NamedTuple):
+    """The `pairs` of linked texts, and the documents that are `members` of each text."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def link_similar(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -89,6 +98,35 @@ def link_similar(
     return attach(keyed, rows, [key]).withColumns(result).drop(key, found)
 
 
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    band_rows: int = BAND_ROWS,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> SimilarPairs:
+    """Every link between different texts, each of which is represented by the least id that has it.
+
+    `pairs` has `left_id`, `right_id` (not the smaller), `overlap` and `jaccard`; `members` has each row's `doc_id`
+    and its `representative_id`. Exact copies are members of one text and no pairs. Odd rows count as in
+    `link_similar`, which is far cheaper for a large family of near copies.
+    """
+    texts = _texts(docs, doc_id, text)
+    with written_steps(docs.sparkSession):
+        rows, matrix = _rows_and_matrix(texts, similarity)
+        rows = checkpointed(rows)
+        tiled = _in_tiles(_block_members(matrix, band_rows), _band("bands"), F.col("bands"))
+        links = _multiply(tiled.withColumn("label", F.col("row")), matrix, partial(_all_links, similarity)).distinct()
+        for end in ("label", "linked"):
+            links = attach(links, rows.selectExpr(f"row as {end}", f"struct(doc_id, size) as {end}_text"), [end])
+        left, right = F.least("label_text", "linked_text"), F.greatest("label_text", "linked_text")
+        jaccard = F.col("overlap") / (left["size"] + right["size"] - F.col("overlap"))
+        pairs = links.select(left["doc_id"], right["doc_id"], "overlap", jaccard)
+        pairs = checkpointed(pairs.toDF("left_id", "right_id", "overlap", "jaccard"))
+    members = attach(texts.drop("text"), rows.selectExpr("digest", "doc_id as least_id"), ["digest"])
+    return SimilarPairs(pairs, members.selectExpr("doc_id", "coalesce(least_id, doc_id) as representative_id"))
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -119,14 +157,17 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return texts.withColumn("digest", digest(F.col("text")))
 
 
+def _rows_and_matrix(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each distinct text with a word as `digest`, least `doc_id`, `size` and `row`; and the `_shared_matrix`."""
+    rows = written(_distinct_rows(texts, similarity))
+    return rows.drop("lowest", "needed"), written(_shared_matrix(texts, written(_screen(rows)), similarity))
+
+
 def _grouped_rows(docs: DataFrame, similarity: Similarity, band_rows: int, doc_id: str, text: str) -> DataFrame:
-    """Each distinct text with a word: `digest`, least `doc_id`, `size`, `component` and its `component_id`."""
-    texts = _texts(docs, doc_id, text)
+    """The rows, each with its `component` and the least id in that, `component_id`."""
     with written_steps(docs.sparkSession):
-        rows = written(_distinct_rows(texts, similarity))
-        matrix = written(_shared_matrix(texts, written(_screen(rows)), similarity))
-        components = _connect(matrix, similarity, band_rows)
-        rows = attach(rows.select("digest", "doc_id", "size", "row"), components, ["row"])
+        rows, matrix = _rows_and_matrix(_texts(docs, doc_id, text), similarity)
+        rows = attach(rows, _connect(matrix, similarity, band_rows), ["row"])
         rows = rows.withColumn("component", F.coalesce("component", "row"))
         least_ids = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         return checkpointed(attach(rows, least_ids, ["component"], "inner"))
@@ -174,7 +215,8 @@ def _distinct_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _screen(rows: DataFrame) -> DataFrame:
     """The rows that may have a partner, with the `key` of one document that has their text."""
     columns = rows.select("row", F.explode("lowest").alias("column")).groupBy("column")
-    private = columns.agg(F.count("*").alias("rows"), F.min("row").alias("row")).where("rows = 1").groupBy("row").count()
+    columns = columns.agg(F.count("*").alias("rows"), F.min("row").alias("row"))
+    private = columns.where("rows = 1").groupBy("row").count()
     spare = F.size("lowest") - F.col("needed")
     rows = rows.select("row", row_key(F.col("doc_id"), F.col("digest")).alias("key"), spare.alias("spare"))
     return attach(rows, private, ["row"]).where("coalesce(count, 0) <= spare").select("key", "row")
@@ -223,50 +265,69 @@ def _place_row(similarity: Similarity, entries: pa.RecordBatch) -> dict[str, Any
     }
 
 
-def _connect(matrix: DataFrame, similarity: Similarity, band_rows: int) -> DataFrame:
-    """The `component` of each `row` that has a link."""
+def _band_count(counted: Column, band_rows: int) -> Column:
+    entries = F.sum(F.when(counted, F.col("n_columns")))
+    return F.ceil(F.greatest(F.count_if(counted) / band_rows, entries / BAND_ENTRIES))
 
-    def band_count(counted: Column) -> Column:
-        entries = F.sum(F.when(counted, F.col("n_columns")))
-        return F.ceil(F.greatest(F.count_if(counted) / band_rows, entries / BAND_ENTRIES))
 
-    def band(count: str) -> Column:
-        return F.pmod(F.xxhash64("row"), F.col(count))
+def _band(count: str) -> Column:
+    return F.pmod(F.xxhash64("row"), F.col(count))
 
-    def multiply(tiled: DataFrame) -> DataFrame:
-        filled = attach(tiled, matrix.select("row", "size", "columns"), ["row"], "inner")
-        return written(map_groups(filled, "tile", partial(_link_tiles, similarity), "label long, linked long"))
 
+def _block_members(matrix: DataFrame, band_rows: int) -> DataFrame:
+    """Each `row` of each `block` that has several, with the block's number of `bands` and its `typical` row."""
     members = matrix.select("row", "typicality", "n_columns", F.explode("blocks").alias("block"))
     blocks = members.groupBy("block").agg(
         F.count("*").alias("rows"),
-        band_count(F.lit(True)).alias("bands"),
+        _band_count(F.lit(True), band_rows).alias("bands"),
         F.max_by("row", F.struct("typicality", "row")).alias("typical"),
     )
-    members = written(attach(members, blocks.where("rows > 1"), ["block"], "inner"))
-    is_typical = F.col("row") == F.col("typical")
-    own_bands = F.when(is_typical, F.sequence(F.lit(0), F.col("bands") - 1)).otherwise(F.array(band("bands")))
-    tiled = members.withColumn("band", F.explode(own_bands))
-    components = _components(multiply(tiled.selectExpr("xxhash64(block, band) as tile", "row", "row as label")))
+    return attach(members, blocks.where("rows > 1"), ["block"], "inner")
+
+
+def _in_tiles(members: DataFrame, band: Column, other_bands: Column) -> DataFrame:
+    """Each member in the `tile` that its band forms with each of the block's first `other_bands`."""
+    paired = members.withColumn("band", band).withColumn("other", F.explode(F.sequence(F.lit(0), other_bands - 1)))
+    return paired.withColumn("tile", F.xxhash64("block", F.least("band", "other"), F.greatest("band", "other")))
+
+
+def _multiply(tiled: DataFrame, matrix: DataFrame, links_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """What `links_of` finds in each `tile`: two labels and an `overlap` per link."""
+
+    def in_tiles(tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for found in batched(map(links_of, tiles), _TILES_PER_BATCH):
+            yield dict(zip(("label", "linked", "overlap"), np.concatenate(found, axis=1)))
 
-    def labelled(rows: DataFrame, name: str) -> DataFrame:
-        return attach(rows, components, ["row"]).withColumn(name, F.coalesce("component", "row")).drop("component")
+    filled = attach(tiled.select("tile", "row", "label"), matrix.select("row", "size", "columns"), ["row"], "inner")
+    return written(map_groups(filled, "tile", in_tiles, "label long, linked long, overlap long"))
+
+
+def _connect(matrix: DataFrame, similarity: Similarity, band_rows: int) -> DataFrame:
+    """The `component` of each `row` that has a link."""
+    spanning_links = partial(_spanning_links, similarity)
+    members = written(_block_members(matrix, band_rows))
+    all_bands = F.sequence(F.lit(0), F.col("bands") - 1)
+    own_bands = F.when(F.col("row") == F.col("typical"), all_bands).otherwise(F.array(_band("bands")))
+    tiled = members.withColumn("band", F.explode(own_bands))
+    tiled = tiled.selectExpr("xxhash64(block, band) as tile", "row", "row as label")
+    components = _components(_multiply(tiled, matrix, spanning_links).drop("overlap"))
 
     large = members.where("bands > 1")
-    main = labelled(large.where(is_typical).select("block", "row"), "main").drop("row")
-    large = attach(labelled(large, "label"), main, ["block"], "inner").withColumn("apart", F.expr("label != main"))
-    if members.where("bands > 1").isEmpty() or (large := written(large)).where("apart").isEmpty():
+    if large.isEmpty():
+        return components
+    large = attach(large, components, ["row"]).withColumn("label", F.coalesce("component", "row"))
+    main = large.where("row = typical").selectExpr("block", "label as main")
+    large, apart = written(attach(large, main, ["block"], "inner")), F.col("label") != F.col("main")
+    if large.where(apart).isEmpty():
         return components
 
-    apart = F.col("apart")
-    counts = large.groupBy("block").agg(band_count(apart).alias("outer"), band_count(~apart).alias("inner"))
-    tiled = (
-        attach(large, counts.where("outer > 0"), ["block"], "inner")
-        .withColumn("band", F.when(apart, band("outer")).otherwise(F.col("outer") + band("inner")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.expr("outer + if(apart, `inner`, 0) - 1"))))
-        .selectExpr("xxhash64(block, least(band, other), greatest(band, other)) as tile", "row", "label")
+    counts = large.groupBy("block").agg(
+        _band_count(apart, band_rows).alias("apart_bands"), _band_count(~apart, band_rows).alias("main_bands")
     )
-    late_links = multiply(tiled)
+    band = F.when(apart, _band("apart_bands")).otherwise(F.col("apart_bands") + _band("main_bands"))
+    other_bands = F.col("apart_bands") + F.when(apart, F.col("main_bands")).otherwise(0)
+    tiled = _in_tiles(attach(large, counts.where("apart_bands > 0"), ["block"], "inner"), band, other_bands)
+    late_links = _multiply(tiled, matrix, spanning_links).drop("overlap")
     return components if late_links.isEmpty() else _components(late_links.union(components))
 
 
@@ -275,20 +336,26 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select("node").distinct(), links).selectExpr("node as row", "component")
 
 
-def _link_tiles(similarity: Similarity, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for found in batched(map(partial(_link_tile, similarity), tiles), 1024):
-        labels, linked = np.concatenate(found, axis=1)
-        yield {"label": labels, "linked": linked}
+def _product(similarity: Similarity, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The overlaps of a tile's rows, and which of them are links."""
+    sizes, overlaps = tile["size"].to_numpy(), count_overlaps(Ragged.from_binary(tile["columns"], np.int64))
+    return overlaps, similarity.reaches(overlaps, sizes[:, None], sizes)
+
+
+def _all_links(similarity: Similarity, tile: pa.RecordBatch) -> np.ndarray:
+    labels, (overlaps, linked) = tile["label"].to_numpy(), _product(similarity, tile)
+    rows, others = np.nonzero(linked & (labels[:, None] < labels))
+    return np.stack([labels[rows], labels[others], overlaps[rows, others]])
 
 
-def _link_tile(similarity: Similarity, tile: pa.RecordBatch) -> np.ndarray:
-    """Pairs of labels that connect the same rows as all the tile's links do: at most one pair per row."""
-    sizes, labels = tile["size"].to_numpy(), tile["label"].to_numpy()
-    linked = similarity.reaches(count_overlaps(Ragged.from_binary(tile["columns"], np.int64)), sizes[:, None], sizes)
+def _spanning_links(similarity: Similarity, tile: pa.RecordBatch) -> np.ndarray:
+    """Pairs that connect the same labels as all the tile's links do: at most one pair per row."""
+    labels, (overlaps, linked) = tile["label"].to_numpy(), _product(similarity, tile)
     leaders = np.arange(len(labels))
     while ((least := np.where(linked, leaders, leaders[:, None]).min(axis=1)) < leaders).any():
         leaders = least[least]
-    return np.stack([labels, labels[leaders]])[:, labels != labels[leaders]]
+    rows = np.flatnonzero(labels != labels[leaders])
+    return np.stack([labels[rows], labels[leaders[rows]], overlaps[rows, leaders[rows]]])
 
 
 def count_overlaps(rows: Ragged) -> np.ndarray:

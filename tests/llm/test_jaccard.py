@@ -10,19 +10,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rooftree.llm.duckdb_sql import SIMILAR_DOCUMENTS_SQL
-from rooftree.llm.jaccard import Similarity, count_overlaps, drop_near_duplicates, link_similar
+from rooftree.llm.jaccard import Similarity, count_overlaps, drop_near_duplicates, link_similar, similar_pairs
 from rooftree.llm.queries import similar_documents
 from rooftree.llm.ragged import Ragged
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import edited, frame, odd_documents, prose, records, sample_table, with_clashing_columns, words_of
 
 
-def brute_force(docs, n, percent):
-    def shingles(text):
-        words = words_of((text or "").encode().lower().decode())
-        return {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, bool(words)))}
+def shingles(text, n):
+    words = words_of((text or "").encode().lower().decode())
+    return {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, bool(words)))}
+
 
-    sets, groups = [shingles(text) for _, text in docs], [{row} for row in range(len(docs))]
+def brute_force(docs, n, percent):
+    sets, groups = [shingles(text, n) for _, text in docs], [{row} for row in range(len(docs))]
     for a, b in combinations(range(len(docs)), 2):
         if sets[a] and 100 * (shared := len(sets[a] & sets[b])) >= percent * (len(sets[a]) + len(sets[b]) - shared):
             for row in (merged := groups[a] | groups[b]):
@@ -63,6 +64,16 @@ def test_cutting_crowded_blocks_into_bands_loses_no_link(spark, n, percent):
     assert_matches_brute_force(spark, list(enumerate(texts)), n, percent, band_rows=4)
 
 
+def test_pairs_hold_every_link_between_different_texts(spark):
+    texts = list(dict.fromkeys(edited(prose(seed % 2, 50), seed, seed % 4) for seed in range(60)))
+    sets = [shingles(text, 2) for text in texts]
+    measured = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2)]
+    more = [(100, texts[3]), (None, texts[4]), (101, None)]
+    pairs, members = similar_pairs(frame(spark, [*enumerate(texts), *more]), Similarity(2, 80), band_rows=4)
+    assert_rows(pairs, [pair for pair in measured if pair[3] >= 0.8])
+    assert_rows(members, [*enumerate(range(len(texts))), (100, 3), (None, 4), (101, 101)])
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     docs = [
