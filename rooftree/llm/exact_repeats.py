@@ -110,7 +110,7 @@ def _repeated_windows(strings: DataFrame, width: int, anchor_lengths: Sequence[i
     copied = distinct.where("copies > 1").select("content", F.lit(0), F.length("data") - (width - 1))
     per_content = within.union(copied).groupBy(F.col("key").alias("content"))
     per_content = per_content.agg(F.collect_set(F.struct("start", "stop")).alias("found"))
-    placed = attach(homeless, per_content, ["content"], "inner").select("key", "start", F.explode("found").alias("found"))
+    placed = attach(homeless, per_content, ["content"], "inner").withColumn("found", F.explode("found"))
     return found.union(placed.selectExpr("key", "start + found.start", "start + found.stop"))
 
 

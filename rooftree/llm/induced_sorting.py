@@ -66,12 +66,13 @@ def _stable_order(symbols: np.ndarray) -> np.ndarray:
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """Order all suffixes, given the leftmost smaller ones: the larger from the left, then the smaller from the right."""
+    """Order all suffixes from the leftmost smaller ones: the larger left to right, then the smaller right to left."""
     counts = np.bincount(text)
     buckets = offsets_of(counts)
     larger_counts = np.bincount(text[~smaller], minlength=len(counts))
     seed_counts = np.bincount(text[leftmost], minlength=len(counts))
-    holds_larger = np.repeat(np.tile([True, False], len(counts)), np.ravel([larger_counts, counts - larger_counts], "F"))
+    regions = np.column_stack([larger_counts, counts - larger_counts]).ravel()
+    holds_larger = np.repeat(np.tile([True, False], len(counts)), regions)
 
     # Nothing precedes position 0, so it serves as a filler.
     suffixes = holds_larger * np.int32(_VACANT)

@@ -57,7 +57,7 @@ def test_viterbi_finds_the_likeliest_of_all_paths():
 
 def test_a_fitted_model_finds_a_turn_whose_marker_was_lost(spark):
     def example(seed):
-        turns = [f"{marker}: {prose((seed, number), 9)}\n{prose(seed, 7)}" for number, marker in enumerate(["Q", "A"] * 2)]
+        turns = [f"{marker}: {prose((seed, number), 9)}\n{prose(seed, 7)}" for number, marker in enumerate("QAQA")]
         return "\n\n".join(turns), [(0, "user"), (3, "assistant"), (6, "user"), (9, "assistant")]
 
     odd = [(None, None), ("", []), ("Q: a\nb", [None, (0, None), (1, "narrator"), (None, "user"), (99, "user")])]
@@ -76,7 +76,8 @@ def test_odd_transcripts_lose_no_text(spark):
 def test_rendering_marks_what_the_assistant_says_and_parses_back(spark):
     [row] = records(render_turns(frame(spark, [(EXCHANGE,)], TURNS)))
     assert row["rendered"].startswith("<|im_start|>user\nIs the flat free?<|im_end|>\n<|im_start|>assistant\nYes.")
-    assert [row["rendered"][span["start"] : span["stop"]] for span in row["assistant_spans"]] == ["Yes.\nFrom May.<|im_end|>"]
+    [span] = row["assistant_spans"]
+    assert row["rendered"][span["start"] : span["stop"]] == "Yes.\nFrom May.<|im_end|>"
     assert parsed(row["rendered"]) == EXCHANGE
 
 

@@ -58,7 +58,8 @@ def brute_force(docs, width):
 
 def assert_matches_brute_force(spark, docs, width, **options):
     result = remove_repeats(with_clashing_columns(frame(spark, docs)), width, **options)
-    assert_rows(result.select("doc_id", "n_bytes", "n_removed", "removed_spans", "kept_bytes"), brute_force(docs, width))
+    measured = result.select("doc_id", "n_bytes", "n_removed", "removed_spans", "kept_bytes")
+    assert_rows(measured, brute_force(docs, width))
 
 
 def test_odd_rows_borders_and_overlaps(spark):

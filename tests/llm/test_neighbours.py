@@ -35,7 +35,8 @@ def checked_recall(result, vectors, k=20):
 
 def clustered(count, clusters):
     rng = np.random.default_rng(2)
-    points = rng.standard_normal((clusters, 24))[rng.integers(clusters, size=count)] + 0.1 * rng.standard_normal((count, 24))
+    centres = rng.standard_normal((clusters, 24))
+    points = centres[rng.integers(clusters, size=count)] + 0.1 * rng.standard_normal((count, 24))
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -74,7 +75,7 @@ def test_unequal_lengths_and_a_vector_that_a_third_of_the_rows_hold(spark):
 
 def test_odd_rows_ties_and_fewer_rows_than_asked_for(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (1, [2, 5]), (2, [2, -5]), (3, [-1]), (4, [0, 1]), (4, [3, 1, 9])]
-    unusable = [(5, None), (6, []), (7, [0, -0.0]), (8, [1, None]), (9, [1, math.nan]), (20, [math.inf, 1]), (None, [9, 9])]
+    unusable = [(5, None), (6, []), (7, [0, -0.0]), (8, [1, None]), (9, [1, math.nan]), (20, [math.inf]), (None, [9])]
     rows = with_clashing_columns(frame(spark, [*usable, *unusable], VECTORS))
     result = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"))
     assert_rows(result, [(0, 1, 4, 3.0), (0, 2, 1, 2.0), (0, 3, 2, 2.0), (0, 4, 3, -1.0)])

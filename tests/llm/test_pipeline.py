@@ -27,7 +27,8 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark):
         105: f"{passage}\n{prose('b', 90)}",
     }
     texts = [*clean.items(), (3, clean[3]), *planted.items(), *enumerate(ODD_TEXTS, 200)]
-    results = dict(stage_results(spark, [(key, text, "xx" if key in range(50) else None, None, None) for key, text in texts]))
+    rows = [(doc_id, text, "xx" if doc_id in range(50) else None, None, None) for doc_id, text in texts]
+    results = dict(stage_results(spark, rows))
 
     def survivors(stage):
         return {row["doc_id"] for row in results[stage]} & planted.keys()
