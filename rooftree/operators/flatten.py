@@ -75,7 +75,8 @@ def discover_columns(
     if clashes := sorted(leaf.name for leaf in profile if leaf.is_refused):
         raise LeafNameError(f"Several values flatten to one column name: {', '.join(clashes)}")
     undeclared = enumerate((leaf for leaf in profile if leaf.name not in declared), len(declared))
-    found = {leaf.name: _commonest_type(leaf) for place, leaf in undeclared if place < MAX_COLUMNS or leaf.name in wanted}
+    chosen = (leaf for place, leaf in undeclared if place < MAX_COLUMNS or leaf.name in wanted)
+    found = {leaf.name: _commonest_type(leaf) for leaf in chosen}
     return {**declared, **dict(sorted(found.items()))}
 
 

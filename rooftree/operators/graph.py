@@ -147,10 +147,12 @@ def neighbourhood_totals(
         return attach(within_each_radius(links), nodes, ["node"]).groupBy(*search).agg(*aggregates)
 
     near = written(within_each_radius(attach(links, hubs, ["node"], "left_anti")))
-    reached_hubs = attach(near, hubs, ["node"], "left_semi").selectExpr(*search, "node as hub", "radius - hops as spare")
+    at_hubs = attach(near, hubs, ["node"], "left_semi")
+    reached_hubs = at_hubs.selectExpr(*search, "node as hub", "radius - hops as spare")
     search_classes, entrances = _classes(reached_hubs, search, "entrance")
     node_classes, exits = _classes(_walk(hubs, links, max_hops).withColumnRenamed("origin", "hub"), ["node"], "exit")
-    far = written(attach(entrances, exits, ["hub"], "inner").where("hops <= spare").select("entrance", "exit").distinct())
+    passages = attach(entrances, exits, ["hub"], "inner").where("hops <= spare")
+    far = written(passages.select("entrance", "exit").distinct())
     class_totals = attach(node_classes, nodes, ["node"]).groupBy("exit").agg(*aggregates)
     far_totals = attach(far, class_totals, ["exit"]).groupBy("entrance").agg(*aggregates)
     classified = attach(attach(near, search_classes, search), node_classes, ["node"])

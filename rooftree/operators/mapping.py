@@ -83,7 +83,8 @@ class TableMapping:
     def check_fits(self, columns: Iterable[str]) -> None:
         """Raise `MappingError` if a rule feeds a destination other than these, which would never be loaded."""
         if homeless := {rule.destination for rule in self.rules if rule.source} - set(columns):
-            raise MappingError(f"The control table feeds columns that {self.table} cannot take: {', '.join(sorted(homeless))}")
+            names = ", ".join(sorted(homeless))
+            raise MappingError(f"The control table feeds columns that {self.table} cannot take: {names}")
 
     @property
     def natural_key(self) -> list[str]:

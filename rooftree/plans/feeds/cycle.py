@@ -17,6 +17,7 @@ from rooftree.operators.columns import conform
 from rooftree.operators.dedup import first_per_key
 from rooftree.operators.flatten import MISFITS, pick_leaves
 from rooftree.operators.joins import attach, new_records
+from rooftree.operators.keys import max_key
 from rooftree.operators.mapping import ColumnRule, Control, Role, TableMapping
 from rooftree.operators.ordered import OrderedGroups, position
 from rooftree.operators.versions import HistoryLayout, build_history, is_current, merge_history
@@ -180,17 +181,20 @@ def _merge_complete_crawls(draft: Draft, audit: CrawlAudit, history: FeedHistory
         partial(_stage, draft, audit.listings_of(fresh), history),
         partial(draft.append, ledger, fresh),
     )
-    last_key, overtaken = draft.last_key(history.table, history.layout.surrogate_key), None
+    key, key_note, overtaken = history.layout.surrogate_key, f"last key of {history.table}", None
+    last_key = draft.notes.get(key_note) or draft.last_key(history.table, key)
     if history.table in draft:
         overtaken = _forget_overtaken_searches(draft, history, fresh, loaded)
         due = fresh if overtaken is None else fresh.unionByName(overtaken)
         stored = conform(draft.read(history.table, settled=False), history.schema)
         recent = staged.where(F.col("run_label") >= due.agg(F.min(run_label("run_ts"))).first()[0])
         staged = attach(recent, due, CRAWL, "left_semi")
-        rows = merge_history(stored, written(_sightings(staged, history)), _calendar(due), history.layout, last_key).rows
+        sightings = written(_sightings(staged, history))
+        rows = merge_history(stored, sightings, _calendar(due), history.layout, last_key).rows
     else:
         rows = conform(build_history(_sightings(staged, history), _calendar(fresh), history.layout), history.schema)
     versions = draft.revise(history.table, rows, settled=~is_current())
+    draft.notes[key_note] = max(last_key, max_key(versions, key))
     return MergedCrawls(staged.withColumnRenamed("run_ts", RUN), versions, last_key, overtaken is not None)
 
 

@@ -31,6 +31,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     reply = parse_document("body", pages.sparkSession)
     parsed = compute_once(pages, _reply=reply, listings=list_field("_reply", "List"))
     total, size = F.col("total_count"), F.col("page_size")
+    page_count = F.expr("(greatest(total_count, 1) - 1) div page_size + 1")
     problem = (
         F.when(~is_success(), "bad_status")
         .when(F.col("_reply").isNull(), "malformed_body")
@@ -41,7 +42,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("total_count", integer_field("_reply", "TotalCount"))
         .withColumn("problem", problem)
-        .withColumn("expected_pages", F.when(F.isnull("problem"), F.expr("(greatest(total_count, 1) - 1) div page_size + 1")))
+        .withColumn("expected_pages", F.when(F.isnull("problem"), page_count))
         .drop("_reply")
     )
 
@@ -78,5 +79,5 @@ def headline_records(listings: Column) -> Column:
 def listing_records(pages: DataFrame) -> DataFrame:
     """The `headline_records` of every distinct readable page, whether or not its crawl is complete."""
     parsed = parse_pages(spread_documents(pages.where(is_success())))
-    records = compute_once(parsed, records=headline_records(F.col("listings"))).select("page_id", "feed", "run_ts", "records")
+    records = parsed.select("page_id", "feed", "run_ts", headline_records(F.col("listings")).alias("records"))
     return drop_copies(records, "page_id").select("page_id", "feed", "run_ts", F.inline("records"))

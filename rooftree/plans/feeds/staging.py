@@ -40,7 +40,9 @@ FEED_LEAF_TYPES: Mapping[str, Mapping[str, DataType]] = {
 }
 
 
-def flatten_listings(listings: DataFrame, leaf_types: Mapping[str, DataType], wanted: Collection[str] = ()) -> DataFrame:
+def flatten_listings(
+    listings: DataFrame, leaf_types: Mapping[str, DataType], wanted: Collection[str] = ()
+) -> DataFrame:
     """Replace the variant `listing` by one column per leaf. No leaf, however odd, is lost or stops the job."""
     gathered = checkpointed(gather_leaves(listings, "listing", BOOKKEEPING))
     return spread_leaves(gathered, discover_columns(gathered, leaf_types, wanted, strict=False))

@@ -89,7 +89,8 @@ class RentModel:
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `kind` and `predicted_rent`. The rent is finite and at least 1, whatever is unknown about a listing."""
-        known = attach(attach(with_kind(listings), self.kind_premiums, ["kind"]), self.suburb_premiums, ["id_suburb_tm"])
+        known = attach(with_kind(listings), self.kind_premiums, ["kind"])
+        known = attach(known, self.suburb_premiums, ["id_suburb_tm"])
         log_rent = self.log_rent.of(_features()) + F.zeroifnull("kind_premium") + F.zeroifnull("suburb_premium")
         return known.withColumn("predicted_rent", F.exp(clamp(log_rent, 0, 30))).drop("kind_premium", "suburb_premium")
 

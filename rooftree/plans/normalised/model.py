@@ -84,7 +84,8 @@ def _read_news(pages: DataFrame, draft: Draft, feed: str) -> _News | None:
 
     # A listing has at most one row per crawl, so these windows are small.
     in_order = Window.partitionBy(*_LISTING).orderBy(RUN)
-    lineages = children_of(draft.read(history.table).select(*_LISTING, RUN, _VERSION), merged.versions.select(*_LISTING))
+    openings = draft.read(history.table).select(*_LISTING, RUN, _VERSION)
+    lineages = children_of(openings, merged.versions.select(*_LISTING))
     numbers = written(lineages.withColumn("version_no", F.row_number().over(in_order)))
 
     children = merged.staged.withColumn("id_listing_tm", F.col("listingid")).select(
@@ -143,7 +144,8 @@ def _update_agencies(draft: Draft, found: list[_News]) -> None:
     newest = first_per_key(_stacked(candidates), ["id_agency_tm"], order).drop(RUN, "page_id", "list_pos")
     agencies = written(keep_keys(newest, stored, "id_agency", ["id_agency_tm"]))
     branding = _branding(agencies)
-    draft.replace_all({"agency_core": agencies.drop(*BRAND, *branding), "agency_brand": agency_brands(agencies, branding)})
+    core, brands = agencies.drop(*BRAND, *branding), agency_brands(agencies, branding)
+    draft.replace_all({"agency_core": core, "agency_brand": brands})
 
 
 def _update_shared_tables(draft: Draft, found: list[_News]) -> None:

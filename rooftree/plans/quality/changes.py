@@ -129,6 +129,7 @@ def preview_overwrites(snapshot: DataFrame, agencies: DataFrame, mapping: TableM
 def photos_no_longer_shown(snapshot: DataFrame, photos: DataFrame, mapping: TableMapping) -> DataFrame:
     """The stored photos of a snapshot's listings that none of their slots shows. No load ever removes them."""
     listings = snapshot.select(*(F.col(mapping.source(name)).alias(name) for name in mapping.natural_key))
-    every_slot = [ColumnRule(slot.lower(), "photo_url") for slot in columns_matching(snapshot.columns, r"photourls_\d+")]
+    slots = columns_matching(snapshot.columns, r"photourls_\d+")
+    every_slot = [ColumnRule(slot.lower(), "photo_url") for slot in slots]
     shown = photo_rows(snapshot, TableMapping(mapping.table, [*mapping.rules, *every_slot]), keep=[])
     return missing_records(matched_records(photos, listings, listings.columns), shown, shown.columns)

@@ -133,7 +133,8 @@ def measure(bases: Mapping[str, Release]) -> dict[str, Totals]:
     """The totals of each table in its release. A table is read only if no load has carried them forward."""
     carried = {table: _carried(base, table) for table, base in bases.items()}
     unknown = [table for table, totals in carried.items() if totals is None]
-    return carried | dict(zip(unknown, _count([(bases[table], table, _folders(bases[table], table)) for table in unknown])))
+    counted = _count([(bases[table], table, _folders(bases[table], table)) for table in unknown])
+    return carried | dict(zip(unknown, counted))
 
 
 def measure_result(draft: Draft, bases: Mapping[str, Release]) -> dict[str, Totals]:
@@ -144,8 +145,13 @@ def measure_result(draft: Draft, bases: Mapping[str, Release]) -> dict[str, Tota
 
     def combined(old: Totals, gone: Totals, new: Totals) -> Totals:
         kept = old.rows - gone.rows
-        current_rows = old.current_rows - gone.current_rows + new.current_rows
-        return Totals(kept + new.rows, current_rows, max(old.last_key, new.last_key), kept + new.distinct_keys, new.incomplete)
+        return Totals(
+            rows=kept + new.rows,
+            current_rows=old.current_rows - gone.current_rows + new.current_rows,
+            last_key=max(old.last_key, new.last_key),
+            distinct_keys=kept + new.distinct_keys,
+            incomplete=new.incomplete,
+        )
 
     olds = (_carried(base, table) or Totals() for table, base in bases.items())
     return dict(zip(bases, map(combined, olds, dropped, added)))

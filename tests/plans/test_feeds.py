@@ -7,7 +7,13 @@ from rooftree.operators.flatten import LeafNameError
 from rooftree.plans.feeds import duckdb_sql as sql
 from rooftree.plans.feeds import queries
 from rooftree.plans.feeds.crawls import check_completeness
-from rooftree.plans.feeds.cycle import RESIDENTIAL_HISTORY, read_feed_history, rental_history, run_feed_cycle, unread_pages
+from rooftree.plans.feeds.cycle import (
+    RESIDENTIAL_HISTORY,
+    read_feed_history,
+    rental_history,
+    run_feed_cycle,
+    unread_pages,
+)
 from rooftree.plans.feeds.staging import ingest_feed
 from tests.builders import at, listing, page, table
 from tests.compare import assert_matches_sql, assert_rows, each_query, rows_of

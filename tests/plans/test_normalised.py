@@ -101,9 +101,8 @@ def test_later_and_late_crawls_are_merged_and_keys_stay(spark, store):
         read = build_normalised_model(table(spark, "listing_pages", pages), table(spark, "locality_docs"), store).read
         versions = read("rental_core").join(read("rental_main_detail"), "id_listing", "full")
         links = versions.join(read("rental_agent_bridge"), "id_listing", "full").join(read("agent"), "id_agent")
-        return {
-            (row.title, row.version_no, row.fullname): (row.id_listing, row.id_agent, row.id_agency) for row in links.collect()
-        }
+        rows = rows_of(links.select("title", "version_no", "fullname", "id_listing", "id_agent", "id_agency"))
+        return {row[:3]: row[3:] for row in rows}
 
     first = after(crawl(0, "a", "Ann"), crawl(0, "far", "Ann", search_id=2))
     second = after(crawl(2, "a", "Bo"), crawl(3, "c", "Ann"))

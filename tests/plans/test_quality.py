@@ -60,6 +60,8 @@ def test_control_rows_that_name_no_column_are_reported_with_null_counts(spark):
 
 
 def test_a_photo_in_any_slot_is_not_withdrawn(spark, control):
-    snapshot = table(spark, "rental_staging", [staged(1, 0, 7, photourls_19="moved")]).selectExpr("*", "'far' as photourls_27")
-    photos = table(spark, "rental_photo", [{"id_rental_listing": 7, "photo_url": url} for url in ("moved", "far", "gone")])
+    snapshot = table(spark, "rental_staging", [staged(1, 0, 7, photourls_19="moved")])
+    snapshot = snapshot.selectExpr("*", "'far' as photourls_27")
+    stored = [{"id_rental_listing": 7, "photo_url": url} for url in ("moved", "far", "gone")]
+    photos = table(spark, "rental_photo", stored)
     assert_rows(photos_no_longer_shown(snapshot, photos, control["rental_photo"]).select("photo_url"), [("gone",)])

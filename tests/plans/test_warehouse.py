@@ -183,7 +183,8 @@ def test_a_listing_table_of_the_first_schema_is_brought_up_to_date(spark, store)
         latitude string, longitude string, has_gallery smallint, data_source string
     """
     draft = store.draft()
-    draft.replace("old", frame(spark, columns, [(7, None, Decimal("450.50"), Decimal("-0.50"), "-36.85", None, 1, "feed")]))
+    row = 7, None, Decimal("450.50"), Decimal("-0.50"), "-36.85", None, 1, "feed"
+    draft.replace("old", frame(spark, columns, [row]))
     draft.publish()
     assert migrate(store, "old").first().asDict() == {
         "id_listing_tm": 7, "id_agency_tm": 0, "rent_per_week": 451, "start_price": -1,
@@ -193,7 +194,8 @@ def test_a_listing_table_of_the_first_schema_is_brought_up_to_date(spark, store)
 
 def test_a_migrated_column_is_loaded_and_tracked_once_the_control_table_names_it(spark, store, control, tmp_path):
     rows = table(spark, "rental_staging", [staged(hour, hour, 7) for hour in range(4)])
-    rows.selectExpr("*", "if(row_id < 3, 80, 95) as Area", "'Di' as agency_agents_3_fullname").write.parquet(str(tmp_path / "in"))
+    further_leaves = "if(row_id < 3, 80, 95) as Area", "'Di' as agency_agents_3_fullname"
+    rows.selectExpr("*", *further_leaves).write.parquet(str(tmp_path / "in"))
     staging = read_landed(spark, "rental_staging", str(tmp_path / "in"))
     Warehouse(store, control, [HISTORY, "rental_agent"], agent_slots=4).load_run(staging, at(0, 5))
     assert_rows(store.read("rental_agent").select("fullname"), [("Di",)])

@@ -37,10 +37,11 @@ def test_from_an_empty_folder_to_a_report(spark, run, store, tmp_path):
 
 def test_extraction_feeds_a_load_that_runs_separately(spark, small_dir, store, tmp_path):
     pages, landing = str(tmp_path / "pages"), tmp_path / "landing"
-    extract = ["ingest-feed", "--input", pages, "--store", str(tmp_path / "feeds"), "--feed", "rental", "--land", str(landing)]
-    for new_pages in ([page(1, 0, [listing(7, Title="a", Size=1)])], [page(2, 1, [listing(7, Title="b", Size=1.5)])], []):
+    extract = ["ingest-feed", "--input", pages, "--store", str(tmp_path / "feeds"), "--feed", "rental"]
+    first, second = page(1, 0, [listing(7, Title="a", Size=1)]), page(2, 1, [listing(7, Title="b", Size=1.5)])
+    for new_pages in ([first], [second], []):
         table(spark, "listing_pages", new_pages).write.mode("append").parquet(pages)
-        main(extract, spark)
+        main([*extract, "--land", str(landing)], spark)
     assert_rows(spark.read.parquet(str(landing / "run_manifests")), [(at(0, 5), 1), (at(1, 5), 1)])
 
     control = table_path(small_dir, "control_map")

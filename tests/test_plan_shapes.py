@@ -41,7 +41,9 @@ def test_a_document_is_parsed_in_one_place(plan_of, name, costly_step):
     assert sum(costly_step in line for line in plan_of(name).splitlines()) == 1
 
 
-@pytest.mark.parametrize(("name", "costly_step"), [("json_pages_scan", "parseJson"), ("rate_changes", "mortgageRatesTable")])
+@pytest.mark.parametrize(
+    ("name", "costly_step"), [("json_pages_scan", "parseJson"), ("rate_changes", "mortgageRatesTable")]
+)
 def test_copies_of_a_page_are_dropped_after_it_is_parsed(plan_of, name, costly_step):
     plan = plan_of(name)
     assert plan.rindex("hashpartitioning(page_id") < plan.index(costly_step)
