@@ -97,13 +97,14 @@ def _last_rents_before(draft: Draft, label: str, recent: DataFrame) -> DataFrame
         return first_per_key(observations, [LISTING_ID], [F.desc(RUN)])
 
     reached = draft.notes.get(_LAST_RENTS_NOTE, "")
-    earlier = draft.read(_OBSERVATIONS).where(F.col(LABEL) < label)
+    observations = draft.read(_OBSERVATIONS)
+    passed = observations.where((F.col(LABEL) >= min(label, reached)) & (F.col(LABEL) < max(label, reached)))
+    if label != reached:
+        older = draft.read(_LAST_RENTS, passed.schema).where(F.col(LABEL) < min(label, reached))
+        draft.replace(_LAST_RENTS, newest(older.unionByName(passed)))
+        draft.notes[_LAST_RENTS_NOTE] = max(label, reached)
     if label < reached:
-        return newest(children_of(earlier, recent.select(LISTING_ID)))
-    if label > reached:
-        passed = earlier.where(F.col(LABEL) >= reached)
-        draft.replace(_LAST_RENTS, newest(draft.read(_LAST_RENTS, passed.schema).unionByName(passed)))
-        draft.notes[_LAST_RENTS_NOTE] = label
+        return newest(children_of(observations.where(F.col(LABEL) < label), recent.select(LISTING_ID)))
     return draft.read(_LAST_RENTS)
 
 

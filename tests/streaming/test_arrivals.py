@@ -12,7 +12,7 @@ from rooftree.streaming.runs import load_whole_runs
 from rooftree.streaming.sink import start_publishing
 from rooftree.streaming.staging import ALERTS, raise_rent_alerts, upsert_agencies
 from tests.builders import at, listing, page, staged, table
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -51,6 +51,14 @@ def test_a_late_row_overturns_alerts(land, store):
     assert_rows(alerts_after(staged(5, 1, 7, rentperweek=450.0)), [(at(1, 5), 400.0, 450.0)])
 
 
+def test_the_last_rents_move_forward_and_a_row_may_be_late_for_them(land, store):
+    for row_id, (hour, home, rent) in enumerate([(0, 7, 400.0), (2, 7, 450.0), (1, 7, 420.0), (2, 8, 300.0)]):
+        rows = land("rental_staging", staged(row_id, hour, home, rentperweek=rent))
+        raise_rent_alerts(rows, store).awaitTermination()
+    assert_rows(store.read("last_rents").select("new_rent"), [(420.0,)])
+    assert_rows(store.read(ALERTS).select("old_rent", "new_rent"), [(400.0, 420.0), (420.0, 450.0)])
+
+
 def test_a_late_row_overwrites_no_newer_agency_and_keys_stay(land, store, control):
     def agencies_after(*rows):
         upsert_agencies(land("rental_staging", *rows), store, control["agency"]).awaitTermination()
