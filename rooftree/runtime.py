@@ -64,12 +64,16 @@ def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into Parquet, and read them back in their own session or in `reader`.
 
     This costs a little more than `checkpointed`, but readers prune columns and Spark plans the next
-    joins from the true size of the files, which suits wide tables and loops.
+    joins from the true size of the files, which suits wide tables and loops. The files are removed at the
+    end of the enclosing `scratch_space`, or else when the application ends.
     """
     spark = reader or rows.sparkSession
     path = new_folder(spark, "step")
     _scratch_folders.get([]).append(path)
     rows.write.parquet(path)
+    if _scratch_folders.get(None) is None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 

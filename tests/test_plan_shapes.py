@@ -8,6 +8,8 @@ import re
 import pytest
 
 from rooftree.cli import named_queries
+from rooftree.operators.joins import children_of
+from rooftree.sources.data_folder import read_table
 from tests.compare import physical_plan
 
 
@@ -47,3 +49,9 @@ def test_a_document_is_parsed_in_one_place(plan_of, name, costly_step):
 def test_copies_of_a_page_are_dropped_after_it_is_parsed(plan_of, name, costly_step):
     plan = plan_of(name)
     assert plan.rindex("hashpartitioning(page_id") < plan.index(costly_step)
+
+
+def test_stored_photos_are_narrowed_to_a_batch_in_the_scan(spark, small_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    photos = children_of(read_table(spark, small_dir, "rental_photo"), spark.range(7, 10).toDF("id_rental_listing"))
+    assert "GreaterThanOrEqual(id_rental_listing,7), LessThanOrEqual(id_rental_listing,9)" in physical_plan(photos)
