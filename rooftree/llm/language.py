@@ -137,9 +137,9 @@ class LanguageIdentifier:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-        return with_computed(docs, [whole_text(text)], lambda texts: shared.value.judge(texts), schema)
+        return with_computed(docs, [whole_text(text)], lambda texts: shared.value.classify(texts), schema)
 
-    def judge(self, texts: pa.Array) -> Columns:
+    def classify(self, texts: pa.Array) -> Columns:
         """The columns of `identify` for a chunk of texts."""
         entropies, lengths = self.models.cross_entropies(texts)
         names = np.array([*self.models.levels, UNDETERMINED], object)

@@ -1,6 +1,6 @@
-"""Line-first cleaning: judge each line, remove those that fail, and reject documents that lose too much.
+"""Line-first cleaning: test each line, remove those that fail, and reject documents that lose too much.
 
-Documents are judged one by one inside their scan, with no shuffle.
+Documents are assessed one by one inside their scan, with no shuffle.
 """
 
 from __future__ import annotations
@@ -85,10 +85,10 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules(), text: str
     A null or empty text measures 0 throughout and is rejected. Texts of any length are read whole.
     Repeated rows each get the same verdict, and no other column is read.
     """
-    return with_computed(docs, [whole_text(text)], partial(_judge, rules), _VERDICT)
+    return with_computed(docs, [whole_text(text)], partial(_assess, rules), _VERDICT)
 
 
-def _judge(rules: QualityRules, texts: pa.Array) -> Columns:
+def _assess(rules: QualityRules, texts: pa.Array) -> Columns:
     split = pc.split_pattern(texts, "\n")
     lines, first_lines = split.flatten(), split.offsets.to_numpy()
     line_bytes = Ragged.from_binary(lines)

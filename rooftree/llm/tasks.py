@@ -51,6 +51,7 @@ def ship_library(spark: SparkSession) -> None:
             stream.write(content.getvalue())
         finally:
             stream.close()
+        files.deleteOnExit(path.getParent())
         context.addPyFile(files.makeQualified(path).toString())
     _contexts_with_library.add(context)
 

@@ -25,10 +25,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "x",
     "12 34 !!",
-    "A\x00B \x1c c\xa0d e\x85f",
+    "A\x00B \x1c c\xa0d\u2003e\x85f",
     "it's  they'll\n\n\nwe've   \n x \n",
-    "ΣΊΣΥΦΟΣ İstanbul straße été",
-    "日本語のテキスト。　全角 😀😀 👩‍👩‍👧",
+    "ΣΊΣΥΦΟΣ İstanbul straße e\u0301te\u0301",
+    "日本語のテキスト。\u3000全角 😀😀 👩\u200d👩\u200d👧",
     "# <|endoftext|> #<|startoftext|>",
     "a" * 777,
 ]

@@ -19,7 +19,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import frame, odd_documents, prose, records, sample_documents, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-AWKWARD_TEXTS = st.lists(st.text("aaest  \n\n\t\r'.,!#1é́\xa0\x85\x1c 　ßΣ日😀", max_size=40), min_size=1)
+AWKWARD_TEXTS = st.lists(st.text("aaest  \n\n\t\r'.,!#1é\u0301\xa0\x85\x1c\u2003\u3000ßΣ日😀", max_size=40), min_size=1)
 
 
 @cache

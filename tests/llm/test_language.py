@@ -66,7 +66,7 @@ def test_known_languages_are_accepted_and_others_rejected(spark, identifier):
 
 
 def test_odd_rows(spark, identifier):
-    docs = [*odd_documents(), (300, "́ ²")]
+    docs = [*odd_documents(), (300, "\u0301 ²")]
     found = records(identifier.identify(with_clashing_columns(frame(spark, docs))))
     assert len(found) == len(docs)
     for row in found:
@@ -80,11 +80,12 @@ def test_models_stay_within_their_bound(labelled):
     small = LanguageIdentifier.fit(labelled, max_grams=400)
     assert 200 < sum(len(level.grams.keys) for levels in small.models.levels.values() for level in levels) <= 400
     texts = pa.array([prose("new", 30, letters) for letters in LETTERS.values()])
-    assert list(small.judge(texts)["lang_pred"]) == list(LETTERS)
+    assert list(small.classify(texts)["lang_pred"]) == list(LETTERS)
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    twins = LanguageIdentifier.fit(frame(spark, [("same", "b"), ("same", "a")], LABELLED)).judge(pa.array(["same"]))
+    labelled = frame(spark, [("same", "b"), ("same", "a")], LABELLED)
+    twins = LanguageIdentifier.fit(labelled).classify(pa.array(["same"]))
     assert (twins["lang_pred"][0], twins["score"][0]) == ("a", pytest.approx(0.5))
 
 
