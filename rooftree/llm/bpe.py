@@ -204,3 +204,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     return with_computed(rows, [F.col(ids)], lambda lists: {"decoded": shared.value.decode(lists)}, "decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`encode`, then `decode`, to verify a corpus. It needs one Python worker per task where the two need one each."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def compute(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = shared.value.encode(texts).to_list()
+        return {"ids": ids, "decoded": shared.value.decode(ids)}
+
+    return with_computed(docs, [whole_text(text)], compute, "ids array<int>, decoded binary", TEXT_CHUNK_SIZE)
