@@ -105,30 +105,38 @@ def _is_far(earlier: Match, later: Match, rules: PassageRules) -> bool:
 
 
 def align_chain(chain: Sequence[Match], words: list[int], source: list[int], rules: PassageRules) -> Iterator[Passage]:
-    """The passages along a chain. Gaps are aligned exactly, and the chain is split at its worst gap until it fits."""
+    """The passages along a chain, whose gaps are aligned exactly.
+
+    The chain is cut at every gap with too many edits, and a part that differs too much again at its worst gap.
+    """
     gap_edits = [
         edit_distance(words[start:stop], source[source_start:source_stop], rules.max_gap_edits)
         for (start, source_start), (stop, source_stop) in pairwise(chain)
     ]
-    parts, margin = [(0, len(chain) - 1)], rules.max_gap_words
+    cuts = [gap + 1 for gap, edits in enumerate(gap_edits) if edits > rules.max_gap_edits]
+    parts = [(first, after - 1) for first, after in pairwise([0, *cuts, len(chain)])]
     while parts:
         first, last = parts.pop()
-        (start, source_start), (stop, source_stop) = chain[first], chain[last]
-        worst = max(range(first, last), key=gap_edits.__getitem__, default=None)
-        if worst is None or gap_edits[worst] <= rules.max_gap_edits:
-            before = words[max(start - margin, 0) : start], source[max(source_start - margin, 0) : source_start]
-            back, source_back, back_edits = _extend(before[0][::-1], before[1][::-1], rules)
-            after = words[stop : stop + margin], source[source_stop : source_stop + margin]
-            ahead, _, ahead_edits = _extend(*after, rules)
-            edits = back_edits + sum(gap_edits[first:last]) + ahead_edits
-            passage = Passage(start - back, stop + ahead, source_start - source_back, edits)
-            if passage.stop - passage.start < rules.min_words:
-                continue
-            if passage.identity >= rules.min_identity:
-                yield passage
-                continue
-        if worst is not None:
-            parts += [(worst + 1, last), (first, worst)]
+        passage = _extended(chain[first], chain[last], sum(gap_edits[first:last]), words, source, rules)
+        if passage.stop - passage.start < rules.min_words:
+            continue
+        if passage.identity >= rules.min_identity:
+            yield passage
+        elif first < last:
+            worst = max(range(first, last), key=lambda gap: (gap_edits[gap], -abs(2 * gap - first - last)))
+            parts += [(first, worst), (worst + 1, last)]
+
+
+def _extended(
+    first: Match, last: Match, edits: int, words: list[int], source: list[int], rules: PassageRules
+) -> Passage:
+    """The passage from one match to another, grown at both ends as far as that pays."""
+    reach, texts = rules.max_gap_words, (words, source)
+    before = (text[max(at - reach, 0) : at][::-1] for text, at in zip(texts, first))
+    after = (text[at : at + reach] for text, at in zip(texts, last))
+    back, source_back, back_edits = _extend(*before, rules)
+    ahead, _, ahead_edits = _extend(*after, rules)
+    return Passage(first[0] - back, last[0] + ahead, first[1] - source_back, back_edits + edits + ahead_edits)
 
 
 def _wavefronts(left: list[int], right: list[int]) -> Iterator[dict[int, int]]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.documents import digest, row_key, whole_text
 from rooftree.llm.induced_sorting import permuted_common_prefixes, suffix_array
-from rooftree.llm.ragged import Ragged, offsets_of, ranges
+from rooftree.llm.ragged import Ragged, ranges
 from rooftree.llm.spans import Spans
 from rooftree.llm.tasks import Columns, map_chunks, map_groups, spare_name, with_computed, written_steps
 from rooftree.llm.words import GOLDEN, scramble, sliding_minimum
@@ -172,14 +172,14 @@ def _stretches(width: int, chunk: pa.RecordBatch) -> Columns:
     joined = same_home & (owners[1:] == owners[:-1]) & (starts[1:] == stops[:-1])
     opens, closes = np.append(True, ~joined), np.append(~joined, True)
     owners, starts, stops = owners[opens], starts[opens], stops[closes]
-    lengths = stops - starts + width - 1
-    data = Ragged(strings.values[ranges(strings.offsets[owners] + starts, lengths)], offsets_of(lengths))
+    firsts = strings.offsets[owners]
+    data = [strings.values[start : stop + width - 1].tobytes() for start, stop in zip(firsts + starts, firsts + stops)]
     return {
         "key": chunk["key"].take(owners),
         "start": starts,
         "stop": stops,
         "home": homes.filter(opens),
-        "data": data.to_binary(),
+        "data": data,
     }
 
 

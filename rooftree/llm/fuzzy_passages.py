@@ -89,7 +89,7 @@ def _with_source_blocks(chains: DataFrame, texts: DataFrame) -> DataFrame:
     asked = needs.groupBy("source").agg(F.collect_set("block").alias("blocks"))
     sources = attach(texts.withColumnRenamed("target", "source"), asked, ["source"], "inner")
     blocks = written(map_chunks(sources, _blocks, f"source {_TEXT}, block int, words binary").distinct())
-    delivered = attach(needs, blocks, ["source", "block"], "inner")
+    delivered = attach(needs.distinct(), blocks, ["source", "block"], "inner")
     return (
         chains.select("target", F.struct("source", "matches", "first_block", "last_block").alias("chain"))
         .unionByName(
