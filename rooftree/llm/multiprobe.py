@@ -11,8 +11,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-TABLES = 12
-MAX_PROBES = 192
+# Each table costs a shuffled copy of every row, so there are few, and many probes instead.
+TABLES = 4
+MAX_PROBES = 512
 # The settings that tuning chooses from. Widths are multiples of the usual distance to a true neighbour.
 HASH_COUNTS = (1, 4, 6, 8, 10, 12, 16, 20, 24)
 WIDTHS = (2.0, 4.0)

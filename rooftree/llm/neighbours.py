@@ -59,7 +59,7 @@ def nearest_neighbours(
     spark = rows.sparkSession
     with written_steps(spark):
         rows, queries = (written(_usable(side, vec_id, vector)) for side in (rows, queries))
-        length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
+        length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + F.pow(part, 2)))
         row_count, radius = rows.agg(F.count("*"), F.max(length)).first()
         dimension = rows.union(queries).agg(F.max(F.size("vector"))).first()[0]
 
@@ -84,7 +84,9 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    rows = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda part: F.abs(part) < float("inf"))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda part: part != 0))
     return usable.groupBy("id").agg(F.max("vector").alias("vector")).select("vector", "id")
@@ -120,7 +122,7 @@ def _probe(
     shared = rows.sparkSession.sparkContext.broadcast(family)
 
     def dealt(side: DataFrame, probing: bool) -> DataFrame:
-        schema = "id long, vector array<double>, cells array<struct<cell: long, keys: array<long>>>"
+        schema = f"id long, vector {dict(side.dtypes)['vector']}, cells array<struct<cell: long, keys: array<long>>>"
         hashed = map_chunks(side, partial(_deal, shared, cells, probing), schema, 256 * dimension)
         return written(hashed).select("vector", "id", F.inline("cells"))
 
@@ -131,13 +133,15 @@ def _deal(shared: Broadcast[HashFamily], cell_count: int, probing: bool, chunk:
     """Each vector's buckets, or those that it probes, grouped by cell."""
     family = shared.value
     vectors = _matrix(chunk["vector"], len(family.directions) - 1)
-    keys = (family.probe_keys(vectors).transpose(0, 2, 1) if probing else family.bucket_keys(vectors)).reshape(len(chunk), -1)
+    keys = family.probe_keys(vectors).transpose(0, 2, 1) if probing else family.bucket_keys(vectors)
+    keys = keys.reshape(len(chunk), -1)
     keys = np.take_along_axis(keys, (keys % cell_count).argsort(axis=1, kind="stable"), axis=1)
     cells = keys % cell_count
     cuts = run_offsets((cells + cell_count * np.arange(len(chunk))[:, None]).ravel())
-    visits = pa.StructArray.from_arrays([cells.ravel()[cuts[:-1]], Ragged(keys.ravel(), cuts).to_list()], ["cell", "keys"])
+    visits = pa.record_batch({"cell": cells.flat[cuts[:-1]], "keys": Ragged(keys.ravel(), cuts).to_list()})
     offsets = cuts.searchsorted(np.arange(len(chunk) + 1) * keys.shape[1])
-    return {"id": chunk["id"], "vector": chunk["vector"], "cells": pa.ListArray.from_arrays(offsets, visits)}
+    visits = pa.ListArray.from_arrays(offsets, visits.to_struct_array())
+    return {"id": chunk["id"], "vector": chunk["vector"], "cells": visits}
 
 
 def _search(rows: DataFrame, queries: DataFrame, dimension: int, k: int, cell_components: int) -> DataFrame:
@@ -150,10 +154,11 @@ def _search(rows: DataFrame, queries: DataFrame, dimension: int, k: int, cell_co
 
     grids = entries.groupBy("cell").agg(part_count(~asks).alias("row_parts"), part_count(asks).alias("query_parts"))
     tiled = (
-        attach(entries, grids.where("row_parts > 0 and query_parts > 0"), ["cell"], "inner")
+        attach(entries, written(grids.where("row_parts > 0 and query_parts > 0")), ["cell"], "inner")
         .withColumn("own", F.expr("pmod(xxhash64(id), if(asks, query_parts, row_parts))"))
         .withColumn("other", F.explode(F.expr("sequence(0, if(asks, row_parts, query_parts) - 1)")))
-        .selectExpr("xxhash64(cell, if(asks, other, own), if(asks, own, other)) as tile", "asks", "id", "vector", "keys")
+        .withColumn("tile", F.expr("xxhash64(cell, if(asks, other, own), if(asks, own, other))"))
+        .select("tile", "asks", "id", "vector", "keys")
     )
 
     def search_tiles(tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
