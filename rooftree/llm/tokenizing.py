@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable
-from functools import lru_cache, partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import batched
 from pathlib import Path
 
@@ -96,6 +97,24 @@ def _bytes_of(binaries: pa.Array) -> list[bytes]:
     return binaries.to_numpy(zero_copy_only=False).tolist()
 
 
+@dataclass(frozen=True)
+class TokenizerDefinition:
+    """The JSON of a tokenizer. As part of a broadcast, its memo lasts until a worker turns to another job."""
+
+    json: str
+
+    @cached_property
+    def memo(self) -> WordMemo:
+        """The tokenizer behind a memo of its words."""
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.json)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return WordMemo(partial(_encode_each, tokenizer))
+
+
 class DocumentTokenizer:
     """A tokenizer of the `tokenizers` library that ends each document with `end_id`.
 
@@ -107,25 +126,14 @@ class DocumentTokenizer:
         definition = Path(path).read_text(encoding="utf-8")
         self.end_id = end_id
         self.max_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._shared = spark.sparkContext.broadcast(TokenizerDefinition(definition))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each whole text, followed by the end id."""
-        ids = _worker_memo(self._definition.value).encode(texts)
+        ids = self._shared.value.memo.encode(texts)
         return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.offsets + np.arange(len(ids) + 1))
 
 
-@lru_cache(maxsize=1)
-def _worker_memo(definition: str) -> WordMemo:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return WordMemo(partial(_encode_each, tokenizer))
-
-
 def _encode_each(tokenizer: Tokenizer, strings: list[str]) -> Ragged:
     def encode(batch: tuple[str, ...]) -> Ragged:
         encoding = tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from rooftree.llm import bpe, tokenizing
 from rooftree.llm.queries import bpe_round_trip
 from rooftree.llm.ragged import Ragged
-from rooftree.llm.tokenizing import WordMemo, vocabulary_path
+from rooftree.llm.tokenizing import TokenizerDefinition, WordMemo, vocabulary_path
 from tests.compare import assert_rows
 from tests.llm.corpus import frame, odd_documents, prose, records, sample_documents, with_clashing_columns
 
@@ -89,7 +89,7 @@ def test_the_query_digests_ids_and_bytes(spark, small_dir):
 @cache
 def library_memo(file_name):
     tokenizer = Tokenizer.from_file(vocabulary_path(file_name))
-    return partial(tokenizer.encode, add_special_tokens=False), tokenizing._worker_memo(tokenizer.to_str())
+    return partial(tokenizer.encode, add_special_tokens=False), TokenizerDefinition(tokenizer.to_str()).memo
 
 
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
