@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -32,6 +33,7 @@ TUNING_ROWS = 2048
 # A cell is meant to hold so many vector components. A tile holds at most twice as many on either side.
 CELL_COMPONENTS = 1 << 20
 
+_QUERIES_AT_ONCE = 128
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _BEST = "query_id long, ids array<long>, scores array<double>"
 
@@ -188,16 +190,26 @@ def _search_tile(tile: pa.RecordBatch, dimension: int, k: int) -> Iterator[dict[
     by_key = homes.values.argsort()
     sorted_keys, holders = homes.values[by_key], homes.owners[by_key]
 
-    for query in np.flatnonzero(asks):
+    def merged_candidates(query: int) -> np.ndarray:
         firsts = sorted_keys.searchsorted(keys[query])
         met = np.zeros(len(members), bool)
         met[holders[ranges(firsts, sorted_keys.searchsorted(keys[query], "right") - firsts)]] = True
-        candidates = np.flatnonzero(met)
-        candidates = candidates[member_ids[candidates] != ids[query]]
-        if len(candidates):
-            # Unlike a BLAS product, this adds up each row in the same order, so equal vectors tie exactly.
-            scores = np.einsum("ij,j->i", member_vectors.take(candidates, axis=0), vectors[query])
-            yield _best(ids[query], member_ids[candidates], scores, k)
+        return met & (member_ids != ids[query])
+
+    # Candidates are scored by one matrix product per block of queries. Its rounding differs from row to row, so
+    # those within that error of the best are scored again, in one order, which makes equal vectors tie exactly.
+    error = 4 * dimension * np.finfo(float).eps * np.abs(vectors).max() * np.abs(vectors).sum(axis=1)
+    for block in map(list, batched(np.flatnonzero(asks), _QUERIES_AT_ONCE)):
+        met = np.array([merged_candidates(query) for query in block])
+        pool = np.flatnonzero(met.any(axis=0))
+        for query, own, rough in zip(block, met.take(pool, axis=1), vectors[block] @ member_vectors[pool].T):
+            places = np.flatnonzero(own)
+            if len(places) > k:
+                rough = rough[places]
+                places = places[rough >= np.partition(rough, -k)[-k] - error[query]]
+            if len(places):
+                scores = np.einsum("ij,j->i", member_vectors[pool[places]], vectors[query])
+                yield _best(ids[query], member_ids[pool[places]], scores, k)
 
 
 def _merge_answers(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[dict[str, Any]]:
