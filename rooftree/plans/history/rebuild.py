@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from rooftree.operators.versions import build_history
 from rooftree.plans.warehouse.ledger import HISTORY, note_rebuild
 from rooftree.plans.warehouse.loads import history_layout
 from rooftree.plans.warehouse.snapshots import REQUIRED_IDS, loadable_runs
-from rooftree.runtime import scratch_space, written
+from rooftree.runtime import in_parallel, scratch_space, written
 from rooftree.schemas import RENTAL_LISTINGS, RUN
 from rooftree.sources.store import TableStore
 
@@ -52,11 +53,11 @@ def backfill(staging: DataFrame, control: Control, store: TableStore) -> DataFra
     runs = loadable_runs(staging)
     draft = store.draft()
     columns = draft.read(HISTORY, RENTAL_LISTINGS).schema
+    rebuilt = partial(rebuilt_versions, staging, control[HISTORY], RunCalendar.of(store.spark, runs), columns)
     with scratch_space(store.spark):
-        draft.replace(HISTORY, rebuilt_versions(staging, control[HISTORY], RunCalendar.of(store.spark, runs), columns))
+        in_parallel(store.spark, lambda: draft.replace(HISTORY, rebuilt()), partial(note_rebuild, draft, runs))
     numbered = draft.read(HISTORY)
     draft.narrow(HISTORY, columns.names)
-    note_rebuild(draft, runs)
     draft.publish()
     return numbered
 
