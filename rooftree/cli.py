@@ -12,11 +12,12 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import rooftree
 from rooftree import plans
 from rooftree.operators.mapping import Control
-from rooftree.plans.exports.database_sync import SETTINGS_PREFIX, configured_database, mirror_table
+from rooftree.plans.exports.database_sync import SETTINGS_PREFIX, STAGING_SETTINGS_PREFIX, configured_database
 from rooftree.plans.exports.documents import publish_documents
 from rooftree.plans.feeds.crawls import check_completeness
 from rooftree.plans.feeds.cycle import RESIDENTIAL_HISTORY, rental_history, run_feed_cycle
@@ -27,11 +28,13 @@ from rooftree.plans.history.upkeep import close_lapsed, compact, repair, rewrite
 from rooftree.plans.normalised.model import build_normalised_model
 from rooftree.plans.quality.staging import screen_staging
 from rooftree.plans.rates.ingest import ingest_rates
-from rooftree.plans.warehouse.job import Warehouse
+from rooftree.plans.warehouse.in_database import fill_tables, load_staged_run
+from rooftree.plans.warehouse.job import CONTROL, Warehouse
 from rooftree.plans.warehouse.ledger import HISTORY, LEDGER, LEDGER_SCHEMA, ledger_by_run
 from rooftree.plans.warehouse.loads import DEFAULT_AGENT_SLOTS
 from rooftree.plans.warehouse.migrations import migrate
 from rooftree.plans.warehouse.snapshots import rows_of_runs
+from rooftree.plans.warehouse.widening import widen
 from rooftree.schemas import RUN, TABLES
 from rooftree.session import build_session
 from rooftree.sources.csv_archive import write_archive
@@ -64,7 +67,15 @@ _OPTIONS = {
     "input": {"required": True, "help": "the landed files, or the database table, to read"},
     "format": {"choices": [*FILE_FORMATS, _JDBC], "default": "parquet", "help": "the format of the input"},
     "store": {"required": True, "help": "the folder of the table store"},
-    "control": {"required": True, "help": "the control table"},
+    "control": {"help": "the control table, unless the store holds its own"},
+    "control-rows": {"required": True, "help": "the control rows to add"},
+    "columns": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("TABLE", "COLUMNS"),
+        "help": "columns to add to a table, e.g. agency 'motto string, founded int'; once per table",
+    },
     "control-format": {"choices": [*FILE_FORMATS, _JDBC], "default": "parquet", "help": "its format"},
     "documents": {"required": True, "help": "the landed locality documents"},
     "manifests": {"required": True, "help": "the folder in which run manifests land"},
@@ -102,12 +113,13 @@ class Call:
     def read(self, table: str, location: str, source_format: str) -> DataFrame:
         """Files or a database table as a declared table."""
         if source_format == _JDBC:
-            return self.database().read_as(self.spark, location, table)
+            return self.database(table).read_as(self.spark, location, table)
         return read_landed(self.spark, table, location, source_format)
 
-    def database(self) -> Database:
-        """The SQL database that the session's settings name."""
-        database = configured_database(self.spark)
+    def database(self, table: str | None = None) -> Database:
+        """The SQL database that the session's settings name. Staging may have one of its own."""
+        own = configured_database(self.spark, STAGING_SETTINGS_PREFIX) if table == "rental_staging" else None
+        database = own or configured_database(self.spark)
         if database is None:
             raise SystemExit(f"Set {SETTINGS_PREFIX}url")
         return database
@@ -127,7 +139,11 @@ class Call:
         return TableStore(self.spark, self.args.store)
 
     def control(self) -> Control:
-        """The control table."""
+        """The control table that is named, or else the store's own."""
+        if self.args.control is None:
+            if CONTROL not in self.store().current():
+                raise SystemExit(f"Give --control, or adopt a table {CONTROL} into the store")
+            return Control.read(self.store().read(CONTROL))
         return Control.read(self.read("control_map", self.args.control, self.args.control_format))
 
     def warehouse(self) -> Warehouse:
@@ -218,6 +234,27 @@ def _catch_up(call: Call) -> DataFrame:
     return ledger_by_run(rows_of_runs(call.store().read(LEDGER, LEDGER_SCHEMA), *runs)).orderBy(RUN)
 
 
+@_command("widen", *_LANDED, "store", "columns", "control-rows", "control-format")
+def _widen(call: Call) -> None:
+    """Add columns to the store's tables and rows to its control table; the input is staging."""
+    columns = {table: StructType.fromDDL(definitions) for table, definitions in call.args.columns}
+    control_rows = call.read(CONTROL, call.args.control_rows, call.args.control_format)
+    widen(call.store(), columns, control_rows, call.landed("rental_staging").columns)
+
+
+@_command("fill-database", *_LANDED, "table")
+def _fill_database(call: Call) -> None:
+    """Replace the content of staging, the control table or a listing table in its SQL database."""
+    fill_tables(call.spark, call.database(call.args.table), {call.args.table: call.landed(call.args.table)})
+
+
+@_command("load-database", "agent-slots", "partial")
+def _load_database(call: Call) -> DataFrame:
+    """Load the run in the staging database into the warehouse database, in one transaction."""
+    databases = call.database("rental_staging"), call.database()
+    return load_staged_run(call.spark, *databases, agent_slots=call.args.agent_slots, partial_run=call.args.partial)
+
+
 @_command("backfill", *_LANDED, "store", *_CONTROL)
 def _backfill(call: Call) -> None:
     """Rebuild the listing history from archived staging runs."""
@@ -258,7 +295,7 @@ def _publish_documents(call: Call) -> None:
 @_command("mirror", "store", "table", "target")
 def _mirror(call: Call) -> None:
     """Mirror a table of the store, with all its columns, into the SQL database in the session's settings."""
-    mirror_table([call.store().read(call.args.table)], call.database(), call.args.target or call.args.table)
+    call.database().fill(call.args.target or call.args.table, [call.store().read(call.args.table)])
 
 
 @_command("stream", *_LANDED, "store", "job", "every")

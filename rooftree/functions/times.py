@@ -68,7 +68,7 @@ def run_label(instant: Column | str) -> Column:
 
 
 def date_payload(text: Column | str) -> Column:
-    """The text inside the parentheses of '/Date(...)/'; null without parentheses."""
+    """Whatever stands between the first '(' and the next ')', as in '/Date(...)/'; null without such a pair."""
     pattern = r"\(([^)]*)\)"
     return F.when(F.regexp_like(text, F.lit(pattern)), F.regexp_extract(text, pattern, 1))
 

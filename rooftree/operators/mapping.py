@@ -86,6 +86,12 @@ class TableMapping:
             names = ", ".join(sorted(homeless))
             raise MappingError(f"The control table feeds columns that {self.table} cannot take: {names}")
 
+    def check_sources(self, columns: Iterable[str]) -> None:
+        """Raise `MappingError` if a rule reads a leaf other than these, which would load nothing but nulls."""
+        if absent := self.leaves - {name.lower() for name in columns}:
+            names = ", ".join(sorted(absent))
+            raise MappingError(f"The control table feeds {self.table} from columns that staging lacks: {names}")
+
     @property
     def natural_key(self) -> list[str]:
         """The destination columns that identify a row in the source system."""
@@ -107,6 +113,15 @@ class TableMapping:
         generated = {*self.destinations(Role.SURROGATE_KEY), *self.destinations(Role.AUDIT)}
         return [name for name in target.names if name not in generated]
 
+    def managed_columns(self, target: StructType) -> list[str]:
+        """The `loaded_columns` that have a control row. A load neither compares nor overwrites the others."""
+        named = {rule.destination for rule in self.rules}
+        return [name for name in self.loaded_columns(target) if name in named]
+
+    def without(self, destination: str) -> TableMapping:
+        """The rules of all other destination columns."""
+        return TableMapping(self.table, [rule for rule in self.rules if rule.destination != destination])
+
     def project(self, staging: DataFrame, target: StructType, keep: Iterable[str] = ()) -> DataFrame:
         """Select, rename, decode and type the `loaded_columns`, after the staging columns in `keep`.
 

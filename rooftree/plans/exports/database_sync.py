@@ -2,55 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.operators.versions import is_current
+from rooftree.runtime import is_local
 from rooftree.sources.database import Database
 
 SETTINGS_PREFIX = "spark.rooftree.jdbc."
+STAGING_SETTINGS_PREFIX = "spark.rooftree.stagingJdbc."
+TRIAL_SETTINGS_PREFIX = "spark.rooftree.trialJdbc."
 
 
-class SyncError(RuntimeError):
-    """The database doesn't hold the rows that were sent to it."""
-
-
-def configured_database(spark: SparkSession) -> Database | None:
-    """The database that the session names in `spark.rooftree.jdbc.url`, if any.
+def configured_database(spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database | None:
+    """The database that the session names in the setting `<prefix>url`, if any.
 
     Other settings with that prefix, such as `user` and `password`, become connection properties.
     """
-    settings = {
-        name.removeprefix(SETTINGS_PREFIX): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(SETTINGS_PREFIX)
-    }
+    settings = {name.removeprefix(prefix): text for name, text in spark.conf.getAll.items() if name.startswith(prefix)}
     url = settings.pop("url", None)
     return Database(url, settings) if url else None
 
 
-def mirror_table(
-    parts: Sequence[DataFrame],
-    database: Database,
-    table: str,
-    column_types: Mapping[str, str] | None = None,
-    attempts: int = 2,
-) -> None:
-    """Replace a table's content by the first of `parts`, with all its columns, then append the others by name.
-
-    A task that commits just before its executor is lost runs again and doubles its rows. So the table
-    is counted afterwards, and loaded anew if the count is off.
-    """
-    first, *others = parts
-    expected = sum(part.count() for part in parts)
-    for _ in range(attempts):
-        database.replace(table, first, column_types)
-        for part in others:
-            database.append(table, part)
-        if database.count(first.sparkSession, table) == expected:
-            return
-    raise SyncError(f"{table} doesn't hold the {expected} rows that were written to it")
+def trial_database(spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database:
+    """The configured database, or else, in a local session, an in-memory one that only its own process can see."""
+    database = configured_database(spark, prefix)
+    if database is None and not is_local(spark):
+        raise ValueError(f"Name a database that all executors can reach in {prefix}url")
+    return database or Database.in_memory()
 
 
 def mirror_history(
@@ -58,4 +38,4 @@ def mirror_history(
 ) -> None:
     """Replace a table's content by the closed versions, then append the current ones."""
     current = history.where(is_current()).select(*sorted(history.columns))
-    mirror_table([history.where(~is_current()), current], database, table, column_types)
+    database.fill(table, [history.where(~is_current()), current], column_types)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.operators.columns import conform
-from rooftree.plans.exports.database_sync import SETTINGS_PREFIX, configured_database, mirror_history
+from rooftree.plans.exports.database_sync import mirror_history, trial_database
 from rooftree.plans.exports.documents import SOURCE_TABLES, publish_documents
 from rooftree.plans.history.views import VERSION
-from rooftree.runtime import is_local, new_folder
+from rooftree.runtime import new_folder
 from rooftree.sources.csv_archive import read_archive, write_archive
 from rooftree.sources.data_folder import read_table, trial_store
 from rooftree.sources.database import Database
@@ -53,11 +53,7 @@ def database_table_sync(spark: SparkSession, data_dir: str, database: Database |
     The database is the one given, else the one in the session's settings. A local session that names
     none tries the job on the in-memory database that Spark ships, which only its own process can see.
     """
-    database = database or configured_database(spark)
-    if database is None:
-        if not is_local(spark):
-            raise ValueError(f"Name a database that all executors can reach in {SETTINGS_PREFIX}url")
-        database = Database.in_memory()
+    database = database or trial_database(spark)
     table = "rental_listings_mirror"
     history = read_table(spark, data_dir, "rental_listings").select(*MIRRORED_COLUMNS)
     mirror_history(history, database, table)

@@ -55,35 +55,44 @@ def snapshots_sql(staging: str) -> str:
     """
 
 
-def versions_sql(sightings: str) -> str:
+def versions_sql(sightings: str, values: str = LISTING_VALUES) -> str:
     """Versions from sightings: within a stretch, run number and rank among equal rows rise together."""
     return f"""
-    SELECT {LISTING_VALUES}, min(run) AS opened_by, arg_max_null(next_run, run) AS closed_by,
+    SELECT {values}, min(run) AS opened_by, arg_max_null(next_run, run) AS closed_by,
            (closed_by IS NULL)::SMALLINT AS is_current, date_trunc('hour', opened_by) AS valid_from,
            coalesce(date_trunc('hour', closed_by), {END_OF_TIME}) AS valid_to
-    FROM (SELECT *, run_no - row_number() OVER (PARTITION BY {LISTING_VALUES} ORDER BY run_no) AS stretch
+    FROM (SELECT *, run_no - row_number() OVER (PARTITION BY {values} ORDER BY run_no) AS stretch
           FROM {sightings})
-    GROUP BY {LISTING_VALUES}, stretch
+    GROUP BY {values}, stretch
     """
 
 
-def _merged_history(staging: str) -> str:
+def _merged_history(
+    staging: str,
+    visits: str = "FROM sightings",
+    stored: str = "FROM rental_listings",
+    calendar: str = "FROM runs, (SELECT DISTINCT id_listing_tm FROM held)",
+    added: tuple[str, ...] = (),
+) -> str:
+    """The `history` after the `visits`. `calendar` has the runs that can close each stored listing."""
+    same_added = "".join(f" AND seen.{name} IS NOT DISTINCT FROM held.{name}" for name in added)
     return f"""
     {snapshots_sql(staging)},
-    held AS (FROM rental_listings WHERE is_current = 1),
+    visits AS ({visits}),
+    held AS (FROM ({stored}) WHERE is_current = 1),
     confirmed AS (
-        SELECT id_listing_tm, run_no FROM sightings AS seen SEMI JOIN held ON {SAME_LISTING_VALUES}
+        SELECT id_listing_tm, run_no FROM visits AS seen SEMI JOIN held ON {SAME_LISTING_VALUES}{same_added}
         QUALIFY run_no = row_number() OVER (PARTITION BY id_listing_tm ORDER BY run_no)),
     stood AS (SELECT id_listing_tm, max(run_no) AS through FROM confirmed GROUP BY ALL),
-    later AS (SELECT sightings.* FROM sightings LEFT JOIN stood USING (id_listing_tm)
-              WHERE run_no > coalesce(through, 0)),
+    later AS (SELECT visits.* FROM visits LEFT JOIN stood USING (id_listing_tm) WHERE run_no > coalesce(through, 0)),
+    endings AS (SELECT id_listing_tm AS ended, run FROM ({calendar}) LEFT JOIN stood USING (id_listing_tm)
+                WHERE run_no = coalesce(through, 0) + 1),
     history AS (
         SELECT old.* REPLACE (CASE WHEN run IS NULL THEN is_current ELSE 0 END AS is_current,
                               coalesce(date_trunc('hour', run), valid_to) AS valid_to), run AS closed_by
-        FROM rental_listings AS old LEFT JOIN stood USING (id_listing_tm)
-        LEFT JOIN runs ON run_no = CASE WHEN old.is_current = 1 THEN coalesce(through, 0) + 1 END
+        FROM ({stored}) AS old LEFT JOIN endings ON ended = CASE WHEN is_current = 1 THEN id_listing_tm END
         UNION ALL BY NAME
-        SELECT *, valid_from AS row_insert_date FROM ({versions_sql("later")}))
+        SELECT *, valid_from AS row_insert_date FROM ({versions_sql("later", ", ".join([LISTING_VALUES, *added]))}))
     """
 
 
@@ -170,6 +179,74 @@ SELECT this.run AS job_run_datetime,
 FROM runs AS this
 """
 
+_VERSION_SUMMARY = """
+    id_rental_listing, id_listing_tm, id_agency_tm, id_suburb_tm, title, rent_per_week, bedrooms, end_date,
+    is_current, valid_from, valid_to
+"""
+
+
+def _version_overview(history: str, columns: str) -> str:
+    return f"""
+    WITH {history}, {_CHILDREN},
+    agencies AS (SELECT DISTINCT ON (id_agency_tm) id_agency_tm, phone AS agency_phone, row_insert_date AS agency_seen
+                 FROM ({upserted_agencies_sql("FROM snapshots")}) ORDER BY id_agency),
+    final_agents AS (
+        SELECT id_rental_listing AS listing FROM rental_agent ANTI JOIN snapshots ON id_rental_listing = listingid
+        UNION ALL
+        SELECT id_rental_listing FROM agents
+        WHERE run = (SELECT max(run) FROM snapshots WHERE listingid = id_rental_listing)),
+    final_photos AS (SELECT id_rental_listing AS listing FROM (FROM rental_photo UNION ALL BY NAME FROM new_photos))
+    SELECT {columns}, agency_phone, agency_seen,
+           (SELECT count(*) FROM final_agents WHERE listing = id_listing_tm) AS agents,
+           (SELECT count(*) FROM final_photos WHERE listing = id_listing_tm) AS photos
+    FROM history LEFT JOIN agencies USING (id_agency_tm)
+    """
+
+
+_OWN_VISITS = """
+    SELECT * REPLACE (row_number() OVER in_order AS run_no, lead(run) OVER in_order AS next_run)
+    FROM sightings WINDOW in_order AS (PARTITION BY id_listing_tm ORDER BY run)
+"""
+VERSIONS_AFTER_PARTIAL_RUNS_SQL = _version_overview(
+    _merged_history("FROM rental_staging", _OWN_VISITS, calendar="FROM visits"), _VERSION_SUMMARY
+)
+
+_FINITE = ", ".join(
+    f"if(isfinite({field.column}), {field.column}, NULL) AS {field.column}"
+    for field in LISTING_FIELDS
+    if field.column_type == DOUBLE
+)
+VERSIONS_IN_DATABASE_SQL = _version_overview(
+    _merged_history(
+        EARLIEST_RUN_SQL,
+        visits=f"SELECT * REPLACE ({_FINITE}) FROM sightings",
+        stored=f"SELECT * REPLACE ({_FINITE}) FROM rental_listings",
+    ),
+    "history.* EXCLUDE (opened_by, closed_by)",
+)
+
+_WIDENED_HISTORY = _merged_history(
+    "FROM rental_staging",
+    visits="""SELECT sightings.*, if(run_no > 1, agency_agents_0_fullname, NULL) AS lead_agent
+              FROM sightings JOIN snapshots ON sightings.run = snapshots.run AND id_listing_tm = listingid""",
+    stored="SELECT *, NULL::VARCHAR AS lead_agent FROM rental_listings",
+    added=("lead_agent",),
+)
+VERSIONS_AFTER_WIDENING_SQL = f"""
+WITH {_WIDENED_HISTORY}, {_CHILDREN},
+widened_runs AS (FROM snapshots WHERE run > (SELECT min(run) FROM runs)),
+colours AS (SELECT DISTINCT ON (agency_id) agency_id, agency_branding_backgroundcolor AS brand_background_color
+            FROM widened_runs ORDER BY run DESC, row_id),
+final_photos AS (
+    SELECT id_rental_listing AS listing, photo_url FROM rental_photo
+    UNION ALL (SELECT id_rental_listing, photo_url FROM new_photos
+               UNION SELECT listingid, photourls_19 FROM widened_runs WHERE photourls_19 IS NOT NULL
+               EXCEPT SELECT id_rental_listing, photo_url FROM rental_photo))
+SELECT {_VERSION_SUMMARY}, lead_agent, brand_background_color,
+       (SELECT count(*) FROM final_photos WHERE listing = id_listing_tm) AS photos
+FROM history LEFT JOIN colours ON agency_id = id_agency_tm
+"""
+
 MAPPED_STAGING_SQL = f"""
 SELECT DISTINCT row_id, {MAPPED_COLUMNS}, 1::SMALLINT AS is_current,
        date_trunc('hour', job_run_datetime) AS valid_from, {END_OF_TIME} AS valid_to,

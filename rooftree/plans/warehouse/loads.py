@@ -34,6 +34,7 @@ DEFAULT_AGENT_SLOTS = 2
 # The name that the feed gives an agent who isn't there, and the leaf of a listing's main picture.
 NO_AGENT = "None"
 MAIN_PICTURE = "picturehref"
+PHOTO_URL = "photo_url"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Batch:
 
 def history_layout(mapping: TableMapping, history: StructType = RENTAL_LISTINGS) -> HistoryLayout:
     """The listing history's keys and tracked columns, by their roles in the control table."""
-    return HistoryLayout(mapping.surrogate_key, mapping.natural_key, mapping.loaded_columns(history))
+    return HistoryLayout(mapping.surrogate_key, mapping.natural_key, mapping.managed_columns(history))
 
 
 def load_history(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
@@ -85,7 +86,8 @@ def load_agencies(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     key = mapping.natural_key
     stored = draft.read(mapping.table, AGENCY)
     newest = agency_rows(batch.rows, mapping, stored.schema)
-    draft.replace(mapping.table, upsert(stored, newest, key, mapping.surrogate_key, last_key))
+    overwritten = [name for name in (*mapping.managed_columns(stored.schema), "row_insert_date") if name not in key]
+    draft.replace(mapping.table, upsert(stored, newest, key, mapping.surrogate_key, last_key, overwritten))
 
     seen = _agency_mentions(batch.rows, mapping, stored.schema).select(*key, RUN).distinct()
     visits = OrderedGroups.bounded(seen, key, [RUN]).scan(last_seen=previous(RUN))
@@ -132,20 +134,23 @@ def load_agents(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
 def photo_rows(rows: DataFrame, mapping: TableMapping, keep: Sequence[str]) -> DataFrame:
     """One row per URL in the photo slots that the control table lists. The main picture is no slot."""
     present = {name.lower() for name in rows.columns}
-    slots = [source for source in mapping.sources("photo_url") if source != MAIN_PICTURE and source in present]
-    return melt(_with_parent_key(rows, mapping), [*mapping.natural_key, *keep], slots, "photo_url")
+    slots = [source for source in mapping.sources(PHOTO_URL) if source != MAIN_PICTURE and source in present]
+    return melt(_with_parent_key(rows, mapping), [*mapping.natural_key, *keep], slots, PHOTO_URL)
 
 
 def load_photos(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     """Append each pair of listing and URL once, as of the first run to show it. Stored files stay as they are."""
     mapping = batch.control["rental_photo"]
-    pair = [*mapping.natural_key, "photo_url"]
-    mapping.check_fits(pair)
+    pair = [*mapping.natural_key, PHOTO_URL]
     stored = draft.read(mapping.table, RENTAL_PHOTO)
+    mapping.check_fits(stored.columns)
     listings = _with_parent_key(batch.rows, mapping).select(*mapping.natural_key)
     shown = photo_rows(batch.rows, mapping, keep=[RUN]).groupBy(*pair).agg(F.min(RUN).alias(RUN))
     unseen = written(new_records(shown, children_of(stored, listings), pair))
     keyed = assign_keys(_stamped(unseen), mapping.surrogate_key, pair, last_key)
+    if set(mapping.managed_columns(stored.schema)) - set(pair):
+        further = mapping.without(PHOTO_URL).project(batch.rows, stored.schema, keep=[RUN]).drop(PHOTO_URL)
+        keyed = attach(keyed, further, [*mapping.natural_key, RUN])
     draft.append(mapping.table, conform(keyed, stored.schema))
     return unseen.selectExpr(RUN, "1L as inserted")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,41 @@ from rooftree.operators import joins, merge, versions
 from rooftree.operators.dedup import drop_copies
 from rooftree.operators.keys import assign_consecutive_keys, max_key
 from rooftree.operators.mapping import Control
-from rooftree.plans.warehouse.job import Warehouse, trial_warehouse
+from rooftree.plans.exports.database_sync import TRIAL_SETTINGS_PREFIX, trial_database
+from rooftree.plans.warehouse.in_database import STAGING, fill_tables, load_staged_run, read_listing_tables
+from rooftree.plans.warehouse.job import CONTROL, Warehouse, trial_warehouse
 from rooftree.plans.warehouse.ledger import HISTORY, LEDGER, LEDGER_SCHEMA, ledger_by_run
 from rooftree.plans.warehouse.loads import LOADS, Batch
+from rooftree.plans.warehouse.overview import AGENCY_CONTACT, version_overview
 from rooftree.plans.warehouse.snapshots import earliest_run, latest_run, loadable_runs, rows_of_runs, snapshot_rows
-from rooftree.schemas import RENTAL_LISTINGS, RUN
+from rooftree.plans.warehouse.widening import widen
+from rooftree.runtime import local_frame
+from rooftree.schemas import CONTROL_MAP, RENTAL_LISTINGS, RUN, STRING, schema_of
 from rooftree.sources.data_folder import read_table, read_tables, trial_store
+from rooftree.sources.database import Database
 from rooftree.sources.store import TableStore
 
+VERSION_SUMMARY = (
+    "id_rental_listing",
+    "id_listing_tm",
+    "id_agency_tm",
+    "id_suburb_tm",
+    "title",
+    "rent_per_week",
+    "bedrooms",
+    "end_date",
+    "is_current",
+    "valid_from",
+    "valid_to",
+)
+# What a warehouse needs to track the lead agent, keep agencies' brand colours and load the twentieth photo.
+ADDED_COLUMNS = {HISTORY: schema_of(lead_agent=STRING), "agency": schema_of(brand_background_color=STRING)}
+ADDED_CONTROL_ROWS = (
+    (HISTORY, "Agency_Agents_0_FullName", "lead_agent", "attribute"),
+    ("agency", "Agency_Branding_BackgroundColor", "brand_background_color", "attribute"),
+    ("rental_photo", "PhotoUrls_19", "photo_url", "attribute"),
+)
+
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earliest run into all four listing tables, or none, and report on each."""
@@ -63,6 +91,43 @@ def resume_warehouse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_by_run(restarted.store.read(LEDGER, LEDGER_SCHEMA))
 
 
+def load_partial_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version, with its agency and children, after all runs are loaded as covering only part of the market."""
+    warehouse = replace(trial_warehouse(spark, data_dir, *LOADS), partial_runs=True)
+    warehouse.catch_up(read_table(spark, data_dir, STAGING))
+    versions = version_overview(_listing_tables(warehouse.store))
+    return versions.select(*VERSION_SUMMARY, *AGENCY_CONTACT, "agents", "photos")
+
+
+def load_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version after all runs are loaded into a warehouse that gains the `ADDED_COLUMNS` after the first."""
+    staging = read_table(spark, data_dir, STAGING)
+    store = trial_store(spark, data_dir, CONTROL, *LOADS)
+    Warehouse.open(store).catch_up(staging, max_runs=1)
+    widen(store, ADDED_COLUMNS, local_frame(spark, ADDED_CONTROL_ROWS, CONTROL_MAP), staging.columns)
+    Warehouse.open(store).catch_up(staging)
+    branding = {name: name for name in ADDED_COLUMNS["agency"].names}
+    versions = version_overview(_listing_tables(store), branding)
+    return versions.select(*VERSION_SUMMARY, *ADDED_COLUMNS[HISTORY].names, *branding, "photos")
+
+
+def load_warehouse_in_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, staging_database: Database | None = None
+) -> DataFrame:
+    """Fill SQL databases from the data folder, load the earliest run there, and read every version back.
+
+    This replaces the contents of their tables. So the warehouse `database` is the one given, or the one that the
+    session sets aside for trials, or in a local session an in-memory one. By default staging shares it.
+    """
+    database = database or trial_database(spark, TRIAL_SETTINGS_PREFIX)
+    staging_database = staging_database or database
+    staging, *stored = read_tables(spark, data_dir, STAGING, CONTROL, *LOADS)
+    fill_tables(spark, staging_database, {STAGING: rows_of_runs(staging, earliest_run(staging))})
+    fill_tables(spark, database, dict(zip((CONTROL, *LOADS), stored)))
+    load_staged_run(spark, staging_database, database)
+    return version_overview(read_listing_tables(spark, database))
+
+
 def control_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct staging row as the control table maps it to the history, with audit columns."""
     staging, control_map = read_tables(spark, data_dir, "rental_staging", "control_map")
@@ -137,6 +202,11 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select(key, *batch.columns)
 
 
+def _listing_tables(store: TableStore) -> dict[str, DataFrame]:
+    release = store.current()
+    return {table: release.read(table) for table in LOADS}
+
+
 def _after_earliest_run(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Run one table's load on its own, without the ledger and the checks of the whole job."""
     staging, control_map = read_tables(spark, data_dir, "rental_staging", "control_map")

@@ -54,6 +54,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rooftree/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A `new_folder` that is removed at the end of the enclosing `scratch_space`."""
+    path = new_folder(spark, label)
+    _scratch_folders.get([]).append(path)
+    return path
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)
@@ -68,8 +75,7 @@ def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     end of the enclosing `scratch_space`, or else when the application ends.
     """
     spark = reader or rows.sparkSession
-    path = new_folder(spark, "step")
-    _scratch_folders.get([]).append(path)
+    path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     if _scratch_folders.get(None) is None:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -79,7 +85,7 @@ def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove at the end the folders that `written` makes inside this block, and no others."""
+    """Remove at the end the folders that `written` and `scratch_folder` make inside this block, and no others."""
     made: list[str] = []
     token = _scratch_folders.set(made)
     try:

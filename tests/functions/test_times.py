@@ -18,6 +18,7 @@ def test_wrapped_dates_decode_and_junk_gives_null(spark):
 
 def test_the_payload_is_the_text_inside_the_parentheses(spark):
     cases = {"/Date(5+1200)/": "5+1200", "/Date()/": "", "soon": None, None: None}
+    cases |= {") a( b(c\n) (d)": " b(c\n", "(soon)": "soon", ")5(": None}
     assert evaluate(spark, "string", list(cases), times.date_payload("value")) == list(cases.values())
 
 

@@ -6,10 +6,10 @@ import pytest
 
 from rooftree.plans.exports import duckdb_sql as sql
 from rooftree.plans.exports import queries
-from rooftree.plans.exports.database_sync import SETTINGS_PREFIX, SyncError, configured_database, mirror_history
+from rooftree.plans.exports.database_sync import SETTINGS_PREFIX, configured_database, mirror_history
 from rooftree.plans.exports.documents import DOCUMENTS, SOURCE_TABLES, publish_documents
 from rooftree.sources.data_folder import trial_store
-from rooftree.sources.database import Database
+from rooftree.sources.database import Database, SyncError
 from tests.builders import table
 from tests.compare import assert_matches_sql, each_query
 

@@ -41,8 +41,11 @@ def test_query_matches_sql(spark, any_dir, query, statement):
         (queries.load_agents, sql.AGENTS_AFTER_FIRST_RUN_SQL, "rental_agent"),
         (queries.load_photos, sql.PHOTOS_AFTER_FIRST_RUN_SQL, "rental_photo"),
         (queries.insert_if_absent, sql.APPENDED_LEAD_AGENTS_SQL, "rental_agent"),
+        (queries.load_partial_runs, sql.VERSIONS_AFTER_PARTIAL_RUNS_SQL, HISTORY),
+        (queries.load_added_columns, sql.VERSIONS_AFTER_WIDENING_SQL, HISTORY),
+        (queries.load_warehouse_in_database, sql.VERSIONS_IN_DATABASE_SQL, HISTORY),
     ],
-    ids=["history", "agencies", "agents", "photos", "lead agents"],
+    ids=["history", "agencies", "agents", "photos", "lead agents", "partial runs", "widened", "in a database"],
 )
 def test_load_matches_sql_and_gives_fresh_keys(spark, any_dir, query, statement, stored):
     assert_matches_sql(without_new_keys(query(spark, any_dir), stored, any_dir), statement, any_dir)
