@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
 from functools import partial
@@ -39,6 +40,8 @@ FEED_LEAF_TYPES: Mapping[str, Mapping[str, DataType]] = {
     },
 }
 
+log = logging.getLogger(__name__)
+
 
 def flatten_listings(
     listings: DataFrame, leaf_types: Mapping[str, DataType], wanted: Collection[str] = ()
@@ -54,7 +57,7 @@ def _comparable(leaf: Column) -> Column:
     return F.array(leaf["name"], leaf["kind"], value)
 
 
-def stage_latest(audit: CrawlAudit, leaf_types: Mapping[str, DataType]) -> DataFrame:
+def stage_latest(audit: CrawlAudit, leaf_types: Mapping[str, DataType], wanted: Collection[str] = ()) -> DataFrame:
     """Flatten each search's latest complete crawl.
 
     Paging shows some listings twice. Those with the same non-null leaves, in any order, become one row.
@@ -73,7 +76,7 @@ def stage_latest(audit: CrawlAudit, leaf_types: Mapping[str, DataType]) -> DataF
             "leaves",
         )
     )
-    return spread_leaves(distinct, discover_columns(distinct, leaf_types))
+    return spread_leaves(distinct, discover_columns(distinct, leaf_types, wanted))
 
 
 def set_aside(draft: Draft, feed: str, audit: CrawlAudit) -> None:
@@ -106,21 +109,23 @@ def ingest_feed(
     feed: str,
     *,
     leaf_types: Mapping[str, DataType] | None = None,
+    wanted: Collection[str] = (),
     dry_run: bool = False,
 ) -> DataFrame:
     """Replace the table `<feed>_latest` from landed pages and return it.
 
-    `leaf_types` fixes the types of further leaves. A dry run returns the rows and leaves the store alone.
+    `leaf_types` fixes the types of further leaves, and the `wanted` ones get a column however rare they are.
+    A dry run returns the rows and leaves the store alone.
     """
     draft, table = store.draft(), f"{feed}_latest"
     declared = {**FEED_LEAF_TYPES.get(feed, {}), **(leaf_types or {})}
     with scratch_space(store.spark):
         audit = CrawlAudit.with_listings(_pages_since_staged(pages.where(F.col("feed") == feed), draft, feed))
         if dry_run:
-            return stage_latest(audit, declared)
+            return stage_latest(audit, declared, wanted)
         in_parallel(
             store.spark,
-            lambda: draft.replace(table, stage_latest(audit, declared)),
+            lambda: draft.replace(table, stage_latest(audit, declared, wanted)),
             partial(set_aside, draft, feed, audit),
         )
     return draft.publish().read(table)
@@ -136,8 +141,15 @@ def as_one_run(latest: DataFrame, run: datetime | None, last_row_id: int = 0) ->
 
 
 def load_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Stage the rental feed and load it into the warehouse as one run; return that run's ledger entries."""
-    latest = ingest_feed(pages, warehouse.store, "rental")
+    """Stage the rental feed and load it into the warehouse as one run; return that run's ledger entries.
+
+    The feed leaves out empty fields, so a mapped leaf that no listing has this time loads as null, with a warning.
+    """
+    mapped = {leaf for table in warehouse.tables for leaf in warehouse.control[table].leaves}
+    latest = ingest_feed(pages, warehouse.store, "rental", wanted=sorted(mapped - RENTAL_LEAF_TYPES.keys()))
+    if absent := sorted(mapped - set(latest.columns)):
+        log.warning("No listing has the leaf %s", ", ".join(absent))
+        latest = latest.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     run = latest_run(latest)
     return warehouse.load_run(as_one_run(latest, run), run)
 

@@ -1,10 +1,13 @@
+import json
+
 import pytest
 
 from rooftree.cli import main, named_queries
-from rooftree.plans.exports.database_sync import SETTINGS_PREFIX
+from rooftree.plans.exports.database_sync import SETTINGS_PREFIX, STAGING_SETTINGS_PREFIX
+from rooftree.schemas import CONTROL_MAP
 from rooftree.sources.data_folder import read_table, table_path
 from rooftree.sources.database import Database
-from tests.builders import at, frame, listing, page, table
+from tests.builders import at, frame, listing, page, staged, table
 from tests.compare import assert_rows, rows_of
 
 
@@ -64,6 +67,31 @@ def test_a_load_reads_from_a_database_and_any_table_is_mirrored_whole(spark, sma
         assert_rows(database.read_as(spark, name, name), rows_of(store.read(name)))
 
 
+def test_a_widened_store_tracks_a_field_that_comes_and_goes(spark, run, store, tmp_path):
+    pages, staging, new_rows = str(tmp_path / "pages"), str(tmp_path / "staging"), tmp_path / "rows.json"
+    table(spark, "rental_staging").selectExpr("*", "1L as area").write.parquet(staging)
+    new_rows.write_text(json.dumps(dict(zip(CONTROL_MAP.names, ["rental_listings", "Area", "area", "attribute"]))))
+    run("adopt", input="control_map", table="control_map")
+    added = ["--columns", "rental_listings", "area int", "--control-rows", str(new_rows), "--control-format", "json"]
+    main(["widen", "--input", staging, "--store", store.root, *added], spark)
+    for crawl in (page(1, 0, [listing(7, Area=80)]), page(2, 1, [listing(7)])):
+        table(spark, "listing_pages", [crawl]).write.mode("append").parquet(pages)
+        main(["load-pages", "--input", pages, "--store", store.root], spark)
+    assert_rows(store.read("rental_listings").select("area", "is_current"), [(80, 0), (None, 1)])
+
+
+def test_a_first_load_creates_the_tables_of_its_database(spark, small_dir, configure, tmp_path):
+    staging, database = Database.in_memory(), Database.in_memory()
+    configure(STAGING_SETTINGS_PREFIX + "url", staging.url)
+    configure(SETTINGS_PREFIX + "url", database.url)
+    table(spark, "rental_staging", [staged(1, 0, 7)]).write.parquet(str(tmp_path / "run"))
+    main(["fill-database", "--table", "rental_staging", "--input", str(tmp_path / "run")], spark)
+    main(["fill-database", "--table", "control_map", "--input", table_path(small_dir, "control_map")], spark)
+    main(["load-database"], spark)
+    assert staging.count(spark, "rental_staging") == 1
+    assert_rows(database.read(spark, "rental_listings", ["id_listing_tm", "is_current"]), [(7, 1)])
+
+
 def test_an_adopted_table_can_be_shown(run, capsys):
     run("adopt", input="agency", table="agency")
     run("show", table="agency")
