@@ -6,11 +6,14 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
+from functools import cached_property
+from itertools import count, islice, pairwise, product
 from typing import NamedTuple
 
 # The word positions of one seed in the text and in its source.
 Match = tuple[int, int]
+# The words that one end of a passage gains in the text and in its source, and the edits that this takes.
+Growth = tuple[int, int, int]
 
 _NO_CHAIN = (-math.inf, -1)
 # An extension ends after so many edits that didn't pay.
@@ -21,20 +24,44 @@ _FRUITLESS_EDITS = 4
 class PassageRules:
     """What counts as a repeated passage, and how it is searched for.
 
-    Seeds are runs of `seed_words` words; of every `seed_window` consecutive ones the least by hash is used. So two
-    texts that share `seed_words + seed_window - 1` words in a row are sure to share a seed.
+    Every run of `seed_words` words is a seed, and no passage can avoid sharing one with its source. Seeds that short
+    may be common, so phrases of `phrase_words` are looked up too: of every `phrase_window` the least by hash.
     """
 
     min_words: int = 50
     # One less the share of its words that a passage may have changed, added or lost.
     min_identity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 12
-    # A seed earns a chain its number of words, and each word between two seeds, in either text, costs this much.
+    phrase_words: int = 8
+    phrase_window: int = 12
+    # A match earns a chain `match_score`, and each word between two matches, in either text, costs `gap_cost`.
+    match_score: int = 8
     gap_cost: float = 0.05
     max_gap_words: int = 64
     max_gap_edits: int = 12
 
+    def allowed_edits(self, words: int) -> int:
+        """The most edits that a passage of so many words may have."""
+        return math.floor(words * (1 - self.min_identity) + 1e-9)
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest run of unchanged words that every passage has, however its edits are spread."""
+        return max(min(words // (self.allowed_edits(words) + 1) for words in self._shortest_lengths), 1)
+
+    @cached_property
+    def shared_pairs(self) -> int:
+        """How many pairs of neighbouring words every passage shares with its source."""
+        return min(words - 1 - 2 * self.allowed_edits(words) for words in self._shortest_lengths)
+
+    @cached_property
+    def reach(self) -> int:
+        """How many words are read on either side of a chain."""
+        return max(self.max_gap_words, self.min_words + self.allowed_edits(self.min_words))
+
+    @property
+    def _shortest_lengths(self) -> range:
+        return range(self.min_words, 2 * self.min_words + 1)
+
 
 class Passage(NamedTuple):
     """Words `start` up to `stop` of a text, which `edits` turn into the source's words from `source_start` on."""
@@ -84,7 +111,7 @@ def chain_matches(matches: Sequence[Match], rules: PassageRules) -> list[list[Ma
     for number, (position, source) in enumerate(matches):
         rank, cost = bisect_left(source_positions, source), rules.gap_cost * (position + source)
         credit, predecessor = tree.best_below(rank)
-        scores.append(rules.seed_words + max(credit - cost, 0))
+        scores.append(rules.match_score + max(credit - cost, 0))
         predecessors.append(predecessor if credit > cost else -1)
         tree.offer(rank, (scores[-1] + cost, number))
 
@@ -104,47 +131,64 @@ def _is_far(earlier: Match, later: Match, rules: PassageRules) -> bool:
     return max(later[0] - earlier[0], later[1] - earlier[1]) > rules.max_gap_words
 
 
-def align_chain(chain: Sequence[Match], words: list[int], source: list[int], rules: PassageRules) -> Iterator[Passage]:
+def align_chain(
+    chain: Sequence[Match], words: list[int], source: list[int], rules: PassageRules, own_start: int | None = None
+) -> Iterator[Passage]:
     """The passages along a chain, whose gaps are aligned exactly.
 
     The chain is cut at every gap with too many edits, and a part that differs too much again at its worst gap.
+    If `source` is cut from the text itself, `own_start` says where, so that no word is aligned with itself.
     """
+
+    def drift(match: Match) -> float:
+        return math.inf if own_start is None else match[0] - match[1] - own_start - 1
+
     gap_edits = [
-        edit_distance(words[start:stop], source[source_start:source_stop], rules.max_gap_edits)
-        for (start, source_start), (stop, source_stop) in pairwise(chain)
+        edit_distance(words[left[0] : right[0]], source[left[1] : right[1]], rules.max_gap_edits, drift(left))
+        for left, right in pairwise(chain)
     ]
     cuts = [gap + 1 for gap, edits in enumerate(gap_edits) if edits > rules.max_gap_edits]
     parts = [(first, after - 1) for first, after in pairwise([0, *cuts, len(chain)])]
     while parts:
         first, last = parts.pop()
-        passage = _extended(chain[first], chain[last], sum(gap_edits[first:last]), words, source, rules)
-        if passage.stop - passage.start < rules.min_words:
-            continue
-        if passage.identity >= rules.min_identity:
+        head, tail, edits = chain[first], chain[last], sum(gap_edits[first:last])
+        if passage := _extended(head, tail, edits, (words, source), rules, min(drift(head), drift(tail))):
             yield passage
-        elif first < last:
+        elif edits:
             worst = max(range(first, last), key=lambda gap: (gap_edits[gap], -abs(2 * gap - first - last)))
             parts += [(first, worst), (worst + 1, last)]
 
 
 def _extended(
-    first: Match, last: Match, edits: int, words: list[int], source: list[int], rules: PassageRules
-) -> Passage:
-    """The passage from one match to another, grown at both ends as far as that pays."""
-    reach, texts = rules.max_gap_words, (words, source)
-    before = (text[max(at - reach, 0) : at][::-1] for text, at in zip(texts, first))
-    after = (text[at : at + reach] for text, at in zip(texts, last))
-    back, source_back, back_edits = _extend(*before, rules)
-    ahead, _, ahead_edits = _extend(*after, rules)
-    return Passage(first[0] - back, last[0] + ahead, first[1] - source_back, back_edits + edits + ahead_edits)
-
-
-def _wavefronts(left: list[int], right: list[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2 and more edits: how far into `left` an alignment gets on each diagonal (Ukkonen, 1985)."""
+    first: Match, last: Match, edits: int, texts: tuple[list[int], list[int]], rules: PassageRules, drift: float
+) -> Passage | None:
+    """The passage from one match to another, if there is one.
+
+    It grows at both ends as far as that pays. If it is then too short, it takes the fewest edits that make it count.
+    """
+    before = [text[max(at - rules.reach, 0) : at][::-1] for text, at in zip(texts, first)]
+    after = [text[at : at + rules.reach] for text, at in zip(texts, last)]
+
+    def grown(back: Growth, ahead: Growth) -> Passage:
+        return Passage(first[0] - back[0], last[0] + ahead[0], first[1] - back[1], back[2] + edits + ahead[2])
+
+    def counts(passage: Passage) -> bool:
+        length = passage.stop - passage.start
+        return length >= rules.min_words and passage.edits <= rules.allowed_edits(length)
+
+    passage = grown(_extend(*before, rules, drift), _extend(*after, rules, drift))
+    if counts(passage):
+        return passage
+    choices = (grown(*ends) for ends in product(_growths(*before, rules, drift), _growths(*after, rules, drift)))
+    return min(filter(counts, choices), key=lambda choice: (choice.edits, choice.start - choice.stop), default=None)
+
+
+def _wavefronts(left: list[int], right: list[int], drift: float) -> Iterator[dict[int, int]]:
+    """For 0, 1, 2 and more edits: how far into `left` each diagonal within `drift` gets (Ukkonen, 1985)."""
     reached = {0: -1}
     for edits in count():
         front = {}
-        for diagonal in range(-min(edits, len(left)), min(edits, len(right)) + 1):
+        for diagonal in range(-min(edits, len(left), drift), min(edits, len(right), drift) + 1):
             at = max(reached.get(diagonal, -2) + 1, reached.get(diagonal + 1, -2) + 1, reached.get(diagonal - 1, -1))
             end = min(len(left), len(right) - diagonal)
             while at < end and left[at] == right[at + diagonal]:
@@ -154,20 +198,20 @@ def _wavefronts(left: list[int], right: list[int]) -> Iterator[dict[int, int]]:
         reached = front
 
 
-def edit_distance(left: list[int], right: list[int], limit: int) -> int:
+def edit_distance(left: list[int], right: list[int], limit: int, drift: float = math.inf) -> int:
     """The fewest words to change, add or drop to turn one into the other, or `limit` + 1 if that is more."""
     if left == right:
         return 0
-    for edits, front in zip(range(limit + 1), _wavefronts(left, right)):
+    for edits, front in zip(range(limit + 1), _wavefronts(left, right, drift)):
         if front.get(len(right) - len(left)) == len(left):
             return edits
     return limit + 1
 
 
-def _extend(left: list[int], right: list[int], rules: PassageRules) -> tuple[int, int, int]:
+def _extend(left: list[int], right: list[int], rules: PassageRules, drift: float) -> Growth:
     """The lengths of the prefixes that align best, and their edits. An edit must pay for itself at `min_identity`."""
     best, best_score = (0, 0, 0), 0.0
-    for edits, front in enumerate(_wavefronts(left, right)):
+    for edits, front in enumerate(_wavefronts(left, right, drift)):
         diagonal = max(front, key=front.__getitem__)
         score = front[diagonal] * (1 - rules.min_identity) - edits
         if score > best_score or not edits:
@@ -175,3 +219,16 @@ def _extend(left: list[int], right: list[int], rules: PassageRules) -> tuple[int
         if front[diagonal] == len(left) or edits - best[2] >= _FRUITLESS_EDITS:
             break
     return best
+
+
+def _growths(left: list[int], right: list[int], rules: PassageRules, drift: float) -> Iterator[Growth]:
+    """Ever longer prefixes that end in equal words, each with the fewest edits that get so far."""
+    longest, limit = -1, max(rules.max_gap_edits, rules.allowed_edits(rules.reach))
+    for edits, front in enumerate(islice(_wavefronts(left, right, drift), limit + 1)):
+        for diagonal, at in front.items():
+            floor = max(longest, -diagonal, 0) if edits else -1
+            while edits and at > floor and left[at - 1] != right[at - 1 + diagonal]:
+                at -= 1
+            if at > floor:
+                longest = at
+                yield at, at + diagonal, edits

@@ -1,10 +1,9 @@
 """Removing passages that repeat an earlier one with small edits: seed, chain, align.
 
-1. Every text yields a few seeds, hashes of short runs of words. Each seed is joined to its *first* occurrence in
-   the corpus, so a passage that a million documents share makes a million matches and not their square. It is also
-   joined to the first occurrence that goes on with the same words, so that short phrases which came earlier
-   elsewhere cannot hide a passage that is made of them.
-2. The matches between two texts are chained.
+1. Every run of a few words is a seed, so short that each passage shares one with its source. Each seed is joined to
+   its *first* occurrence in the corpus, so a passage that a million documents share makes a million matches and not
+   their square. Longer phrases are joined in the same way, for text whose short runs all came earlier elsewhere.
+2. The matches between two texts are chained. A chain goes if the words around it cannot hold a passage.
 3. Each chain is aligned word by word with the blocks of its source that it needs. Blocks are cut once, however
    many documents ask for them.
 """
@@ -13,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -22,17 +22,20 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.chaining import Passage, PassageRules, align_chain, chain_matches
 from rooftree.llm.documents import whole_text
-from rooftree.llm.ragged import Ragged, offsets_of, ranges
+from rooftree.llm.ragged import Ragged, offsets_of, ranges, run_offsets
+from rooftree.llm.seeding import POSITION_BITS, POSITION_MASK, anchors, find_matches
 from rooftree.llm.spans import Spans
-from rooftree.llm.tasks import Columns, map_chunks, spare_name, with_computed, written_steps
-from rooftree.llm.words import Words, find_words, hash_windows, hash_words, scramble, sliding_minimum
+from rooftree.llm.tasks import Columns, chunks, map_chunks, map_groups, spare_name, with_computed, written_steps
+from rooftree.llm.words import Words, find_words, hash_words
 from rooftree.operators.joins import attach
+from rooftree.operators.keys import assign_consecutive_keys
 from rooftree.runtime import checkpointed, written
 
 BLOCK_WORDS = 256
 
 # A text is known by its id and a hash, which tells apart different texts that have the same id or none.
 _TEXT = "struct<doc_id: long, variant: long>"
+_CHAIN = "target long, source long, matches binary"
 _RESULT = """
     n_words long, n_removed_words long,
     passages array<struct<start: long, stop: long, source_id: long, source_start: long, identity: double>>,
@@ -55,49 +58,51 @@ def remove_fuzzy_passages(
     identity = F.struct(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(content).alias("variant"))
     keyed = docs.withColumn(key, identity)
     with written_steps(docs.sparkSession):
-        texts = keyed.select(content.alias("text"), F.col(key).alias("target"))
-        evidence = _with_source_blocks(written(_find_chains(texts, rules)), texts)
-        evidence = checkpointed(evidence.select(F.col("target").alias(key), F.struct("chains", "blocks").alias(found)))
+        texts = _numbered_texts(keyed.select(content.alias("text"), F.col(key).alias("name")))
+        evidence = _with_source_blocks(_find_chains(texts, rules), texts)
+        evidence = checkpointed(evidence.select(F.col("name").alias(key), F.struct("chains", "blocks").alias(found)))
     inputs = [content, F.col(found)["chains"], F.col(found)["blocks"]]
     return with_computed(attach(keyed, evidence, [key]), inputs, partial(_cut_out, rules), _RESULT).drop(key, found)
 
 
+def _numbered_texts(texts: DataFrame) -> DataFrame:
+    """Each distinct text's `name`, its `number` in their order, its hashed `words`, and a `sketch` of a byte each."""
+    numbers = assign_consecutive_keys(texts.select("name").distinct(), "number", ["name"])
+    hashed = map_chunks(texts, _digests, f"name {_TEXT}, n_words long, words binary, sketch binary")
+    return written(attach(hashed.dropDuplicates(["name"]), numbers, ["name"], "inner"))
+
+
 def _find_chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    schema = f"target {_TEXT}, seeds array<struct<seed: long, context: long, position: int>>"
-    seeds = written(map_chunks(texts, partial(_seeds, rules), schema)).select("target.*", F.inline("seeds"))
-    shared = seeds.groupBy("seed").count().where("count > 1")
-    seeds = written(attach(seeds, shared, ["seed"], "left_semi"))
-    seeds = seeds.select("doc_id", "variant", "position", F.explode(F.array("seed", "context")).alias("seed"))
-    seeds = seeds.dropna(subset="seed")
-
-    place = F.struct(F.struct("doc_id", "variant").alias("text"), "position")
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"))
-    match = F.shiftleft(F.col("position").cast("long"), 32) + F.col("first.position")
-    pairs = (
-        attach(seeds, firsts, ["seed"], "inner")
-        .where(place != F.col("first"))
-        .groupBy(F.struct("doc_id", "variant").alias("target"), F.col("first.text").alias("source"))
-        .agg(F.collect_set(match).alias("matches"))
-    )
-    schema = f"target {_TEXT}, source {_TEXT}, matches binary, first_block int, last_block int"
-    return map_chunks(pairs.select("matches", "target", "source"), partial(_chains, rules), schema, 1 << 17)
+    """The chains that may hold a passage. Sketches rule out the others before any block is sent for them."""
+    schema = f"{_CHAIN}, target_first int, target_last int, source_first int, source_last int"
+    chains = written(map_groups(find_matches(texts, rules), "group", partial(_chains, rules), schema))
+    for side in ("target", "source"):
+        start, stop = F.greatest(F.col(f"{side}_first") - rules.reach, F.lit(0)), F.col(f"{side}_last") + rules.reach
+        chains = attach(chains, texts.select(F.col("number").alias(side), "sketch"), [side], "inner")
+        chains = chains.withColumn(f"{side}_sketch", F.col("sketch").substr(start + 1, stop - start)).drop("sketch")
+    chains = chains.select("target_sketch", *chains.drop("target_sketch", "target_first", "target_last").columns)
+    return written(map_chunks(chains, partial(_promising, rules), f"{_CHAIN}, first_block int, last_block int"))
 
 
 def _with_source_blocks(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per `target`, its `chains` and the `blocks` of source words that they need. Both are bounded by its length."""
+    """Per `name`, the text's `chains` and the `blocks` of source words that they need. Its length bounds both."""
+    sources = texts.withColumnRenamed("number", "source")
     needs = chains.select("target", "source", F.explode(F.sequence("first_block", "last_block")).alias("block"))
     asked = needs.groupBy("source").agg(F.collect_set("block").alias("blocks"))
-    sources = attach(texts.withColumnRenamed("target", "source"), asked, ["source"], "inner")
-    blocks = written(map_chunks(sources, _blocks, f"source {_TEXT}, block int, words binary").distinct())
+    asked = attach(sources.select("words", "source"), asked, ["source"], "inner")
+    blocks = written(map_chunks(asked, _blocks, "source long, block int, words binary"))
     delivered = attach(needs.distinct(), blocks, ["source", "block"], "inner")
-    return (
-        chains.select("target", F.struct("source", "matches", "first_block", "last_block").alias("chain"))
+    chain = F.struct("source", "source_id", "target", "matches", "first_block", "last_block")
+    evidence = (
+        attach(chains, sources.select("source", F.col("name.doc_id").alias("source_id")), ["source"], "inner")
+        .select("target", chain.alias("chain"))
         .unionByName(
             delivered.select("target", F.struct("source", "block", "words").alias("block")), allowMissingColumns=True
         )
         .groupBy("target")
         .agg(F.sort_array(F.collect_list("chain")).alias("chains"), F.collect_list("block").alias("blocks"))
     )
+    return evidence.join(texts.select(F.col("number").alias("target"), "name"), "target")
 
 
 def _hashed_words(texts: Ragged) -> tuple[Words, Ragged]:
@@ -105,61 +110,61 @@ def _hashed_words(texts: Ragged) -> tuple[Words, Ragged]:
     return words, hash_words(texts, words)
 
 
-def _seeds(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
-    """Each text's seeds. A `context` is as long as is sure to lie inside a passage, after the passage's first seed."""
+def _digests(chunk: pa.RecordBatch) -> Columns:
     _, words = _hashed_words(Ragged.from_binary(chunk["text"]))
-    grams = scramble(hash_windows(words.values, rules.seed_words))
-    places = _seed_places(grams, words, rules)
-    starts, owners = places.values, places.owners
-
-    context_words = max(rules.min_words - rules.seed_window + 1, rules.seed_words)
-    totals = np.append(0, np.cumsum(scramble(grams).view(np.int64)))
-    contexts = totals.take(starts + context_words - rules.seed_words + 1, mode="clip") - totals[starts]
-    columns = {
-        "seed": grams[starts].view(np.int64),
-        "context": pa.array(contexts, mask=starts + context_words > words.offsets[owners + 1]),
-        "position": starts - words.offsets[owners],
-    }
-    seeds = pa.ListArray.from_arrays(places.offsets, pa.record_batch(columns).to_struct_array())
-    return {"target": chunk["target"], "seeds": seeds}
-
-
-def _seed_places(grams: np.ndarray, words: Ragged, rules: PassageRules) -> Ragged:
-    """Where the least gram of each window lies. In text that stammers, that is once per window and not per word."""
-    least = sliding_minimum(grams, rules.seed_window)
-    counts = np.maximum(words.lengths - rules.seed_words - rules.seed_window + 2, 0)
-    windows = Ragged(ranges(words.offsets[:-1], counts), offsets_of(counts))
-    fresh = least[windows.values] != least[windows.values - 1]
-    fresh[windows.offsets[:-1][counts > 0]] = True
-    age = windows.values - np.maximum.accumulate(windows.values * fresh)
-    windows = windows.where(age % rules.seed_window == 0)
-    within = grams[windows.values[:, None] + np.arange(rules.seed_window)].argmin(axis=1)
-    return Ragged(windows.values + within, windows.offsets)
-
-
-def _chains(rules: PassageRules, pairs: pa.RecordBatch) -> Columns:
-    owners, chains = [], []
-    for row, packed in enumerate(Ragged.from_list(pairs["matches"])):
-        matches = list(zip((packed >> 32).tolist(), (packed & 0xFFFFFFFF).tolist()))
-        for chain in chain_matches(matches, rules):
-            owners.append(row)
-            chains.append(chain)
-    return {
-        "target": pairs["target"].take(owners),
-        "source": pairs["source"].take(owners),
-        "matches": [np.array(chain, "<i4").tobytes() for chain in chains],
-        "first_block": [max(chain[0][1] - rules.max_gap_words, 0) // BLOCK_WORDS for chain in chains],
-        "last_block": [(chain[-1][1] + rules.max_gap_words) // BLOCK_WORDS for chain in chains],
+    whole, sketch = (Ragged(words.values.astype(kind), words.offsets).to_binary() for kind in ("<u4", np.uint8))
+    return {"name": chunk["name"], "n_words": words.lengths, "words": whole, "sketch": sketch}
+
+
+def _chains(rules: PassageRules, groups: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for group in groups:
+        pairs = anchors(group, rules)
+        pairs = pairs[np.lexsort((pairs >> POSITION_BITS).T)]
+        numbers, matches = pairs >> POSITION_BITS, list(zip(*(pairs & POSITION_MASK).T.tolist()))
+        owners, chains = [], []
+        for start, stop in pairwise(np.union1d(*map(run_offsets, numbers.T)).tolist()):
+            found = chain_matches(matches[start:stop], rules) if stop - start > 1 else [matches[start:stop]]
+            owners += [start] * len(found)
+            chains += found
+        positions = np.array([match for chain in chains for match in chain])
+        yield _chain_rows(numbers[owners], positions, offsets_of(list(map(len, chains))))
+
+
+def _chain_rows(numbers: np.ndarray, positions: np.ndarray, offsets: np.ndarray) -> Columns:
+    columns = {"matches": Ragged(positions.astype("<i4").ravel(), 2 * offsets).to_binary()}
+    for side, texts, at in zip(("target", "source"), numbers.T, positions.T):
+        columns |= {side: texts, f"{side}_first": at[offsets[:-1]], f"{side}_last": at[offsets[1:] - 1]}
+    return columns
+
+
+def _promising(rules: PassageRules, chains: pa.RecordBatch) -> Columns:
+    """The chains around which enough pairs of words are shared. Sketches can only overstate that number."""
+    shared = np.concatenate([_shared_pairs(part) for part in chunks([chains], 1 << 15)])
+    chains = chains.filter(shared >= rules.shared_pairs)
+    return {name: chains[name] for name in ("target", "source", "matches")} | {
+        "first_block": np.maximum(chains["source_first"].to_numpy() - rules.reach, 0) // BLOCK_WORDS,
+        "last_block": (chains["source_last"].to_numpy() + rules.reach) // BLOCK_WORDS,
     }
 
 
+def _shared_pairs(chains: pa.RecordBatch) -> np.ndarray:
+    def pairs(sketches: Ragged) -> np.ndarray:
+        codes = sketches.owners << 13 | sketches.values.astype(np.uint16) << 5
+        codes[:-1] ^= sketches.values[1:]
+        return codes
+
+    target, source = Ragged.from_binary(chains["target_sketch"]), Ragged.from_binary(chains["source_sketch"])
+    in_source = np.zeros(len(chains) << 13, bool)
+    in_source[pairs(source)] = True
+    return target.count(in_source[pairs(target)])
+
+
 def _blocks(chunk: pa.RecordBatch) -> Columns:
-    _, words = _hashed_words(Ragged.from_binary(chunk["text"]))
-    asked = Ragged.from_list(chunk["blocks"])
+    words, asked = Ragged.from_binary(chunk["words"], "<u4"), Ragged.from_list(chunk["blocks"])
     owners = asked.owners
     starts = words.offsets[owners] + asked.values * BLOCK_WORDS
     lengths = np.clip(words.offsets[owners + 1] - starts, 0, BLOCK_WORDS)
-    blocks = Ragged(words.values[ranges(starts, lengths)].astype("<u4"), offsets_of(lengths))
+    blocks = Ragged(words.values[ranges(starts, lengths)], offsets_of(lengths))
     return {"source": chunk["source"].take(owners), "block": asked.values, "words": blocks.to_binary()}
 
 
@@ -167,7 +172,7 @@ def _aligned(
     rules: PassageRules, words: list[int], chains: list[dict[str, Any]], blocks: list[dict[str, Any]]
 ) -> Iterator[tuple[Passage, int | None]]:
     """One text's passages with their source's id. A chain inside passages already found is skipped."""
-    block_words = {(*block["source"].values(), block["block"]): block["words"] for block in blocks}
+    block_words = {(block["source"], block["block"]): block["words"] for block in blocks}
     covered = np.zeros(len(words), bool)
     for chain in sorted(chains, key=lambda chain: -len(chain["matches"])):
         skipped = chain["first_block"] * BLOCK_WORDS
@@ -175,10 +180,11 @@ def _aligned(
         if covered[matches[0][0] : matches[-1][0] + rules.seed_words].all():
             continue
         numbers = range(chain["first_block"], chain["last_block"] + 1)
-        source = np.frombuffer(b"".join(block_words[*chain["source"].values(), number] for number in numbers), "<u4")
-        for passage in align_chain(matches, words, source.tolist(), rules):
+        source = np.frombuffer(b"".join(block_words[chain["source"], number] for number in numbers), "<u4")
+        own_start = skipped if chain["source"] == chain["target"] else None
+        for passage in align_chain(matches, words, source.tolist(), rules, own_start):
             covered[passage.start : passage.stop] = True
-            yield passage._replace(source_start=passage.source_start + skipped), chain["source"]["doc_id"]
+            yield passage._replace(source_start=passage.source_start + skipped), chain["source_id"]
 
 
 def _cut_out(rules: PassageRules, content: pa.Array, chains: pa.Array, blocks: pa.Array) -> Columns:

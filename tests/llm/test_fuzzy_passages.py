@@ -1,5 +1,9 @@
 """Chaining and alignment against quadratic versions, and passage removal on planted passages."""
 
+import random
+from collections import Counter
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,6 +91,42 @@ def test_an_edited_passage_is_found_whole_and_its_identity_is_true(planted):
     assert passage["identity"] == pytest.approx(1 - edits / len(words))
 
 
+@pytest.mark.parametrize("min_words, identity, expected", [(50, 0.8, 4), (50, 0.9, 8), (50, 1.0, 50), (20, 0.7, 2)])
+def test_seeds_are_as_long_as_the_run_that_every_passage_keeps(min_words, identity, expected):
+    assert PassageRules(min_words, identity).seed_words == expected
+
+
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    cases = list(product((80, 85, 90, 95), (50, 60, 70, 80), ("even", "random", "mixed"), range(5)))
+    docs = []
+    for number, case in enumerate(cases):
+        # Made-up passages, damaged on purpose with as many edits as the identity allows.
+        percent, length, spread, _ = case
+        rng, words, edits = random.Random(str(case)), prose(case, length).split(), length * (100 - percent) // 100
+        even = [(edit + 1) * length // (edits + 1) for edit in range(edits)]
+        source = list(words)
+        for place in even if spread == "even" else rng.sample(range(1, length - 1), edits):
+            other = f"w{rng.random()}"
+            source[place] = rng.choice([other, "", f"{other} {words[place]}"]) if spread == "mixed" else other
+        for doc_id, middle in enumerate((source, words), 2 * number):
+            docs.append((doc_id, f"{prose((doc_id, '<'), 30)} {' '.join(middle)} {prose((doc_id, '>'), 30)}"))
+
+    found = records(remove_fuzzy_passages(frame(spark, docs)).orderBy("doc_id"))
+    assert not Counter(case[0] for case, row in zip(cases, found[1::2]) if row["n_removed_words"] < 50)
+    for case, source, copy in zip(cases, found[::2], found[1::2]):
+        assert source["passages"] == []
+        for passage in copy["passages"]:
+            words = words_of(copy["text"])[passage["start"] : passage["stop"]]
+            edits = min(levenshtein(words, words_of(source["text"])[passage["source_start"] :]))
+            assert 30 <= passage["start"] and passage["stop"] <= 30 + case[1]
+            assert 1 - edits / len(words) >= passage["identity"] >= 0.8
+
+
+def test_a_few_words_said_twice_do_not_align_a_text_with_itself(spark):
+    docs = [(n, f"{prose((n, '<'), 70)} {prose(n, n)} {prose(n, n)} {prose((n, '>'), 70)}") for n in range(4, 14)]
+    assert records(remove_fuzzy_passages(frame(spark, docs)).where("n_removed_words > 0")) == []
+
+
 def test_odd_rows_and_a_passage_that_most_documents_share(spark):
     shared = [(doc_id, f"{prose(doc_id, 20)} {prose('no id', 80)}") for doc_id in range(200, 260)]
     docs = [*odd_documents(), *shared, shared[0]]
