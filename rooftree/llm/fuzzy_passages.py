@@ -1,8 +1,9 @@
 """Removing passages that repeat an earlier one with small edits: seed, chain, align.
 
 1. Every run of a few words is a seed, so short that each passage shares one with its source. Each seed is joined to
-   its *first* occurrence in the corpus, so a passage that a million documents share makes a million matches and not
-   their square. Longer phrases are joined in the same way, for text whose short runs all came earlier elsewhere.
+   its first occurrence in the corpus and to its latest, so matches grow with the corpus and not with its square.
+   Longer phrases are joined to their first occurrence, for text whose short runs all came earlier elsewhere. So is
+   every run of `min_words` words: no fragment can hold one, and so none can hide an exact repeat.
 2. The matches between two texts are chained. A chain goes if the words around it cannot hold a passage.
 3. Each chain is aligned word by word with the blocks of its source that it needs. Blocks are cut once, however
    many documents ask for them.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from rooftree.llm.chaining import Passage, PassageRules, align_chain, chain_matches
 from rooftree.llm.documents import whole_text
 from rooftree.llm.ragged import Ragged, offsets_of, ranges, run_offsets
-from rooftree.llm.seeding import POSITION_BITS, POSITION_MASK, anchors, find_matches
+from rooftree.llm.seeding import POSITION_BITS, POSITION_MASK, anchors_and_repeats, find_matches
 from rooftree.llm.spans import Spans
 from rooftree.llm.tasks import Columns, chunks, map_chunks, map_groups, spare_name, with_computed, written_steps
 from rooftree.llm.words import Words, find_words, hash_words
@@ -35,7 +36,7 @@ BLOCK_WORDS = 256
 
 # A text is known by its id and a hash, which tells apart different texts that have the same id or none.
 _TEXT = "struct<doc_id: long, variant: long>"
-_CHAIN = "target long, source long, matches binary"
+_CHAIN = "target long, source long, exact boolean, matches binary"
 _RESULT = """
     n_words long, n_removed_words long,
     passages array<struct<start: long, stop: long, source_id: long, source_start: long, identity: double>>,
@@ -87,12 +88,13 @@ def _find_chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
 def _with_source_blocks(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """Per `name`, the text's `chains` and the `blocks` of source words that they need. Its length bounds both."""
     sources = texts.withColumnRenamed("number", "source")
-    needs = chains.select("target", "source", F.explode(F.sequence("first_block", "last_block")).alias("block"))
+    block = F.explode(F.sequence("first_block", "last_block"))
+    needs = chains.where("not exact").select("target", "source", block.alias("block"))
     asked = needs.groupBy("source").agg(F.collect_set("block").alias("blocks"))
     asked = attach(sources.select("words", "source"), asked, ["source"], "inner")
     blocks = written(map_chunks(asked, _blocks, "source long, block int, words binary"))
     delivered = attach(needs.distinct(), blocks, ["source", "block"], "inner")
-    chain = F.struct("source", "source_id", "target", "matches", "first_block", "last_block")
+    chain = F.struct("source", "source_id", "target", "exact", "matches", "first_block", "last_block")
     evidence = (
         attach(chains, sources.select("source", F.col("name.doc_id").alias("source_id")), ["source"], "inner")
         .select("target", chain.alias("chain"))
@@ -118,7 +120,10 @@ def _digests(chunk: pa.RecordBatch) -> Columns:
 
 def _chains(rules: PassageRules, groups: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for group in groups:
-        pairs = anchors(group, rules)
+        pairs, repeats = anchors_and_repeats(group, rules)
+        if len(repeats):
+            offsets = np.arange(0, len(repeats) + 1, 2)
+            yield _chain_rows(repeats[::2] >> POSITION_BITS, repeats & POSITION_MASK, offsets, exact=True)
         pairs = pairs[np.lexsort((pairs >> POSITION_BITS).T)]
         numbers, matches = pairs >> POSITION_BITS, list(zip(*(pairs & POSITION_MASK).T.tolist()))
         owners, chains = [], []
@@ -127,11 +132,12 @@ def _chains(rules: PassageRules, groups: Iterator[pa.RecordBatch]) -> Iterator[C
             owners += [start] * len(found)
             chains += found
         positions = np.array([match for chain in chains for match in chain])
-        yield _chain_rows(numbers[owners], positions, offsets_of(list(map(len, chains))))
+        yield _chain_rows(numbers[owners], positions, offsets_of(list(map(len, chains))), exact=False)
 
 
-def _chain_rows(numbers: np.ndarray, positions: np.ndarray, offsets: np.ndarray) -> Columns:
-    columns = {"matches": Ragged(positions.astype("<i4").ravel(), 2 * offsets).to_binary()}
+def _chain_rows(numbers: np.ndarray, positions: np.ndarray, offsets: np.ndarray, exact: bool) -> Columns:
+    matches = Ragged(positions.astype("<i4").ravel(), 2 * offsets).to_binary()
+    columns = {"exact": np.full(len(numbers), exact), "matches": matches}
     for side, texts, at in zip(("target", "source"), numbers.T, positions.T):
         columns |= {side: texts, f"{side}_first": at[offsets[:-1]], f"{side}_last": at[offsets[1:] - 1]}
     return columns
@@ -140,8 +146,8 @@ def _chain_rows(numbers: np.ndarray, positions: np.ndarray, offsets: np.ndarray)
 def _promising(rules: PassageRules, chains: pa.RecordBatch) -> Columns:
     """The chains around which enough pairs of words are shared. Sketches can only overstate that number."""
     shared = np.concatenate([_shared_pairs(part) for part in chunks([chains], 1 << 15)])
-    chains = chains.filter(shared >= rules.shared_pairs)
-    return {name: chains[name] for name in ("target", "source", "matches")} | {
+    chains = chains.filter((shared >= rules.shared_pairs) | chains["exact"].to_numpy(zero_copy_only=False))
+    return {name: chains[name] for name in ("target", "source", "exact", "matches")} | {
         "first_block": np.maximum(chains["source_first"].to_numpy() - rules.reach, 0) // BLOCK_WORDS,
         "last_block": (chains["source_last"].to_numpy() + rules.reach) // BLOCK_WORDS,
     }
@@ -171,10 +177,10 @@ def _blocks(chunk: pa.RecordBatch) -> Columns:
 def _aligned(
     rules: PassageRules, words: list[int], chains: list[dict[str, Any]], blocks: list[dict[str, Any]]
 ) -> Iterator[tuple[Passage, int | None]]:
-    """One text's passages with their source's id. A chain inside passages already found is skipped."""
+    """One text's passages with their source's id. A chain or exact repeat that adds no word is skipped."""
     block_words = {(block["source"], block["block"]): block["words"] for block in blocks}
     covered = np.zeros(len(words), bool)
-    for chain in sorted(chains, key=lambda chain: -len(chain["matches"])):
+    for chain in sorted((chain for chain in chains if not chain["exact"]), key=lambda chain: -len(chain["matches"])):
         skipped = chain["first_block"] * BLOCK_WORDS
         matches = (np.frombuffer(chain["matches"], "<i4").reshape(-1, 2) - (0, skipped)).tolist()
         if covered[matches[0][0] : matches[-1][0] + rules.seed_words].all():
@@ -186,6 +192,18 @@ def _aligned(
             covered[passage.start : passage.stop] = True
             yield passage._replace(source_start=passage.source_start + skipped), chain["source_id"]
 
+    repeats = sorted((_exact_passage(chain, rules), chain["source_id"]) for chain in chains if chain["exact"])
+    next_starts = [*(passage.start for passage, _ in repeats[1:]), len(words)]
+    for (passage, source_id), next_start in zip(repeats, next_starts):
+        if not covered[passage.start : min(passage.stop, next_start)].all():
+            covered[passage.start : passage.stop] = True
+            yield passage, source_id
+
+
+def _exact_passage(chain: dict[str, Any], rules: PassageRules) -> Passage:
+    start, source_start, last, _ = np.frombuffer(chain["matches"], "<i4").tolist()
+    return Passage(start, last + rules.min_words, source_start, 0)
+
 
 def _cut_out(rules: PassageRules, content: pa.Array, chains: pa.Array, blocks: pa.Array) -> Columns:
     texts = Ragged.from_binary(content)

@@ -124,6 +124,7 @@ def test_short_passages_are_found_down_to_the_least_identity(spark):
 
 def test_a_few_words_said_twice_do_not_align_a_text_with_itself(spark):
     docs = [(n, f"{prose((n, '<'), 70)} {prose(n, n)} {prose(n, n)} {prose((n, '>'), 70)}") for n in range(4, 14)]
+    docs.append((0, " ".join(word for word in prose("stammer", 40).split() for _ in range(7))))
     assert records(remove_fuzzy_passages(frame(spark, docs)).where("n_removed_words > 0")) == []
 
 
@@ -147,6 +148,15 @@ def test_phrases_that_came_earlier_hide_no_passage_that_is_made_of_them(spark):
     assert_rows(cut.select("doc_id", "n_removed_words"), [(27, 50)])
 
 
+def test_fragments_just_too_short_hide_no_repeat(spark):
+    words, others = prose("boilerplate", 51).split(), prose("notice", 51).split()
+    fragments = [words[:49], words[2:]]
+    texts = [*fragments, words, *fragments, words]
+    texts += [others[:49], others[2:], others, [*others[:25], "changed", *others[26:]]]
+    cut = remove_fuzzy_passages(frame(spark, enumerate(map(" ".join, texts)))).where("n_removed_words > 0")
+    assert_rows(cut.selectExpr("doc_id", "n_removed_words", "passages[0].source_id as id"), [(5, 51, 2), (9, 51, 8)])
+
+
 def test_an_empty_table(spark):
     assert records(remove_fuzzy_passages(frame(spark, []))) == []
 
@@ -163,8 +173,6 @@ def test_the_query_removes_what_repeats_exactly_and_spares_what_shares_nothing(s
                 seen.add(window)
         removed = {place for passage in found[doc_id]["passages"] for place in range(passage["start"], passage["stop"])}
         assert repeated[8] or found[doc_id]["text"] == text
-        # A text that only stammers a few words has too few distinct seeds to chain.
-        if len(set(words)) > len(words) / 4:
-            repeated_words += len(repeated[50])
-            missed_words += len(repeated[50] - removed)
-    assert missed_words <= 0.002 * repeated_words
+        repeated_words += len(repeated[50])
+        missed_words += len(repeated[50] - removed)
+    assert repeated_words > 0 and missed_words == 0
