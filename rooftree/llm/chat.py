@@ -4,24 +4,29 @@ A line's hidden state is a role, and whether the line opens that role's turn or
 is its speaker marker, if it seems to have one, and a few plain features. Viterbi's algorithm weighs these against
 the order in which roles take turns. So it can tell the roles of speakers known only by name, find a turn whose
 marker was lost, and leave a marker alone that is merely quoted.
+
+A long conversation may come in pages, which are never gathered. Small summaries of them are, to settle who the
+speakers are and which states the likeliest reading of the whole conversation has at each page's edges.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.documents import whole_text
-from rooftree.llm.tasks import Columns, map_chunks, with_computed
+from rooftree.llm.tasks import Columns, map_chunks, spare_name, with_computed
+from rooftree.operators.joins import attach
+from rooftree.runtime import written
 
 # The words that name each role in a marker.
 ROLE_NAMES = {
@@ -65,6 +70,17 @@ _VALUES = [(feature, value) for feature, values in FEATURES.items() for value in
 _COLUMN = {entry: _STATE_COUNT + number for number, entry in enumerate(_VALUES)}
 _SECTIONS = np.cumsum([0, _STATE_COUNT, *map(len, FEATURES.values())])
 
+# A conversation's usual marker `shape`, and what the `names` of its speakers stand for.
+_Speakers = dict[str, Any]
+_SPEAKERS = "struct<shape: int, names: map<string, string>>"
+
+
+class Paging(NamedTuple):
+    """The columns that name a page's conversation and order its pages. Every page begins with a new turn."""
+
+    conversation: str
+    page: str
+
 
 class _Line(NamedTuple):
     number: int
@@ -110,12 +126,26 @@ class TranscriptParser:
         return cls._from_counts(np.zeros_like(_prior_counts()))
 
     @classmethod
-    def fit(cls, labelled: DataFrame, transcript: str = "transcript", openings: str = "openings") -> TranscriptParser:
+    def fit(
+        cls,
+        labelled: DataFrame,
+        transcript: str = "transcript",
+        openings: str = "openings",
+        paging: Paging | None = None,
+    ) -> TranscriptParser:
         """Learn from transcripts whose `openings` list the `line`, from 0, and the `role` of each turn.
 
         Spark adds up the counts; the table has a fixed size. Turns of a null or unknown role teach nothing.
+        With `paging`, the pages of a conversation teach what the whole of it would.
         """
-        rows = labelled.select(whole_text(transcript).alias("transcript"), F.col(openings).alias("openings"))
+        speakers, before = F.lit(None).cast(_SPEAKERS), F.lit(_START)
+        if paging:
+            pages = _linked_pages(labelled, transcript, paging, F.col(openings).alias("openings"))
+            edges = _across_pages(pages, ["openings"], _last_state, "int", _states_before, "int")
+            labelled, link = _with_links(labelled, transcript, paging, pages, edges)
+            speakers, before = F.col(link)["speakers"], F.when(F.isnull(link), _START).otherwise(F.col(link)["value"])
+        rows = labelled.select(whole_text(transcript), openings, speakers, before)
+        rows = rows.toDF("transcript", "openings", "speakers", "before")
         counts = np.zeros_like(_prior_counts())
         for cell, count in map_chunks(rows, _count, "cell int, count long").groupBy("cell").sum("count").collect():
             counts.flat[cell] = count
@@ -132,44 +162,71 @@ class TranscriptParser:
         with np.errstate(divide="ignore"):
             return cls(np.log(0.95 * shares(counts + prior) + 0.05 * shares(prior)))
 
-    def parse(self, rows: DataFrame, transcript: str = "transcript") -> DataFrame:
+    def parse(self, rows: DataFrame, transcript: str = "transcript", paging: Paging | None = None) -> DataFrame:
         """Add `turns`, a list of `role` and `content`. Only markers and the white space around turns are dropped.
 
         A null or blank transcript has no turns. Of equally likely readings, the one with the earlier roles in
-        `ROLES` wins, so repeated rows get equal turns.
+        `ROLES` wins, so repeated rows get equal turns. With `paging`, each page gets its part of the likeliest
+        reading of the whole conversation.
         """
 
-        def compute(transcripts: pa.Array) -> Columns:
-            return {"turns": [list(self.turns(text)) for text in transcripts.to_pylist()]}
+        def compute(*columns: pa.Array) -> Columns:
+            return {"turns": [list(self.turns(*row)) for row in _rows(columns)]}
 
         schema = "turns array<struct<role: string, content: string>>"
-        return with_computed(rows, [whole_text(transcript)], compute, schema)
-
-    def turns(self, transcript: str) -> Iterator[tuple[str, str]]:
-        """The role and content of each turn of one transcript."""
+        if not paging:
+            return with_computed(rows, [whole_text(transcript)], compute, schema)
+        pages = _linked_pages(rows, transcript, paging)
+        edges = _across_pages(pages, ["speakers"], self._crossings, "array<double>", _likeliest_edges, "array<int>")
+        rows, link = _with_links(rows, transcript, paging, pages, edges)
+        inputs = [whole_text(transcript), F.col(link)["speakers"], F.col(link)["value"]]
+        return with_computed(rows, inputs, compute, schema).drop(link)
+
+    def turns(
+        self, transcript: str, speakers: _Speakers | None = None, edges: Sequence[int] | None = None
+    ) -> Iterator[tuple[str, str]]:
+        """The role and content of each turn of one transcript, or of a page whose `speakers` and `edges` are known."""
         texts = _split_lines(transcript)
-        lines = _observe(texts)
-        openings = [(line, state) for line, state in zip(lines, self.likeliest_states(lines)) if state % 2 == 0]
+        lines = _observe(texts, speakers)
+        states = self.likeliest_states(lines, edges)
+        openings = [(line, state) for line, state in zip(lines, states) if state % 2 == 0]
         for (line, state), stop in zip(openings, [*(line.number for line, _ in openings[1:]), len(texts)]):
             content = "\n".join(texts[line.number : stop])[line.content_start :]
             yield ROLES[state // 2], content.rstrip().removesuffix(TURN_END).strip()
 
-    def likeliest_states(self, lines: Sequence[_Line]) -> list[int]:
-        """Viterbi's algorithm."""
+    def likeliest_states(self, lines: Sequence[_Line], edges: Sequence[int] | None = None) -> list[int]:
+        """Viterbi's algorithm. `edges` fix the state before the first line and that of the last."""
         if not lines:
             return []
-        evidence = self.weights[:_STATE_COUNT].T[[line.columns for line in lines]].sum(axis=1)
+        before, last = edges or (_START, None)
+        evidence = self._evidence(lines)
         moves = self.weights[:_STATE_COUNT, :_STATE_COUNT]
-        scores = self.weights[_START, :_STATE_COUNT] + evidence[0]
+        scores = self.weights[before, :_STATE_COUNT] + evidence[0]
         came_from = np.zeros(evidence.shape, np.int8)
         for step in range(1, len(lines)):
             routes = scores[:, None] + moves
             came_from[step], scores = routes.argmax(axis=0), routes.max(axis=0) + evidence[step]
-        states = [int(scores.argmax())]
+        states = [int(scores.argmax()) if last is None else last]
         for choices in came_from[:0:-1].tolist():
             states.append(choices[states[-1]])
         return states[::-1]
 
+    def _evidence(self, lines: Sequence[_Line]) -> np.ndarray:
+        """How well each line fits each state. The first line can only open a turn."""
+        evidence = self.weights[:_STATE_COUNT].T[[line.columns for line in lines]].sum(axis=1)
+        evidence[0, 1::2] = -np.inf
+        return evidence
+
+    def _crossings(self, transcript: str, speakers: _Speakers) -> np.ndarray | None:
+        """The score of a page's best reading from each state before it to each last state. A blank page has none."""
+        if not (lines := _observe(_split_lines(transcript), speakers)):
+            return None
+        evidence, moves = self._evidence(lines), self.weights[:, :_STATE_COUNT]
+        scores = moves + evidence[0]
+        for seen in evidence[1:]:
+            scores = (scores[:, :, None] + moves[:_STATE_COUNT]).max(axis=1) + seen
+        return scores.ravel()
+
 
 def render_turns(rows: DataFrame, turns: str = "turns") -> DataFrame:
     """Add `rendered`, the turns in the ChatML layout, and `assistant_spans`, the characters to train on.
@@ -209,14 +266,23 @@ def _code_lines(texts: Sequence[str]) -> set[int]:
     return {number for start, stop in zip(fences[::2], fences[1::2]) for number in range(start + 1, stop + 1)}
 
 
-def _observe(texts: Sequence[str]) -> list[_Line]:
-    """The features of each line that isn't blank."""
-    in_code, markers = _code_lines(texts), list(map(_MARKER.match, texts))
-    heard = [(m.lastindex, m[m.lastindex].lower()) for number, m in enumerate(markers) if m and number not in in_code]
-    shapes = Counter(shape for shape, _ in heard)
+def _heard(markers: Sequence[re.Match[str] | None], in_code: set[int]) -> Counter[tuple[int, str]]:
+    """How often each shape and name marks a line, in the order in which they are first heard."""
+    return Counter((m.lastindex, m[m.lastindex].lower()) for at, m in enumerate(markers) if m and at not in in_code)
+
+
+def _speakers_of(heard: Counter[tuple[int, str]]) -> _Speakers:
+    shapes = Counter(shape for shape, _ in heard.elements())
     usual_shape = max(shapes, key=shapes.__getitem__, default=None)
-    names = Counter(name for shape, name in heard if shape == usual_shape)
-    speakers = _ROLE_OF | _speakers_by_name(names)
+    names = Counter({name: count for (shape, name), count in heard.items() if shape == usual_shape})
+    return {"shape": usual_shape, "names": list(_speakers_by_name(names).items())}
+
+
+def _observe(texts: Sequence[str], shared: _Speakers | None = None) -> list[_Line]:
+    """The features of each line that isn't blank. The speakers are those heard here, unless they are `shared`."""
+    in_code, markers = _code_lines(texts), list(map(_MARKER.match, texts))
+    settled = shared or _speakers_of(_heard(markers, in_code))
+    usual_shape, speakers = settled["shape"], _ROLE_OF | dict(settled["names"])
 
     lines = []
     for number, (text, marker) in enumerate(zip(texts, markers)):
@@ -244,14 +310,109 @@ def _speakers_by_name(names: Counter[str]) -> dict[str, str]:
     return dict(zip((name for name in names if name in commonest), vacant))
 
 
+def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple[Any, ...]]:
+    return zip(*(column.to_pylist() for column in columns))
+
+
+def _page_key(transcript: str, paging: Paging) -> Column:
+    """A hash tells apart different pages that have the same number."""
+    conversation, page = F.col(paging.conversation).alias("conversation"), F.col(paging.page).alias("page")
+    return F.struct(conversation, page, F.xxhash64(whole_text(transcript)).alias("variant"))
+
+
+def _linked_pages(rows: DataFrame, transcript: str, paging: Paging, *more: Column) -> DataFrame:
+    """The distinct pages of conversations that have several, with the `speakers` of the whole conversation."""
+    pages = rows.select(_page_key(transcript, paging).alias("key"), whole_text(transcript).alias("transcript"), *more)
+    pages = pages.withColumn("conversation", F.col("key.conversation"))
+    long = pages.groupBy("conversation").count().where("count > 1")
+    pages = written(attach(pages, long, ["conversation"], "left_semi").dropDuplicates(["key"]))
+    heard = "array<struct<shape: int, name: string, count: long>>"
+    speakers = _across_pages(pages, [], _heard_on_page, heard, _shared_speakers, _SPEAKERS)
+    return written(attach(pages, speakers.withColumnRenamed("value", "speakers"), ["key"]))
+
+
+def _across_pages(
+    pages: DataFrame,
+    inputs: list[str],
+    summarise: Callable[..., Any],
+    summary_type: str,
+    settle: Callable[[list[Any]], list[Any]],
+    value_type: str,
+) -> DataFrame:
+    """Each page's `key` and `value`, which `settle` makes from the summaries of its conversation's pages in order."""
+
+    def summaries(*columns: pa.Array) -> Columns:
+        return {"summary": [summarise(*row) for row in _rows(columns)]}
+
+    def values(conversations: pa.Array) -> Columns:
+        return {"value": list(map(settle, conversations.to_pylist()))}
+
+    pages = with_computed(pages, list(map(F.col, ["transcript", *inputs])), summaries, f"summary {summary_type}")
+    in_order = F.sort_array(F.collect_list(F.struct("key", "summary")))
+    gathered = pages.groupBy("conversation").agg(in_order.alias("pages")).select("pages.key", "pages.summary")
+    settled = with_computed(gathered, [F.col("summary")], values, f"value array<{value_type}>", 1 << 14)
+    return settled.select(F.inline(F.arrays_zip("key", "value")))
+
+
+def _with_links(
+    rows: DataFrame, transcript: str, paging: Paging, pages: DataFrame, values: DataFrame
+) -> tuple[DataFrame, str]:
+    """The rows with a column of their page's `speakers` and `value`, and its name. It is null for an only page."""
+    key, link = spare_name(), spare_name()
+    links = attach(pages, values, ["key"]).select(F.col("key").alias(key), F.struct("speakers", "value").alias(link))
+    return attach(rows.withColumn(key, _page_key(transcript, paging)), written(links), [key]).drop(key), link
+
+
+def _heard_on_page(transcript: str) -> list[tuple[int, str, int]]:
+    texts = _split_lines(transcript)
+    return [(*marker, count) for marker, count in _heard(list(map(_MARKER.match, texts)), _code_lines(texts)).items()]
+
+
+def _shared_speakers(pages: list[list[dict[str, Any]]]) -> list[_Speakers]:
+    heard = Counter()
+    for page in pages:
+        heard.update({(marker["shape"], marker["name"]): marker["count"] for marker in page})
+    return [_speakers_of(heard)] * len(pages)
+
+
+def _likeliest_edges(crossings: list[list[float] | None]) -> list[list[int] | None]:
+    """Viterbi's algorithm with a page as its step: the state before each page, and that of its last line."""
+    scores, came_from = np.append(np.full(_STATE_COUNT, -np.inf), 0), {}
+    for page, crossing in enumerate(crossings):
+        if crossing:
+            routes = scores[:, None] + np.reshape(crossing, (-1, _STATE_COUNT))
+            came_from[page], scores = routes.argmax(axis=0).tolist(), np.append(routes.max(axis=0), -np.inf)
+    edges, state = [None] * len(crossings), int(scores.argmax())
+    for page, choices in reversed(came_from.items()):
+        edges[page], state = [choices[state], state], choices[state]
+    return edges
+
+
+def _labelled_states(lines: Sequence[_Line], openings: list[dict[str, Any] | None] | None) -> list[int | None]:
+    roles = {opening["line"]: opening["role"] for opening in filter(None, openings or [])}
+    states, role = [], None
+    for line in lines:
+        role = roles.get(line.number, role)
+        states.append(2 * ROLES.index(role) + (line.number not in roles) if role in ROLES else None)
+    return states
+
+
+def _last_state(transcript: str, openings: list[dict[str, Any] | None] | None) -> int | None:
+    return [_START, *_labelled_states(_observe(_split_lines(transcript)), openings)][-1]
+
+
+def _states_before(last_states: list[int | None]) -> list[int | None]:
+    states = [_START]
+    for state in last_states[:-1]:
+        states.append(states[-1] if state == _START else state)
+    return states
+
+
 def _count(chunk: pa.RecordBatch) -> Columns:
     cells, width = [], int(_SECTIONS[-1])
-    for transcript, openings in zip(chunk["transcript"].to_pylist(), chunk["openings"].to_pylist()):
-        roles = {opening["line"]: opening["role"] for opening in filter(None, openings or [])}
-        lines, states, role = _observe(_split_lines(transcript)), [_START], None
-        for line in lines:
-            role = roles.get(line.number, role)
-            states.append(2 * ROLES.index(role) + (line.number not in roles) if role in ROLES else None)
+    for transcript, openings, speakers, state_before in _rows(chunk.columns):
+        lines = _observe(_split_lines(transcript), speakers)
+        states = [state_before, *_labelled_states(lines, openings)]
         for line, (before, state) in zip(lines, pairwise(states)):
             if state is not None:
                 cells += [state * width + column for column in line.columns]

@@ -5,7 +5,7 @@ from itertools import pairwise, product
 import pytest
 
 from rooftree.llm import chat
-from rooftree.llm.chat import TranscriptParser, render_turns
+from rooftree.llm.chat import Paging, TranscriptParser, render_turns
 from tests.llm.corpus import frame, odd_documents, prose, records, with_clashing_columns
 
 LABELLED = "transcript string, openings array<struct<line: int, role: string>>"
@@ -65,6 +65,21 @@ def test_a_fitted_model_finds_a_turn_whose_marker_was_lost(spark):
     assert list(parser.turns("Q: Is the flat free?\n\nYes.\nFrom May.\n\nQ: Thanks.")) == EXCHANGE
 
 
+def test_pages_teach_and_are_read_as_their_whole_conversation(spark):
+    turns = ["<sys> Be brief.", "<kea> Is it free?", "<tui> Yes.", "<kea> From when?", "From May.", "<kea> Thanks."]
+    roles = ["system", "user", "assistant", "user", "assistant", "user"]
+
+    def log(start, stop):
+        return "\n\n".join(turns[start:stop]), [(2 * line, role) for line, role in enumerate(roles[start:stop])]
+
+    rows = [(*log(*span), None, page) for page, span in enumerate(pairwise([0, 2, 4, 4, 5, 6]))]
+    pages, paging = frame(spark, rows, f"{LABELLED}, chat long, page int"), Paging("chat", "page")
+    parser = TranscriptParser.fit(pages, paging=paging)
+    assert parser.weights == pytest.approx(TranscriptParser.fit(frame(spark, [log(0, 6)], LABELLED)).weights)
+    found = records(parser.parse(with_clashing_columns(pages), paging=paging).orderBy("page"))
+    assert [turn["role"] for row in found for turn in row["turns"]] == roles
+
+
 def test_odd_transcripts_lose_no_text(spark):
     rows = with_clashing_columns(frame(spark, odd_documents()))
     found = records(render_turns(TranscriptParser.untrained().parse(rows, "text")))
