@@ -65,13 +65,14 @@ class _Level(NamedTuple):
     contexts: _SortedTable
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> _Level:
+    def estimate(cls, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> _Level:
+        """`totals` count each n-gram's context before pruning, so what pruned n-grams held is passed down too."""
         contexts, context_of = np.unique(_hash_rows(grams[:, :-1]), return_inverse=True)
-        totals, keys = np.bincount(context_of, counts), _hash_rows(grams)
+        shares, keys = (counts - DISCOUNT) / totals, _hash_rows(grams)
         order = keys.argsort()
         return cls(
-            _SortedTable(keys[order], ((counts - DISCOUNT) / totals[context_of])[order]),
-            _SortedTable(contexts, DISCOUNT * np.bincount(context_of) / totals),
+            _SortedTable(keys[order], shares[order]),
+            _SortedTable(contexts, 1 - np.bincount(context_of, shares)),
         )
 
 
@@ -117,8 +118,8 @@ class LanguageIdentifier:
         """Learn from the whole text of every row that has a language and a letter; a repeated row counts again.
 
         `max_grams` bounds the size of the models: each language and order keeps its commonest n-grams, up to an
-        equal share. Thresholds are measured on a tenth of the texts, with models that haven't seen them.
-        A language without such a text rejects nothing.
+        equal share, and room that one leaves unused goes to the others. Thresholds are measured on a tenth of the
+        texts, with models that haven't seen them. A language without such a text rejects nothing.
         """
         labelled = docs.select(whole_text(text).alias("text"), F.col(lang).cast("string").alias("lang"))
         is_spared = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
@@ -218,7 +219,10 @@ def _count_in_batches(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
-    """How often each longest n-gram occurs, and after how many different characters each shorter one does."""
+    """How often each longest n-gram occurs, and after how many different characters each shorter one does.
+
+    Each count comes with its total over all n-grams of the same context.
+    """
     schema = "lang string, gram string, count long, unspared_count long"
     totals = [F.sum(name).alias(name) for name in ("count", "unspared_count")]
     levels = map_batches(labelled, partial(_count_in_batches, order), schema).groupBy("lang", "gram").agg(*totals)
@@ -228,19 +232,32 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
             F.count("*").alias("count"), F.count_if(F.col("unspared_count") > 0).alias("unspared_count")
         )
         levels = levels.union(longer)
-    return levels.withColumn("n", F.length("gram"))
+    context = Window.partitionBy("lang", F.left("gram", F.col("n") - 1))
+    context_totals = {f"context_{name}": F.sum(name).over(context) for name in ("count", "unspared_count")}
+    return levels.withColumn("n", F.length("gram")).withColumns(context_totals)
+
+
+def _equal_share(sizes: list[int], room: int) -> int:
+    """The most that each table may keep, if those that need less leave the rest of the room to the others."""
+    for done, size in enumerate(sorted(sizes)):
+        if size > (share := room // (len(sizes) - done)):
+            return share
+        room -= size
+    return max(sizes, default=0)
 
 
 def _commonest_grams(counts: DataFrame, order: int, max_grams: int) -> pa.Table:
     """At most `max_grams` rows. About equally common n-grams are kept or dropped in lots, which a hash decides."""
-    languages = collect_few(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
+    sizes = counts.groupBy("lang", "n").count().groupBy("lang").agg(F.collect_list("count").alias("sizes"))
+    languages = collect_few(sizes, MAX_LANGUAGES, "languages")
+    share = _equal_share([size for row in languages for size in row.sizes], max_grams)
     counts = counts.withColumn("lot", F.floor(4 * F.log2("count")) * _LOTS + F.pmod(F.xxhash64("gram"), F.lit(_LOTS)))
     so_far = F.sum("grams").over(Window.partitionBy("lang", "n").orderBy(F.desc("lot")))
     cuts = (
         counts.groupBy("lang", "n", "lot")
         .agg(F.count("*").alias("grams"))
         .withColumn("so_far", so_far)
-        .where(F.col("so_far") * (len(languages) * order) <= max_grams)
+        .where(F.col("so_far") <= share)
         .groupBy("lang", "n")
         .agg(F.min("lot").alias("cut"))
     )
@@ -252,7 +269,7 @@ def _estimate(counts: pa.Table, column: str, order: int) -> CharacterModels:
         for n in range(1, order + 1):
             rows = own.filter((pc.field("n") == n) & (pc.field(column) > 0))
             grams = _code_points(rows["gram"].combine_chunks()).values.reshape(-1, n)
-            yield _Level.estimate(grams, rows[column].to_numpy())
+            yield _Level.estimate(grams, rows[column].to_numpy(), rows[f"context_{column}"].to_numpy())
 
     languages = sorted(counts["lang"].unique().to_pylist())
     return CharacterModels(order, {name: list(levels(counts.filter(pc.field("lang") == name))) for name in languages})

@@ -83,6 +83,21 @@ def test_models_stay_within_their_bound(labelled):
     assert list(small.classify(texts)["lang_pred"]) == list(LETTERS)
 
 
+def test_nothing_is_pruned_while_there_is_room(labelled, identifier):
+    def sizes(fitted):
+        return [len(level.grams.keys) for levels in fitted.models.levels.values() for level in levels]
+
+    assert sizes(LanguageIdentifier.fit(labelled, max_grams=sum(sizes(identifier)))) == sizes(identifier)
+
+
+def test_what_pruned_grams_held_is_passed_down(spark):
+    text = "ab " * 20 + " ".join(f"a{letter}" for letter in "cdefghijkl")
+    fitted = LanguageIdentifier.fit(frame(spark, [(text, "x")], LABELLED), order=2, max_grams=6)
+    pairs, ab = fitted.models.levels["x"][1], np.array([[ord("a"), ord("b")]], np.uint32)
+    assert pairs.grams.get(language._hash_rows(ab), 0.0) == pytest.approx((20 - DISCOUNT) / 30)
+    assert pairs.contexts.get(language._hash_rows(ab[:, :1]), 1.0) == pytest.approx((10 + DISCOUNT) / 30)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     labelled = frame(spark, [("same", "b"), ("same", "a")], LABELLED)
     twins = LanguageIdentifier.fit(labelled).classify(pa.array(["same"]))
