@@ -10,11 +10,13 @@ from contextlib import contextmanager
 from itertools import batched, pairwise
 from pathlib import Path
 from typing import Any
+from urllib.parse import quote
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +88,11 @@ def _lengths(values: pa.Array) -> np.ndarray:
     return lengths.fill_null(0).to_numpy()
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """Rows as dictionaries, of which only a chunk is held at a time."""
+    return (row for chunk in chunks(batches) for row in chunk.to_pylist())
+
+
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """One batch per value of the integer column `key`, by which the rows are sorted."""
     parts: list[pa.RecordBatch] = []
@@ -169,6 +176,11 @@ def with_computed(
     return extended.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """A folder as a task reaches it. Hadoop writes addresses unescaped, and pyarrow calls S3 by its plain scheme."""
+    return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
+
+
 def spare_name() -> str:
     """A column name that no table has."""
     return f"_{uuid.uuid4().hex[:12]}"

@@ -19,18 +19,16 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.llm.documents import whole_text
 from rooftree.llm.ragged import Ragged, offsets_of
-from rooftree.llm.tasks import Columns, chunks, map_batches
+from rooftree.llm.tasks import Columns, chunks, map_batches, open_folder
 from rooftree.llm.tokenizing import TEXT_CHUNK_SIZE, DocumentTokenizer
 from rooftree.runtime import local_frame, task_count, written
 from rooftree.schemas import BIGINT, schema_of
@@ -157,15 +155,10 @@ class _SequenceWriter:
         self.n_sequences += sequences
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop writes addresses unescaped, and pyarrow calls S3 by its plain scheme."""
-    return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
-
-
 def _write_part(
     uri: str, tokenizer: DocumentTokenizer, length: int, tokens_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    files, folder = _open_folder(uri)
+    files, folder = open_folder(uri)
     part, tokens_before = TaskContext.get().partitionId(), 0
     remaining = chunks(batches, min(TEXT_CHUNK_SIZE, tokens_per_file))
     for number, first in enumerate(remaining):
@@ -190,7 +183,7 @@ def _write_part(
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    files, folder = _open_folder(uri)
+    files, folder = open_folder(uri)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_stream(f"{folder}/{entry['file']}") as source:
             yield from _split_documents(pa.ipc.open_stream(source), entry["first_token"])
