@@ -1,4 +1,4 @@
-"""The operators applied to a data folder with production settings, each as a function of `(spark, data_dir)`.
+"""The operators with production settings, applied to a data folder or to a table of conversations.
 
 Results carry digests in place of token ids and bytes, so that two runs or two engines are cheap to compare.
 """
@@ -9,19 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.llm import bpe
+from rooftree.llm.digests import joined_sha256
 from rooftree.llm.exact_repeats import remove_repeats
 from rooftree.llm.fuzzy_passages import remove_fuzzy_passages
 from rooftree.llm.jaccard import Similarity, link_similar
 from rooftree.llm.language import LanguageIdentifier
 from rooftree.llm.neighbours import nearest_neighbours
 from rooftree.llm.packing import cut_pieces, pack
+from rooftree.llm.prefix_trie import build_trie
 from rooftree.llm.quality import clean_lines
+from rooftree.llm.repair import MEASURES, repair_conversations
 from rooftree.llm.token_files import read_documents, write_token_files
 from rooftree.llm.tokenizing import DocumentTokenizer, vocabulary_path
-from rooftree.runtime import new_folder
+from rooftree.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
+from rooftree.operators.joins import attach
+from rooftree.runtime import new_folder, scratch_folder, scratch_space
 from rooftree.sources.data_folder import table_path
 
 SEQUENCE_LENGTH = 2048
+# So many consecutive conversation ids are spelled out together.
+_ID_RANGE_BITS = 14
 
 
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
@@ -100,3 +107,54 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_fuzzy_passages(_documents(spark, data_dir)).select(
         "doc_id", F.col("clean_text").alias("text"), "n_words", "n_removed_words", "passages"
     )
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each node of the conversations' prefix trie, with a digest of the ids of those that end there."""
+    trie = build_trie(turns, conversations)
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    id_ranges = trie.ends.dropna().groupBy("node", F.shiftright("conv_id", _ID_RANGE_BITS).alias("part_no"))
+    return trie.nodes.join(joined_sha256(id_ranges.agg(ids.alias("part")), "node", ","), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def repair_audits(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """For each of the `conversations`, its faults, the edits that repair it, and a digest of what they leave.
+
+    One without turns has no fault and needs no edit.
+    """
+    repaired = repair_conversations(turns)
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    parts = repaired.pages.where("size(turns) > 0").withColumns(
+        {"part": F.array_join(lines, "\n"), "part_no": F.col("page"), "is_whole": F.expr("page = 0 and is_last")}
+    )
+    digests = parts.where("is_whole").select("conv_id", F.sha2("part", 256).alias("sha256"))
+    digests = digests.union(joined_sha256(parts.where("not is_whole"), "conv_id", "\n"))
+
+    audit = F.array_join(F.sort_array(F.collect_list(F.struct("page", "audit")))["audit"], "").alias("audit")
+    report = attach(conversations.select("conv_id").distinct(), repaired.report(audit), ["conv_id"])
+    return attach(report, digests, ["conv_id"]).select(
+        "conv_id",
+        *(F.when(F.isnull("audit"), 0).otherwise(F.col(name)).alias(name) for name in MEASURES),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder with each large payload stored once, and list them as read back."""
+    folder = new_folder(spark, "archives")
+    with scratch_space(spark):
+        crawled = scratch_folder(spark, "crawled")
+        write_archives(spark.read.parquet(table_path(data_dir, "pages")), crawled)
+        deduplicate_archives(spark, crawled, folder)
+    records = resolve_revisits(read_archives(spark, folder, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
