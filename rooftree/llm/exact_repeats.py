@@ -8,13 +8,15 @@ shard may be large, however often a passage is repeated:
 2. A segment whose anchor occurs nowhere else has no repeated window. The others get a *home*, one per anchor.
    A rare anchor's home is a block of one text that has it, so that a copied passage stays in one piece.
 3. Each shard holds the stretches of text of several homes. Its suffix array and common prefixes tell which
-   windows occur twice. Bytes decide this, never hashes.
-4. An anchor with too many segments gets no home. Its distinct segments are a smaller corpus, which is
-   searched in the same way with longer anchors. In the end an anchor is the whole window.
+   windows occur twice. Bytes decide this, not anchors.
+4. Of an anchor with too many segments, those with equal SHA-256 repeat each other whole, and only one of them is
+   cut out. If even the distinct ones are too many, they get no home. They are a smaller corpus, which is searched in
+   the same way with longer anchors. In the end an anchor is the whole window.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -29,6 +31,7 @@ from rooftree.llm.ragged import Ragged, ranges
 from rooftree.llm.spans import Spans
 from rooftree.llm.tasks import Columns, map_chunks, map_groups, spare_name, with_computed, written_steps
 from rooftree.llm.words import GOLDEN, scramble, sliding_minimum
+from rooftree.operators.dedup import drop_copies
 from rooftree.operators.joins import attach
 from rooftree.runtime import checkpointed, written
 
@@ -38,7 +41,7 @@ MAX_SEGMENT_WINDOWS = 1024
 RARE_ANCHOR_SEGMENTS = 48
 HOME_BLOCK_BYTES = 8192
 # The lengths of anchors from one search to the next, as shares of a window.
-ANCHOR_SHARES = (1 / 4, 5 / 8, 7 / 8, 1, 1)
+ANCHOR_SHARES = (1 / 4, 5 / 8, 7 / 8, 1)
 
 _HASHED_AT_ONCE = 1 << 15
 _BYTE_HASHES = scramble(np.arange(1, 257, dtype=np.uint64))
@@ -56,11 +59,13 @@ def remove_repeats(
 
     That may be in the same document, and may overlap; no string reaches across documents. Every occurrence
     goes, the first included. Adds `n_bytes`, `n_removed`, `removed_spans` (maximal runs, as `start` and `stop`
-    in bytes), `kept_bytes`, and `clean_text`, which also lacks the characters that lost only some bytes.
+    in bytes), `kept_bytes`, and `clean_text`, which also lacks the characters that lost only some bytes. Columns of
+    these names are replaced, and all others are kept.
 
     Every row is a document, whether its id is null or not, so a repeated row is a copy like any other.
-    A null text is empty, and a text shorter than `min_bytes` loses nothing. `max_segments` is the most that one
-    anchor may bring to a shard; it changes how the work is split and never the result.
+    A null text is empty, a text shorter than `min_bytes` loses nothing, and one of any length is searched whole. An
+    empty table gives an empty result. `max_segments` is the most that one anchor may bring to a shard; it changes how
+    the work is split and never the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
@@ -84,15 +89,16 @@ def remove_repeats(
 def _repeated_windows(strings: DataFrame, width: int, anchor_lengths: Sequence[int], max_segments: int) -> DataFrame:
     """For `strings` of `data` and `key`: each `key` with ranges, `start` to `stop`, of where repeated windows start."""
     anchor_length, *longer = anchor_lengths
-    schema = "key binary, start int, stop int, anchor long, recurs boolean"
+    schema = "key binary, start int, stop int, anchor long, recurs boolean, content binary"
     segments = written(map_chunks(strings, partial(_segments, width, anchor_length), schema))
 
     count, block = F.count("*"), F.xxhash64("key", F.floor(F.col("start") / HOME_BLOCK_BYTES))
-    crowded = (count > max_segments) & F.lit(bool(longer))
-    home = F.when(~crowded, F.when(count <= RARE_ANCHOR_SEGMENTS, F.min(block)).otherwise(F.col("anchor")))
+    home = F.when(count <= max_segments, F.when(count <= RARE_ANCHOR_SEGMENTS, F.min(block)).otherwise(F.col("anchor")))
     anchors = segments.groupBy("anchor").agg(home.alias("home"), ((count > 1) | F.bool_or("recurs")).alias("shared"))
+    shared = written(attach(segments, anchors.where("shared"), ["anchor"], "inner"))
+    settled, distinct = _thinned(shared.where("home is null"), max_segments if longer else None)
     wanted = written(
-        attach(segments, anchors.where("shared"), ["anchor"], "inner")
+        distinct.unionByName(shared.where("home is not null").select(distinct.columns))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop", "home"))).alias("segments"))
     )
@@ -100,18 +106,29 @@ def _repeated_windows(strings: DataFrame, width: int, anchor_lengths: Sequence[i
     stretches = written(map_chunks(attach(strings, wanted, ["key"], "inner"), partial(_stretches, width), schema))
 
     housed = stretches.where("home is not null")
-    found = map_groups(housed, "home", partial(_search_shards, width), "key binary, start int, stop int")
+    found = settled.union(map_groups(housed, "home", partial(_search_shards, width), "key binary, start int, stop int"))
     homeless = stretches.where("home is null").withColumn("content", digest(F.col("data")))
     if homeless.isEmpty():
         return found
 
-    distinct = written(homeless.groupBy("content").agg(F.first("data").alias("data"), F.count("*").alias("copies")))
-    within = _repeated_windows(distinct.selectExpr("data", "content as key"), width, longer, max_segments)
-    copied = distinct.where("copies > 1").select("content", F.lit(0), F.length("data") - (width - 1))
-    per_content = within.union(copied).groupBy(F.col("key").alias("content"))
-    per_content = per_content.agg(F.collect_set(F.struct("start", "stop")).alias("found"))
-    placed = attach(homeless, per_content, ["content"], "inner").withColumn("found", F.explode("found"))
-    return found.union(placed.selectExpr("key", "start + found.start", "start + found.stop"))
+    # Repeated rows have one key, so each of them brings the same stretch.
+    homeless = written(drop_copies(homeless, "content"))
+    within = _repeated_windows(homeless.selectExpr("data", "content as key"), width, longer, max_segments)
+    placed = within.toDF("content", "first", "after").join(homeless.drop("data"), "content")
+    return found.union(placed.selectExpr("key", "start + first", "start + after"))
+
+
+def _thinned(crowded: DataFrame, max_segments: int | None) -> tuple[DataFrame, DataFrame]:
+    """The crowded segments that have an equal, and one of each kind, with a `home` if its anchor has few kinds."""
+    kinds = crowded.groupBy("anchor", "content").agg(
+        F.min(F.struct("key", "start", "stop")).alias("first"), F.count("*").alias("copies")
+    )
+    settled = attach(crowded, kinds.where("copies > 1").select("content"), ["content"], "left_semi")
+    fits = F.count("*") <= max_segments if max_segments else F.lit(True)
+    homes = kinds.groupBy("anchor").agg(F.when(fits, F.col("anchor")).alias("home"), F.min("copies").alias("fewest"))
+    # Where every kind has an equal, nothing is left to search for.
+    distinct = attach(kinds, homes.where("fewest = 1"), ["anchor"], "inner")
+    return settled.select("key", "start", "stop"), distinct.select("first.*", "home")
 
 
 def _hash_substrings(data: np.ndarray, length: int) -> np.ndarray:
@@ -147,12 +164,14 @@ def _segments(width: int, anchor_length: int, chunk: pa.RecordBatch) -> Columns:
     owners, starts = owners.repeat(counts), starts.repeat(counts) + ranges(0, counts) * MAX_SEGMENT_WINDOWS
     stops = np.minimum(stops.repeat(counts), starts + MAX_SEGMENT_WINDOWS)
     echoes = np.flatnonzero(leads[:-1] & stays)
+    data, bounds = strings.values.data, zip(starts.tolist(), (stops + width - 1).tolist())
     return {
         "key": chunk["key"].take(owners),
         "start": starts - strings.offsets[owners],
         "stop": stops - strings.offsets[owners],
         "anchor": anchors[starts].view(np.int64),
         "recurs": echoes.searchsorted(stops - 1) > echoes.searchsorted(starts),
+        "content": [hashlib.sha256(data[start:stop]).digest()[:16] for start, stop in bounds],
     }
 
 
