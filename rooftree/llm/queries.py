@@ -92,13 +92,14 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every string of 400 bytes that occurs twice is removed."""
+    """What each document loses when every string of 400 bytes that occurs twice is removed, and what it keeps."""
     return remove_repeats(_documents(spark, data_dir), min_bytes=400).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.col("clean_text").alias("text"),
     )
 
 

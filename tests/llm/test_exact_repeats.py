@@ -97,5 +97,8 @@ def test_an_empty_table(spark):
 
 def test_the_query_on_the_samples(spark, small_dir):
     found = brute_force(sample_documents(small_dir), 400)
-    expected = [(*row, len(spans), hashlib.sha256(kept).hexdigest()) for *row, spans, kept in found]
+    expected = [
+        (*row, len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))
+        for *row, spans, kept in found
+    ]
     assert_rows(repeated_bytes(spark, small_dir), expected)
