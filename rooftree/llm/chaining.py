@@ -1,4 +1,4 @@
-"""Collinear chaining of seed matches between two texts, and word-by-word alignment along a chain."""
+"""Collinear chaining of the runs of words that two texts share, and word-by-word alignment along a chain."""
 
 from __future__ import annotations
 
@@ -7,76 +7,100 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count, islice, pairwise, product
+from itertools import accumulate, count, islice, pairwise, product
 from typing import NamedTuple
 
-# The word positions of one seed in the text and in its source.
-Match = tuple[int, int]
 # The words that one end of a passage gains in the text and in its source, and the edits that this takes.
 Growth = tuple[int, int, int]
+# The numbers of the first and the last run of a part of a chain.
+Part = tuple[int, int]
 
 _NO_CHAIN = (-math.inf, -1)
 # An extension ends after so many edits that didn't pay.
 _FRUITLESS_EDITS = 4
 
 
+class Run(NamedTuple):
+    """Equal words from `start` up to `stop` in a text, and from `source_start` up to `source_stop` in its source."""
+
+    start: int
+    stop: int
+    source_start: int
+    source_stop: int
+
+
+class Passage(NamedTuple):
+    """Words `start` up to `stop` of a text, which `edits` turn into the source's words from `source_start` on."""
+
+    start: int
+    stop: int
+    source_start: int
+    edits: int
+
+    @property
+    def identity(self) -> float:
+        """One less the edits per word."""
+        return 1 - self.edits / (self.stop - self.start)
+
+
 @dataclass(frozen=True)
 class PassageRules:
-    """What counts as a repeated passage, and how it is searched for.
+    """What counts as a repeated passage, and how it is searched for. A passage begins and ends with a shared word.
 
-    Every run of `seed_words` words is a seed, and no passage can avoid sharing one with its source. Seeds that short
-    may be common, so phrases of `phrase_words` are looked up too: of every `phrase_window` the least by hash.
+    Every run of `seed_words` words is a seed, and no passage shares fewer than `shared_seeds` with its source. A seed
+    with up to `max_holders` occurrences is joined to all of them. None sets no such limit: the search is then
+    exhaustive, and its work grows with the square of the commonest phrase.
     """
 
     min_words: int = 50
     # One less the share of its words that a passage may have changed, added or lost.
     min_identity: float = 0.8
-    phrase_words: int = 8
-    phrase_window: int = 12
-    # A match earns a chain `match_score`, and each word between two matches, in either text, costs `gap_cost`.
-    match_score: int = 8
-    gap_cost: float = 0.05
-    max_gap_words: int = 64
-    max_gap_edits: int = 12
+    max_holders: int | None = 8
+    # A chain earns 1 for each shared word, and each word between two runs, in either text, costs it this much.
+    gap_cost: float = 0.04
 
     def allowed_edits(self, words: int) -> int:
         """The most edits that a passage of so many words may have."""
         return math.floor(words * (1 - self.min_identity) + 1e-9)
 
+    def counts(self, passage: Passage) -> bool:
+        """Whether a passage is long and close enough."""
+        length = passage.stop - passage.start
+        return length >= self.min_words and passage.edits <= self.allowed_edits(length)
+
     @cached_property
     def seed_words(self) -> int:
         """The longest run of unchanged words that every passage has, however its edits are spread."""
         return max(min(words // (self.allowed_edits(words) + 1) for words in self._shortest_lengths), 1)
 
+    @cached_property
+    def shared_seeds(self) -> int:
+        """How many seeds every passage shares with its source."""
+        return self._shared_runs(self.seed_words)
+
     @cached_property
     def shared_pairs(self) -> int:
         """How many pairs of neighbouring words every passage shares with its source."""
-        return min(words - 1 - 2 * self.allowed_edits(words) for words in self._shortest_lengths)
+        return self._shared_runs(2)
+
+    @cached_property
+    def small_gap(self) -> int:
+        """The edits that even the shortest passage may have."""
+        return self.allowed_edits(self.min_words)
 
     @cached_property
     def reach(self) -> int:
-        """How many words are read on either side of a chain."""
-        return max(self.max_gap_words, self.min_words + self.allowed_edits(self.min_words))
+        """How many words are read on either side of a chain: the longest source of the shortest passage."""
+        return self.min_words + self.small_gap
+
+    def _shared_runs(self, length: int) -> int:
+        return min(words - length + 1 - length * self.allowed_edits(words) for words in self._shortest_lengths)
 
     @property
     def _shortest_lengths(self) -> range:
         return range(self.min_words, 2 * self.min_words + 1)
 
 
-class Passage(NamedTuple):
-    """Words `start` up to `stop` of a text, which `edits` turn into the source's words from `source_start` on."""
-
-    start: int
-    stop: int
-    source_start: int
-    edits: int
-
-    @property
-    def identity(self) -> float:
-        """One less the edits per word."""
-        return 1 - self.edits / (self.stop - self.start)
-
-
 class _FenwickTree:
     """The greatest entry below a rank, in logarithmic time."""
 
@@ -98,60 +122,117 @@ class _FenwickTree:
         return best
 
 
-def chain_matches(matches: Sequence[Match], rules: PassageRules) -> list[list[Match]]:
-    """Disjoint chains that ascend in both texts, best first.
+def chain_runs(runs: Sequence[Run], rules: PassageRules) -> list[list[Run]]:
+    """Disjoint chains whose seeds ascend in both texts, best first. Two runs may overlap by less than a seed.
 
     The cost of a gap is a term for its end less a term for its start. The tree, ordered by source position,
-    therefore finds each match's best predecessor without trying them all.
+    therefore finds each run's best predecessor without trying them all.
     """
-    matches = sorted(matches, key=lambda match: (match[0], -match[1]))
-    source_positions = sorted({source for _, source in matches})
-    tree = _FenwickTree(len(source_positions))
+    runs, overlap = sorted(runs), rules.seed_words
+    source_stops = sorted({run.source_stop for run in runs})
+    unfinished = sorted(range(len(runs)), key=lambda number: -runs[number].stop)
+    tree = _FenwickTree(len(source_stops))
     scores, predecessors = [], []
-    for number, (position, source) in enumerate(matches):
-        rank, cost = bisect_left(source_positions, source), rules.gap_cost * (position + source)
-        credit, predecessor = tree.best_below(rank)
-        scores.append(rules.match_score + max(credit - cost, 0))
-        predecessors.append(predecessor if credit > cost else -1)
-        tree.offer(rank, (scores[-1] + cost, number))
+    for start, stop, source_start, _ in runs:
+        while (done := runs[unfinished[-1]]).stop < start + overlap:
+            credit = scores[unfinished[-1]] + rules.gap_cost * (done.stop + done.source_stop)
+            tree.offer(bisect_left(source_stops, done.source_stop), (credit, unfinished.pop()))
+        credit, predecessor = tree.best_below(bisect_left(source_stops, source_start + overlap))
+        credit -= rules.gap_cost * (start + source_start)
+        scores.append(stop - start + max(credit, 0))
+        predecessors.append(predecessor if credit > 0 else -1)
 
     chains, used = [], {-1}
-    for number in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
+    for number in sorted(range(len(runs)), key=scores.__getitem__, reverse=True):
         chain = []
-        while number not in used and not (chain and _is_far(matches[number], chain[-1], rules)):
+        while number not in used:
             used.add(number)
-            chain.append(matches[number])
+            chain.append(runs[number])
             number = predecessors[number]
         if chain:
             chains.append(chain[::-1])
     return chains
 
 
-def _is_far(earlier: Match, later: Match, rules: PassageRules) -> bool:
-    return max(later[0] - earlier[0], later[1] - earlier[1]) > rules.max_gap_words
+def bridgeable_parts(chain: list[Run], rules: PassageRules) -> list[list[Run]]:
+    """The chain, cut at each gap that all its shared words together could not pay for."""
+    shared = sum(run.stop - run.start for run in chain)
+    return _cut(chain, rules.reach + rules.allowed_edits(math.ceil(shared / rules.min_identity)))
+
+
+def _cut(chain: list[Run], widest_gap: int) -> list[list[Run]]:
+    cuts = [gap for gap, width in enumerate(_gap_widths(chain), 1) if width > widest_gap]
+    return [chain[first:after] for first, after in pairwise([0, *cuts, len(chain)])]
+
+
+def _gap_widths(chain: Sequence[Run]) -> list[int]:
+    return [max(right.start - left.stop, right.source_start - left.source_stop) for left, right in pairwise(chain)]
+
+
+def _without_overlaps(chain: Sequence[Run]) -> list[Run]:
+    runs = [chain[0]]
+    for left, (start, stop, source_start, source_stop) in pairwise(chain):
+        overlap = max(left.stop - start, left.source_stop - source_start, 0)
+        runs.append(Run(start + overlap, stop, source_start + overlap, source_stop))
+    return runs
+
+
+def sure_passages(chain: Sequence[Run], rules: PassageRules) -> Iterator[Passage]:
+    """The passages that count even if no word in a gap matches, such as exact repeats. They need no text."""
+    for runs in _cut(_without_overlaps(chain), rules.small_gap):
+        if runs[-1].stop - runs[0].start >= rules.min_words:
+            yield from _best_parts(runs, _gap_widths(runs), rules).values()
+
+
+def _best_parts(runs: Sequence[Run], gap_edits: Sequence[int], rules: PassageRules) -> dict[Part, Passage]:
+    """In order, the parts of a chain that count as they are.
+
+    Gaps are closed from the smallest on. A large gap holds the text's own words, so a passage reaches across it only
+    if that adds at least as many shared words as it has edits.
+    """
+    edits_before = [0, *accumulate(gap_edits)]
+
+    def passage_of(first: int, last: int) -> Passage:
+        edits = edits_before[last] - edits_before[first]
+        return Passage(runs[first].start, runs[last].stop, runs[first].source_start, edits)
+
+    firsts, lasts = list(range(len(runs))), list(range(len(runs)))
+    gains = [(run.stop - run.start) * (run.stop - run.start >= rules.min_words) for run in runs]
+    parts = [[(number, number)] if gain else [] for number, gain in enumerate(gains)]
+    for gap in sorted(range(len(gap_edits)), key=gap_edits.__getitem__):
+        first, last = firsts[gap], lasts[gap + 1]
+        firsts[last], lasts[first] = first, last
+        parts[first] += parts[gap + 1]
+        gains[first] += gains[gap + 1]
+        whole = passage_of(first, last)
+        gain = whole.stop - whole.start - 2 * whole.edits
+        if (gap_edits[gap] <= rules.small_gap or gain >= gains[first]) and rules.counts(whole):
+            parts[first], gains[first] = [(first, last)], gain
+    return {part: passage_of(*part) for part in parts[0]}
 
 
 def align_chain(
-    chain: Sequence[Match], words: list[int], source: list[int], rules: PassageRules, own_start: int | None = None
+    chain: Sequence[Run], words: list[int], source: list[int], rules: PassageRules, own_start: int | None = None
 ) -> Iterator[Passage]:
     """The passages along a chain, whose gaps are aligned exactly.
 
-    The chain is cut at every gap with too many edits, and a part that differs too much again at its worst gap.
+    What lies between the parts that count is grown into a passage if it can be, and else cut at its worst gap.
     If `source` is cut from the text itself, `own_start` says where, so that no word is aligned with itself.
     """
 
-    def drift(match: Match) -> float:
-        return math.inf if own_start is None else match[0] - match[1] - own_start - 1
+    def drift(run: Run) -> float:
+        return math.inf if own_start is None else run.start - run.source_start - own_start - 1
 
+    runs = _without_overlaps(chain)
     gap_edits = [
-        edit_distance(words[left[0] : right[0]], source[left[1] : right[1]], rules.max_gap_edits, drift(left))
-        for left, right in pairwise(chain)
+        edit_distance(words[left.stop : right.start], source[left.source_stop : right.source_start])
+        for left, right in pairwise(runs)
     ]
-    cuts = [gap + 1 for gap, edits in enumerate(gap_edits) if edits > rules.max_gap_edits]
-    parts = [(first, after - 1) for first, after in pairwise([0, *cuts, len(chain)])]
+    edges = {edge for first, last in _best_parts(runs, gap_edits, rules) for edge in (first, last + 1)}
+    parts = [(first, after - 1) for first, after in pairwise(sorted({0, *edges, len(runs)}))]
     while parts:
         first, last = parts.pop()
-        head, tail, edits = chain[first], chain[last], sum(gap_edits[first:last])
+        head, tail, edits = runs[first], runs[last], sum(gap_edits[first:last])
         if passage := _extended(head, tail, edits, (words, source), rules, min(drift(head), drift(tail))):
             yield passage
         elif edits:
@@ -160,27 +241,52 @@ def align_chain(
 
 
 def _extended(
-    first: Match, last: Match, edits: int, texts: tuple[list[int], list[int]], rules: PassageRules, drift: float
+    head: Run, tail: Run, edits: int, texts: tuple[list[int], list[int]], rules: PassageRules, drift: float
 ) -> Passage | None:
-    """The passage from one match to another, if there is one.
+    """The passage from one run to another, if there is one.
 
     It grows at both ends as far as that pays. If it is then too short, it takes the fewest edits that make it count.
     """
-    before = [text[max(at - rules.reach, 0) : at][::-1] for text, at in zip(texts, first)]
-    after = [text[at : at + rules.reach] for text, at in zip(texts, last)]
+    length = tail.stop - head.start
+    if edits > rules.allowed_edits(length + 2 * rules.reach):
+        return None
+    before = [text[max(at - rules.reach, 0) : at][::-1] for text, at in zip(texts, (head.start, head.source_start))]
+    after = [text[at : at + rules.reach] for text, at in zip(texts, (tail.stop, tail.source_stop))]
+    if length < rules.shared_pairs and length + 1 + _common_pairs(*before) + _common_pairs(*after) < rules.shared_pairs:
+        return None
 
     def grown(back: Growth, ahead: Growth) -> Passage:
-        return Passage(first[0] - back[0], last[0] + ahead[0], first[1] - back[1], back[2] + edits + ahead[2])
-
-    def counts(passage: Passage) -> bool:
-        length = passage.stop - passage.start
-        return length >= rules.min_words and passage.edits <= rules.allowed_edits(length)
+        return Passage(
+            head.start - back[0], tail.stop + ahead[0], head.source_start - back[1], back[2] + edits + ahead[2]
+        )
 
     passage = grown(_extend(*before, rules, drift), _extend(*after, rules, drift))
-    if counts(passage):
+    if rules.counts(passage):
         return passage
     choices = (grown(*ends) for ends in product(_growths(*before, rules, drift), _growths(*after, rules, drift)))
-    return min(filter(counts, choices), key=lambda choice: (choice.edits, choice.start - choice.stop), default=None)
+    return min(filter(rules.counts, choices), key=lambda found: (found.edits, found.start - found.stop), default=None)
+
+
+def _common_pairs(left: list[int], right: list[int]) -> int:
+    return sum(map(set(pairwise(right)).__contains__, pairwise(left)))
+
+
+def edit_distance(left: list[int], right: list[int]) -> int:
+    """The fewest words to change, add or drop to turn one into the other, by bit vectors (Myers, 1999)."""
+    if left == right:
+        return 0
+    places = dict.fromkeys(right, 0)
+    for place, word in enumerate(left):
+        if word in places:
+            places[word] |= 1 << place
+    # The rows at which a column of the table of distances rises by one, and those at which it falls.
+    rises = everywhere = (1 << len(left)) - 1
+    falls = 0
+    for equal in map(places.get, right):
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        higher, lower = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (lower | ~(level | higher)) & everywhere, higher & level & everywhere
+    return len(right) + rises.bit_count() - falls.bit_count()
 
 
 def _wavefronts(left: list[int], right: list[int], drift: float) -> Iterator[dict[int, int]]:
@@ -198,16 +304,6 @@ def _wavefronts(left: list[int], right: list[int], drift: float) -> Iterator[dic
         reached = front
 
 
-def edit_distance(left: list[int], right: list[int], limit: int, drift: float = math.inf) -> int:
-    """The fewest words to change, add or drop to turn one into the other, or `limit` + 1 if that is more."""
-    if left == right:
-        return 0
-    for edits, front in zip(range(limit + 1), _wavefronts(left, right, drift)):
-        if front.get(len(right) - len(left)) == len(left):
-            return edits
-    return limit + 1
-
-
 def _extend(left: list[int], right: list[int], rules: PassageRules, drift: float) -> Growth:
     """The lengths of the prefixes that align best, and their edits. An edit must pay for itself at `min_identity`."""
     best, best_score = (0, 0, 0), 0.0
@@ -223,7 +319,7 @@ def _extend(left: list[int], right: list[int], rules: PassageRules, drift: float
 
 def _growths(left: list[int], right: list[int], rules: PassageRules, drift: float) -> Iterator[Growth]:
     """Ever longer prefixes that end in equal words, each with the fewest edits that get so far."""
-    longest, limit = -1, max(rules.max_gap_edits, rules.allowed_edits(rules.reach))
+    longest, limit = -1, rules.allowed_edits(rules.reach)
     for edits, front in enumerate(islice(_wavefronts(left, right, drift), limit + 1)):
         for diagonal, at in front.items():
             floor = max(longest, -diagonal, 0) if edits else -1

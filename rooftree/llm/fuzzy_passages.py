@@ -1,19 +1,19 @@
 """Removing passages that repeat an earlier one with small edits: seed, chain, align.
 
-1. Every run of a few words is a seed, so short that each passage shares one with its source. Each seed is joined to
-   its first occurrence in the corpus and to its latest, so matches grow with the corpus and not with its square.
-   Longer phrases are joined to their first occurrence, for text whose short runs all came earlier elsewhere. So is
-   every run of `min_words` words: no fragment can hold one, and so none can hide an exact repeat.
-2. The matches between two texts are chained. A chain goes if the words around it cannot hold a passage.
-3. Each chain is aligned word by word with the blocks of its source that it needs. Blocks are cut once, however
-   many documents ask for them.
+1. Of identical texts only the first is searched; the others repeat it whole.
+2. Every run of a few words is a seed, so short that each passage shares several with its source. Seeds are joined to
+   their earlier occurrences, and neighbouring matches are merged into runs.
+3. The runs between two texts are chained, the closest source first. A chain goes if it has too few seeds for a passage,
+   or if its words are already sure to be removed.
+4. The other chains are aligned word by word with the blocks of their source that they need. Blocks are cut once,
+   however many documents ask for them. An exact repeat needs no alignment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -21,148 +21,185 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.chaining import Passage, PassageRules, align_chain, chain_matches
-from rooftree.llm.documents import whole_text
+from rooftree.llm.chaining import Passage, PassageRules, Run, align_chain, bridgeable_parts, chain_runs, sure_passages
+from rooftree.llm.documents import digest, whole_text
 from rooftree.llm.ragged import Ragged, offsets_of, ranges, run_offsets
-from rooftree.llm.seeding import POSITION_BITS, POSITION_MASK, anchors_and_repeats, find_matches
+from rooftree.llm.routing import FAN_OUT, Router
+from rooftree.llm.seeding import POSITION_BITS, POSITION_MASK, common_near, find_runs, runs_of
 from rooftree.llm.spans import Spans
-from rooftree.llm.tasks import Columns, chunks, map_chunks, map_groups, spare_name, with_computed, written_steps
-from rooftree.llm.words import Words, find_words, hash_words
+from rooftree.llm.tasks import Columns, in_columns, map_chunks, map_groups, spare_name, with_computed, written_steps
+from rooftree.llm.words import find_words, hash_words
+from rooftree.operators.dedup import first_per_key
 from rooftree.operators.joins import attach
 from rooftree.operators.keys import assign_consecutive_keys
 from rooftree.runtime import checkpointed, written
 
-BLOCK_WORDS = 256
+BLOCK_WORDS = 128
+GROUP_WORDS = 1 << 18
 
-# A text is known by its id and a hash, which tells apart different texts that have the same id or none.
-_TEXT = "struct<doc_id: long, variant: long>"
-_CHAIN = "target long, source long, exact boolean, matches binary"
-_RESULT = """
-    n_words long, n_removed_words long,
-    passages array<struct<start: long, stop: long, source_id: long, source_start: long, identity: double>>,
-    clean_text string
-"""
+# A text is known by its id and a digest, which tells apart different texts that have the same id or none.
+_NAME = "name struct<doc_id: long, digest: binary>"
+_CHAINS = "target long, source long, runs binary, sure binary, first_block int, last_block int"
+_PASSAGES = "passages array<struct<start: long, stop: long, source_id: long, source_start: long, identity: double>>"
+# One seed alone is mostly chance.
+_LEAST_MATCHES = 2
 
 
 def remove_fuzzy_passages(
-    docs: DataFrame, rules: PassageRules = PassageRules(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    rules: PassageRules = PassageRules(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+    *,
+    group_words: int = GROUP_WORDS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove passages that nearly repeat one in a document of a lower id, or earlier in the same document.
 
     The first occurrence stays. Words are compared with A to Z in lower case. Adds `n_words`, `n_removed_words`,
-    `clean_text`, and `passages`: `start` and `stop` in words, `source_id`, `source_start` and `identity`.
+    `clean_text`, and `passages`: `start` and `stop` in words, `source_id`, `source_start` and `identity`. Columns of
+    these names are replaced, and all others are kept.
 
-    A null id counts as the lowest, and texts of one id are ordered by a hash. Repeated rows are one document:
-    each gets the same result. A null text is empty, and one shorter than `min_words` loses nothing.
+    A null id counts as the lowest, and texts of one id are ordered by a digest. Repeated rows are one document:
+    each gets the same result. A null text is empty, one shorter than `min_words` loses nothing, and one of any length
+    is searched whole. An empty table gives an empty result. `group_words` and `fan_out` say how the work is split.
     """
     key, found, content = spare_name(), spare_name(), whole_text(text)
-    identity = F.struct(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(content).alias("variant"))
-    keyed = docs.withColumn(key, identity)
+    keyed = docs.withColumn(key, F.struct(F.col(doc_id).cast("long").alias("doc_id"), digest(content).alias("digest")))
     with written_steps(docs.sparkSession):
-        texts = _numbered_texts(keyed.select(content.alias("text"), F.col(key).alias("name")))
-        evidence = _with_source_blocks(_find_chains(texts, rules), texts)
-        evidence = checkpointed(evidence.select(F.col("name").alias(key), F.struct("chains", "blocks").alias(found)))
-    inputs = [content, F.col(found)["chains"], F.col(found)["blocks"]]
-    return with_computed(attach(keyed, evidence, [key]), inputs, partial(_cut_out, rules), _RESULT).drop(key, found)
+        texts, copies = _originals_and_copies(keyed.select(content.alias("text"), F.col(key).alias("name")), rules)
+        router = Router((texts.agg(F.sum("n_words")).first()[0] or 0) // group_words + 1, fan_out)
+        chains = written(map_groups(find_runs(texts, rules, router), "group", partial(_chains, rules), _CHAINS))
+        passages = map_chunks(_with_source_blocks(chains, texts), partial(_passages, rules), f"{_NAME}, {_PASSAGES}")
+        passages = checkpointed(passages.union(copies).where("size(passages) > 0").toDF(key, found))
+    schema = f"n_words long, n_removed_words long, {_PASSAGES}, clean_text string"
+    return with_computed(attach(keyed, passages, [key]), [content, F.col(found)], _cut_out, schema).drop(key, found)
+
+
+def _originals_and_copies(texts: DataFrame, rules: PassageRules) -> tuple[DataFrame, DataFrame]:
+    """The first of each text, with its `name`, `number` and hashed `words`, and the `passages` of the later ones.
+
+    A text too short to be a passage's source is in neither.
+    """
+    names = written(texts.select("name.*").distinct())
+    firsts = first_per_key(names, ["digest"], ["doc_id"]).select(F.struct("doc_id", "digest").alias("name"))
+    hashed = map_chunks(texts, _hashed, f"{_NAME}, n_words long, words binary")
+    hashed = first_per_key(hashed.where(F.col("n_words") >= rules.min_words - rules.small_gap), ["name"], ["name"])
+    originals = written(hashed.join(assign_consecutive_keys(firsts, "number", ["name"]), "name"))
+
+    sources = originals.where(F.col("n_words") >= rules.min_words).select("name.*", "n_words")
+    copies = attach(names, sources.withColumnRenamed("doc_id", "source_id"), ["digest"], "inner")
+    whole = "array(struct(0L as start, n_words as stop, source_id, 0L as source_start, 1D as identity)) as passages"
+    return originals, copies.where("not doc_id <=> source_id").selectExpr("struct(doc_id, digest) as name", whole)
+
+
+def _hashed(chunk: pa.RecordBatch) -> Columns:
+    texts = Ragged.from_binary(chunk["text"])
+    words = hash_words(texts, find_words(texts))
+    short = Ragged(words.values.astype("<u4"), words.offsets)
+    return {"name": chunk["name"], "n_words": words.lengths, "words": short.to_binary()}
 
 
-def _numbered_texts(texts: DataFrame) -> DataFrame:
-    """Each distinct text's `name`, its `number` in their order, its hashed `words`, and a `sketch` of a byte each."""
-    numbers = assign_consecutive_keys(texts.select("name").distinct(), "number", ["name"])
-    hashed = map_chunks(texts, _digests, f"name {_TEXT}, n_words long, words binary, sketch binary")
-    return written(attach(hashed.dropDuplicates(["name"]), numbers, ["name"], "inner"))
+def _chains(rules: PassageRules, groups: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    texts = (text for group in groups for text in groupby(_candidates(rules, group), key=lambda pair: pair[0]))
+    return in_columns((row for target, pairs in texts for row in _chains_of_text(rules, target, pairs)), 4096)
+
+
+def _may_hold_passage(rules: PassageRules, matches: Any, common_nearby: Any) -> Any:
+    """Whether enough seeds match, counting the common ones nearby, which may match unseen. Works on arrays too."""
+    return (matches >= min(_LEAST_MATCHES, rules.shared_seeds)) & (matches + common_nearby >= rules.shared_seeds)
+
 
+def _candidates(rules: PassageRules, group: pa.RecordBatch) -> Iterator[tuple[int, int, list[list[int]]]]:
+    """Each text's likely sources, the closest first, with a row for each of their runs.
 
-def _find_chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The chains that may hold a passage. Sketches rule out the others before any block is sent for them."""
-    schema = f"{_CHAIN}, target_first int, target_last int, source_first int, source_last int"
-    chains = written(map_groups(find_matches(texts, rules), "group", partial(_chains, rules), schema))
-    for side in ("target", "source"):
-        start, stop = F.greatest(F.col(f"{side}_first") - rules.reach, F.lit(0)), F.col(f"{side}_last") + rules.reach
-        chains = attach(chains, texts.select(F.col("number").alias(side), "sketch"), [side], "inner")
-        chains = chains.withColumn(f"{side}_sketch", F.col("sketch").substr(start + 1, stop - start)).drop("sketch")
-    chains = chains.select("target_sketch", *chains.drop("target_sketch", "target_first", "target_last").columns)
-    return written(map_chunks(chains, partial(_promising, rules), f"{_CHAIN}, first_block int, last_block int"))
+    A row has the `Run`, its start and stop once widened by common stretches, its seeds, and the common seeds near it.
+    """
+    runs, stretches = runs_of(group)
+    # Text that says each word several times resembles itself shifted by a word, but repeats no earlier passage.
+    runs = runs[(runs[:, 0] - runs[:, 1] >= rules.min_words - rules.small_gap) | (runs[:, 2] >= rules.min_words)]
+    starts, source_starts, lengths = runs[np.lexsort((runs[:, 1], runs[:, 0] >> POSITION_BITS))].T
+    stops = starts + lengths
+    matches, nearby = lengths - rules.seed_words + 1, common_near(stretches, starts, stops, rules)
+
+    stretch_starts, stretch_stops = stretches[:, 0], stretches[:, 0] + stretches[:, 2]
+    lows = np.minimum(starts, np.append(stretch_starts, np.iinfo(np.int64).max)[stretch_stops.searchsorted(starts)])
+    highs = np.maximum(stops, np.append(0, stretch_stops)[stretch_starts.searchsorted(stops, "right")])
+    positions = np.stack([starts, stops, source_starts, source_starts + lengths, lows, highs]) & POSITION_MASK
+    table = np.column_stack([*positions, matches, nearby])
+
+    targets, sources = starts >> POSITION_BITS, source_starts >> POSITION_BITS
+    offsets = np.union1d(run_offsets(targets), run_offsets(sources))
+    totals = Ragged(matches, offsets).sums()
+    likely = np.flatnonzero(_may_hold_passage(rules, totals, Ragged(nearby, offsets).sums()))
+    likely = likely[np.lexsort((-totals[likely], targets[offsets[likely]]))]
+    firsts, afters = offsets[likely], offsets[likely + 1]
+    for target, source, first, after in np.column_stack([targets[firsts], sources[firsts], firsts, afters]).tolist():
+        yield target, source, table[first:after].tolist()
+
+
+class _Coverage:
+    """The words of one text that are sure to be removed."""
+
+    def __init__(self) -> None:
+        self._marks = bytearray()
+
+    def holds(self, start: int, stop: int) -> bool:
+        return stop <= len(self._marks) and self._marks.find(0, start, stop) < 0
+
+    def grows_by(self, passage: Passage) -> bool:
+        """Add a passage, and say whether any of its words is new."""
+        is_new = not self.holds(passage.start, passage.stop)
+        self._marks += bytes(max(passage.stop - len(self._marks), 0))
+        self._marks[passage.start : passage.stop] = b"\1" * (passage.stop - passage.start)
+        return is_new
+
+
+def _chains_of_text(
+    rules: PassageRules, target: int, pairs: Iterator[tuple[int, int, list[list[int]]]]
+) -> Iterator[dict[str, Any]]:
+    """The chains that may add to what one text loses: their `sure` passages, and the `runs` to align, if any."""
+    covered = _Coverage()
+    for _, source, table in pairs:
+        if all(covered.holds(row[4], row[5]) for row in table):
+            continue
+        facts = {Run(*row[:4]): row[4:] for row in table}
+        for chain in (part for whole in chain_runs(list(facts), rules) for part in bridgeable_parts(whole, rules)):
+            lows, highs, matches, nearby = zip(*map(facts.get, chain))
+            if not _may_hold_passage(rules, sum(matches), sum(nearby)) or all(map(covered.holds, lows, highs)):
+                continue
+            sure = list(filter(covered.grows_by, sure_passages(chain, rules)))
+            is_settled = len(chain) == 1 and covered.holds(lows[0], highs[0])
+            yield {
+                "target": target,
+                "source": source,
+                "runs": None if is_settled else np.array(chain, "<i4").tobytes(),
+                "sure": np.array(sure, "<i4").tobytes(),
+                "first_block": max(chain[0].source_start - rules.reach, 0) // BLOCK_WORDS,
+                "last_block": (chain[-1].source_stop + rules.reach) // BLOCK_WORDS,
+            }
 
 
 def _with_source_blocks(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per `name`, the text's `chains` and the `blocks` of source words that they need. Its length bounds both."""
+    """Per `name`, the text's `words`, its `chains` and the `blocks` of source words that they need."""
     sources = texts.withColumnRenamed("number", "source")
     block = F.explode(F.sequence("first_block", "last_block"))
-    needs = chains.where("not exact").select("target", "source", block.alias("block"))
+    needs = chains.where("runs is not null").select("target", "source", block.alias("block"))
     asked = needs.groupBy("source").agg(F.collect_set("block").alias("blocks"))
-    asked = attach(sources.select("words", "source"), asked, ["source"], "inner")
+    asked = sources.join(asked, "source").select("words", "source", "blocks")
     blocks = written(map_chunks(asked, _blocks, "source long, block int, words binary"))
     delivered = attach(needs.distinct(), blocks, ["source", "block"], "inner")
-    chain = F.struct("source", "source_id", "target", "exact", "matches", "first_block", "last_block")
+    chain = F.struct("source", "source_id", "runs", "sure", "first_block", "last_block")
     evidence = (
         attach(chains, sources.select("source", F.col("name.doc_id").alias("source_id")), ["source"], "inner")
         .select("target", chain.alias("chain"))
         .unionByName(
             delivered.select("target", F.struct("source", "block", "words").alias("block")), allowMissingColumns=True
         )
-        .groupBy("target")
+        .groupBy(F.col("target").alias("number"))
         .agg(F.sort_array(F.collect_list("chain")).alias("chains"), F.collect_list("block").alias("blocks"))
     )
-    return evidence.join(texts.select(F.col("number").alias("target"), "name"), "target")
-
-
-def _hashed_words(texts: Ragged) -> tuple[Words, Ragged]:
-    words = find_words(texts)
-    return words, hash_words(texts, words)
-
-
-def _digests(chunk: pa.RecordBatch) -> Columns:
-    _, words = _hashed_words(Ragged.from_binary(chunk["text"]))
-    whole, sketch = (Ragged(words.values.astype(kind), words.offsets).to_binary() for kind in ("<u4", np.uint8))
-    return {"name": chunk["name"], "n_words": words.lengths, "words": whole, "sketch": sketch}
-
-
-def _chains(rules: PassageRules, groups: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for group in groups:
-        pairs, repeats = anchors_and_repeats(group, rules)
-        if len(repeats):
-            offsets = np.arange(0, len(repeats) + 1, 2)
-            yield _chain_rows(repeats[::2] >> POSITION_BITS, repeats & POSITION_MASK, offsets, exact=True)
-        pairs = pairs[np.lexsort((pairs >> POSITION_BITS).T)]
-        numbers, matches = pairs >> POSITION_BITS, list(zip(*(pairs & POSITION_MASK).T.tolist()))
-        owners, chains = [], []
-        for start, stop in pairwise(np.union1d(*map(run_offsets, numbers.T)).tolist()):
-            found = chain_matches(matches[start:stop], rules) if stop - start > 1 else [matches[start:stop]]
-            owners += [start] * len(found)
-            chains += found
-        positions = np.array([match for chain in chains for match in chain])
-        yield _chain_rows(numbers[owners], positions, offsets_of(list(map(len, chains))), exact=False)
-
-
-def _chain_rows(numbers: np.ndarray, positions: np.ndarray, offsets: np.ndarray, exact: bool) -> Columns:
-    matches = Ragged(positions.astype("<i4").ravel(), 2 * offsets).to_binary()
-    columns = {"exact": np.full(len(numbers), exact), "matches": matches}
-    for side, texts, at in zip(("target", "source"), numbers.T, positions.T):
-        columns |= {side: texts, f"{side}_first": at[offsets[:-1]], f"{side}_last": at[offsets[1:] - 1]}
-    return columns
-
-
-def _promising(rules: PassageRules, chains: pa.RecordBatch) -> Columns:
-    """The chains around which enough pairs of words are shared. Sketches can only overstate that number."""
-    shared = np.concatenate([_shared_pairs(part) for part in chunks([chains], 1 << 15)])
-    chains = chains.filter((shared >= rules.shared_pairs) | chains["exact"].to_numpy(zero_copy_only=False))
-    return {name: chains[name] for name in ("target", "source", "exact", "matches")} | {
-        "first_block": np.maximum(chains["source_first"].to_numpy() - rules.reach, 0) // BLOCK_WORDS,
-        "last_block": (chains["source_last"].to_numpy() + rules.reach) // BLOCK_WORDS,
-    }
-
-
-def _shared_pairs(chains: pa.RecordBatch) -> np.ndarray:
-    def pairs(sketches: Ragged) -> np.ndarray:
-        codes = sketches.owners << 13 | sketches.values.astype(np.uint16) << 5
-        codes[:-1] ^= sketches.values[1:]
-        return codes
-
-    target, source = Ragged.from_binary(chains["target_sketch"]), Ragged.from_binary(chains["source_sketch"])
-    in_source = np.zeros(len(chains) << 13, bool)
-    in_source[pairs(source)] = True
-    return target.count(in_source[pairs(target)])
+    return texts.join(evidence, "number").select("words", "number", "name", "chains", "blocks")
 
 
 def _blocks(chunk: pa.RecordBatch) -> Columns:
@@ -174,55 +211,44 @@ def _blocks(chunk: pa.RecordBatch) -> Columns:
     return {"source": chunk["source"].take(owners), "block": asked.values, "words": blocks.to_binary()}
 
 
-def _aligned(
-    rules: PassageRules, words: list[int], chains: list[dict[str, Any]], blocks: list[dict[str, Any]]
-) -> Iterator[tuple[Passage, int | None]]:
-    """One text's passages with their source's id. A chain or exact repeat that adds no word is skipped."""
-    block_words = {(block["source"], block["block"]): block["words"] for block in blocks}
-    covered = np.zeros(len(words), bool)
-    for chain in sorted((chain for chain in chains if not chain["exact"]), key=lambda chain: -len(chain["matches"])):
-        skipped = chain["first_block"] * BLOCK_WORDS
-        matches = (np.frombuffer(chain["matches"], "<i4").reshape(-1, 2) - (0, skipped)).tolist()
-        if covered[matches[0][0] : matches[-1][0] + rules.seed_words].all():
-            continue
-        numbers = range(chain["first_block"], chain["last_block"] + 1)
-        source = np.frombuffer(b"".join(block_words[chain["source"], number] for number in numbers), "<u4")
-        own_start = skipped if chain["source"] == chain["target"] else None
-        for passage in align_chain(matches, words, source.tolist(), rules, own_start):
-            covered[passage.start : passage.stop] = True
-            yield passage._replace(source_start=passage.source_start + skipped), chain["source_id"]
-
-    repeats = sorted((_exact_passage(chain, rules), chain["source_id"]) for chain in chains if chain["exact"])
-    next_starts = [*(passage.start for passage, _ in repeats[1:]), len(words)]
-    for (passage, source_id), next_start in zip(repeats, next_starts):
-        if not covered[passage.start : min(passage.stop, next_start)].all():
-            covered[passage.start : passage.stop] = True
-            yield passage, source_id
-
-
-def _exact_passage(chain: dict[str, Any], rules: PassageRules) -> Passage:
-    start, source_start, last, _ = np.frombuffer(chain["matches"], "<i4").tolist()
-    return Passage(start, last + rules.min_words, source_start, 0)
-
-
-def _cut_out(rules: PassageRules, content: pa.Array, chains: pa.Array, blocks: pa.Array) -> Columns:
-    texts = Ragged.from_binary(content)
-    words, hashes = _hashed_words(texts)
-    passages, word_spans = [[] for _ in range(len(texts))], []
-    for row in np.flatnonzero(chains.is_valid().to_numpy(zero_copy_only=False)):
-        found = _aligned(rules, hashes[row].astype("<u4").tolist(), chains[row].as_py(), blocks[row].as_py())
-        for passage, source_id in sorted(found, key=lambda entry: entry[0]):
-            passages[row].append((passage.start, passage.stop, source_id, passage.source_start, passage.identity))
-            word_spans.append((row, passage.start, passage.stop))
-
-    removed = Spans(*np.array(word_spans, np.int64).reshape(-1, 3).T).merged()
+def _passages(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
+    return {"name": chunk["name"], "passages": [_passages_of_text(rules, text) for text in chunk.to_pylist()]}
+
+
+def _passages_of_text(rules: PassageRules, text: dict[str, Any]) -> list[tuple]:
+    """One text's passages in order. They are taken from the longest on, and one that adds no word is left out."""
+    words, found = np.frombuffer(text["words"], "<u4").tolist(), []
+    blocks = {(block["source"], block["block"]): block["words"] for block in text["blocks"]}
+    for chain in text["chains"]:
+        passages = [Passage(*row) for row in np.frombuffer(chain["sure"], "<i4").reshape(-1, 4).tolist()]
+        if chain["runs"] is not None:
+            numbers, skipped = range(chain["first_block"], chain["last_block"] + 1), chain["first_block"] * BLOCK_WORDS
+            source = np.frombuffer(b"".join(blocks[chain["source"], number] for number in numbers), "<u4").tolist()
+            runs = np.frombuffer(chain["runs"], "<i4").reshape(-1, 4) - (0, 0, skipped, skipped)
+            own_start = skipped if chain["source"] == text["number"] else None
+            aligned = align_chain(list(map(Run._make, runs.tolist())), words, source, rules, own_start)
+            passages += [passage._replace(source_start=passage.source_start + skipped) for passage in aligned]
+        found += [(passage, chain["source_id"]) for passage in passages]
+
+    covered = _Coverage()
+    found.sort(key=lambda entry: (entry[0].start - entry[0].stop, entry[0].edits))
+    found = sorted(entry for entry in found if covered.grows_by(entry[0]))
+    return [(each.start, each.stop, source_id, each.source_start, each.identity) for each, source_id in found]
+
+
+def _cut_out(content: pa.Array, passages: pa.Array) -> Columns:
+    texts, flat = Ragged.from_binary(content), passages.flatten()
+    words, counts = find_words(texts), passages.value_lengths().fill_null(0).to_numpy()
+    owners = np.arange(len(texts)).repeat(counts)
+    removed = Spans(owners, flat.field("start").to_numpy(), flat.field("stop").to_numpy()).merged()
+
     owners, starts, stops = removed
     first_words, first_bytes = words.offsets[owners], texts.offsets[owners]
     byte_starts, byte_stops = words.starts[first_words + starts], words.stops[first_words + stops - 1]
     spans = Spans(owners, byte_starts - first_bytes, byte_stops - first_bytes)
     return {
-        "n_words": hashes.lengths,
+        "n_words": np.diff(words.offsets),
         "n_removed_words": Ragged(stops - starts, removed.offsets(len(texts))).sums(),
-        "passages": passages,
+        "passages": pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), flat),
         "clean_text": spans.cut_from(texts).to_binary(),
     }

@@ -1,16 +1,19 @@
-"""Chaining and alignment against quadratic versions, and passage removal on planted passages."""
+"""Chaining and alignment against quadratic versions, and passage removal against aligning all pairs of texts."""
 
 import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rooftree.llm.chaining import PassageRules, chain_matches, edit_distance
+from rooftree.llm.chaining import PassageRules, Run, chain_runs, edit_distance
 from rooftree.llm.fuzzy_passages import remove_fuzzy_passages
 from rooftree.llm.queries import deduplicated_passages
+from rooftree.llm.routing import Router
+from rooftree.llm.seeding import scatter_common
 from tests.compare import assert_rows
 from tests.llm.corpus import (
     edited,
@@ -35,24 +38,47 @@ def levenshtein(left, right):
 
 
 @settings(max_examples=400)
-@given(st.lists(st.integers(0, 2), max_size=12), st.lists(st.integers(0, 2), max_size=12), st.integers(0, 12))
-def test_edit_distance(left, right, limit):
-    assert edit_distance(left, right, limit) == min(levenshtein(left, right)[-1], limit + 1)
+@given(st.lists(st.integers(0, 2), max_size=90), st.lists(st.integers(0, 3), max_size=90))
+def test_edit_distance(left, right):
+    assert edit_distance(left, right) == levenshtein(left, right)[-1]
 
 
 @settings(max_examples=200)
-@given(st.sets(st.tuples(st.integers(0, 100), st.integers(0, 100)), min_size=1, max_size=25))
+@given(st.sets(st.tuples(st.integers(0, 100), st.integers(0, 100), st.integers(4, 30)), min_size=1, max_size=25))
 def test_the_first_chain_is_the_best_of_all(places):
-    rules, matches = PassageRules(gap_cost=0.25, max_gap_words=1000), sorted(places)
-    scores = {}
-    for match in matches:
-        before = [other for other in scores if other[0] < match[0] and other[1] < match[1]]
-        scores[match] = 8 + max([0, *(scores[other] - 0.25 * (sum(match) - sum(other)) for other in before)])
-
-    chains = chain_matches(matches, rules)
-    assert 8 * len(chains[0]) - 0.25 * (sum(chains[0][-1]) - sum(chains[0][0])) == max(scores.values())
-    assert sorted(match for chain in chains for match in chain) == matches
-    assert all(a[0] < b[0] and a[1] < b[1] for chain in chains for a, b in zip(chain, chain[1:]))
+    def follows(left, right):
+        return left.stop - 4 < right.start and left.source_stop - 4 < right.source_start
+
+    def cost(left, right):
+        return 0.25 * (right.start - left.stop + right.source_start - left.source_stop)
+
+    runs, scores = sorted(Run(at, at + length, source, source + length) for at, source, length in places), {}
+    for run in runs:
+        credits = [score - cost(other, run) for other, score in scores.items() if follows(other, run)]
+        scores[run] = run.stop - run.start + max([0, *credits])
+
+    best, *others = chain_runs(runs, PassageRules(gap_cost=0.25))
+    assert sum(run.stop - run.start for run in best) - sum(map(cost, best, best[1:])) == max(scores.values())
+    assert sorted(run for chain in (best, *others) for run in chain) == runs
+    assert all(all(map(follows, chain, chain[1:])) for chain in (best, *others))
+
+
+def test_no_sender_writes_to_many_groups_and_no_group_gathers_a_common_seed():
+    rng, router, rules = np.random.default_rng(1), Router(groups=300, fan_out=8), PassageRules()
+    seeds = np.column_stack([rng.integers(-(2**62), 2**62, 300_000), np.arange(300_000)])
+    seeds[::3, 0] = 7
+    held = dict(enumerate(np.split(seeds, 300)))
+    for hop in range(3):
+        arriving = {}
+        for sender, own in held.items():
+            parcels = router.send(scatter_common(rules, own, min(sender, 299)), sender, hop)
+            assert len(parcels["group"]) <= 8
+            for group, parcel in zip(parcels["group"].tolist(), parcels["entries"].to_pylist()):
+                arriving[group] = arriving.get(group, b"") + parcel
+        held = {group: np.frombuffer(data, np.int64).reshape(-1, 2) for group, data in arriving.items()}
+        assert max(map(len, held.values())) < 2000
+    assert sum(map(len, held.values())) == len(seeds)
+    assert all((((own[:, 0] >> 30) % 300) == group).all() for group, own in held.items())
 
 
 @pytest.fixture(scope="module")
@@ -157,6 +183,99 @@ def test_fragments_just_too_short_hide_no_repeat(spark):
     assert_rows(cut.selectExpr("doc_id", "n_removed_words", "passages[0].source_id as id"), [(5, 51, 2), (9, 51, 8)])
 
 
+def replaced(words, places):
+    """Made-up damage: the words at some places become ones that occur nowhere else."""
+    return [f"x{place}{word}" if place in places else word for place, word in enumerate(words)]
+
+
+def framed(middles):
+    """Documents that have words of their own around each of these."""
+    return [(n, f"{prose((n, '<'), 25)} {' '.join(words)} {prose((n, '>'), 25)}") for n, words in enumerate(middles)]
+
+
+def test_a_block_of_edits_is_bridged_as_far_as_the_passage_can_afford(spark):
+    cases = [(100, 42, 15), (100, 40, 20), (120, 48, 24), (100, 39, 22)]
+    middles = []
+    for length, start, edits in cases:
+        words = prose((start, edits), length).split()
+        middles += [words, replaced(words, range(start, start + edits))]
+    cut = remove_fuzzy_passages(frame(spark, framed(middles))).where("n_removed_words > 0")
+    assert_rows(cut.select("doc_id", "n_removed_words"), [(1, 100), (3, 100), (5, 120)])
+
+
+@pytest.mark.parametrize("fragments", [1, 15])
+def test_fragments_before_and_after_its_source_hide_no_edited_copy(spark, fragments):
+    words = prose("source", 60).split()
+    pieces = [words[:33], words[27:]] * fragments
+    docs = framed([*pieces, words, *pieces, replaced(words, range(5, 55, 7))])
+    cut = remove_fuzzy_passages(frame(spark, docs)).where("n_removed_words > 0")
+    found = cut.selectExpr("doc_id", "n_removed_words", "passages[0].source_id")
+    assert_rows(found, [(len(docs) - 1, 60, len(pieces))])
+
+
+def test_the_exhaustive_search_finds_a_copy_that_shares_no_seed_but_common_ones(spark):
+    line, rest = prose("line", 12).split(), prose("rest", 40).split()
+    docs = frame(spark, framed([*[line] * 20, line + rest, *[line] * 20, line + replaced(rest, range(0, 40, 4))]))
+    cut = remove_fuzzy_passages(docs, PassageRules(max_holders=None)).where("n_removed_words > 0")
+    assert_rows(cut.select("doc_id", "n_removed_words"), [(41, 52)])
+
+
+def repeats_a_passage(words, source):
+    """Whether 50 words or more, of which the first and the last are shared, align with a fifth as many edits.
+
+    The table has a row of distances for every start in the text.
+    """
+    columns, unreachable = np.arange(len(source) + 1), 10**6
+    table = np.zeros((0, len(columns)), int)
+    for unequal in np.array(words)[:, None] != np.array(source):
+        matched = np.where(unequal, unreachable, np.vstack([table, 0 * columns])[:, :-1])
+        lengths = np.arange(len(matched), 0, -1)
+        if ((lengths >= 50) & (5 * matched.min(axis=1) <= lengths)).any():
+            return True
+        matched[:-1] = np.minimum(matched[:-1], np.minimum(table[:, 1:], table[:, :-1]) + 1)
+        table = np.minimum.accumulate(np.insert(matched, 0, unreachable, axis=1) - columns, axis=1) + columns
+    return False
+
+
+@pytest.fixture(scope="module")
+def patchwork():
+    """Made-up texts with fragments and edited copies of a few passages, and the ids of those that repeat one."""
+    rng, passages, middles = random.Random(5), [prose(("patch", n), 60 + 10 * n).split() for n in range(6)], []
+    for number in range(150):
+        words = rng.choice(passages)
+        start = rng.randrange(len(words) - 30)
+        block = [f"b{number}.{place}" for place in range(rng.randrange(28))]
+        fragment, scattered = words[start : start + rng.randint(20, 48)], edited(" ".join(words), number, number % 30)
+        middles.append(rng.choice([fragment, scattered.split(), words[:start] + block + words[start + len(block) :]]))
+    docs = framed(middles)
+    texts = [words_of(text) for _, text in docs]
+
+    def repeats(number):
+        # Texts with fewer words in common cannot share a passage.
+        sources = (source for source in texts[:number] if sum(map(set(source).__contains__, texts[number])) >= 40)
+        return any(repeats_a_passage(texts[number], source) for source in sources)
+
+    return docs, set(filter(repeats, range(len(docs))))
+
+
+@pytest.mark.parametrize(
+    ("options", "least_recall"),
+    [({}, 0.95), ({"group_words": 2000, "fan_out": 3}, 0.95), ({"rules": PassageRules(max_holders=None)}, 1)],
+    ids=["default", "several hops", "exhaustive"],
+)
+def test_recall_against_aligning_all_pairs(spark, patchwork, options, least_recall):
+    docs, expected = patchwork
+    cut = remove_fuzzy_passages(frame(spark, docs), **options).where("n_removed_words > 0")
+    found = {row["doc_id"] for row in records(cut)}
+    assert len(expected) > 60 and found <= expected and len(found) >= least_recall * len(expected)
+
+
+def test_identical_texts_repeat_the_first_whole(spark):
+    docs = [*((doc_id, prose("same", 50)) for doc_id in (None, 4, 9)), (2, prose("brief", 49)), (3, prose("brief", 49))]
+    cut = remove_fuzzy_passages(frame(spark, docs)).selectExpr("doc_id", "clean_text", "inline(passages)")
+    assert_rows(cut, [(4, "", 0, 50, None, 0, 1.0), (9, "", 0, 50, None, 0, 1.0)])
+
+
 def test_an_empty_table(spark):
     assert records(remove_fuzzy_passages(frame(spark, []))) == []
 
