@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from rooftree.operators.reshape import explode_range
 from rooftree.runtime import checkpointed
 
-_BROADCAST_BYTES_PER_ID = 16
+# Each mask is three integers, and tells which of 64 consecutive rows of a file are surplus copies.
+MASKS_PER_BROADCAST = 1 << 19
 
 
 def top_per_key(
@@ -47,18 +49,42 @@ def spread_documents(documents: DataFrame) -> DataFrame:
     return documents if files >= cores else documents.repartition(cores)
 
 
-def distinct_documents(documents: DataFrame, id_column: str) -> DataFrame:
+def distinct_documents(
+    documents: DataFrame, id_column: str, masks_per_broadcast: int = MASKS_PER_BROADCAST
+) -> DataFrame:
     """`drop_copies`, then `spread_documents`, for documents of which too much is kept to drop copies after parsing.
 
-    The integer ids that repeat are found from their column alone. If they fit the session's broadcast threshold,
-    only their documents are shuffled.
+    The copy that stays is picked from ids and places in files alone. The others are marked in bit masks, which are
+    broadcast to the scan, so no document is shuffled however many repeat. If the masks are too many for one broadcast,
+    the files are scanned in slices that each get their own. Only documents that don't come from Parquet files, or whose
+    session forbids broadcasts, are shuffled.
     """
-    repeated = checkpointed(documents.groupBy(id_column).count().where("count > 1").drop("count"))
-    threshold = documents.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if repeated.count() * _BROADCAST_BYTES_PER_ID > threshold:
+    spark = documents.sparkSession
+    if spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() < 0 or not _has_row_index(documents):
         return spread_documents(drop_copies(documents, id_column))
-    singles, copies = (documents.join(F.broadcast(repeated), id_column, how) for how in ("left_anti", "left_semi"))
-    return spread_documents(singles.union(drop_copies(copies, id_column)))
+
+    row = F.col("_metadata.row_index")
+    place = {"_file": F.xxhash64("_metadata.file_path"), "_block": F.shiftright(row, 6), "_bit": (row % 64).cast("int")}
+    placed = documents.withColumns(place)
+    places = placed.select(id_column, *place)
+    # Every row sets its bit, and the first of each id clears it again.
+    toggles = places.union(first_per_key(places, [id_column], list(place)))
+    masks = toggles.groupBy("_file", "_block").agg(F.expr("bit_xor(shiftleft(1L, _bit)) as _surplus"))
+    masks = checkpointed(masks.where("_surplus != 0"))
+    slices = masks.count() // masks_per_broadcast + 1
+
+    def survivors(number: int) -> DataFrame:
+        in_slice = F.pmod("_file", F.lit(slices)) == number
+        marked = placed.where(in_slice).join(F.broadcast(masks.where(in_slice)), ["_file", "_block"], "left")
+        return marked.where("_surplus is null or bit_get(_surplus, _bit) = 0").drop(*place, "_surplus")
+
+    return spread_documents(reduce(DataFrame.union, map(survivors, range(slices))))
+
+
+def _has_row_index(rows: DataFrame) -> bool:
+    """Whether rows come straight from files that number them. Trying the column would log an error if they don't."""
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    return hidden.size() == 1 and "row_index" in hidden.head().dataType().simpleString()
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.text import quoted
 
+MAX_KEY_RANGES = 32
+
+_CELLS_PER_DOUBLING = 64
 _KEEPS_UNMATCHED = {"inner": (), "left": ("left",), "right": ("right",), "full": ("left", "right")}
 
 
@@ -36,14 +41,32 @@ def matched_records(batch: DataFrame, table: DataFrame, keys: Sequence[str]) ->
 def children_of(table: DataFrame, parents: DataFrame) -> DataFrame:
     """The rows of a large table that belong to a few `parents`, whose columns are the key and are never null.
 
-    The range of their keys is pushed into the scan, so files that hold only older ids are skipped.
+    Ranges that cover their keys are pushed into the scan. Of files that are sorted by the key, that skips all that lie
+    between an old id and the recent ones.
     """
     extent = parents.agg(*(bound(key) for key in parents.columns for bound in (F.min, F.max))).first()
     for key, lowest, highest in zip(parents.columns, extent[::2], extent[1::2]):
         table = table.where(F.col(key).between(lowest, highest))
+        if isinstance(highest, int) and len(ranges := _key_ranges(parents, key, highest)) > 1:
+            name = quoted(key)
+            table = table.where(" or ".join(f"{name} >= {low} and {name} <= {high}" for low, high in ranges))
     return matched_records(table, parents, parents.columns)
 
 
+def _key_ranges(parents: DataFrame, key: str, highest: int) -> list[tuple[int, int]]:
+    """At most `MAX_KEY_RANGES` that cover an integer key and leave out its widest gaps.
+
+    Keys are put in cells that widen with their distance from the highest, so at most 4,097 cells are collected.
+    """
+    distance = F.lit(float(highest)) - F.col(key).cast("double")
+    cells = parents.groupBy(F.floor(F.log2(distance + 1) * _CELLS_PER_DOUBLING)).agg(F.min(key), F.max(key))
+    cells = sorted(cell[1:] for cell in cells.collect())
+    gaps = [(high, low) for (_, high), (low, _) in pairwise(cells) if low > high + 1]
+    widest = nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = sorted(edge for gap in widest for edge in gap)
+    return list(zip([cells[0][0], *edges[1::2]], [*edges[::2], highest]))
+
+
 def missing_records(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key the batch lacks."""
     return new_records(table, batch, keys)

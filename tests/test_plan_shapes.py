@@ -6,11 +6,13 @@ The test session also turns every accidental cross join into an error.
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rooftree.cli import named_queries
+from rooftree.operators.dedup import distinct_documents
 from rooftree.operators.joins import children_of
 from rooftree.sources.data_folder import read_table
-from tests.compare import physical_plan
+from tests.compare import assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -55,3 +57,14 @@ def test_stored_photos_are_narrowed_to_a_batch_in_the_scan(spark, small_dir, con
     configure("spark.sql.maxMetadataStringLength", 10_000)
     photos = children_of(read_table(spark, small_dir, "rental_photo"), spark.range(7, 10).toDF("id_rental_listing"))
     assert "GreaterThanOrEqual(id_rental_listing,7), LessThanOrEqual(id_rental_listing,9)" in physical_plan(photos)
+
+
+@pytest.mark.parametrize("masks_per_broadcast", [10**6, 50])
+def test_no_body_is_shuffled_to_drop_copies_however_many_ids_repeat(spark, tmp_path, configure, masks_per_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    page_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 3001)
+    folder = str(tmp_path / "pages")
+    spark.range(0, 9000, 1, 6).select(page_id.alias("page_id"), F.hex(page_id).alias("body")).write.parquet(folder)
+    distinct = distinct_documents(spark.read.parquet(folder).where("page_id != 7"), "page_id", masks_per_broadcast)
+    assert_rows(distinct, [(number, f"{number:X}") for number in range(3001) if number != 7])
+    assert not re.search(r"\bExchange", physical_plan(distinct))
