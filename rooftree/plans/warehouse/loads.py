@@ -28,7 +28,8 @@ from rooftree.operators.reshape import melt, unpivot_slots
 from rooftree.operators.versions import HistoryLayout, is_current, merge_history
 from rooftree.runtime import written
 from rooftree.schemas import AGENCY, RENTAL_AGENT, RENTAL_LISTINGS, RENTAL_PHOTO, RUN
-from rooftree.sources.store import Draft
+from rooftree.sources.parts import PART, PartedTable, in_key_ranges
+from rooftree.sources.store import Draft, Release, TableStore
 
 DEFAULT_AGENT_SLOTS = 2
 # The name that the feed gives an agent who isn't there, and the leaf of a listing's main picture.
@@ -111,7 +112,11 @@ def agent_rows(rows: DataFrame, first_slot: Mapping[str, str], slots: int, keep:
 
 
 def load_agents(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
-    """Replace the agents of every listing by those that its latest snapshot shows, which may be none."""
+    """Replace the agents of every listing by those that its latest snapshot shows, which may be none.
+
+    The table is cut into ranges of listings, and only those that hold an agent of the batch's listings are rewritten.
+    New agents are filed apart from the rows that stay, so a listing's rows are left alone once it has ended.
+    """
     mapping = batch.control["rental_agent"]
     parent = mapping.natural_key
     stored = draft.read(mapping.table, RENTAL_AGENT)
@@ -124,7 +129,12 @@ def load_agents(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     latest = _stamped(agents.where(F.isnull("next_visit")))
     children = assign_keys(latest, mapping.surrogate_key, [*parent, "slot"], last_key)
     first_visits = visits.where(F.isnull("last_visit")).select(*parent, RUN)
-    draft.replace(mapping.table, replace_children(stored, children, first_visits.select(*parent)))
+    parents, table = _with_parent_key(batch.rows, mapping).select(*parent), PartedTable(draft, mapping.table)
+    touched = table.holding(lambda rows: children_of(rows, parents))
+    stored = table.read(touched).drop(PART) if touched else stored.limit(0)
+    kind = F.concat(F.when(F.col(mapping.surrogate_key) > last_key, "live").otherwise("ended"), F.lit(draft.number))
+    order, row_count = [*parent, mapping.surrogate_key], stored.select(*parent).union(parents).count()
+    table.replace(touched, in_key_ranges(replace_children(stored, children, parents), order, row_count, kind))
 
     comings_and_goings = agents.selectExpr(f"stack(2, {RUN}, 1L, 0L, next_visit, 0L, 1L) as ({RUN}, inserted, deleted)")
     replaced = attach(stored.select(*parent), first_visits, parent, "inner").selectExpr(RUN, "0L", "1L")
@@ -139,7 +149,10 @@ def photo_rows(rows: DataFrame, mapping: TableMapping, keep: Sequence[str]) -> D
 
 
 def load_photos(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
-    """Append each pair of listing and URL once, as of the first run to show it. Stored files stay as they are."""
+    """Append each pair of listing and URL once, as of the first run to show it. Stored files stay as they are.
+
+    New files are sorted by listing, so later loads read only the parts of them in which their own listings lie.
+    """
     mapping = batch.control["rental_photo"]
     pair = [*mapping.natural_key, PHOTO_URL]
     stored = draft.read(mapping.table, RENTAL_PHOTO)
@@ -151,10 +164,17 @@ def load_photos(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     if set(mapping.managed_columns(stored.schema)) - set(pair):
         further = mapping.without(PHOTO_URL).project(batch.rows, stored.schema, keep=[RUN]).drop(PHOTO_URL)
         keyed = attach(keyed, further, [*mapping.natural_key, RUN])
-    draft.append(mapping.table, conform(keyed, stored.schema))
+    draft.append(mapping.table, _sorted(conform(keyed, stored.schema), pair))
     return unseen.selectExpr(RUN, "1L as inserted")
 
 
+def sort_photos(store: TableStore) -> Release:
+    """Rewrite the photo table in order of listings. That pays for an adopted table, or one of many files."""
+    draft = store.draft()
+    draft.replace("rental_photo", _sorted(draft.read("rental_photo"), ["id_rental_listing", "id_rental_photo"]))
+    return draft.publish()
+
+
 LOADS = {
     "rental_listings": load_history,
     "agency": load_agencies,
@@ -169,3 +189,7 @@ def _with_parent_key(rows: DataFrame, mapping: TableMapping) -> DataFrame:
 
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_insert_date", floor_time(RUN, HOUR))
+
+
+def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftree.operators.columns import conform
@@ -15,6 +16,7 @@ from rooftree.plans.warehouse.job import CONTROL
 from rooftree.plans.warehouse.loads import LOADS, PHOTO_URL
 from rooftree.runtime import local_frame
 from rooftree.schemas import CONTROL_MAP, TABLES, with_further_columns
+from rooftree.sources.parts import PART, PartedTable
 from rooftree.sources.store import Draft, Release, TableStore
 
 
@@ -51,8 +53,13 @@ def _add_columns(draft: Draft, table: str, added: StructType) -> None:
         if types.get(field.name.lower(), field.dataType) != field.dataType:
             raise SchemaChangeError(f"{table} already has a column {field.name} of another type")
     widened = with_further_columns(stored, added)
-    if widened != stored:
-        draft.append(table, local_frame(draft.store.spark, [], widened))
+    if widened == stored:
+        return
+    no_rows, parted = local_frame(draft.store.spark, [], widened), PartedTable(draft, table)
+    if table == "rental_agent" and parted.is_parted:
+        parted.replace([], no_rows.withColumn(PART, F.lit("none")))
+    else:
+        draft.append(table, no_rows)
 
 
 def _check_loadable(mapping: TableMapping, target: StructType, leaves: Collection[str]) -> None:
