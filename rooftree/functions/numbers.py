@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rooftree.functions.values import let
+
 
 def is_whole_number(text: Column) -> Column:
     """Whether the text is an optional sign and few enough digits to fit a bigint."""
@@ -26,6 +28,25 @@ def plain_decimal(text: Column) -> Column:
     return F.when(is_plain_decimal(text), text.try_cast("double"))
 
 
+def shortest_decimal(number: Column) -> Column:
+    """A double as the plain decimal with the fewest digits that reads back as it: '12', '12.5', '0.00001'."""
+
+    def written_out(scientific: Column) -> Column:
+        digits = F.rtrim(F.translate(F.substring_index(scientific, "e", 1), "-.", ""), F.lit("0"))
+        point = F.substring_index(scientific, "e", -1).cast("int") + 1
+        unsigned = (
+            F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+            .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
+        )
+        return F.concat_ws("", F.when(number < 0, "-"), unsigned)
+
+    # Seventeen digits always suffice.
+    spellings = [F.format_string(f"%.{places}e", number) for places in (0, 14, 15, 16)]
+    shortest = F.coalesce(*(F.when(text.cast("double") == number, text) for text in spellings))
+    return F.when(is_finite(number), let(shortest, written_out)).otherwise(number.cast("string"))
+
+
 def dollar_amount(text: Column) -> Column:
     """The amount directly after the first '$', so the lower end of a range; null without one."""
     digits = F.regexp_extract(text, r"\A[^$]*+\$([0-9,]+)", 1)

@@ -1,4 +1,9 @@
-"""Flattening JSON of unknown shape, to one row or one column per leaf. No step shuffles a document."""
+"""Flattening JSON of unknown shape, to one row or one column per leaf. No step shuffles a document.
+
+A leaf's column has one type for good. Values of another type go to a *side column* of that type, such as
+`leaf_string_bedrooms` for '3+' among numbers. So no value is converted on its way in, and files of different runs never
+disagree about a column. `widen_leaves` reads each leaf's columns as one, of the narrowest type that holds them all.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +15,18 @@ from pyspark.sql.types import DataType
 
 from rooftree.functions.json_leaves import json_leaves
 from rooftree.functions.json_values import boolean_field, integer_field, json_kind, number_field, text_field
+from rooftree.functions.numbers import shortest_decimal
 from rooftree.functions.text import quoted
-from rooftree.operators.columns import columns_matching, compute_once
-from rooftree.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
+from rooftree.operators.columns import columns_matching, compute_once, select_columns
+from rooftree.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, types_of
 
-# Rarer leaves than these are kept in a map, since no table works well with a column for each.
-MAX_COLUMNS = 2000
 LEAF_PREFIX = "leaf_"
-MISFITS = "misfit_leaves"
 
 _KIND_OF_TYPE = {STRING: "string", DOUBLE: "number", BOOLEAN: "boolean"}
+# Which leaves a column of each type holds. An integer may be in two; the earlier type has it exactly.
+_FITS = {BIGINT: "leaf.is_integer", **{data_type: f"leaf.kind = '{kind}'" for data_type, kind in _KIND_OF_TYPE.items()}}
+# A double holds every integer of up to so many digits.
+_EXACT_DIGITS = 15
 
 
 class LeafNameError(ValueError):
@@ -37,7 +44,7 @@ def gather_leaves(rows: DataFrame, document: str, reserved: Collection[str] = ()
 
     `leaf_` is put before a name that is `reserved`, is that of another column, or starts with `leaf_` itself.
     """
-    taken = {MISFITS, *reserved, *map(str.lower, rows.drop(document).columns)}
+    taken = {"leaves", *reserved, *map(str.lower, rows.drop(document).columns)}
 
     def free(name: Column) -> Column:
         clashes = name.isin(*taken) | name.startswith(LEAF_PREFIX)
@@ -54,30 +61,69 @@ def gather_leaves(rows: DataFrame, document: str, reserved: Collection[str] = ()
     return compute_once(rows, leaves=F.sort_array(F.transform(json_leaves(document), described))).drop(document)
 
 
+def side_column(leaf: str, data_type: DataType) -> str:
+    """The column for a leaf's values of a type that its own column doesn't have. No leaf has such a name."""
+    return f"{LEAF_PREFIX}{data_type.simpleString()}_{leaf}"
+
+
+def leaf_of(column: str) -> str:
+    """The leaf whose values a column holds."""
+    prefixes = (side_column("", data_type) for data_type in _FITS)
+    return next((column.removeprefix(prefix) for prefix in prefixes if column.startswith(prefix)), column)
+
+
+def columns_by_leaf(columns: Mapping[str, DataType]) -> dict[str, dict[DataType, str]]:
+    """For each leaf, its column of each type."""
+    leaves: dict[str, dict[DataType, str]] = {}
+    for name, data_type in columns.items():
+        leaves.setdefault(leaf_of(name), {})[data_type] = name
+    return leaves
+
+
+def tell_clashes_apart(gathered: DataFrame) -> DataFrame:
+    """Rename each leaf whose name an earlier one of its document has, to `leaf_copy2_<name>` and so on."""
+
+    def told_apart(leaf: Column, place: Column) -> Column:
+        number = place + 2 - F.array_position("leaves.name", leaf["name"])
+        renamed = leaf.withField("name", F.format_string(f"{LEAF_PREFIX}copy%d_%s", number, leaf["name"]))
+        return F.when(F.get("leaves", place - 1)["name"] == leaf["name"], renamed).otherwise(leaf)
+
+    return compute_once(gathered, leaves=F.transform("leaves", told_apart))
+
+
 def discover_columns(
-    gathered: DataFrame, declared: Mapping[str, DataType], wanted: Collection[str] = (), *, strict: bool = True
+    gathered: DataFrame, declared: Mapping[str, DataType], *, keep_empty: bool = True
 ) -> dict[str, DataType]:
-    """The `declared` columns, then one for every other leaf, typed by what most of its values are.
+    """The `declared` columns, then all others that the leaves need, however many. Only their names are collected.
 
-    Beyond `MAX_COLUMNS`, the rarest leaves get no column unless they are `wanted`; `spread_leaves` keeps them all
-    the same. If `strict`, two leaves of one document that have the same name raise `LeafNameError`.
+    A new leaf's own column has the type of most of its values. One that is always null is text, or without
+    `keep_empty` gets no column yet. Two leaves of one document that have the same name raise `LeafNameError`.
     """
-    position = F.col("position")
     leaves = gathered.select(F.col("leaves.name").alias("names"), F.posexplode("leaves").alias("position", "leaf"))
-    counts = leaves.groupBy("leaf.name").agg(
-        F.bool_or(F.lit(strict) & F.get("names", position + 1).eqNullSafe(F.col("leaf.name"))).alias("is_refused"),
-        F.count("*").alias("leaves"),
+    profile = leaves.groupBy("leaf.name").agg(
+        F.expr("bool_or(get(names, position + 1) <=> leaf.name) as clashes"),
+        F.expr(f"bool_or(leaf.is_integer and length(leaf.value) > {_EXACT_DIGITS}) as has_long_integer"),
         F.count_if("leaf.is_integer").alias("integer"),
         *(F.count_if(F.col("leaf.kind") == kind).alias(kind) for kind in _KIND_OF_TYPE.values()),
     )
-    first = [F.desc("is_refused"), F.col("name").isin(*wanted).desc(), F.desc("leaves"), F.length("name"), "name"]
-    profile = counts.orderBy(*first).take(MAX_COLUMNS + len(wanted))
-    if clashes := sorted(leaf.name for leaf in profile if leaf.is_refused):
+    found = sorted(profile.collect())
+    if clashes := [leaf.name for leaf in found if leaf.clashes]:
         raise LeafNameError(f"Several values flatten to one column name: {', '.join(clashes)}")
-    undeclared = enumerate((leaf for leaf in profile if leaf.name not in declared), len(declared))
-    chosen = (leaf for place, leaf in undeclared if place < MAX_COLUMNS or leaf.name in wanted)
-    found = {leaf.name: _commonest_type(leaf) for leaf in chosen}
-    return {**declared, **dict(sorted(found.items()))}
+
+    columns = dict(declared)
+    for leaf in found:
+        needed = _needed_types(leaf, declared.get(leaf.name))
+        if needed or keep_empty:
+            own_type = columns.setdefault(leaf.name, _commonest_type(leaf))
+            columns |= {side_column(leaf.name, data_type): data_type for data_type in needed if data_type != own_type}
+    return columns
+
+
+def _needed_types(leaf: Row, declared: DataType | None) -> list[DataType]:
+    has_fraction = leaf.number > leaf.integer
+    fits_double = (has_fraction or declared == DOUBLE) and not leaf.has_long_integer
+    needs = {BIGINT: leaf.integer and not fits_double, DOUBLE: has_fraction, STRING: leaf.string, BOOLEAN: leaf.boolean}
+    return [data_type for data_type, is_needed in needs.items() if is_needed]
 
 
 def _commonest_type(leaf: Row) -> DataType:
@@ -85,47 +131,63 @@ def _commonest_type(leaf: Row) -> DataType:
     return BIGINT if commonest == DOUBLE and leaf.integer == leaf.number else commonest
 
 
+def only_leaves(gathered: DataFrame, names: Collection[str]) -> DataFrame:
+    """The rows that have any of some leaves, with only those."""
+    chosen = F.expr(f"filter(leaves, leaf -> leaf.name in ({', '.join(map(_literal, names))}))")
+    return compute_once(gathered, leaves=chosen).where("size(leaves) > 0")
+
+
 def spread_leaves(gathered: DataFrame, columns: Mapping[str, DataType]) -> DataFrame:
-    """Replace gathered `leaves` by `columns`, each a string, bigint, double or boolean.
+    """Replace gathered `leaves` by `columns`. A value of another type than a column's is null there."""
 
-    A value of another type than its column, such as '3+' among numbers, reads as null there. It is
-    not lost: `misfit_leaves` maps its name to its text. So it does for a leaf without a column, and for
-    one whose name an earlier leaf has, which gets ` COPY` and a number after it.
-    """
+    def values_of(data_type: DataType) -> Column:
+        fitting = f"filter(leaves, leaf -> {_FITS[data_type]})"
+        return F.expr(f"map_from_entries(transform({fitting}, leaf -> (leaf.name, leaf.value)))")
 
-    def is_column_of(data_type: DataType) -> str:
-        names = ", ".join(_literal(name) for name in columns if columns[name] == data_type)
-        return f"leaf.name in ({names})" if names else "false"
+    maps = {f"_{data_type.simpleString()}": values_of(data_type) for data_type in set(columns.values())}
+    typed = ((name, data_type.simpleString()) for name, data_type in columns.items())
+    return gathered.withColumns(maps).selectExpr(
+        *map(quoted, gathered.drop("leaves").columns),
+        *(f"cast(_{kind}[{_literal(leaf_of(name))}] as {kind}) as {quoted(name)}" for name, kind in typed),
+    )
 
-    tests = {BIGINT: "leaf.is_integer", **{key: f"leaf.kind = '{kind}'" for key, kind in _KIND_OF_TYPE.items()}}
-    fits = " or ".join(f"{test} and {is_column_of(data_type)}" for data_type, test in tests.items())
 
-    def values_where(condition: str) -> Column:
-        chosen = f"filter(leaves, leaf -> {condition})"
-        return F.expr(f"map_from_entries(transform({chosen}, leaf -> (leaf.name, leaf.value)))")
+def align_leaves(flat: DataFrame, stored: Mapping[str, DataType]) -> DataFrame:
+    """Rename columns so that each leaf's own column has the type that it has among `stored` ones."""
+    names = []
+    for name, data_type in types_of(flat.schema).items():
+        if (leaf := leaf_of(name)) in stored:
+            name = leaf if stored[leaf] == data_type else side_column(leaf, data_type)
+        names.append(name)
+    return flat.toDF(*names)
 
-    def told_apart(leaf: Column, place: Column) -> Column:
-        is_copy = F.get("leaves", place - 1)["name"] == leaf["name"]
-        return F.when(is_copy, leaf.withField("name", F.concat_ws(" COPY ", leaf["name"], place))).otherwise(leaf)
 
-    sorted_out = compute_once(gathered, leaves=F.transform("leaves", told_apart)).withColumns(
-        {"_fitting": values_where(fits), MISFITS: values_where(f"leaf.kind != 'null' and not ({fits})")}
-    )
-    return sorted_out.selectExpr(
-        *map(quoted, gathered.drop("leaves").columns),
-        *(
-            f"cast(_fitting[{_literal(name)}] as {kind.simpleString()}) as {quoted(name)}"
-            for name, kind in columns.items()
-        ),
-        MISFITS,
-    )
+def widen_leaves(flat: DataFrame, fixed: Collection[str] = ()) -> DataFrame:
+    """One column for each leaf but the `fixed` ones: a double if all its values are numbers, and else text.
+
+    As text, a number is its shortest plain decimal, and a boolean 'true' or 'false'.
+    """
+    leaves = columns_by_leaf(types_of(flat.schema))
+    mixed = {leaf: own for leaf, own in leaves.items() if leaf not in fixed and [*own.values()] != [leaf]}
+    if not mixed:
+        return flat
+    names = dict.fromkeys(leaf_of(name) if leaf_of(name) in mixed else name for name in flat.columns)
+    return select_columns(flat.withColumns({leaf: _widened(own) for leaf, own in mixed.items()}), names)
+
+
+def _widened(columns: Mapping[DataType, str]) -> Column:
+    values = {data_type: F.col(quoted(columns[data_type])) for data_type in sorted(columns, key=BIGINT.__ne__)}
+    if len(values) == 1 or values.keys() == {BIGINT, DOUBLE}:
+        return F.coalesce(*values.values())
+    return F.coalesce(*(shortest_decimal(part) if key == DOUBLE else part.cast(STRING) for key, part in values.items()))
 
 
 def leaves_matching(flat: DataFrame, pattern: str) -> Column:
-    """A map from name to text of the non-null leaves whose name matches, wherever `spread_leaves` put them."""
-    pairs = ", ".join(f"{_literal(name)}, string({quoted(name)})" for name in columns_matching(flat.columns, pattern))
-    in_columns = F.map_filter(F.expr(f"map({pairs})").cast("map<string, string>"), lambda _, value: value.isNotNull())
-    return F.map_concat(in_columns, F.map_filter(MISFITS, lambda name, _: name.rlike(rf"\A(?:{pattern})\z")))
+    """A map from name to text of the non-null leaves whose name matches, whatever their types."""
+    leaves = columns_by_leaf(types_of(flat.schema))
+    texts = {leaf: ", ".join(f"string({quoted(name)})" for name in own.values()) for leaf, own in leaves.items()}
+    pairs = ", ".join(f"{_literal(leaf)}, coalesce({texts[leaf]})" for leaf in columns_matching(leaves, pattern))
+    return F.map_filter(F.expr(f"map({pairs})").cast("map<string, string>"), lambda _, value: value.isNotNull())
 
 
 def number_text(value: Column) -> Column:

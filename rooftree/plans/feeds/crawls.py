@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from rooftree.functions.json_values import integer_field
 from rooftree.operators.dedup import drop_copies, spread_documents
 from rooftree.operators.joins import attach, new_records
-from rooftree.operators.reshape import explode_range
+from rooftree.operators.ordered import OrderedGroups, following
 from rooftree.plans.feeds.pages import explode_listings, parse_pages
 from rooftree.runtime import checkpointed, written
-from rooftree.sources.store import TableStore
+from rooftree.schemas import BIGINT, STRING, TIMESTAMP, schema_of
+from rooftree.sources.store import Release, TableStore
 
 CRAWL = ["feed", "search_id", "run_ts"]
 PAGE = [*CRAWL, "page_no"]
 _ANNOUNCED = ["total_count", "expected_pages"]
 REPLY_FACTS = ["page_id", *PAGE, "landed_at", *_ANNOUNCED, "problem"]
-# A first page that announces so many more pages than have landed is taken to be mistaken.
-MAX_PLAUSIBLE_PAGES = 1_000_000
+CRAWLS = schema_of(feed=STRING, search_id=BIGINT, run_ts=TIMESTAMP)
+
+# The greatest page number that an int can hold, and the most ints that fit in a row, which has under 2 GiB.
+_LAST_PAGE_NO = 2**31 - 1
+_LONGEST_ARRAY = 500_000_000
 
 
 def page_numbers(replies: DataFrame) -> DataFrame:
@@ -73,8 +77,13 @@ def pages_of(pages: DataFrame, crawls: DataFrame) -> DataFrame:
     return attach(recent, crawls, CRAWL, "left_semi")
 
 
-def _is_implausible() -> Column:
-    return F.col("expected_pages") - F.col("landed_pages") > MAX_PLAUSIBLE_PAGES
+def unread_pages(pages: DataFrame, release: Release, feed: str, job: str) -> DataFrame:
+    """A feed's pages, but for crawls that a job has loaded, or holds back and has no new page of. No body is read."""
+    pages, held = pages.where(F.col("feed") == feed), f"{job}_held_crawls"
+    if held not in release:
+        return pages
+    loaded = release.read(f"{job}_loaded_crawls", CRAWLS)
+    return pages_of(pages, new_records(landed_crawls(pages, release.read(held)), loaded, CRAWL))
 
 
 @dataclass(frozen=True)
@@ -114,11 +123,7 @@ class CrawlAudit:
 
     def held_crawls(self) -> DataFrame:
         """The other crawls, each with a `reason`."""
-        reason = (
-            F.when(F.isnull("expected_pages"), "no_good_first_page")
-            .when(_is_implausible(), "implausible_total")
-            .otherwise("missing_pages")
-        )
+        reason = F.when(F.isnull("expected_pages"), "no_good_first_page").otherwise("missing_pages")
         held = summarise_crawls(self.numbers).where("not is_complete")
         return held.select(*CRAWL, "expected_pages", "landed_pages", "replies", reason.alias("reason"))
 
@@ -126,12 +131,19 @@ class CrawlAudit:
         """The pages that are not good, each with a `reason`."""
         return self.replies.dropna(subset="problem").select("page_id", *PAGE, F.col("problem").alias("reason"))
 
-    def missing_pages(self) -> DataFrame:
-        """One row per page to fetch again. If the first page is bad or implausible, that is the only one."""
-        last_page = F.when(F.col("reason") == "missing_pages", F.col("expected_pages")).otherwise(1)
-        needed = explode_range(self.held_crawls(), last_page, "page_no").withColumn("page_no", F.expr("int(page_no)"))
-        landed = self.counted_pages().withColumn("reason", F.lit("missing_pages"))
-        return needed.join(landed, [*PAGE, "reason"], "left_anti").select(*PAGE)
+    def gaps(self) -> DataFrame:
+        """Each longest stretch of pages to fetch again, from `first_page` to `last_page`.
+
+        There is at most one more of them than landed pages, whatever total a crawl announces. If its first page is bad,
+        that is the only one missing.
+        """
+        counted = self.numbers.where("is_counted").select(*CRAWL, "expected_pages", "page_no")
+        before_first = self.numbers.select(*CRAWL, "expected_pages").distinct().withColumn("page_no", F.lit(0))
+        landed = OrderedGroups.of(counted.union(before_first), CRAWL, ["page_no"]).scan(next_no=following("page_no"))
+        stretches = landed.frame().selectExpr(
+            *CRAWL, "page_no + 1L as first_page", "coalesce(next_no - 1L, expected_pages, 1L) as last_page"
+        )
+        return stretches.where("first_page <= last_page")
 
     def listings_of(self, crawls: DataFrame) -> DataFrame:
         """The listings on the counted pages of some crawls."""
@@ -141,32 +153,38 @@ class CrawlAudit:
 
 
 def check_completeness(pages: DataFrame, store: TableStore) -> DataFrame:
-    """Publish `pages_to_refetch`, and report on each crawl what it lacks and how many listings it has.
+    """Publish the `gaps` as `pages_to_refetch`, and report on each crawl what it lacks and how many listings it has.
 
-    A crawl that claims to lack more than `MAX_PLAUSIBLE_PAGES` is reported with its claim and null `missing_pages`.
+    `gap_starts` and `gap_ends` are exact for any total. `missing_pages` spells the gaps out, but only when it is read.
+    It is null where page numbers would overflow, or where no row could hold them all.
     """
     audit = CrawlAudit.of(pages, F.transform("listings", lambda item: integer_field(item, "ListingId")).alias("ids"))
     draft = store.draft()
-    draft.replace("pages_to_refetch", audit.missing_pages())
-    missing = draft.publish().read("pages_to_refetch")
-
-    gaps = missing.groupBy(*CRAWL).agg(F.sort_array(F.collect_list("page_no")).alias("missing_pages"))
+    draft.replace("pages_to_refetch", audit.gaps())
+    stretches = F.sort_array(F.collect_list(F.struct("first_page", "last_page"))).alias("gaps")
+    gaps = draft.publish().read("pages_to_refetch").groupBy(*CRAWL).agg(stretches)
     listings = (
         audit.replies.join(audit.counted_pages(), "page_id", "left_semi")
         .select(*CRAWL, F.explode("ids").alias("listing_id"))
         .groupBy(*CRAWL)
         .agg(F.count_distinct("listing_id").alias("listings"))
     )
+    missing = "aggregate(gaps, 0L, (pages, gap) -> pages + (gap.last_page - gap.first_page + 1))"
+    fits = f"coalesce(expected_pages, 1) <= {_LAST_PAGE_NO} and {missing} <= {_LONGEST_ARRAY}"
+    spelled_out = "flatten(transform(gaps, gap -> sequence(int(gap.first_page), int(gap.last_page))))"
     return (
         summarise_crawls(audit.numbers)
         .join(gaps, CRAWL, "left")
         .join(listings, CRAWL, "left")
-        .select(
+        .withColumn("gaps", F.coalesce("gaps", F.array()))
+        .selectExpr(
             *CRAWL,
             *_ANNOUNCED,
-            F.when(_is_implausible(), None).otherwise(F.coalesce("missing_pages", F.array())).alias("missing_pages"),
+            f"if({fits}, {spelled_out}, null) as missing_pages",
             "is_complete",
-            F.coalesce("listings", F.lit(0)).alias("listings"),
+            "coalesce(listings, 0) as listings",
             "bad_pages",
+            "gaps.first_page as gap_starts",
+            "gaps.last_page as gap_ends",
         )
     )

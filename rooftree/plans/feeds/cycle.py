@@ -1,34 +1,46 @@
-"""The whole cycle of a feed: landed pages, staging per run, and a Type 2 history per search."""
+"""The whole cycle of a feed: landed pages, staging per run, and a Type 2 history per search.
+
+The history is cut into parts by groups of searches: one with a group's open versions, and one with those that each
+cycle closed. A cycle rewrites only the open parts of its own searches. A late crawl also rewrites the parts that hold
+what its search has closed since the crawl's hour.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from rooftree.functions.times import run_label
+from rooftree.functions.times import HOUR, end_of_time, floor_time, run_label
 from rooftree.operators.calendar import RunCalendar
 from rooftree.operators.columns import conform
 from rooftree.operators.dedup import first_per_key
-from rooftree.operators.flatten import MISFITS, pick_leaves
-from rooftree.operators.joins import attach, new_records
+from rooftree.operators.flatten import gather_leaves, pick_leaves, tell_clashes_apart, widen_leaves
+from rooftree.operators.joins import attach, matched_records
 from rooftree.operators.keys import max_key
 from rooftree.operators.mapping import ColumnRule, Control, Role, TableMapping
+from rooftree.operators.merge import update_where
 from rooftree.operators.ordered import OrderedGroups, position
 from rooftree.operators.versions import HistoryLayout, build_history, is_current, merge_history
-from rooftree.plans.feeds.crawls import CRAWL, CrawlAudit, landed_crawls, pages_of
-from rooftree.plans.feeds.staging import FEED_LEAF_TYPES, flatten_listings, set_aside
+from rooftree.plans.feeds.crawls import CRAWL, CRAWLS, CrawlAudit, unread_pages
+from rooftree.plans.feeds.staging import BOOKKEEPING, FEED_LEAF_TYPES, set_aside
 from rooftree.runtime import checkpointed, in_parallel, scratch_space, written
 from rooftree.schemas import BIGINT, INT, RENTAL_LISTINGS, RUN, SMALLINT, STRING, TIMESTAMP, schema_of, types_of
+from rooftree.sources.leaf_table import LeafTable
+from rooftree.sources.parts import PART, PartedTable
 from rooftree.sources.store import Draft, Release, TableStore
 
-_CRAWLS = schema_of(feed=STRING, search_id=BIGINT, run_ts=TIMESTAMP)
 POSITION = ["page_no", "list_pos"]
+SEARCH_GROUPS_SETTING = "spark.rooftree.searchGroups"
+DEFAULT_SEARCH_GROUPS = 8
+
+_OPEN, _CLOSED = "open", "closed"
 
 
 @dataclass(frozen=True)
@@ -37,7 +49,8 @@ class FeedHistory:
 
     A listing without a value in one of the `required` columns is left out. Staging keeps every leaf,
     unless `staged_paths` names the few that the mapping needs. A `prefix` before the names of the
-    tables lets one store hold several histories of a feed.
+    tables lets one store hold several histories of a feed. The leaves that match `further_leaves` are
+    read back from staging along with the mapped ones.
     """
 
     feed: str
@@ -46,6 +59,7 @@ class FeedHistory:
     required: Sequence[str]
     staged_paths: Mapping[str, DataType] | None = None
     prefix: str = ""
+    further_leaves: Sequence[str] = ()
 
     @property
     def name(self) -> str:
@@ -76,16 +90,17 @@ class FeedHistory:
 
 
 class MergedCrawls(NamedTuple):
-    """What merging some crawls did: their flat `staged` rows, and the `versions` that it wrote anew.
+    """What merging some crawls did: their flat `staged` rows, and the `versions` that took the place of some `parts`.
 
-    Versions with a key above `last_key` were opened. If `was_rewound`, a late crawl made some searches' versions
-    give way to new ones, and `versions` is the whole history.
+    Versions with a key above `last_key` were opened. If a crawl was late, `rewound` has the key of every old version
+    that held in its hour, `rewound_to`, or later, and whether it began only then and so `is_dropped`.
     """
 
     staged: DataFrame
     versions: DataFrame
+    parts: set[str]
     last_key: int
-    was_rewound: bool
+    rewound: DataFrame | None
 
 
 def rental_history(control: Control, listings: StructType = RENTAL_LISTINGS) -> FeedHistory:
@@ -144,7 +159,7 @@ def run_feed_cycle(pages: DataFrame, store: TableStore, history: FeedHistory) ->
 
 def merge_new_crawls(pages: DataFrame, draft: Draft, history: FeedHistory) -> MergedCrawls | None:
     """The work of `run_feed_cycle` on a draft. Returns None if no crawl became complete."""
-    audit = CrawlAudit.with_listings(unread_pages(pages, draft, history))
+    audit = CrawlAudit.with_listings(unread_pages(pages, draft, history.feed, history.name))
     if f"{history.name}_held_crawls" in draft and audit.replies.isEmpty():
         return None
     merged, _ = in_parallel(
@@ -155,13 +170,10 @@ def merge_new_crawls(pages: DataFrame, draft: Draft, history: FeedHistory) -> Me
     return merged
 
 
-def unread_pages(pages: DataFrame, release: Release, history: FeedHistory) -> DataFrame:
-    """The feed's pages, but for crawls that are loaded, or are held back and have no new page. No body is read."""
-    pages, held = pages.where(F.col("feed") == history.feed), f"{history.name}_held_crawls"
-    if held not in release:
-        return pages
-    loaded = release.read(f"{history.name}_loaded_crawls", _CRAWLS)
-    return pages_of(pages, new_records(landed_crawls(pages, release.read(held)), loaded, CRAWL))
+def in_search_groups(rows: DataFrame, kind: Column) -> DataFrame:
+    """Name each row's `PART` by a kind and by the group of its search, and bring the rows of a part together."""
+    groups = int(rows.sparkSession.conf.get(SEARCH_GROUPS_SETTING, str(DEFAULT_SEARCH_GROUPS)))
+    return rows.withColumn(PART, F.concat_ws("-", kind, F.pmod("search_id", F.lit(groups)))).hint("rebalance", PART)
 
 
 def read_feed_history(release: Release, history: FeedHistory) -> DataFrame:
@@ -172,7 +184,7 @@ def read_feed_history(release: Release, history: FeedHistory) -> DataFrame:
 
 def _merge_complete_crawls(draft: Draft, audit: CrawlAudit, history: FeedHistory) -> MergedCrawls | None:
     ledger = f"{history.name}_loaded_crawls"
-    loaded = draft.read(ledger, _CRAWLS)
+    loaded = draft.read(ledger, CRAWLS)
     fresh = checkpointed(audit.complete_crawls())
     if fresh.isEmpty():
         return None
@@ -181,34 +193,39 @@ def _merge_complete_crawls(draft: Draft, audit: CrawlAudit, history: FeedHistory
         partial(_stage, draft, audit.listings_of(fresh), history),
         partial(draft.append, ledger, fresh),
     )
-    key, key_note, overtaken = history.layout.surrogate_key, f"last key of {history.table}", None
+    key, key_note = history.layout.surrogate_key, f"last key of {history.table}"
     last_key = draft.notes.get(key_note) or draft.last_key(history.table, key)
+    table, rewound = PartedTable(draft, history.table), None
+    parts = table.holding(lambda versions: matched_records(versions, fresh, ["search_id"]), _OPEN)
     if history.table in draft:
-        overtaken = _forget_overtaken_searches(draft, history, fresh, loaded)
-        due = fresh if overtaken is None else fresh.unionByName(overtaken)
-        stored = conform(draft.read(history.table, settled=False), history.schema)
+        due, stored, hours = fresh, table.read(parts), written(_hours_to_rewind(fresh, loaded))
+        if not hours.isEmpty():
+            repeated = attach(loaded, hours, ["search_id"]).where("run_ts >= rewound_to").select(fresh.columns)
+            parts |= table.holding(partial(_held_since, hours), _CLOSED)
+            due, stored = fresh.union(repeated), _rewound(table.read(parts), hours)
+            rewound = written(_held_since(hours, table.read(parts)).select(key, "rewound_to", "is_dropped"))
         recent = staged.where(F.col("run_label") >= due.agg(F.min(run_label("run_ts"))).first()[0])
         staged = attach(recent, due, CRAWL, "left_semi")
         sightings = written(_sightings(staged, history))
-        rows = merge_history(stored, sightings, _calendar(due), history.layout, last_key).rows
+        rows = merge_history(conform(stored, history.schema), sightings, _calendar(due), history.layout, last_key).rows
     else:
         rows = conform(build_history(_sightings(staged, history), _calendar(fresh), history.layout), history.schema)
-    versions = draft.revise(history.table, rows, settled=~is_current())
+    kind = F.when(is_current(), _OPEN).otherwise(f"{_CLOSED}{draft.number}")
+    versions = table.replace(parts, in_search_groups(rows, kind))
     draft.notes[key_note] = max(last_key, max_key(versions, key))
-    return MergedCrawls(staged.withColumnRenamed("run_ts", RUN), versions, last_key, overtaken is not None)
+    return MergedCrawls(staged.withColumnRenamed("run_ts", RUN), versions, parts, last_key, rewound)
 
 
 def _stage(draft: Draft, listings: DataFrame, history: FeedHistory) -> DataFrame:
-    """Append listings to the feed's staging table, whose columns keep the types they were first given."""
-    table = f"{history.name}_crawl_staging"
-    labelled = listings.withColumn("run_label", run_label("run_ts"))
+    """Append listings to the feed's staging table, and return all of it. No leaf, however odd, stops the job."""
+    table = LeafTable(f"{history.name}_crawl_staging", ["run_label", "page_id", "list_pos"], ["run_label"])
+    labelled, declared = listings.withColumn("run_label", run_label("run_ts")), FEED_LEAF_TYPES.get(history.feed, {})
     if history.staged_paths:
-        flat = pick_leaves(labelled, "listing", history.staged_paths)
+        draft.append(table.name, pick_leaves(labelled, "listing", history.staged_paths), table.partition_by)
     else:
-        known = types_of(draft.read(table).drop(*labelled.columns, MISFITS).schema) if table in draft else {}
-        flat = flatten_listings(labelled, {**FEED_LEAF_TYPES.get(history.feed, {}), **known}, history.mapping.leaves)
-    draft.append(table, flat, ["run_label"])
-    return draft.read(table)
+        table.append(draft, checkpointed(tell_clashes_apart(gather_leaves(labelled, "listing", BOOKKEEPING))), declared)
+    wanted = "|".join([*map(re.escape, history.mapping.leaves), *history.further_leaves])
+    return widen_leaves(table.read(draft, wanted), declared)
 
 
 def _sightings(staged: DataFrame, history: FeedHistory) -> DataFrame:
@@ -222,16 +239,24 @@ def _calendar(crawls: DataFrame) -> RunCalendar:
     return RunCalendar.per(crawls.withColumnRenamed("run_ts", RUN), ["search_id"])
 
 
-def _forget_overtaken_searches(
-    draft: Draft, history: FeedHistory, fresh: DataFrame, loaded: DataFrame
-) -> DataFrame | None:
-    """Clear the history of searches with a crawl that completed after a later one was loaded.
+def _hours_to_rewind(fresh: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The searches with a crawl that completed after a later one was loaded, and that crawl's hour as `rewound_to`.
 
-    Returns their loaded crawls, which must be merged again, or None if there is no such search.
+    Versions are dated by the hour, so the history can be set back only to the start of one.
     """
     oldest_new = fresh.groupBy("search_id").agg(F.min("run_ts").alias("oldest_new"))
-    overtaken = attach(loaded, oldest_new, ["search_id"]).where("run_ts > oldest_new").select("search_id").distinct()
-    if overtaken.isEmpty():
-        return None
-    draft.replace(history.table, attach(draft.read(history.table), overtaken, ["search_id"], "left_anti"))
-    return attach(loaded, overtaken, ["search_id"], "left_semi")
+    overtaken = attach(loaded, oldest_new, ["search_id"]).where("run_ts > oldest_new")
+    return overtaken.select("search_id", floor_time("oldest_new", HOUR).alias("rewound_to")).distinct()
+
+
+def _held_since(hours: DataFrame, versions: DataFrame) -> DataFrame:
+    """The versions that a rewind concerns. The first of the hours is pushed into the scan, which skips older files."""
+    first_hour = F.timestamp_micros(F.lit(hours.agg(F.min(F.unix_micros("rewound_to"))).first()[0]))
+    recent = attach(versions.where(F.col("valid_to") >= first_hour), hours, ["search_id"], "inner")
+    return recent.where("valid_to >= rewound_to").withColumn("is_dropped", F.expr("valid_from >= rewound_to"))
+
+
+def _rewound(versions: DataFrame, hours: DataFrame) -> DataFrame:
+    """Versions as they stood before each search's hour."""
+    kept = attach(versions, hours, ["search_id"]).where("rewound_to is null or valid_from < rewound_to")
+    return update_where(kept, F.expr("valid_to >= rewound_to"), {"is_current": F.lit(1), "valid_to": end_of_time()})

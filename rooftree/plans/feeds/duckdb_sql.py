@@ -80,7 +80,9 @@ ids AS (SELECT feed, search_id, run_ts, count(DISTINCT {json_field_sql("ListingI
 SELECT feed, search_id, run_ts, total_count, expected_pages,
        list_filter(generate_series(1, coalesce(expected_pages, 1)),
                    lambda page: NOT list_contains(coalesce(numbers, []), page))::INT[] AS missing_pages,
-       len(missing_pages) = 0 AS is_complete, coalesce(found, 0) AS listings, bad_pages
+       len(missing_pages) = 0 AS is_complete, coalesce(found, 0) AS listings, bad_pages,
+       list_filter(missing_pages, lambda page: NOT list_contains(missing_pages, page - 1))::BIGINT[] AS gap_starts,
+       list_filter(missing_pages, lambda page: NOT list_contains(missing_pages, page + 1))::BIGINT[] AS gap_ends
 FROM (SELECT feed, search_id, run_ts, count(*) FILTER (NOT is_good) AS bad_pages FROM pages GROUP BY ALL)
 LEFT JOIN first_pages USING (feed, search_id, run_ts)
 LEFT JOIN landed USING (feed, search_id, run_ts)
@@ -102,6 +104,32 @@ def _latest_staging(feed: str, **leaves: str) -> str:
     """
 
 
+ARCHIVE_COLUMN_FIGURES_SQL = rf"""
+WITH {_CRAWLS},
+staged AS (
+    SELECT loadable.feed, search_id, loadable.run_ts, page_no, page_id, list_pos,
+           list([lower(path), kind, if(kind = 'number', text::DOUBLE::VARCHAR, text)] ORDER BY lower(path))
+               FILTER (kind != 'null') AS content
+    FROM loadable LEFT JOIN leaves USING (page_id, list_pos) GROUP BY ALL),
+cells AS (
+    SELECT leaves.feed, leaves.run_ts, lower(path) AS column_name, kind, type,
+           if(kind = 'number', regexp_replace(text, '\.0$', ''), text) AS text
+    FROM (FROM staged
+          QUALIFY row_number() OVER (PARTITION BY feed, search_id, run_ts, content ORDER BY page_no, list_pos) = 1)
+    JOIN leaves USING (page_id, list_pos) WHERE kind != 'null'),
+typed AS (
+    SELECT feed, column_name,
+           CASE WHEN bool_and(kind = 'boolean') THEN 'boolean'
+                WHEN bool_and(type IN ('BIGINT', 'UBIGINT') AND try_cast(text AS BIGINT) IS NOT NULL) THEN 'bigint'
+                WHEN bool_and(kind = 'number') THEN 'double' ELSE 'string' END AS column_type
+    FROM cells GROUP BY ALL)
+SELECT feed, run_ts, column_name, column_type, count(text) AS filled, count(DISTINCT text) AS distinct_values,
+       sum(coalesce(try_cast(text AS DOUBLE), (text = 'true')::DOUBLE)) FILTER (column_type != 'string') AS total,
+       min(text) FILTER (column_type = 'string') AS min_text, max(text) FILTER (column_type = 'string') AS max_text
+FROM (SELECT DISTINCT feed, run_ts FROM staged) JOIN typed USING (feed)
+LEFT JOIN cells USING (feed, run_ts, column_name) GROUP BY ALL
+"""
+
 RENTAL_STAGING_SQL = _latest_staging(
     "rental",
     listingid="bigint",

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from rooftree.operators.calendar import list_runs
 from rooftree.operators.mapping import Control
 from rooftree.operators.versions import is_current
+from rooftree.plans.feeds.archive import COLUMN_FIGURES, archive_crawls, column_figures
 from rooftree.plans.feeds.crawls import check_completeness
 from rooftree.plans.feeds.cycle import (
     RESIDENTIAL_HISTORY,
@@ -20,9 +24,14 @@ from rooftree.plans.feeds.pages import listing_records
 from rooftree.plans.feeds.profile import field_profile, leaf_values
 from rooftree.plans.feeds.staging import ingest_feed, load_pages
 from rooftree.plans.warehouse.job import Warehouse
+from rooftree.runtime import collect_few, in_parallel, local_frame
 from rooftree.schemas import BIGINT, BOOLEAN, DOUBLE, RUN, STRING
 from rooftree.sources.data_folder import read_table, read_tables, trial_store
 
+MAX_FEEDS = 100
+# A backlog of more runs than this is landed several runs at a time.
+LANDINGS = 8
+
 
 def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl with the pages it lacks, so that a partial snapshot never expires live listings."""
@@ -76,6 +85,22 @@ def ingest_residential_listings(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def union_drifting_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each feed's crawls in an archive, run after run, and describe every column of every run as it reads back."""
+    pages = read_table(spark, data_dir, "listing_pages")
+
+    def figures(feed: str) -> DataFrame:
+        store = trial_store(spark, data_dir)
+        runs = list_runs(pages.where(F.col("feed") == feed).withColumnRenamed("run_ts", RUN))
+        for last_run in sorted({runs[(len(runs) * step - 1) // LANDINGS] for step in range(1, LANDINGS + 1)}):
+            archive_crawls(pages.where(F.col("run_ts") <= last_run), store, feed)
+        return column_figures(store.current(), feed)
+
+    feeds = collect_few(pages.select("feed").distinct(), MAX_FEEDS, "feeds")
+    per_feed = in_parallel(spark, *(partial(figures, feed) for (feed,) in feeds))
+    return reduce(DataFrame.union, per_feed, local_frame(spark, [], COLUMN_FIGURES))
+
+
 def load_warehouse_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the rental pages, load them as one run into an empty warehouse, and report on its four tables."""
     pages, control_map = read_tables(spark, data_dir, "listing_pages", "control_map")

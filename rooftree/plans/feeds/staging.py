@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -12,9 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from rooftree.functions.times import SECOND, floor_time
-from rooftree.operators.columns import cast_columns
 from rooftree.operators.dedup import first_per_key
-from rooftree.operators.flatten import discover_columns, gather_leaves, number_text, spread_leaves
+from rooftree.operators.flatten import (
+    align_leaves,
+    discover_columns,
+    gather_leaves,
+    number_text,
+    spread_leaves,
+    widen_leaves,
+)
 from rooftree.operators.joins import attach, missing_records
 from rooftree.operators.keys import assign_consecutive_keys, max_key
 from rooftree.plans.feeds.crawls import CRAWL, PAGE, CrawlAudit, landed_crawls, pages_of
@@ -22,7 +29,9 @@ from rooftree.plans.warehouse.job import Warehouse
 from rooftree.plans.warehouse.snapshots import latest_run, rows_of_runs, run_manifests
 from rooftree.runtime import checkpointed, in_parallel, scratch_space
 from rooftree.schemas import BIGINT, DELIVERY_COLUMNS, RENTAL_LEAF_TYPES, RUN, types_of
-from rooftree.sources.landing import landed_so_far
+from rooftree.sources.files import Folder
+from rooftree.sources.landing import landed_schema, landed_so_far
+from rooftree.sources.leaf_table import LeafTable
 from rooftree.sources.store import Draft, Release, TableStore
 
 # The columns that staging tables have besides the leaves.
@@ -43,40 +52,28 @@ FEED_LEAF_TYPES: Mapping[str, Mapping[str, DataType]] = {
 log = logging.getLogger(__name__)
 
 
-def flatten_listings(
-    listings: DataFrame, leaf_types: Mapping[str, DataType], wanted: Collection[str] = ()
-) -> DataFrame:
-    """Replace the variant `listing` by one column per leaf. No leaf, however odd, is lost or stops the job."""
-    gathered = checkpointed(gather_leaves(listings, "listing", BOOKKEEPING))
-    return spread_leaves(gathered, discover_columns(gathered, leaf_types, wanted, strict=False))
-
-
 def _comparable(leaf: Column) -> Column:
     has_spellings = (leaf["kind"] == "number") & ~leaf["is_integer"]
     value = F.when(has_spellings, number_text(leaf["value"])).otherwise(leaf["value"])
     return F.array(leaf["name"], leaf["kind"], value)
 
 
-def stage_latest(audit: CrawlAudit, leaf_types: Mapping[str, DataType], wanted: Collection[str] = ()) -> DataFrame:
-    """Flatten each search's latest complete crawl.
+def distinct_listings(audit: CrawlAudit, crawls: DataFrame) -> DataFrame:
+    """The listings of some complete crawls, with their gathered `leaves` and a `leaf_count` of those that aren't null.
 
-    Paging shows some listings twice. Those with the same non-null leaves, in any order, become one row.
+    Paging shows some listings twice. Those of a crawl with the same non-null leaves, in any order, become one row.
     """
-    latest = audit.complete_crawls().groupBy("feed", "search_id").agg(F.max("run_ts").alias("run_ts"))
     filled = F.filter("leaves", lambda leaf: leaf["kind"] != "null")
     digest = F.sha2(F.to_json(F.transform(filled, _comparable)), 256)
-    gathered = gather_leaves(audit.listings_of(latest), "listing", BOOKKEEPING).withColumn("_digest", digest)
-    distinct = checkpointed(
-        first_per_key(gathered, ["search_id", "_digest"], ["page_no", "list_pos"]).select(
-            "search_id",
-            floor_time("run_ts", SECOND).alias(RUN),
-            "page_no",
-            "list_pos",
-            F.size(filled).alias("leaf_count"),
-            "leaves",
-        )
-    )
-    return spread_leaves(distinct, discover_columns(distinct, leaf_types, wanted))
+    gathered = gather_leaves(audit.listings_of(crawls), "listing", BOOKKEEPING).withColumn("_digest", digest)
+    distinct = first_per_key(gathered, ["search_id", "run_ts", "_digest"], ["page_no", "list_pos"])
+    return distinct.withColumn("leaf_count", F.size(filled)).drop("_digest")
+
+
+def _latest_listings(audit: CrawlAudit) -> DataFrame:
+    latest = audit.complete_crawls().groupBy("feed", "search_id").agg(F.max("run_ts").alias("run_ts"))
+    listings = distinct_listings(audit, latest).withColumn(RUN, floor_time("run_ts", SECOND))
+    return checkpointed(listings.select("search_id", RUN, "page_no", "list_pos", "leaf_count", "leaves"))
 
 
 def set_aside(draft: Draft, feed: str, audit: CrawlAudit) -> None:
@@ -109,26 +106,27 @@ def ingest_feed(
     feed: str,
     *,
     leaf_types: Mapping[str, DataType] | None = None,
-    wanted: Collection[str] = (),
+    leaves: str = "(?s).*",
     dry_run: bool = False,
 ) -> DataFrame:
-    """Replace the table `<feed>_latest` from landed pages and return it.
+    """Replace the `LeafTable` `<feed>_latest` by each search's latest complete crawl, and return it.
 
-    `leaf_types` fixes the types of further leaves, and the `wanted` ones get a column however rare they are.
-    A dry run returns the rows and leaves the store alone.
+    The result has at least the `leaves` whose name matches a pattern. The known ones, and those in `leaf_types`, keep
+    their type; any other has the type that holds all its values. A dry run returns the rows and leaves the store alone.
     """
-    draft, table = store.draft(), f"{feed}_latest"
+    draft, table = store.draft(), LeafTable(f"{feed}_latest", ["search_id", "page_no", "list_pos"])
     declared = {**FEED_LEAF_TYPES.get(feed, {}), **(leaf_types or {})}
     with scratch_space(store.spark):
         audit = CrawlAudit.with_listings(_pages_since_staged(pages.where(F.col("feed") == feed), draft, feed))
         if dry_run:
-            return stage_latest(audit, declared, wanted)
+            listings = _latest_listings(audit)
+            return widen_leaves(spread_leaves(listings, discover_columns(listings, declared)), declared)
         in_parallel(
             store.spark,
-            lambda: draft.replace(table, stage_latest(audit, declared, wanted)),
+            lambda: table.replace(draft, _latest_listings(audit), declared),
             partial(set_aside, draft, feed, audit),
         )
-    return draft.publish().read(table)
+    return widen_leaves(table.read(draft.publish(), leaves), declared)
 
 
 def as_one_run(latest: DataFrame, run: datetime | None, last_row_id: int = 0) -> DataFrame:
@@ -146,7 +144,7 @@ def load_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     The feed leaves out empty fields, so a mapped leaf that no listing has this time loads as null, with a warning.
     """
     mapped = {leaf for table in warehouse.tables for leaf in warehouse.control[table].leaves}
-    latest = ingest_feed(pages, warehouse.store, "rental", wanted=sorted(mapped - RENTAL_LEAF_TYPES.keys()))
+    latest = ingest_feed(pages, warehouse.store, "rental", leaves="|".join(map(re.escape, mapped)))
     if absent := sorted(mapped - set(latest.columns)):
         log.warning("No listing has the leaf %s", ", ".join(absent))
         latest = latest.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
@@ -158,9 +156,9 @@ def land_run(latest: DataFrame, folder: str) -> datetime | None:
     """Land the rows of `ingest_feed` for loads that run separately, and return the run's time.
 
     The rows go to `<folder>/rental_staging` as one run, and then its manifest to `<folder>/run_manifests`.
-    Neither is landed twice. A leaf keeps the type that it had in earlier runs.
+    Neither is landed twice. A leaf of another type than in earlier runs goes to a side column, which readers merge.
     """
-    spark, run = latest.sparkSession, latest_run(latest)
+    spark, run, staging = latest.sparkSession, latest_run(latest), f"{folder}/rental_staging"
 
     def landed(table: str) -> DataFrame:
         return landed_so_far(spark, table, f"{folder}/{table}")
@@ -170,8 +168,8 @@ def land_run(latest: DataFrame, folder: str) -> datetime | None:
     earlier = landed("rental_staging")
     if rows_of_runs(earlier, run).isEmpty():
         rows = as_one_run(latest, run, max_key(earlier, "row_id"))
-        own, settled = dict(rows.dtypes), types_of(earlier.schema)
-        changed = {name: kind for name, kind in settled.items() if name in own and own[name] != kind.simpleString()}
-        cast_columns(rows, changed).write.mode("append").parquet(f"{folder}/rental_staging")
+        if Folder(spark, staging).names():
+            rows = align_leaves(rows, types_of(landed_schema(spark, "rental_staging", staging)))
+        rows.write.mode("append").parquet(staging)
     run_manifests(rows_of_runs(landed("rental_staging"), run)).write.mode("append").parquet(f"{folder}/run_manifests")
     return run

@@ -54,17 +54,19 @@ POSITION = ("address", "latitude", "longitude", "easting", "northing")
 BRAND = ("logo1", "logo2", "office_location")
 
 
-def split_versions(versions: DataFrame, key: str, agencies: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
+def split_versions(
+    versions: DataFrame, key: str, agencies: DataFrame, locations: DataFrame, keep: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """The `core`, `main_detail`, `site_detail` and `location` tables, each with one row per version.
 
-    The core keeps every column that the others don't take, so nothing is lost.
+    The core keeps every column that the others don't take, so nothing is lost. All four have the columns in `keep`.
     """
     core = versions.drop(*MAIN_DETAIL, *SITE_DETAIL, *POSITION)
     return {
         "core": attach(core, agency_lookup(agencies, "id_agency"), ["id_agency_tm"]),
-        "main_detail": versions.select(key, *MAIN_DETAIL),
-        "site_detail": versions.select(key, *SITE_DETAIL),
-        "location": locate(versions, locations).select(key, "id_location", *POSITION),
+        "main_detail": versions.select(key, *MAIN_DETAIL, *keep),
+        "site_detail": versions.select(key, *SITE_DETAIL, *keep),
+        "location": locate(versions, locations).select(key, "id_location", *POSITION, *keep),
     }
 
 

@@ -13,14 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.functions.times import HOUR, end_of_time, floor_time
+from rooftree.functions.times import HOUR, floor_time
 from rooftree.operators.columns import columns_matching
 from rooftree.operators.dedup import first_per_key
 from rooftree.operators.flatten import leaves_matching
-from rooftree.operators.joins import children_of, matched_records, new_records
+from rooftree.operators.joins import attach, children_of, new_records
 from rooftree.operators.keys import keep_keys
 from rooftree.operators.mapping import ColumnRule, Role, TableMapping
-from rooftree.plans.feeds.cycle import POSITION, FeedHistory, MergedCrawls, merge_new_crawls
+from rooftree.plans.feeds.cycle import POSITION, FeedHistory, MergedCrawls, in_search_groups, merge_new_crawls
 from rooftree.plans.feeds.staging import FEED_LEAF_TYPES
 from rooftree.plans.geography.load import BRIDGE, DIMENSION, apply_documents
 from rooftree.plans.geography.places import suburb_locations
@@ -29,6 +29,7 @@ from rooftree.plans.normalised.details import BRAND, agency_brands, split_versio
 from rooftree.plans.warehouse.loads import NO_AGENT
 from rooftree.runtime import in_parallel, scratch_space, written
 from rooftree.schemas import AGENCY, AGENCY_LEAVES, AGENT_LEAVES, LISTING_ATTRIBUTES, LISTING_FIELDS, RUN
+from rooftree.sources.parts import PART, PartedTable
 from rooftree.sources.store import Draft, Release, TableStore
 
 DATA_SOURCE = "feed"
@@ -37,6 +38,9 @@ WORKING_PREFIX = "normalising_"
 
 _VERSION = "id_listing"
 _LISTING = ["search_id", "id_listing_tm"]
+_AGENT_LEAVES, _PHOTO_LEAVES, _BRAND_LEAVES = r"agency_agents_\d+_\w+", r"photourls_\d+", r"agency_branding_\w+"
+# What a link to an agent or a photo takes from the sighting that shows it.
+_SIGHTING = [_VERSION, "search_id", "first_seen"]
 _WRAPPED_DATES = {"start_date", "end_date", "note_date"}
 _ROLES = {"id_listing_tm": Role.NATURAL_KEY, **dict.fromkeys(_WRAPPED_DATES, Role.WRAPPED_DATE)}
 _LISTING_MAPPING = TableMapping(
@@ -64,7 +68,8 @@ def build_normalised_model(pages: DataFrame, documents: DataFrame, store: TableS
     Each feed that has a crawl gets its `core`, `history`, `main_detail`, `site_detail`, `location`, `agent_bridge`,
     `photo_key` and `irregular_photo` tables, whose rows belong to a version, `id_listing`. The feeds share
     `agency_core`, `agency_brand`, `agent`, `photo_type` and the geography. Keys never change, except that a crawl
-    which completes late gives its search's versions new ones.
+    which completes late gives new ones to its search's versions from that hour on. It rewrites only the parts of the
+    tables that hold those.
     """
     spark, draft = store.spark, store.draft()
     with scratch_space(spark):
@@ -77,7 +82,10 @@ def build_normalised_model(pages: DataFrame, documents: DataFrame, store: TableS
 
 
 def _read_news(pages: DataFrame, draft: Draft, feed: str) -> _News | None:
-    history = FeedHistory(feed, _LISTING_MAPPING, LISTING_ATTRIBUTES, ["id_listing_tm"], prefix=WORKING_PREFIX)
+    further = (_AGENT_LEAVES, _PHOTO_LEAVES, _BRAND_LEAVES)
+    history = FeedHistory(
+        feed, _LISTING_MAPPING, LISTING_ATTRIBUTES, ["id_listing_tm"], prefix=WORKING_PREFIX, further_leaves=further
+    )
     merged = merge_new_crawls(pages, draft, history)
     if merged is None:
         return None
@@ -92,15 +100,16 @@ def _read_news(pages: DataFrame, draft: Draft, feed: str) -> _News | None:
         *_LISTING,
         RUN,
         *POSITION,
-        leaves_matching(merged.staged, r"agency_agents_\d+_\w+").alias("agents"),
-        F.map_values(leaves_matching(merged.staged, r"photourls_\d+")).alias("photos"),
+        leaves_matching(merged.staged, _AGENT_LEAVES).alias("agents"),
+        F.map_values(leaves_matching(merged.staged, _PHOTO_LEAVES)).alias("photos"),
     )
     sightings = first_per_key(children.dropna(subset="id_listing_tm"), [*_LISTING, RUN], POSITION)
     opened_last = F.last(_VERSION, ignorenulls=True).over(in_order)
     timeline = sightings.unionByName(numbers.drop("version_no"), allowMissingColumns=True)
-    sightings = written(timeline.withColumn(_VERSION, opened_last).dropna(subset="photos"))
+    dated = timeline.withColumns({_VERSION: opened_last, "first_seen": floor_time(RUN, HOUR)})
+    sightings = written(dated.dropna(subset="photos"))
 
-    photos = with_photo_keys(sightings.select(_VERSION, F.explode("photos").alias("photo_url")))
+    photos = with_photo_keys(sightings.select(*_SIGHTING, F.explode("photos").alias("photo_url")))
     versions = merged.versions.join(numbers.select(_VERSION, "version_no"), _VERSION)
     return _News(feed, merged, versions, _agents(sightings), photos)
 
@@ -112,7 +121,7 @@ def _agents(sightings: DataFrame) -> DataFrame:
     name_leaves = F.filter(F.map_keys("agents"), lambda name: name.rlike(r"\Aagency_agents_\d+_fullname\z"))
     details = (leaf(name).alias(column) for name, column in AGENT_LEAVES.items())
     slots = sightings.withColumn("name_leaf", F.explode(name_leaves))
-    agents = slots.select(_VERSION, *details, floor_time(RUN, HOUR).alias("row_insert_date"))
+    agents = slots.select(*_SIGHTING, *details, F.col("first_seen").alias("row_insert_date"))
     return agents.where(F.col("fullname") != NO_AGENT)
 
 
@@ -125,7 +134,7 @@ def _stored(release: Release, table: str) -> DataFrame | None:
 
 
 def _branding(rows: DataFrame) -> list[str]:
-    return columns_matching(rows.columns, r"agency_branding_\w+")
+    return columns_matching(rows.columns, _BRAND_LEAVES)
 
 
 def _update_agencies(draft: Draft, found: list[_News]) -> None:
@@ -157,36 +166,53 @@ def _update_shared_tables(draft: Draft, found: list[_News]) -> None:
 
 
 def _update_feed_tables(draft: Draft, news: _News) -> None:
-    merged, is_opened = news.merged, F.col(_VERSION) > news.merged.last_key
+    merged, kind = news.merged, F.lit(f"added{draft.number}")
     locations = suburb_locations(draft.read(DIMENSION), draft.read(BRIDGE))
-    split = partial(split_versions, key=_VERSION, agencies=draft.read("agency_core"), locations=locations)
+    split = partial(split_versions, key=_VERSION, agencies=draft.read("agency_core"), locations=locations, keep=[PART])
+
+    def table(name: str) -> PartedTable:
+        return PartedTable(draft, f"{news.feed}_{name}")
 
-    def revise(name: str, rows: DataFrame) -> None:
-        if merged.was_rewound:
-            draft.restore([f"{news.feed}_{name}"], draft.store.release(0))
-        draft.revise(f"{news.feed}_{name}", rows, settled=F.col("valid_to") != end_of_time())
+    def add_details(name: str, rows: DataFrame) -> None:
+        _retract(table(name), merged.rewound, F.col("is_dropped"))
+        table(name).replace([], rows)
 
-    def extend(name: str, rows: DataFrame, may_repeat: bool) -> None:
-        table = f"{news.feed}_{name}"
-        if merged.was_rewound:
-            draft.replace(table, matched_records(draft.read(table), merged.versions, [_VERSION]))
-        if may_repeat and table in draft:
-            rows = new_records(rows, children_of(draft.read(table), merged.versions.select(_VERSION)), rows.columns)
-        draft.append(table, rows)
+    def add_links(name: str, shown: DataFrame) -> None:
+        _retract(table(name), merged.rewound, F.col("is_dropped") | (F.col("first_seen") >= F.col("rewound_to")))
+        link = shown.drop("search_id", "first_seen").columns
+        rows = shown.groupBy(*link, "search_id").agg(F.min("first_seen").alias("first_seen"))
+        if table(name).name in draft:
+            rows = new_records(rows, children_of(draft.read(table(name).name), merged.versions.select(_VERSION)), link)
+        table(name).replace([], in_search_groups(rows, kind).drop("search_id"))
 
     origin = {"listing_type": F.lit(news.feed), "data_source": F.lit(DATA_SOURCE)}
+    # These two have a row per version with its validity, so they are cut into the same parts as the versions.
     with_validity = {
         "core": split(news.versions.withColumns(origin))["core"],
-        "history": news.versions.select(_VERSION, *_LISTING, "version_no", "valid_from", "valid_to"),
+        "history": news.versions.select(_VERSION, *_LISTING, "version_no", "valid_from", "valid_to", PART),
     }
-    details = {name: rows for name, rows in split(merged.versions.where(is_opened)).items() if name != "core"}
+    details = split(in_search_groups(merged.versions.where(F.col(_VERSION) > merged.last_key), kind))
     links = {
-        "agent_bridge": agent_links(news.agents, draft.read("agent"), [_VERSION]),
-        "photo_key": photo_links(news.photos, draft.read("photo_type"), [_VERSION]),
-        "irregular_photo": news.photos.where("photo_key is null").select(_VERSION, "photo_url").distinct(),
+        "agent_bridge": agent_links(news.agents, draft.read("agent"), _SIGHTING),
+        "photo_key": photo_links(news.photos, draft.read("photo_type"), _SIGHTING),
+        "irregular_photo": news.photos.where("photo_key is null").select(*_SIGHTING, "photo_url"),
     }
     in_parallel(
         draft.store.spark,
-        *(partial(revise, name, rows) for name, rows in with_validity.items()),
-        *(partial(extend, name, rows, name in links) for name, rows in (details | links).items()),
+        *(partial(table(name).replace, merged.parts, rows) for name, rows in with_validity.items()),
+        *(partial(add_details, name, rows) for name, rows in details.items() if name != "core"),
+        *(partial(add_links, name, rows) for name, rows in links.items()),
     )
+
+
+def _retract(table: PartedTable, rewound: DataFrame | None, is_undone: Column) -> None:
+    """Take out the rows of `rewound` versions that meet a condition, rewriting only the parts that have any."""
+    if rewound is None:
+        return
+
+    def undone(rows: DataFrame) -> DataFrame:
+        return attach(children_of(rows, rewound.select(_VERSION)), rewound, [_VERSION]).where(is_undone)
+
+    if parts := table.holding(undone):
+        rows = table.read(parts)
+        table.replace(parts, attach(rows, rewound, [_VERSION]).where(~is_undone.eqNullSafe(True)).select(rows.columns))

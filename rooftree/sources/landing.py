@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rooftree.operators.flatten import widen_leaves
 from rooftree.runtime import local_frame
 from rooftree.schemas import OPEN_TABLES, TABLES, with_further_columns
 from rooftree.sources.files import Folder
@@ -27,9 +28,13 @@ def landed_schema(spark: SparkSession, table: str, path: str, file_format: str =
 
 
 def read_landed(spark: SparkSession, table: str, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read Parquet files, or JSON files with one record per line, as one of the declared tables."""
+    """Read Parquet files, or JSON files with one record per line, as one of the declared tables.
+
+    A further leaf whose type has changed between runs reads as the type that holds all its values.
+    """
     schema = landed_schema(spark, table, path, file_format)
-    return spark.read.format(file_format).schema(schema).option("mode", "FAILFAST").load(path)
+    rows = spark.read.format(file_format).schema(schema).option("mode", "FAILFAST").load(path)
+    return widen_leaves(rows, fixed=TABLES[table].names)
 
 
 def landed_so_far(spark: SparkSession, table: str, folder: str) -> DataFrame:

@@ -1,20 +1,25 @@
 import json
+from decimal import Decimal
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rooftree.functions.numbers import shortest_decimal
 from rooftree.operators.flatten import (
     LeafNameError,
+    align_leaves,
     discover_columns,
     explode_leaves,
     gather_leaves,
     pick_leaves,
     spread_leaves,
+    tell_clashes_apart,
+    widen_leaves,
 )
 from rooftree.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
-from tests.builders import frame
+from tests.builders import evaluate, frame
 from tests.compare import assert_rows
 
 _KEYS = st.text("aB_. `'é", max_size=3)
@@ -56,7 +61,7 @@ def test_hidden_indexes_leave_the_last_one_as_the_slot(spark):
     assert_rows(leaves.select("path", "slot"), [("a_*_*", 0), ("a_*_*", 1), ("a_*_*_b", 2), ("7", None)])
 
 
-def test_columns_take_the_commonest_type_and_keep_misfits_aside(spark):
+def test_columns_take_the_commonest_type_and_other_types_get_side_columns(spark):
     documents = [
         {"Beds": 2, "Rent": 1, "it's.`odd`": [True]},
         {"beds": 3, "Rent": 1.5, "Gap": None},
@@ -65,16 +70,28 @@ def test_columns_take_the_commonest_type_and_keep_misfits_aside(spark):
     ]
     gathered = gather_leaves(_documents(spark, *documents), "doc")
     columns = discover_columns(gathered, {"title": STRING})
-    assert columns == {"title": STRING, "beds": BIGINT, "gap": STRING, "it's.`odd`_0": BOOLEAN, "rent": DOUBLE}
+    own = {"title": STRING, "beds": BIGINT, "gap": STRING, "it's.`odd`_0": BOOLEAN, "rent": DOUBLE}
+    assert columns == own | {"leaf_string_beds": STRING}
+    flat = spread_leaves(gathered, columns)
     assert_rows(
-        spread_leaves(gathered, columns),
+        flat,
         [
-            (0, None, 2, None, True, 1.0, []),
-            (1, None, 3, None, None, 1.5, []),
-            (2, None, None, None, None, None, [("beds", "3+")]),
-            (3, None, None, None, None, None, []),
+            (0, None, 2, None, None, True, 1.0),
+            (1, None, 3, None, None, None, 1.5),
+            (2, None, None, "3+", None, None, None),
+            (3, None, None, None, None, None, None),
         ],
     )
+    assert widen_leaves(flat).columns == ["id", *own]
+    assert_rows(widen_leaves(flat).select("beds"), [("2",), ("3",), ("3+",), (None,)])
+    assert align_leaves(flat, {"beds": STRING}).dtypes[2:4] == [("leaf_bigint_beds", "bigint"), ("beds", "string")]
+
+
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False), min_size=200))
+def test_numbers_as_text_are_their_shortest_plain_decimals(spark, numbers):
+    numbers = [*numbers, 12.0, 12.5, -0.5, 1e-5, 2e23, 1e300, 0.1 + 0.2, 5e-324]
+    expected = [f"{Decimal(repr(number + 0)).normalize():f}" for number in numbers]
+    assert evaluate(spark, "double", numbers, shortest_decimal(F.col("value"))) == expected
 
 
 @pytest.mark.parametrize("document", [{"a_b": 1, "a": {"b": 2}}, {"A_b": 1, "a_B": None}])
@@ -83,10 +100,12 @@ def test_two_values_for_one_column_are_refused(spark, document):
         discover_columns(gather_leaves(_documents(spark, document), "doc"), {})
 
 
-def test_clashing_names_lose_no_leaf_unless_strict(spark):
-    gathered = gather_leaves(_documents(spark, {"Id": 1, "Leaf": {"Id": 2}, "a_b": 3, "a": {"b": 4}}), "doc")
-    [row] = spread_leaves(gathered, discover_columns(gathered, {}, strict=False)).collect()
-    assert row.asDict() == {"id": 0, "a_b": 3, "leaf_id": 1, "leaf_leaf_id": 2, "misfit_leaves": {"a_b COPY 1": "4"}}
+def test_clashing_names_lose_no_leaf_once_told_apart(spark):
+    document = {"Id": 1, "Leaf": {"Id": 2, "String": {"A": 5}}, "a_b": 3, "a": {"b": 4}}
+    gathered = tell_clashes_apart(gather_leaves(_documents(spark, document), "doc"))
+    [row] = widen_leaves(spread_leaves(gathered, discover_columns(gathered, {}))).collect()
+    renamed = {"leaf_id": 1, "leaf_leaf_id": 2, "leaf_copy2_a_b": 4, "leaf_leaf_string_a": 5}
+    assert row.asDict() == {"id": 0, "a_b": 3, **renamed}
 
 
 def test_picked_leaves_are_named_like_flattened_ones(spark):

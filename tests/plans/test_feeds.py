@@ -6,14 +6,8 @@ from rooftree.functions.times import END_OF_TIME
 from rooftree.operators.flatten import LeafNameError
 from rooftree.plans.feeds import duckdb_sql as sql
 from rooftree.plans.feeds import queries
-from rooftree.plans.feeds.crawls import check_completeness
-from rooftree.plans.feeds.cycle import (
-    RESIDENTIAL_HISTORY,
-    read_feed_history,
-    rental_history,
-    run_feed_cycle,
-    unread_pages,
-)
+from rooftree.plans.feeds.crawls import check_completeness, unread_pages
+from rooftree.plans.feeds.cycle import RESIDENTIAL_HISTORY, read_feed_history, rental_history, run_feed_cycle
 from rooftree.plans.feeds.staging import ingest_feed
 from tests.builders import at, listing, page, table
 from tests.compare import assert_matches_sql, assert_rows, each_query, rows_of
@@ -25,6 +19,7 @@ from tests.compare import assert_matches_sql, assert_rows, each_query, rows_of
         queries.json_pages_scan: sql.LISTING_RECORDS_SQL,
         queries.ingest_rental_listings: sql.RENTAL_STAGING_SQL,
         queries.ingest_residential_listings: sql.RESIDENTIAL_STAGING_SQL,
+        queries.union_drifting_schemas: sql.ARCHIVE_COLUMN_FIGURES_SQL,
         queries.hourly_rental_cycle: sql.RENTAL_SEARCH_HISTORY_SQL,
         queries.residential_history: sql.RESIDENTIAL_SEARCH_HISTORY_SQL,
         queries.flatten_paths: sql.LEAF_VALUES_SQL,
@@ -51,7 +46,7 @@ def test_missing_pages_are_listed_for_fetching_again(spark, store):
     assert_rows(
         report.select("expected_pages", "missing_pages", "listings", "bad_pages"), [(3, [2], 2, 1), (None, [1], 0, 1)]
     )
-    assert_rows(store.read("pages_to_refetch").select("run_ts", "page_no"), [(at(0, 5), 2), (at(1, 5), 1)])
+    assert_rows(store.read("pages_to_refetch").drop("feed", "search_id"), [(at(0, 5), 2, 2), (at(1, 5), 1, 1)])
 
 
 def test_ingest_stages_the_last_complete_crawl_and_survives_a_failed_run(spark, store):
@@ -117,13 +112,23 @@ def test_a_body_is_good_only_if_it_is_exactly_one_json_value(spark, store, confi
 
 
 def test_an_absurd_total_is_reported_and_spoils_no_other_crawl(spark, store):
-    pages = [page(1, 0, [], total=10**9), page(2, 1, [], total=2**63 - 1), page(3, 2, [], total=11)]
+    pages = [page(1, 0, [], total=10**10), page(2, 1, [], total=2**63 - 1, page_size=1), page(3, 2, [], total=11)]
     report = check_completeness(table(spark, "listing_pages", pages), store)
     assert_rows(
-        report.select("expected_pages", "missing_pages", "is_complete"),
-        [(200_000_000, None, False), (1_844_674_407_370_955_162, None, False), (3, [2, 3], False)],
+        report.select("expected_pages", "missing_pages", "is_complete", "gap_starts", "gap_ends"),
+        [(3, [2, 3], False, [2], [3]), *((last, None, False, [2], [last]) for last in (2 * 10**9, 2**63 - 1))],
     )
-    assert_rows(store.read("pages_to_refetch").select("page_no"), [(1,), (1,), (2,), (3,)])
+    gaps = store.read("pages_to_refetch").select("first_page", "last_page")
+    assert_rows(gaps, [(2, 2 * 10**9), (2, 2**63 - 1), (2, 3)])
+
+
+def test_over_a_million_missing_pages_are_all_listed(spark, store, split_keys):
+    landed = [*range(1, 20), 21, 700_000, 700_001, 1_200_000, 1_200_007]
+    pages = [page(number, 0, [], total=6_000_000, page_no=number) for number in landed]
+    [crawl] = check_completeness(table(spark, "listing_pages", pages), store).toArrow().to_pylist()
+    assert crawl["missing_pages"] == sorted(set(range(1, 1_200_001)) - set(landed))
+    assert (crawl["gap_starts"], crawl["gap_ends"]) == ([20, 22, 700_002], [20, 699_999, 1_199_999])
+    assert store.read("pages_to_refetch").count() == 3
 
 
 def test_one_number_in_any_spelling_is_staged_once(spark, store):
@@ -141,12 +146,14 @@ def test_odd_leaves_stop_no_history_and_a_rerun_reads_only_new_pages(spark, stor
     assert_rows(release.read(history.table).select("id_listing_tm", "title", "is_current"), [(7, "a", 1)])
 
     staging = release.read("rental_crawl_staging")
-    [(feed, own_feed, first_tag, others)] = staging.select("feed", "leaf_feed", "tags_0", "misfit_leaves").collect()
-    assert (feed, own_feed, first_tag, others["tags_10000"]) == ("rental", "own", "t0", "t10000")
-    assert sum(name.startswith("tags_") for name in (*staging.columns, *others)) == 10_001
+    assert_rows(staging.select("feed", "leaf_feed", "tags_0", "a_b", "leaf_copy2_a_b"), [("rental", "own", "t0", 1, 2)])
+    groups = [name for name in release.table_names if name.startswith("rental_crawl_staging")]
+    stored = {name: value for group in groups for name, value in release.read(group).first().asDict().items()}
+    assert [stored[f"tags_{number}"] for number in range(10_001)] == odd["Tags"] and len(staging.columns) < 200
 
     def unread(*more):
-        return unread_pages(table(spark, "listing_pages", [*pages, *more]), release, history).select("page_id")
+        landed = table(spark, "listing_pages", [*pages, *more])
+        return unread_pages(landed, release, history.feed, history.name).select("page_id")
 
     assert_rows(unread(cut_off), [])
     assert_rows(unread(page(4, 0, []), page(5, 1, []), page(6, 2, [])), [(3,), (5,), (6,)])
