@@ -75,6 +75,17 @@ LEFT JOIN geo_dim AS b ON b.id_place = id_suburb_adjacent
 UNION ALL BY NAME FROM new_edges
 """
 
+REFRESHED_ROWS_SQL = f"""
+SELECT geo_level AS table_name, id_place AS row_key, if(geo_level = 'region', id_tm, NULL) AS id_region_tm,
+       if(geo_level = 'district', id_tm, NULL) AS id_district_tm, if(geo_level = 'suburb', id_tm, NULL) AS id_suburb_tm,
+       NULL::BIGINT AS id_adjacent_tm, place_name, row_insert_date, is_new
+FROM ({REFRESHED_PLACES_SQL})
+UNION ALL BY NAME
+SELECT 'location_bridge' AS table_name, * RENAME (id_location AS row_key) FROM ({REFRESHED_BRIDGE_SQL})
+UNION ALL BY NAME
+SELECT 'adjacent_suburbs' AS table_name, * RENAME (id_edge AS row_key) FROM ({REFRESHED_EDGES_SQL})
+"""
+
 REFRESH_REPORT_SQL = f"""
 WITH {_REFRESH},
 figures(table_name, rows_before, inserted, refreshed) AS (

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.operators.keys import max_key
+from rooftree.plans.exports.database_sync import TRIAL_SETTINGS_PREFIX, trial_database
+from rooftree.plans.geography.in_database import GEOGRAPHY_TABLES, read_geography_tables, refresh_database_geography
 from rooftree.plans.geography.load import BRIDGE, DIMENSION, EDGES, refresh_geography
 from rooftree.plans.geography.network import SuburbMap, grade_edges
 from rooftree.plans.geography.places import with_source_ids
-from rooftree.plans.geography.tree import sound_entries, suburb_changes, unnest_documents
+from rooftree.plans.geography.tree import LEVELS, sound_entries, suburb_changes, unnest_documents
+from rooftree.plans.warehouse.in_database import fill_tables
 from rooftree.sources.data_folder import read_table, read_tables, trial_store
+from rooftree.sources.database import Database
+
+# The source id that each column of place keys stands for.
+_BRIDGE_IDS = {"id_region_tm": "id_region", "id_district_tm": "id_district", "id_suburb_tm": "id_suburb"}
+_EDGE_IDS = {"id_suburb_tm": "id_suburb", "id_adjacent_tm": "id_suburb_adjacent"}
 
 
 def location_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +48,41 @@ def load_geo_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_location_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge after unseen triples are added, shown with source ids."""
-    ids = {"id_region_tm": "id_region", "id_district_tm": "id_district", "id_suburb_tm": "id_suburb"}
-    bridge = with_source_ids(*_refreshed(spark, data_dir, BRIDGE), **ids)
-    return bridge.select("id_location", *ids, "row_insert_date", "is_new")
+    bridge = with_source_ids(*_refreshed(spark, data_dir, BRIDGE), **_BRIDGE_IDS)
+    return bridge.select("id_location", *_BRIDGE_IDS, "row_insert_date", "is_new")
 
 
 def load_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges after unseen ones are added, shown with source ids."""
-    ids = {"id_suburb_tm": "id_suburb", "id_adjacent_tm": "id_suburb_adjacent"}
-    edges = with_source_ids(*_refreshed(spark, data_dir, EDGES), **ids)
-    return edges.select("id_edge", *ids, "row_insert_date", "is_new")
+    edges = with_source_ids(*_refreshed(spark, data_dir, EDGES), **_EDGE_IDS)
+    return edges.select("id_edge", *_EDGE_IDS, "row_insert_date", "is_new")
+
+
+def load_geography_in_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Fill a SQL database with the geography tables, refresh them there, and read every row back with source ids.
+
+    This replaces the contents of its tables. So the `database` is the one given, or the one that the session sets aside
+    for trials, or in a local session an in-memory one.
+    """
+    database = database or trial_database(spark, TRIAL_SETTINGS_PREFIX)
+    stored = dict(zip(GEOGRAPHY_TABLES, read_tables(spark, data_dir, *GEOGRAPHY_TABLES)))
+    fill_tables(spark, database, stored)
+    refresh_database_geography(read_table(spark, data_dir, "locality_docs"), database)
+
+    places, bridge, edges = read_geography_tables(spark, database).values()
+    own_ids = {f"id_{level}_tm": F.when(F.col("geo_level") == level, F.col("id_tm")) for level in LEVELS}
+    shown = {
+        DIMENSION: places.withColumns(own_ids).withColumnRenamed("geo_level", "table_name"),
+        BRIDGE: with_source_ids(bridge, places, **_BRIDGE_IDS).withColumn("table_name", F.lit(BRIDGE)),
+        EDGES: with_source_ids(edges, places, **_EDGE_IDS).withColumn("table_name", F.lit(EDGES)),
+    }
+
+    def keyed(table: str) -> DataFrame:
+        key = stored[table].columns[0]
+        return shown[table].withColumns({"row_key": F.col(key), "is_new": F.col(key) > max_key(stored[table], key)})
+
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(keyed, GEOGRAPHY_TABLES))
+    return rows.select("table_name", "row_key", *_BRIDGE_IDS | _EDGE_IDS, "place_name", "row_insert_date", "is_new")
 
 
 def adjacency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rooftree.plans.rates.extract import TERMS
 from rooftree.plans.warehouse.duckdb_sql import END_OF_TIME
 
 DECIMAL_PATTERN = r"[+-]?(\d+\.?\d*|\.\d+)"
@@ -67,6 +68,25 @@ SELECT board_id, column_name, count(value) AS filled,
 FROM offer_cells WHERE column_name IS NOT NULL GROUP BY board_id, column_name
 """
 
+_TERM_COLUMNS = ", ".join(f"arg_min_null(number, cell_no) FILTER (column_name = '{term}') AS {term}" for term in TERMS)
+
+OFFER_ROWS_SQL = f"""
+WITH {OFFER_CELLS_SQL}
+SELECT page_id, row_no, board_id, job_run_datetime,
+       arg_min_null(value, cell_no) FILTER (column_name = 'lender') AS lender,
+       arg_min_null(value, cell_no) FILTER (column_name = 'product') AS product, {_TERM_COLUMNS}, 'NZ' AS country_iso
+FROM (SELECT *, if(regexp_full_match(value, '{DECIMAL_PATTERN}'), try_cast(value AS DOUBLE), NULL) AS number
+      FROM offer_cells)
+GROUP BY page_id, row_no, board_id, job_run_datetime
+"""
+
+OFFERS_BY_LOAD_SQL = f"""
+FROM ({OFFER_ROWS_SQL})
+JOIN (SELECT DISTINCT page_id,
+             if(landed_at <= run_ts + INTERVAL 1 HOUR AND run_ts < max(run_ts) OVER (), 1, 2) AS load_no
+      FROM rate_pages) USING (page_id)
+"""
+
 RATE_HISTORY_SQL = f"""
 WITH {OFFER_CELLS_SQL},
 offers AS (

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftree.operators.html_tables import explode_cells
+from rooftree.plans.exports.database_sync import TRIAL_SETTINGS_PREFIX, trial_database
 from rooftree.plans.rates.analysis import cheapest_lenders, rate_periods, with_market_rate
 from rooftree.plans.rates.extract import profile_columns, rate_tables, rates_as_scraped, rates_by_term
+from rooftree.plans.rates.in_database import append_offers, empty_offers, read_offers
 from rooftree.plans.rates.ingest import RATE_HISTORY, ingest_rates
 from rooftree.runtime import new_folder
 from rooftree.sources.data_folder import read_table, trial_store
+from rooftree.sources.database import Database
 
 
 def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +38,21 @@ def ingest_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(RATE_HISTORY)
 
 
+def append_rates_in_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The offers in a SQL database after two loads: of earlier runs' pages that landed within an hour, then of all.
+
+    This first empties the table. So the `database` is the one given, or the one that the session sets aside for trials,
+    or in a local session an in-memory one.
+    """
+    database = database or trial_database(spark, TRIAL_SETTINGS_PREFIX)
+    pages, run = read_table(spark, data_dir, "rate_pages"), F.unix_micros("run_ts")
+    is_prompt = F.col("landed_at") <= F.timestamp_add("HOUR", F.lit(1), "run_ts")
+    empty_offers(spark, database)
+    append_offers(pages.where(is_prompt & (run < pages.agg(F.max(run)).first()[0])), database, load_no=1)
+    append_offers(pages, database, load_no=2)
+    return read_offers(spark, database)
+
+
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each lender's offer stayed the same."""
     return rate_periods(rates_by_term(_tables(spark, data_dir)))

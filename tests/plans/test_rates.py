@@ -15,6 +15,7 @@ BETA = ['<a href="/beta"><img src="b.png"></a>', "Low-fee", "-", "4.45", "-", "a
         queries.html_table_extract: sql.TABLE_CELLS_SQL,
         queries.infer_numeric_columns: sql.COLUMN_TYPES_SQL,
         queries.ingest_mortgage_rates: sql.RATE_HISTORY_SQL,
+        queries.append_rates_in_database: sql.OFFERS_BY_LOAD_SQL,
         queries.rate_changes: sql.RATE_PERIODS_SQL,
         queries.best_daily_rates: sql.CHEAPEST_LENDERS_SQL,
         queries.listing_rate_as_of: sql.LISTING_MARKET_RATE_SQL,
