@@ -19,19 +19,22 @@ from rooftree import plans
 from rooftree.operators.mapping import Control
 from rooftree.plans.exports.database_sync import SETTINGS_PREFIX, STAGING_SETTINGS_PREFIX, configured_database
 from rooftree.plans.exports.documents import publish_documents
+from rooftree.plans.feeds.archive import archive_crawls
 from rooftree.plans.feeds.crawls import check_completeness
 from rooftree.plans.feeds.cycle import RESIDENTIAL_HISTORY, rental_history, run_feed_cycle
 from rooftree.plans.feeds.staging import FEED_LEAF_TYPES, ingest_feed, land_run, load_pages
+from rooftree.plans.geography.in_database import refresh_database_geography
 from rooftree.plans.geography.load import refresh_geography
 from rooftree.plans.history.rebuild import backfill
 from rooftree.plans.history.upkeep import close_lapsed, compact, repair, rewrite_history
 from rooftree.plans.normalised.model import build_normalised_model
 from rooftree.plans.quality.staging import screen_staging
+from rooftree.plans.rates.in_database import OFFERS, append_offers
 from rooftree.plans.rates.ingest import ingest_rates
 from rooftree.plans.warehouse.in_database import fill_tables, load_staged_run
 from rooftree.plans.warehouse.job import CONTROL, Warehouse
 from rooftree.plans.warehouse.ledger import HISTORY, LEDGER, LEDGER_SCHEMA, ledger_by_run
-from rooftree.plans.warehouse.loads import DEFAULT_AGENT_SLOTS
+from rooftree.plans.warehouse.loads import DEFAULT_AGENT_SLOTS, sort_photos
 from rooftree.plans.warehouse.migrations import migrate
 from rooftree.plans.warehouse.snapshots import rows_of_runs
 from rooftree.plans.warehouse.widening import widen
@@ -89,7 +92,7 @@ _OPTIONS = {
     "agent-slots": {"type": int, "default": DEFAULT_AGENT_SLOTS, "help": "how many agents of a listing to load"},
     "partial": {"action": "store_true", "help": "leave listings open that a run lacks"},
     "allow-empty": {"action": "store_true", "help": "load a run without rows, which closes every listing"},
-    "dry-run": {"action": "store_true", "help": "show the rows and leave the store alone"},
+    "dry-run": {"action": "store_true", "help": "show the rows and store nothing"},
     "how": {"required": True, "choices": sorted(_MENDS)},
     "job": {"required": True, "choices": sorted(_STORE_STREAMS)},
     "every": {"help": "keep running and look for input this often, e.g. '1 minute'"},
@@ -172,7 +175,8 @@ def _adopt(call: Call) -> None:
 @_command("check-pages", *_LANDED, "store")
 def _check_pages(call: Call) -> DataFrame:
     """List the pages to fetch again, and show the incomplete crawls."""
-    return check_completeness(call.landed("listing_pages"), call.store()).where("not is_complete")
+    crawls = check_completeness(call.landed("listing_pages"), call.store())
+    return crawls.where("not is_complete").drop("missing_pages")
 
 
 @_command("ingest-feed", *_LANDED, "store", "feed", "land", "dry-run")
@@ -184,6 +188,12 @@ def _ingest_feed(call: Call) -> DataFrame:
     return staging.groupBy(RUN).count()
 
 
+@_command("archive-feed", *_LANDED, "store", "feed")
+def _archive_feed(call: Call) -> None:
+    """Add new complete crawls to a feed's flat archive, whatever fields and types they bring."""
+    archive_crawls(call.landed("listing_pages"), call.store(), call.args.feed)
+
+
 @_command("load-pages", *_LANDED, *_WAREHOUSE)
 def _load_pages(call: Call) -> DataFrame:
     """Stage the rental feed and load it into the warehouse as one run."""
@@ -244,7 +254,7 @@ def _widen(call: Call) -> None:
 
 @_command("fill-database", *_LANDED, "table")
 def _fill_database(call: Call) -> None:
-    """Replace the content of staging, the control table or a listing table in its SQL database."""
+    """Replace the content of staging, the control table, or a listing or geography table in its SQL database."""
     fill_tables(call.spark, call.database(call.args.table), {call.args.table: call.landed(call.args.table)})
 
 
@@ -255,6 +265,25 @@ def _load_database(call: Call) -> DataFrame:
     return load_staged_run(call.spark, *databases, agent_slots=call.args.agent_slots, partial_run=call.args.partial)
 
 
+@_command("load-database-geography", *_LANDED)
+def _load_database_geography(call: Call) -> DataFrame:
+    """Refresh the geography tables of the SQL database from locality documents, in one transaction."""
+    return refresh_database_geography(call.landed("locality_docs"), call.database())
+
+
+@_command("load-database-rates", *_LANDED, "target", "dry-run")
+def _load_database_rates(call: Call) -> DataFrame:
+    """Append the offers of new rate pages to the rate history in the SQL database."""
+    database = None if call.args.dry_run else call.database()
+    return append_offers(call.landed("rate_pages"), database, call.args.target or OFFERS)
+
+
+@_command("sort-photos", "store")
+def _sort_photos(call: Call) -> None:
+    """Rewrite the photo table in order of listings, so that loads can skip most of it."""
+    sort_photos(call.store())
+
+
 @_command("backfill", *_LANDED, "store", *_CONTROL)
 def _backfill(call: Call) -> None:
     """Rebuild the listing history from archived staging runs."""
@@ -321,9 +350,8 @@ def _stream_runs(call: Call) -> None:
 
 @_command("stream-rates", *_LANDED, "store", "every")
 def _stream_rates(call: Call) -> None:
-    """Append offers to the Parquet table <store>/streamed_rates as rate pages land."""
-    table, checkpoint = f"{call.args.store}/streamed_rates", f"{call.args.store}/streams/streamed_rates"
-    page_streams.append_rates(call.landing("rate_pages"), table, checkpoint, call.args.every).awaitTermination()
+    """Append offers to the table streamed_rates as rate pages land."""
+    page_streams.append_rates(call.landing("rate_pages"), call.store(), call.args.every).awaitTermination()
 
 
 @_command("show", "store", "table")

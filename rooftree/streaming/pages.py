@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rooftree.functions.times import run_label
-from rooftree.operators.dedup import drop_copies
+from rooftree.operators.dedup import drop_copies, first_per_key
 from rooftree.operators.html_tables import extract_table
 from rooftree.plans.feeds.crawls import CRAWL, PAGE, REPLY_FACTS, page_numbers, summarise_crawls
 from rooftree.plans.feeds.pages import headline_records, is_readable, parse_pages
 from rooftree.plans.rates.extract import CONTAINER_CLASS, rates_by_offer
 from rooftree.runtime import in_parallel, written
+from rooftree.schemas import RUN
 from rooftree.sources.store import Draft, TableStore
-from rooftree.streaming.sink import LABEL, absorb, start, start_folding
+from rooftree.streaming.sink import LABEL, absorb, labels_of, start_folding
 
+RATES = "streamed_rates"
 RECORDS = "listing_records"
 PAGE_QUARANTINE = "page_quarantine"
 PROGRESS = "crawl_progress"
@@ -25,20 +27,32 @@ MARKERS = "completed_crawls"
 _TAKEN_PAGES = "listing_record_pages"
 
 
-def append_rates(pages: DataFrame, table_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append the typed offers of landing rate pages to a Parquet table.
+def append_rates(pages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Append the typed offers of landing rate pages to `streamed_rates`, which is partitioned by run.
 
-    Pages are read where they lie, and copies are dropped afterwards. The state holds one id per page. It has no
-    watermark, since a page or its copy may come at any time.
+    The stream keeps no state. A copy has the run of its page, so however late it comes, it is looked for only in the
+    table's own partition for that run.
     """
-    offers = rates_by_offer(extract_table(pages, "html", CONTAINER_CLASS).dropDuplicates(["page_id"]))
-    return start(offers.writeStream.format("parquet").option("path", table_path), checkpoint, every)
+    offers = rates_by_offer(extract_table(pages, "html", CONTAINER_CLASS)).withColumn(LABEL, run_label(RUN))
+
+    def fold(draft: Draft, batch: DataFrame) -> None:
+        distinct = first_per_key(batch, ["page_id", "row_no"], ["page_id"])
+        draft.append(RATES, _unseen_pages(draft, RATES, distinct, labels_of(batch)).hint("rebalance", LABEL), [LABEL])
+
+    return start_folding(offers, store, RATES, fold, every)
+
+
+def _unseen_pages(draft: Draft, table: str, rows: DataFrame, labels: list[str]) -> DataFrame:
+    """The rows of those pages that a table's partitions for some runs lack."""
+    taken = draft.read(table, rows.select("page_id", LABEL).schema).where(F.col(LABEL).isin(labels))
+    return rows.join(taken.select("page_id"), "page_id", "left_anti")
 
 
 def append_listing_records(pages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append a record per listing to `listing_records`, and unreadable pages to `page_quarantine`.
 
-    Bodies are large, so they are parsed where they lie and copies are dropped afterwards.
+    Bodies are large, so they are parsed where they lie and copies are dropped afterwards, against the ids of the
+    batch's own runs.
     """
     parsed = parse_pages(pages).select(
         "page_id",
@@ -49,14 +63,13 @@ def append_listing_records(pages: DataFrame, store: TableStore, every: str | Non
     )
 
     def fold(draft: Draft, batch: DataFrame) -> None:
-        taken = draft.read(_TAKEN_PAGES, batch.select("page_id").schema)
-        fresh = written(drop_copies(batch, "page_id").join(taken, "page_id", "left_anti"))
+        fresh = written(_unseen_pages(draft, _TAKEN_PAGES, drop_copies(batch, "page_id"), labels_of(batch)))
         records = fresh.select("page_id", "feed", "run_ts", LABEL, F.inline("records"))
         in_parallel(
             store.spark,
             partial(draft.append, RECORDS, records, ["feed", LABEL]),
             partial(draft.append, PAGE_QUARANTINE, fresh.dropna(subset="fault").select("page_id", *PAGE, "fault.*")),
-            partial(draft.append, _TAKEN_PAGES, fresh.select("page_id")),
+            partial(draft.append, _TAKEN_PAGES, fresh.select("page_id", LABEL), [LABEL]),
         )
 
     return start_folding(parsed, store, RECORDS, fold, every)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from rooftree.operators.calendar import MAX_RUNS
 from rooftree.runtime import collect_few, scratch_space, written
@@ -16,12 +16,6 @@ from rooftree.sources.store import Draft, TableStore
 LABEL = "run_label"
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Look for input `every` so often, such as '1 minute'; without it, take what has landed and stop."""
-    paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return paced.option("checkpointLocation", checkpoint).start()
-
-
 def start_publishing(
     rows: DataFrame,
     store: TableStore,
@@ -32,6 +26,7 @@ def start_publishing(
 ) -> StreamingQuery:
     """Publish what `write` makes of each micro-batch as one release of a store.
 
+    The stream looks for input `every` so often, such as '1 minute'; without that, it takes what has landed and stops.
     The release notes the batch's number, so a batch that is replayed after a crash is not written twice.
     `afterwards` runs once a batch is published, and again if the batch is replayed.
     """
@@ -50,7 +45,9 @@ def start_publishing(
         if afterwards:
             afterwards()
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(on_batch), f"{store.root}/streams/{name}", every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
+    paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return paced.option("checkpointLocation", f"{store.root}/streams/{name}").start()
 
 
 def start_folding(
@@ -60,6 +57,11 @@ def start_folding(
     return start_publishing(rows, store, name, lambda draft, batch: fold(draft, written(batch, store.spark)), every)
 
 
+def labels_of(batch: DataFrame) -> list[str]:
+    """The runs that a batch has rows for, in order."""
+    return sorted(label for (label,) in collect_few(batch.select(LABEL).distinct(), MAX_RUNS, "runs"))
+
+
 class Touched(NamedTuple):
     """The run `labels` that a batch had rows for, and all `rows` of these runs so far."""
 
@@ -73,7 +75,7 @@ def absorb(draft: Draft, table: str, batch: DataFrame, reduce: Callable[[DataFra
     Only the batch's own runs are read, reduced and rewritten, so a batch costs no more as the table ages,
     and state of any size can wait for late rows without sitting in executor memory.
     """
-    labels = sorted(label for (label,) in collect_few(batch.select(LABEL).distinct(), MAX_RUNS, "runs"))
+    labels = labels_of(batch)
     is_touched = F.col(LABEL).isin(labels)
     stored = draft.read(table, batch.schema).where(is_touched)
     draft.replace_partitions(table, reduce(stored.unionByName(batch)), LABEL, labels)

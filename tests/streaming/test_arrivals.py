@@ -4,15 +4,34 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rooftree.functions.times import END_OF_TIME
+from rooftree.plans.rates.duckdb_sql import OFFER_ROWS_SQL
 from rooftree.plans.warehouse.job import Warehouse
 from rooftree.plans.warehouse.snapshots import run_manifests
+from rooftree.sources.data_folder import read_table
 from rooftree.sources.landing import stream_landed
-from rooftree.streaming.pages import MARKERS, PAGE_QUARANTINE, RECORDS, append_listing_records, track_crawls
+from rooftree.streaming.pages import (
+    MARKERS,
+    PAGE_QUARANTINE,
+    RATES,
+    RECORDS,
+    append_listing_records,
+    append_rates,
+    track_crawls,
+)
 from rooftree.streaming.runs import load_whole_runs
-from rooftree.streaming.sink import start_publishing
-from rooftree.streaming.staging import ALERTS, raise_rent_alerts, upsert_agencies
-from tests.builders import at, listing, page, staged, table
-from tests.compare import assert_rows
+from rooftree.streaming.sink import LABEL, start_publishing
+from rooftree.streaming.staging import (
+    ALERTS,
+    NEW_PHOTOS,
+    SUPPLY,
+    append_new_photos,
+    raise_rent_alerts,
+    track_hourly_supply,
+    upsert_agencies,
+)
+from tests.builders import at, listing, page, rate_page, staged, table
+from tests.compare import assert_matches_sql, assert_rows
+from tests.stored_files import files_of, unreadable
 
 
 @pytest.fixture
@@ -108,3 +127,45 @@ def test_half_a_run_waits_and_takes_its_place_once_whole(spark, land, store, con
     assert_rows(versions_after([], [last_manifest]), [("a", at(0), END_OF_TIME)])
     assert store.read("load_ledger").count() == 2
     assert_rows(versions_after([rows[2]], []), [("a", at(0), at(1)), ("b", at(1), at(2)), ("a", at(2), END_OF_TIME)])
+
+
+def test_rates_that_land_out_of_order_and_twice_match_sql(spark, land, store, damaged_dir):
+    pages = read_table(spark, damaged_dir, "rate_pages").toArrow().to_pylist()
+    for delivery in (pages[1::2], pages[::3], pages):
+        append_rates(land("rate_pages", *delivery), store).awaitTermination()
+    assert_matches_sql(store.read(RATES).drop(LABEL), OFFER_ROWS_SQL, damaged_dir)
+
+
+def test_a_late_copy_of_a_rate_page_is_dropped_without_state_and_without_reading_other_runs(land, store):
+    first, second, late = (rate_page(number, [["Bank", "Fixed", *"5678"]], number % 2) for number in range(3))
+    append_rates(land("rate_pages", first, first, second), store).awaitTermination()
+    with unreadable(path for path in files_of(store, RATES) if "01_00_00" in str(path)):
+        query = append_rates(land("rate_pages", first, late), store)
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    assert_rows(store.read(RATES).select("page_id", "rate_1y"), [(0, 6.0), (1, 6.0), (2, 6.0)])
+
+
+def test_a_late_copy_of_a_listing_page_is_looked_for_only_among_the_ids_of_its_run(land, store):
+    first, second, late = (page(number, number % 2, [listing(number)]) for number in range(3))
+    append_listing_records(land("listing_pages", first, second), store).awaitTermination()
+    with unreadable(path for path in files_of(store, "listing_record_pages") if "01_05_00" in str(path)):
+        append_listing_records(land("listing_pages", first, late), store).awaitTermination()
+    assert_rows(store.read(RECORDS).select("listingid"), [(0,), (1,), (2,)])
+
+
+def test_a_photo_is_emitted_once_and_only_if_the_warehouse_lacks_it(spark, land, store):
+    draft = store.draft()
+    draft.replace("rental_photo", table(spark, "rental_photo", [{"id_rental_listing": 7, "photo_url": "a"}]))
+    draft.publish()
+    first = staged(1, 0, 7, photourls_0="a", photourls_1="b", photourls_2="b", photourls_19="not loaded")
+    for rows in ([first, staged(2, 0, None, photourls_0="c")], [first, staged(3, 1, 8, photourls_0="a")]):
+        append_new_photos(land("rental_staging", *rows), store).awaitTermination()
+    assert_rows(store.read(NEW_PHOTOS), [(7, "b"), (8, "a")])
+
+
+def test_hourly_supply_counts_late_rows_and_no_copies(land, store):
+    first, later_hour = staged(1, 0, 7, agency_id=3, rentperweek=400.0), staged(2, 1, 7, rentperweek=0.0)
+    for rows in ([first, later_hour], [first, staged(3, 0.5, 7, agency_id=3, rentperweek=500.0)]):
+        track_hourly_supply(land("rental_staging", *rows), store).awaitTermination()
+    assert_rows(store.read(SUPPLY).drop(LABEL), [(at(0), 3, 2, 1, 450.0, 400.0), (at(1), None, 1, 1, None, None)])
