@@ -47,6 +47,8 @@ MARKER_SHAPES = (
     r"NAME ?(?::(?!\S)|：)",
 )
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+# Prose has labels such as "Warning:" too, so a name needs this much evidence to be a speaker's.
+SPEAKER_EVIDENCE = 2
 
 # What is seen of a line. A marker is stray if it hasn't the shape that is usual in its transcript.
 # Speakers without a role's name are told apart by who is heard first.
@@ -60,6 +62,7 @@ FEATURES = {
 _TIME = r"(?:[\[(]?\d{1,2}:\d{2}(?::\d{2})?[\])]? )?"
 _NAME = r"([^\W\d_][\w.'-]{0,23}(?: [\w.'-]{1,24})?)"
 _MARKER = re.compile(rf" {{0,3}}{_TIME}(?:{'|'.join(MARKER_SHAPES).replace('NAME', _NAME)})")
+_TIME_OF_DAY = re.compile(r"\d:\d\d")
 _ROLE_OF = {name: role for role, names in ROLE_NAMES.items() for name in names}
 _STRAY_ROLE_OF = {name: f"stray {role}" for name, role in _ROLE_OF.items()}
 
@@ -165,9 +168,10 @@ class TranscriptParser:
     def parse(self, rows: DataFrame, transcript: str = "transcript", paging: Paging | None = None) -> DataFrame:
         """Add `turns`, a list of `role` and `content`. Only markers and the white space around turns are dropped.
 
-        A null or blank transcript has no turns. Of equally likely readings, the one with the earlier roles in
-        `ROLES` wins, so repeated rows get equal turns. With `paging`, each page gets its part of the likeliest
-        reading of the whole conversation.
+        A null or blank transcript has no turns, and one of any length is read whole. Of equally likely readings, the
+        one with the earlier roles in `ROLES` wins, so repeated rows get equal turns. A column `turns` is replaced, and
+        an empty table gives an empty result. With `paging`, each page gets its part of the likeliest reading of the
+        whole conversation.
         """
 
         def compute(*columns: pa.Array) -> Columns:
@@ -267,14 +271,26 @@ def _code_lines(texts: Sequence[str]) -> set[int]:
 
 
 def _heard(markers: Sequence[re.Match[str] | None], in_code: set[int]) -> Counter[tuple[int, str]]:
-    """How often each shape and name marks a line, in the order in which they are first heard."""
-    return Counter((m.lastindex, m[m.lastindex].lower()) for at, m in enumerate(markers) if m and at not in in_code)
+    """The evidence for each shape and name, in the order in which they are first heard.
+
+    A marker counts once, and twice if it has a time of day or stands between two markers of one other speaker.
+    """
+    spoken = [marker for number, marker in enumerate(markers) if marker and number not in in_code]
+    labels = [(marker.lastindex, marker[marker.lastindex].lower()) for marker in spoken]
+    heard = Counter()
+    for marker, before, label, after in zip(spoken, [None, *labels], labels, [*labels[1:], None]):
+        replies = before is not None and before == after != label and before[0] == label[0]
+        heard[label] += 2 if replies or _TIME_OF_DAY.search(marker[0]) else 1
+    return heard
 
 
 def _speakers_of(heard: Counter[tuple[int, str]]) -> _Speakers:
     shapes = Counter(shape for shape, _ in heard.elements())
     usual_shape = max(shapes, key=shapes.__getitem__, default=None)
     names = Counter({name: count for (shape, name), count in heard.items() if shape == usual_shape})
+    # Prose doesn't put labels in angle brackets, so there any two markers vouch for each other.
+    if not (names.total() >= SPEAKER_EVIDENCE and MARKER_SHAPES[usual_shape - 1].startswith("<")):
+        names = Counter({name: count for name, count in names.items() if count >= SPEAKER_EVIDENCE or name in _ROLE_OF})
     return {"shape": usual_shape, "names": list(_speakers_by_name(names).items())}
 
 

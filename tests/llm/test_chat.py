@@ -1,7 +1,9 @@
 """Transcript parsing and turn rendering. All chat turns here are made up for the tests."""
 
+import random
 from itertools import pairwise, product
 
+import numpy as np
 import pytest
 
 from rooftree.llm import chat
@@ -39,6 +41,14 @@ def test_quoted_and_stray_markers_open_no_turn():
     ]
 
 
+@pytest.mark.parametrize("marker", ["", "User: ", "### Human:\n"])
+@pytest.mark.parametrize(
+    "text", ["Warning: do not mix bleach.", "What can I bake?\nIngredients: two eggs", "Title: Fog\n### Outlook\nDim."]
+)
+def test_a_label_that_is_seen_once_is_no_speaker(marker, text):
+    assert parsed(marker + text) == [("user", text)]
+
+
 def test_plain_markers_outweigh_the_usual_order():
     transcript = "Assistant: Hello.\nUser: One.\nUser: Two.\nAssistant: Wait.\nTool: 42\nAssistant: It is 42."
     assert [role for role, _ in parsed(transcript)] == ["assistant", "user", "user", "assistant", "tool", "assistant"]
@@ -55,6 +65,24 @@ def test_viterbi_finds_the_likeliest_of_all_paths():
     assert likelihood(parser.likeliest_states(lines)) == pytest.approx(best)
 
 
+def test_paged_conversations_get_the_roles_of_the_likeliest_of_all_paths(spark):
+    rng, parser = random.Random(1), TranscriptParser.untrained()
+    markers = ["", "User: ", "Assistant: ", "System: ", "Note: ", "[tool] "]
+    logs = [[rng.choice(markers) + prose((n, line), 8)[:-1] + rng.choice(".?") for line in range(5)] for n in range(60)]
+    pages = [("\n\n".join(log[at : at + 2]), number, at) for number, log in enumerate(logs) for at in (0, 2, 4)]
+    found = parser.parse(frame(spark, pages, "transcript string, chat int, page int"), paging=Paging("chat", "page"))
+    found = records(found.orderBy("page"))
+
+    paths = np.array([path for path in product(range(2 * len(chat.ROLES)), repeat=5) if not any(np.mod(path[::2], 2))])
+    moves = parser.weights[np.insert(paths[:, :-1], 0, -1, axis=1), paths].sum(axis=1)
+    for number, log in enumerate(logs):
+        lines = chat._observe("\n\n".join(log).split("\n"))
+        scores = moves + sum(parser.weights[:, line.columns].sum(axis=1)[own] for line, own in zip(lines, paths.T))
+        likeliest = paths[scores > scores.max() - 1e-9]
+        best = [[chat.ROLES[state // 2] for state in path if state % 2 == 0] for path in likeliest]
+        assert [turn["role"] for row in found if row["chat"] == number for turn in row["turns"]] in best
+
+
 def test_a_fitted_model_finds_a_turn_whose_marker_was_lost(spark):
     def example(seed):
         turns = [f"{marker}: {prose((seed, number), 9)}\n{prose(seed, 7)}" for number, marker in enumerate("QAQA")]
