@@ -2,11 +2,14 @@
 
 Such hashes measure distance. To search by inner product, rows are scaled into the unit ball and lifted onto the
 sphere by one more coordinate; the nearest to a query of unit length are then those of the largest product.
+Rows that are far shorter than the longest would all be lifted to the pole. So rows are split into *bands* of length,
+each with a scale and tables of its own.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,6 +22,10 @@ HASH_COUNTS = (1, 4, 6, 8, 10, 12, 16, 20, 24)
 WIDTHS = (2.0, 4.0)
 # Sending and looking up one probe costs about as much as scoring so many candidates.
 PROBE_COST = 8
+# So few rows are cheaper to score than to probe for.
+SMALL_BAND = 64
+# A band ends once it is so many times as large as all longer ones, and its rows get shorter by this factor.
+BAND_GROWTH, BAND_RATIO = 16, 1.1
 
 
 @dataclass(frozen=True)
@@ -32,6 +39,8 @@ class HashFamily:
     table_keys: np.ndarray
     # One row per probe: which of a query's slot walls it steps over, nearest wall first.
     steps: np.ndarray
+    # The share of known neighbours that these probes found.
+    measured_recall: float = 1.0
 
     @classmethod
     def draw(cls, dimension: int, radius: float, hashes: int, width: float, tables: int = TABLES) -> HashFamily:
@@ -65,6 +74,46 @@ class HashFamily:
         return (np.floor(places).astype(np.int64) * self.weights).sum(axis=2) + self.table_keys
 
 
+@dataclass(frozen=True)
+class BandedIndex:
+    """A family for each band, from the longest rows down. A query probes them all."""
+
+    families: Sequence[HashFamily]
+    measured_recall: float
+
+    def bucket_keys(self, vectors: np.ndarray) -> np.ndarray:
+        """The bucket of each row in each table of its band."""
+        bands = _bands_of(vectors, [family.radius for family in self.families])
+        keys = np.empty((len(vectors), TABLES), np.int64)
+        for band, family in enumerate(self.families):
+            keys[bands == band] = family.bucket_keys(vectors[bands == band]) + band
+        return keys
+
+    def probe_keys(self, queries: np.ndarray) -> np.ndarray:
+        """For each query the buckets to visit, band by band and likeliest first."""
+        probes = (family.probe_keys(queries).transpose(0, 2, 1) + band for band, family in enumerate(self.families))
+        return np.hstack([keys.reshape(len(queries), -1) for keys in probes])
+
+
+def _bands_of(vectors: np.ndarray, radii: Sequence[float]) -> np.ndarray:
+    """Each row's band. The margin allows for lengths that were summed in another order."""
+    return (np.linalg.norm(vectors, axis=1)[:, None] <= np.multiply(radii[1:], 1 + 1e-9)).sum(axis=1)
+
+
+def length_bands(histogram: Iterable[tuple[float, int]]) -> dict[float, int]:
+    """Each band's radius and number of rows, from the greatest length and the count of each cell of a histogram.
+
+    Bands grow geometrically, so they are few, and long rows can spoil the scale of only a multiple of their number.
+    """
+    bands, radius, seen, limit = {}, np.inf, 0, 0
+    for length, count in sorted(histogram, reverse=True):
+        if seen + count > limit and length * BAND_RATIO <= radius:
+            radius, limit = length, max(BAND_GROWTH * seen, SMALL_BAND)
+        bands[radius] = bands.get(radius, 0) + count
+        seen += count
+    return bands
+
+
 def lift_rows(vectors: np.ndarray, radius: float) -> np.ndarray:
     """Rows as points on the unit sphere of one more dimension."""
     scaled = vectors / radius
@@ -104,12 +153,17 @@ def tune(
     """The cheapest family that finds the share `recall` of known pairs; row i of `neighbours` is near query i.
 
     `sample` holds random rows, from which the number of candidates among all `row_count` is estimated.
+    If they are few, or if no tables reach the recall, all rows share one bucket.
     """
+    one_bucket = HashFamily.draw(queries.shape[1], radius, 1, np.inf)
+    one_bucket = replace(one_bucket, steps=one_bucket.steps[:1])
+    if row_count <= SMALL_BAND:
+        return one_bucket
     distances = np.linalg.norm(lift_queries(queries) - lift_rows(neighbours, radius), axis=1)
     usual = max(float(np.quantile(distances, 0.9)), 1e-3)
     queries, query_of = np.unique(queries, axis=0, return_inverse=True)
 
-    def tried(hashes: int, width: float) -> tuple[float, float, HashFamily]:
+    def tried(hashes: int, width: float) -> tuple[float, HashFamily]:
         family = HashFamily.draw(queries.shape[1], radius, hashes, width * usual)
         probes, homes = family.probe_keys(queries), family.bucket_keys(neighbours)
         hits = np.zeros((len(neighbours), len(family.steps)), bool)
@@ -121,7 +175,27 @@ def tune(
         keys, visited = np.sort(family.bucket_keys(sample), axis=None), probes[:, :, :count]
         candidates = (keys.searchsorted(visited, "right") - keys.searchsorted(visited)).sum() * row_count / len(sample)
         cost = candidates + PROBE_COST * visited.size
-        return max(recall - found[-1], 0), cost, replace(family, steps=family.steps[:count])
+        return cost, replace(family, steps=family.steps[:count], measured_recall=float(found[count - 1]))
 
     trials = (tried(hashes, width) for hashes in HASH_COUNTS for width in WIDTHS)
-    return min(trials, key=lambda trial: trial[:2])[2]
+    good_enough = (trial for trial in trials if trial[1].measured_recall >= recall)
+    return min(good_enough, key=lambda trial: trial[0], default=(row_count, one_bucket))[1]
+
+
+def tune_bands(
+    queries: np.ndarray, neighbours: np.ndarray, sample: np.ndarray, bands: dict[float, int], recall: float
+) -> BandedIndex:
+    """`tune` each of the `length_bands`, so that together they find the share `recall` of the known pairs.
+
+    Half of the misses that this allows are shared out equally, so a band with hardly any true neighbour is cheap.
+    """
+    pair_bands, sample_bands = (_bands_of(vectors, list(bands)) for vectors in (neighbours, sample))
+    families, found = [], 0.0
+    for band, (radius, row_count) in enumerate(bands.items()):
+        share = np.mean(pair_bands == band)
+        wanted = 1 - (1 - recall) * (1 + 1 / (share * len(bands))) / 2 if share else 0
+        pairs = pair_bands == band if share else slice(None)
+        rows = sample[sample_bands == band] if band in sample_bands else neighbours[pairs]
+        families.append(tune(queries[pairs], neighbours[pairs], rows, row_count, radius, wanted))
+        found += share * families[-1].measured_recall
+    return BandedIndex(families, float(found))

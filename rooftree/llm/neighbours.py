@@ -10,6 +10,7 @@ The number of hashes and probes is tuned against a brute-force search for a boun
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rooftree.llm.multiprobe import HashFamily, tune
+from rooftree.llm.multiprobe import TABLES, BandedIndex, length_bands, tune_bands
 from rooftree.llm.ragged import Ragged, ranges, run_offsets
 from rooftree.llm.tasks import Columns, chunks, groups, in_columns, map_batches, map_chunks, map_groups, written_steps
 from rooftree.operators.joins import attach
@@ -36,6 +37,10 @@ CELL_COMPONENTS = 1 << 20
 _QUERIES_AT_ONCE = 128
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _BEST = "query_id long, ids array<long>, scores array<double>"
+# Lengths are counted in cells of 2%, of which all doubles together fill about 70,000.
+_LENGTH_CELL = 1.02
+
+log = logging.getLogger(__name__)
 
 
 def nearest_neighbours(
@@ -51,8 +56,8 @@ def nearest_neighbours(
     """For each query the `k` rows found with the largest inner product: `query_id`, `rank`, `vec_id`, `score`.
 
     Scores are exact, in double precision; ties go to the smaller id; a row with the query's own id is skipped.
-    About the share `recall` of the true neighbours is found, as measured on at most `tuning_queries` queries.
-    A query whose buckets hold fewer than `k` rows is compared with all rows.
+    About the share `recall` of the true neighbours is found, as measured on at most `tuning_queries` queries and
+    then logged. A query whose buckets hold fewer than `k` rows is compared with all rows.
 
     Rows and queries take no part if their id is null, or their vector is null, zero, or has a component that is
     null or not finite. An id that repeats counts once, with its greatest vector. Shorter vectors are padded with
@@ -62,7 +67,9 @@ def nearest_neighbours(
     with written_steps(spark):
         rows, queries = (written(_usable(side, vec_id, vector)) for side in (rows, queries))
         length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + F.pow(part, 2)))
-        row_count, radius = rows.agg(F.count("*"), F.max(length)).first()
+        lengths = rows.select(F.greatest(length, F.lit(1e-150)).alias("length"))
+        cells = lengths.groupBy(F.rint(F.log(_LENGTH_CELL, "length"))).agg(F.max("length"), F.count("*"))
+        bands = length_bands(cell[1:] for cell in cells.collect())
         dimension = rows.union(queries).agg(F.max(F.size("vector"))).first()[0]
 
         sample = written(_sample(queries, tuning_queries))
@@ -75,9 +82,12 @@ def nearest_neighbours(
         if not len(pairs):
             return local_frame(spark, [], StructType.fromDDL(_RESULT))
         known = pairs["query"], pairs["neighbour"], _sample(rows, TUNING_ROWS).toArrow()["vector"]
-        family = tune(*(_matrix(side.combine_chunks(), dimension) for side in known), row_count, radius or 1.0, recall)
+        index = tune_bands(*(_matrix(side.combine_chunks(), dimension) for side in known), bands, recall)
+        log.info("%d band(s) of length found %.3f of %d true neighbours", len(bands), index.measured_recall, len(pairs))
 
-        found = _probe(rows, queries, family, row_count, k, cell_components)
+        cell_count = -(-sum(bands.values()) * TABLES * dimension // cell_components)
+        deal = partial(_dealt, spark.sparkContext.broadcast(index), dimension, cell_count)
+        found = _search(deal(rows, probing=False), deal(queries, probing=True), dimension, k, cell_components)
         found = written(found.where(F.size("ids") == k))
         short = written(queries.join(found.selectExpr("query_id as id"), "id", "left_anti"))
         if not short.isEmpty():
@@ -116,27 +126,18 @@ def _compare_all(rows: DataFrame, queries: DataFrame, dimension: int | None, k:
     return _search(rows.withColumns(one_bucket), queries.withColumns(one_bucket), dimension or 1, k, cell_components)
 
 
-def _probe(
-    rows: DataFrame, queries: DataFrame, family: HashFamily, row_count: int, k: int, cell_components: int
-) -> DataFrame:
-    dimension = len(family.directions) - 1
-    cells = -(-row_count * len(family.table_keys) * dimension // cell_components)
-    shared = rows.sparkSession.sparkContext.broadcast(family)
-
-    def dealt(side: DataFrame, probing: bool) -> DataFrame:
-        schema = f"id long, vector {dict(side.dtypes)['vector']}, cells array<struct<cell: long, keys: array<long>>>"
-        hashed = map_chunks(side, partial(_deal, shared, cells, probing), schema, 256 * dimension)
-        return written(hashed).select("vector", "id", F.inline("cells"))
-
-    return _search(dealt(rows, False), dealt(queries, True), dimension, k, cell_components)
+def _dealt(index: Broadcast[BandedIndex], dimension: int, cell_count: int, side: DataFrame, probing: bool) -> DataFrame:
+    schema = f"id long, vector {dict(side.dtypes)['vector']}, cells array<struct<cell: long, keys: array<long>>>"
+    hashed = map_chunks(side, partial(_deal, index, dimension, cell_count, probing), schema, 256 * dimension)
+    return written(hashed).select("vector", "id", F.inline("cells"))
 
 
-def _deal(shared: Broadcast[HashFamily], cell_count: int, probing: bool, chunk: pa.RecordBatch) -> Columns:
+def _deal(
+    index: Broadcast[BandedIndex], dimension: int, cell_count: int, probing: bool, chunk: pa.RecordBatch
+) -> Columns:
     """Each vector's buckets, or those that it probes, grouped by cell."""
-    family = shared.value
-    vectors = _matrix(chunk["vector"], len(family.directions) - 1)
-    keys = family.probe_keys(vectors).transpose(0, 2, 1) if probing else family.bucket_keys(vectors)
-    keys = keys.reshape(len(chunk), -1)
+    vectors = _matrix(chunk["vector"], dimension)
+    keys = index.value.probe_keys(vectors) if probing else index.value.bucket_keys(vectors)
     keys = np.take_along_axis(keys, (keys % cell_count).argsort(axis=1, kind="stable"), axis=1)
     cells = keys % cell_count
     cuts = run_offsets((cells + cell_count * np.arange(len(chunk))[:, None]).ravel())

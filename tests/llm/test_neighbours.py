@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from rooftree.llm.multiprobe import HashFamily, probe_sequence, tune
+from rooftree.llm.multiprobe import HashFamily, length_bands, probe_sequence, tune, tune_bands
 from rooftree.llm.neighbours import nearest_neighbours
 from rooftree.llm.queries import nearest_embeddings
 from tests.compare import assert_rows
@@ -59,6 +59,25 @@ def test_tuned_tables_visit_few_rows_of_clustered_data():
     assert np.mean([np.isin(homes, probes).any(axis=1) for probes in family.probe_keys(vectors[50:80])]) < 0.03
 
 
+@pytest.mark.parametrize(("long_rows", "factor"), [(1, 10), (5, 1.5), (40, 1000)])
+def test_some_long_vectors_do_not_make_a_search_score_the_others(long_rows, factor):
+    vectors = clustered(4000, 100)
+    vectors[-long_rows:] *= factor
+    neighbours = np.argsort(-vectors[:200] @ vectors.T)[:, :20]
+    bands = length_bands((length, 1) for length in np.linalg.norm(vectors, axis=1))
+    index = tune_bands(vectors[:100].repeat(20, axis=0), vectors[neighbours[:100].ravel()], vectors[::4], bands, 0.96)
+    homes = index.bucket_keys(vectors)
+    scored = np.array([np.isin(homes, probes).any(axis=1) for probes in index.probe_keys(vectors[100:200])])
+    assert scored.mean() < 0.1 and index.measured_recall >= 0.96
+    assert np.take_along_axis(scored, neighbours[100:], axis=1).mean() >= 0.9
+
+
+def test_tuning_never_settles_for_less_than_the_recall_asked_for():
+    vectors = np.random.default_rng(3).standard_normal((1000, 24))
+    family = tune(vectors, -vectors, vectors, len(vectors), np.linalg.norm(vectors, axis=1).max(), recall=1.0)
+    assert (family.probe_keys(vectors) == family.bucket_keys(-vectors)[:, :, None]).any(axis=(1, 2)).all()
+
+
 def test_the_query_reaches_its_recall(spark, data_dir):
     table = sample_table(data_dir, "embeddings").sort_by("vec_id")
     assert checked_recall(nearest_embeddings(spark, data_dir), np.array(table["embedding"].to_pylist())) >= 0.9
