@@ -187,7 +187,8 @@ class _Replay:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add `ids`, the tokens of each whole text. Each match of the split pattern is encoded on its own.
 
-    There are no special tokens. A null or empty text gives an empty list, and repeated rows equal lists.
+    There are no special tokens. A null or empty text gives an empty list, and repeated rows equal lists. No text is too
+    long. A column `ids` is replaced, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

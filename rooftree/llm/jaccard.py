@@ -85,7 +85,8 @@ def link_similar(
     Words are compared with A to Z in lower case. A text of fewer than `n` words has one shingle. A text that is
     null or has no word has none and links with nothing, so its component is its own id. Rows with a null or
     repeated id link by their text like any other; `component_id` is null only if no row of the group has an id.
-    `band_rows` changes how the work is split and never the result.
+    Texts of any length are read whole, columns with the result's names are replaced, and an empty table gives an empty
+    result. `band_rows` changes how the work is split and never the result.
     """
     key, found = spare_name(), spare_name()
     keyed = docs.withColumn(key, digest(whole_text(text)))

@@ -132,9 +132,10 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add `lang_pred`, its `cross_entropy`, a `score` from 0 to 1, and whether the text is `rejected`.
 
-        Only the whole text is read. The score weighs the best language against the others and against "none of
-        them"; ties go to the language that sorts first. A text that is null or has no letter is `und`, scores 0
-        and is rejected. If no language was learned, other texts are `und` too, but aren't rejected.
+        Only the text is read, whole and however long. The score weighs the best language against the others and against
+        "none of them"; ties go to the language that sorts first. A text that is null or has no letter is `und`, scores
+        0 and is rejected. If no language was learned, other texts are `und` too, but aren't rejected. Repeated rows get
+        the same answer, columns with the result's names are replaced, and an empty table gives an empty result.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double, cross_entropy double, rejected boolean"

@@ -83,7 +83,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules(), text: str
     and is `kept` unless it has, or loses more than `max_lost_share`.
 
     A null or empty text measures 0 throughout and is rejected. Texts of any length are read whole.
-    Repeated rows each get the same verdict, and no other column is read.
+    Repeated rows each get the same verdict, and an empty table gives an empty result. No other column is read,
+    and one that is named like a result column is replaced.
     """
     return with_computed(docs, [whole_text(text)], partial(_assess, rules), _VERDICT)
 

@@ -2,7 +2,8 @@
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -29,27 +30,47 @@ def identifier(labelled):
     return LanguageIdentifier.fit(labelled)
 
 
-def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark):
-    def trigrams(text):
-        return [f"  {text} "[start : start + 3] for start in range(len(text) + 1)]
+def textbook_model(texts, order):
+    """The cross-entropy under interpolated Kneser-Ney, for texts of lower-case words with single spaces."""
+
+    def grams(text):
+        return [f"{' ' * (order - 1)}{text} "[start : start + order] for start in range(len(text) + 1)]
 
-    counts = {3: Counter(trigrams("abra cad abra") + trigrams("a bar"))}
-    for n in (2, 1):
-        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    counts, following = {order: Counter(gram for text in texts for gram in grams(text))}, defaultdict(list)
+    for n in range(order, 0, -1):
+        counts[n - 1] = Counter(gram[1:] for gram in counts[n])
+        for gram, count in counts[n].items():
+            following[gram[:-1]].append(count)
 
     def probability(gram):
         if not gram:
             return 1 / ALPHABET_SIZE
-        seen = [count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]]
-        own, lower = max(counts[len(gram)][gram] - DISCOUNT, 0), probability(gram[1:])
+        seen, own, lower = following[gram[:-1]], max(counts[len(gram)][gram] - DISCOUNT, 0), probability(gram[1:])
         return (own + DISCOUNT * len(seen) * lower) / sum(seen) if seen else lower
 
+    return lambda text: np.mean([-math.log2(probability(gram)) for gram in grams(text)])
+
+
+def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark):
     fitted = LanguageIdentifier.fit(frame(spark, [("Abra, cad 7 abra!", "x"), (" a\nbar", "x")], LABELLED), order=3)
     entropies, lengths = fitted.models.cross_entropies(pa.array(["BARBARA?  zab", "?"]))
-    expected = np.mean([-math.log2(probability(gram)) for gram in trigrams("barbara zab")])
+    expected = textbook_model(["abra cad abra", "a bar"], 3)("barbara zab")
     assert entropies[0, 0] == pytest.approx(expected) and lengths.tolist() == [12, 0]
 
 
+def test_the_query_predicts_what_textbook_models_of_its_training_part_predict(spark, tmp_path):
+    # Three made-up languages that are easily confused.
+    letters = {"aa": "aabekl", "ee": "abeekl", "kk": "abekkl", None: "abekl"}
+    docs = [(n, prose(n, 1 + n % 7, letters[lang])[:-1], lang) for n, lang in zip(range(400), cycle(letters))]
+    frame(spark, docs, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    training = [doc for doc in docs if zlib.crc32(b"%d" % doc[0]) % 5]
+    models = {lang: textbook_model([doc[1] for doc in training if doc[2] == lang], 4) for lang in filter(None, letters)}
+    found = records(document_languages(spark, str(tmp_path)).orderBy("doc_id"))
+    for row, (_, text, _) in zip(found, docs, strict=True):
+        bits, lang = min((model(text), lang) for lang, model in models.items())
+        assert (row["lang_pred"], row["cross_entropy"]) == (lang, pytest.approx(bits))
+
+
 def test_a_long_text_scores_the_same_in_slices(identifier, monkeypatch):
     texts = pa.array([prose(1, 3), prose(2, 500), "", prose(3, 40)])
     whole, _ = identifier.models.cross_entropies(texts)

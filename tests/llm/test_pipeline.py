@@ -1,8 +1,11 @@
 """The whole pipeline on a made-up corpus with one planted case for each stage."""
 
+import numpy as np
+
 import corpus_pipeline
 from rooftree.runtime import written
-from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, records, with_clashing_columns
+from tests.compare import assert_rows
+from tests.llm.corpus import ODD_TEXTS, edited, frame, library_ids, prose, records, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -46,3 +49,17 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark):
 def test_an_empty_table_passes_through(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_without_labels_only_texts_without_a_letter_are_dropped(spark):
+    docs = frame(spark, [(doc_id, text, None, None, None) for doc_id, text in enumerate(ODD_TEXTS)], DOCUMENTS)
+    expected = [(text, None) for text in ODD_TEXTS if any(map(str.isalpha, text or ""))]
+    assert_rows(corpus_pipeline.keep_known_languages(spark, docs, "").select("text", "lang"), expected)
+
+
+def test_a_run_packs_the_tokens_of_the_clean_documents(spark, tmp_path):
+    texts = [prose(doc_id, 80) for doc_id in range(40)]
+    rows = [(doc_id, text, "xx", None, None) for doc_id, text in enumerate([*texts, texts[0], None, "Too short."])]
+    frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [np.array([*ids, 0], "<u4").tobytes() for ids in library_ids("word_bpe_49k.json", texts)]
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids"), enumerate(expected))
