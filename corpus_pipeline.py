@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and works on everything that the stage before it kept. All but the last
-return the columns of `documents`; other columns are dropped. Any column may be null, rows may repeat, and an
-empty table passes through every stage.
+return the columns of `documents`; other columns are dropped, whatever their names. Any column may be null, rows may
+repeat, texts of any length are read whole, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ def _with_clean_text(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the labelled documents, drop texts that fit none or have no letter, and relabel the rest.
 
-    If no document has a label, only texts without a letter go, and `lang` stays null.
+    If no document has a label, only texts without a letter go, null and empty ones among them, and `lang` stays null.
+    A very long text is judged whole, a tie goes to the language that sorts first, and repeated rows share their fate.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     accepted = LanguageIdentifier.fit(docs).identify(docs).where("not rejected")
@@ -43,23 +44,35 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_clean_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and drop documents that are null, short or repetitive, or that lose too much."""
+    """Remove bad lines, and drop documents that are null, short or repetitive, or that lose too much.
+
+    An empty text is short. A very long one is judged whole, and repeated rows share their fate.
+    """
     return _with_clean_text(clean_lines(docs.select(DOCUMENT_COLUMNS)).where("kept"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, repeated rows included, keep the one of least id."""
+    """Of documents linked by 80% of their five-word shingles, repeated rows included, keep the one of least id.
+
+    A very long text is compared whole. Null and empty ones link with nothing.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), Similarity(n=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs twice, and drop documents that are left without a word."""
+    """Cut out every long passage that occurs twice, and drop documents that are left without a word.
+
+    So null and empty texts go, and so do repeated rows that are long enough. A very long text is searched whole.
+    """
     cut = remove_repeats(docs.select(DOCUMENT_COLUMNS), MIN_REPEAT_BYTES)
     return _with_clean_text(cut.where(F.col("clean_text").rlike(r"\S")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, a null text as an empty one, and return its pieces with their ids and places."""
+    """Tokenise every row, a null text as an empty one, and return its pieces with their ids and places.
+
+    A very long text is cut into full pieces and a rest. Repeated rows each get places of their own.
+    """
     return pack(document_pieces(docs), SEQUENCE_LENGTH)
 
 
