@@ -2,7 +2,8 @@
 
 1. Large pieces are sorted and cut into groups of equal cardinality; each counts as its group's longest.
 2. For these few sizes, the best mix of configurations is found.
-3. The actual pieces take the places of the rounded ones, which frees a little room.
+3. Actual pieces take the places of the rounded ones. The last place in a sequence may take the longest piece that still
+   fits, which closes the sliver of room that rounding would leave. That is done unless it costs sequences.
 4. Small pieces, and the large ones left over, go where they fit best, longest first.
 
 Pieces of one length are interchangeable, so the plan is made from the histogram of lengths and speaks of runs of
@@ -15,7 +16,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +35,6 @@ from rooftree.runtime import written
 SIZE_GROUPS = 512
 # A piece is large if it takes more than this share of a sequence.
 LARGE_SHARE = 1 / 4
-# Rounding leaves slivers of room that few pieces fit. Plans are tried that accept slivers up to these sizes.
-SLIVER_SHARES = (LARGE_SHARE, 1 / 256, 1 / 1024, 0)
 
 
 class Run(NamedTuple):
@@ -46,6 +45,7 @@ class Run(NamedTuple):
     offset: int
     abreast: int
     length: int
+    by_configuration: bool
 
 
 def cut_pieces(
@@ -55,7 +55,8 @@ def cut_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length`, and `ids` as
     little-endian uint32. Every row is a document, whether its id is null or repeated. A null or empty
-    text gives one piece, the end id.
+    text gives one piece, the end id, and a very long one as many as it needs. Other columns are dropped, whatever
+    their names, and an empty table gives no piece.
     """
     texts = docs.select(whole_text(text).alias("text"), F.col(doc_id).cast("long").alias("doc_id"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
@@ -81,7 +82,8 @@ def pack(pieces: DataFrame, capacity: int, size_groups: int = SIZE_GROUPS) -> Da
 
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length is an error. Pieces
     of equal length take their places in order of `doc_id` and `piece`, and repeated rows each get their own.
-    The pieces are written down once; only these three columns are sorted.
+    Columns with the result's names are replaced, and an empty table gives an empty result. The pieces are written
+    down once; only three columns are sorted.
     """
     key = spare_name()
     pieces = written(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
@@ -127,29 +129,21 @@ def find_places(runs: np.ndarray, ranks: np.ndarray) -> Columns:
 def plan_packing(histogram: Mapping[int, int], capacity: int, size_groups: int = SIZE_GROUPS) -> list[Run]:
     """Place pieces, given as a count per length and ranked from 0 by ascending length. Runs are in rank order."""
     ranking = _Ranking(histogram)
-    large = range(ranking.count_up_to(int(LARGE_SHARE * capacity)), ranking.count_up_to(capacity - 1))
+    longest_small = int(LARGE_SHARE * capacity)
+    large = range(ranking.count_up_to(longest_small), ranking.count_up_to(capacity - 1))
     groups = _linear_groups(ranking, large, size_groups)
     sizes = np.array([ranking.length_at(group[-1]) for group in groups], np.int64)
-
-    batches = []
-    for configuration, count in choose_configurations(sizes, np.array(list(map(len, groups))), capacity):
-        first_ranks = []
-        for size in configuration:
-            first_ranks.append(groups[size].start)
-            groups[size] = groups[size][count:]
-        batches.append((first_ranks, count))
-    unplanned = [range(large.start), *groups, range(large.stop, ranking.count_up_to(capacity))]
-
-    def completed(sliver_share: float) -> _Plan:
-        plan, waiting = _Plan(ranking, capacity), list(unplanned)
-        slivers = range(int(sliver_share * capacity) + 1, int(LARGE_SHARE * capacity))
-        for first_ranks, count in batches:
-            waiting += plan.substitute(first_ranks, count, slivers)
-        for ranks in sorted(waiting, key=lambda ranks: -ranks.start):
-            plan.best_fit(ranks)
+    chosen = choose_configurations(sizes, np.array(list(map(len, groups))), capacity)
+    batches = sorted((sorted(sizes[configuration].tolist(), reverse=True), count) for configuration, count in chosen)
+
+    def completed(closes_slivers: bool) -> _Plan:
+        plan = _Plan(ranking, capacity, closes_slivers)
+        for places, count in reversed(batches):
+            plan.substitute(places, count, longest_small)
+        plan.best_fit()
         return plan
 
-    return sorted(min(map(completed, SLIVER_SHARES), key=lambda plan: plan.sequence_count).runs)
+    return sorted(min(map(completed, (True, False)), key=lambda plan: plan.sequence_count).runs)
 
 
 def _linear_groups(ranking: _Ranking, ranks: range, count: int) -> list[range]:
@@ -172,55 +166,62 @@ class _Ranking:
     def length_at(self, rank: int) -> int:
         return self._lengths[bisect_right(self._first_ranks, rank) - 1]
 
-    def equally_long(self, rank: int) -> range:
-        after = bisect_right(self._first_ranks, rank)
-        return range(self._first_ranks[after - 1], self._first_ranks[after])
+    def ranks_by_length(self) -> dict[int, range]:
+        return dict(zip(self._lengths, map(range, self._first_ranks, self._first_ranks[1:])))
 
 
 class _Plan:
-    """The runs placed so far, and the sequences that still have room, as ranges by the room that they have."""
+    """The runs placed so far, the ranks that wait by length, and the sequences that have room by how much."""
 
-    def __init__(self, ranking: _Ranking, capacity: int) -> None:
+    def __init__(self, ranking: _Ranking, capacity: int, closes_slivers: bool) -> None:
         self.runs: list[Run] = []
         self.sequence_count = 0
-        self._ranking, self._capacity = ranking, capacity
+        self._capacity, self._closes_slivers = capacity, closes_slivers
+        self._waiting = ranking.ranks_by_length()
+        self._lengths = [length for length, ranks in self._waiting.items() if ranks]
         self._open: dict[int, list[range]] = {}
         self._rooms: list[int] = []
 
-    def substitute(self, first_ranks: list[int], count: int, slivers: range) -> list[range]:
-        """Open `count` sequences of one configuration, each of whose places takes pieces from a first rank on.
-
-        A sequence whose room would be among `slivers` isn't opened; the ranks of its pieces are returned.
-        """
-        returned = []
-        while count:
-            alike = min(count, *(self._ranking.equally_long(rank).stop - rank for rank in first_ranks))
-            lengths = [self._ranking.length_at(rank) for rank in first_ranks]
-            room = self._capacity - sum(lengths)
-            if room in slivers:
-                returned += [range(rank, rank + alike) for rank in first_ranks]
-            else:
-                sequences = self._new_sequences(alike)
-                for rank, offset, length in zip(first_ranks, accumulate(lengths, initial=0), lengths):
-                    self.runs.append(Run(rank, sequences.start, offset, 1, length))
-                self._offer(sequences, room)
-            first_ranks, count = [rank + alike for rank in first_ranks], count - alike
-        return returned
-
-    def best_fit(self, ranks: range) -> None:
-        """Put each piece of these ranks, longest first, into the sequence with the least room that holds it."""
-        stop = ranks.stop
-        while stop > ranks.start:
-            length = self._ranking.length_at(stop - 1)
-            waiting = stop - max(ranks.start, self._ranking.equally_long(stop - 1).start)
-            tightest = bisect_left(self._rooms, length)
+    def substitute(self, places: list[int], count: int, longest_small: int) -> None:
+        """Open up to `count` sequences of one configuration, given as the descending sizes of its places."""
+        while count and (lengths := self._pieces_for(places, longest_small)):
+            alike = min(count, *(len(self._waiting[length]) // lengths.count(length) for length in lengths))
+            sequences = self._new_sequences(alike)
+            for offset, length in zip(accumulate(lengths, initial=0), lengths):
+                self.runs.append(Run(self._draw(length, alike), sequences.start, offset, 1, length, True))
+            self._offer(sequences, self._capacity - sum(lengths))
+            count -= alike
+
+    def best_fit(self) -> None:
+        """Put each waiting piece, longest first, into the sequence with the least room that holds it."""
+        while self._lengths:
+            length = self._lengths[-1]
+            waiting, tightest = len(self._waiting[length]), bisect_left(self._rooms, length)
             room = self._rooms[tightest] if tightest < len(self._rooms) else self._capacity
             abreast = min(room // length, waiting)
             sequences = self._take(room, waiting // abreast)
-            stop -= len(sequences) * abreast
-            self.runs.append(Run(stop, sequences.start, self._capacity - room, abreast, length))
+            first_rank = self._draw(length, len(sequences) * abreast)
+            self.runs.append(Run(first_rank, sequences.start, self._capacity - room, abreast, length, False))
             self._offer(sequences, room - abreast * length)
 
+    def _pieces_for(self, places: list[int], longest_small: int) -> list[int]:
+        """The longest waiting large piece for each place. The last may have all the room that the others leave."""
+        lengths: list[int] = []
+        for number, size in enumerate(places, 1):
+            room = self._capacity - sum(lengths) if self._closes_slivers and 1 < number == len(places) else size
+            fitting = self._lengths[bisect_right(self._lengths, longest_small) : bisect_right(self._lengths, room)]
+            unclaimed = (length for length in reversed(fitting) if len(self._waiting[length]) > lengths.count(length))
+            lengths += islice(unclaimed, 1)
+        return lengths
+
+    def _draw(self, length: int, count: int) -> int:
+        """Take so many waiting pieces of a length, and return the first one's rank."""
+        ranks = self._waiting[length]
+        self._waiting[length] = ranks[count:]
+        if count == len(ranks):
+            self._lengths.remove(length)
+        return ranks.start
+
     def _new_sequences(self, count: int) -> range:
         self.sequence_count += count
         return range(self.sequence_count - count, self.sequence_count)

@@ -101,3 +101,11 @@ def test_the_query_packs_the_samples_tightly(spark, small_dir):
     placed = packed_pieces(spark, small_dir)
     assert_rows(placed.drop("sequence_id", "offset"), expected)
     assert placed_sequences(placed, 2048) <= math.ceil(sum(piece[3] for piece in expected) / 2048) + 1
+
+
+def test_configurations_place_most_large_pieces_of_the_samples_and_waste_nothing(data_dir):
+    lengths = [piece[3] for piece in expected_pieces(sample_documents(data_dir), 2048)] * 10
+    runs = plan_packing(Counter(lengths), 2048)
+    sizes = np.diff([*(run.first_rank for run in runs), len(lengths)])
+    assert sizes @ [run.by_configuration for run in runs] >= 0.95 * sum(512 < length < 2048 for length in lengths)
+    assert planned_sequences(lengths, 2048) <= 1.001 * sum(lengths) / 2048
