@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.documents import digest, whole_text
 from rooftree.operators.dedup import number_copies
+from rooftree.operators.joins import attach
 from rooftree.operators.ordered import DEFAULT_MAX_ROWS, MAX_ROWS_SETTING, OrderedGroups, crowded_keys
 from rooftree.runtime import written
 
@@ -24,13 +25,18 @@ def plain_turns(turns: DataFrame) -> DataFrame:
     return plain.withColumn("content", digest(F.concat_ws(":", F.length("role"), "role", "text")))
 
 
-def in_turn_order(turns: DataFrame, ties: Sequence[str]) -> OrderedGroups:
-    """Each conversation's rows by `turn`, nulls first, and then by `ties`, which must tell unequal rows apart.
+def in_turn_order(turns: DataFrame, ties: Sequence[str], compute: Callable[[OrderedGroups], DataFrame]) -> DataFrame:
+    """What `compute` makes of each conversation's rows by `turn`, nulls first, and then by `ties`.
 
-    A conversation that is too long for one task is cut into ranges, even if it says one row over and over.
+    `ties` must tell unequal rows apart. Conversations that are too long for one task are computed separately, cut into
+    ranges even if they say one row over and over. So only they pay for the further shuffles that this takes.
     """
-    order = ["turn", *ties]
-    limit = int(turns.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    if crowded_keys(turns, ["conv_id"], limit).isEmpty():
-        return OrderedGroups.bounded(turns, ["conv_id"], order)
-    return OrderedGroups.of(written(number_copies(turns, "copy_no")), ["conv_id"], [*order, "copy_no"])
+    key, order = ["conv_id"], ["turn", *ties]
+    crowded = crowded_keys(turns, key, int(turns.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS))))
+    if crowded.isEmpty():
+        return compute(OrderedGroups.bounded(turns, key, order))
+    crowded = written(crowded)
+    short, long = (attach(turns, crowded, key, how) for how in ("left_anti", "left_semi"))
+    whole = compute(OrderedGroups.bounded(short, key, order))
+    in_ranges = compute(OrderedGroups.of(written(number_copies(long, "copy_no")), key, [*order, "copy_no"]))
+    return whole.union(in_ranges.select(whole.columns))

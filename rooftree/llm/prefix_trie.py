@@ -75,7 +75,8 @@ def build_trie(
     plain = plain_turns(turns)
     size = F.coalesce((F.octet_length("text") if tokens is None else tokens).cast("long"), F.lit(0))
     with written_steps(turns.sparkSession):
-        visits = written(_visits(plain.select("conv_id", "turn", "content", size.alias("tokens"))))
+        digests = plain.select("conv_id", "turn", "content", size.alias("tokens"))
+        visits = written(in_turn_order(digests, ["content"], _visits))
         visits = visits.unionByName(_root_visits(visits, conversations), allowMissingColumns=True)
         nodes = written(
             visits.groupBy("node", "parent", "depth", "content", "tokens").agg(
@@ -96,14 +97,14 @@ def _running_xor(value: Column) -> Scan:
     )
 
 
-def _visits(turns: DataFrame) -> DataFrame:
+def _visits(turns: OrderedGroups) -> DataFrame:
     """For each turn, the `node` that its conversation reaches with it and the `parent` that it comes from."""
 
     def as_key(halves: list[Column]) -> Column:
         return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
     own = {half: F.xxhash64(F.lit(half), "depth", "content") for half in _HALVES}
-    numbered = in_turn_order(turns, ["content"]).scan(depth=position(), goes_on=following(F.lit(True)))
+    numbered = turns.scan(depth=position(), goes_on=following(F.lit(True)))
     hashed = numbered.scan(**{half: _running_xor(own[half]) for half in _HALVES}).frame()
     return hashed.select(
         "conv_id",

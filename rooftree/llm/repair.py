@@ -93,8 +93,9 @@ def repair_conversations(turns: DataFrame, page_turns: int = PAGE_TURNS) -> Repa
         )
 
     with written_steps(turns.sparkSession):
-        pages = written(_pages(_diagnosed(plain_turns(turns)), page_turns))
-        pages = _with_surroundings(pages, "symbols", _summarise_symbols, page_turns)
+        plain = plain_turns(turns).withColumn("initial", F.substring("role", 1, 1))
+        pages = in_turn_order(plain, ["role", "text"], lambda ordered: _pages(_diagnosed(ordered), page_turns))
+        pages = _with_surroundings(written(pages), "symbols", _summarise_symbols, page_turns)
         schema = "audit string, cost long, sources array<int>, roles array<int>"
         traced = with_computed(pages, [F.col("symbols"), F.col("vector"), F.col("state")], _trace, schema)
         kept = F.zip_with("sources", "roles", repaired).alias("turns")
@@ -102,9 +103,8 @@ def repair_conversations(turns: DataFrame, page_turns: int = PAGE_TURNS) -> Repa
     return RepairedConversations(result)
 
 
-def _diagnosed(turns: DataFrame) -> DataFrame:
+def _diagnosed(ordered: OrderedGroups) -> DataFrame:
     """Add each turn's `position`, its `fault`, its `symbol`, and the number and initial of the turn `before`."""
-    ordered = in_turn_order(turns.withColumn("initial", F.substring("role", 1, 1)), ["role", "text"])
     numbered = ordered.scan(
         position=position(), before=previous(F.struct("turn", "initial")), goes_on=following(F.lit(True))
     ).frame()
