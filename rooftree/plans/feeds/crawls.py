@@ -134,16 +134,15 @@ class CrawlAudit:
     def gaps(self) -> DataFrame:
         """Each longest stretch of pages to fetch again, from `first_page` to `last_page`.
 
-        There is at most one more of them than landed pages, whatever total a crawl announces. If its first page is bad,
-        that is the only one missing.
+        Each follows a landed page, so they are few whatever total a crawl announces. If its first page is bad, that is
+        the only one missing.
         """
-        counted = self.numbers.where("is_counted").select(*CRAWL, "expected_pages", "page_no")
-        before_first = self.numbers.select(*CRAWL, "expected_pages").distinct().withColumn("page_no", F.lit(0))
-        landed = OrderedGroups.of(counted.union(before_first), CRAWL, ["page_no"]).scan(next_no=following("page_no"))
-        stretches = landed.frame().selectExpr(
-            *CRAWL, "page_no + 1L as first_page", "coalesce(next_no - 1L, expected_pages, 1L) as last_page"
+        counted = OrderedGroups.of(self.numbers.where("is_counted"), CRAWL, ["page_no"])
+        stretches = counted.scan(next_no=following("page_no")).frame().selectExpr(
+            *CRAWL, "page_no + 1L as first_page", "coalesce(next_no - 1L, expected_pages) as last_page"
         )
-        return stretches.where("first_page <= last_page")
+        unopened = self.numbers.where("expected_pages is null").selectExpr(*CRAWL, "1L as first", "1L as last")
+        return stretches.where("first_page <= last_page").union(unopened.distinct())
 
     def listings_of(self, crawls: DataFrame) -> DataFrame:
         """The listings on the counted pages of some crawls."""
