@@ -27,21 +27,19 @@ from rooftree.operators.keys import max_key
 from rooftree.operators.mapping import ColumnRule, Control, Role, TableMapping
 from rooftree.operators.merge import update_where
 from rooftree.operators.ordered import OrderedGroups, position
-from rooftree.operators.versions import HistoryLayout, build_history, is_current, merge_history
+from rooftree.operators.versions import HistoryLayout, build_history, merge_history
 from rooftree.plans.feeds.crawls import CRAWL, CRAWLS, CrawlAudit, unread_pages
 from rooftree.plans.feeds.staging import BOOKKEEPING, FEED_LEAF_TYPES, set_aside
 from rooftree.runtime import checkpointed, in_parallel, scratch_space, written
 from rooftree.schemas import BIGINT, INT, RENTAL_LISTINGS, RUN, SMALLINT, STRING, TIMESTAMP, schema_of, types_of
 from rooftree.sources.leaf_table import LeafTable
-from rooftree.sources.parts import PART, PartedTable
+from rooftree.sources.parts import CLOSED, OPEN, PART, PartedTable, open_or_closed
 from rooftree.sources.store import Draft, Release, TableStore
 
 POSITION = ["page_no", "list_pos"]
 SEARCH_GROUPS_SETTING = "spark.rooftree.searchGroups"
 DEFAULT_SEARCH_GROUPS = 8
 
-_OPEN, _CLOSED = "open", "closed"
-
 
 @dataclass(frozen=True)
 class FeedHistory:
@@ -71,6 +69,11 @@ class FeedHistory:
         """The name of the history table."""
         return f"{self.name}_search_history"
 
+    @property
+    def staging(self) -> LeafTable:
+        """The tables that hold the flat listings of all loaded crawls."""
+        return LeafTable(f"{self.name}_crawl_staging", ["run_label", "page_id", "list_pos"], ["run_label"])
+
     @property
     def layout(self) -> HistoryLayout:
         """Each search has a history of its own, since its crawls say nothing about other areas."""
@@ -196,12 +199,12 @@ def _merge_complete_crawls(draft: Draft, audit: CrawlAudit, history: FeedHistory
     key, key_note = history.layout.surrogate_key, f"last key of {history.table}"
     last_key = draft.notes.get(key_note) or draft.last_key(history.table, key)
     table, rewound = PartedTable(draft, history.table), None
-    parts = table.holding(lambda versions: matched_records(versions, fresh, ["search_id"]), _OPEN)
+    parts = table.holding(lambda versions: matched_records(versions, fresh, ["search_id"]), OPEN)
     if history.table in draft:
         due, stored, hours = fresh, table.read(parts), written(_hours_to_rewind(fresh, loaded))
         if not hours.isEmpty():
             repeated = attach(loaded, hours, ["search_id"]).where("run_ts >= rewound_to").select(fresh.columns)
-            parts |= table.holding(partial(_held_since, hours), _CLOSED)
+            parts |= table.holding(partial(_held_since, hours), CLOSED)
             due, stored = fresh.union(repeated), _rewound(table.read(parts), hours)
             rewound = written(_held_since(hours, table.read(parts)).select(key, "rewound_to", "is_dropped"))
         recent = staged.where(F.col("run_label") >= due.agg(F.min(run_label("run_ts"))).first()[0])
@@ -210,16 +213,15 @@ def _merge_complete_crawls(draft: Draft, audit: CrawlAudit, history: FeedHistory
         rows = merge_history(conform(stored, history.schema), sightings, _calendar(due), history.layout, last_key).rows
     else:
         rows = conform(build_history(_sightings(staged, history), _calendar(fresh), history.layout), history.schema)
-    kind = F.when(is_current(), _OPEN).otherwise(f"{_CLOSED}{draft.number}")
-    versions = table.replace(parts, in_search_groups(rows, kind))
+    versions = table.replace(parts, in_search_groups(rows, open_or_closed(draft)))
     draft.notes[key_note] = max(last_key, max_key(versions, key))
     return MergedCrawls(staged.withColumnRenamed("run_ts", RUN), versions, parts, last_key, rewound)
 
 
 def _stage(draft: Draft, listings: DataFrame, history: FeedHistory) -> DataFrame:
     """Append listings to the feed's staging table, and return all of it. No leaf, however odd, stops the job."""
-    table = LeafTable(f"{history.name}_crawl_staging", ["run_label", "page_id", "list_pos"], ["run_label"])
-    labelled, declared = listings.withColumn("run_label", run_label("run_ts")), FEED_LEAF_TYPES.get(history.feed, {})
+    table, declared = history.staging, FEED_LEAF_TYPES.get(history.feed, {})
+    labelled = listings.withColumn("run_label", run_label("run_ts"))
     if history.staged_paths:
         draft.append(table.name, pick_leaves(labelled, "listing", history.staged_paths), table.partition_by)
     else:

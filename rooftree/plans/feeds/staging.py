@@ -35,7 +35,9 @@ from rooftree.sources.leaf_table import LeafTable
 from rooftree.sources.store import Draft, Release, TableStore
 
 # The columns that staging tables have besides the leaves.
-BOOKKEEPING = (*DELIVERY_COLUMNS, *PAGE, "page_id", "list_pos", "leaf_count", "run_label", "reason", "extracted_rows")
+BOOKKEEPING = (
+    *DELIVERY_COLUMNS, *PAGE, "page_id", "list_pos", "leaf_count", "run_label", "write_id", "reason", "extracted_rows"
+)
 
 # Leaves that only rentals have.
 _TENANCY_LEAVES = {"rentperweek", "maxtenants", "petsokay", "smokersokay", "availablefrom", "idealtenant", "whiteware"}

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,10 +25,10 @@ from rooftree.operators.mapping import Control, TableMapping
 from rooftree.operators.merge import replace_children, upsert
 from rooftree.operators.ordered import OrderedGroups, following, previous
 from rooftree.operators.reshape import melt, unpivot_slots
-from rooftree.operators.versions import HistoryLayout, is_current, merge_history
+from rooftree.operators.versions import HistoryLayout, merge_history
 from rooftree.runtime import written
 from rooftree.schemas import AGENCY, RENTAL_AGENT, RENTAL_LISTINGS, RENTAL_PHOTO, RUN
-from rooftree.sources.parts import PART, PartedTable, in_key_ranges
+from rooftree.sources.parts import OPEN, PART, PartedTable, in_key_order, in_key_ranges, open_or_closed
 from rooftree.sources.store import Draft, Release, TableStore
 
 DEFAULT_AGENT_SLOTS = 2
@@ -58,16 +58,25 @@ def history_layout(mapping: TableMapping, history: StructType = RENTAL_LISTINGS)
 
 
 def load_history(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
-    """Open versions for new and changed listings; close those of changed and vanished ones."""
+    """Open versions for new and changed listings; close those of changed and vanished ones.
+
+    Closed versions are never read again. Partial runs also cut the current ones into ranges of listings, and read only
+    the ranges that hold one of their own.
+    """
     mapping = batch.control["rental_listings"]
-    stored = draft.read(mapping.table, RENTAL_LISTINGS, settled=False)
-    sightings = mapping.project(batch.rows, stored.schema, keep=[RUN])
+    table, schema = PartedTable(draft, mapping.table), draft.schema(mapping.table, RENTAL_LISTINGS)
+    sightings, key = mapping.project(batch.rows, schema, keep=[RUN]), mapping.natural_key
     if batch.is_partial:
-        calendar = RunCalendar.per(sightings, mapping.natural_key)
+        calendar = RunCalendar.per(sightings, key)
+        touched = table.holding(lambda versions: children_of(versions, sightings.select(*key)), OPEN)
     else:
-        calendar = RunCalendar.of(draft.store.spark, batch.runs)
-    merged = merge_history(stored, sightings, calendar, history_layout(mapping, stored.schema), last_key)
-    draft.revise(mapping.table, merged.rows, settled=~is_current())
+        calendar, touched = RunCalendar.of(draft.store.spark, batch.runs), table.parts(OPEN)
+    stored = table.read(touched, schema).drop(PART)
+    merged = merge_history(stored, sightings, calendar, history_layout(mapping, schema), last_key)
+    if batch.is_partial:
+        table.replace(touched, _in_ranges(merged.rows, stored, batch, mapping, open_or_closed(draft)))
+    else:
+        table.replace(touched, merged.rows.withColumn(PART, open_or_closed(draft)))
     return merged.changes.selectExpr(RUN, "opened as inserted", "closed as updated")
 
 
@@ -119,22 +128,21 @@ def load_agents(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     """
     mapping = batch.control["rental_agent"]
     parent = mapping.natural_key
-    stored = draft.read(mapping.table, RENTAL_AGENT)
-    mapping.check_fits(stored.columns)
+    table, schema = PartedTable(draft, mapping.table), draft.schema(mapping.table, RENTAL_AGENT)
+    mapping.check_fits(schema.names)
     listings = OrderedGroups.bounded(_with_parent_key(batch.rows, mapping), parent, [RUN])
     visits = listings.scan(next_visit=following(RUN), last_visit=previous(RUN)).frame()
-    first_slot = {name: leaf for name in stored.columns if name not in parent and (leaf := mapping.source(name))}
+    first_slot = {name: leaf for name in schema.names if name not in parent and (leaf := mapping.source(name))}
     agents = agent_rows(visits, first_slot, batch.agent_slots, keep=[*parent, RUN, "next_visit"])
 
     latest = _stamped(agents.where(F.isnull("next_visit")))
     children = assign_keys(latest, mapping.surrogate_key, [*parent, "slot"], last_key)
     first_visits = visits.where(F.isnull("last_visit")).select(*parent, RUN)
-    parents, table = _with_parent_key(batch.rows, mapping).select(*parent), PartedTable(draft, mapping.table)
+    parents = _with_parent_key(batch.rows, mapping).select(*parent)
     touched = table.holding(lambda rows: children_of(rows, parents))
-    stored = table.read(touched).drop(PART) if touched else stored.limit(0)
+    stored = table.read(touched, schema).drop(PART)
     kind = F.concat(F.when(F.col(mapping.surrogate_key) > last_key, "live").otherwise("ended"), F.lit(draft.number))
-    order, row_count = [*parent, mapping.surrogate_key], stored.select(*parent).union(parents).count()
-    table.replace(touched, in_key_ranges(replace_children(stored, children, parents), order, row_count, kind))
+    table.replace(touched, _in_ranges(replace_children(stored, children, parents), stored, batch, mapping, kind))
 
     comings_and_goings = agents.selectExpr(f"stack(2, {RUN}, 1L, 0L, next_visit, 0L, 1L) as ({RUN}, inserted, deleted)")
     replaced = attach(stored.select(*parent), first_visits, parent, "inner").selectExpr(RUN, "0L", "1L")
@@ -164,14 +172,14 @@ def load_photos(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     if set(mapping.managed_columns(stored.schema)) - set(pair):
         further = mapping.without(PHOTO_URL).project(batch.rows, stored.schema, keep=[RUN]).drop(PHOTO_URL)
         keyed = attach(keyed, further, [*mapping.natural_key, RUN])
-    draft.append(mapping.table, _sorted(conform(keyed, stored.schema), pair))
+    draft.append(mapping.table, in_key_order(conform(keyed, stored.schema), pair))
     return unseen.selectExpr(RUN, "1L as inserted")
 
 
 def sort_photos(store: TableStore) -> Release:
     """Rewrite the photo table in order of listings. That pays for an adopted table, or one of many files."""
     draft = store.draft()
-    draft.replace("rental_photo", _sorted(draft.read("rental_photo"), ["id_rental_listing", "id_rental_photo"]))
+    draft.replace("rental_photo", in_key_order(draft.read("rental_photo"), ["id_rental_listing", "id_rental_photo"]))
     return draft.publish()
 
 
@@ -181,6 +189,7 @@ LOADS = {
     "rental_agent": load_agents,
     "rental_photo": load_photos,
 }
+PARTED_TABLES = ("rental_listings", "rental_agent")
 
 
 def _with_parent_key(rows: DataFrame, mapping: TableMapping) -> DataFrame:
@@ -191,5 +200,7 @@ def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_insert_date", floor_time(RUN, HOUR))
 
 
-def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def _in_ranges(rows: DataFrame, stored: DataFrame, batch: Batch, mapping: TableMapping, kind: Column) -> DataFrame:
+    """What a batch has made of some stored rows, in ranges of listings. The surrogate key splits a crowded listing."""
+    row_count = stored.select().union(batch.rows.select()).count()
+    return in_key_ranges(rows, [*mapping.natural_key, mapping.surrogate_key], row_count, kind)

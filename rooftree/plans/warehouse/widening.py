@@ -13,7 +13,7 @@ from rooftree.operators.evolve import SchemaChangeError
 from rooftree.operators.joins import new_records
 from rooftree.operators.mapping import Control, MappingError, Role, TableMapping
 from rooftree.plans.warehouse.job import CONTROL
-from rooftree.plans.warehouse.loads import LOADS, PHOTO_URL
+from rooftree.plans.warehouse.loads import LOADS, PARTED_TABLES, PHOTO_URL
 from rooftree.runtime import local_frame
 from rooftree.schemas import CONTROL_MAP, TABLES, with_further_columns
 from rooftree.sources.parts import PART, PartedTable
@@ -42,12 +42,12 @@ def widen(
     draft.append(CONTROL, new_records(conform(control_rows, CONTROL_MAP).distinct(), stored_rows, CONTROL_MAP.names))
     control = Control.read(draft.read(CONTROL))
     for table in remapped:
-        _check_loadable(control[table], draft.read(table, TABLES[table]).schema, leaves)
+        _check_loadable(control[table], draft.schema(table, TABLES[table]), leaves)
     return draft.publish()
 
 
 def _add_columns(draft: Draft, table: str, added: StructType) -> None:
-    stored = draft.read(table, TABLES[table]).schema
+    stored = draft.schema(table, TABLES[table])
     types = {field.name.lower(): field.dataType for field in stored}
     for field in added:
         if types.get(field.name.lower(), field.dataType) != field.dataType:
@@ -56,7 +56,7 @@ def _add_columns(draft: Draft, table: str, added: StructType) -> None:
     if widened == stored:
         return
     no_rows, parted = local_frame(draft.store.spark, [], widened), PartedTable(draft, table)
-    if table == "rental_agent" and parted.is_parted:
+    if table in PARTED_TABLES and parted.is_parted:
         parted.replace([], no_rows.withColumn(PART, F.lit("none")))
     else:
         draft.append(table, no_rows)

@@ -20,7 +20,6 @@ from pyspark.sql.types import DataType
 from rooftree.operators.columns import columns_matching
 from rooftree.operators.flatten import discover_columns, leaf_of, only_leaves, spread_leaves
 from rooftree.runtime import in_parallel
-from rooftree.schemas import types_of
 from rooftree.sources.store import Draft, Release
 
 GROUP_LEAVES = 1000
@@ -55,7 +54,7 @@ class LeafTable:
         """The main table, joined to those further ones that hold a leaf whose name matches a pattern."""
         rows = release.read(self.name)
         for group in self.groups(release)[1:]:
-            if columns_matching(map(leaf_of, release.read_folders(group, []).drop(*self.key).columns), leaves):
+            if columns_matching(map(leaf_of, release.schema(group).names[len(self.key) :]), leaves):
                 rows = rows.join(release.read(group), list(self.key), "left")
         return rows
 
@@ -63,7 +62,8 @@ class LeafTable:
         return f"{self.name}_{number + 1}" if number else self.name
 
     def _write(self, draft: Draft, gathered: DataFrame, declared: Mapping[str, DataType], keep_empty: bool) -> None:
-        stored = [types_of(draft.read_folders(name, []).drop(*gathered.columns).schema) for name in self.groups(draft)]
+        carried, schemas = set(gathered.columns), map(draft.schema, self.groups(draft))
+        stored = [{field.name: field.dataType for field in schema if field.name not in carried} for schema in schemas]
         known = {**declared, **{name: data_type for group in stored for name, data_type in group.items()}}
         columns = discover_columns(gathered, known, keep_empty=keep_empty)
         groups = [set(map(leaf_of, group)) for group in stored] or [set(declared)]

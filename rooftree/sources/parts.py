@@ -12,10 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rooftree.operators.versions import is_current
 from rooftree.sources.store import Draft
 
 PART = "table_part"
+# What the names of the parts of a history begin with.
+OPEN, CLOSED = "open", "closed"
 
 
 @dataclass(frozen=True)
@@ -27,29 +31,33 @@ class PartedTable:
 
     @property
     def is_parted(self) -> bool:
-        """Whether all its files lie in parts."""
+        """Whether it exists, and all its files lie in parts."""
         root = f"{self.draft.store.root}/{self.name}/"
-        return all(folder.startswith(root) and f"/{PART}=" in folder for folder in self._folders())
+        in_parts = (folder.startswith(root) and f"/{PART}=" in folder for folder in self._folders())
+        return self.name in self.draft and all(in_parts)
+
+    def parts(self, prefix: str = "") -> set[str]:
+        """The parts whose name has a prefix."""
+        names = set(self.draft.partitions(self.name)) if self.name in self.draft else set()
+        return {name for name in names if name.startswith(prefix)} if self.is_parted else names
 
     def holding(self, pick: Callable[[DataFrame], DataFrame], prefix: str = "") -> set[str]:
-        """Of the parts whose name has a prefix, those in which `pick` finds a row. Only its columns are read."""
-        parts = set(self.draft.partitions(self.name)) if self.name in self.draft else set()
-        if not self.is_parted:
+        """Those of the `parts` in which `pick` finds a row. Only the columns that it looks at are read."""
+        parts = self.parts(prefix)
+        if not (parts and self.is_parted):
             return parts
-        parts = {part for part in parts if part.startswith(prefix)}
-        return parts and {part for (part,) in pick(self.read(parts)).select(PART).distinct().collect()}
+        return {part for (part,) in pick(self.read(parts)).select(PART).distinct().collect()}
 
-    def read(self, parts: Collection[str]) -> DataFrame:
+    def read(self, parts: Collection[str], if_absent: StructType | None = None) -> DataFrame:
         """The rows of some parts, each with the name of its `PART`."""
         if not self.is_parted:
-            return self.draft.read(self.name).withColumn(PART, F.lit("whole"))
+            return self.draft.read(self.name, if_absent).withColumn(PART, F.lit("whole"))
         return self._read([folder for folder in self._folders() if folder.rpartition("=")[2] in parts])
 
     def replace(self, parts: Collection[str], rows: DataFrame) -> DataFrame:
         """Put rows that name their `PART` in the place of those that `read` gives, and return them as stored."""
         before = set(self._folders())
-        replaced = parts if self.is_parted else self.draft.partitions(self.name)
-        self.draft.replace_partitions(self.name, rows, PART, replaced)
+        self.draft.replace_partitions(self.name, rows, PART, parts if self.is_parted else self.parts())
         self.draft.narrow(self.name, rows.drop(PART).columns)
         return self._read([folder for folder in self._folders() if folder not in before])
 
@@ -62,6 +70,16 @@ class PartedTable:
         return self.draft.read_folders(self.name, folders).withColumn(PART, part)
 
 
+def open_or_closed(draft: Draft) -> Column:
+    """A name that keeps a history's current versions apart from those that this job closes, and that stay for good."""
+    return F.when(is_current(), OPEN).otherwise(f"{CLOSED}{draft.number}")
+
+
+def in_key_order(rows: DataFrame, order: Collection[str]) -> DataFrame:
+    """Rows for files that each cover one range of an order, so that a scan for some keys skips the others."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def in_key_ranges(rows: DataFrame, order: Collection[str], row_count: int, prefix: Column) -> DataFrame:
     """Sort about `row_count` rows, and name each one's `PART` by a prefix and its range of the order.
 

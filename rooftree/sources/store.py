@@ -17,8 +17,7 @@ from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rooftree.functions.text import quoted
@@ -38,7 +37,6 @@ class ConcurrentPublishError(RuntimeError):
 class _Table:
     schema: dict[str, Any]
     folders: Sequence[str] = ()
-    settled_folders: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
 
@@ -62,27 +60,27 @@ class Release:
 
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie, for readers outside Spark."""
-        return [*self._tables[name].settled_folders, *self._tables[name].folders]
+        return list(self._tables[name].folders)
 
     def partitions(self, name: str) -> list[str]:
         """The partition values of a table that `Draft.replace_partitions` maintains."""
         return sorted(map(_partition_value, self.folders(name)))
 
-    def read(self, name: str, if_absent: StructType | None = None, *, settled: bool = True) -> DataFrame:
-        """A table, or no rows of the schema `if_absent` if it was never written.
+    def schema(self, name: str, if_absent: StructType | None = None) -> StructType:
+        """A table's columns, or `if_absent` if it was never written. No folder is listed."""
+        return if_absent if if_absent and name not in self else StructType.fromJson(self._tables[name].schema)
 
-        `settled=False` leaves out the rows that `Draft.revise` has put to rest.
-        """
+    def read(self, name: str, if_absent: StructType | None = None) -> DataFrame:
+        """A table, or no rows of the schema `if_absent` if it was never written."""
         if name not in self:
             if if_absent is None:
                 raise KeyError(f"No table {name!r} in {self.store.root}")
             return local_frame(self.store.spark, [], if_absent)
-        return self.read_folders(name, self.folders(name) if settled else list(self._tables[name].folders))
+        return self.read_folders(name, self.folders(name))
 
     def read_folders(self, name: str, folders: list[str]) -> DataFrame:
         """The rows in some of a table's `folders`."""
-        spark, table = self.store.spark, self._tables[name]
-        schema = StructType.fromJson(table.schema)
+        spark, table, schema = self.store.spark, self._tables[name], self.schema(name)
         if not folders:
             return local_frame(spark, [], schema)
         reader = spark.read.format(table.file_format).schema(schema)
@@ -121,7 +119,8 @@ class Draft(Release):
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str]) -> None:
         """Make `rows` the table's whole content for some `values` of its one partition column."""
         folder = self._write(name, rows, [column], "parquet")
-        written = self._partition_folders(folder, column).values()
+        children = sorted(Folder(self.store.spark, folder).names())
+        written = [f"{folder}/{child}" for child in children if child.startswith(f"{column}=")]
         kept = [old for old in self.folders(name) if _partition_value(old) not in values] if name in self else []
         self._tables[name] = _Table(_described(rows.schema), [*kept, *written], partition_by=[column])
 
@@ -138,23 +137,9 @@ class Draft(Release):
         )
         return self.read_folders(name, [folder])
 
-    def revise(self, name: str, rows: DataFrame, settled: Column) -> DataFrame:
-        """Replace the rows that `read(name, settled=False)` gives, and return the new ones as stored.
-
-        Rows for which `settled` holds are put to rest: later revisions keep their files as they are.
-        A history thus costs each load only its current rows, however many closed ones pile up.
-        """
-        flagged = rows.withColumn("is_settled", settled.eqNullSafe(F.lit(True)))
-        folder = self._write(name, flagged, ["is_settled"], "parquet")
-        written = self._partition_folders(folder, "is_settled")
-        resting, active = ([written[value]] if value in written else [] for value in ("true", "false"))
-        earlier = self._tables[name].settled_folders if name in self else []
-        self._tables[name] = _Table(_described(rows.schema), active, [*earlier, *resting])
-        return self.read_folders(name, [*resting, *active])
-
     def narrow(self, name: str, columns: Sequence[str]) -> None:
         """Show readers only some of a table's columns, in this order. No file is rewritten."""
-        stored = StructType.fromJson(self._tables[name].schema)
+        stored = self.schema(name)
         shown = StructType([stored[column] for column in columns])
         self._tables[name] = dataclasses.replace(self._tables[name], schema=shown.jsonValue())
 
@@ -182,10 +167,6 @@ class Draft(Release):
         log.info("Wrote %s", folder)
         return folder
 
-    def _partition_folders(self, folder: str, column: str) -> dict[str, str]:
-        names = Folder(self.store.spark, folder).names()
-        return {_partition_value(name): f"{folder}/{name}" for name in names if name.startswith(f"{column}=")}
-
 
 class TableStore:
     """A folder of tables and their releases. One job writes to it at a time."""

@@ -16,6 +16,7 @@ from rooftree.operators.ordered import OrderedGroups, previous
 from rooftree.operators.reshape import melt
 from rooftree.plans.warehouse.snapshots import LISTING_ID
 from rooftree.schemas import AGENCY, PHOTO_LEAVES, RENTAL_PHOTO, RUN
+from rooftree.sources.parts import in_key_order
 from rooftree.sources.store import Draft, TableStore
 from rooftree.streaming.sink import LABEL, absorb, start_folding
 
@@ -63,7 +64,7 @@ def append_new_photos(staging: DataFrame, store: TableStore, every: str | None =
             .union(draft.read(NEW_PHOTOS, batch.schema))
         )
         of_listings = children_of(known, batch.select("id_rental_listing"))
-        draft.append(NEW_PHOTOS, new_records(batch.distinct(), of_listings, batch.columns))
+        draft.append(NEW_PHOTOS, in_key_order(new_records(batch.distinct(), of_listings, batch.columns), batch.columns))
 
     return start_folding(pairs, store, NEW_PHOTOS, fold, every)
 

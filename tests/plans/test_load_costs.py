@@ -73,6 +73,20 @@ def test_an_old_listing_that_returns_rewrites_one_range_of_agents(spark, tmp_pat
     assert_rows(store.read("rental_agent").where("fullname = 'Al'").select("area"), [(None,), ("1",)])
 
 
+def test_a_small_partial_run_rewrites_one_range_of_current_versions(spark, store, control):
+    first_run = {name: F.lit(value) for name, value in staged(F.col("id"), 0, F.col("id"), title="old").items()}
+    staging = table(spark, "rental_staging", [staged(10**6, 1, 7, title="new"), staged(10**7, 2, 8)])
+    staging = staging.union(conform(spark.range(30_000).withColumns(first_run), staging.schema))
+    warehouse = Warehouse(store, control, ["rental_listings"], partial_runs=True)
+    warehouse.load_run(staging, at(0, 5))
+    before = files_of(store, "rental_listings")
+    assert_rows(warehouse.load_run(staging, at(1, 5)).select("rows_after", "current_rows"), [(30_001, 30_000)])
+    assert len(before - files_of(store, "rental_listings")) == 1 and len(before) > 5
+
+    whole_market = dataclasses.replace(warehouse, partial_runs=False)
+    assert_rows(whole_market.load_run(staging, at(2, 5)).select("rows_after", "current_rows"), [(30_002, 1)])
+
+
 def test_a_photo_load_skips_most_stored_photos_even_with_one_very_old_listing(spark, tmp_path, control, configure):
     # Vectored reads bypass the file system's counters.
     configure("parquet.hadoop.vectored.io.enabled", False)

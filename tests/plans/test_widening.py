@@ -36,7 +36,7 @@ def test_added_columns_start_as_null_and_are_then_loaded_and_tracked(spark, stor
     for _ in range(2):
         widened = widen(store, columns, added, staging.columns)
         assert_rows(widened.read(HISTORY), [(*row, None) for row in rows_of(before.read(HISTORY))])
-        assert set(before.folders(HISTORY)) < set(widened.folders(HISTORY))
+        assert set(before.folders(HISTORY)) == set(widened.folders(HISTORY))
         assert widened.read(CONTROL).count() == before.read(CONTROL).count() + 2
 
     Warehouse.open(store, tables=tables).catch_up(staging)

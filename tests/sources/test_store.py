@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rooftree.sources.data_folder import read_table, trial_store
+from rooftree.sources.parts import PART, PartedTable
 from rooftree.sources.store import ConcurrentPublishError, TableStore
 from tests.builders import frame, table
 from tests.compare import assert_rows
@@ -64,14 +65,19 @@ def test_appending_goes_by_name_and_refuses_another_type(spark, store):
 
 
 def test_settled_rows_are_not_rewritten(spark, store):
+    def settled_below(rows, limit):
+        return rows.withColumn(PART, F.when(F.col("id") < limit, f"settled{limit}").otherwise("unsettled"))
+
     draft = store.draft()
-    draft.revise("a", spark.range(4), settled=F.col("id") < 2)
+    parted = PartedTable(draft, "a")
+    parted.replace([], settled_below(spark.range(4), 2))
     resting = draft.folders("a")[0]
-    draft.revise("a", draft.read("a", settled=False).selectExpr("id * 10 as id"), settled=F.col("id") < 25)
+    touched = parted.holding(lambda rows: rows.where("id = 3"))
+    parted.replace(touched, settled_below(parted.read(touched).selectExpr("id * 10 as id"), 25))
     release = draft.publish()
     assert release.folders("a")[0] == resting
     assert_rows(release.read("a"), [(0,), (1,), (20,), (30,)])
-    assert_rows(release.read("a", settled=False), [(30,)])
+    assert_rows(parted.read(parted.parts("un")), [(30, "unsettled")])
 
 
 def test_replacing_partitions_can_empty_one_and_leaves_the_others(spark, store):
