@@ -119,19 +119,18 @@ def _candidates(rules: PassageRules, group: pa.RecordBatch) -> Iterator[tuple[in
     # Text that says each word several times resembles itself shifted by a word, but repeats no earlier passage.
     runs = runs[(runs[:, 0] - runs[:, 1] >= rules.min_words - rules.small_gap) | (runs[:, 2] >= rules.min_words)]
     starts, source_starts, lengths = runs[np.lexsort((runs[:, 1], runs[:, 0] >> POSITION_BITS))].T
-    stops = starts + lengths
-    matches, nearby = lengths - rules.seed_words + 1, common_near(stretches, starts, stops, rules)
-
-    stretch_starts, stretch_stops = stretches[:, 0], stretches[:, 0] + stretches[:, 2]
+    stops, stretch_starts, stretch_stops = starts + lengths, stretches[:, 0], stretches[:, 0] + stretches[:, 2]
     lows = np.minimum(starts, np.append(stretch_starts, np.iinfo(np.int64).max)[stretch_stops.searchsorted(starts)])
     highs = np.maximum(stops, np.append(0, stretch_stops)[stretch_starts.searchsorted(stops, "right")])
+    # Even a lone seed counts if it may be the end of an exact repeat whose other seeds are common.
+    matches = np.maximum(lengths - rules.seed_words + 1, _LEAST_MATCHES * (highs - lows >= rules.min_words))
     positions = np.stack([starts, stops, source_starts, source_starts + lengths, lows, highs]) & POSITION_MASK
-    table = np.column_stack([*positions, matches, nearby])
+    table = np.column_stack([*positions, matches, common_near(stretches, starts, stops, rules)])
 
     targets, sources = starts >> POSITION_BITS, source_starts >> POSITION_BITS
     offsets = np.union1d(run_offsets(targets), run_offsets(sources))
-    totals = Ragged(matches, offsets).sums()
-    likely = np.flatnonzero(_may_hold_passage(rules, totals, Ragged(nearby, offsets).sums()))
+    totals, nearby = (Ragged(column, offsets).sums() for column in table.T[-2:])
+    likely = np.flatnonzero(_may_hold_passage(rules, totals, nearby))
     likely = likely[np.lexsort((-totals[likely], targets[offsets[likely]]))]
     firsts, afters = offsets[likely], offsets[likely + 1]
     for target, source, first, after in np.column_stack([targets[firsts], sources[firsts], firsts, afters]).tolist():

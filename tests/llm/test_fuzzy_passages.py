@@ -213,6 +213,12 @@ def test_fragments_before_and_after_its_source_hide_no_edited_copy(spark, fragme
     assert_rows(found, [(len(docs) - 1, 60, len(pieces))])
 
 
+def test_an_exact_repeat_is_found_by_its_one_rare_seed(spark):
+    notice = prose("notice", 49).split()
+    cut = remove_fuzzy_passages(frame(spark, framed([*[notice] * 10, [*notice, "Last"], [*notice, "Last"]])))
+    assert_rows(cut.where("n_removed_words > 0").select("doc_id", "n_removed_words"), [(11, 50)])
+
+
 def test_the_exhaustive_search_finds_a_copy_that_shares_no_seed_but_common_ones(spark):
     line, rest = prose("line", 12).split(), prose("rest", 40).split()
     docs = frame(spark, framed([*[line] * 20, line + rest, *[line] * 20, line + replaced(rest, range(0, 40, 4))]))
