@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.operators.reshape import explode_range
-from rooftree.runtime import checkpointed
+from rooftree.runtime import checkpointed, written
 
 # Each mask is three integers, and tells which of 64 consecutive rows of a file are surplus copies.
 MASKS_PER_BROADCAST = 1 << 19
@@ -56,22 +56,33 @@ def distinct_documents(
 
     The copy that stays is picked from ids and places in files alone. The others are marked in bit masks, which are
     broadcast to the scan, so no document is shuffled however many repeat. If the masks are too many for one broadcast,
-    the files are scanned in slices that each get their own. Only documents that don't come from Parquet files, or whose
-    session forbids broadcasts, are shuffled.
+    the files are scanned in slices that each get their own. Only a session that forbids broadcasts shuffles documents.
+
+    Rows without a place of their own, such as JSON lines or those of a file that is listed twice, are first written to
+    Parquet in the shared folder.
     """
     spark = documents.sparkSession
-    if spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() < 0 or not _has_row_index(documents):
+    if spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() < 0:
         return spread_documents(drop_copies(documents, id_column))
+    if not _has_row_index(documents):
+        documents = written(documents)
 
     row = F.col("_metadata.row_index")
     place = {"_file": F.xxhash64("_metadata.file_path"), "_block": F.shiftright(row, 6), "_bit": (row % 64).cast("int")}
     placed = documents.withColumns(place)
     places = placed.select(id_column, *place)
     # Every row sets its bit, and the first of each id clears it again.
-    toggles = places.union(first_per_key(places, [id_column], list(place)))
-    masks = toggles.groupBy("_file", "_block").agg(F.expr("bit_xor(shiftleft(1L, _bit)) as _surplus"))
-    masks = checkpointed(masks.where("_surplus != 0"))
-    slices = masks.count() // masks_per_broadcast + 1
+    firsts = first_per_key(places, [id_column], list(place))
+    toggles = places.withColumn("_sets", F.lit(True)).union(firsts.withColumn("_sets", F.lit(False)))
+    masks = toggles.groupBy("_file", "_block").agg(
+        F.expr("bit_xor(shiftleft(1L, _bit)) as _surplus"),
+        F.expr("count_if(_sets) > bit_count(bit_or(shiftleft(1L, _bit))) as _shares_places"),
+    )
+    masks = checkpointed(masks.where("_surplus != 0 or _shares_places"))
+    mask_count, shares_places = masks.agg(F.count("*"), F.bool_or("_shares_places")).first()
+    if shares_places:
+        return distinct_documents(written(documents), id_column, masks_per_broadcast)
+    masks, slices = masks.drop("_shares_places"), mask_count // masks_per_broadcast + 1
 
     def survivors(number: int) -> DataFrame:
         in_slice = F.pmod("_file", F.lit(slices)) == number

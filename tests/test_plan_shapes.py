@@ -68,3 +68,14 @@ def test_no_body_is_shuffled_to_drop_copies_however_many_ids_repeat(spark, tmp_p
     distinct = distinct_documents(spark.read.parquet(folder).where("page_id != 7"), "page_id", masks_per_broadcast)
     assert_rows(distinct, [(number, f"{number:X}") for number in range(3001) if number != 7])
     assert not re.search(r"\bExchange", physical_plan(distinct))
+
+
+@pytest.mark.parametrize(("file_format", "times_listed"), [("json", 1), ("parquet", 2)])
+def test_rows_without_a_place_of_their_own_are_neither_lost_nor_shuffled(spark, tmp_path, file_format, times_listed):
+    folder = str(tmp_path / "pages")
+    pages = spark.range(0, 600, 1, 4).selectExpr("id % 500 as page_id", "hex(id % 500) as body")
+    pages.write.format(file_format).save(folder)
+    landed = spark.read.format(file_format).schema(pages.schema).load([folder] * times_listed)
+    distinct = distinct_documents(landed, "page_id")
+    assert_rows(distinct, [(number, f"{number:X}") for number in range(500)])
+    assert "hashpartitioning" not in physical_plan(distinct)
