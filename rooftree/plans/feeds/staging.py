@@ -22,7 +22,7 @@ from rooftree.operators.flatten import (
     spread_leaves,
     widen_leaves,
 )
-from rooftree.operators.joins import attach, missing_records
+from rooftree.operators.joins import attach, missing_records, new_records
 from rooftree.operators.keys import assign_consecutive_keys, max_key
 from rooftree.plans.feeds.crawls import CRAWL, PAGE, CrawlAudit, landed_crawls, pages_of
 from rooftree.plans.warehouse.job import Warehouse
@@ -39,6 +39,9 @@ BOOKKEEPING = (
     *DELIVERY_COLUMNS, *PAGE, "page_id", "list_pos", "leaf_count", "run_label", "write_id", "reason", "extracted_rows"
 )
 
+# What tells the rows of one run apart, in the order of extraction.
+_PLACE = ["search_id", "page_no", "list_pos"]
+
 # Leaves that only rentals have.
 _TENANCY_LEAVES = {"rentperweek", "maxtenants", "petsokay", "smokersokay", "availablefrom", "idealtenant", "whiteware"}
 
@@ -116,7 +119,7 @@ def ingest_feed(
     The result has at least the `leaves` whose name matches a pattern. The known ones, and those in `leaf_types`, keep
     their type; any other has the type that holds all its values. A dry run returns the rows and leaves the store alone.
     """
-    draft, table = store.draft(), LeafTable(f"{feed}_latest", ["search_id", "page_no", "list_pos"])
+    draft, table = store.draft(), LeafTable(f"{feed}_latest", _PLACE)
     declared = {**FEED_LEAF_TYPES.get(feed, {}), **(leaf_types or {})}
     with scratch_space(store.spark):
         audit = CrawlAudit.with_listings(_pages_since_staged(pages.where(F.col("feed") == feed), draft, feed))
@@ -137,7 +140,7 @@ def as_one_run(latest: DataFrame, run: datetime | None, last_row_id: int = 0) ->
     A search whose newest crawl is held back takes part with its last complete one, so its listings stay open.
     """
     stamped = latest.withColumns({RUN: F.lit(run).cast("timestamp"), "landed_at": F.lit(datetime.now(UTC))})
-    return assign_consecutive_keys(stamped, "row_id", ["search_id", "page_no", "list_pos"], last_row_id)
+    return assign_consecutive_keys(stamped, "row_id", _PLACE, last_row_id)
 
 
 def load_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -158,7 +161,8 @@ def land_run(latest: DataFrame, folder: str) -> datetime | None:
     """Land the rows of `ingest_feed` for loads that run separately, and return the run's time.
 
     The rows go to `<folder>/rental_staging` as one run, and then its manifest to `<folder>/run_manifests`.
-    Neither is landed twice. A leaf of another type than in earlier runs goes to a side column, which readers merge.
+    Neither is landed twice, and after an attempt that broke off the rest of the rows follow, so a manifest never
+    vouches for part of a run. A leaf of another type than in earlier runs goes to a side column, which readers merge.
     """
     spark, run, staging = latest.sparkSession, latest_run(latest), f"{folder}/rental_staging"
 
@@ -168,8 +172,10 @@ def land_run(latest: DataFrame, folder: str) -> datetime | None:
     if run is None or not rows_of_runs(landed("run_manifests"), run).isEmpty():
         return run
     earlier = landed("rental_staging")
-    if rows_of_runs(earlier, run).isEmpty():
-        rows = as_one_run(latest, run, max_key(earlier, "row_id"))
+    begun = rows_of_runs(earlier, run)
+    missing = latest if begun.isEmpty() else new_records(latest, begun, _PLACE)
+    if not missing.isEmpty():
+        rows = as_one_run(missing, run, max_key(earlier, "row_id"))
         if Folder(spark, staging).names():
             rows = align_leaves(rows, types_of(landed_schema(spark, "rental_staging", staging)))
         rows.write.mode("append").parquet(staging)

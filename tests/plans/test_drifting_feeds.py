@@ -5,7 +5,7 @@ import pytest
 from rooftree.cli import main
 from rooftree.operators.flatten import LeafNameError
 from rooftree.plans.feeds.archive import archive_crawls, column_figures, feed_archive, read_archive
-from rooftree.plans.feeds.staging import ingest_feed, land_run
+from rooftree.plans.feeds.staging import as_one_run, ingest_feed, land_run
 from rooftree.plans.normalised.model import build_normalised_model
 from rooftree.sources.landing import read_landed
 from rooftree.sources.store import TableStore
@@ -109,3 +109,15 @@ def test_landed_runs_keep_a_leaf_whose_type_changes(spark, tmp_path):
         staging.select("unit", "size", "bedrooms", "leaf_string_bedrooms"),
         [("12", 1.0, 2, None), ("12B", 1.5, None, "3+"), ("13", 2.0, 4, None)],
     )
+
+
+@pytest.mark.parametrize("survivors", ["listingid = 8", "true"])
+def test_a_run_whose_landing_broke_off_is_completed_before_its_manifest_lands(spark, store, tmp_path, survivors):
+    pages = table(spark, "listing_pages", [page(1, 0, [listing(7), listing(8), listing(9, Unit="12B")])])
+    latest, staging = ingest_feed(pages, store, "rental"), str(tmp_path / "rental_staging")
+    as_one_run(latest, at(0, 5)).where(survivors).write.parquet(staging)
+
+    land_run(latest, str(tmp_path))
+    landed = read_landed(spark, "rental_staging", staging)
+    assert_rows(landed.select("listingid", "unit"), [(7, None), (8, None), (9, "12B")])
+    assert_rows(read_landed(spark, "run_manifests", str(tmp_path / "run_manifests")), [(at(0, 5), 3)])
