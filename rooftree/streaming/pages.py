@@ -17,7 +17,7 @@ from rooftree.plans.rates.extract import CONTAINER_CLASS, rates_by_offer
 from rooftree.runtime import in_parallel, written
 from rooftree.schemas import RUN
 from rooftree.sources.store import Draft, TableStore
-from rooftree.streaming.sink import LABEL, absorb, labels_of, start_folding
+from rooftree.streaming.sink import LABEL, absorb, append_runs, labels_of, read_runs, start_folding
 
 RATES = "streamed_rates"
 RECORDS = "listing_records"
@@ -37,14 +37,14 @@ def append_rates(pages: DataFrame, store: TableStore, every: str | None = None)
 
     def fold(draft: Draft, batch: DataFrame) -> None:
         distinct = first_per_key(batch, ["page_id", "row_no"], ["page_id"])
-        draft.append(RATES, _unseen_pages(draft, RATES, distinct, labels_of(batch)).hint("rebalance", LABEL), [LABEL])
+        append_runs(draft, RATES, _unseen_pages(draft, RATES, distinct, labels_of(batch)).hint("rebalance", LABEL))
 
     return start_folding(offers, store, RATES, fold, every)
 
 
 def _unseen_pages(draft: Draft, table: str, rows: DataFrame, labels: list[str]) -> DataFrame:
     """The rows of those pages that a table's partitions for some runs lack."""
-    taken = draft.read(table, rows.select("page_id", LABEL).schema).where(F.col(LABEL).isin(labels))
+    taken = read_runs(draft, table, labels, rows.select("page_id", LABEL).schema)
     return rows.join(taken.select("page_id"), "page_id", "left_anti")
 
 
@@ -69,7 +69,7 @@ def append_listing_records(pages: DataFrame, store: TableStore, every: str | Non
             store.spark,
             partial(draft.append, RECORDS, records, ["feed", LABEL]),
             partial(draft.append, PAGE_QUARANTINE, fresh.dropna(subset="fault").select("page_id", *PAGE, "fault.*")),
-            partial(draft.append, _TAKEN_PAGES, fresh.select("page_id", LABEL), [LABEL]),
+            partial(append_runs, draft, _TAKEN_PAGES, fresh.select("page_id", LABEL)),
         )
 
     return start_folding(parsed, store, RECORDS, fold, every)
@@ -84,7 +84,7 @@ def track_crawls(pages: DataFrame, store: TableStore, every: str | None = None)
         crawls = summarise_crawls(page_numbers(touched.rows))
         progress = crawls.select(*CRAWL, "expected_pages", "landed_pages", "replies", "completed_at", label)
         draft.replace_partitions(PROGRESS, progress, LABEL, touched.labels)
-        complete = draft.read(PROGRESS).where(F.col(LABEL).isin(touched.labels)).dropna(subset="completed_at")
+        complete = read_runs(draft, PROGRESS, touched.labels).dropna(subset="completed_at")
         draft.replace_partitions(MARKERS, complete.select(*CRAWL, "completed_at", LABEL), LABEL, touched.labels)
 
     return start_folding(parse_pages(pages).select(*REPLY_FACTS, label), store, PROGRESS, fold, every)

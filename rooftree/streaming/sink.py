@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rooftree.operators.calendar import MAX_RUNS
 from rooftree.runtime import collect_few, scratch_space, written
-from rooftree.sources.store import Draft, TableStore
+from rooftree.sources.store import Draft, Release, TableStore
 
 LABEL = "run_label"
 
@@ -62,6 +63,20 @@ def labels_of(batch: DataFrame) -> list[str]:
     return sorted(label for (label,) in collect_few(batch.select(LABEL).distinct(), MAX_RUNS, "runs"))
 
 
+def read_runs(release: Release, table: str, labels: Collection[str], if_absent: StructType | None = None) -> DataFrame:
+    """Some runs of a table that is kept run by run. Unlike a filter, this doesn't list the folders of the others."""
+    if table not in release:
+        return release.read(table, if_absent)
+    wanted = {f"{LABEL}={label}" for label in labels}
+    folders = [folder for folder in release.folders(table) if unquote(folder.rpartition("/")[2]) in wanted]
+    return release.read_folders(table, folders)
+
+
+def append_runs(draft: Draft, table: str, rows: DataFrame) -> None:
+    """Add rows to a table for `read_runs`, and leave its stored ones as they are."""
+    draft.replace_partitions(table, rows, LABEL, values=())
+
+
 class Touched(NamedTuple):
     """The run `labels` that a batch had rows for, and all `rows` of these runs so far."""
 
@@ -76,7 +91,6 @@ def absorb(draft: Draft, table: str, batch: DataFrame, reduce: Callable[[DataFra
     and state of any size can wait for late rows without sitting in executor memory.
     """
     labels = labels_of(batch)
-    is_touched = F.col(LABEL).isin(labels)
-    stored = draft.read(table, batch.schema).where(is_touched)
+    stored = read_runs(draft, table, labels, batch.schema)
     draft.replace_partitions(table, reduce(stored.unionByName(batch)), LABEL, labels)
-    return Touched(labels, draft.read(table).where(is_touched))
+    return Touched(labels, read_runs(draft, table, labels))

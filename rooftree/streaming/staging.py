@@ -18,7 +18,7 @@ from rooftree.plans.warehouse.snapshots import LISTING_ID
 from rooftree.schemas import AGENCY, PHOTO_LEAVES, RENTAL_PHOTO, RUN
 from rooftree.sources.parts import in_key_order
 from rooftree.sources.store import Draft, TableStore
-from rooftree.streaming.sink import LABEL, absorb, start_folding
+from rooftree.streaming.sink import LABEL, absorb, read_runs, start_folding
 
 NEW_PHOTOS = "new_photos"
 ALERTS = "rent_alerts"
@@ -81,7 +81,7 @@ def raise_rent_alerts(staging: DataFrame, store: TableStore, every: str | None =
     def fold(draft: Draft, batch: DataFrame) -> None:
         touched = absorb(draft, _OBSERVATIONS, batch, lambda rows: first_per_key(rows, [LISTING_ID, RUN], ["row_id"]))
         affected = [label for label in draft.partitions(_OBSERVATIONS) if touched.labels and label >= touched.labels[0]]
-        recent = draft.read(_OBSERVATIONS).where(F.col(LABEL).isin(affected))
+        recent = read_runs(draft, _OBSERVATIONS, affected)
         alerts = rent_alerts(recent.unionByName(_last_rents_before(draft, affected[0], recent)) if affected else recent)
         draft.replace_partitions(ALERTS, alerts, LABEL, affected)
 
@@ -97,15 +97,18 @@ def _last_rents_before(draft: Draft, label: str, recent: DataFrame) -> DataFrame
     def newest(observations: DataFrame) -> DataFrame:
         return first_per_key(observations, [LISTING_ID], [F.desc(RUN)])
 
+    def observed(since: str, before: str) -> DataFrame:
+        runs = [run for run in draft.partitions(_OBSERVATIONS) if since <= run < before]
+        return read_runs(draft, _OBSERVATIONS, runs)
+
     reached = draft.notes.get(_LAST_RENTS_NOTE, "")
-    observations = draft.read(_OBSERVATIONS)
-    passed = observations.where((F.col(LABEL) >= min(label, reached)) & (F.col(LABEL) < max(label, reached)))
     if label != reached:
+        passed = observed(min(label, reached), max(label, reached))
         older = draft.read(_LAST_RENTS, passed.schema).where(F.col(LABEL) < min(label, reached))
         draft.replace(_LAST_RENTS, newest(older.unionByName(passed)))
         draft.notes[_LAST_RENTS_NOTE] = max(label, reached)
     if label < reached:
-        return newest(children_of(observations.where(F.col(LABEL) < label), recent.select(LISTING_ID)))
+        return newest(children_of(observed("", label), recent.select(LISTING_ID)))
     return draft.read(_LAST_RENTS)
 
 

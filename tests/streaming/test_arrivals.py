@@ -9,6 +9,7 @@ from rooftree.plans.warehouse.job import Warehouse
 from rooftree.plans.warehouse.snapshots import run_manifests
 from rooftree.sources.data_folder import read_table
 from rooftree.sources.landing import stream_landed
+from rooftree.sources.store import Release
 from rooftree.streaming.pages import (
     MARKERS,
     PAGE_QUARANTINE,
@@ -169,3 +170,27 @@ def test_hourly_supply_counts_late_rows_and_no_copies(land, store):
     for rows in ([first, later_hour], [first, staged(3, 0.5, 7, agency_id=3, rentperweek=500.0)]):
         track_hourly_supply(land("rental_staging", *rows), store).awaitTermination()
     assert_rows(store.read(SUPPLY).drop(LABEL), [(at(0), 3, 2, 1, 450.0, 400.0), (at(1), None, 1, 1, None, None)])
+
+
+@pytest.mark.parametrize(
+    ("start", "source", "row_of_hour"),
+    [
+        (append_rates, "rate_pages", lambda hour: rate_page(hour, [["Bank", "Fixed", *"5678"]], hour)),
+        (append_listing_records, "listing_pages", lambda hour: page(hour, hour, [listing(7)])),
+        (track_crawls, "listing_pages", lambda hour: page(hour, hour, [listing(7)])),
+        (track_hourly_supply, "rental_staging", lambda hour: staged(hour, hour, 7)),
+    ],
+)
+def test_a_batch_does_not_even_list_the_folders_of_other_runs(land, store, monkeypatch, start, source, row_of_hour):
+    start(land(source, row_of_hour(0)), store).awaitTermination()
+    before = store.current()
+    listed, read_folders = set(), Release.read_folders
+
+    def noting_folders(release, name, folders):
+        listed.update(folders)
+        return read_folders(release, name, folders)
+
+    monkeypatch.setattr(Release, "read_folders", noting_folders)
+    start(land(source, row_of_hour(1)), store).awaitTermination()
+    assert store.current().number > before.number
+    assert listed.isdisjoint(folder for name in before.table_names for folder in before.folders(name))
