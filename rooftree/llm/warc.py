@@ -26,16 +26,8 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.documents import whole_text
 from rooftree.llm.tasks import Columns, each_row, in_columns, map_batches, open_folder
-from rooftree.llm.warc_records import (
-    PAGE_ID,
-    Record,
-    hex_digest,
-    info_record,
-    read_records,
-    response_record,
-    revisit_record,
-)
-from rooftree.operators.joins import attach
+from rooftree.llm.warc_records import Record, hex_digest, info_record, read_records, response_record, revisit_record
+from rooftree.operators.joins import attach, new_records
 from rooftree.runtime import written
 from rooftree.sources.files import Folder
 
@@ -45,7 +37,7 @@ MIN_REVISIT_BYTES = 1000
 _MANIFEST = "file string, n_records long, n_revisits long, n_bytes long"
 _HEADERS = """
     file string, record_no long, record_type string, record_id string, page_id long, url string, date string,
-    payload_digest string, payload_bytes long, payload_check long
+    refers_to_id string, payload_digest string, payload_bytes long, payload_check long
 """
 _CAPTURES = ("response", "revisit")
 
@@ -73,11 +65,12 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) -> DataFrame:
-    """The responses and revisits of a folder: of its manifest, or else of all its `.warc` and `.warc.gz` files.
+    """The responses and revisits of all `.warc` and `.warc.gz` files in and below a folder.
 
-    Each has `file`, `record_no`, `record_type`, `record_id`, `page_id`, `url`, `date` and `payload_digest`, which is
-    SHA-1 in hex. `payload`, `payload_bytes` and `payload_check`, a second hash, are null for a revisit until
-    `resolve_revisits` fills them. A file that is cut off or malformed raises an error that names it.
+    Where a folder has a manifest, only the files that it lists count. Each record has `file`, `record_no`,
+    `record_type`, `record_id`, `page_id`, `url`, `date`, `refers_to_id` and `payload_digest`, which is SHA-1 in hex.
+    `payload`, `payload_bytes` and `payload_check`, a second hash, are null for a revisit until `resolve_revisits` fills
+    them. A file that is cut off or malformed raises an error that names it.
     """
     schema = f"{_HEADERS}, payload binary" if payloads else _HEADERS
     files = _files(spark, folder)
@@ -88,12 +81,13 @@ def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) ->
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of the response with its digest, and that one's page id as `refers_to`.
 
-    Of several such responses, the one with the greatest page id counts. A revisit whose response is in none of the
-    records keeps its nulls, and `is_resolved` is false.
+    A revisit that names one of the responses takes its digest from there. Of several responses with a digest, the one
+    with the greatest page id counts. A revisit whose response is in none of the records keeps its nulls, and
+    `is_resolved` is false.
     """
     filled = [name for name in ("payload_bytes", "payload_check", "payload") if name in records.columns]
-    records = written(records)
-    responses, revisits = (records.where(F.col("record_type") == kind) for kind in _CAPTURES)
+    records = _with_named_digests(written(records))
+    responses, revisits = _by_type(records)
     revisited = _originals(records).where("n_records > n_responses")
     originals = written(revisited.select("original.file", "original.record_no"))
     found = responses.join(originals, originals.columns, "left_semi").select(
@@ -110,10 +104,13 @@ def deduplicate_archives(
 
     Of the responses with one payload, that with the greatest page id stays; a null id is the least, and the later date
     breaks a tie. The others become revisits with new headers, and revisits that were there are pointed at it too.
-    Unequal payloads that share a SHA-1 all stay. Other records keep their order and their ids, and every file gets
-    a new `warcinfo`. Returns the manifest of `target`, which must have none yet; `source` is not changed.
+    Unequal payloads that share a SHA-1 all stay. Other records keep their order and their ids; those that follow a
+    replaced record and name it, such as its request, name the revisit. Every file gets a new `warcinfo`.
+
+    Crawls in subfolders of `source` are deduplicated against each other. Returns the manifest of `target`, which must
+    have none yet; `source` is not changed.
     """
-    headers = written(read_archives(spark, source, payloads=False))
+    headers = _with_named_digests(written(read_archives(spark, source, payloads=False)))
     shared = _originals(headers).where(f"n_records > 1 and is_one_payload and payload_bytes >= {min_bytes}")
     revisits = attach(headers, shared.select("payload_digest", "original"), ["payload_digest"], "inner")
     revisits = revisits.where("file != original.file or record_no != original.record_no")
@@ -125,6 +122,21 @@ def deduplicate_archives(
     return _commit(plan.sortWithinPartitions("file", "record_no"), rewrite, target)
 
 
+def _by_type(records: DataFrame) -> list[DataFrame]:
+    return [records.where(F.col("record_type") == kind) for kind in _CAPTURES]
+
+
+def _with_named_digests(records: DataFrame) -> DataFrame:
+    """Give each revisit the digest of the response that it names. Its own may be absent, or of another algorithm."""
+    responses, revisits = _by_type(records)
+    if revisits.isEmpty():
+        return records
+    named = responses.groupBy(F.col("record_id").alias("refers_to_id")).agg(F.max("payload_digest").alias("named"))
+    linked = attach(revisits, named.dropna(), ["refers_to_id"])
+    linked = linked.withColumn("payload_digest", F.coalesce("named", "payload_digest")).drop("named")
+    return responses.unionByName(written(linked))
+
+
 def _originals(records: DataFrame) -> DataFrame:
     """Per digest, the `original` among its responses. Each map task sends one row for it, however common it is."""
     is_response = F.col("record_type") == "response"
@@ -139,10 +151,18 @@ def _originals(records: DataFrame) -> DataFrame:
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    if "manifest" in Folder(spark, folder):
+    """Each archive `file` that counts, by its path from the folder."""
+    root = Folder(spark, folder)
+    if "manifest" in root:
         return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").select("file")
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return found.select(F.substring_index("path", "/", -1).alias("file"))
+
+    entries = spark.read.load(folder, "parquet", _MANIFEST, pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    entry_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    home = F.regexp_extract(entry_path, "(.*/)manifest/[^/]+$", 1)
+    listed = entries.where(home != "").select(F.concat(home, "file").alias("path"), home.alias("home"))
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    others = new_records(found.select("path", F.regexp_extract("path", ".*/", 0).alias("home")), listed, ["home"])
+    return written(listed.union(others).select(F.substr("path", F.lit(len(root.uri.rstrip("/")) + 2)).alias("file")))
 
 
 def _commit(rows: DataFrame, write: partial[Iterator[dict[str, Any]]], folder: str) -> DataFrame:
@@ -202,13 +222,13 @@ def _read_captures(uri: str, payloads: bool, batches: Iterator[pa.RecordBatch])
 
 
 def _described(record: Record, with_payload: bool) -> dict[str, Any]:
-    page_id = record.get(PAGE_ID)
     row = {
         "record_type": record.get("WARC-Type"),
         "record_id": record.get("WARC-Record-ID"),
-        "page_id": int(page_id) if page_id else None,
+        "page_id": record.page_id,
         "url": record.get("WARC-Target-URI"),
         "date": record.get("WARC-Date"),
+        "refers_to_id": record.get("WARC-Refers-To"),
     }
     if row["record_type"] == "revisit":
         unknown = dict.fromkeys(["payload", "payload_bytes", "payload_check"])
@@ -232,10 +252,13 @@ def _rewrite_files(
 
 def _with_revisits(records: Iterator[Record], plan: Iterator[dict[str, Any]]) -> Iterator[Record]:
     """A file's records but for its `warcinfo`, with revisits at the ascending places that the plan names."""
-    due = next(plan, None)
+    due, last_replaced = next(plan, None), {}
     for number, record in enumerate(records):
         if due and due["record_no"] == number:
-            yield revisit_record(record, due["record_id"], due["url"], due["date"])
-            due = next(plan, None)
-        elif record.get("WARC-Type") != "warcinfo":
+            revisit = revisit_record(record, due["record_id"], due["url"], due["date"])
+            due, last_replaced = next(plan, None), {record.get("WARC-Record-ID"): revisit.get("WARC-Record-ID")}
+            yield revisit
+        elif record.get("WARC-Type") in _CAPTURES:
             yield record
+        elif record.get("WARC-Type") != "warcinfo":
+            yield record.relinked(last_replaced)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,6 +20,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 NO_URL = "about:blank"
 
 _BLANK_LINE = b"\r\n\r\n"
+# Some servers end their header lines with a bare line feed.
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
+# Header bytes that are no UTF-8 pass through a rewrite unchanged.
+_RAW_BYTES = "surrogateescape"
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _GZIP_LEVEL = 3
 
@@ -31,8 +36,15 @@ class Record:
     block: bytes
 
     def get(self, name: str) -> str | None:
-        """A field's value, whatever the case of its name."""
-        return self._values.get(name.lower())
+        """A field's value, whatever the case of its name. Bytes that are no UTF-8 read as U+FFFD."""
+        value = self._values.get(name.lower())
+        return value if value is None or value.isascii() else value.encode(errors=_RAW_BYTES).decode(errors="replace")
+
+    @property
+    def page_id(self) -> int | None:
+        """The page's id, unless it is no 64-bit integer: other crawlers use the same field for ids of their own."""
+        text = self.get(PAGE_ID) or ""
+        return int(text) if re.fullmatch("-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
 
     @cached_property
     def _values(self) -> dict[str, str]:
@@ -40,10 +52,10 @@ class Record:
 
     def split(self) -> tuple[bytes, bytes]:
         """The block as its HTTP head, if it has one, and its payload as stored."""
-        if not (self.get("Content-Type") or "").startswith("application/http"):
+        if not (self.get("Content-Type") or "").lower().startswith("application/http"):
             return b"", self.block
-        head, blank_line, payload = self.block.partition(_BLANK_LINE)
-        return head + blank_line, payload
+        end = found.end() if (found := _END_OF_HTTP_HEAD.search(self.block)) else len(self.block)
+        return self.block[:end], self.block[end:]
 
     def with_fields(self, changes: Mapping[str, str | None]) -> Record:
         """The record with some fields set, or taken out where their value is None."""
@@ -51,10 +63,14 @@ class Record:
         kept = [field for field in self.fields if field[0].lower() not in replaced]
         return Record([*kept, *((name, value) for name, value in changes.items() if value is not None)], self.block)
 
+    def relinked(self, new_ids: Mapping[str | None, str | None]) -> Record:
+        """The record with its references to some others changed to their new ids."""
+        return Record([(name, new_ids.get(value) or value) for name, value in self.fields], self.block)
+
     def compressed(self, info_id: str | None = None) -> bytes:
         """The record as a gzip member of its own, to which readers can seek, for the file that `info_id` opens."""
         fields = self.with_fields({"WARC-Warcinfo-ID": info_id, "Content-Length": str(len(self.block))}).fields
-        head = "\r\n".join(["WARC/1.1", *map(": ".join, fields)]).encode()
+        head = "\r\n".join(["WARC/1.1", *map(": ".join, fields)]).encode(errors=_RAW_BYTES)
         return zlib.compress(b"".join([head, _BLANK_LINE, self.block, _BLANK_LINE]), _GZIP_LEVEL, wbits=31)
 
 
@@ -66,7 +82,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         if not line.startswith(b"WARC/"):
             raise ValueError(f"Expected a WARC record, not {line[:40]!r}")
         fields = []
-        while text := stream.readline().decode(errors="replace").rstrip("\r\n"):
+        while text := stream.readline().decode(errors=_RAW_BYTES).rstrip("\r\n"):
             if text[0] in " \t" and fields:
                 fields[-1] = fields[-1][0], f"{fields[-1][1]} {text.strip()}".lstrip()
             else:
@@ -136,7 +152,7 @@ def revisit_record(capture: Record, original_id: str, original_url: str, origina
     fields = {
         "WARC-Type": "revisit",
         "WARC-Record-ID": _new_id(),
-        "WARC-Profile": REVISIT_PROFILE,
+        "WARC-Profile": capture.get("WARC-Profile") or REVISIT_PROFILE,
         "WARC-Refers-To": original_id,
         "WARC-Refers-To-Target-URI": original_url,
         "WARC-Refers-To-Date": original_date,

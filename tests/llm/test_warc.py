@@ -132,6 +132,65 @@ def test_archives_of_another_crawler_have_their_revisits_pointed_at_the_response
     assert_rows(restored.select(F.right("url", F.lit(1)), "payload", "is_resolved"), expected)
 
 
+def test_revisits_without_a_sha1_follow_the_record_that_they_name(spark, tmp_path):
+    head, body, source = b"HTTP/1.1 200 OK\r\n\r\n", b"x" * 1000, tmp_path / "source"
+    source.mkdir()
+    unmodified = "http://netpreserve.org/warc/1.0/revisit/server-not-modified"
+    other_digest = f"warc-payload-digest: sha256:{hashlib.sha256(body).hexdigest()}"
+    records = [
+        foreign_record("response", 1, head + body),
+        foreign_record("metadata", 2, b"via: seed", "warc-concurrent-to: <urn:x:1>"),
+        foreign_record("revisit", 3, head, other_digest, "warc-refers-to: <urn:x:1>"),
+        foreign_record("revisit", 4, b"", f"warc-profile: {unmodified}", "warc-refers-to: <urn:x:1>"),
+        foreign_record("revisit", 5, b"", "warc-refers-to: <urn:x:elsewhere>"),
+        foreign_record("response", 6, head + body),
+    ]
+    (source / "crawl.warc").write_bytes(b"".join(records))
+
+    deduplicate_archives(spark, str(source), str(tmp_path / "target"))
+    [path] = (tmp_path / "target").glob("*.gz")
+    _, first, metadata, third, fourth, _, _ = (fields for fields, _ in parsed(path))
+    assert metadata["warc-concurrent-to"] == first["WARC-Record-ID"]
+    assert {fields["WARC-Refers-To"] for fields in (first, third, fourth)} == {"<urn:x:6>"}
+    assert fourth["WARC-Profile"] == unmodified
+    for folder in (source, tmp_path / "target"):
+        restored = resolve_revisits(read_archives(spark, str(folder))).select(F.right("url", F.lit(1)), "payload")
+        assert_rows(restored, [("1", body), ("3", body), ("4", body), ("5", None), ("6", body)])
+
+
+def test_crawls_in_subfolders_are_deduplicated_against_each_other(spark, tmp_path):
+    html, crawls = "x" * 1000, tmp_path / "crawls"
+    for page_id, day in enumerate(["day=1", "day 2+3%"]):
+        write_archives(frame(spark, [(page_id, None, html)], PAGES), str(crawls / day))
+    (crawls / "day 2+3%" / "unlisted.warc.gz").write_bytes(b"made-up remains of a failed task")
+    (crawls / "segments" / "7").mkdir(parents=True)
+    foreign = foreign_record("response", 1, b"HTTP/1.1 200 OK\r\n\r\n" + html.encode())
+    (crawls / "segments" / "7" / "a.warc").write_bytes(foreign)
+
+    deduplicate_archives(spark, str(crawls), str(tmp_path / "target"))
+    restored = resolve_revisits(read_archives(spark, str(tmp_path / "target")))
+    assert_rows(restored.select("page_id", "refers_to"), [(0, 1), (1, None), (None, 1)])
+
+
+def test_odd_headers_cost_no_payload_and_are_copied_byte_for_byte(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    records = [
+        foreign_record("response", 1, b"HTTP/1.0 200 OK\nServer: old\n\none\r\n\r\n", "WARC-Page-ID: 5f0c-made-up"),
+        foreign_record("response", 2, b"HTTP/1.1 200 OK\r\n\r\ntwo\n\n", f"WARC-Page-ID: {2**63}"),
+    ]
+    content = b"".join(records).replace(b"application/http", b"Application/HTTP").replace(b"org/2", b"org/caf\xe9")
+    (source / "odd.warc").write_bytes(content)
+
+    deduplicate_archives(spark, str(source), str(tmp_path / "target"))
+    [path] = (tmp_path / "target").glob("*.gz")
+    assert b"org/caf\xe9\r\n" in gzip.decompress(path.read_bytes())
+    assert_rows(
+        read_archives(spark, str(tmp_path / "target")).select("page_id", "url", "payload"),
+        [(None, "http://example.org/1", b"one\r\n\r\n"), (None, "http://example.org/caf\ufffd", b"two\n\n")],
+    )
+
+
 def test_a_file_that_is_cut_off_is_named(spark, tmp_path):
     (tmp_path / "short.warc").write_bytes(foreign_record("response", 1, b"HTTP/1.1 200 OK\r\n\r\nsome text")[:-9])
     with pytest.raises(PySparkException, match="short.warc"):
