@@ -5,6 +5,7 @@ Documents are assessed one by one inside their scan, with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rooftree.llm.documents import whole_text
-from rooftree.llm.ragged import Ragged, ranges
+from rooftree.llm.ragged import Ragged, offsets_of, ranges
 from rooftree.llm.tasks import Columns, with_computed
 from rooftree.llm.words import Words, find_words, is_space
 
@@ -32,11 +33,16 @@ MENU_ENTRIES = (
     "(next|previous)( page)?", "back to top", "skip to (main )?content", "(read|learn|show) more", "click here",
     "share( this)?", r"page \d+ of \d+",
 )
-# Phrases of legal, consent and promotional notices.
+# Phrases of legal, consent and promotional notices in English, German, French, Spanish, Portuguese and Italian.
 NOTICE_PHRASES = (
     "all rights reserved", r"copyright (\(c\)|©|\d{4})", r"© ?\d{4}", "licen[cs]ed under", "spdx-license-identifier",
     "terms of (use|service)", "(privacy|cookie) policy", "(uses?|accept|of) cookies", "enable javascript",
     "subscribe to our", "follow us on", "lorem ipsum",
+    "alle rechte vorbehalten", "datenschutzerklärung", "verwende[nt] cookies",
+    "tous droits réservés", "politique de confidentialité", "utilis(e|ons) des cookies",
+    "todos los derechos reservados", "política de privacidad", "utiliza(mos)? cookies",
+    "todos os direitos reservados",
+    "tutti i diritti riservati", "informativa sulla privacy",
 )
 
 _VERDICT = """
@@ -56,6 +62,12 @@ class QualityRules:
 
     # A line is a fragment if more than this share of it follows its last full sentence.
     max_unfinished_share: float = 0.5
+    # Hard-wrapped lines have so many characters, and with the next word would fill this share of the next line.
+    min_wrapped_chars: int = 28
+    max_wrapped_chars: int = 132
+    min_wrapped_fill: float = 0.8
+    # Full lines that hold more words than this without a sentence's end are a list, not prose.
+    max_sentence_words: int = 100
     # A line is noise if it has `min_marks` symbols and exclamation marks, and more than this many per word.
     min_marks: int = 4
     max_marks_per_word: float = 0.5
@@ -65,6 +77,8 @@ class QualityRules:
     max_notice_words: int = 40
     # A shorter line, such as "Yes.", may come twice.
     min_repeated_line_words: int = 4
+    # Regular expressions, matched in any case.
+    notice_phrases: Sequence[str] = NOTICE_PHRASES
 
 
 def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
@@ -72,7 +86,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules(), text: str
 
     Lines end at line feeds. A line with a word is removed if it breaks a rule of
 
-    - punctuation: most of it is no finished sentence, or is thick with symbols and exclamation marks;
+    - punctuation: it is thick with symbols and exclamation marks, or most of it is no finished sentence, unless it is
+      a full line of hard-wrapped prose whose sentence ends further down;
     - navigation: it is a menu, a breadcrumb trail or a lone link;
     - boilerplate: it is a short notice, or repeats an earlier line of the document.
 
@@ -104,11 +119,15 @@ def _assess(rules: QualityRules, texts: pa.Array) -> Columns:
         return Ragged(line_values, first_lines).sums()
 
     marks = line_symbols + line_bytes.count(data == ord("!"))
-    breaches = {
-        "punctuation": _badly_punctuated(rules, lines, line_words, marks),
-        "navigation": _is_navigation(rules, lines, line_words),
-        "boilerplate": _is_boilerplate(rules, lines, line_words, repeated),
-    }
+    noisy = (marks >= rules.min_marks) & (marks > rules.max_marks_per_word * line_words)
+    navigation = _is_navigation(rules, lines, line_words)
+    boilerplate = _is_boilerplate(rules, lines, line_words, repeated)
+    unfinished = _unfinished_bytes(lines)
+    wraps = _wraps(rules, words, line_chars, first_lines, ~(noisy | navigation | boilerplate))
+    runs_on = _runs_on(rules, wraps, unfinished < line_bytes.lengths, line_words)
+    fragment = (unfinished > rules.max_unfinished_share * line_bytes.lengths) & ~runs_on
+    punctuation = (line_words > 0) & (noisy | fragment)
+    breaches = {"punctuation": punctuation, "navigation": navigation, "boilerplate": boilerplate}
     removed = reduce(np.logical_or, breaches.values())
     remaining = lines_by_text.where(~removed)
 
@@ -134,11 +153,33 @@ def _matches(lines: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(lines, pattern, ignore_case=True).to_numpy(zero_copy_only=False)
 
 
-def _badly_punctuated(rules: QualityRules, lines: pa.Array, n_words: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    noisy = (marks >= rules.min_marks) & (marks > rules.max_marks_per_word * n_words)
+def _unfinished_bytes(lines: pa.Array) -> np.ndarray:
+    """How much of each line follows its last full sentence."""
     open_ended = pc.if_else(_matches(lines, rf"({SENTENCE_END}|:)\s*$"), "", lines)
-    unfinished = pc.binary_length(pc.replace_substring_regex(open_ended, f"^.*{SENTENCE_END}", "")).to_numpy()
-    return (n_words > 0) & (noisy | (unfinished > rules.max_unfinished_share * pc.binary_length(lines).to_numpy()))
+    return pc.binary_length(pc.replace_substring_regex(open_ended, f"^.*{SENTENCE_END}", "")).to_numpy()
+
+
+def _wraps(
+    rules: QualityRules, words: Words, word_chars: np.ndarray, first_lines: np.ndarray, is_prose: np.ndarray
+) -> np.ndarray:
+    """Which lines of prose were broken only for lack of room, and go on in the next one."""
+    n_words = np.diff(words.offsets)
+    widths = word_chars + n_words - 1
+    fits = is_prose & (n_words > 0) & (widths <= rules.max_wrapped_chars)
+    first_words = np.append(words.stops - words.starts, 0)[words.offsets[:-1]]
+    is_full = widths + 1 + np.roll(first_words, -1) >= rules.min_wrapped_fill * np.roll(widths, -1)
+    wraps = fits & np.roll(fits, -1) & is_full & (widths >= rules.min_wrapped_chars)
+    wraps[first_lines[1:] - 1] = False
+    return wraps
+
+
+def _runs_on(rules: QualityRules, wraps: np.ndarray, has_end: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Which wrapped lines belong to a sentence of a likely length that ends on a later one."""
+    is_stop = has_end | ~wraps
+    stops, words_before = np.flatnonzero(is_stop), offsets_of(n_words)
+    words_between = words_before[stops] - words_before[np.append(0, stops[:-1] + 1)]
+    is_sentence = has_end[stops] & (words_between <= rules.max_sentence_words)
+    return wraps & np.append(is_sentence, False)[np.cumsum(is_stop)]
 
 
 def _is_navigation(rules: QualityRules, lines: pa.Array, n_words: np.ndarray) -> np.ndarray:
@@ -148,7 +189,8 @@ def _is_navigation(rules: QualityRules, lines: pa.Array, n_words: np.ndarray) ->
 
 
 def _is_boilerplate(rules: QualityRules, lines: pa.Array, n_words: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-    notice = (n_words <= rules.max_notice_words) & _matches(lines, "|".join(NOTICE_PHRASES))
+    has_phrase = bool(rules.notice_phrases) and _matches(lines, "|".join(rules.notice_phrases))
+    notice = (n_words <= rules.max_notice_words) & has_phrase
     return notice | (repeated & (n_words >= rules.min_repeated_line_words))
 
 

@@ -1,12 +1,13 @@
 """Quality rules against SQL, against a plain count and on lines made up for each rule."""
 
+import textwrap
 from collections import Counter
 
 import duckdb
 import pytest
 
 from rooftree.llm.duckdb_sql import QUALITY_MEASURES_SQL
-from rooftree.llm.quality import clean_lines
+from rooftree.llm.quality import QualityRules, clean_lines
 from rooftree.llm.queries import quality_verdicts
 from tests.compare import assert_rows, physical_plan, rows_of
 from tests.llm.corpus import frame, odd_documents, prose, records, sample_table, with_clashing_columns, words_of
@@ -56,6 +57,40 @@ def test_each_rule_removes_its_lines(spark, rule, lines):
     assert (row["clean_text"], row[f"n_{rule}_lines"], row["kept"]) == ("\n".join(good), 3, True)
 
 
+def wrapped(seed, width):
+    return textwrap.fill(" ".join(prose((seed, number), 8 + 5 * number) for number in range(6)), width)
+
+
+def test_hard_wrapped_prose_stays_whole(spark):
+    docs = [(width, f"{wrapped(1, width)}\n\n{wrapped(2, width)}\n{wrapped(3, width)}") for width in range(40, 121, 8)]
+    docs.append((0, wrapped(4, 72).replace("\n", "\r\n")))
+    result = clean_lines(frame(spark, docs)).select("doc_id", "clean_text", "kept")
+    assert_rows(result, [(*doc, True) for doc in docs])
+
+
+def test_fragments_beside_wrapped_prose_still_go(spark):
+    body, keywords = wrapped(1, 72), textwrap.wrap(prose("keywords", 200).rstrip("."), 72)[:-1]
+    cases = [
+        (f"A longer heading that has no end to it\n{body}", body),
+        (f"{body}\n{keywords[0]}\n{keywords[1]}", body),
+        (f"Buy now.\n{body}", f"Buy now.\n{body}"),
+        (f"{body}\n{keywords[0]}\nAll rights reserved.", body),
+        (f"{keywords[0]}\n\n{body}", f"\n{body}"),
+        ("\n".join([*keywords, "Buy now."]), "Buy now."),
+    ]
+    docs = frame(spark, [(number, text) for number, (text, _) in enumerate(cases)]).coalesce(1)
+    assert_rows(clean_lines(docs).select("doc_id", "clean_text"), [(n, clean) for n, (_, clean) in enumerate(cases)])
+
+
+def test_notices_in_other_languages_and_of_the_callers_own(spark):
+    body, notices = prose(1, 60), "Alle Rechte vorbehalten.\nTOUS DROITS RÉSERVÉS.\nEste sitio utiliza cookies."
+    docs = frame(spark, [(1, f"{body}\n{notices}\nSponsored post.")])
+    assert_rows(clean_lines(docs).select("clean_text"), [(f"{body}\nSponsored post.",)])
+    for phrases, rest in [(("sponsored post",), notices), ((), f"{notices}\nSponsored post.")]:
+        cleaned = clean_lines(docs, QualityRules(notice_phrases=phrases))
+        assert_rows(cleaned.select("clean_text"), [(f"{body}\n{rest}",)])
+
+
 def test_a_document_that_loses_too_much_is_rejected(spark):
     menu = " | ".join(prose("menu", 90).split())
     [row] = records(clean_lines(frame(spark, [(1, f"{prose(1, 60)}\n{menu}")])))
