@@ -16,7 +16,7 @@ from rooftree.operators.flatten import LEAF_PREFIX, widen_leaves
 from rooftree.operators.joins import attach
 from rooftree.plans.feeds.crawls import CrawlAudit, unread_pages
 from rooftree.plans.feeds.staging import distinct_listings, set_aside
-from rooftree.runtime import checkpointed, in_parallel, local_frame, scratch_space
+from rooftree.runtime import in_parallel, local_frame, scratch_space, written
 from rooftree.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from rooftree.sources.leaf_table import LeafTable
 from rooftree.sources.store import Release, TableStore
@@ -50,11 +50,11 @@ def archive_crawls(pages: DataFrame, store: TableStore, feed: str) -> Release:
 
     def add(crawls: DataFrame) -> None:
         listings = distinct_listings(audit, crawls).withColumn("run_label", run_label("run_ts"))
-        archive.append(draft, checkpointed(listings.select(*_ROW, "leaves")), {})
+        archive.append(draft, written(listings.select(*_ROW, "leaves")), {})
 
     with scratch_space(store.spark):
         audit = CrawlAudit.with_listings(unread_pages(pages, draft, feed, archive.name))
-        complete = audit.complete_crawls()
+        complete = written(audit.complete_crawls())
         in_parallel(
             store.spark,
             partial(add, complete),

@@ -16,7 +16,7 @@ from rooftree.operators.dedup import drop_copies, spread_documents
 from rooftree.operators.joins import attach, new_records
 from rooftree.operators.ordered import OrderedGroups, following
 from rooftree.plans.feeds.pages import explode_listings, parse_pages
-from rooftree.runtime import checkpointed, written
+from rooftree.runtime import written
 from rooftree.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from rooftree.sources.store import Release, TableStore
 
@@ -110,8 +110,9 @@ class CrawlAudit:
 
     @classmethod
     def _of_parsed(cls, parsed: DataFrame) -> CrawlAudit:
-        replies = checkpointed(drop_copies(parsed.drop("listings"), "page_id"))
-        return cls(parsed, replies, checkpointed(page_numbers(replies)))
+        # Written tables have a known size, so the many joins to these need no shuffle where they are small.
+        replies = written(drop_copies(parsed.drop("listings"), "page_id"))
+        return cls(parsed, replies, written(page_numbers(replies)))
 
     def counted_pages(self) -> DataFrame:
         """The one reply that stands for each page that a crawl needs."""
