@@ -276,6 +276,30 @@ def test_recall_against_aligning_all_pairs(spark, patchwork, options, least_reca
     assert len(expected) > 60 and found <= expected and len(found) >= least_recall * len(expected)
 
 
+@pytest.mark.parametrize("options", [{}, {"tile_words": 1500, "group_words": 500}], ids=["one tile", "many tiles"])
+def test_copies_that_share_only_common_seeds_meet_their_source_among_all_holders(spark, options):
+    middles, expected = [], []
+    for common, rare in [(12, 0), (10, 0), (9, 1), (30, 0), (42, 0)]:
+        words = prose((common, rare), 52 if common == 12 else 50).split()
+        crowd = [words[:common]] * 10
+        expected.append((len(middles) + 21, 25, 25 + len(words), len(middles) + 10, 25))
+        middles += [*crowd, words, *crowd, replaced(words, range(common + rare, len(words), 4))]
+    cut = remove_fuzzy_passages(frame(spark, framed(middles)), **options)
+    assert_rows(cut.selectExpr("doc_id", "inline(passages)").drop("identity"), expected)
+
+
+def test_no_passage_is_left_even_if_every_seed_is_common(spark, patchwork):
+    docs, expected = patchwork
+    found = records(remove_fuzzy_passages(frame(spark, docs), PassageRules(max_holders=1), tile_words=4000))
+    assert {row["doc_id"] for row in found if row["passages"]} == expected
+    for row in found:
+        for passage in row["passages"]:
+            words = words_of(row["text"])[passage["start"] : passage["stop"]]
+            edits = min(levenshtein(words, words_of(docs[passage["source_id"]][1])[passage["source_start"] :]))
+            assert passage["source_id"] < row["doc_id"] and len(words) >= 50
+            assert 1 - edits / len(words) >= passage["identity"] >= 0.8
+
+
 def test_identical_texts_repeat_the_first_whole(spark):
     docs = [*((doc_id, prose("same", 50)) for doc_id in (None, 4, 9)), (2, prose("brief", 49)), (3, prose("brief", 49))]
     cut = remove_fuzzy_passages(frame(spark, docs)).selectExpr("doc_id", "clean_text", "inline(passages)")
