@@ -13,7 +13,7 @@ from rooftree.functions.times import SECOND, units_between
 from rooftree.functions.values import row_digest
 from rooftree.operators import constraints
 from rooftree.operators.calendar import RunCalendar, list_runs
-from rooftree.operators.dedup import drop_copies
+from rooftree.operators.dedup import drop_copies, mark_surplus
 from rooftree.operators.joins import attach
 from rooftree.operators.medians import summarise_counts
 from rooftree.plans.warehouse.snapshots import LISTING_ID, REQUIRED_IDS
@@ -25,7 +25,7 @@ MAX_TEXT_LENGTH = 255
 # Leaves that are stored as unbounded text, or not as the text they come in.
 _UNBOUNDED = {"amenities", "idealtenant", "parking", "startdate", "enddate", "notedate"}
 
-STAGING_RULES = (
+_ROW_RULES = (
     *map(constraints.not_null, REQUIRED_IDS),
     *map(constraints.non_negative, ("bedrooms", "bathrooms")),
     *(constraints.smallint_range(field.leaf) for field in LISTING_FIELDS if field.column_type == SMALLINT),
@@ -34,8 +34,8 @@ STAGING_RULES = (
         for field in LISTING_FIELDS
         if field.leaf_type == STRING and field.leaf not in _UNBOUNDED
     ),
-    constraints.Rule("unique_key", LISTING_ID, "row_id > first_row_id"),
 )
+STAGING_RULES = (*_ROW_RULES, constraints.Rule("unique_key", LISTING_ID, "row_id > first_row_id"))
 
 
 def with_content_digest(staging: DataFrame) -> DataFrame:
@@ -48,6 +48,7 @@ def screen_staging(staging: DataFrame, store: TableStore) -> DataFrame:
     """Sort the distinct staging rows by `STAGING_RULES` and return one row per violation.
 
     Publishes `screened_sound`, `screened_quarantine` with each row's `violations`, and `violation_counts`.
+    Sound rows go from the scan straight to their files; only those that may be faulty are shuffled whole.
     """
     firsts = (
         staging.dropna(subset=LISTING_ID)
@@ -55,22 +56,23 @@ def screen_staging(staging: DataFrame, store: TableStore) -> DataFrame:
         .agg(F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"))
     )
     repeated = firsts.where("last_row_id > first_row_id").drop("last_row_id")
-    rows = attach(staging, repeated, [RUN, LISTING_ID])
-    is_faulty = constraints.breaks_any(STAGING_RULES)
-    faulty = rows.where(is_faulty).withColumn("violations", constraints.violations(STAGING_RULES))
+    rows = staging.withColumn("_lacks_id", F.isnull("row_id"))
+    rows = mark_surplus(rows, [RUN, LISTING_ID, "_lacks_id"], ["row_id"], "_is_surplus").drop("_lacks_id")
+    # A listing's further row in a run either breaks the key or is a copy, so it is never among the sound ones.
+    is_suspect = F.col("_is_surplus") | constraints.breaks_any(_ROW_RULES)
+    sound, suspects = (rows.where(condition).drop("_is_surplus") for condition in (~is_suspect, is_suspect))
+    faulty = attach(suspects, repeated, [RUN, LISTING_ID]).where(constraints.breaks_any(STAGING_RULES))
+    faulty = faulty.withColumn("violations", constraints.violations(STAGING_RULES)).drop("first_row_id")
 
     draft = store.draft()
 
-    def write(table: str, screened: DataFrame) -> None:
-        draft.replace(table, drop_copies(screened.drop("first_row_id"), "row_id"))
-
     def quarantine() -> DataFrame:
-        write("screened_quarantine", faulty)
+        draft.replace("screened_quarantine", drop_copies(faulty, "row_id"))
         found = draft.read("screened_quarantine").select("row_id", F.inline("violations"), RUN)
         draft.replace("violation_counts", constraints.count_violations(found, STAGING_RULES))
         return found
 
-    found, _ = in_parallel(store.spark, quarantine, partial(write, "screened_sound", rows.where(~is_faulty)))
+    found, _ = in_parallel(store.spark, quarantine, partial(draft.replace, "screened_sound", sound))
     draft.publish()
     return found
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import random
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,17 @@ def table(spark: SparkSession, name: str, rows: Sequence[dict[str, Any]] = ()) -
     return local_frame(spark, [[row.get(column) for column in TABLES[name].names] for row in rows], TABLES[name])
 
 
+def in_files(rows: DataFrame, folder: Path) -> DataFrame:
+    """Rows as read back from Parquet."""
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.parquet(str(folder))
+
+
+def noise(seed: int, length: int) -> str:
+    """Text that a shuffle cannot compress."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def evaluate(spark: SparkSession, sql_type: str, values: Sequence[Any], expression: Column) -> list[Any]:
     """An expression over the column `value`, for each value in order."""
     rows = frame(spark, f"position int, value {sql_type}", list(enumerate(values)))

@@ -12,7 +12,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.schemas import TABLES
@@ -96,3 +96,10 @@ def without_new_keys(result: DataFrame, table: str, data_dir: str) -> DataFrame:
     assert None not in keys and len(set(keys)) == len(keys)
     [(last_stored,)] = rows_of(run_sql(f"SELECT coalesce(max({key}), 0) FROM {table}", data_dir))
     return result.withColumn(key, F.when(F.col(key) <= last_stored, F.col(key)))
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What all of the session's jobs have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

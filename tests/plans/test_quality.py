@@ -5,8 +5,8 @@ from rooftree.plans.quality.changes import photos_no_longer_shown
 from rooftree.plans.quality.integrity import conversion_losses
 from rooftree.plans.quality.staging import STAGING_RULES, screen_staging
 from rooftree.schemas import RENTAL_LISTINGS
-from tests.builders import staged, table
-from tests.compare import assert_matches_sql, assert_rows, each_query
+from tests.builders import in_files, noise, staged, table
+from tests.compare import assert_matches_sql, assert_rows, each_query, shuffled_bytes
 
 
 @each_query(
@@ -43,6 +43,18 @@ def test_screening_parts_sound_rows_from_faulty_ones_and_counts_every_rule(spark
     assert_rows(store.read("violation_counts").groupBy("violations").count(), [(1, 4), (0, len(STAGING_RULES) - 4)])
 
 
+def test_screening_shuffles_no_sound_row_however_many_keys_repeat(spark, store, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    rows = [staged(n, 0, n % 1900, amenities=noise(n, 1000)) for n in (*range(2000), 5, 1950)]
+    staging = in_files(table(spark, "rental_staging", rows), tmp_path / "staging")
+    before = shuffled_bytes(spark)
+    found = screen_staging(staging, store)
+    assert shuffled_bytes(spark) - before < 250 * len(rows)
+    assert_rows(found.select("row_id", "rule_name"), [(n, "unique_key") for n in range(1900, 2000)])
+    assert store.read("screened_sound").columns == staging.columns
+    assert_rows(store.read("screened_sound").select("row_id", "amenities"), [(n, noise(n, 1000)) for n in range(1900)])
+
+
 def test_control_rows_that_name_no_column_are_reported_with_null_counts(spark):
     rules = [ColumnRule("rentperweek", "rent_per_week")] * 2 + [
         ColumnRule("gone", "title"),
