@@ -16,8 +16,8 @@ from rooftree.plans.warehouse.widening import widen
 from rooftree.schemas import CONTROL_MAP, STRING, TABLES, schema_of
 from rooftree.sources.data_folder import table_path, trial_store
 from rooftree.sources.store import TableStore
-from tests.builders import at, frame, listing, page, staged, table
-from tests.compare import assert_rows, rows_of
+from tests.builders import at, frame, in_files, listing, noise, page, staged, table
+from tests.compare import assert_rows, rows_of, shuffled_bytes
 from tests.stored_files import files_of, size_of
 
 HISTORY = dataclasses.replace(RESIDENTIAL_HISTORY, feed="rental")
@@ -52,6 +52,17 @@ def test_the_bytes_that_an_agent_load_writes_stay_flat_with_ten_times_the_ended_
     assert written_per_load(100_000) == pytest.approx(written_per_load(10_000), rel=0.2)
 
 
+def test_catching_up_shuffles_no_unchanged_listing_whole(spark, store, control, tmp_path):
+    rows = [staged(n, n // 100, n % 100, amenities=noise(n % 100, 4000)) for n in range(800)]
+    rows += [rows[3], staged(800, 2, 3, amenities="paged twice")]
+    random.Random(0).shuffle(rows)
+    staging, before = in_files(table(spark, "rental_staging", rows), tmp_path / "staging"), shuffled_bytes(spark)
+    assert len(Warehouse(store, control, ["rental_listings"]).catch_up(staging)) == 8
+    assert shuffled_bytes(spark) - before < 1500 * len(rows)
+    versions = store.read("rental_listings").select("id_listing_tm", "amenities", "is_current")
+    assert_rows(versions, [(n, noise(n, 4000), 1) for n in range(100)])
+
+
 def test_an_old_listing_that_returns_rewrites_one_range_of_agents(spark, tmp_path, small_dir):
     store = store_with(spark, tmp_path, "rental_agent", 50_000, "fullname")
     draft = store.draft()
