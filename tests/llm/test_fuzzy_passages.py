@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rooftree.llm.chaining import PassageRules, Run, chain_runs, edit_distance
-from rooftree.llm.fuzzy_passages import remove_fuzzy_passages
+from rooftree.llm.fuzzy_passages import MOST_GROUP_WORDS, remove_fuzzy_passages, router_for
 from rooftree.llm.queries import deduplicated_passages
 from rooftree.llm.routing import Router
 from rooftree.llm.seeding import scatter_common
@@ -81,6 +81,14 @@ def test_no_sender_writes_to_many_groups_and_no_group_gathers_a_common_seed():
     assert all((((own[:, 0] >> 30) % 300) == group).all() for group, own in held.items())
 
 
+def test_the_seeds_of_two_billion_words_reach_bounded_groups_in_one_shuffle():
+    router, keys = router_for(2 * 10**9), np.random.default_rng(2).integers(-(2**62), 2**62, (20_000, 2))
+    parcels = router.send(keys, sender=5)
+    for group, parcel in zip(parcels["group"].tolist(), parcels["entries"].to_pylist()):
+        assert ((np.frombuffer(parcel, np.int64)[::2] >> 30) % router.groups == group).all()
+    assert all(words / router_for(words).groups <= MOST_GROUP_WORDS for words in (0, 2 * 10**9, 10**13))
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     long, fifty, short, inner = prose("long", 300), prose("fifty", 50), prose("short", 45), prose("inner", 70)
