@@ -7,8 +7,8 @@ from rooftree.plans.warehouse.ledger import HISTORY
 from rooftree.plans.warehouse.widening import widen
 from rooftree.schemas import CONTROL_MAP, INT, RENTAL_STAGING, STRING, schema_of
 from rooftree.sources.data_folder import trial_store
-from tests.builders import at, frame, staged, table
-from tests.compare import assert_rows, rows_of
+from tests.builders import at, frame, in_files, noise, staged, table
+from tests.compare import assert_rows, rows_of, shuffled_bytes
 
 
 @pytest.fixture
@@ -72,3 +72,15 @@ def test_a_load_refuses_a_source_that_staging_lacks(spark, store, control):
     warehouse = Warehouse(store, Control({mapping.table: mapping}), [mapping.table])
     with pytest.raises(MappingError, match="photourl_1"):
         warehouse.catch_up(table(spark, "rental_staging", [staged(1, 0, 7)]))
+
+
+def test_loads_after_widening_shuffle_only_the_versions_that_they_open(spark, store, tmp_path):
+    rows = [staged(n, n // 50, n % 50, amenities=noise(n % 50, 4000), photourls_19="last") for n in range(450)]
+    staging = in_files(table(spark, "rental_staging", rows), tmp_path / "staging")
+    Warehouse.open(store, tables=[HISTORY]).catch_up(staging, max_runs=1)
+    added = control_rows(spark, (HISTORY, "PhotoUrls_19", "last_photo", "attribute"))
+    widen(store, {HISTORY: schema_of(last_photo=STRING)}, added, staging.columns)
+    before = shuffled_bytes(spark)
+    Warehouse.open(store, tables=[HISTORY]).catch_up(staging)
+    assert shuffled_bytes(spark) - before < 1500 * len(rows)
+    assert_rows(store.read(HISTORY).groupBy("last_photo", "is_current").count(), [(None, 0, 50), ("last", 1, 50)])
