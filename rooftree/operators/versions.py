@@ -18,13 +18,16 @@ from rooftree.functions.times import HOUR, end_of_time, floor_time
 from rooftree.functions.values import row_digest
 from rooftree.operators.calendar import RunCalendar
 from rooftree.operators.columns import conform
-from rooftree.operators.joins import attach, missing_records
+from rooftree.operators.joins import attach, likely_matches, missing_records
 from rooftree.operators.keys import assign_keys
 from rooftree.operators.merge import update_by_keys, update_where
 from rooftree.operators.ordered import OrderedGroups, following, group_total, position, previous
 from rooftree.runtime import written
 from rooftree.schemas import RUN
 
+# More keys than this are hardly broadcast, and then a second scan costs less than shuffling closed versions.
+FEW_CLOSINGS = 1 << 19
+
 
 class Expiry(StrEnum):
     """What becomes of a key that a snapshot lacks."""
@@ -98,24 +101,35 @@ def merge_history(
     A key that equals one of its current rows changes nothing. Otherwise all its current rows close
     and a version opens. A key that a run lacks closes, and opens anew if it returns.
 
-    What opens and closes is worked out on keys and digests and written down first. That list is
-    usually small, and then the wide rows are joined to it without being shuffled.
+    What opens and closes is worked out and numbered on keys and digests alone. If that list is small, no wide row
+    is shuffled. Otherwise the current rows are, once, and of the sightings little more than those that open a version.
     """
-    key = list(layout.natural_key)
-    events = written(_openings_and_closings(stored.where(is_current()), sightings, calendar, layout))
+    key, current = list(layout.natural_key), stored.where(is_current())
+    events = written(_openings_and_closings(current, sightings, calendar, layout))
 
     closings = events.where(F.col(RUN).isNull()).select(*key, "ended_by")
-    ended_by = F.col("ended_by")
-    kept = update_where(
-        attach(stored, closings, key), is_current() & ended_by.isNotNull(), _closed_at(floor_time(ended_by, HOUR))
-    )
-    openings = events.where(F.col(RUN).isNotNull()).select(*key, RUN, "ended_by")
-    opened = stamp_validity(attach(sightings, openings, [*key, RUN], "inner"), ended_by)
-    keyed = assign_keys(opened, layout.surrogate_key, [*key, RUN], last_key)
+    kept = _with_closings(stored, closings, key)
+    sighting = [*key, RUN]
+    openings = events.where(F.col(RUN).isNotNull()).select(*sighting, "ended_by")
+    keyed = assign_keys(openings, layout.surrogate_key, sighting, last_key)
+    candidates = likely_matches(sightings.drop(layout.surrogate_key), openings, sighting)
+    opened = stamp_validity(attach(candidates, keyed, sighting, "inner"), F.col("ended_by"))
 
     tallies = events.selectExpr(f"stack(2, {RUN}, 1L, 0L, ended_by, 0L, rows) as ({RUN}, opened, closed)")
     changes = tallies.dropna(subset=RUN).groupBy(RUN).agg(*(F.sum(name).alias(name) for name in ("opened", "closed")))
-    return MergedHistory(kept.drop("ended_by").unionByName(conform(keyed, stored.schema)), changes)
+    return MergedHistory(kept.unionByName(conform(opened, stored.schema)), changes)
+
+
+def _with_closings(stored: DataFrame, closings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows, with the current ones of some keys closed at the hour of their `ended_by`."""
+
+    def closed(rows: DataFrame) -> DataFrame:
+        ends, values = is_current() & F.isnotnull("ended_by"), _closed_at(floor_time("ended_by", HOUR))
+        return update_where(attach(rows, closings, key), ends, values).drop("ended_by")
+
+    if closings.count() <= FEW_CLOSINGS:
+        return closed(stored)
+    return closed(stored.where(is_current())).unionByName(stored.where(~is_current()))
 
 
 def _openings_and_closings(
@@ -123,15 +137,17 @@ def _openings_and_closings(
 ) -> DataFrame:
     """A row per version to open, and with a null run per key to close: its number of `rows` and `ended_by`."""
     key = list(layout.natural_key)
-    timeline = calendar.with_first_run(calendar.with_next_run(_timeline(current, sightings, layout)))
-    linked = timeline.withColumn("next_run", F.nvl2(RUN, "next_run", "first_run"))
+    # Stored rows are only ever counted, so a key may have any number of them.
+    counts = calendar.with_first_run(current.groupBy(*key).agg(F.count("*").alias("stored_rows")))
+    timeline = _sighted_stretches(current, sightings, calendar, layout).unionByName(
+        counts.withColumnRenamed("first_run", "stretch_end"), allowMissingColumns=True
+    )
 
     # The stored rows stand until the first run that shows none of them, or lacks their key.
     run, end, until = F.col(RUN), F.col("stretch_end"), F.col("stored_until")
     contradicted_by = F.when(F.col("stored_rows") == 0, run).when(~end.eqNullSafe(F.col("next_start")), end)
-    stretches = (
-        _stretches(linked, key).scan(next_start=following(RUN)).scan(stored_until=group_total(F.min, contradicted_by))
-    )
+    linked = OrderedGroups.bounded(timeline, key, [RUN]).scan(next_start=following(RUN))
+    stretches = linked.scan(stored_until=group_total(F.min, contradicted_by))
     closes = run.isNull() & (F.col("stored_rows") > 0) & until.isNotNull()
     events = stretches.frame().where(closes | (run >= until))
     return events.select(
@@ -139,25 +155,26 @@ def _openings_and_closings(
     )
 
 
-def _timeline(current: DataFrame, sightings: DataFrame, layout: HistoryLayout) -> DataFrame:
-    """Each sighting's `_digest` and how many `stored_rows` equal it.
+def _sighted_stretches(
+    current: DataFrame, sightings: DataFrame, calendar: RunCalendar, layout: HistoryLayout
+) -> DataFrame:
+    """Each stretch of equal sightings in consecutive runs: its first run, `stretch_end` and equal `stored_rows`.
 
-    Before them comes one row per key, with a null run, that counts all of its stored rows. These are only
-    ever counted, so a key may have any number of them.
+    Equal sightings are folded where they first meet, so later steps get a row per change rather than one per run.
     """
     key = list(layout.natural_key)
     digest = row_digest(current.schema, layout.tracked).alias("_digest")
+    seen = F.sort_array(F.collect_list(F.when(F.isnotnull(RUN), F.struct(RUN, "next_run"))))
     states = (
-        sightings.select(*key, digest, RUN)
+        calendar.with_next_run(sightings.select(*key, digest, RUN))
         .unionByName(current.select(*key, digest), allowMissingColumns=True)
         .groupBy(*key, "_digest")
-        .agg(F.collect_list(RUN).alias("runs"), F.count_if(F.isnull(RUN)).alias("stored_rows"))
-    )
-    return (
-        states.withColumn(RUN, F.expr("explode(array_append(runs, null))"))
-        .groupBy(*key, RUN, F.nvl2(RUN, "_digest", F.lit(None)).alias("_digest"))
-        .agg(F.sum("stored_rows").alias("stored_rows"))
+        .agg(seen.alias("_seen"), F.count_if(F.isnull(RUN)).alias("stored_rows"))
     )
+    starts = f"filter(_seen, (own, i) -> (get(_seen, i - 1).next_run = own.{RUN}) is not true).{RUN}"
+    ends = f"filter(_seen, (own, i) -> (get(_seen, i + 1).{RUN} = own.next_run) is not true).next_run"
+    bounds = F.inline(F.expr(f"arrays_zip({starts}, {ends})"))
+    return states.select(*key, "stored_rows", bounds.alias(RUN, "stretch_end"))
 
 
 def _closed_at(instant: Column) -> dict[str, Column]:

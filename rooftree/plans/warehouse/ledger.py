@@ -117,12 +117,22 @@ def _count(parts: Sequence[tuple[Release, str, set[str]]], *, checked: bool = Fa
 
     def totals(number: int, release: Release, table: str, folders: set[str]) -> DataFrame:
         key = TABLES[table].names[0]
+        rows = release.read_folders(table, sorted(folders))
         current_rows = F.expr("count_if(is_current = 1)" if table == HISTORY else "0L")
-        measures = [F.lit(number), F.count("*"), current_rows, F.coalesce(F.max(key), F.lit(0))]
-        if checked:
-            rules = [not_null(name) for name in (key, *REQUIRED_COLUMNS[table])]
-            measures += [F.count_distinct(key), F.count_if(breaks_any(rules))]
-        return release.read_folders(table, sorted(folders)).agg(*measures)
+        measures = [F.count("*").alias("rows"), current_rows.alias("current_rows")]
+        last_key = F.coalesce(F.max(key), F.lit(0))
+        if not checked:
+            return rows.agg(F.lit(number), *measures, last_key)
+        # Each key sets a bit in its block of 64, so neighbouring keys cross the shuffle as one row.
+        rules = [not_null(name) for name in (key, *REQUIRED_COLUMNS[table])]
+        blocks = rows.groupBy(F.shiftright(key, 6)).agg(
+            *measures,
+            F.max(key).alias(key),
+            F.expr(f"bit_count(bit_or(shiftleft(1L, int({key} & 63)))) as keys"),
+            F.count_if(breaks_any(rules)).alias("incomplete"),
+        )
+        sums = [F.coalesce(F.sum(name), F.lit(0)) for name in ("rows", "current_rows", "keys", "incomplete")]
+        return blocks.agg(F.lit(number), *sums[:2], last_key, *sums[2:])
 
     filled = [totals(number, *part) for number, part in enumerate(parts) if part[-1]]
     found = {number: counts for number, *counts in reduce(DataFrame.union, filled).collect()} if filled else {}

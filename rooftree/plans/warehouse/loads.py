@@ -15,15 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rooftree.functions.text import quoted
 from rooftree.functions.times import HOUR, floor_time
 from rooftree.operators.calendar import RunCalendar
 from rooftree.operators.columns import conform
 from rooftree.operators.dedup import first_per_key
-from rooftree.operators.joins import attach, children_of, new_records
+from rooftree.operators.joins import attach, children_of, likely_children_of
 from rooftree.operators.keys import assign_keys
 from rooftree.operators.mapping import Control, TableMapping
 from rooftree.operators.merge import replace_children, upsert
-from rooftree.operators.ordered import OrderedGroups, following, previous
+from rooftree.operators.ordered import OrderedGroups, previous
 from rooftree.operators.reshape import melt, unpivot_slots
 from rooftree.operators.versions import HistoryLayout, merge_history
 from rooftree.runtime import written
@@ -74,7 +75,7 @@ def load_history(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     stored = table.read(touched, schema).drop(PART)
     merged = merge_history(stored, sightings, calendar, history_layout(mapping, schema), last_key)
     if batch.is_partial:
-        table.replace(touched, _in_ranges(merged.rows, stored, batch, mapping, open_or_closed(draft)))
+        table.replace(touched, _in_ranges(merged.rows, stored, batch.rows, mapping, open_or_closed(draft)))
     else:
         table.replace(touched, merged.rows.withColumn(PART, open_or_closed(draft)))
     return merged.changes.selectExpr(RUN, "opened as inserted", "closed as updated")
@@ -120,6 +121,22 @@ def agent_rows(rows: DataFrame, first_slot: Mapping[str, str], slots: int, keep:
     return unpivot_slots(rows, keep, leaves).where(F.col("fullname") != NO_AGENT)
 
 
+def _listing_agents(rows: DataFrame, parent: Sequence[str], first_slot: Mapping[str, str], slots: int) -> DataFrame:
+    """One row per listing: the run and agent leaves of its latest snapshot, and its `visits` in order.
+
+    A visit is a run that shows the listing, with its number of named `agents`.
+    """
+    present = {name.lower() for name in rows.columns}
+    leaves = sorted({in_slot(leaf, slot) for leaf in first_slot.values() for slot in range(slots)} & present)
+    names = [in_slot(first_slot["fullname"], slot) for slot in range(slots)]
+    is_named = [F.when(F.col(quoted(name)) != NO_AGENT, 1).otherwise(0) for name in names if name in present]
+    visit = F.struct(RUN, sum(is_named, F.lit(0)).cast("bigint").alias("agents"))
+    latest = F.max_by(F.struct(RUN, *(quoted(leaf) for leaf in leaves if leaf not in (*parent, RUN))), RUN)
+    visits = F.sort_array(F.collect_list(visit))
+    listings = _by_listing(rows, parent).groupBy(*parent).agg(latest.alias("latest"), visits.alias("visits"))
+    return listings.select(*parent, "latest.*", "visits")
+
+
 def load_agents(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     """Replace the agents of every listing by those that its latest snapshot shows, which may be none.
 
@@ -130,30 +147,41 @@ def load_agents(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     parent = mapping.natural_key
     table, schema = PartedTable(draft, mapping.table), draft.schema(mapping.table, RENTAL_AGENT)
     mapping.check_fits(schema.names)
-    listings = OrderedGroups.bounded(_with_parent_key(batch.rows, mapping), parent, [RUN])
-    visits = listings.scan(next_visit=following(RUN), last_visit=previous(RUN)).frame()
     first_slot = {name: leaf for name in schema.names if name not in parent and (leaf := mapping.source(name))}
-    agents = agent_rows(visits, first_slot, batch.agent_slots, keep=[*parent, RUN, "next_visit"])
+    listings = written(_listing_agents(_with_parent_key(batch.rows, mapping), parent, first_slot, batch.agent_slots))
 
-    latest = _stamped(agents.where(F.isnull("next_visit")))
+    latest = _stamped(agent_rows(listings, first_slot, batch.agent_slots, keep=[*parent, RUN]))
     children = assign_keys(latest, mapping.surrogate_key, [*parent, "slot"], last_key)
-    first_visits = visits.where(F.isnull("last_visit")).select(*parent, RUN)
-    parents = _with_parent_key(batch.rows, mapping).select(*parent)
+    parents = listings.select(*parent)
     touched = table.holding(lambda rows: children_of(rows, parents))
     stored = table.read(touched, schema).drop(PART)
     kind = F.concat(F.when(F.col(mapping.surrogate_key) > last_key, "live").otherwise("ended"), F.lit(draft.number))
-    table.replace(touched, _in_ranges(replace_children(stored, children, parents), stored, batch, mapping, kind))
+    table.replace(touched, _in_ranges(replace_children(stored, children, parents), stored, listings, mapping, kind))
 
-    comings_and_goings = agents.selectExpr(f"stack(2, {RUN}, 1L, 0L, next_visit, 0L, 1L) as ({RUN}, inserted, deleted)")
+    turnover = f"transform(visits, (own, i) -> struct(own.{RUN}, own.agents, nvl(get(visits, i - 1).agents, 0L)))"
+    comings_and_goings = listings.selectExpr(f"inline({turnover}) as ({RUN}, inserted, deleted)")
+    first_visits = listings.select(*parent, F.col("visits")[0][RUN].alias(RUN))
     replaced = attach(stored.select(*parent), first_visits, parent, "inner").selectExpr(RUN, "0L", "1L")
-    return comings_and_goings.dropna(subset=RUN).union(replaced)
+    return comings_and_goings.union(replaced)
 
 
 def photo_rows(rows: DataFrame, mapping: TableMapping, keep: Sequence[str]) -> DataFrame:
     """One row per URL in the photo slots that the control table lists. The main picture is no slot."""
+    return melt(_with_parent_key(rows, mapping), [*mapping.natural_key, *keep], _photo_slots(rows, mapping), PHOTO_URL)
+
+
+def _photo_slots(rows: DataFrame, mapping: TableMapping) -> list[str]:
     present = {name.lower() for name in rows.columns}
-    slots = [source for source in mapping.sources(PHOTO_URL) if source != MAIN_PICTURE and source in present]
-    return melt(_with_parent_key(rows, mapping), [*mapping.natural_key, *keep], slots, PHOTO_URL)
+    return [source for source in mapping.sources(PHOTO_URL) if source != MAIN_PICTURE and source in present]
+
+
+def _galleries(batch: Batch, mapping: TableMapping) -> DataFrame:
+    """Each way in which a listing's photo slots are filled, once, with the first run that shows it."""
+    if len(batch.runs) == 1:
+        return batch.rows
+    listing = [mapping.source(name) for name in mapping.natural_key]
+    gallery = map(quoted, dict.fromkeys([*listing, *_photo_slots(batch.rows, mapping)]))
+    return _by_listing(batch.rows, listing).groupBy(*gallery).agg(F.min(RUN).alias(RUN))
 
 
 def load_photos(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
@@ -166,8 +194,10 @@ def load_photos(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     stored = draft.read(mapping.table, RENTAL_PHOTO)
     mapping.check_fits(stored.columns)
     listings = _with_parent_key(batch.rows, mapping).select(*mapping.natural_key)
-    shown = photo_rows(batch.rows, mapping, keep=[RUN]).groupBy(*pair).agg(F.min(RUN).alias(RUN))
-    unseen = written(new_records(shown, children_of(stored, listings), pair))
+    shown = photo_rows(_galleries(batch, mapping), mapping, keep=[RUN])
+    pairs = shown.unionByName(likely_children_of(stored, listings).select(*pair), allowMissingColumns=True)
+    first_shown = pairs.groupBy(*pair).agg(F.min(RUN).alias(RUN), F.bool_or(F.isnull(RUN)).alias("is_stored"))
+    unseen = written(first_shown.where("not is_stored").drop("is_stored"))
     keyed = assign_keys(_stamped(unseen), mapping.surrogate_key, pair, last_key)
     if set(mapping.managed_columns(stored.schema)) - set(pair):
         further = mapping.without(PHOTO_URL).project(batch.rows, stored.schema, keep=[RUN]).drop(PHOTO_URL)
@@ -196,11 +226,16 @@ def _with_parent_key(rows: DataFrame, mapping: TableMapping) -> DataFrame:
     return rows.withColumns({name: F.col(mapping.source(name)) for name in mapping.natural_key})
 
 
+def _by_listing(rows: DataFrame, listing: Sequence[str]) -> DataFrame:
+    """Bring each listing's rows, one per run, together. Few share a file, so grouping them first saves little."""
+    return rows.repartition(*listing)
+
+
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_insert_date", floor_time(RUN, HOUR))
 
 
-def _in_ranges(rows: DataFrame, stored: DataFrame, batch: Batch, mapping: TableMapping, kind: Column) -> DataFrame:
+def _in_ranges(rows: DataFrame, stored: DataFrame, batch: DataFrame, mapping: TableMapping, kind: Column) -> DataFrame:
     """What a batch has made of some stored rows, in ranges of listings. The surrogate key splits a crowded listing."""
-    row_count = stored.select().union(batch.rows.select()).count()
+    row_count = stored.select().union(batch.select()).count()
     return in_key_ranges(rows, [*mapping.natural_key, mapping.surrogate_key], row_count, kind)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rooftree.operators.joins import attach, matched_records, missing_records, new_records, table_lookup
+from rooftree.operators.joins import attach, likely_matches, matched_records, missing_records, new_records, table_lookup
 from tests.builders import frame
 from tests.compare import assert_rows, physical_plan
 
@@ -53,3 +53,12 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure):
     joined = attach(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(1, 2001), (64, 150)])
+def test_likely_matches_lose_no_match_however_full_the_filter_is(spark, words, most_rows):
+    rows = frame(spark, "id int, name string", [(None, "none"), *((n, str(n)) for n in range(-1000, 1000))])
+    wanted = [None, *range(-1000, 1000, 20)]
+    lookup = frame(spark, "id long", [(key,) for key in [*wanted, *wanted, 2**40]])
+    found = [key for key, _ in likely_matches(rows, lookup, ["id"], words).collect()]
+    assert set(wanted) <= set(found) and len(set(found)) == len(found) <= most_rows

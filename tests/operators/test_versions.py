@@ -62,6 +62,14 @@ def test_merging_many_runs_at_once_equals_merging_them_one_by_one(spark, close_m
     assert len(set(keys)) == len(keys) and sorted(keys)[:100] == list(range(100))
 
 
+def test_many_closings_give_the_same_history_as_few(spark, monkeypatch):
+    monkeypatch.setattr("rooftree.operators.versions.FEW_CLOSINGS", 0)
+    stored, sightings = _random_case(3)
+    seen, calendar = frame(spark, SIGHTINGS, sightings), RunCalendar.of(spark, RUNS)
+    merged = merge_history(frame(spark, HISTORY, stored), seen, calendar, LAYOUT, last_key=99)
+    assert_rows(merged.rows.drop("version"), _run_by_run(stored, sightings)[0])
+
+
 def test_building_equals_merging_into_an_empty_history(spark):
     _, sightings = _random_case(2)
     built = build_history(frame(spark, SIGHTINGS, sightings), RunCalendar.of(spark, RUNS), LAYOUT)

@@ -63,6 +63,26 @@ def test_catching_up_shuffles_no_unchanged_listing_whole(spark, store, control,
     assert_rows(versions, [(n, noise(n, 4000), 1) for n in range(100)])
 
 
+def test_changes_too_many_to_broadcast_shuffle_no_unchanged_sighting(spark, store, control, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    rows = [staged(n, n // 100, n % 100, amenities=noise(n % 100, 4000)) for n in range(800)]
+    staging, before = in_files(table(spark, "rental_staging", rows), tmp_path / "staging"), shuffled_bytes(spark)
+    Warehouse(store, control, ["rental_listings"]).catch_up(staging)
+    assert shuffled_bytes(spark) - before < 1000 * len(rows)
+    versions = store.read("rental_listings").select("id_listing_tm", "amenities", "is_current")
+    assert_rows(versions, [(n, noise(n, 4000), 1) for n in range(100)])
+
+
+def test_an_agent_load_and_its_ledger_shuffle_the_snapshots_once(spark, store, control, tmp_path):
+    names = {"agency_agents_0_fullname": "Al", "agency_agents_1_fullname": "None"}
+    rows = [staged(n, n // 20, n % 20, agency_agents_0_photo=noise(n, 4000), **names) for n in range(400)]
+    staging, before = in_files(table(spark, "rental_staging", rows), tmp_path / "staging"), shuffled_bytes(spark)
+    Warehouse(store, control, ["rental_agent"]).catch_up(staging)
+    assert shuffled_bytes(spark) - before < 6000 * len(rows)
+    assert_rows(store.read("rental_agent").select("photo"), [(noise(n, 4000),) for n in range(380, 400)])
+    assert_rows(store.read("load_ledger").select("inserted", "deleted"), [(20, 0), *[(20, 20)] * 19])
+
+
 def test_an_old_listing_that_returns_rewrites_one_range_of_agents(spark, tmp_path, small_dir):
     store = store_with(spark, tmp_path, "rental_agent", 50_000, "fullname")
     draft = store.draft()
