@@ -54,7 +54,7 @@ def archive_crawls(pages: DataFrame, store: TableStore, feed: str) -> Release:
 
     with scratch_space(store.spark):
         audit = CrawlAudit.with_listings(unread_pages(pages, draft, feed, archive.name))
-        complete = written(audit.complete_crawls())
+        complete = audit.complete_crawls()
         in_parallel(
             store.spark,
             partial(add, complete),
@@ -84,7 +84,9 @@ def column_figures(release: Release, feed: str) -> DataFrame:
         own = group.drop(*_ROW).dtypes
         texts = ", ".join(f"string({quoted(name)}{' + 0' * (kind == 'double')})" for name, kind in own)
         cells = group.selectExpr("run_ts", f"posexplode(array({texts or 'string(null)'})) as (column_no, text)")
-        values.append(cells.dropna().withColumn("column_no", F.col("column_no") + len(columns)))
+        # The first column keeps its nulls, so that the figures name even a run without any value.
+        cells = cells.where("text is not null or column_no = 0")
+        values.append(cells.withColumn("column_no", F.col("column_no") + len(columns)))
         columns += own
     if not columns:
         return local_frame(spark, [], COLUMN_FIGURES)
@@ -92,16 +94,17 @@ def column_figures(release: Release, feed: str) -> DataFrame:
     number = F.coalesce(F.col("text").try_cast("double"), (F.col("text") == "true").cast("double"))
     figures = reduce(DataFrame.union, values).groupBy("run_ts", "column_no", "text").count()
     figures = figures.groupBy("run_ts", "column_no").agg(
-        F.sum("count").alias("filled"),
-        F.count("*").alias("distinct_values"),
+        F.sum(F.when(F.isnotnull("text"), F.col("count"))).alias("filled"),
+        F.count("text").alias("distinct_values"),
         F.sum(number * F.col("count")).alias("total"),
         F.min("text").alias("min_text"),
         F.max("text").alias("max_text"),
     )
+    figures = written(figures)
     names = [(place, name.removeprefix(LEAF_PREFIX), kind) for place, (name, kind) in enumerate(columns)]
     names = local_frame(spark, names, schema_of(column_no=INT, column_name=STRING, column_type=STRING))
     every_column = F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1)))
-    wanted = groups[0].select("run_ts").distinct().withColumn("column_no", every_column).join(names, "column_no")
+    wanted = figures.select("run_ts").distinct().withColumn("column_no", every_column).join(names, "column_no")
     is_text = F.col("column_type") == "string"
     shown = {name: F.when(is_text != (name == "total"), F.col(name)) for name in ("total", "min_text", "max_text")}
     described = attach(wanted, figures, ["run_ts", "column_no"]).withColumns({"feed": F.lit(feed), **shown})

@@ -6,9 +6,9 @@ that page, so a crawl counts only once all the pages that its first page announc
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rooftree.functions.json_values import integer_field
@@ -31,16 +31,17 @@ _LAST_PAGE_NO = 2**31 - 1
 _LONGEST_ARRAY = 500_000_000
 
 
-def page_numbers(replies: DataFrame) -> DataFrame:
+def page_numbers(replies: DataFrame, *keep: str) -> DataFrame:
     """One row per page number of each crawl, from its distinct parsed replies.
 
-    `page_id` is the good reply with the lowest id, if there is one. `total_count` and `expected_pages` are
-    what the crawl's first page says, and `is_counted` marks a good page that the crawl needs.
+    `page_id` and the columns in `keep` are those of the good reply with the lowest id, if there is one. `total_count`
+    and `expected_pages` are what the crawl's first page says, and `is_counted` marks a good page that the crawl needs.
     """
     is_good = F.isnull("problem")
     good_id = F.when(is_good, F.col("page_id"))
     numbers = replies.groupBy(*PAGE).agg(
         F.min(good_id).alias("page_id"),
+        *(F.min_by(name, good_id).alias(name) for name in keep),
         F.min(F.when(is_good, F.col("landed_at"))).alias("good_since"),
         F.count("*").alias("replies"),
         F.count("problem").alias("bad_pages"),
@@ -71,9 +72,9 @@ def landed_crawls(pages: DataFrame, held: DataFrame | None = None) -> DataFrame:
 
 def pages_of(pages: DataFrame, crawls: DataFrame) -> DataFrame:
     """The pages of some crawls. Their first run time is pushed into the scan, which skips the older archive."""
-    crawls = written(crawls.select(*CRAWL))
-    first_run = crawls.agg(F.min(F.unix_micros("run_ts"))).first()[0]
-    recent = pages.where(F.col("run_ts") >= F.timestamp_micros(F.lit(first_run).cast("bigint")))
+    runs = Observation()
+    crawls = written(crawls.select(*CRAWL).observe(runs, F.min(F.unix_micros("run_ts")).alias("first")))
+    recent = pages.where(F.col("run_ts") >= F.timestamp_micros(F.lit(runs.get["first"]).cast("bigint")))
     return attach(recent, crawls, CRAWL, "left_semi")
 
 
@@ -88,7 +89,7 @@ def unread_pages(pages: DataFrame, release: Release, feed: str, job: str) -> Dat
 
 @dataclass(frozen=True)
 class CrawlAudit:
-    """Landed pages as `parsed`, their distinct `replies` without listings, and their `page_numbers`.
+    """Landed pages as `parsed`, their distinct `replies` without listings, their `page_numbers` and their `crawls`.
 
     Begin with `of` or `with_listings`. Both parse each page once, where it lies, and shuffle only a few facts.
     """
@@ -96,6 +97,7 @@ class CrawlAudit:
     parsed: DataFrame
     replies: DataFrame
     numbers: DataFrame
+    crawls: DataFrame
 
     @classmethod
     def of(cls, pages: DataFrame, *more_facts: Column) -> CrawlAudit:
@@ -106,26 +108,30 @@ class CrawlAudit:
     def with_listings(cls, pages: DataFrame) -> CrawlAudit:
         """Audit pages, and write their listings down for `listings_of`."""
         copy_id = F.monotonically_increasing_id().alias("copy_id")
-        return cls._of_parsed(written(parse_pages(spread_documents(pages)).select(*REPLY_FACTS, copy_id, "listings")))
+        parsed = written(parse_pages(spread_documents(pages)).select(*REPLY_FACTS, copy_id, "listings"))
+        audit = cls._of_parsed(parsed, "copy_id")
+        # A load asks several times which crawls there are, which are complete and which are held.
+        return replace(audit, crawls=written(audit.crawls))
 
     @classmethod
-    def _of_parsed(cls, parsed: DataFrame) -> CrawlAudit:
+    def _of_parsed(cls, parsed: DataFrame, *keep: str) -> CrawlAudit:
         # Written tables have a known size, so the many joins to these need no shuffle where they are small.
         replies = written(drop_copies(parsed.drop("listings"), "page_id"))
-        return cls(parsed, replies, written(page_numbers(replies)))
+        numbers = written(page_numbers(replies, *keep))
+        return cls(parsed, replies, numbers, summarise_crawls(numbers))
 
-    def counted_pages(self) -> DataFrame:
+    def counted_pages(self, *keep: str) -> DataFrame:
         """The one reply that stands for each page that a crawl needs."""
-        return self.numbers.where("is_counted").select("page_id", *PAGE)
+        return self.numbers.where("is_counted").select("page_id", *PAGE, *keep)
 
     def complete_crawls(self) -> DataFrame:
         """The crawls that are safe to load."""
-        return summarise_crawls(self.numbers).where("is_complete").select(*CRAWL)
+        return self.crawls.where("is_complete").select(*CRAWL)
 
     def held_crawls(self) -> DataFrame:
         """The other crawls, each with a `reason`."""
         reason = F.when(F.isnull("expected_pages"), "no_good_first_page").otherwise("missing_pages")
-        held = summarise_crawls(self.numbers).where("not is_complete")
+        held = self.crawls.where("not is_complete")
         return held.select(*CRAWL, "expected_pages", "landed_pages", "replies", reason.alias("reason"))
 
     def rejected_pages(self) -> DataFrame:
@@ -147,8 +153,8 @@ class CrawlAudit:
 
     def listings_of(self, crawls: DataFrame) -> DataFrame:
         """The listings on the counted pages of some crawls."""
-        wanted = attach(self.counted_pages(), crawls.select(*CRAWL), CRAWL, "left_semi").select("page_id")
-        copies = written(self.replies.join(wanted, "page_id", "left_semi").select("copy_id"))
+        wanted = attach(self.counted_pages("copy_id"), crawls.select(*CRAWL), CRAWL, "left_semi")
+        copies = written(wanted.select("copy_id"))
         return explode_listings(self.parsed.join(copies, "copy_id", "left_semi"), ["page_id", *PAGE])
 
 
@@ -173,8 +179,7 @@ def check_completeness(pages: DataFrame, store: TableStore) -> DataFrame:
     fits = f"coalesce(expected_pages, 1) <= {_LAST_PAGE_NO} and {missing} <= {_LONGEST_ARRAY}"
     spelled_out = "flatten(transform(gaps, gap -> sequence(int(gap.first_page), int(gap.last_page))))"
     return (
-        summarise_crawls(audit.numbers)
-        .join(gaps, CRAWL, "left")
+        audit.crawls.join(gaps, CRAWL, "left")
         .join(listings, CRAWL, "left")
         .withColumn("gaps", F.coalesce("gaps", F.array()))
         .selectExpr(

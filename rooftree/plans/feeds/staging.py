@@ -85,7 +85,7 @@ def set_aside(draft: Draft, feed: str, audit: CrawlAudit) -> None:
     """Record which pages and crawls were not loaded, and why. What is recorded of crawls outside the audit stays."""
 
     def record(table: str, rows: DataFrame) -> None:
-        others = missing_records(draft.read(table), audit.numbers, CRAWL) if table in draft else rows.limit(0)
+        others = missing_records(draft.read(table), audit.crawls, CRAWL) if table in draft else rows.limit(0)
         draft.replace(table, rows.unionByName(others, allowMissingColumns=True))
 
     in_parallel(

@@ -12,6 +12,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +99,18 @@ def without_new_keys(result: DataFrame, table: str, data_dir: str) -> DataFrame:
     return result.withColumn(key, F.when(F.col(key) <= last_stored, F.col(key)))
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that goes up whenever a job reads one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(counted.asNondeterministic()()), reads
+
+
 def shuffled_bytes(spark: SparkSession) -> int:
     """What all of the session's jobs have written to shuffles so far."""
     context = spark.sparkContext._jsc.sc()

@@ -1,17 +1,20 @@
 """No value is lost when fields appear, lists grow or types change. All listings here are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from rooftree.cli import main
 from rooftree.operators.flatten import LeafNameError
 from rooftree.plans.feeds.archive import archive_crawls, column_figures, feed_archive, read_archive
+from rooftree.plans.feeds.crawls import CrawlAudit
 from rooftree.plans.feeds.staging import as_one_run, ingest_feed, land_run
 from rooftree.plans.normalised.model import build_normalised_model
 from rooftree.sources.landing import read_landed
 from rooftree.sources.store import TableStore
 from tests.builders import at, listing, page, table
-from tests.compare import assert_rows, rows_of
-from tests.stored_files import files_of
+from tests.compare import assert_rows, counting_reads, rows_of
+from tests.stored_files import files_of, unreadable
 
 BEYOND_A_DOUBLE = 2**53 + 1
 DRIFTING = [
@@ -68,6 +71,37 @@ def test_a_crawl_lands_once_when_it_is_complete_and_a_clash_lands_nothing(spark,
     assert_rows(column_figures(store.current(), "rental"), [expected])
 
 
+def test_column_figures_read_the_archive_once_and_list_a_run_without_values(store, monkeypatch):
+    release = archived(store, [page(1, 0, [{"A": 1}, {"B": "x"}]), page(2, 1, [{"A": None}, {}]), page(3, 2, [])])
+    rows, reads = counting_reads(release.read("rental_archive"))
+    monkeypatch.setattr(release, "read", lambda name: rows)
+    assert_rows(
+        column_figures(release, "rental").drop("feed"),
+        [
+            (at(0, 5), "a", "bigint", 1, 1, 1.0, None, None),
+            (at(0, 5), "b", "string", 1, 1, None, "x", "x"),
+            (at(1, 5), "a", "bigint", 0, 0, None, None, None),
+            (at(1, 5), "b", "string", 0, 0, None, None, None),
+        ],
+    )
+    assert reads.value == 3
+
+
+def test_an_audit_settles_copies_and_crawls_once_even_with_null_keys_and_bodies(spark):
+    def files(rows):
+        return [Path(path.removeprefix("file:")) for path in rows.inputFiles()]
+
+    refetched = [page(1, 0, [], body=None), *[page(2, 0, [{}])] * 2, page(3, 0, [{}, {}])]
+    pages = [*refetched, page(4, 0, [{}], search_id=None), page(5, 1, [{}], total=6)]
+    audit = CrawlAudit.with_listings(table(spark, "listing_pages", pages))
+    with unreadable(files(audit.replies)):
+        listings = audit.listings_of(audit.complete_crawls())
+        assert_rows(listings.select("search_id", "page_id", "list_pos"), [(1, 2, 0), (None, 4, 0)])
+    with unreadable(files(audit.numbers)):
+        assert_rows(audit.complete_crawls().drop("feed"), [(1, at(0, 5)), (None, at(0, 5))])
+        assert_rows(audit.held_crawls().select("run_ts", "reason"), [(at(1, 5), "missing_pages")])
+
+
 def test_a_long_list_takes_no_column_from_a_later_field(store, small_groups):
     archived(store, [page(1, 0, [{"Id": 1, "Tags": list(range(100))}, {"Id": 2}])])
     stored = files_of(store, "rental_archive") | files_of(store, "rental_archive_3")
