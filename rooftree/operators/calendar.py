load_partial_runs: merge the history without rereading its inputs

Symptom: A partial load scanned staging two more times just to order each listing's runs, and took the closed versions of an adopted history through every step of the merge.
Evidence: On 443,611 staging rows the query read 12,705,781 rows in 109 stages and shuffled 294 MB; the merge read the 279,990 stored versions five times, though only 56,904 are current.
Fix: The merge takes each listing's next run from the rows it already has, and gets only the current versions; closed ones are filed once, without a shuffle or sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1732 -> 1749 s, shuffle 2.82 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.25 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 5076 -> 3312 s, shuffle 20.77 -> 15.81 GB, spill 0.00 -> 0.00 GB, read 19.40 -> 16.71 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 1888 -> 1153 s, shuffle 3.05 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.27 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 293 -> 293 MB.

@@ -35,6 +35,7 @@ class RunCalendar:
     runs: DataFrame
     scope: Sequence[str] = ()
     first_run: datetime | None = None
+    is_key: bool = False
 
     @classmethod
     def of(cls, spark: SparkSession, runs: Iterable[datetime]) -> RunCalendar:
@@ -45,18 +46,27 @@ class RunCalendar:
         return cls(linked, first_run=min(ordered, default=None))
 
     @classmethod
-    def per(cls, rows: DataFrame, scope: Sequence[str]) -> RunCalendar:
-        """Runs that each saw one `scope`, such as one search area, and say nothing about the others."""
-        next_run = F.lead(RUN).over(Window.partitionBy(*scope).orderBy(RUN))
-        return cls(rows.select(*scope, RUN).distinct().withColumn("next_run", next_run), scope)
+    def per(cls, rows: DataFrame, scope: Sequence[str], *, is_key: bool = False) -> RunCalendar:
+        """Runs that each saw one `scope`, such as one search area, and say nothing about the others.
+
+        `is_key` says that `rows` has one row per scope and run, and that `with_next_run` is given all of them. They are
+        then their own calendar, and are neither read again nor joined to it.
+        """
+        return cls(_linked(rows.select(*scope, RUN).distinct(), scope), scope, is_key=is_key)
 
     def with_next_run(self, rows: DataFrame) -> DataFrame:
         """Add the run after each row's own, null after the last."""
+        if self.is_key:
+            return _linked(rows, self.scope)
         # Without a scope there are at most `MAX_RUNS` runs, and each is a hot key that no shuffle should meet.
         return attach(rows, self.runs if self.scope else F.broadcast(self.runs), [*self.scope, RUN])
 
     def with_first_run(self, rows: DataFrame) -> DataFrame:
-        """Add the `first_run` of each row's scope, null for a scope without runs."""
-        if not self.scope:
+        """Add the `first_run` that may lack each row; null if its scope has no runs, or is a key that they all show."""
+        if self.is_key or not self.scope:
             return rows.withColumn("first_run", F.lit(self.first_run).cast("timestamp"))
         return attach(rows, self.runs.groupBy(*self.scope).agg(F.min(RUN).alias("first_run")), self.scope)
+
+
+def _linked(runs: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return runs.withColumn("next_run", F.lead(RUN).over(Window.partitionBy(*scope).orderBy(RUN)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,11 @@ from rooftree.operators.mapping import Control, TableMapping
 from rooftree.operators.merge import replace_children, upsert
 from rooftree.operators.ordered import OrderedGroups, previous
 from rooftree.operators.reshape import melt, unpivot_slots
-from rooftree.operators.versions import HistoryLayout, merge_history
-from rooftree.runtime import written
+from rooftree.operators.versions import HistoryLayout, is_current, merge_history
+from rooftree.plans.warehouse.snapshots import LISTING_ID
+from rooftree.runtime import in_parallel, written
 from rooftree.schemas import AGENCY, RENTAL_AGENT, RENTAL_LISTINGS, RENTAL_PHOTO, RUN
-from rooftree.sources.parts import OPEN, PART, PartedTable, in_key_order, in_key_ranges, open_or_closed
+from rooftree.sources.parts import OPEN, PART, PartedTable, closed_part, in_key_order, in_key_ranges, open_or_closed
 from rooftree.sources.store import Draft, Release, TableStore
 
 DEFAULT_AGENT_SLOTS = 2
@@ -68,11 +70,14 @@ def load_history(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     table, schema = PartedTable(draft, mapping.table), draft.schema(mapping.table, RENTAL_LISTINGS)
     sightings, key = mapping.project(batch.rows, schema, keep=[RUN]), mapping.natural_key
     if batch.is_partial:
-        calendar = RunCalendar.per(sightings, key)
+        # A control table may choose a key that several listings of one snapshot share.
+        calendar = RunCalendar.per(sightings, key, is_key=LISTING_ID in map(mapping.source, key))
         touched = table.holding(lambda versions: children_of(versions, sightings.select(*key)), OPEN)
     else:
         calendar, touched = RunCalendar.of(draft.store.spark, batch.runs), table.parts(OPEN)
     stored = table.read(touched, schema).drop(PART)
+    if batch.is_partial and touched and not table.is_parted:
+        stored, touched = _file_closed_versions(table, stored), set()
     merged = merge_history(stored, sightings, calendar, history_layout(mapping, schema), last_key)
     if batch.is_partial:
         table.replace(touched, _in_ranges(merged.rows, stored, batch.rows, mapping, open_or_closed(draft)))
@@ -81,6 +86,17 @@ def load_history(draft: Draft, batch: Batch, last_key: int) -> DataFrame:
     return merged.changes.selectExpr(RUN, "opened as inserted", "closed as updated")
 
 
+def _file_closed_versions(table: PartedTable, versions: DataFrame) -> DataFrame:
+    """Reduce a history that has no parts yet to its closed versions, unshuffled, and return the current ones."""
+    closed = versions.where(~is_current()).withColumn(PART, closed_part(table.draft))
+    current, _ = in_parallel(
+        versions.sparkSession,
+        partial(written, versions.where(is_current())),
+        partial(table.replace, table.parts(), closed),
+    )
+    return current
+
+
 def _agency_mentions(rows: DataFrame, mapping: TableMapping, agency: StructType) -> DataFrame:
     return mapping.project(rows, agency, keep=[RUN, "row_id"]).dropna(subset=mapping.natural_key)
 

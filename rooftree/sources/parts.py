@@ -70,9 +70,14 @@ class PartedTable:
         return self.draft.read_folders(self.name, folders).withColumn(PART, part)
 
 
+def closed_part(draft: Draft) -> Column:
+    """The name under which this job files a history's closed versions."""
+    return F.lit(f"{CLOSED}{draft.number}")
+
+
 def open_or_closed(draft: Draft) -> Column:
     """A name that keeps a history's current versions apart from those that this job closes, and that stay for good."""
-    return F.when(is_current(), OPEN).otherwise(f"{CLOSED}{draft.number}")
+    return F.when(is_current(), OPEN).otherwise(closed_part(draft))
 
 
 def in_key_order(rows: DataFrame, order: Collection[str]) -> DataFrame:

@@ -11,13 +11,13 @@ from rooftree.operators.joins import MAX_KEY_RANGES, children_of
 from rooftree.plans.feeds.cycle import RESIDENTIAL_HISTORY, read_feed_history, run_feed_cycle
 from rooftree.plans.normalised.model import build_normalised_model
 from rooftree.plans.warehouse.job import CONTROL, Warehouse
-from rooftree.plans.warehouse.loads import sort_photos
+from rooftree.plans.warehouse.loads import Batch, load_history, sort_photos
 from rooftree.plans.warehouse.widening import widen
 from rooftree.schemas import CONTROL_MAP, STRING, TABLES, schema_of
 from rooftree.sources.data_folder import table_path, trial_store
 from rooftree.sources.store import TableStore
 from tests.builders import at, frame, in_files, listing, noise, page, staged, table
-from tests.compare import assert_rows, rows_of, shuffled_bytes
+from tests.compare import assert_rows, counting_reads, rows_of, shuffled_bytes
 from tests.stored_files import files_of, size_of
 
 HISTORY = dataclasses.replace(RESIDENTIAL_HISTORY, feed="rental")
@@ -118,6 +118,50 @@ def test_a_small_partial_run_rewrites_one_range_of_current_versions(spark, store
     assert_rows(whole_market.load_run(staging, at(2, 5)).select("rows_after", "current_rows"), [(30_002, 1)])
 
 
+def version(key, home, title, is_current):
+    """A history row from before the test day."""
+    times = dict.fromkeys(["valid_from", "valid_to", "row_insert_date"], at(-9))
+    ids = {"id_rental_listing": key, "id_listing_tm": home, "id_suburb_tm": 1}
+    return {**ids, "title": title, "is_current": is_current, **times}
+
+
+def test_partial_runs_are_not_read_again_for_their_order_even_with_null_or_repeated_keys(spark, store, control):
+    draft, runs = store.draft(), [at(hour, 5) for hour in range(3)]
+    stored = [version(1, 7, "a", 1), version(2, 7, "b", 1), version(3, None, None, 1), version(4, 8, "a", None)]
+    draft.replace("rental_listings", table(spark, "rental_listings", [*stored, version(5, 9, "unseen", 1)]))
+    shown = [(0, 7, "a"), (2, 7, None), (1, None, None), (2, None, "c"), (0, 8, "a"), (2, 8, "a")]
+    rows = [staged(number, hour, home, title=title) for number, (hour, home, title) in enumerate(shown)]
+    snapshots, reads = counting_reads(table(spark, "rental_staging", rows))
+    load_history(draft, Batch(snapshots, runs, control, is_partial=True), 5)
+    closed_at = F.when(F.col("is_current") == 0, F.col("valid_to"))
+    assert_rows(
+        draft.read("rental_listings").select("id_listing_tm", "title", "is_current", closed_at),
+        [
+            (7, "a", 0, at(2)),
+            (7, "b", 0, at(2)),
+            (7, None, 1, None),
+            (None, None, 0, at(2)),
+            (None, "c", 1, None),
+            (8, "a", None, None),
+            (8, "a", 1, None),
+            (9, "unseen", 1, None),
+        ],
+    )
+    # For digests, the number of ranges, their bounds and the new versions.
+    assert reads.value <= 4 * len(rows)
+
+
+def test_a_first_partial_run_shuffles_no_closed_version(spark, store, control):
+    draft, stored = store.draft(), [version(n, n % 5, noise(n, 4000), int(n < 5)) for n in range(400)]
+    draft.replace("rental_listings", table(spark, "rental_listings", stored))
+    draft.publish()
+    staging, before = table(spark, "rental_staging", [staged(1, 0, 3, title="new")]), shuffled_bytes(spark)
+    Warehouse(store, control, ["rental_listings"], partial_runs=True).catch_up(staging)
+    assert shuffled_bytes(spark) - before < 500 * len(stored)
+    kept = [(noise(n, 4000), int(n in (0, 1, 2, 4))) for n in range(400)]
+    assert_rows(store.read("rental_listings").select("title", "is_current"), [*kept, ("new", 1)])
+
+
 def test_a_photo_load_skips_most_stored_photos_even_with_one_very_old_listing(spark, tmp_path, control, configure):
     # Vectored reads bypass the file system's counters.
     configure("parquet.hadoop.vectored.io.enabled", False)
