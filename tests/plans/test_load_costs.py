@@ -12,13 +12,14 @@ from rooftree.plans.feeds.cycle import RESIDENTIAL_HISTORY, read_feed_history, r
 from rooftree.plans.normalised.model import build_normalised_model
 from rooftree.plans.warehouse.job import CONTROL, Warehouse
 from rooftree.plans.warehouse.loads import Batch, load_history, sort_photos
+from rooftree.plans.warehouse.snapshots import loadable_runs, settled_snapshots
 from rooftree.plans.warehouse.widening import widen
 from rooftree.schemas import CONTROL_MAP, STRING, TABLES, schema_of
 from rooftree.sources.data_folder import table_path, trial_store
 from rooftree.sources.store import TableStore
 from tests.builders import at, frame, in_files, listing, noise, page, staged, table
 from tests.compare import assert_rows, counting_reads, rows_of, shuffled_bytes
-from tests.stored_files import files_of, size_of
+from tests.stored_files import files_of, size_of, unreadable
 
 HISTORY = dataclasses.replace(RESIDENTIAL_HISTORY, feed="rental")
 
@@ -151,17 +152,56 @@ def test_partial_runs_are_not_read_again_for_their_order_even_with_null_or_repea
     assert reads.value <= 4 * len(rows)
 
 
-def test_a_first_partial_run_shuffles_no_closed_version(spark, store, control):
+@pytest.mark.parametrize(("partial_runs", "broadcast_limit"), [(True, "10m"), (False, 1)])
+def test_a_first_run_shuffles_no_closed_version(spark, store, control, configure, partial_runs, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     draft, stored = store.draft(), [version(n, n % 5, noise(n, 4000), int(n < 5)) for n in range(400)]
     draft.replace("rental_listings", table(spark, "rental_listings", stored))
     draft.publish()
     staging, before = table(spark, "rental_staging", [staged(1, 0, 3, title="new")]), shuffled_bytes(spark)
-    Warehouse(store, control, ["rental_listings"], partial_runs=True).catch_up(staging)
+    Warehouse(store, control, ["rental_listings"], partial_runs=partial_runs).catch_up(staging)
     assert shuffled_bytes(spark) - before < 500 * len(stored)
-    kept = [(noise(n, 4000), int(n in (0, 1, 2, 4))) for n in range(400)]
+    still_open = (0, 1, 2, 4) if partial_runs else ()
+    kept = [(noise(n, 4000), int(n in still_open)) for n in range(400)]
     assert_rows(store.read("rental_listings").select("title", "is_current"), [*kept, ("new", 1)])
 
 
+def odd_runs(spark):
+    """Three runs with a copy, a listing paged twice, one that changes its agency, and null ids and photos."""
+    shown = [(0, 7, 1, "a"), (0, 7, 9, "x"), (0, 8, None, None), (1, 7, 2, "a"), (1, 8, 2, "b"), (1, None, 3, "y")]
+    rows = [
+        staged(number, hour, home, agency_id=agency, photourls_0=url)
+        for number, (hour, home, agency, url) in enumerate([*shown, (2, 7, 1, "c")])
+    ]
+    return table(spark, "rental_staging", [*rows, rows[0]])
+
+
+def assert_odd_runs_are_loaded(store):
+    entries = store.read("load_ledger").select("table_name", F.hour("job_run_datetime"), "inserted", "updated")
+    agencies = [("agency", 0, 1, 0), ("agency", 1, 1, 0), ("agency", 2, 0, 1)]
+    assert_rows(entries, [*agencies, *(("rental_photo", hour, 1, 0) for hour in range(3))])
+    assert_rows(store.read("rental_photo").select("id_rental_listing", "photo_url"), [(7, "a"), (8, "b"), (7, "c")])
+
+
+def test_catching_up_reads_the_keys_of_its_snapshots_once(spark, store, control, tmp_path, monkeypatch):
+    staging = in_files(odd_runs(spark), tmp_path / "staging")
+    snapshots, reads = counting_reads(settled_snapshots(staging))
+    monkeypatch.setattr("rooftree.plans.warehouse.job.settled_snapshots", lambda rows: snapshots)
+    warehouse, runs = Warehouse(store, control, ["agency", "rental_photo"]), loadable_runs(staging)
+    assert warehouse.catch_up(staging) == runs
+    assert_odd_runs_are_loaded(store)
+    # Five rows, read for their keys, their agencies and their photos.
+    assert reads.value == 3 * 5
+    with unreadable((tmp_path / "staging").glob("*.parquet")):
+        assert warehouse.catch_up(staging, offered=runs) == []
+
+
+def test_a_table_that_is_ahead_counts_only_its_own_runs(spark, store, control):
+    Warehouse(store, control, ["agency"]).catch_up(odd_runs(spark), max_runs=1)
+    Warehouse(store, control, ["agency", "rental_photo"]).catch_up(odd_runs(spark))
+    assert_odd_runs_are_loaded(store)
+
+
 def test_a_photo_load_skips_most_stored_photos_even_with_one_very_old_listing(spark, tmp_path, control, configure):
     # Vectored reads bypass the file system's counters.
     configure("parquet.hadoop.vectored.io.enabled", False)
